@@ -107,7 +107,7 @@ def train_first_level(
         if not stage.is_finished():
             rows, columns, width = _MODEL_INPUTS[model](features)
             log.info("%s: %d features, rows per split %s", model, width, sizes)
-            examples = Examples(attach_folds(rows, folds), DEVICE_KEY, columns, classes, settings.n_folds)
+            examples = Examples(attach_folds(rows, folds), DEVICE_KEY, columns, classes, settings.n_folds, model)
             fitted, predictions = cross_validate(learner, examples)
             report_scores(model, store.replace_model(model, predictions), classes, fitted.curve, output)
             stage.mark_finished()

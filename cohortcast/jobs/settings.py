@@ -41,7 +41,7 @@ def _changed(settings: Any, path: list[str], value: Any) -> Any:
 
 FULL = Settings()
 
-_FEW_ROUNDS = {"depth": 2, "rate": 0.7, "max_rounds": 6, "patience": 2}
+_FEW_ROUNDS = {"depth": 2, "rate": 0.7, "max_rounds": 6}
 _SMALL_NET = {"hidden_layers": (64, 32), "rate": 0.01, "batch_size": 256, "max_epochs": 5}
 
 # The same models on all rows, with a budget that takes seconds rather than hours: for trials and regression runs.

@@ -27,6 +27,7 @@ class Examples:
 
     ``rows`` has the ``key`` columns, the ``features`` (numeric columns, or a single sparse vector column),
     ``target`` (one of ``classes``) and ``fold`` (0 to ``n_folds - 1``). The last two are null in rows to score.
+    ``name`` tells the log lines of fits apart that run side by side.
     """
 
     rows: DataFrame
@@ -34,6 +35,7 @@ class Examples:
     features: Sequence[str]
     classes: Sequence[str]
     n_folds: int
+    name: str = "model"
 
     def labelled(self) -> DataFrame:
         """The rows that have a class, with its code as ``class_code``."""

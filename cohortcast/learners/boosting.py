@@ -103,7 +103,10 @@ class BoostedTrees(Learner):
 
         cells = weighted.groupBy("fold", "class_code").agg(F.sum("weight"), F.count("*")).collect()
         n_rows = sum(cell[3] for cell in cells)
-        fits = [_Fit(Progress(fold, self.patience), _log_class_shares(cells, fold, len(examples.classes))) for fold in held_out]
+        fits = [
+            _Fit(Progress(examples.name, fold, self.patience), _log_class_shares(cells, fold, len(examples.classes)))
+            for fold in held_out
+        ]
 
         n_tasks = task_count(spark, n_rows)
         with TrainingTable(spread_evenly(weighted, n_tasks), n_tasks) as table:

@@ -54,6 +54,15 @@ class MllibLearner(Learner):
     estimator: Estimator
     seed: int = 0
 
+    def __repr__(self) -> str:
+        """An estimator prints only a random id. Its parameters let a resumed job see whether anything changed."""
+        parameters = sorted((parameter.name, value) for parameter, value in self._seeded().extractParamMap().items())
+        return f"MllibLearner({type(self.estimator).__name__}, {parameters})"
+
+    def _seeded(self) -> Estimator:
+        has_seed = self.estimator.hasParam("seed")
+        return self.estimator.copy({self.estimator.getParam("seed"): self.seed} if has_seed else {})
+
     def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> MllibModel:
         labelled = examples.labelled()
         spark = labelled.sparkSession
@@ -61,12 +70,7 @@ class MllibLearner(Learner):
         laid_out = labelled.repartition(task_count(spark, labelled.count()), *examples.key).sortWithinPartitions(*examples.key)
         label = F.col("class_code").cast("double").alias("label", metadata=_nominal(len(examples.classes)))
         rows = checkpoint(laid_out.select(_mllib_vector(labelled, examples.features).alias("features"), label, "fold"))
-
-        def fit_without(fold: int) -> Transformer:
-            seeded = {self.estimator.getParam("seed"): self.seed} if self.estimator.hasParam("seed") else {}
-            return self.estimator.copy(seeded).fit(rows.where(F.col("fold") != fold))
-
-        fits = concurrently(spark, [partial(fit_without, fold) for fold in held_out])
+        fits = concurrently(spark, [partial(self._seeded().fit, rows.where(f"fold != {fold}")) for fold in held_out])
         return MllibModel(examples.features, examples.classes, tuple(held_out), fits)
 
 

@@ -87,7 +87,8 @@ class NeuralNet(Learner):
 
         sizes = self._layer_sizes(width, len(examples.classes))
         fits_per_turn = max(1, self.max_weight_bytes // _weight_bytes(sizes))
-        fits = [_Fit(Progress(fold, self.patience, bag)) for fold in held_out for bag in range(self.n_bags)]
+        bags = range(self.n_bags)
+        fits = [_Fit(Progress(examples.name, fold, self.patience, bag)) for fold in held_out for bag in bags]
 
         # With fewer shards than cores, each shard is copied into several lanes that divide the fits among them.
         n_shards = _shard_count(n_rows, n_entries)

@@ -56,7 +56,7 @@ def initial_weights(sizes: Sequence[int], random: np.random.Generator) -> Weight
 
 def mini_batches(vectors: pa.StructArray, max_rows: int, weights: Weights) -> Iterator[MiniBatch]:
     """Cut vectors into batches of nearly equal size. Positions beyond the first kernel's lines wrap around."""
-    _, indices, values = vectors.flatten()
+    indices, values = vectors.field("indices"), vectors.field("values")
     offsets = indices.offsets.to_numpy() - indices.offsets[0].as_py()
     indices, values = indices.flatten().to_numpy() % len(weights["kernel1"]), values.flatten().to_numpy()
     values = values.astype(weights["kernel1"].dtype)

@@ -47,6 +47,7 @@ class Progress:
     Without ``patience`` it never stalls. Without held-out rows there is nothing to judge, and the last step is best.
     """
 
+    name: str
     fold: int
     patience: int | None
     bag: int = 0
@@ -62,7 +63,7 @@ class Progress:
         if improved:
             self.best_step = point.step
         self._points.append(point)
-        log.info("fold %d, bag %d, step %d: train loss %s, held-out loss %s", *point[:3], point.train_loss, point.valid_loss)
+        log.info("%s, fold %d, bag %d, step %d: train loss %s, held-out loss %s", self.name, *point[:3], *means[:2])
         return improved
 
     @property

@@ -136,7 +136,8 @@ def _leading_splits(state: _Scan, batches: Iterator[pa.RecordBatch]) -> Summarie
         score = sum(side[0] ** 2 / (side[1] + settings.l2_penalty) for side in (left, right))
         score[np.minimum(left[1], right[1]) < settings.min_child_weight] = -1
         floor = score.max(axis=1, initial=0, keepdims=True) * (1 - TIE_TOLERANCE)
-        for tree, at in np.argwhere(score >= floor).tolist():
+        sets_record = np.diff(np.maximum.accumulate(score, axis=1), axis=1, prepend=-1) > 0
+        for tree, at in np.argwhere(sets_record & (score >= floor)).tolist():
             leaves = (float(settings.leaf_value(side[:, tree, at])) for side in (left, right))
             yield (tree,), [_Split(key[0], float(previous[steps[at]]), float(score[tree, at]), *leaves)]
 

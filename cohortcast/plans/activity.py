@@ -7,12 +7,13 @@ is itself the result. Everything else counts app rows per device and app first,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.domain import ACTIVITY_TOTALS, DEVICE_KEY, MISSING
 from cohortcast.operators.grouping import group_sizes
 from cohortcast.operators.joins import lookup
+from cohortcast.operators.skew import summarise_expansion
 from cohortcast.plans import apps
 from cohortcast.storage import materialize
 
@@ -46,30 +47,37 @@ def device_app_usage(app_events: DataFrame, device_events: DataFrame) -> DataFra
 def device_label_counts(counts: DataFrame, app_labels: DataFrame) -> DataFrame:
     """Expanded ``n_rows`` and distinct ``n_apps`` per device and ``label_id``, which is -1 for unlabelled apps."""
     labelled = lookup(counts, apps.label_copies(app_labels), ["app_id"]).fillna({"label_id": MISSING, "copies": 1})
-    return labelled.groupBy("device_id", "label_id").agg(F.expr("sum(n_rows * copies) AS n_rows"), F.count("*").alias("n_apps"))
+    return labelled.groupBy("device_id", "label_id").agg(
+        F.expr("sum(n_rows * copies)").alias("n_rows"), F.count("*").alias("n_apps")
+    )
 
 
 def device_category_counts(counts: DataFrame, app_labels: DataFrame, label_categories: DataFrame) -> DataFrame:
     """Expanded ``n_rows`` per device and category, and their ``share`` of the device's rows."""
     categories = apps.category_vocabulary(label_categories)
-    copies = group_sizes(apps.attach_category_codes(app_labels, label_categories, categories), ["app_id", "category_code"], "copies")
+    coded = apps.attach_category_codes(app_labels, label_categories, categories)
+    copies = group_sizes(coded, ["app_id", "category_code"], "copies")
     weighted = lookup(counts, copies, ["app_id"]).fillna({"category_code": MISSING, "copies": 1})
-    cells = materialize(weighted.groupBy("device_id", "category_code").agg(F.expr("sum(n_rows * copies) AS n_rows")), "categories")
-    with_totals = lookup(cells, cells.groupBy("device_id").agg(F.sum("n_rows").alias("total")), ["device_id"])
-    named = categories.decode(with_totals, "category_code", "category")
-    return named.selectExpr("device_id", "category_code", "category", "n_rows", "n_rows / total AS share")
+    cells = weighted.groupBy("device_id", "category_code").agg(F.expr("sum(n_rows * copies)").alias("n_rows"))
+    # However busy a device is, its window holds one row per category.
+    shares = cells.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("device_id")))
+    named = categories.decode(shares, "category_code", "category")
+    return named.select("device_id", "category_code", "category", "n_rows", "share")
 
 
 def activity_totals(counts: DataFrame, app_labels: DataFrame, label_categories: DataFrame) -> DataFrame:
     """The four totals of every device that has app rows, from :func:`device_app_counts`.
 
     ``device_occur`` counts its expanded rows. ``sum_of_labels``, ``sum_of_app`` and ``sum_of_category`` add up the
-    *squared* sizes of its groups of rows with one label, app or category, null being one group.
-
-    A label has one category, so the sums roll up in a single chain from label to category to device. Every step is
-    combined before its shuffle, and a busy device is spread over its labels until little of it is left.
+    *squared* sizes of its groups of rows with one label, app or category, null being one group. A label has one
+    category, so the sums roll up in a single chain from label to category to device.
     """
-    return _by_device(_by_category(_by_label(_weighted(counts, app_labels, label_categories))))
+
+    def roll_up(labelled: DataFrame) -> DataFrame:
+        return _by_device(_by_category(_by_label(_weighted(labelled))))
+
+    labels = apps.label_weights(app_labels, label_categories)
+    return summarise_expansion(counts, "device_id", labels, ["app_id"], roll_up)
 
 
 def expanded_rows(
@@ -80,7 +88,9 @@ def expanded_rows(
     All numbers are worked out on counts. The app rows meet them in one last join, so no expanded row is shuffled.
     """
     app_rows = materialize(device_app_rows(app_events, device_events).select("row_pos", "device_id", "app_id"), "app-rows")
-    weighted = materialize(_weighted(group_sizes(app_rows, ["device_id", "app_id"]), app_labels, label_categories), "weighted")
+    counts = group_sizes(app_rows, ["device_id", "app_id"])
+    labelled = lookup(counts, apps.label_weights(app_labels, label_categories), ["app_id"])
+    weighted = materialize(_weighted(labelled), "weighted")
     by_label = materialize(_by_label(weighted), "labels")
     by_category = _by_category(by_label)
     totals = materialize(devices.select(*DEVICE_KEY).join(_by_device(by_category), "device_id", "left"), "totals")
@@ -101,9 +111,9 @@ def _identified(device_events: DataFrame) -> DataFrame:
     return device_events.where("device_id IS NOT NULL").select("event_id", "device_id")
 
 
-def _weighted(counts: DataFrame, app_labels: DataFrame, label_categories: DataFrame) -> DataFrame:
-    """One row per device, app and label, standing for ``n_rows`` expanded rows."""
-    return lookup(counts, apps.label_weights(app_labels, label_categories), ["app_id"]).selectExpr(
+def _weighted(labelled: DataFrame) -> DataFrame:
+    """From counts joined to label weights: one row per device, app and label, standing for ``n_rows`` expanded rows."""
+    return labelled.selectExpr(
         "device_id",
         "app_id",
         "label_id",

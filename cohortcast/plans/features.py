@@ -9,6 +9,7 @@ from cohortcast.domain import ACTIVITY_FEATURES, ACTIVITY_FLAGS, DEVICE_KEY, HAN
 from cohortcast.plans.activity import INACTIVE_TOTALS, activity_totals, device_app_counts
 from cohortcast.plans.devices import listed_devices
 from cohortcast.plans.handsets import coded_handsets
+from cohortcast.session import concurrently
 from cohortcast.sources.tables import Tables
 
 
@@ -27,9 +28,15 @@ def activity_features(tables: Tables, app_row_limit: int | None = None) -> DataF
     if app_row_limit is not None:
         app_events = app_events.orderBy("row_pos").limit(app_row_limit)
     counts = device_app_counts(app_events, tables["device_events"])
-    totals = activity_totals(counts, tables["app_labels"], tables["label_categories"])
-
-    features = _devices_with_handsets(tables).join(totals, "device_id", "left")
+    devices, totals = concurrently(
+        tables.spark,
+        [
+            lambda: _devices_with_handsets(tables),
+            lambda: activity_totals(counts, tables["app_labels"], tables["label_categories"]),
+        ],
+    )
+
+    features = devices.join(totals, "device_id", "left")
     is_active = F.when(F.isnotnull("device_occur"), 1).otherwise(MISSING)
     features = features.withColumns(dict.fromkeys(ACTIVITY_FLAGS, is_active)).fillna(INACTIVE_TOTALS)
     return features.select(*DEVICE_KEY, "target", *ACTIVITY_FEATURES)

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from cohortcast.domain import ACTIVITY_FEATURES, DEVICE_KEY, TRAIN
 from cohortcast.functions import probability as P
 from cohortcast.jobs import experiments
-from cohortcast.jobs.scoring import score_table
+from cohortcast.jobs.scoring import fit_on_all, score_table
 from cohortcast.jobs.settings import QUICK
 from cohortcast.learners import BoostedStumps, ClassFrequencies, Examples, Model, Perceptron, cross_validate
 from cohortcast.learners.stopping import CURVE_SCHEMA
-from cohortcast.operators.encoding import class_names
 from cohortcast.operators.folds import split_fold
 from cohortcast.operators.grouping import union_all
 from cohortcast.operators.scaling import Scaler
@@ -68,17 +67,15 @@ def boosted_fixed_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds of exactly searched single splits on all train devices: the same probabilities on any cluster."""
-    tables = ParquetTables(spark, data_dir)
-    features = materialize(activity_features(tables), "features").withColumn("fold", F.lit(None).cast("int"))
-    classes = class_names(tables["gender_age_train"], "target")
-    model = BoostedStumps().fit(Examples(features, DEVICE_KEY, ACTIVITY_FEATURES, classes, n_folds=0))
-    return one_row_per_class(model.predict(features), classes).select(*DEVICE_KEY, "class_name", "probability")
+    features = materialize(activity_features(ParquetTables(spark, data_dir)), "features")
+    model = fit_on_all(features, BoostedStumps())
+    return one_row_per_class(model.predict(features), model.classes).select(*DEVICE_KEY, "class_name", "probability")
 
 
 def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and held-out loss of the handset booster per fold and round, until the held-out loss stalls."""
     examples = experiments.handset_examples(ParquetTables(spark, data_dir), QUICK.n_folds)
-    learner = replace(QUICK.boosted_handset, max_rounds=10)
+    learner = replace(QUICK.boosted_handset, max_rounds=10, patience=2)
     curve = small_table(spark, learner.fit(examples, range(examples.n_folds)).curve, CURVE_SCHEMA)
     budget = F.lit(learner.patience).alias("patience"), F.lit(learner.max_rounds).alias("max_rounds")
     return curve.select("fold", F.col("step").alias("round"), "train_loss", "valid_loss", "is_best", *budget)

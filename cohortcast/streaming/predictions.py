@@ -11,7 +11,8 @@ from cohortcast.learners import load_model
 from cohortcast.operators.ensembling import average
 from cohortcast.operators.joins import keep_matching
 from cohortcast.operators.metrics import with_class_code
-from cohortcast.plans.predictions import N_CLASSES, distinct_fits, is_valid
+from cohortcast.operators.skew import thin_copies
+from cohortcast.plans.predictions import FIT_KEY, N_CLASSES, distinct_fits, is_valid
 from cohortcast.sources.batch_tables import UpsertTable
 from cohortcast.streaming.runner import CATCH_UP, StreamJob, Trigger, start
 
@@ -33,7 +34,7 @@ def keep_fit_averages(fits: DataFrame, folder: str, trigger: Trigger = CATCH_UP)
     keys = ["device_id", "model"]
     schema = "device_id bigint, model string, n_fits bigint, probability array<double>"
     means = UpsertTable(fits.sparkSession, f"{folder}/means", schema, keys)
-    changes = average(distinct_fits(fits), keys, N_CLASSES, F.count("*").alias("n_fits"))
+    changes = average(distinct_fits(thin_copies(fits, FIT_KEY)), keys, N_CLASSES, F.count("*").alias("n_fits"))
     writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, batch: means.write(batch, rows))
     return start(writer, folder, trigger, means.read)
 

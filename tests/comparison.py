@@ -1,7 +1,9 @@
-"""Comparing a query's result with its SQL statement in DuckDB."""
+"""Helpers that compare a result with its SQL statement in DuckDB, and that show its plan."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,3 +38,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         elif not ours.equals(theirs):
             row = next(row for row in range(len(ours)) if ours[row] != theirs[row])
             raise AssertionError(f"{found.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. After an action on ``rows``, it shows what adaptive execution made of it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
