@@ -95,4 +95,5 @@ def class_name(code: Column | str, classes: Sequence[str]) -> Column:
 
 def indicators(code: str, n_classes: int) -> Column:
     """A list with 1 at the position of the class and 0 elsewhere."""
-    return F.expr(f"array({', '.join(f'int({code} = {position})' for position in range(n_classes))})").cast("array<int>")
+    flags = ", ".join(f"int({code} = {position})" for position in range(n_classes))
+    return F.expr(f"array({flags})").cast("array<int>")

@@ -55,7 +55,11 @@ def _examples(tables: Tables, build: Callable[[], DataFrame], features: Sequence
     train = tables["gender_age_train"]
     rows, folds, classes = concurrently(
         tables.spark,
-        [lambda: materialize(build(), "features"), lambda: device_folds(train, n_folds), lambda: class_names(train, "target")],
+        [
+            lambda: materialize(build(), "features"),
+            lambda: device_folds(train, n_folds),
+            lambda: class_names(train, "target"),
+        ],
     )
     return Examples(attach_folds(rows, folds), DEVICE_KEY, features, classes, n_folds)
 
@@ -78,7 +82,9 @@ def compare_learners(examples: Examples, learners: Mapping[str, Learner]) -> Dat
     return small_table(spark, sum(scores, []), "learner string, fold int, n_devices bigint, log_loss double")
 
 
-def ablate_features(examples: Examples, learner: Learner, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS) -> DataFrame:
+def ablate_features(
+    examples: Examples, learner: Learner, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS
+) -> DataFrame:
     """The out-of-fold ``log_loss`` on each ``feature_set``, and its ``loss_increase`` over the first set."""
 
     def score(features: Sequence[str]) -> tuple[int, float]:
@@ -91,4 +97,6 @@ def ablate_features(examples: Examples, learner: Learner, feature_sets: Mapping[
         (name, len(features), n_devices, loss, loss - scores[0][1])
         for (name, features), (n_devices, loss) in zip(feature_sets.items(), scores)
     ]
-    return small_table(spark, records, "feature_set string, n_features int, n_devices bigint, log_loss double, loss_increase double")
+    return small_table(
+        spark, records, "feature_set string, n_features int, n_devices bigint, log_loss double, loss_increase double"
+    )

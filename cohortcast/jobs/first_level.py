@@ -80,8 +80,7 @@ def train_first_level(
     unknown = [model for model in models if model not in MODELS]
     if unknown:
         raise ValueError(f"Unknown models {unknown}; choose from {', '.join(MODELS)}.")
-    spark = tables.spark
-    sources = HANDSET_SOURCES if set(models) <= set(HANDSET_MODELS) else ALL_SOURCES
+    spark, sources = tables.spark, _sources_of(models)
     if not isinstance(tables, ParquetTables):
         tables = load_sources(tables, f"{output}/sources", sources)
     _, sizes, classes = concurrently(
@@ -92,41 +91,54 @@ def train_first_level(
             lambda: class_names(tables["gender_age_train"], "target"),
         ],
     )
-    (features, feature_stamp), (folds, fold_stamp) = concurrently(
+    seed = settings.fold_seed if shuffle_folds else None
+    features, folds = concurrently(
         spark,
         [
-            lambda: _feature_table(tables, sources, output, settings),
-            lambda: _fold_table(tables, output, settings, shuffle_folds),
+            lambda: _feature_table(tables, models, output, settings),
+            lambda: _fold_table(tables, output, settings.n_folds, seed),
         ],
     )
     store = PredictionStore(spark, f"{output}/predictions")
 
     def train(model: str) -> str:
         learner = getattr(settings, model)
-        stage = Stage(spark, store.model_folder(model), (feature_stamp, fold_stamp, learner))
+        inputs = _feature_inputs(tables, [model], settings), settings.n_folds, seed, learner
+        stage = Stage(spark, store.model_folder(model), inputs)
         if not stage.is_finished():
             rows, columns, width = _MODEL_INPUTS[model](features)
             log.info("%s: %d features, rows per split %s", model, width, sizes)
             examples = Examples(attach_folds(rows, folds), DEVICE_KEY, columns, classes, settings.n_folds, model)
             fitted, predictions = cross_validate(learner, examples)
-            report_scores(model, store.replace_model(model, predictions), classes, fitted.curve, output)
+            stored = store.replace_model(model, predictions)
+            report_scores(model, stored, classes, fitted.curve, output, n_features=width, n_rows=sizes)
             stage.mark_finished()
         return stage.stamp
 
-    return FirstLevel(tables, store, classes, concurrently(spark, [partial(train, model) for model in dict.fromkeys(models)]))
+    stamps = concurrently(spark, [partial(train, model) for model in dict.fromkeys(models)])
+    return FirstLevel(tables, store, classes, stamps)
 
 
-def _feature_table(tables: Tables, sources: Sequence[str], output: str, settings: Settings) -> tuple[DataFrame, str]:
+def _sources_of(models: Sequence[str]) -> Sequence[str]:
+    return HANDSET_SOURCES if set(models) <= set(HANDSET_MODELS) else ALL_SOURCES
+
+
+def _feature_inputs(tables: Tables, models: Sequence[str], settings: Settings) -> tuple:
+    """What decides the features of these models. New events leave the handset models up to date."""
+    sources = _sources_of(models)
+    return tables.signature(sources), settings.app_row_limit if "app_events" in sources else None
+
+
+def _feature_table(tables: Tables, models: Sequence[str], output: str, settings: Settings) -> DataFrame:
     """The activity table includes the handset codes, so one table serves every model of a run."""
-    if sources == HANDSET_SOURCES:
-        stage = Stage(tables.spark, f"{output}/handset_features", tables.signature(sources))
-        return stage.table(lambda: handset_features(tables)), stage.stamp
-    stage = Stage(tables.spark, f"{output}/activity_features", (tables.signature(sources), settings.app_row_limit))
-    return stage.table(lambda: activity_features(tables, settings.app_row_limit)), stage.stamp
-
-
-def _fold_table(tables: Tables, output: str, settings: Settings, shuffle: bool) -> tuple[DataFrame, str]:
-    seed = settings.fold_seed if shuffle else None
-    folder = f"{output}/folds_{'shuffled' if shuffle else 'ordered'}"
-    stage = Stage(tables.spark, folder, (tables.signature(["gender_age_train"]), settings.n_folds, seed))
-    return stage.table(lambda: device_folds(tables["gender_age_train"], settings.n_folds, seed)), stage.stamp
+    inputs = _feature_inputs(tables, models, settings)
+    if _sources_of(models) == HANDSET_SOURCES:
+        return Stage(tables.spark, f"{output}/handset_features", inputs).table(lambda: handset_features(tables))
+    stage = Stage(tables.spark, f"{output}/activity_features", inputs)
+    return stage.table(lambda: activity_features(tables, settings.app_row_limit))
+
+
+def _fold_table(tables: Tables, output: str, n_folds: int, seed: int | None) -> DataFrame:
+    folder = f"{output}/folds_{'ordered' if seed is None else 'shuffled'}"
+    stage = Stage(tables.spark, folder, (tables.signature(["gender_age_train"]), n_folds, seed))
+    return stage.table(lambda: device_folds(tables["gender_age_train"], n_folds, seed))

@@ -14,13 +14,19 @@ from cohortcast.operators.metrics import log_loss
 log = logging.getLogger(__name__)
 
 
-def report_scores(name: str, predictions: DataFrame, classes: Sequence[str], curve: Sequence[CurvePoint], output: str) -> None:
-    """Log the out-of-fold loss per fold and overall, and keep it with the learning curve in ``reports/NAME.json``."""
+def report_scores(
+    name: str, predictions: DataFrame, classes: Sequence[str], curve: Sequence[CurvePoint], output: str, **facts
+) -> None:
+    """Log the out-of-fold loss per fold and overall, and keep it in ``reports/NAME.json`` with curve and ``facts``."""
     folds = sorted(log_loss(predictions, "target", classes, by=["fold"]).collect())
-    n_rows = sum(fold["n_rows"] for fold in folds)
-    overall = sum(fold["n_rows"] * fold["log_loss"] for fold in folds) / n_rows if n_rows else None
-    for fold in folds:
-        log.info("%s, fold %d: log loss %.6f on %d held-out rows", name, fold["fold"], fold["log_loss"], fold["n_rows"])
+    n_labelled = sum(n_rows for _, n_rows, _ in folds)
+    overall = sum(n_rows * loss for _, n_rows, loss in folds) / n_labelled if folds else None
+    for fold, n_rows, loss in folds:
+        log.info("%s, fold %d: log loss %.6f on %d held-out rows", name, fold, loss, n_rows)
     log.info("%s: out-of-fold log loss %s", name, overall)
-    report = {"log_loss": overall, "folds": [fold.asDict() for fold in folds], "curve": [point._asdict() for point in curve]}
-    storage.write_json(predictions.sparkSession, f"{output}/reports/{name}.json", report)
+    scores = {
+        "log_loss": overall,
+        "folds": [fold.asDict() for fold in folds],
+        "curve": [point._asdict() for point in curve],
+    }
+    storage.write_json(predictions.sparkSession, f"{output}/reports/{name}.json", facts | scores)

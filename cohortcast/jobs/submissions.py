@@ -27,7 +27,8 @@ class ScoredSubmission(NamedTuple):
 def submit_model(written: DataFrame, devices: DataFrame, model: str, output: str, run_time: datetime) -> str:
     """Write one model's submission and return its path. Devices to score that it lacks go to ``unscored_devices``."""
     current = current_predictions(written.where(F.col("model") == model)).select("device_id", "probability")
-    to_score = materialize(devices.where("target IS NULL").select("device_id").join(current, "device_id", "left"), "scores")
+    unlabelled = devices.where("target IS NULL").select("device_id")
+    to_score = materialize(unlabelled.join(current, "device_id", "left"), "scores")
     save_table(to_score.where("probability IS NULL").select("device_id"), f"{output}/unscored_devices")
     return write_submission(to_score.where("probability IS NOT NULL"), CLASSES, output, run_time)
 
@@ -42,6 +43,7 @@ def submit_scored_models(
 
     def submit(model: str) -> ScoredSubmission:
         to_score = current.where(F.isnull("target") & (F.col("model") == model))
-        return ScoredSubmission(model, scores[model], write_submission(to_score, CLASSES, f"{output}/{model}", run_time, scores[model]))
+        path = write_submission(to_score, CLASSES, f"{output}/{model}", run_time, scores[model])
+        return ScoredSubmission(model, scores[model], path)
 
     return concurrently(written.sparkSession, [partial(submit, model) for model in models if model in scores])

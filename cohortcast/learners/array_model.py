@@ -62,4 +62,5 @@ class ArrayModel(Model):
 
     @classmethod
     def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> list[Arrays]:
-        return [dict(np.load(io.BytesIO(storage.read_bytes(spark, f"{path}/fit-{number}.npz")))) for number in range(n_fits)]
+        contents = (storage.read_bytes(spark, f"{path}/fit-{number}.npz") for number in range(n_fits))
+        return [dict(np.load(io.BytesIO(content))) for content in contents]

@@ -3,6 +3,7 @@
 Each boosting round adds one tree per class, fitted to the gradients of the softmax loss with the regularised gain of
 Chen and Guestrin (2016). Trees grow level by level. A level is one Spark job for all classes and all folds together:
 partitions sum gradients into histograms, a shuffle merges them per node, and only the chosen splits are collected.
+A tree on a single feature needs just one job, because its root's histogram already holds those of all its nodes.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ class BoostedModel(ArrayModel):
 
     @staticmethod
     def pack(start: np.ndarray, rounds: Sequence[Trees], n_rounds: int) -> Arrays:
-        arrays = {name: np.stack([getattr(trees, name) for trees in rounds]) for name in ("feature", "threshold", "leaf")}
+        arrays = {
+            name: np.stack([getattr(trees, name) for trees in rounds]) for name in ("feature", "threshold", "leaf")
+        }
         return arrays | {"start": start, "n_rounds": np.array(n_rounds)}
 
     @property
@@ -115,7 +118,9 @@ class BoostedTrees(Learner):
         packed = []
         for fit in fits:
             n_rounds = fit.progress.best_step + 1 if self.patience else len(fit.rounds)
-            packed.append(BoostedModel.pack(fit.start, [_with_cut_values(trees, cuts) for trees in fit.rounds], n_rounds))
+            packed.append(
+                BoostedModel.pack(fit.start, [_with_cut_values(trees, cuts) for trees in fit.rounds], n_rounds)
+            )
         curve = [point for fit in fits for point in fit.progress.curve]
         return BoostedModel(examples.features, examples.classes, tuple(held_out), packed, curve=curve)
 
@@ -146,14 +151,27 @@ class _Pass(NamedTuple):
     with_scores: bool
 
 
+class _Split(NamedTuple):
+    """A node's choice among its tree's drawn features, the last bin of its left side, and the values of both sides."""
+
+    level: int
+    node: int
+    column: int
+    last_bin: float
+    leaves: list[float]
+
+
 class _Booster:
     """The training loop: it sends out the trees so far and applies the splits that come back."""
 
-    def __init__(self, settings: BoostedTrees, table: TrainingTable, fits: list[_Fit], cuts: np.ndarray, rows_per_task: float):
+    def __init__(
+        self, settings: BoostedTrees, table: TrainingTable, fits: list[_Fit], cuts: np.ndarray, rows_per_task: float
+    ):
         self.settings = settings
         self.table = table
         self.fits = fits
         self.n_features, self.n_bins = cuts.shape
+        self.n_columns = max(1, int(settings.feature_share * self.n_features))
         self.replay_steps_per_round = rows_per_task * len(fits) * len(fits[0].start) * settings.depth
         self.stored_rounds = 0
         self.stored_margins: ScratchTable | None = None
@@ -165,7 +183,7 @@ class _Booster:
             if (number - self.stored_rounds) * self.replay_steps_per_round > MAX_REPLAY_STEPS:
                 self._store_margins(number)
             work = self._plan(number)
-            for level in range(settings.depth):
+            for level in range(settings.depth if self.n_columns > 1 else 1):
                 self._pass(work, level, with_scores=level == 0 and number > 0)
                 work = {slot: item for slot, item in work.items() if not self.fits[slot].progress.stalled}
                 if not work:
@@ -176,7 +194,6 @@ class _Booster:
 
     def _plan(self, number: int) -> dict[int, _Work]:
         """Draw the features and the row sample of each new tree of the fits that are still running."""
-        n_columns = max(1, int(self.settings.feature_share * self.n_features))
         work = {}
         for slot, fit in enumerate(self.fits):
             if not fit.progress.stalled:
@@ -187,23 +204,23 @@ class _Booster:
                     start=fit.start,
                     unstored=fit.rounds[self.stored_rounds:],
                     growing=Trees.unsplit(n_classes, self.settings.depth, dtype=np.float32),
-                    columns=np.sort(random.random((n_classes, self.n_features)).argsort()[:, :n_columns]),
+                    columns=np.sort(random.random((n_classes, self.n_features)).argsort()[:, :self.n_columns]),
                     row_seeds=random.integers(0, 2**64, n_classes, dtype=np.uint64),
                 )
         return work
 
     def _pass(self, work: dict[int, _Work], level: int | None, with_scores: bool) -> None:
         state = _Pass(self.settings, self.n_bins, work, level, with_scores)
-        for (slot, *place), result in self.table.reduce(state, _summarise, np.add, _decide).items():
-            if place == [_SCORES]:
+        for (slot, tree, *_), result in self.table.reduce(state, _summarise, np.add, _decide).items():
+            if tree == _SCORES:
                 self.fits[slot].progress.record(result)
                 continue
-            tree, node = place
             trees = work[slot].growing
-            column, trees.threshold[tree, 2**level - 1 + node], *leaves = result
-            trees.feature[tree, 2**level - 1 + node] = work[slot].columns[tree, column]
-            if level == self.settings.depth - 1:
-                trees.leaf[tree, 2 * node:2 * node + 2] = leaves
+            for split in result:
+                at = tree, 2**split.level - 1 + split.node
+                trees.feature[at], trees.threshold[at] = work[slot].columns[tree, split.column], split.last_bin
+                if split.level == self.settings.depth - 1:
+                    trees.leaf[tree, 2 * split.node:2 * split.node + 2] = split.leaves
 
     def _store_margins(self, n_rounds: int) -> None:
         """Write the table again with every row's current margins, and drop the copy that this one replaces."""
@@ -239,7 +256,9 @@ def _find_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> np.nd
 def _binned(features: Sequence[str], cuts: np.ndarray) -> Column:
     @F.arrow_udf("array<smallint>")
     def bins(inputs: pa.Array) -> pa.Array:
-        return to_lists(np.array([edges.searchsorted(values) for edges, values in zip(cuts, to_matrix(inputs))], np.int16))
+        return to_lists(
+            np.array([edges.searchsorted(values) for edges, values in zip(cuts, to_matrix(inputs))], np.int16)
+        )
 
     return bins(tree_inputs(features))
 
@@ -258,7 +277,9 @@ def _log_class_shares(cells: Sequence, held_out: int, n_classes: int) -> np.ndar
     return np.log(counts / counts.sum()).astype(np.float32)
 
 
-def _current_margins(work: dict[int, _Work], batch: pa.RecordBatch, bins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _current_margins(
+    work: dict[int, _Work], batch: pa.RecordBatch, bins: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
     """Per fit, the margins of each class and row: the stored ones plus the trees added since."""
     stored = to_matrix(batch["margins"]) if "margins" in batch.schema.names else None
     for slot, item in work.items():
@@ -315,12 +336,21 @@ def _histograms(state: _Pass, item: _Work, bins: np.ndarray, gradient: np.ndarra
             yield (tree, node), by_node[:, :, node]
 
 
-def _decide(state: _Pass, key: Key, total: np.ndarray):
-    return total if key[1] == _SCORES else _best_split(state.settings, total)
+def _decide(state: _Pass, key: Key, total: np.ndarray) -> np.ndarray | list[_Split]:
+    return total if key[1] == _SCORES else list(_splits_from(state.settings, total, state.level, key[2]))
+
+
+def _splits_from(settings: BoostedTrees, histogram: np.ndarray, level: int, node: int) -> Iterator[_Split]:
+    """The node's split and, in a tree on a single feature, all splits below it."""
+    split = _Split(level, node, *_best_split(settings, histogram))
+    yield split
+    if histogram.shape[1] == 1 and level + 1 < settings.depth:
+        goes_right = np.arange(histogram.shape[2]) > split.last_bin
+        for side in np.unique(goes_right).tolist():
+            yield from _splits_from(settings, histogram * (goes_right == side), level + 1, 2 * node + side)
 
 
-def _best_split(settings: BoostedTrees, histogram: np.ndarray) -> tuple[int, float, float, float]:
-    """A node's best drawn feature, the last bin of its left side, and the leaf values of both sides."""
+def _best_split(settings: BoostedTrees, histogram: np.ndarray) -> tuple[int, float, list[float]]:
     left = histogram.cumsum(axis=2)
     gradient, hessian = np.stack([left, left[:, :, -1:] - left], axis=1)
     shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - settings.l1_penalty, 0)
@@ -330,5 +360,5 @@ def _best_split(settings: BoostedTrees, histogram: np.ndarray) -> tuple[int, flo
     gain = np.where(hessian.min(axis=0) >= settings.min_child_weight, score - score[:, -1:], -np.inf)
     column, last_bin = np.unravel_index(gain.argmax(), gain.shape)
     if gain[column, last_bin] <= max(settings.min_split_gain, _MIN_GAIN):
-        return 0, np.inf, float(-settings.rate * step[0, 0, -1]), 0.0
-    return int(column), float(last_bin), *(-settings.rate * step[:, column, last_bin]).tolist()
+        return 0, np.inf, (-settings.rate * step[:, 0, -1]).tolist()
+    return int(column), float(last_bin), (-settings.rate * step[:, column, last_bin]).tolist()

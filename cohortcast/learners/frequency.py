@@ -49,10 +49,8 @@ class ClassFrequencies(Learner):
         counts = group_sizes(examples.labelled(), [*self.by, "fold", "class_code"])
         per_fit = counts.withColumn("_fold", F.explode(F.lit(list(held_out))))
         per_fit = per_fit.withColumn("seen", F.expr("if(fold = _fold, 0, n_rows)"))
-        shares = ", ".join(
-            f"(sum(if(class_code = {code}, seen, 0)) + {self.smoothing!r}D) / (sum(seen) + {self.smoothing * n_classes!r}D)"
-            for code in range(n_classes)
-        )
+        in_class = (f"(sum(if(class_code = {code}, seen, 0)) + {self.smoothing}D)" for code in range(n_classes))
+        shares = ", ".join(f"{count} / (sum(seen) + {self.smoothing * n_classes}D)" for count in in_class)
         fitted = per_fit.groupBy(*self.by, "_fold").agg(F.expr(f"array({shares})").alias("probability"))
         # Each fit serves the fold it left out, and counts towards the mean that all other rows get.
         uses = fitted.select(*self.by, "probability", F.explode(F.array("_fold", F.lit(NO_FOLD))).alias("_fold"))

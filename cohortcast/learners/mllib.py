@@ -67,7 +67,8 @@ class MllibLearner(Learner):
         labelled = examples.labelled()
         spark = labelled.sparkSession
         # MLlib seeds its samples per partition, so the rows get a layout that depends on their keys alone.
-        laid_out = labelled.repartition(task_count(spark, labelled.count()), *examples.key).sortWithinPartitions(*examples.key)
+        n_tasks = task_count(spark, labelled.count())
+        laid_out = labelled.repartition(n_tasks, *examples.key).sortWithinPartitions(*examples.key)
         label = F.col("class_code").cast("double").alias("label", metadata=_nominal(len(examples.classes)))
         rows = checkpoint(laid_out.select(_mllib_vector(labelled, examples.features).alias("features"), label, "fold"))
         fits = concurrently(spark, [partial(self._seeded().fit, rows.where(f"fold != {fold}")) for fold in held_out])

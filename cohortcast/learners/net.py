@@ -2,7 +2,7 @@
 
 MLlib's perceptron has no dropout, batch normalisation, rectifiers or Adam. Here the rows are hashed into shards. An
 epoch is one Spark job: every shard runs shuffled mini-batches over its own rows, starting from the shared weights,
-and a shuffle averages the results by row count. All folds and bags advance in the same job.
+and a shuffle averages their changes by row count. All folds and bags advance in the same job.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 MAX_ENTRIES_PER_SHARD = 10_000_000
 
 _SCORING_ROWS = 800
+_LINES_PER_BLOCK = 2_048
 _BYTES_PER_WEIGHT = 4
 _SCORES, _ROWS = "scores", "rows"
 
@@ -80,8 +81,10 @@ class NeuralNet(Learner):
     def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> NetModel:
         labelled = examples.labelled()
         inputs = as_vector(labelled, examples.features).alias("inputs")
-        stored = materialize(labelled.select(inputs, "class_code", "fold", F.xxhash64(*examples.key).alias("row_hash")), "examples")
-        n_rows, n_entries, width = stored.selectExpr("count(*)", "sum(size(inputs.indices))", "max(inputs.size)").first()
+        row_hash = F.xxhash64(*examples.key).alias("row_hash")
+        stored = materialize(labelled.select(inputs, "class_code", "fold", row_hash), "examples")
+        extent = stored.selectExpr("count(*)", "sum(size(inputs.indices))", "max(inputs.size)")
+        n_rows, n_entries, width = extent.first()
         if not n_rows:
             raise ValueError("There are no labelled rows to train on.")
 
@@ -111,7 +114,7 @@ class NeuralNet(Learner):
         if room < 1:
             raise ValueError("The hidden layers alone exceed max_weight_bytes.")
         if width > room:
-            log.warning("%d input columns will share %d first-layer lines; raise max_weight_bytes for more.", width, room)
+            log.warning("%d input columns will share %d first-layer lines; see max_weight_bytes.", width, room)
         return [max(1, min(width, room)), *later_layers]
 
     def _train(self, table: TrainingTable, fits: list[_Fit], sizes: list[int], n_lanes: int) -> None:
@@ -119,7 +122,8 @@ class NeuralNet(Learner):
         running = {}
         for slot, fit in enumerate(fits):
             seed = [self.seed, fit.progress.fold - KEEP_ALL, fit.progress.bag]
-            running[slot] = _Work(fit.progress.fold, seed, net_layers.initial_weights(sizes, np.random.default_rng(seed)))
+            weights = net_layers.initial_weights(sizes, np.random.default_rng(seed))
+            running[slot] = _Work(fit.progress.fold, seed, weights)
 
         for epoch in range(self.max_epochs + 1):
             totals = table.reduce(_Epoch(self, epoch, n_lanes, running), _run_shard, np.add)
@@ -130,8 +134,7 @@ class NeuralNet(Learner):
                 if fit.progress.stalled:
                     del running[slot]
                 elif (slot, _ROWS) in totals:
-                    averaged = {name: totals[slot, name] / int(totals[slot, _ROWS]) for name in work.weights}
-                    running[slot] = work._replace(weights=averaged)
+                    running[slot] = work._replace(weights=_moved_by_mean_change(work.weights, slot, totals))
             if not running:
                 break
 
@@ -169,8 +172,22 @@ def _shard_count(n_rows: int, n_entries: int) -> int:
     return max(balanced, math.ceil(n_rows / MAX_ROWS_PER_TASK), math.ceil(n_entries / MAX_ENTRIES_PER_SHARD))
 
 
+def _blocks(weights: Weights) -> Iterator[tuple[str, slice]]:
+    """Weights travel in blocks of lines, so that many tasks share the merging of a wide layer."""
+    for name, array in weights.items():
+        for start in range(0, len(array), _LINES_PER_BLOCK):
+            yield name, slice(start, start + _LINES_PER_BLOCK)
+
+
+def _moved_by_mean_change(weights: Weights, slot: int, totals: dict) -> Weights:
+    moved = {name: array.copy() for name, array in weights.items()}
+    for name, lines in _blocks(moved):
+        moved[name][lines] += totals.get((slot, name, lines.start), 0) / int(totals[slot, _ROWS])
+    return moved
+
+
 def _run_shard(epoch: _Epoch, batches: Iterator[pa.RecordBatch]) -> Summaries:
-    """Score the current weights on the shard, then train on it. Trained weights come back times their row count."""
+    """Score the current weights on the shard, then train on it. Changes come back times their row count."""
     batches = list(batches)
     if not batches:
         return
@@ -186,7 +203,10 @@ def _run_shard(epoch: _Epoch, batches: Iterator[pa.RecordBatch]) -> Summaries:
             order = random.permutation(fitted)
             trained = _train_once(epoch.settings, work.weights, shard["inputs"].take(order), label[order], random)
             yield (slot, _ROWS), len(fitted)
-            yield from (((slot, name), array * len(fitted)) for name, array in trained.items())
+            for name, lines in _blocks(trained):
+                change = trained[name][lines] - work.weights[name][lines]
+                if change.any():
+                    yield (slot, name, lines.start), change * len(fitted)
 
 
 def _train_once(

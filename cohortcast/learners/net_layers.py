@@ -133,11 +133,18 @@ class Adam:
         self.variance = {name: np.zeros(array.shape, array.dtype) for name, array in weights.items()}
 
     def step(self, found: Weights, columns: np.ndarray) -> None:
+        """Move the weights against the gradients ``found``, whose arrays are used up as working space."""
         self.steps += 1
         rate = self.rate * math.sqrt(1 - _VARIANCE_DECAY**self.steps) / (1 - _MOMENTUM_DECAY**self.steps)
         for name, gradient in found.items():
             lines = columns if name == "kernel1" else slice(None)
-            momentum = _MOMENTUM_DECAY * self.momentum[name][lines] + (1 - _MOMENTUM_DECAY) * gradient
-            variance = _VARIANCE_DECAY * self.variance[name][lines] + (1 - _VARIANCE_DECAY) * gradient**2
+            momentum, variance = self.momentum[name][lines], self.variance[name][lines]
+            momentum *= _MOMENTUM_DECAY
+            momentum += (1 - _MOMENTUM_DECAY) * gradient
+            gradient *= gradient
+            variance *= _VARIANCE_DECAY
+            variance += (1 - _VARIANCE_DECAY) * gradient
             self.momentum[name][lines], self.variance[name][lines] = momentum, variance
-            self.weights[name][lines] -= rate * momentum / (np.sqrt(variance) + _ADAM_EPSILON)
+            spread = np.sqrt(variance, out=gradient)
+            spread += _ADAM_EPSILON
+            self.weights[name][lines] -= rate * np.divide(momentum, spread, out=spread)

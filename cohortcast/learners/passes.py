@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import json
 import math
 import pickle
@@ -13,12 +12,11 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from cohortcast import storage
-
 Key = tuple
 Summaries = Iterable[tuple[Key, Any]]
 
@@ -36,18 +34,20 @@ _shipping_lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in tasks, unless it came from an archive that ``--py-files`` already ships."""
+    """Make this package importable in tasks, unless it came from an archive that ``--py-files`` already ships.
+
+    The archive is built among the application's own files, from where Spark serves it to present and future executors.
+    """
     package = Path(__file__).resolve().parents[1]
     with _shipping_lock:
         if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        location = Path(SparkFiles.getRootDirectory(), "built", f"{package.name}-sources.zip")
+        location.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(location, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        location = storage.scratch_path(spark, package.name) + ".zip"
-        storage.write_bytes(spark, location, content.getvalue())
-        spark.sparkContext.addPyFile(location)
+                archive.write(source, source.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(location))
         _shipped_to.add(spark.sparkContext.applicationId)
 
 

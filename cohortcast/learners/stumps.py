@@ -96,8 +96,8 @@ def _sorted_by_feature(labelled: DataFrame, features: Sequence[str]) -> Training
     n_tasks = task_count(weighted.sparkSession, weighted.count() * len(features))
     order = ["feature", "value", "row_hash"]
     cells = weighted.select("*", F.posexplode("inputs").alias("feature", "value"))
-    ordered = cells.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    return TrainingTable(checkpoint(ordered.withColumn("part", F.spark_partition_id()).drop("fold", "row_hash")), n_tasks)
+    ordered = cells.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("fold", "row_hash")
+    return TrainingTable(checkpoint(ordered.withColumn("part", F.spark_partition_id())), n_tasks)
 
 
 def _runs(state: _Scan, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Key, np.ndarray, np.ndarray]]:

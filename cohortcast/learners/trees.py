@@ -32,7 +32,9 @@ class Trees:
         if not 1 <= depth <= MAX_DEPTH:
             raise ValueError(f"The depth must be from 1 to {MAX_DEPTH}.")
         nodes = (n_trees, 2**depth - 1)
-        return Trees(np.zeros(nodes, np.int32), np.full(nodes, np.inf), np.zeros((n_trees, 2**depth, *leaf_shape), dtype))
+        return Trees(
+            np.zeros(nodes, np.int32), np.full(nodes, np.inf), np.zeros((n_trees, 2**depth, *leaf_shape), dtype)
+        )
 
     def __getitem__(self, lines: slice) -> Trees:
         return Trees(self.feature[lines], self.threshold[lines], self.leaf[lines])

@@ -29,7 +29,10 @@ class DesignMatrix:
     def entries(self) -> DataFrame:
         """One row per stored entry: its ``slot`` within the vector, its matrix ``position`` and its ``value``."""
         cells = self.rows.select("*", F.posexplode(f"{VECTOR}.indices").alias("slot", "position"))
-        return cells.withColumns({"value": F.get(f"{VECTOR}.values", "slot"), "width": F.col(f"{VECTOR}.size")}).drop(VECTOR)
+        return (
+            cells.withColumns({"value": F.get(f"{VECTOR}.values", "slot"), "width": F.col(f"{VECTOR}.size")})
+            .drop(VECTOR)
+        )
 
     def beside(self, other: DesignMatrix, keys: Sequence[str]) -> DesignMatrix:
         """Append the columns of ``other``, which must have the same keys."""

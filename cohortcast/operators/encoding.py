@@ -42,7 +42,9 @@ class Vocabulary:
 
         Null gets code -1. A value that the fit never saw gets null, or fails the job if ``strict``.
         """
-        levels = self.levels.select(F.col("value").alias(column), F.col("code").alias("_code"), F.col("n_rows").alias("_n"))
+        levels = self.levels.select(
+            F.col("value").alias(column), F.col("code").alias("_code"), F.col("n_rows").alias("_n")
+        )
         code = F.when(F.isnull(column), MISSING).otherwise(F.col("_code"))
         if strict:
             message = F.concat(F.lit(f"Unseen value in column {column}: "), F.col(column).cast("string"))

@@ -24,7 +24,8 @@ def align(predictions: DataFrame, keys: Sequence[str], models: Sequence[str]) ->
     """
     is_model = {model: F.col("model") == model for model in models}
     lists = [F.first(F.when(is_model[model], F.col("probability")), ignorenulls=True).alias(model) for model in models]
-    complete = F.array(*(F.count_if(is_model[model]) for model in models)) == F.lit([1] * len(models)).cast("array<bigint>")
+    copies = F.array(*(F.count_if(is_model[model]) for model in models))
+    complete = copies == F.lit([1] * len(models)).cast("array<bigint>")
     return predictions.where(F.col("model").isin(*models)).groupBy(*keys).agg(*lists, complete.alias("complete"))
 
 
@@ -43,7 +44,9 @@ class MixingStep(NamedTuple):
     log_loss: float
 
 
-def fit_mixing_weights(aligned: DataFrame, models: Sequence[str], code: str, n_classes: int, iterations: int) -> list[MixingStep]:
+def fit_mixing_weights(
+    aligned: DataFrame, models: Sequence[str], code: str, n_classes: int, iterations: int
+) -> list[MixingStep]:
     """Approach the weights of the models' mixture with the lowest log loss, by expectation maximisation.
 
     Returns the starting point (equal weights) and every iteration, or nothing if there are no rows. An iteration is

@@ -42,4 +42,7 @@ def split_fold(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
 def with_roles(rows: DataFrame, n_folds: int) -> DataFrame:
     """:func:`split_fold` for all folds in one scan: each row once per ``fold``, with ``role`` 'fit' or 'held_out'."""
     per_fit = rows.withColumn("_fit", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
-    return per_fit.withColumns({"role": F.expr("if(fold = _fit, 'held_out', 'fit')"), "fold": F.col("_fit")}).drop("_fit")
+    return (
+        per_fit.withColumns({"role": F.expr("if(fold = _fit, 'held_out', 'fit')"), "fold": F.col("_fit")})
+        .drop("_fit")
+    )

@@ -29,7 +29,9 @@ def with_class_code(rows: DataFrame, label: str, classes: Sequence[str], first_c
     return rows.withColumn("class_code", code.try_cast("int")).where(f"class_code >= 0 AND class_code < {len(classes)}")
 
 
-def log_loss(rows: DataFrame, label: str, classes: Sequence[str], by: Sequence[str] = (), first_code: int = 0) -> DataFrame:
+def log_loss(
+    rows: DataFrame, label: str, classes: Sequence[str], by: Sequence[str] = (), first_code: int = 0
+) -> DataFrame:
     """``n_rows`` and their mean ``log_loss``, with probabilities clipped away from 0 and 1 and renormalised."""
     loss = P.loss("probability", "class_code", len(classes))
     groups = with_class_code(rows, label, classes, first_code).groupBy(*by)
@@ -39,8 +41,11 @@ def log_loss(rows: DataFrame, label: str, classes: Sequence[str], by: Sequence[s
 def raw_log_loss(
     rows: DataFrame, label: str, classes: Sequence[str], by: Sequence[str] = (), first_code: int = 0
 ) -> DataFrame:
-    """Unclipped ``log_loss``, which ``n_zero`` hopeless predictions make infinite, and ``finite_log_loss`` of the rest."""
-    losses = with_class_code(rows, label, classes, first_code).withColumn("_loss", P.raw_loss("probability", "class_code"))
+    """Unclipped ``log_loss``, which ``n_zero`` hopeless rows make infinite, and ``finite_log_loss`` of the rest."""
+    losses = (
+        with_class_code(rows, label, classes, first_code)
+        .withColumn("_loss", P.raw_loss("probability", "class_code"))
+    )
     hopeless = F.col("_loss") == float("inf")
     return losses.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
@@ -50,7 +55,9 @@ def raw_log_loss(
     )
 
 
-def accuracy(rows: DataFrame, label: str, classes: Sequence[str], by: Sequence[str] = (), first_code: int = 0) -> DataFrame:
+def accuracy(
+    rows: DataFrame, label: str, classes: Sequence[str], by: Sequence[str] = (), first_code: int = 0
+) -> DataFrame:
     """``n_correct``, the rows whose likeliest class is the true one, and their share ``accuracy`` of ``n_rows``."""
     correct = P.likeliest("probability") == F.col("class_code")
     groups = with_class_code(rows, label, classes, first_code).groupBy(*by)

@@ -46,7 +46,7 @@ def quantile_cuts(column: str, n_bins: int) -> Column:
 
 
 def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """Each ``item`` whose estimated count ``approx_rows`` is at least ``min_share`` of the ``n_total`` non-null values."""
+    """Each ``item`` whose estimate ``approx_rows`` is at least ``min_share`` of the ``n_total`` non-null values."""
     if min_share < 10 / _TRACKED_ITEMS:
         raise ValueError(f"The sketch cannot tell shares below {10 / _TRACKED_ITEMS} apart; count exactly instead.")
     most_possible = math.ceil(1 / min_share)

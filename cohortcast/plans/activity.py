@@ -40,7 +40,8 @@ def device_app_counts(app_events: DataFrame, device_events: DataFrame) -> DataFr
 
 def device_app_usage(app_events: DataFrame, device_events: DataFrame) -> DataFrame:
     """:func:`device_app_counts` with ``n_events``, the distinct events among the rows."""
-    per_event = lookup(group_sizes(app_events, ["event_id", "app_id"]), _identified(device_events), ["event_id"], "inner")
+    per_event = group_sizes(app_events, ["event_id", "app_id"])
+    per_event = lookup(per_event, _identified(device_events), ["event_id"], "inner")
     return per_event.groupBy("device_id", "app_id").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_events"))
 
 
@@ -81,13 +82,19 @@ def activity_totals(counts: DataFrame, app_labels: DataFrame, label_categories:
 
 
 def expanded_rows(
-    devices: DataFrame, app_events: DataFrame, device_events: DataFrame, app_labels: DataFrame, label_categories: DataFrame
+    devices: DataFrame,
+    app_events: DataFrame,
+    device_events: DataFrame,
+    app_labels: DataFrame,
+    label_categories: DataFrame,
 ) -> DataFrame:
     """The expanded rows of the listed devices, each with the sizes of its three groups and its device's totals.
 
     All numbers are worked out on counts. The app rows meet them in one last join, so no expanded row is shuffled.
     """
-    app_rows = materialize(device_app_rows(app_events, device_events).select("row_pos", "device_id", "app_id"), "app-rows")
+    app_rows = materialize(
+        device_app_rows(app_events, device_events).select("row_pos", "device_id", "app_id"), "app-rows"
+    )
     counts = group_sizes(app_rows, ["device_id", "app_id"])
     labelled = lookup(counts, apps.label_weights(app_labels, label_categories), ["app_id"])
     weighted = materialize(_weighted(labelled), "weighted")
@@ -102,9 +109,14 @@ def expanded_rows(
     active = lookup(app_rows, numbers, ["device_id", "app_id"], "inner").selectExpr("*", "explode(sequence(1, copies))")
 
     sizes = ["nbr_same_app", "nbr_same_label", "nbr_same_category"]
-    inactive = totals.where("device_occur IS NULL").fillna(INACTIVE_TOTALS).withColumns(dict.fromkeys(sizes, F.lit(MISSING)))
-    columns = [*DEVICE_KEY, "row_pos", "app_id", "label_id", *sizes, "device_occur", "sum_of_app", "sum_of_labels", "sum_of_category"]
-    return active.select(*columns).unionByName(inactive, allowMissingColumns=True)
+    inactive = (
+        totals.where("device_occur IS NULL")
+        .fillna(INACTIVE_TOTALS)
+        .withColumns(dict.fromkeys(sizes, F.lit(MISSING)))
+    )
+    sums = ["device_occur", "sum_of_app", "sum_of_labels", "sum_of_category"]
+    active = active.select(*DEVICE_KEY, "row_pos", "app_id", "label_id", *sizes, *sums)
+    return active.unionByName(inactive, allowMissingColumns=True)
 
 
 def _identified(device_events: DataFrame) -> DataFrame:
@@ -140,4 +152,7 @@ def _by_category(by_label: DataFrame) -> DataFrame:
 
 def _by_device(by_category: DataFrame) -> DataFrame:
     sums = "sum(n_rows)", "sum(sum_of_labels)", "sum(sum_of_app)", "sum(n_rows * n_rows)"
-    return by_category.groupBy("device_id").agg(*(F.expr(total).alias(name) for total, name in zip(sums, ACTIVITY_TOTALS)))
+    return (
+        by_category.groupBy("device_id")
+        .agg(*(F.expr(total).alias(name) for total, name in zip(sums, ACTIVITY_TOTALS)))
+    )

@@ -32,7 +32,8 @@ def device_folds(labelled: DataFrame, n_folds: int, shuffle_seed: int | None = N
     """``device_id``, ``target`` and a stratified ``fold``: at random if there is a seed, else in ``row_pos`` order."""
     if shuffle_seed is not None:
         return shuffled_folds(labelled.select("device_id", "target"), "target", "device_id", n_folds, shuffle_seed)
-    return ordered_folds(labelled.select("device_id", "target", "row_pos"), "target", ["row_pos"], n_folds).drop("row_pos")
+    placed = labelled.select("device_id", "target", "row_pos")
+    return ordered_folds(placed, "target", ["row_pos"], n_folds).drop("row_pos")
 
 
 def attach_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:

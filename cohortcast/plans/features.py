@@ -44,4 +44,8 @@ def activity_features(tables: Tables, app_row_limit: int | None = None) -> DataF
 
 def _devices_with_handsets(tables: Tables) -> DataFrame:
     handsets = coded_handsets(tables["phone_brand_device_model"])
-    return listed_devices(tables).join(handsets, "device_id", "left").fillna(MISSING, HANDSET_CODES + HANDSET_POPULARITY)
+    return (
+        listed_devices(tables)
+        .join(handsets, "device_id", "left")
+        .fillna(MISSING, HANDSET_CODES + HANDSET_POPULARITY)
+    )

@@ -18,8 +18,13 @@ def first_reports(reports: DataFrame) -> DataFrame:
 
 def first_reports_with_conflicts(reports: DataFrame) -> DataFrame:
     """:func:`first_reports`, with the device's ``n_rows`` and ``n_variants``, its distinct brand and model pairs."""
-    variants = reports.groupBy("device_id", *HANDSET_CODES).agg(F.min("row_pos").alias("row_pos"), F.count("*").alias("copies"))
-    kept = keep_first(variants, ["device_id"], "row_pos", F.sum("copies").alias("n_rows"), F.count("*").alias("n_variants"))
+    variants = (
+        reports.groupBy("device_id", *HANDSET_CODES)
+        .agg(F.min("row_pos").alias("row_pos"), F.count("*").alias("copies"))
+    )
+    kept = keep_first(
+        variants, ["device_id"], "row_pos", F.sum("copies").alias("n_rows"), F.count("*").alias("n_variants")
+    )
     return kept.select("device_id", "row_pos", *HANDSET_CODES, "n_rows", "n_variants")
 
 
@@ -43,7 +48,7 @@ def coded_handsets(reports: DataFrame) -> DataFrame:
 
     All reported devices count, listed or not, and a model name is the same model under any brand.
     """
-    handsets = first_reports(reports).drop("row_pos")
+    handsets = materialize(first_reports(reports).drop("row_pos"), "handsets")
     vocabularies = fit_sorted_together(handsets, HANDSET_CODES)
     for column, popularity in zip(HANDSET_CODES, HANDSET_POPULARITY):
         handsets = vocabularies[column].encode(handsets, column, column, count=popularity)

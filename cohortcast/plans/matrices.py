@@ -59,7 +59,9 @@ def input_shapes(features: DataFrame) -> DataFrame:
         "handset_design_matrix": sum(block["width"] for block in blocks if block["column_name"] in HANDSET_BLOCKS),
         "activity_design_matrix": sum(block["width"] for block in blocks) + len(ACTIVITY_TOTALS),
     }
-    shapes = [(name, split, blocks[0][split] if blocks else 0, width) for name, width in widths.items() for split in SPLITS]
+    shapes = [
+        (name, split, blocks[0][split] if blocks else 0, width) for name, width in widths.items() for split in SPLITS
+    ]
     return small_table(features.sparkSession, shapes, "input_name string, split string, n_rows bigint, n_features int")
 
 
@@ -81,7 +83,11 @@ def app_matrix(tables: Tables) -> AppMatrix:
     label_marks = lookup(app_labels, label_columns, ["item_id"]).select("app_id", "position")
     marks_per_app = app_columns.selectExpr("item_id AS app_id", "position").unionByName(label_marks)
 
-    device_apps = device_app_rows(tables["app_events"], tables["device_events"]).select("device_id", "app_id").distinct()
+    device_apps = (
+        device_app_rows(tables["app_events"], tables["device_events"])
+        .select("device_id", "app_id")
+        .distinct()
+    )
     marks = lookup(device_apps, marks_per_app, ["app_id"], "inner")
     matrix = multi_hot_matrix(listed_devices(tables), marks, "device_id", apps.size + labels.size)
     return AppMatrix(matrix, app_columns.unionByName(label_columns))

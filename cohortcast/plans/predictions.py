@@ -62,7 +62,8 @@ def aligned_predictions(written: DataFrame, devices: DataFrame) -> DataFrame:
 def one_column_per_class(rows: DataFrame) -> DataFrame:
     """Replace ``probability``, in its place, by the columns ``p0`` to ``p11``."""
     at = rows.columns.index("probability")
-    return rows.select(*rows.columns[:at], *P.spread("probability", P.position_names(N_CLASSES)), *rows.columns[at + 1:])
+    per_class = P.spread("probability", P.position_names(N_CLASSES))
+    return rows.select(*rows.columns[:at], *per_class, *rows.columns[at + 1:])
 
 
 def one_row_per_class(rows: DataFrame, classes: Sequence[str], lists: Sequence[str] = ("probability",)) -> DataFrame:

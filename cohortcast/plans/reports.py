@@ -43,7 +43,9 @@ def source_integrity(tables: Tables) -> DataFrame:
     categorised = tables["label_categories"].where("category IS NOT NULL")
 
     def totals(per_key: DataFrame, failing: Column) -> DataFrame:
-        return per_key.agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.zeroifnull(F.sum(failing)).alias("n_failed"))
+        return per_key.agg(
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.zeroifnull(F.sum(failing)).alias("n_failed")
+        )
 
     def links(rows: DataFrame, key: str, other: DataFrame, failing_if_found: bool = False) -> DataFrame:
         flagged = flag_matching(group_sizes(rows, [key]), other.where(F.isnotnull(key)), [key], "found")
@@ -75,21 +77,30 @@ def activity_coverage(tables: Tables) -> DataFrame:
     devices = flag_matching(devices, tables["phone_brand_device_model"], ["device_id"], "has_handset")
     activity = F.expr("CASE WHEN n_app_rows > 0 THEN 'apps' WHEN n_events > 0 THEN 'events_only' ELSE 'none' END")
     groups = devices.groupBy("split", "has_handset", activity.alias("activity")).agg(
-        F.count("*").alias("n_devices"), *(F.zeroifnull(F.sum(total)).alias(total) for total in ("n_events", "n_app_rows"))
+        F.count("*").alias("n_devices"),
+        *(F.zeroifnull(F.sum(total)).alias(total) for total in ("n_events", "n_app_rows")),
     )
     # A split has at most six groups.
     share = F.col("n_devices") / F.sum("n_devices").over(Window.partitionBy("split"))
-    return groups.select("split", "has_handset", "activity", "n_devices", share.alias("share"), "n_events", "n_app_rows")
+    return groups.select(
+        "split", "has_handset", "activity", "n_devices", share.alias("share"), "n_events", "n_app_rows"
+    )
 
 
 def unseen_handset_levels(tables: Tables) -> DataFrame:
     """Brands and models that only test devices have: indicator columns that no model can learn."""
     handsets = listed_devices(tables).join(first_reports(tables["phone_brand_device_model"]), "device_id")
     values = as_name_value_rows(handsets, HANDSET_CODES, keep=["split"]).where("value IS NOT NULL")
-    counts = values.groupBy("column_name", "value").agg(*(F.count_if(F.col("split") == split).alias(split) for split in SPLITS))
+    counts = (
+        values.groupBy("column_name", "value")
+        .agg(*(F.count_if(F.col("split") == split).alias(split) for split in SPLITS))
+    )
     n_test = tables["gender_age_test"].agg(F.count("*")).scalar()
     return counts.where(F.col(TRAIN) == 0).select(
-        F.col("column_name").alias("feature"), "value", F.col(TEST).alias("n_devices"), (F.col(TEST) / n_test).alias("share")
+        F.col("column_name").alias("feature"),
+        "value",
+        F.col(TEST).alias("n_devices"),
+        (F.col(TEST) / n_test).alias("share"),
     )
 
 
@@ -103,7 +114,9 @@ def app_reach(tables: Tables) -> DataFrame:
     labelled = lookup(tables["app_labels"].distinct(), per_app, ["app_id"], "inner")
     per_label = labelled.groupBy("label_id").agg(F.hll_union_agg("devices").alias("devices"))
     return union_all(
-        sketches.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS item_id", "hll_sketch_estimate(devices) AS approx_devices")
+        sketches.selectExpr(
+            f"'{kind}' AS kind", f"{kind}_id AS item_id", "hll_sketch_estimate(devices) AS approx_devices"
+        )
         for kind, sketches in (("app", per_app), ("label", per_label))
     )
 
@@ -115,7 +128,9 @@ def prediction_audit(written: DataFrame, devices: DataFrame) -> DataFrame:
         F.count("*").alias("n_written"), F.count_if(predictions.is_valid()).alias("n_valid")
     )
     found = per_pair.join(listed, "device_id").groupBy("model", "split").agg(
-        F.expr("count_if(n_valid > 0)").alias("n_present"), F.sum("n_written").alias("n_written"), F.sum("n_valid").alias("n_valid")
+        F.expr("count_if(n_valid > 0)").alias("n_present"),
+        F.sum("n_written").alias("n_written"),
+        F.sum("n_valid").alias("n_valid"),
     )
     sizes = listed.agg(*(F.count_if(F.col("split") == split).alias(split) for split in SPLITS))
     expected = sizes.unpivot([], list(SPLITS), "split", "n_devices").withColumn("model", F.explode(F.lit(list(MODELS))))

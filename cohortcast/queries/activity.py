@@ -13,7 +13,8 @@ from cohortcast.storage import save_table, scratch_path
 TRIAL_APP_ROWS = 10_000
 
 DEVICE_APP_ROWS_SQL = """
-    SELECT row_pos, event_id, app_id, device_id FROM app_events JOIN device_events USING (event_id) WHERE device_id IS NOT NULL
+    SELECT row_pos, event_id, app_id, device_id
+    FROM app_events JOIN device_events USING (event_id) WHERE device_id IS NOT NULL
 """
 
 CATEGORY_CODES_SQL = """
@@ -26,7 +27,8 @@ EXPANDED_ROWS_SQL = f"""
            count(*) OVER (PARTITION BY device_id, app_id) AS nbr_same_app,
            count(*) OVER (PARTITION BY device_id, label_id) AS nbr_same_label,
            count(*) OVER (PARTITION BY device_id, category) AS nbr_same_category
-    FROM ({DEVICE_APP_ROWS_SQL}) app_rows LEFT JOIN app_labels USING (app_id) LEFT JOIN label_categories USING (label_id)
+    FROM ({DEVICE_APP_ROWS_SQL}) app_rows
+    LEFT JOIN app_labels USING (app_id) LEFT JOIN label_categories USING (label_id)
 """
 
 ACTIVITY_TOTALS_SQL = f"""
@@ -55,8 +57,11 @@ def seen_app_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEEN_APP_LABELS_SQL = f"""
-    WITH apps AS (SELECT app_id, (row_number() OVER (ORDER BY app_id) - 1)::INT AS app_code FROM app_events GROUP BY app_id),
-         labels AS (SELECT *, count(*) OVER (PARTITION BY label_id) AS label_occurence FROM app_labels)
+    WITH apps AS (
+        SELECT app_id, (row_number() OVER (ORDER BY app_id) - 1)::INT AS app_code FROM app_events GROUP BY app_id
+    ), labels AS (
+        SELECT *, count(*) OVER (PARTITION BY label_id) AS label_occurence FROM app_labels
+    )
     SELECT app_id, label_id, app_code, (dense_rank() OVER (ORDER BY label_id) - 1)::INT AS label_code,
            coalesce(category_code, -1) AS category_code, label_occurence
     FROM labels JOIN apps USING (app_id)
@@ -71,7 +76,8 @@ def device_app_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEVICE_APP_COUNTS_SQL = f"""
-    SELECT device_id, app_id, count(*) AS n_rows, count(DISTINCT event_id) AS n_events FROM ({DEVICE_APP_ROWS_SQL}) GROUP BY ALL
+    SELECT device_id, app_id, count(*) AS n_rows, count(DISTINCT event_id) AS n_events
+    FROM ({DEVICE_APP_ROWS_SQL}) GROUP BY ALL
 """
 
 
@@ -108,7 +114,11 @@ def occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed device, app row and label, with the sizes of its groups and its device's totals."""
     tables = ParquetTables(spark, data_dir)
     return activity.expanded_rows(
-        listed_devices(tables), tables["app_events"], tables["device_events"], tables["app_labels"], tables["label_categories"]
+        listed_devices(tables),
+        tables["app_events"],
+        tables["device_events"],
+        tables["app_labels"],
+        tables["label_categories"],
     )
 
 
@@ -125,7 +135,9 @@ OCCURRENCE_COUNTS_SQL = f"""
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored main feature table: eleven handset, popularity and activity features for every listed device."""
-    return save_table(features.activity_features(ParquetTables(spark, data_dir)), scratch_path(spark, "activity_features"))
+    return save_table(
+        features.activity_features(ParquetTables(spark, data_dir)), scratch_path(spark, "activity_features")
+    )
 
 
 ACTIVITY_FEATURES_SQL = f"""

@@ -25,6 +25,8 @@ PARSED_LINES_SQL = """
 
 _IS_BIGINT_SQL = "(regexp_full_match(field, '-?[0-9]+') AND try_cast(field AS BIGINT) IS NOT NULL)"
 
+_IS_DECIMAL_SQL = "regexp_full_match(field, '-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')"
+
 JUDGED_LINES_SQL = f"""
     SELECT *, CASE
         WHEN header IS NULL OR list_unique(header) < len(header) OR NOT list_has_all(header, needed) THEN 'header'
@@ -59,9 +61,11 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELIVERED_HANDSETS_SQL = f"""
     SELECT row_pos, file_name, try_cast(ids[1] AS BIGINT) AS device_id,
-           if(brand IN {NULL_MARKERS}, NULL, brand) AS phone_brand, if(model IN {NULL_MARKERS}, NULL, model) AS device_model
+           if(brand IN {NULL_MARKERS}, NULL, brand) AS phone_brand,
+           if(model IN {NULL_MARKERS}, NULL, model) AS device_model
     FROM (
-        SELECT *, fields[list_position(header, 'phone_brand')] AS brand, fields[list_position(header, 'device_model')] AS model
+        SELECT *, fields[list_position(header, 'phone_brand')] AS brand,
+               fields[list_position(header, 'device_model')] AS model
         FROM ({JUDGED_LINES_SQL}) WHERE feed = 'handsets' AND reason IS NULL
     )
 """
@@ -76,7 +80,7 @@ INFERRED_COLUMNS_SQL = f"""
     SELECT feed, file_name, column_pos::INT AS column_pos, any_value(header[column_pos + 1]) AS column_name,
            count(*) FILTER (is_data) AS n_rows, count(*) FILTER (is_data AND NOT has_value) AS n_null,
            CASE WHEN bool_and({_IS_BIGINT_SQL}) FILTER (has_value) THEN 'bigint'
-                WHEN bool_and(regexp_full_match(field, '-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')) FILTER (has_value) THEN 'double'
+                WHEN bool_and({_IS_DECIMAL_SQL}) FILTER (has_value) THEN 'double'
                 WHEN bool_or(has_value) THEN 'string' END AS inferred_type
     FROM (
         SELECT *, is_data AND field NOT IN {NULL_MARKERS} AS has_value

@@ -65,7 +65,9 @@ def encode_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     levels = grouping.union_all(
-        vocabulary.levels.where("value IS NOT NULL").selectExpr(f"'{column}' AS column_name", "string(value) AS value", "code")
+        vocabulary.levels.where("value IS NOT NULL").selectExpr(
+            f"'{column}' AS column_name", "string(value) AS value", "code"
+        )
         for column, vocabulary in (handsets | {"app_id": apps, "label_id": labels}).items()
     )
     return save_table(levels, scratch_path(spark, "vocabularies"))
@@ -109,7 +111,9 @@ def encode_fitted(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 FITTED_APP_CODES_SQL = """
     SELECT app_id, label_id, app_code, app_code IS NULL AS unseen
     FROM app_labels
-    LEFT JOIN (SELECT app_id, (row_number() OVER (ORDER BY app_id) - 1)::INT AS app_code FROM app_events GROUP BY app_id)
+    LEFT JOIN (
+        SELECT app_id, (row_number() OVER (ORDER BY app_id) - 1)::INT AS app_code FROM app_events GROUP BY app_id
+    )
     USING (app_id)
 """
 
@@ -129,7 +133,10 @@ TARGET_INDICATORS_SQL = """
            (list_position(classes, target) - 1)::INT AS target_code, (class_name = target)::INT AS indicator
     FROM (
         SELECT *, unnest(classes) AS class_name
-        FROM (SELECT *, (SELECT list(DISTINCT target ORDER BY target) FROM gender_age_train) AS classes FROM gender_age_train)
+        FROM (
+            SELECT *, (SELECT list(DISTINCT target ORDER BY target) FROM gender_age_train) AS classes
+            FROM gender_age_train
+        )
     )
 """
 
@@ -148,16 +155,22 @@ def activity_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_entries(matrix: DesignMatrix, features: Sequence[str]) -> DataFrame:
     stored = matrix.save(scratch_path(matrix.rows.sparkSession, "design_matrix"), partition_by=["split"])
-    return stored.entries().select(*DEVICE_KEY, F.get(F.lit(list(features)), "slot").alias("feature"), "position", "value", "width")
+    return (
+        stored.entries()
+        .select(*DEVICE_KEY, F.get(F.lit(list(features)), "slot").alias("feature"), "position", "value", "width")
+    )
 
 
 _MATRIX_ENTRIES_SQL = """
     SELECT *, max(position) OVER () + 1 AS width
     FROM (
         SELECT split, device_id, feature,
-               (dense_rank() OVER (ORDER BY list_position({features}, feature), if(is_block, raw_value, 0)) - 1)::INT AS position,
+               (dense_rank() OVER (ORDER BY slot, if(is_block, raw_value, 0)) - 1)::INT AS position,
                if(is_block, 1, raw_value)::DOUBLE AS value
-        FROM (SELECT *, list_contains({blocks}, feature) AS is_block FROM ({values}) WHERE list_contains({features}, feature))
+        FROM (
+            SELECT *, list_position({features}, feature) AS slot, list_contains({blocks}, feature) AS is_block
+            FROM ({values}) WHERE slot > 0
+        )
     )
 """
 
@@ -166,7 +179,9 @@ HANDSET_MATRIX_SQL = _MATRIX_ENTRIES_SQL.format(
 )
 
 ACTIVITY_MATRIX_SQL = _MATRIX_ENTRIES_SQL.format(
-    values=FEATURE_VALUES_SQL, blocks=list(matrices.ACTIVITY_BLOCKS), features=list(matrices.ACTIVITY_BLOCKS + ACTIVITY_TOTALS)
+    values=FEATURE_VALUES_SQL,
+    blocks=list(matrices.ACTIVITY_BLOCKS),
+    features=list(matrices.ACTIVITY_BLOCKS + ACTIVITY_TOTALS),
 )
 
 
@@ -182,7 +197,8 @@ APP_MATRIX_SQL = f"""
         SELECT 'app' AS kind, app_id AS item_id FROM app_events
         UNION SELECT 'label', label_id FROM app_labels WHERE app_id IN (SELECT app_id FROM app_events)
     ), placed AS (
-        SELECT *, (row_number() OVER (ORDER BY kind, item_id) - 1)::INT AS position, (count(*) OVER ())::INT AS width FROM items
+        SELECT *, (row_number() OVER (ORDER BY kind, item_id) - 1)::INT AS position, (count(*) OVER ())::INT AS width
+        FROM items
     ), owned AS (
         SELECT device_id, 'app' AS kind, app_id AS item_id FROM ({DEVICE_APP_ROWS_SQL})
         UNION SELECT device_id, 'label', label_id FROM ({DEVICE_APP_ROWS_SQL}) JOIN app_labels USING (app_id)
@@ -199,7 +215,11 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     Scaler.fit(features.where(F.col("split") == TRAIN), ACTIVITY_FEATURES).save(spark, path)
     scaler = Scaler.load(spark, path)
     cells = (
-        F.struct(F.lit(name).alias("feature"), F.expr(f"bigint({name}) AS raw_value"), scaler.scaled(name).alias("scaled_value"))
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.expr(f"bigint({name}) AS raw_value"),
+            scaler.scaled(name).alias("scaled_value"),
+        )
         for name in ACTIVITY_FEATURES
     )
     return features.select(*DEVICE_KEY, F.inline(F.array(*cells)))
@@ -209,7 +229,10 @@ SCALED_FEATURES_SQL = f"""
     WITH cells AS ({FEATURE_VALUES_SQL})
     SELECT split, device_id, feature, raw_value, (raw_value - mean) / if(deviation = 0, 1, deviation) AS scaled_value
     FROM cells
-    JOIN (SELECT feature, avg(raw_value) AS mean, stddev_pop(raw_value) AS deviation FROM cells WHERE split = 'train' GROUP BY ALL)
+    JOIN (
+        SELECT feature, avg(raw_value) AS mean, stddev_pop(raw_value) AS deviation
+        FROM cells WHERE split = 'train' GROUP BY ALL
+    )
     USING (feature)
 """
 
@@ -220,9 +243,13 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INPUT_SHAPES_SQL = f"""
-    SELECT unnest(['handset_features', 'activity_features', 'handset_design_matrix', 'activity_design_matrix']) AS input_name,
-           split, n_rows,
-           unnest([2, 11, (SELECT max(width) FROM ({HANDSET_MATRIX_SQL})), (SELECT max(width) FROM ({ACTIVITY_MATRIX_SQL}))])
-               AS n_features
-    FROM (SELECT 'train' AS split, count(*) AS n_rows FROM gender_age_train UNION ALL SELECT 'test', count(*) FROM gender_age_test)
+    SELECT unnest(['handset_features', 'activity_features', 'handset_design_matrix', 'activity_design_matrix'])
+               AS input_name,
+           split, n_rows, unnest([2, 11, handset_width, activity_width]) AS n_features
+    FROM (
+        SELECT split, count(*) AS n_rows,
+               (SELECT max(width) FROM ({HANDSET_MATRIX_SQL})) AS handset_width,
+               (SELECT max(width) FROM ({ACTIVITY_MATRIX_SQL})) AS activity_width
+        FROM ({LISTED_DEVICES_SQL}) GROUP BY split
+    )
 """

@@ -24,11 +24,14 @@ def folds_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folds_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of five stratified folds, as consecutive blocks of each class in source order."""
-    return save_table(device_folds(ParquetTables(spark, data_dir)["gender_age_train"], QUICK.n_folds), scratch_path(spark, "folds"))
+    return save_table(
+        device_folds(ParquetTables(spark, data_dir)["gender_age_train"], QUICK.n_folds), scratch_path(spark, "folds")
+    )
 
 
 ORDERED_FOLDS_SQL = """
-    SELECT device_id, target, (ntile(5) OVER (PARTITION BY target ORDER BY row_pos) - 1)::INT AS fold FROM gender_age_train
+    SELECT device_id, target, (ntile(5) OVER (PARTITION BY target ORDER BY row_pos) - 1)::INT AS fold
+    FROM gender_age_train
 """
 
 
@@ -44,7 +47,9 @@ def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     train = attach_folds(features.where(F.col("split") == TRAIN), folds)
     stored = save_table(train, scratch_path(spark, "fold_sets"), partition_by=["fold"])
     return with_roles(stored, QUICK.n_folds).groupBy("fold", "role", "target").agg(
-        F.count("*").alias("n_devices"), F.expr("count_if(app = 1)").alias("n_active"), F.sum("device_occur").alias("total_occur")
+        F.count("*").alias("n_devices"),
+        F.expr("count_if(app = 1)").alias("n_active"),
+        F.sum("device_occur").alias("total_occur"),
     )
 
 

@@ -62,7 +62,9 @@ HANDSET_POPULARITY_SQL = f"""
 
 def handset_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored handset feature table: a brand code and a model code for every listed device."""
-    return save_table(features.handset_features(ParquetTables(spark, data_dir)), scratch_path(spark, "handset_features"))
+    return save_table(
+        features.handset_features(ParquetTables(spark, data_dir)), scratch_path(spark, "handset_features")
+    )
 
 
 HANDSET_FEATURES_SQL = f"""

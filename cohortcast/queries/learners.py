@@ -50,9 +50,12 @@ BRAND_BASELINE_SQL = f"""
     SELECT split, device_id, class_name, fold,
            avg((coalesce(in_class, 0) + 1) / (coalesce(in_brand, 0) + (SELECT len(names) FROM classes))) AS probability
     FROM asked
-    LEFT JOIN (SELECT fit, phone_brand, count(*) AS in_brand FROM uses WHERE fold != fit GROUP BY ALL) USING (fit, phone_brand)
-    LEFT JOIN (SELECT fit, phone_brand, target AS class_name, count(*) AS in_class FROM uses WHERE fold != fit GROUP BY ALL)
-        USING (fit, phone_brand, class_name)
+    LEFT JOIN (
+        SELECT fit, phone_brand, count(*) AS in_brand FROM uses WHERE fold != fit GROUP BY ALL
+    ) USING (fit, phone_brand)
+    LEFT JOIN (
+        SELECT fit, phone_brand, target AS class_name, count(*) AS in_class FROM uses WHERE fold != fit GROUP BY ALL
+    ) USING (fit, phone_brand, class_name)
     GROUP BY split, device_id, class_name, fold
 """
 
@@ -90,7 +93,10 @@ def predict_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
         model.first_rounds(n_rounds).predict(held_out).withColumns({"stage": F.lit(stage), "n_rounds": F.lit(n_rounds)})
         for stage, n_rounds in (("first", 1), ("best", model.rounds_used[0]), ("last", model.rounds_run[0]))
     )
-    return one_row_per_class(stages, examples.classes).select("stage", "device_id", "class_name", "n_rounds", "probability")
+    return (
+        one_row_per_class(stages, examples.classes)
+        .select("stage", "device_id", "class_name", "n_rounds", "probability")
+    )
 
 
 def net_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,9 @@ def neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """MLlib's two-layer perceptron on scaled activity features: the net for clusters without Python workers."""
     examples = _activity_examples(spark, data_dir)
     tamed = with_tamed_totals(examples.rows)
-    examples = replace(examples, rows=Scaler.fit(tamed.where(F.col("split") == TRAIN), ACTIVITY_FEATURES).transform(tamed))
+    examples = replace(
+        examples, rows=Scaler.fit(tamed.where(F.col("split") == TRAIN), ACTIVITY_FEATURES).transform(tamed)
+    )
     model = Perceptron(hidden_layers=(32, 16), max_iterations=40).fit(examples, [HELD_OUT_FOLD])
     return _unseen_scores(model, examples).select(*DEVICE_KEY, "class_name", "probability")
 
@@ -126,12 +134,19 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     both = stored.join(model.predict(unseen, "fitted_probability"), list(DEVICE_KEY))
     both = both.withColumn("top", P.class_name(P.likeliest("probability"), model.classes))
     lists = ["probability", "fitted_probability"]
-    return one_row_per_class(both, model.classes, lists).selectExpr(*DEVICE_KEY, "class_name", *lists, "class_name = top AS is_top")
+    return (
+        one_row_per_class(both, model.classes, lists)
+        .selectExpr(*DEVICE_KEY, "class_name", *lists, "class_name = top AS is_top")
+    )
 
 
 def pluggable_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class prior and both forests through the same cross-validation, scored fold by fold."""
-    learners = {"class_prior": ClassFrequencies(), "random_forest": QUICK.random_forest, "extra_trees": QUICK.extra_trees}
+    learners = {
+        "class_prior": ClassFrequencies(),
+        "random_forest": QUICK.random_forest,
+        "extra_trees": QUICK.extra_trees,
+    }
     return experiments.compare_learners(_activity_examples(spark, data_dir), learners)
 
 

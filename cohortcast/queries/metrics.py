@@ -51,7 +51,8 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCURACY_SQL = f"""
-    SELECT model, count(*) AS n_devices, count(*) FILTER (predicted = target) AS n_correct, n_correct / n_devices AS accuracy
+    SELECT model, count(*) AS n_devices, count(*) FILTER (predicted = target) AS n_correct,
+           n_correct / n_devices AS accuracy
     FROM ({PREDICTION_LOSSES_SQL}) GROUP BY model
 """
 

@@ -15,7 +15,13 @@ from cohortcast.jobs.merges import merge_rerun, store_predictions
 from cohortcast.jobs.submissions import ScoredSubmission, submit_model, submit_scored_models
 from cohortcast.operators.ensembling import average, fit_mixing_weights, meta_features
 from cohortcast.operators.metrics import with_class_code
-from cohortcast.plans.predictions import N_CLASSES, aligned_predictions, current_predictions, distinct_fits, one_column_per_class
+from cohortcast.plans.predictions import (
+    N_CLASSES,
+    aligned_predictions,
+    current_predictions,
+    distinct_fits,
+    one_column_per_class,
+)
 from cohortcast.session import concurrently
 from cohortcast.sources.csv_files import read_header
 from cohortcast.sources.prediction_store import PredictionStore
@@ -44,7 +50,9 @@ STACKABLE_DEVICES_SQL = f"""
     SELECT if(target IS NULL, 'test', 'train') AS split, device_id, target, row_pos
     FROM stack_devices
     WHERE (target IS NULL OR target IN {CLASSES})
-      AND device_id IN (SELECT device_id FROM ({CURRENT_PREDICTIONS_SQL}) WHERE model IN {MODELS} GROUP BY ALL HAVING count(*) = 6)
+      AND device_id IN (
+          SELECT device_id FROM ({CURRENT_PREDICTIONS_SQL}) WHERE model IN {MODELS} GROUP BY ALL HAVING count(*) = 6
+      )
 """
 
 
@@ -67,7 +75,8 @@ def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGED_PREDICTIONS_SQL = f"""
-    WITH stored AS ({CURRENT_PREDICTIONS_SQL}), rerun AS (SELECT device_id, model, {MEANS_SQL} FROM ({DISTINCT_FITS_SQL}) GROUP BY ALL)
+    WITH stored AS ({CURRENT_PREDICTIONS_SQL}),
+         rerun AS (SELECT device_id, model, {MEANS_SQL} FROM ({DISTINCT_FITS_SQL}) GROUP BY ALL)
     SELECT device_id, model, 'kept' AS action, {SPREAD_SQL} FROM stored ANTI JOIN rerun USING (device_id, model)
     UNION ALL BY NAME SELECT *, 'updated' AS action FROM rerun SEMI JOIN stored USING (device_id, model)
     UNION ALL BY NAME SELECT *, 'inserted' AS action FROM rerun ANTI JOIN stored USING (device_id, model)
@@ -110,7 +119,9 @@ def bag_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the bags of one model and fold per device, and the ``spread`` by which they disagree at most."""
     fits = distinct_fits(ParquetTables(spark, data_dir)["fit_predictions"])
     keys = ["device_id", "model", "fold"]
-    bags = average(fits, keys, N_CLASSES, F.count("*").alias("n_bags"), P.widest_range("probability", N_CLASSES).alias("spread"))
+    bags = average(
+        fits, keys, N_CLASSES, F.count("*").alias("n_bags"), P.widest_range("probability", N_CLASSES).alias("spread")
+    )
     return one_column_per_class(bags.select(*keys, "n_bags", "probability", "spread"))
 
 
@@ -128,13 +139,17 @@ def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_column_per_class(average(current, ["device_id"], N_CLASSES, F.count("*").alias("n_models")))
 
 
-BLENDED_PREDICTIONS_SQL = f"SELECT device_id, count(*) AS n_models, {MEANS_SQL} FROM ({CURRENT_PREDICTIONS_SQL}) GROUP BY ALL"
+BLENDED_PREDICTIONS_SQL = f"""
+    SELECT device_id, count(*) AS n_models, {MEANS_SQL} FROM ({CURRENT_PREDICTIONS_SQL}) GROUP BY ALL
+"""
 
 
 def blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty iterations towards the mixture of the six models with the lowest out-of-fold log loss."""
     tables = ParquetTables(spark, data_dir)
-    train = with_class_code(aligned_predictions(tables["stored_predictions"], tables["stack_devices"]), "target", CLASSES)
+    train = with_class_code(
+        aligned_predictions(tables["stored_predictions"], tables["stack_devices"]), "target", CLASSES
+    )
     records = [
         (iteration, model, weight, step.log_loss)
         for iteration, step in enumerate(fit_mixing_weights(train, MODELS, "class_code", N_CLASSES, iterations=20))
@@ -143,17 +158,24 @@ def blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, records, "iteration int, model string, weight double, log_loss double")
 
 
-def submission_sink(spark: SparkSession, data_dir: str, model: str = "boosted_activity", run_time: datetime = RUN_TIME) -> DataFrame:
+def submission_sink(
+    spark: SparkSession, data_dir: str, model: str = "boosted_activity", run_time: datetime = RUN_TIME
+) -> DataFrame:
     """One model's submission for the devices to score, read back from its CSV."""
     tables = ParquetTables(spark, data_dir)
-    path = submit_model(tables["stored_predictions"], tables["stack_devices"], model, scratch_path(spark, "submission"), run_time)
+    path = submit_model(
+        tables["stored_predictions"], tables["stack_devices"], model, scratch_path(spark, "submission"), run_time
+    )
     lines = read_submission(spark, path, CLASSES)
-    return one_column_per_class(lines.select("device_id", F.lit(posixpath.basename(path)).alias("file_name"), "probability"))
+    return one_column_per_class(
+        lines.select("device_id", F.lit(posixpath.basename(path)).alias("file_name"), "probability")
+    )
 
 
 SUBMISSION_SQL = f"""
     SELECT device_id, 'submission_2025-03-10-09-05.csv' AS file_name, {SPREAD_SQL}
-    FROM stack_devices JOIN ({CURRENT_PREDICTIONS_SQL}) USING (device_id) WHERE target IS NULL AND model = 'boosted_activity'
+    FROM stack_devices
+    JOIN ({CURRENT_PREDICTIONS_SQL}) USING (device_id) WHERE target IS NULL AND model = 'boosted_activity'
 """
 
 
@@ -164,7 +186,8 @@ def scored_submission_sink(spark: SparkSession, data_dir: str, run_time: datetim
 
     def read_back(submission: ScoredSubmission) -> tuple:
         model, score, path = submission
-        return model, score, posixpath.basename(path), ",".join(read_header(spark, path)), read_submission(spark, path, CLASSES).count()
+        header, n_lines = ",".join(read_header(spark, path)), read_submission(spark, path, CLASSES).count()
+        return model, score, posixpath.basename(path), header, n_lines
 
     records = concurrently(spark, [partial(read_back, submission) for submission in written])
     return small_table(spark, records, "model string, score double, file_name string, header string, n_lines bigint")

@@ -36,7 +36,10 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 CLASS_DISTRIBUTION_SQL = """
     SELECT target, (row_number() OVER (ORDER BY target) - 1)::INT AS class_code, n_devices, share,
            (count(*) OVER ())::INT AS n_classes, -sum(share * ln(share)) OVER () AS class_entropy
-    FROM (SELECT target, count(*) AS n_devices, count(*) / sum(count(*)) OVER () AS share FROM gender_age_train GROUP BY target)
+    FROM (
+        SELECT target, count(*) AS n_devices, count(*) / sum(count(*)) OVER () AS share
+        FROM gender_age_train GROUP BY target
+    )
 """
 
 
@@ -54,7 +57,8 @@ SOURCE_INTEGRITY_SQL = f"""
         count(*) FILTER (device_id NOT IN (SELECT device_id FROM phone_brand_device_model)) FROM gender_age_train
     UNION ALL SELECT 'handset_repeated', count(*), count(*) - count(DISTINCT device_id) FROM phone_brand_device_model
     UNION ALL SELECT 'event_without_listed_device', count(*),
-        count(*) FILTER (device_id IS NULL OR device_id NOT IN (SELECT device_id FROM ({LISTED_DEVICES_SQL}))) FROM device_events
+        count(*) FILTER (device_id IS NULL OR device_id NOT IN (SELECT device_id FROM ({LISTED_DEVICES_SQL})))
+        FROM device_events
     UNION ALL SELECT 'app_row_without_event', count(*),
         count(*) FILTER (event_id NOT IN (SELECT event_id FROM device_events)) FROM app_events
     UNION ALL SELECT 'app_row_without_label', count(*),
@@ -62,7 +66,8 @@ SOURCE_INTEGRITY_SQL = f"""
     UNION ALL SELECT 'app_row_repeated', count(*), count(*) - count(DISTINCT [event_id, app_id]) FROM app_events
     UNION ALL SELECT 'app_label_repeated', count(*), count(*) - count(DISTINCT [app_id, label_id]) FROM app_labels
     UNION ALL SELECT 'app_label_without_category', count(*),
-        count(*) FILTER (label_id NOT IN (SELECT label_id FROM label_categories WHERE category IS NOT NULL)) FROM app_labels
+        count(*) FILTER (label_id NOT IN (SELECT label_id FROM label_categories WHERE category IS NOT NULL))
+        FROM app_labels
 """
 
 
@@ -76,7 +81,8 @@ ACTIVITY_COVERAGE_SQL = f"""
         SELECT device_id, count(DISTINCT event_id) AS events, count(app_id) AS app_rows
         FROM device_events LEFT JOIN app_events USING (event_id) GROUP BY device_id
     )
-    SELECT split, has_handset, CASE WHEN app_rows > 0 THEN 'apps' WHEN events > 0 THEN 'events_only' ELSE 'none' END AS activity,
+    SELECT split, has_handset,
+           CASE WHEN app_rows > 0 THEN 'apps' WHEN events > 0 THEN 'events_only' ELSE 'none' END AS activity,
            count(*) AS n_devices, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share,
            coalesce(sum(events), 0)::BIGINT AS n_events, coalesce(sum(app_rows), 0)::BIGINT AS n_app_rows
     FROM ({DEVICE_HANDSETS_SQL}) LEFT JOIN per_device USING (device_id) GROUP BY split, has_handset, activity
@@ -107,14 +113,19 @@ def prediction_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 PREDICTION_AUDIT_SQL = f"""
     WITH expected AS (
         SELECT split, device_id, unnest({list(MODELS)}) AS model
-        FROM (VALUES ('train'), ('test')) splits(split) LEFT JOIN stack_devices ON split = if(target IS NULL, 'test', 'train')
+        FROM (VALUES ('train'), ('test')) splits(split)
+        LEFT JOIN stack_devices ON split = if(target IS NULL, 'test', 'train')
     )
     SELECT model, split, count(device_id) AS n_devices, count(device_id) - count(valid) AS n_missing,
            (coalesce(sum(written), 0) - coalesce(sum(valid), 0))::BIGINT AS n_invalid,
            coalesce(sum(valid - 1), 0)::BIGINT AS n_superseded, n_missing = 0 AS complete
     FROM expected
-    LEFT JOIN (SELECT device_id, model, count(*) AS written FROM stored_predictions GROUP BY ALL) USING (device_id, model)
-    LEFT JOIN (SELECT device_id, model, count(*) AS valid FROM ({VALID_PREDICTIONS_SQL}) GROUP BY ALL) USING (device_id, model)
+    LEFT JOIN (
+        SELECT device_id, model, count(*) AS written FROM stored_predictions GROUP BY ALL
+    ) USING (device_id, model)
+    LEFT JOIN (
+        SELECT device_id, model, count(*) AS valid FROM ({VALID_PREDICTIONS_SQL}) GROUP BY ALL
+    ) USING (device_id, model)
     GROUP BY model, split
 """
 

@@ -42,15 +42,19 @@ FINAL_HANDSETS_SQL = f"SELECT * EXCLUDE (n_variants) FROM ({REPORT_CONFLICTS_SQL
 def stream_event_device_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """App rows with their event's device and time, when both tables arrive as streams."""
     tables = ParquetTables(spark, data_dir)
-    return devices.join_event_streams(tables.stream("app_events"), tables.stream("device_events"), scratch_path(spark, "stream")).finish()
+    app_events, device_events = tables.stream("app_events"), tables.stream("device_events")
+    return devices.join_event_streams(app_events, device_events, scratch_path(spark, "stream")).finish()
 
 
-MATCHED_APP_ROWS_SQL = "SELECT row_pos, event_id, app_id, device_id, event_time FROM app_events JOIN device_events USING (event_id)"
+MATCHED_APP_ROWS_SQL = """
+    SELECT row_pos, event_id, app_id, device_id, event_time FROM app_events JOIN device_events USING (event_id)
+"""
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct devices per hour of event time, corrected as late events arrive."""
-    return devices.watch_hourly_activity(ParquetTables(spark, data_dir).stream("device_events"), scratch_path(spark, "stream")).finish()
+    events = ParquetTables(spark, data_dir).stream("device_events")
+    return devices.watch_hourly_activity(events, scratch_path(spark, "stream")).finish()
 
 
 HOURLY_ACTIVITY_SQL = """
@@ -72,7 +76,8 @@ FIT_AVERAGES_SQL = f"SELECT device_id, model, count(*) AS n_fits, {MEANS_SQL} FR
 def stream_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's out-of-fold log loss, kept current from streamed predictions and their corrections."""
     tables = ParquetTables(spark, data_dir)
-    return predictions.keep_log_losses(tables.stream("stored_predictions"), tables["stack_devices"], scratch_path(spark, "stream")).finish()
+    written = tables.stream("stored_predictions")
+    return predictions.keep_log_losses(written, tables["stack_devices"], scratch_path(spark, "stream")).finish()
 
 
 FINAL_LOG_LOSS_SQL = LOG_LOSS_SQL
@@ -85,10 +90,17 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     QUICK.extra_trees.fit(examples, [HELD_OUT_FOLD]).save(spark, f"{folder}/model")
     features = save_table(experiments.unseen_rows(examples.rows, HELD_OUT_FOLD), f"{folder}/features")
 
-    held_out = spark.readStream.schema("split string, device_id bigint").parquet(f"{folder}/features").where(F.col("split") == HELD_OUT)
+    held_out = (
+        spark.readStream.schema("split string, device_id bigint")
+        .parquet(f"{folder}/features")
+        .where(F.col("split") == HELD_OUT)
+    )
     arriving = held_out.unionByName(tables.stream("gender_age_test").withColumn("split", F.lit(TEST)))
     streamed = predictions.score_devices(arriving, features, f"{folder}/model", folder).finish()
 
     batch = load_model(spark, f"{folder}/model").predict(features, "batch_probability")
     lists = ["probability", "batch_probability"]
-    return one_row_per_class(streamed.join(batch, list(DEVICE_KEY)), examples.classes, lists).select(*DEVICE_KEY, "class_name", *lists)
+    return (
+        one_row_per_class(streamed.join(batch, list(DEVICE_KEY)), examples.classes, lists)
+        .select(*DEVICE_KEY, "class_name", *lists)
+    )

@@ -72,7 +72,9 @@ def read_keyless(spark: SparkSession, folder: str, devices: DataFrame, n_classes
 
     line = ["split", "line_no"]
     ids = numbered.rows.withColumnRenamed("position", "line_no")
-    labelled_ids = ids.join(lines.where("label IS NOT NULL").select(*line, F.col("label").alias("target")), line, "left")
+    labelled_ids = ids.join(
+        lines.where("label IS NOT NULL").select(*line, F.col("label").alias("target")), line, "left"
+    )
     keyed = lines.join(labelled_ids, line).select("*", F.inline("predictions"))
     return keyed.select("device_id", "model", *line, "target", "probability")
 

@@ -65,7 +65,10 @@ class PredictionStore:
             self.write(self.spark.read.parquet(pending))
 
         old = keep_matching(self.read(), updates, ["model"])
-        new = _stored_form(updates).select("model", "device_id", F.struct("split", "fold", "target", "probability").alias("new"))
+        new = (
+            _stored_form(updates)
+            .select("model", "device_id", F.struct("split", "fold", "target", "probability").alias("new"))
+        )
         merged = old.withColumn("is_stored", F.lit(True)).join(new, ["model", "device_id"], "full").selectExpr(
             "model",
             "device_id",

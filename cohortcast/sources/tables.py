@@ -25,7 +25,9 @@ SCHEMAS = {
     "label_categories": "label_id bigint, category string, row_pos bigint",
     "csv_lines": "row_pos bigint, feed string, file_name string, line string",
     "stack_devices": "device_id bigint, target string, row_pos bigint",
-    "stored_predictions": "row_pos bigint, device_id bigint, model string, split string, fold int, probability array<double>",
+    "stored_predictions": (
+        "row_pos bigint, device_id bigint, model string, split string, fold int, probability array<double>"
+    ),
     "fit_predictions": "device_id bigint, model string, split string, fold int, bag int, probability array<double>",
 }
 

@@ -9,21 +9,26 @@ from cohortcast.domain import CLASSES, DEVICE_KEY
 from cohortcast.functions import probability as P
 from cohortcast.learners import load_model
 from cohortcast.operators.ensembling import average
-from cohortcast.operators.joins import keep_matching
 from cohortcast.operators.metrics import with_class_code
 from cohortcast.operators.skew import thin_copies
 from cohortcast.plans.predictions import FIT_KEY, N_CLASSES, distinct_fits, is_valid
 from cohortcast.sources.batch_tables import UpsertTable
-from cohortcast.streaming.runner import CATCH_UP, StreamJob, Trigger, start
+from cohortcast.streaming.runner import CATCH_UP, StreamJob, Trigger, start, upsert_into_groups
 
 
-def score_devices(devices: DataFrame, features: DataFrame, model_path: str, folder: str, trigger: Trigger = CATCH_UP) -> StreamJob:
+def score_devices(
+    devices: DataFrame, features: DataFrame, model_path: str, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamJob:
     """Append a saved model's ``probability`` for each arriving ``split`` and ``device_id`` of the static ``features``.
 
     The query has no state, and Spark's file sink appends each batch exactly once.
     """
     spark = devices.sparkSession
-    scores = load_model(spark, model_path).predict(devices.join(features, list(DEVICE_KEY))).select(*DEVICE_KEY, "probability")
+    scores = (
+        load_model(spark, model_path)
+        .predict(devices.join(features, list(DEVICE_KEY)))
+        .select(*DEVICE_KEY, "probability")
+    )
     path = f"{folder}/scores"
     writer = scores.writeStream.format("parquet").option("path", path)
     return start(writer, folder, trigger, lambda: spark.read.schema(scores.schema).parquet(path))
@@ -46,16 +51,22 @@ def keep_log_losses(written: DataFrame, devices: DataFrame, folder: str, trigger
     supersedes. After each batch the models that changed are averaged again.
     """
     spark = written.sparkSession
-    losses = UpsertTable(spark, f"{folder}/losses", "device_id bigint, model string, loss double", ["device_id", "model"])
+    losses = UpsertTable(
+        spark, f"{folder}/losses", "device_id bigint, model string, loss double", ["device_id", "model"]
+    )
     scores = UpsertTable(spark, f"{folder}/scores", "model string, n_devices bigint, log_loss double", ["model"])
     labels = with_class_code(devices, "target", CLASSES).select("device_id", "class_code")
 
     def update(changes: DataFrame, batch: int) -> None:
         # Labels are joined after the aggregation, when a device has at most one row per model.
-        labelled = changes.join(labels, "device_id", "left").withColumn("loss", P.loss("probability", "class_code", N_CLASSES))
-        changes = losses.write(batch, labelled)
-        counted = keep_matching(losses.read(before=batch + 1).where("loss IS NOT NULL"), changes, ["model"])
-        scores.write(batch, counted.groupBy("model").agg(F.count("*").alias("n_devices"), F.avg("loss").alias("log_loss")))
+        labelled = changes.join(labels, "device_id", "left")
+        labelled = labelled.withColumn("loss", P.loss("probability", "class_code", N_CLASSES))
+        models = upsert_into_groups(losses, batch, labelled, ["model"]).where("loss IS NOT NULL").groupBy("model")
+        scores.write(batch, models.agg(F.count("*").alias("n_devices"), F.avg("loss").alias("log_loss")))
 
-    latest = written.where(is_valid()).groupBy("device_id", "model").agg(F.max_by("probability", "row_pos").alias("probability"))
+    latest = (
+        written.where(is_valid())
+        .groupBy("device_id", "model")
+        .agg(F.max_by("probability", "row_pos").alias("probability"))
+    )
     return start(latest.writeStream.outputMode("update").foreachBatch(update), folder, trigger, scores.read)

@@ -48,7 +48,8 @@ def boosted_trees(values, label, is_train, n_classes, settings):
             for value in np.unique(column[is_train]):
                 sides = rows & (column <= value), rows & (column > value)
                 gain = sum(step_and_score(gradient, hessian, side)[1] for side in sides) - score
-                if gain > best_gain and all(hessian[side & is_train].sum() >= settings.min_child_weight for side in sides):
+                lighter_side = min(hessian[side & is_train].sum() for side in sides)
+                if gain > best_gain and lighter_side >= settings.min_child_weight:
                     best_gain, best_sides = gain, sides
         if best_sides is None:
             return rows * (-settings.rate * step)

@@ -19,16 +19,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Doubles may differ in their last digits."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))]
+    order = [
+        (field.name, "ascending") for field in sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
+    ]
     found, expected = found.sort_by(order), expected.sort_by(order)
     for field in found.schema:
         ours, theirs = found[field.name], expected[field.name]

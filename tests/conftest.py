@@ -14,7 +14,7 @@ def spark():
     """A local session that tries a failed task a second time, as a cluster would."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*, 2]", settings)

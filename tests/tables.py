@@ -65,7 +65,9 @@ WORKED_EXAMPLE = {
     "label_categories": [(9, None, 1), (8, "game", 2), (7, "game", 3), (5, "finance", 4)],
 }
 
-AWKWARD_TEXTS = ["", " ", "NA", "007", "7", "a,b", 'say "hi"', "two\nlines", "back\\slash", "￮", "\U00020bb7", "x" * 5000]
+AWKWARD_TEXTS = [
+    "", " ", "NA", "007", "7", "a,b", 'say "hi"', "two\nlines", "back\\slash", "\uffee", "\U00020bb7", "x" * 5000
+]
 
 AWKWARD_FILES = {
     ("handsets", "odd.csv"): [
@@ -136,9 +138,13 @@ AWKWARD_ROWS = {
         + [(-5, LOWEST_ID, 0), (-5, 0, 0), (-78, 11, 0)]
     ),
     "app_labels": [(-1, -1), (-1, -1), (-1, 0), (9, -2), (9, -3), (10, -4), (10, -5), (10, -99), (11, -6), (12, -7)],
-    "label_categories": [(-1, "game", _FAR), (0, "Game", -1), (-2, "game", -2), (-3, None, -3), (-4, "", -4), (-5, "NA", -5)],
+    "label_categories": [
+        (-1, "game", _FAR), (0, "Game", -1), (-2, "game", -2), (-3, None, -3), (-4, "", -4), (-5, "NA", -5)
+    ],
     "csv_lines": _placed([(feed, name, line) for (feed, name), lines in AWKWARD_FILES.items() for line in lines]),
-    "stack_devices": [(1, "M39+", _FAR), (2, "no such class", -1), (3, None, -2), (HIGHEST_ID, None, -3), (4, "F23-", -4)],
+    "stack_devices": [
+        (1, "M39+", _FAR), (2, "no such class", -1), (3, None, -2), (HIGHEST_ID, None, -3), (4, "F23-", -4)
+    ],
     "stored_predictions": _placed(
         [(device, model, "test", None, _CERTAIN) for device in (1, 2, HIGHEST_ID, 999) for model in MODELS]
         + [(1, "extra_trees", "train", 2, [0.0] * 12), (4, "extra_trees", "", 0, _EVEN)]

@@ -35,7 +35,12 @@ def test_app_reach(spark, sample_dir):
 
 def test_feature_bins(spark, sample_dir):
     features = run_sql(ACTIVITY_FEATURES_SQL, sample_dir).to_pandas()
-    groups = reports.approx_feature_bins(spark, sample_dir).toPandas().sort_values("cut_no").groupby(["split", "feature"])
+    groups = (
+        reports.approx_feature_bins(spark, sample_dir)
+        .toPandas()
+        .sort_values("cut_no")
+        .groupby(["split", "feature"])
+    )
     assert len(groups) == 2 * len(ACTIVITY_FEATURES)
     for (split, feature), cuts in groups:
         values = np.sort(features[feature][features.split == split])
@@ -50,6 +55,8 @@ def test_heavy_hitters(spark, sample_dir):
     for kind, table in (("app", "app_events"), ("device", "device_events")):
         counts = read_table(sample_dir, table)[f"{kind}_id"].drop_null().to_pandas().value_counts()
         rows, total = found[found.kind == kind].set_index("item_id"), counts.sum()
-        assert set(counts.index[counts >= 0.005 * total]) <= set(rows.index) <= set(counts.index[counts >= 0.004 * total])
+        assert set(
+            counts.index[counts >= 0.005 * total]
+        ) <= set(rows.index) <= set(counts.index[counts >= 0.004 * total])
         assert set(rows.n_total) == {total}
         assert ((rows.approx_rows - counts[rows.index]).abs() <= 0.001 * total).all()

@@ -29,8 +29,10 @@ def file_with(folder, name, text):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True)
-@given(st.lists(st.text(st.sampled_from(',"\\\n\r\t #\0﻿') | st.characters(codec="utf-8"), max_size=5), min_size=100))
-@example([*AWKWARD_TEXTS, *NULL_MARKERS, "\r", "a\r\nb", "\n\r", '"', '""', '\\"', "#", " NA", "\0", "﻿a"])
+@given(
+    st.lists(st.text(st.sampled_from(',"\\\n\r\t #\0\ufeff') | st.characters(codec="utf-8"), max_size=5), min_size=100)
+)
+@example([*AWKWARD_TEXTS, *NULL_MARKERS, "\r", "a\r\nb", "\n\r", '"', '""', '\\"', "#", " NA", "\0", "\ufeffa"])
 def test_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     path, schema = str(tmp_path_factory.mktemp("texts") / "texts.csv"), "first string, number int, last string"
     write_csv(small_table(spark, [(text, number, text) for number, text in enumerate(texts)], schema), path)
@@ -50,7 +52,7 @@ def test_a_missing_column_fails_before_any_row_is_read(spark, tmp_path):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_an_inexact_id_fails_the_read(spark, spark_settings, tmp_path, ansi):
-    with spark_settings({"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="is bigint, but holds 1.5E18"):
+    with spark_settings({"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="but holds 1.5E18"):
         read_csv(spark, file_with(tmp_path, "a.csv", "id\n1.5E18\n"), "id bigint").collect()
 
 
@@ -67,8 +69,8 @@ def test_null_markers_do_not_widen_an_inferred_type(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, spark_settings, tmp_path):
-    for name, numbers in (("part-9.csv", range(3000)), ("part-10.csv", range(3000, 3005)), ("part-11.csv", range(3005, 9000))):
-        file_with(tmp_path, name, "number\n" + "".join(f"{number}\n" for number in numbers))
+    for part, numbers in ((9, range(3000)), (10, range(3000, 3005)), (11, range(3005, 9000))):
+        file_with(tmp_path, f"part-{part}.csv", "number\n" + "".join(f"{number}\n" for number in numbers))
     with spark_settings({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
         rows = read_csv(spark, str(tmp_path), "number bigint", with_origin=True)
         assert rows.rdd.getNumPartitions() > 5
@@ -89,7 +91,9 @@ def test_loaded_sources_equal_the_exported_tables(spark, awkward_dir, tmp_path):
 
 def test_raw_extracts_get_their_positions_from_line_order(spark, tmp_path):
     file_with(tmp_path, "gender_age_train.csv", "device_id,gender,age,group\n9,M,35,M32-38\n4,NA,,F23-\n")
-    file_with(tmp_path, "events.csv", "event_id,device_id,timestamp,longitude,latitude\n1,9,2025-03-03 00:55:25,0.00,1.5\n")
+    file_with(
+        tmp_path, "events.csv", "event_id,device_id,timestamp,longitude,latitude\n1,9,2025-03-03 00:55:25,0.00,1.5\n"
+    )
     names = ["gender_age_train", "device_events"]
     loaded = load_sources(RawCsvTables(spark, str(tmp_path)), str(tmp_path / "loaded"), names)
     assert sorted(loaded["gender_age_train"].collect()) == [(4, None, None, "F23-", 1), (9, "M", 35, "M32-38", 0)]
@@ -114,7 +118,9 @@ def test_keyless_files_give_back_their_devices_until_a_line_is_lost(spark, awkwa
         read_keyless(spark, str(tmp_path), devices, len(CLASSES))
 
 
-@pytest.mark.parametrize(("score", "text"), [(None, ""), (2.0, "2.000000_"), (2.0000005, "2.000001_"), (1e-14, "0.000000_")])
+@pytest.mark.parametrize(
+    ("score", "text"), [(None, ""), (2.0, "2.000000_"), (2.0000005, "2.000001_"), (1e-14, "0.000000_")]
+)
 def test_submission_names(score, text):
     assert submission_name(RUN_TIME, score) == f"submission_{text}2025-03-10-09-05.csv"
 

@@ -94,7 +94,10 @@ def test_a_job_retrains_on_changed_sources_and_spares_other_models(spark, tmp_pa
     ("damage", "message"),
     [
         ({"gender_age_test": [(6,), (6,)]}, "Device 6 is listed more than once in test"),
-        ({"phone_brand_device_model": pa.table({"row_pos": [1], "device_id": [1]})}, "lacks these columns: phone_brand"),
+        (
+            {"phone_brand_device_model": pa.table({"row_pos": [1], "device_id": [1]})},
+            "lacks these columns: phone_brand",
+        ),
     ],
 )
 def test_damaged_sources_fail_before_anything_is_written(spark, tmp_path, damage, message):
@@ -116,7 +119,9 @@ def test_the_stacker_sets_aside_what_it_cannot_use_and_reads_keyless_files(spark
 
     listed = write_keyless(aligned_predictions(written, devices), f"{tmp_path}/files", len(CLASSES))
     listed = devices.join(listed, "device_id", "left_semi")
-    from_files = run_stacker_on_files(f"{tmp_path}/files", listed, f"{tmp_path}/again", RUN_TIME, SETTINGS, with_net=True)
+    from_files = run_stacker_on_files(
+        f"{tmp_path}/files", listed, f"{tmp_path}/again", RUN_TIME, SETTINGS, with_net=True
+    )
     assert sorted(from_files.predictions.collect()) == sorted(stack.predictions.collect())
 
 
@@ -133,7 +138,9 @@ def test_settings_can_be_changed_by_name():
 
 
 def test_the_command_line_builds_features_fits_and_scores(spark, tmp_path):
-    source, output, features = write_tables(tmp_path, WORKED_EXAMPLE), f"{tmp_path}/out", f"{tmp_path}/out/activity_features"
+    source, output, features = write_tables(
+        tmp_path, WORKED_EXAMPLE
+    ), f"{tmp_path}/out", f"{tmp_path}/out/activity_features"
     small = ["--preset", "quick", "--set", "extra_trees.depth=1"]
     cli.main(["features", "--source", source, "--output", output])
     cli.main(["fit", "--source", features, "--output", output, "--model", "extra_trees", *small])

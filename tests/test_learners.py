@@ -38,7 +38,9 @@ N_ROWS, N_LABELLED, N_FOLDS = 900, 800, 2
 
 _random = np.random.default_rng(0)
 VALUES = _random.integers([0, -5, 0], [4, 6, 3], (N_ROWS, 3))
-LABEL = np.where(_random.random(N_ROWS) < 0.2, _random.integers(0, 3, N_ROWS), np.where(VALUES[:, 0] < 1, 0, 1 + (VALUES[:, 1] > 0)))
+LABEL = np.where(
+    _random.random(N_ROWS) < 0.2, _random.integers(0, 3, N_ROWS), np.where(VALUES[:, 0] < 1, 0, 1 + (VALUES[:, 1] > 0))
+)
 FOLD = np.where(np.arange(N_ROWS) < N_LABELLED, np.arange(N_ROWS) % N_FOLDS, -1)
 
 BOOSTER = BoostedTrees(depth=2, rate=0.6, max_rounds=3, patience=None, feature_share=0.7)
@@ -105,14 +107,19 @@ def test_rows_to_score_average_all_folds_and_bags(examples):
     np.testing.assert_allclose(found[FOLD < 0], np.mean(singles, axis=0)[FOLD < 0])
 
 
-def test_boosted_trees_equal_a_recursive_search(examples):
-    learner = replace(BOOSTER, depth=3, row_share=1, feature_share=1, l1_penalty=0.5, min_split_gain=0.3, min_child_weight=3)
-    model = learner.fit(examples, [0])
-    expected = brute_force.boosted_trees(VALUES, LABEL, FOLD == 1, len(CLASSES), learner)
+@pytest.mark.parametrize("columns", [slice(None), slice(1, 2)], ids=["all features", "one feature"])
+def test_boosted_trees_equal_a_recursive_search(examples, columns):
+    learner = replace(
+        BOOSTER, depth=3, row_share=1, feature_share=1, l1_penalty=0.5, min_split_gain=0.3, min_child_weight=3
+    )
+    model = learner.fit(examples.using(FEATURES[columns]), [0])
+    expected = brute_force.boosted_trees(VALUES[:, columns], LABEL, FOLD == 1, len(CLASSES), learner)
     np.testing.assert_allclose(probabilities(model.predict(examples.rows)), expected, atol=1e-5)
     last = model.curve[-1]
     assert (last.step, last.n_train, last.n_valid) == (2, 400, 400)
-    assert (last.train_loss, last.valid_loss) == pytest.approx((loss_of(expected, FOLD == 1), loss_of(expected, FOLD == 0)))
+    assert (last.train_loss, last.valid_loss) == pytest.approx(
+        (loss_of(expected, FOLD == 1), loss_of(expected, FOLD == 0))
+    )
 
 
 def test_storing_margins_does_not_change_the_booster(examples, monkeypatch):
@@ -127,8 +134,12 @@ def test_a_stalled_booster_predicts_through_its_best_round(examples):
     [best] = [point for point in model.curve if point.is_best]
     assert (model.rounds_used, model.rounds_run) == ([best.step + 1], [best.step + 3])
     held_out = examples.rows.where("fold = 0")
-    for scorer, point in ((model, best), (model.first_rounds(1), model.curve[0]), (model.first_rounds(99), model.curve[-1])):
-        assert log_loss(scorer.predict(held_out), "target", CLASSES).first().log_loss == pytest.approx(point.valid_loss, rel=1e-5)
+    for scorer, point in (
+        (model, best), (model.first_rounds(1), model.curve[0]), (model.first_rounds(99), model.curve[-1])
+    ):
+        assert log_loss(
+            scorer.predict(held_out), "target", CLASSES
+        ).first().log_loss == pytest.approx(point.valid_loss, rel=1e-5)
 
 
 def test_each_tree_samples_its_share_of_rows_on_its_own():
@@ -182,7 +193,9 @@ def test_net_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     start = net_layers.initial_weights([9, 5, 4, 3], random)
     weights = {name: array + random.normal(0, 0.3, array.shape) for name, array in start.items()}
-    vectors = pa.array([{"size": 9, "indices": [row % 3, 4 + row % 4], "values": random.normal(size=2)} for row in range(12)])
+    vectors = pa.array(
+        [{"size": 9, "indices": [row % 3, 4 + row % 4], "values": random.normal(size=2)} for row in range(12)]
+    )
     [batch] = net_layers.mini_batches(vectors, 12, weights)
 
     def evaluate():

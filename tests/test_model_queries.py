@@ -73,7 +73,9 @@ def test_cross_validated_jobs(spark, sample_dir, test_devices, request, query, f
     assert 0.6 < relative_loss(rows, planned.target) < 0.95
 
 
-@pytest.mark.parametrize(("query", "models"), [(training.activity_forests_job, MODELS[4:]), (training.first_level_models, MODELS)])
+@pytest.mark.parametrize(
+    ("query", "models"), [(training.activity_forests_job, MODELS[4:]), (training.first_level_models, MODELS)]
+)
 def test_jobs_of_several_models_share_their_folds(spark, sample_dir, shuffled, test_devices, query, models):
     stored = query(spark, sample_dir).toPandas()
     assert set(stored.model) == set(models)
@@ -98,7 +100,13 @@ def test_second_level_jobs(spark, sample_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [learners.boosted_fixed_rounds, learners.app_matrix_net, learners.neural_net, learners.batch_predict, streams.stream_scoring],
+    [
+        learners.boosted_fixed_rounds,
+        learners.app_matrix_net,
+        learners.neural_net,
+        learners.batch_predict,
+        streams.stream_scoring,
+    ],
 )
 def test_single_fits(spark, sample_dir, train, test_devices, query):
     rows = query(spark, sample_dir).toPandas()

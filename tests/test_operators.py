@@ -34,7 +34,10 @@ def in_order(rows, column):
 
 
 def test_lookup_splits_a_hot_key_even_between_groupings_on_it(spark, spark_settings):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("xxhash64(id) AS payload", "if(id % 3 = 0, NULL, id % 5000) AS key")
+    rows = (
+        spark.range(90_000, numPartitions=8)
+        .selectExpr("xxhash64(id) AS payload", "if(id % 3 = 0, NULL, id % 5000) AS key")
+    )
     with spark_settings(SMALL_SKEW_THRESHOLDS):
         sizes = grouping.attach_group_sizes(rows, ["key"], "size").groupBy("key").agg(F.min("size"), F.max("payload"))
         assert {key: size for key, size, _ in sizes.collect()}[None] == 30_000
@@ -48,11 +51,15 @@ def test_keep_first_keeps_the_nulls_of_the_first_row(spark):
 
 def test_rows_are_numbered_across_partitions(spark, many_partitions):
     chance = random.Random(0)
-    records = [(chance.choice("aaaaaabbc"), value) for value in chance.sample(range(-(10**12), 10**12), 3000)] + [("", 0)]
+    records = [
+        (chance.choice("aaaaaabbc"), value) for value in chance.sample(range(-(10**12), 10**12), 3000)
+    ] + [("", 0)]
     numbered = number_rows(small_table(spark, records, "kind string, value bigint"), "kind", ["value"])
     assert numbered.sizes == Counter(kind for kind, _ in records)
     found = sorted(numbered.rows.collect())
-    assert [row.position for row in found] == [n for kind in sorted(numbered.sizes) for n in range(numbered.sizes[kind])]
+    assert [row.position for row in found] == [
+        n for kind in sorted(numbered.sizes) for n in range(numbered.sizes[kind])
+    ]
 
 
 @settings(max_examples=4, deadline=None, derandomize=True)
@@ -67,7 +74,9 @@ def test_sorted_codes_are_ranks_by_code_point(spark, values):
 
 def test_first_seen_codes_follow_the_order_column(spark):
     rows = column_of(spark, [None, "b", "a", "b"], "string")
-    assert in_order(encoding.fit_first_seen(rows, "value", "row_pos").encode(rows, "value", "code"), "code") == [-1, 0, 1, 0]
+    assert in_order(
+        encoding.fit_first_seen(rows, "value", "row_pos").encode(rows, "value", "code"), "code"
+    ) == [-1, 0, 1, 0]
 
 
 def test_a_saved_vocabulary_codes_decodes_and_exposes_unseen_values(spark, tmp_path):

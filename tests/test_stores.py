@@ -65,7 +65,12 @@ def test_a_batch_that_failed_half_way_does_not_count(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.write(0, spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.write(1, spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")))
+        table.write(
+            1,
+            spark.range(100).select(
+                F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")
+            ),
+        )
     assert (table.read().count(), table.next_batch()) == (3, 1)
 
 

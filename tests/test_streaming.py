@@ -63,7 +63,9 @@ def test_a_resumed_job_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_pa
         patch.setattr(AppendTable, "write", stop_after_the_last_write)
         run()
     result = run()
-    assert_same_rows(one_column_per_class(result) if "probability" in result.columns else result, run_sql(sql, awkward_dir))
+    assert_same_rows(
+        one_column_per_class(result) if "probability" in result.columns else result, run_sql(sql, awkward_dir)
+    )
 
 
 def test_resumed_scoring_appends_each_device_once(spark, tmp_path):
@@ -74,7 +76,9 @@ def test_resumed_scoring_appends_each_device_once(spark, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     inbox = ParquetTables(spark, str(tmp_path / "inbox"))
     for half in range(2):
-        deliver(inbox, "gender_age_test", half, as_table("gender_age_test", [(device,) for device in range(half, 40, 2)]))
+        deliver(
+            inbox, "gender_age_test", half, as_table("gender_age_test", [(device,) for device in range(half, 40, 2)])
+        )
         devices = inbox.stream("gender_age_test").selectExpr("'test' AS split", "device_id")
         scores = score_devices(devices, features, str(tmp_path / "model"), str(tmp_path / "job")).finish()
     assert sorted(scores.collect()) == sorted(model.predict(features).select(*scores.columns).collect())
