@@ -37,6 +37,10 @@ class Examples:
     n_folds: int
     name: str = "model"
 
+    def __post_init__(self) -> None:
+        if not self.classes:
+            raise ValueError("There are no labelled rows to train on.")
+
     def labelled(self) -> DataFrame:
         """The rows that have a class, with its code as ``class_code``."""
         coded = {"class_code": class_code("target", self.classes), "fold": F.coalesce("fold", F.lit(NO_FOLD))}

@@ -23,6 +23,11 @@ def category_keys(label_categories: DataFrame) -> DataFrame:
     return lookup(named, keys, ["category"]).select("label_id", "category_key")
 
 
+def attach_categories(rows: DataFrame, label_categories: DataFrame) -> DataFrame:
+    """Add the ``category`` text of each row's ``label_id``, which is null for an unknown label."""
+    return lookup(rows, label_categories.select("label_id", "category"), ["label_id"])
+
+
 def category_vocabulary(label_categories: DataFrame) -> Vocabulary:
     return fit_first_seen(label_categories, "category", "row_pos")
 

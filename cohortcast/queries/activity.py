@@ -50,6 +50,15 @@ APP_ROW_DEVICES_SQL = """
 """
 
 
+def join_label_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label of every app, repeats included, with the text of its category."""
+    tables = ParquetTables(spark, data_dir)
+    return apps.attach_categories(tables["app_labels"], tables["label_categories"])
+
+
+APP_CATEGORIES_SQL = "SELECT app_id, label_id, category FROM app_labels LEFT JOIN label_categories USING (label_id)"
+
+
 def seen_app_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of apps that occur in events, with app, label and category codes and each label's popularity."""
     tables = ParquetTables(spark, data_dir)
@@ -110,6 +119,13 @@ DEVICE_CATEGORY_COUNTS_SQL = f"""
 """
 
 
+def entity_count_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four activity totals of every device that has app rows, whether or not it is listed in a split."""
+    tables = ParquetTables(spark, data_dir)
+    counts = activity.device_app_counts(tables["app_events"], tables["device_events"])
+    return activity.activity_totals(counts, tables["app_labels"], tables["label_categories"])
+
+
 def occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed device, app row and label, with the sizes of its groups and its device's totals."""
     tables = ParquetTables(spark, data_dir)

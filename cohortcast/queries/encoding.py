@@ -247,9 +247,9 @@ INPUT_SHAPES_SQL = f"""
                AS input_name,
            split, n_rows, unnest([2, 11, handset_width, activity_width]) AS n_features
     FROM (
-        SELECT split, count(*) AS n_rows,
+        SELECT split, count(device_id) AS n_rows,
                (SELECT max(width) FROM ({HANDSET_MATRIX_SQL})) AS handset_width,
                (SELECT max(width) FROM ({ACTIVITY_MATRIX_SQL})) AS activity_width
-        FROM ({LISTED_DEVICES_SQL}) GROUP BY split
+        FROM (VALUES ('train'), ('test')) splits(split) LEFT JOIN ({LISTED_DEVICES_SQL}) USING (split) GROUP BY split
     )
 """

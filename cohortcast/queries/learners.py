@@ -10,11 +10,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.domain import ACTIVITY_FEATURES, DEVICE_KEY, TRAIN
+from cohortcast.domain import ACTIVITY_FEATURES, CLASSES, DEVICE_KEY, MODELS, TRAIN
 from cohortcast.functions import probability as P
 from cohortcast.jobs import experiments
 from cohortcast.jobs.scoring import fit_on_all, score_table
 from cohortcast.jobs.settings import QUICK
+from cohortcast.jobs.stacking import second_level_examples
 from cohortcast.learners import BoostedStumps, ClassFrequencies, Examples, Model, Perceptron, cross_validate
 from cohortcast.learners.stopping import CURVE_SCHEMA
 from cohortcast.operators.folds import split_fold
@@ -22,9 +23,10 @@ from cohortcast.operators.grouping import union_all
 from cohortcast.operators.scaling import Scaler
 from cohortcast.plans.features import activity_features
 from cohortcast.plans.matrices import with_tamed_totals
-from cohortcast.plans.predictions import one_row_per_class
+from cohortcast.plans.predictions import aligned_predictions, one_row_per_class
 from cohortcast.queries.folds import ORDERED_FOLDS_SQL
 from cohortcast.queries.handsets import HANDSET_FEATURES_SQL
+from cohortcast.queries.predictions import ALIGNED_PREDICTIONS_SQL
 from cohortcast.sources.tables import ParquetTables
 from cohortcast.storage import materialize, scratch_path, small_table
 
@@ -38,27 +40,56 @@ def oof_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_row_per_class(predictions, examples.classes).select(*DEVICE_KEY, "class_name", "fold", "probability")
 
 
-BRAND_BASELINE_SQL = f"""
+_FREQUENCIES_SQL = """
     WITH uses AS (
-        SELECT split, device_id, target, phone_brand, fold, unnest(range(5)) AS fit
-        FROM ({HANDSET_FEATURES_SQL}) LEFT JOIN ({ORDERED_FOLDS_SQL}) USING (device_id, target)
-    ), classes AS (
-        SELECT list(DISTINCT target) AS names FROM gender_age_train
+        SELECT *, unnest(range(5)) AS fit FROM ({examples})
     ), asked AS (
-        SELECT *, unnest((SELECT names FROM classes)) AS class_name FROM uses WHERE fold IS NULL OR fold = fit
+        SELECT *, unnest({classes}) AS class_name FROM uses WHERE fold IS NULL OR fold = fit
+    ), per_category AS (
+        SELECT fit, category, count(*) AS in_category FROM uses WHERE fold != fit GROUP BY ALL
+    ), per_class AS (
+        SELECT fit, category, target AS class_name, count(*) AS in_class FROM uses WHERE fold != fit GROUP BY ALL
     )
     SELECT split, device_id, class_name, fold,
-           avg((coalesce(in_class, 0) + 1) / (coalesce(in_brand, 0) + (SELECT len(names) FROM classes))) AS probability
-    FROM asked
-    LEFT JOIN (
-        SELECT fit, phone_brand, count(*) AS in_brand FROM uses WHERE fold != fit GROUP BY ALL
-    ) USING (fit, phone_brand)
-    LEFT JOIN (
-        SELECT fit, phone_brand, target AS class_name, count(*) AS in_class FROM uses WHERE fold != fit GROUP BY ALL
-    ) USING (fit, phone_brand, class_name)
+           avg((coalesce(in_class, 0) + 1) / (coalesce(in_category, 0) + len({classes}))) AS probability
+    FROM asked LEFT JOIN per_category USING (fit, category) LEFT JOIN per_class USING (fit, category, class_name)
     GROUP BY split, device_id, class_name, fold
 """
 
+BRAND_BASELINE_SQL = _FREQUENCIES_SQL.format(
+    classes="(SELECT list(DISTINCT target) FROM gender_age_train)",
+    examples=f"""
+        SELECT split, device_id, target, phone_brand AS category, fold
+        FROM ({HANDSET_FEATURES_SQL}) LEFT JOIN ({ORDERED_FOLDS_SQL}) USING (device_id, target)
+    """,
+)
+
+
+def stack_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second level's baseline: smoothed class frequencies per class that the six models together find likeliest."""
+    tables = ParquetTables(spark, data_dir)
+    aligned = aligned_predictions(tables["stored_predictions"], tables["stack_devices"])
+    blended = aligned.withColumn("blend", P.mean_of_columns(MODELS, len(CLASSES)))
+    voted = materialize(blended.withColumn("vote", P.likeliest("blend")).drop("blend"), "aligned")
+    examples = second_level_examples(voted, voted.where(F.col("split") == TRAIN), CLASSES, QUICK.n_folds)
+    _, predictions = cross_validate(ClassFrequencies(by=["vote"]), examples)
+    return one_row_per_class(predictions, CLASSES).select(*DEVICE_KEY, "class_name", "fold", "probability")
+
+
+_BLEND_SQL = ", ".join(
+    f"({' + '.join(f'{model}_p{position}' for model in MODELS)}) / 6" for position in range(len(CLASSES))
+)
+
+VOTE_BASELINE_SQL = _FREQUENCIES_SQL.format(
+    classes=list(CLASSES),
+    examples=f"""
+        SELECT split, device_id, target, list_position(blend, list_max(blend)) AS category,
+               if(target IS NULL, NULL, ntile(5) OVER (PARTITION BY target ORDER BY row_pos) - 1)::INT AS fold
+        FROM (SELECT split, device_id, [{_BLEND_SQL}] AS blend FROM ({ALIGNED_PREDICTIONS_SQL}))
+        JOIN stack_devices USING (device_id)
+    """,
+)
+
 
 def boosted_fixed_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees without early stopping, so that the held-out devices have no influence on the fit."""

@@ -58,10 +58,21 @@ def _removed_at_exit(spark: SparkSession, parent: str) -> str:
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of its earlier rows, and return the stored copy."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Fail unless the location is free or holds an earlier table, so that a mistyped path cannot cost other files."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path) or not len(file_system.listStatus(path)):
+        return
+    _, written_by_spark = _resolve(spark, f"{location}/{{_SUCCESS,_temporary,part-*}}")
+    if not file_system.globStatus(written_by_spark):
+        raise FileExistsError(f"{location} holds something other than a table written by Spark.")
+
+
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 

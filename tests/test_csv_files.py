@@ -40,6 +40,14 @@ def test_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     assert [(row.first, row.last) for row in found] == [(None if text in NULL_MARKERS else text,) * 2 for text in texts]
 
 
+def test_a_large_file_of_quoted_text_is_split_over_tasks(spark, spark_settings, tmp_path):
+    path = file_with(tmp_path, "a.csv", "brand\n" + '"5.5"", black"\n' * 2_000)
+    with spark_settings({"spark.sql.files.maxPartitionBytes": "5000"}):
+        rows = read_csv(spark, path, "brand string")
+        assert rows.rdd.getNumPartitions() > 5
+        assert rows.groupBy("brand").count().collect() == [('5.5", black', 2_000)]
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     path = file_with(tmp_path, "a.csv", f"note,brand,id\nx,007,{HIGHEST_ID}\ny,N/A,NA\n")
     assert read_csv(spark, path, "id bigint, brand string").collect() == [(HIGHEST_ID, "007"), (None, None)]

@@ -48,6 +48,14 @@ def test_the_shared_folder_comes_from_the_session():
     assert storage.shared_folder(session) == "hdfs:///shared"
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        storage.save_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_an_upsert_table_holds_the_latest_row_across_snapshots_and_replays(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], batches_per_snapshot=3)
     states = [{}]
