@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,9 +36,3 @@ def as_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     if is_vector(rows, features):
         return F.col(features[0])
     return sparse_vector(len(features), F.sequence(F.lit(0), F.lit(len(features) - 1)), number_list(features))
-
-
-def to_mllib(vector: Column) -> Column:
-    """The same vector as MLlib's type. JSON is the one built-in way into it, and keeps the rows in the JVM."""
-    fields = F.struct(F.lit(0).alias("type"), *(vector[name].alias(name) for name in ("size", "indices", "values")))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

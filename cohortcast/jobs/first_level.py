@@ -6,7 +6,7 @@ Below the output folder, the job keeps the feature table, the fold table, ``pred
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -83,10 +83,11 @@ def train_first_level(
     spark, sources = tables.spark, _sources_of(models)
     if not isinstance(tables, ParquetTables):
         tables = load_sources(tables, f"{output}/sources", sources)
-    _, sizes, classes = concurrently(
+    _, signatures, sizes, classes = concurrently(
         spark,
         [
             lambda: tables.require(sources),
+            lambda: tables.signatures(sources),
             lambda: split_sizes(listed_devices(tables)),
             lambda: class_names(tables["gender_age_train"], "target"),
         ],
@@ -95,15 +96,15 @@ def train_first_level(
     features, folds = concurrently(
         spark,
         [
-            lambda: _feature_table(tables, models, output, settings),
-            lambda: _fold_table(tables, output, settings.n_folds, seed),
+            lambda: _feature_table(tables, signatures, models, output, settings),
+            lambda: _fold_table(tables, signatures, output, settings.n_folds, seed),
         ],
     )
     store = PredictionStore(spark, f"{output}/predictions")
 
     def train(model: str) -> str:
         learner = getattr(settings, model)
-        inputs = _feature_inputs(tables, [model], settings), settings.n_folds, seed, learner
+        inputs = _feature_inputs(signatures, [model], settings), settings.n_folds, seed, learner
         stage = Stage(spark, store.model_folder(model), inputs)
         if not stage.is_finished():
             rows, columns, width = _MODEL_INPUTS[model](features)
@@ -123,22 +124,26 @@ def _sources_of(models: Sequence[str]) -> Sequence[str]:
     return HANDSET_SOURCES if set(models) <= set(HANDSET_MODELS) else ALL_SOURCES
 
 
-def _feature_inputs(tables: Tables, models: Sequence[str], settings: Settings) -> tuple:
+def _feature_inputs(signatures: Mapping[str, int], models: Sequence[str], settings: Settings) -> tuple:
     """What decides the features of these models. New events leave the handset models up to date."""
     sources = _sources_of(models)
-    return tables.signature(sources), settings.app_row_limit if "app_events" in sources else None
+    return [signatures[name] for name in sources], settings.app_row_limit if "app_events" in sources else None
 
 
-def _feature_table(tables: Tables, models: Sequence[str], output: str, settings: Settings) -> DataFrame:
+def _feature_table(
+    tables: Tables, signatures: Mapping[str, int], models: Sequence[str], output: str, settings: Settings
+) -> DataFrame:
     """The activity table includes the handset codes, so one table serves every model of a run."""
-    inputs = _feature_inputs(tables, models, settings)
+    inputs = _feature_inputs(signatures, models, settings)
     if _sources_of(models) == HANDSET_SOURCES:
         return Stage(tables.spark, f"{output}/handset_features", inputs).table(lambda: handset_features(tables))
     stage = Stage(tables.spark, f"{output}/activity_features", inputs)
     return stage.table(lambda: activity_features(tables, settings.app_row_limit))
 
 
-def _fold_table(tables: Tables, output: str, n_folds: int, seed: int | None) -> DataFrame:
+def _fold_table(
+    tables: Tables, signatures: Mapping[str, int], output: str, n_folds: int, seed: int | None
+) -> DataFrame:
     folder = f"{output}/folds_{'ordered' if seed is None else 'shuffled'}"
-    stage = Stage(tables.spark, folder, (tables.signature(["gender_age_train"]), n_folds, seed))
+    stage = Stage(tables.spark, folder, (signatures["gender_age_train"], n_folds, seed))
     return stage.table(lambda: device_folds(tables["gender_age_train"], n_folds, seed))

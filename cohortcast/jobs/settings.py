@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
-from cohortcast.learners import BoostedTrees, ExtraTrees, Learner, NeuralNet, RandomForest
+from cohortcast.learners import BoostedTrees, ExtraTrees, Learner, NeuralNet
+from cohortcast.learners.mllib import RandomForest
 
 
 @dataclass(frozen=True)

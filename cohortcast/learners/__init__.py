@@ -1,13 +1,14 @@
 """Probabilistic classifiers that train on partitioned tables.
 
 Rows stay on the executors. Only sums, chosen splits and model parameters are ever collected.
+
+The MLlib learners are imported from ``cohortcast.learners.mllib``, so that Python workers need not load MLlib.
 """
 
 from cohortcast.learners.base import KEEP_ALL, Examples, Learner, Model, cross_validate, load_model
 from cohortcast.learners.boosting import BoostedModel, BoostedTrees
 from cohortcast.learners.extra_trees import ExtraTrees
 from cohortcast.learners.frequency import ClassFrequencies
-from cohortcast.learners.mllib import MllibLearner, Perceptron, RandomForest
 from cohortcast.learners.net import NeuralNet
 from cohortcast.learners.stumps import BoostedStumps
 
@@ -20,11 +21,8 @@ __all__ = [
     "Examples",
     "ExtraTrees",
     "Learner",
-    "MllibLearner",
     "Model",
     "NeuralNet",
-    "Perceptron",
-    "RandomForest",
     "cross_validate",
     "load_model",
 ]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pkgutil
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any, ClassVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,6 @@ class Model(ABC):
     held_out: Sequence[int]
     curve: Sequence[CurvePoint] = field(default=(), kw_only=True)
 
-    _types: ClassVar[dict[str, type[Model]]] = {}
-
-    def __init_subclass__(cls) -> None:
-        Model._types[cls.__name__] = cls
-
     def predict(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the list of class probabilities, in the order of ``classes``.
 
@@ -82,7 +78,7 @@ class Model(ABC):
         """Store the model with its feature and class names. The description comes last and marks it complete."""
         self._save_fits(spark, path)
         description = {
-            "type": type(self).__name__,
+            "type": f"{type(self).__module__}:{type(self).__qualname__}",
             "features": list(self.features),
             "classes": list(self.classes),
             "held_out": list(self.held_out),
@@ -107,7 +103,7 @@ class Model(ABC):
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load a saved model of any type."""
     saved = storage.read_json(spark, f"{path}/model.json")
-    model_type = Model._types[saved["type"]]
+    model_type = pkgutil.resolve_name(saved["type"])
     fits = model_type._load_fits(spark, path, len(saved["held_out"]))
     curve = [CurvePoint(*point) for point in saved["curve"]]
     return model_type(tuple(saved["features"]), tuple(saved["classes"]), tuple(saved["held_out"]), fits, curve=curve)

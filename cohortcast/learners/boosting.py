@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.learners.array_model import ArrayModel, Arrays
@@ -23,12 +23,12 @@ from cohortcast.learners.base import KEEP_ALL, Examples, Learner
 from cohortcast.learners.passes import Key, Summaries, TrainingTable, ship_library, task_count
 from cohortcast.learners.stopping import Progress, score_sums
 from cohortcast.learners.trees import Trees, merge_copies, spread_evenly, tree_inputs
-from cohortcast.operators.sketches import quantile_cuts
 from cohortcast.storage import ScratchTable
 
-# Every pass replays the trees that the stored margins do not include yet. Once that takes a task this many
-# comparisons, writing the margins anew is cheaper.
-MAX_REPLAY_STEPS = 20_000_000
+# Every pass replays the trees that the stored margins do not include yet. The margins are written anew once a task has
+# spent as much on that as writing takes. Both are counted in steps of one row down one tree level.
+STORING_STEPS_PER_TASK = 30_000_000
+STORING_STEPS_PER_MARGIN = 8
 
 _MIN_GAIN = 1e-6
 _SCORES = "scores"
@@ -118,9 +118,8 @@ class BoostedTrees(Learner):
         packed = []
         for fit in fits:
             n_rounds = fit.progress.best_step + 1 if self.patience else len(fit.rounds)
-            packed.append(
-                BoostedModel.pack(fit.start, [_with_cut_values(trees, cuts) for trees in fit.rounds], n_rounds)
-            )
+            rounds = [_with_cut_values(trees, cuts) for trees in fit.rounds]
+            packed.append(BoostedModel.pack(fit.start, rounds, n_rounds))
         curve = [point for fit in fits for point in fit.progress.curve]
         return BoostedModel(examples.features, examples.classes, tuple(held_out), packed, curve=curve)
 
@@ -172,18 +171,22 @@ class _Booster:
         self.fits = fits
         self.n_features, self.n_bins = cuts.shape
         self.n_columns = max(1, int(settings.feature_share * self.n_features))
-        self.replay_steps_per_round = rows_per_task * len(fits) * len(fits[0].start) * settings.depth
+        self.margins_per_task = rows_per_task * len(fits) * len(fits[0].start)
         self.stored_rounds = 0
         self.stored_margins: ScratchTable | None = None
 
     def run(self) -> None:
         """The first pass of a round also scores the round before it, so scoring needs no pass of its own."""
         settings = self.settings
+        n_passes = settings.depth if self.n_columns > 1 else 1
+        replayed_steps = 0
         for number in range(settings.max_rounds):
-            if (number - self.stored_rounds) * self.replay_steps_per_round > MAX_REPLAY_STEPS:
+            replayed_steps += n_passes * (number - self.stored_rounds) * settings.depth * self.margins_per_task
+            if replayed_steps > STORING_STEPS_PER_TASK + STORING_STEPS_PER_MARGIN * self.margins_per_task:
                 self._store_margins(number)
+                replayed_steps = 0
             work = self._plan(number)
-            for level in range(settings.depth if self.n_columns > 1 else 1):
+            for level in range(n_passes):
                 self._pass(work, level, with_scores=level == 0 and number > 0)
                 work = {slot: item for slot, item in work.items() if not self.fits[slot].progress.stalled}
                 if not work:
@@ -244,12 +247,24 @@ class _Booster:
 
 
 def _find_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> np.ndarray:
-    """One line of ascending cut values per feature, filled up with infinity. Bin ``b`` ends at cut ``b``."""
+    """One line of ascending cut values per feature, filled up with infinity. Bin ``b`` ends at cut ``b``.
+
+    A quantile sketch would depend on row order. Here values are counted exactly on a logarithmic grid, which has a
+    bounded number of cells, and a bin ends with each cell in which the running count passes a quantile.
+    """
     values = rows.select(F.posexplode(tree_inputs(features)).alias("feature", "value"))
-    found = values.groupBy("feature").agg(F.array_distinct(quantile_cuts("value", max_bins))).collect()
-    cuts = np.full((len(features), 1 + max((len(distinct) for _, distinct in found), default=0)), np.inf)
-    for feature, distinct in found:
-        cuts[feature, :len(distinct)] = distinct
+    cell = F.expr(f"rint(signum(value) * log1p(abs(value) * 1e6) * {4 * max_bins})").alias("cell")
+    cells = values.groupBy("feature", cell).agg(F.count("*").alias("n_rows"), F.max("value").alias("cut"))
+    by_feature = Window.partitionBy("feature")
+    running = cells.withColumns(
+        {"through": F.sum("n_rows").over(by_feature.orderBy("cell")), "total": F.sum("n_rows").over(by_feature)}
+    )
+    ends = running.where(f"through * {max_bins} div total > (through - n_rows) * {max_bins} div total")
+    found = ends.where("through < total").groupBy("feature").agg(F.sort_array(F.collect_list("cut"))).collect()
+
+    cuts = np.full((len(features), 1 + max((len(line) for _, line in found), default=0)), np.inf)
+    for feature, line in found:
+        cuts[feature, :len(line)] = line
     return cuts
 
 

@@ -9,16 +9,21 @@ from functools import partial
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortcast.functions.probability import mean_of_columns
-from cohortcast.functions.vectors import is_vector, number_list, to_mllib
+from cohortcast.functions.vectors import is_vector, number_list
 from cohortcast.learners.base import KEEP_ALL, NO_FOLD, Examples, Learner, Model
 from cohortcast.learners.passes import task_count
 from cohortcast.session import concurrently
 from cohortcast.storage import checkpoint
 
+# Every task of an MLlib forest sends full histograms of all open nodes, however few rows it has seen.
+_MIN_ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True, eq=False)
 class MllibModel(Model):
@@ -67,7 +72,7 @@ class MllibLearner(Learner):
         labelled = examples.labelled()
         spark = labelled.sparkSession
         # MLlib seeds its samples per partition, so the rows get a layout that depends on their keys alone.
-        n_tasks = task_count(spark, labelled.count())
+        n_tasks = task_count(spark, labelled.count(), _MIN_ROWS_PER_TASK)
         laid_out = labelled.repartition(n_tasks, *examples.key).sortWithinPartitions(*examples.key)
         label = F.col("class_code").cast("double").alias("label", metadata=_nominal(len(examples.classes)))
         rows = checkpoint(laid_out.select(_mllib_vector(labelled, examples.features).alias("features"), label, "fold"))
@@ -114,6 +119,12 @@ class Perceptron(Learner):
         return MllibLearner(net, self.seed).fit(examples, held_out)
 
 
+def to_mllib(vector: Column) -> Column:
+    """A sparse vector column as MLlib's type. JSON is the one built-in way into it, and keeps the rows in the JVM."""
+    fields = F.struct(F.lit(0).alias("type"), *(vector[name].alias(name) for name in ("size", "indices", "values")))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _mllib_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     return to_mllib(F.col(features[0])) if is_vector(rows, features) else array_to_vector(number_list(features))
 

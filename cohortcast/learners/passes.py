@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import pickle
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -51,9 +53,9 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext.applicationId)
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
+def task_count(spark: SparkSession, n_rows: int, min_rows: int | None = None) -> int:
     """One task per core, unless that would make tasks too small to be worth starting or too large to hold."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / (min_rows or MIN_ROWS_PER_TASK)))
     return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
@@ -119,7 +121,14 @@ class TrainingTable:
             shared.destroy()
 
 
+@cache
+def _prepare_worker() -> None:
+    """PySpark collects garbage after every task. Walking the imported libraries again would outlast a short task."""
+    gc.freeze()
+
+
 def _merged(summaries: Summaries, merge) -> Summaries:
+    _prepare_worker()
     totals = {}
     for key, summary in summaries:
         totals[key] = merge(totals[key], summary) if key in totals else summary

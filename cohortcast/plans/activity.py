@@ -3,6 +3,8 @@
 Activity is defined on *expanded rows*: one per app row of a device's events and label row of that app, or a single
 one with a null label if the app has none. That table is several times the largest input, so it is only built when it
 is itself the result. Everything else counts app rows per device and app first, and multiplies by label copies.
+
+The join of app rows and events shares its shuffles with no other step, so adaptive execution splits a giant event.
 """
 
 from __future__ import annotations

@@ -16,7 +16,8 @@ from cohortcast.jobs import experiments
 from cohortcast.jobs.scoring import fit_on_all, score_table
 from cohortcast.jobs.settings import QUICK
 from cohortcast.jobs.stacking import second_level_examples
-from cohortcast.learners import BoostedStumps, ClassFrequencies, Examples, Model, Perceptron, cross_validate
+from cohortcast.learners import BoostedStumps, ClassFrequencies, Examples, Model, cross_validate
+from cohortcast.learners.mllib import Perceptron
 from cohortcast.learners.stopping import CURVE_SCHEMA
 from cohortcast.operators.folds import split_fold
 from cohortcast.operators.grouping import union_all

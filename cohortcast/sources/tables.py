@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortcast import storage
+from cohortcast.operators.grouping import union_all
 from cohortcast.session import concurrently
 from cohortcast.sources.csv_files import number_lines, read_csv
 
@@ -58,9 +59,12 @@ class Tables(ABC):
     def require(self, names: Sequence[str]) -> None:
         """Fail at once if one of the tables lacks a declared column."""
 
-    def signature(self, names: Sequence[str]) -> list[str]:
-        """Changes when any of the tables does, so that a resumed job does not build on stale results."""
-        return [storage.signature(self.spark, self.location(name)) for name in names]
+    def signatures(self, names: Sequence[str]) -> dict[str, int]:
+        """Per table, a hash of its files' names, sizes and times, so that a resumed job notices changed sources."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = union_all(reader.load(self.location(name)).withColumn("name", F.lit(name)) for name in names)
+        hashes = files.groupBy("name").agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return dict.fromkeys(names, 0) | dict(map(tuple, hashes.collect()))
 
 
 class ParquetTables(Tables):

@@ -9,7 +9,9 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
+_short_lived: ContextVar[list[ScratchTable]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,7 +71,7 @@ def require_replaceable(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path) or not len(file_system.listStatus(path)):
         return
-    _, written_by_spark = _resolve(spark, f"{location}/{{_SUCCESS,_temporary,part-*}}")
+    _, written_by_spark = _resolve(spark, f"{location}/{{_SUCCESS,_temporary,part-*,*=*}}")
     if not file_system.globStatus(written_by_spark):
         raise FileExistsError(f"{location} holds something other than a table written by Spark.")
 
@@ -93,12 +96,26 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, label: str):
         self._path = scratch_path(rows.sparkSession, label)
         self.rows = save_table(rows, self._path)
+        _short_lived.get([]).append(self)
 
     def drop(self) -> None:
         file_system, path = _resolve(self.rows.sparkSession, self._path)
         file_system.delete(path, True)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Drop the scratch tables made inside the block when it ends. A job that runs for weeks would pile them up."""
+    made: list[ScratchTable] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for table in made:
+            table.drop()
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few values that the application already holds, such as a learning curve."""
     struct = StructType.fromDDL(schema)
@@ -117,14 +134,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def signature(spark: SparkSession, location: str) -> str:
-    """Text that changes when the file or folder is rewritten or grows. Only metadata is read."""
-    file_system, path = _resolve(spark, location)
-    summary = file_system.getContentSummary(path)
-    modified = file_system.getFileStatus(path).getModificationTime()
-    return f"{location}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
-
-
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)

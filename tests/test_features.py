@@ -56,6 +56,17 @@ def test_totals_are_the_same_when_devices_count_as_hot(spark, awkward_dir, monke
     assert_same_rows(totals, run_sql(ACTIVITY_TOTALS_SQL, awkward_dir))
 
 
+def test_a_giant_event_is_split_over_tasks(spark, as_if_large):
+    app_events = (
+        spark.range(90_000, numPartitions=8)
+        .selectExpr("if(id % 3 = 0, 0, id % 5000) AS event_id", "id AS app_id")
+    )
+    events = spark.range(5_000).selectExpr("id % 5000 AS event_id", "id % 100 AS device_id")
+    counts = activity.device_app_counts(app_events, events)
+    assert counts.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(counts)
+
+
 def test_ordinary_devices_are_summed_up_behind_one_shuffle(example):
     assert plan_of(totals_of(example)).count("Exchange hashpartitioning") == 1
 

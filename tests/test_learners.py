@@ -16,16 +16,14 @@ from cohortcast.learners import (
     ClassFrequencies,
     Examples,
     ExtraTrees,
-    MllibLearner,
     NeuralNet,
-    Perceptron,
-    RandomForest,
     boosting,
     cross_validate,
     load_model,
     net_layers,
     passes,
 )
+from cohortcast.learners.mllib import MllibLearner, Perceptron, RandomForest
 from cohortcast.learners.stopping import Progress
 from cohortcast.operators.design_matrix import one_hot_matrix
 from cohortcast.operators.metrics import log_loss
@@ -124,7 +122,8 @@ def test_boosted_trees_equal_a_recursive_search(examples, columns):
 
 def test_storing_margins_does_not_change_the_booster(examples, monkeypatch):
     replayed = probabilities(cross_validate(BOOSTER, examples)[1])
-    monkeypatch.setattr(boosting, "MAX_REPLAY_STEPS", 0)
+    monkeypatch.setattr(boosting, "STORING_STEPS_PER_TASK", 0)
+    monkeypatch.setattr(boosting, "STORING_STEPS_PER_MARGIN", 0)
     np.testing.assert_allclose(probabilities(cross_validate(BOOSTER, examples)[1]), replayed, atol=1e-6)
 
 

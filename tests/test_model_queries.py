@@ -2,14 +2,16 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cohortcast.domain import ACTIVITY_FEATURES, CLASSES, MODELS
 from cohortcast.queries import folds, learners, predictions, streams, training
 from cohortcast.queries.activity import ACTIVITY_FEATURES_SQL
+from cohortcast.sources.tables import ALL_SOURCES
 from tests import brute_force
 from tests.comparison import run_sql
-from tests.tables import read_table
+from tests.tables import read_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +65,6 @@ def test_shuffled_folds_are_stratified_and_follow_no_order(train, shuffled):
         (training.activity_boosted_job, "shuffled"),
         (training.handset_net_job, "train"),
         (training.activity_net_job, "train"),
-        (training.stacked_ensemble_job, "train"),
     ],
 )
 def test_cross_validated_jobs(spark, sample_dir, test_devices, request, query, fold_table):
@@ -85,6 +86,21 @@ def test_jobs_of_several_models_share_their_folds(spark, sample_dir, shuffled, t
         assert 0.6 < relative_loss(rows, shuffled.target) < 0.95
 
 
+def test_the_ensemble_learns_and_ignores_gender_age_and_stored_order(spark, sample_dir, train, test_devices, tmp_path):
+    key = ["split", "device_id", "class_name"]
+    rows = training.stacked_ensemble_job(spark, sample_dir).toPandas().sort_values(key)
+    assert folds_of(rows) == train.fold.to_dict()
+    assert devices_of(rows, "test") == test_devices
+    assert 0.6 < relative_loss(rows, train.target) < 0.95
+
+    tables = {name: read_table(sample_dir, name)[::-1] for name in ALL_SOURCES}
+    anonymous = tables["gender_age_train"].drop_columns(["gender", "age"])
+    anonymous = anonymous.append_column("gender", pa.nulls(len(anonymous), pa.string()))
+    tables["gender_age_train"] = anonymous.append_column("age", pa.nulls(len(anonymous), pa.int32()))
+    again = training.stacked_ensemble_job(spark, write_tables(tmp_path, tables)).toPandas().sort_values(key)
+    np.testing.assert_allclose(again.probability, rows.probability, rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("query", [training.stacker_job, training.stack_with_net_blend])
 def test_second_level_jobs(spark, sample_dir, query):
     with_folds = "SELECT *, ntile(5) OVER (PARTITION BY target ORDER BY row_pos) - 1 AS fold FROM ({})"

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from cohortcast.functions.vectors import to_mllib
+from cohortcast.learners.mllib import to_mllib
 from cohortcast.operators import encoding, ensembling, folds, grouping, metrics
 from cohortcast.operators.design_matrix import one_hot_matrix
 from cohortcast.operators.ranking import number_rows
@@ -16,14 +16,6 @@ from cohortcast.operators.scaling import Scaler
 from cohortcast.storage import save_table, small_table
 from tests.comparison import plan_of
 
-SMALL_SKEW_THRESHOLDS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
-
 
 def column_of(spark, values, column_type):
     return small_table(spark, enumerate(values), f"row_pos int, value {column_type}")
@@ -33,15 +25,14 @@ def in_order(rows, column):
     return [row[column] for row in sorted(rows.collect(), key=lambda row: row.row_pos)]
 
 
-def test_lookup_splits_a_hot_key_even_between_groupings_on_it(spark, spark_settings):
+def test_lookup_splits_a_hot_key_even_between_groupings_on_it(spark, as_if_large):
     rows = (
         spark.range(90_000, numPartitions=8)
         .selectExpr("xxhash64(id) AS payload", "if(id % 3 = 0, NULL, id % 5000) AS key")
     )
-    with spark_settings(SMALL_SKEW_THRESHOLDS):
-        sizes = grouping.attach_group_sizes(rows, ["key"], "size").groupBy("key").agg(F.min("size"), F.max("payload"))
-        assert {key: size for key, size, _ in sizes.collect()}[None] == 30_000
-        assert "skew=true" in plan_of(sizes)
+    sizes = grouping.attach_group_sizes(rows, ["key"], "size").groupBy("key").agg(F.min("size"), F.max("payload"))
+    assert {key: size for key, size, _ in sizes.collect()}[None] == 30_000
+    assert "skew=true" in plan_of(sizes)
 
 
 def test_keep_first_keeps_the_nulls_of_the_first_row(spark):

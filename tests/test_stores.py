@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import storage
 from cohortcast.jobs.merges import AppCountTable, HandsetTable, quarantine
+from cohortcast.session import concurrently
 from cohortcast.sources.batch_tables import AppendTable, UpsertTable
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.tables import SCHEMAS
@@ -36,6 +37,13 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_short_lived_scratch_tables_go_with_their_block(spark):
+    kept = storage.materialize(spark.range(1))
+    with storage.short_lived_scratch():
+        [dropped] = concurrently(spark, [lambda: storage.materialize(spark.range(1))])
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in (kept, dropped)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
