@@ -20,7 +20,9 @@ class Scaler:
 
     @staticmethod
     def fit(rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        means, deviations = rows.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))).first()
+        # Merging partitions can leave a constant with a deviation of 1e-17, so constants are told by their range.
+        spreads = (F.expr(f"if(min(`{column}`) < max(`{column}`), stddev_pop(`{column}`), 0)") for column in columns)
+        means, deviations = rows.agg(F.array(*map(F.avg, columns)), F.array(*spreads)).first()
         return Scaler(
             {column: mean or 0.0 for column, mean in zip(columns, means)},
             {column: deviation or 1.0 for column, deviation in zip(columns, deviations)},

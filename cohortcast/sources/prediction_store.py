@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortcast import storage
-from cohortcast.operators.joins import keep_matching
 
 STORE_SCHEMA = "model string, split string, device_id bigint, fold int, target string, probability array<double>"
 
@@ -64,7 +63,7 @@ class PredictionStore:
         if storage.exists(self.spark, f"{pending}/_SUCCESS") and not storage.exists(self.spark, f"{pending}/_APPLIED"):
             self.write(self.spark.read.parquet(pending))
 
-        old = keep_matching(self.read(), updates, ["model"])
+        old = self.read([row["model"] for row in updates.select("model").distinct().collect()])
         new = (
             _stored_form(updates)
             .select("model", "device_id", F.struct("split", "fold", "target", "probability").alias("new"))

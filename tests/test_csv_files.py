@@ -33,6 +33,8 @@ def file_with(folder, name, text):
     st.lists(st.text(st.sampled_from(',"\\\n\r\t #\0\ufeff') | st.characters(codec="utf-8"), max_size=5), min_size=100)
 )
 @example([*AWKWARD_TEXTS, *NULL_MARKERS, "\r", "a\r\nb", "\n\r", '"', '""', '\\"', "#", " NA", "\0", "\ufeffa"])
+@example(["a\rb"])
+@example(['"', "\\", "#", " ", "\t", "\0", "a\0", "\ufeffa", "\x85", "\u2028"])
 def test_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     path, schema = str(tmp_path_factory.mktemp("texts") / "texts.csv"), "first string, number int, last string"
     write_csv(small_table(spark, [(text, number, text) for number, text in enumerate(texts)], schema), path)

@@ -104,6 +104,10 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
     assert in_order(scaled, "constant") == [0, 0, 0]
 
 
+def test_a_constant_stays_constant_when_partitions_are_merged(spark):
+    assert Scaler.fit(spark.range(98, numPartitions=2).selectExpr("-1 AS flag"), ["flag"]).deviations == {"flag": 1.0}
+
+
 def test_ordered_folds_put_the_larger_blocks_first(spark, many_partitions):
     rows = column_of(spark, ["seven"] * 7 + ["three"] * 3 + ["ten"] * 10, "string")
     expected = [0, 0, 1, 1, 2, 3, 4] + [0, 1, 2] + [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
