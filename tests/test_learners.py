@@ -233,6 +233,24 @@ def test_nets_stay_within_their_weight_budget(examples):
     assert loss_of(probabilities(folded.predict(matrix.rows)), FOLD == 0) < math.log(3)
 
 
+@pytest.mark.parametrize("name", ["boosted", "stumps", "net"])
+def test_losing_every_cached_partition_between_passes_changes_nothing(spark, examples, monkeypatch, name):
+    monkeypatch.setattr(boosting, "STORING_STEPS_PER_TASK", 0)
+    monkeypatch.setattr(boosting, "STORING_STEPS_PER_MARGIN", 0)
+    undisturbed = LEARNERS[name].fit(examples, [0])
+    context, one_pass, lost = spark.sparkContext._jsc, passes.TrainingTable.reduce, []
+
+    def pass_after_a_loss(*arguments, **options):
+        for cached in context.sc().getRDDStorageInfo():
+            context.sc().env().blockManager().master().removeRdd(cached.id(), True)
+            lost.append(cached.numCachedPartitions())
+        return one_pass(*arguments, **options)
+
+    monkeypatch.setattr(passes.TrainingTable, "reduce", pass_after_a_loss)
+    np.testing.assert_equal(LEARNERS[name].fit(examples, [0]).fits, undisturbed.fits)
+    assert sum(lost) > 0
+
+
 def test_a_pass_survives_failed_tasks_and_merges_in_levels(spark, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
 
