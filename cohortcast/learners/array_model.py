@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortcast import storage
 from cohortcast.learners.arrays import to_lists
 from cohortcast.learners.base import NO_FOLD, Model
-from cohortcast.learners.passes import ship_library
+from cohortcast.session import ship_library
 
 Arrays = dict[str, np.ndarray]
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from cohortcast.learners.array_model import ArrayModel, Arrays
 from cohortcast.learners.arrays import columns_of, softmax, to_lists, to_matrix
 from cohortcast.learners.base import KEEP_ALL, Examples, Learner
-from cohortcast.learners.passes import Key, Summaries, TrainingTable, ship_library, task_count
+from cohortcast.learners.passes import Key, Summaries, TrainingTable, task_count
 from cohortcast.learners.stopping import Progress, score_sums
 from cohortcast.learners.trees import Trees, merge_copies, spread_evenly, tree_inputs
+from cohortcast.session import ship_library
 from cohortcast.storage import ScratchTable
 
 # Every pass replays the trees that the stored margins do not include yet. The margins are written anew once a task has

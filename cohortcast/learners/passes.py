@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import gc
 import json
 import math
 import pickle
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
+from cohortcast.session import prepare_worker, ship_library
+
 Key = tuple
 Summaries = Iterable[tuple[Key, Any]]
 
@@ -31,27 +27,6 @@ FAN_IN = 256
 _BATCH_BYTES = 16 << 20
 _SUMMARY_SCHEMA = StructType().add("key", StringType()).add("summary", BinaryType())
 
-_shipped_to: set[str] = set()
-_shipping_lock = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in tasks, unless it came from an archive that ``--py-files`` already ships.
-
-    The archive is built among the application's own files, from where Spark serves it to present and future executors.
-    """
-    package = Path(__file__).resolve().parents[1]
-    with _shipping_lock:
-        if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
-            return
-        location = Path(SparkFiles.getRootDirectory(), "built", f"{package.name}-sources.zip")
-        location.parent.mkdir(exist_ok=True)
-        with zipfile.ZipFile(location, "w", strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        spark.sparkContext.addPyFile(str(location))
-        _shipped_to.add(spark.sparkContext.applicationId)
-
 
 def task_count(spark: SparkSession, n_rows: int, min_rows: int | None = None) -> int:
     """One task per core, unless that would make tasks too small to be worth starting or too large to hold."""
@@ -121,14 +96,8 @@ class TrainingTable:
             shared.destroy()
 
 
-@cache
-def _prepare_worker() -> None:
-    """PySpark collects garbage after every task. Walking the imported libraries again would outlast a short task."""
-    gc.freeze()
-
-
 def _merged(summaries: Summaries, merge) -> Summaries:
-    _prepare_worker()
+    prepare_worker()
     totals = {}
     for key, summary in summaries:
         totals[key] = merge(totals[key], summary) if key in totals else summary

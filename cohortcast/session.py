@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import gc
+import threading
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -34,6 +40,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_shipped_to: set[str] = set()
+_shipping_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -51,3 +60,40 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions that run inside a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks, unless it came from an archive that ``--py-files`` already ships.
+
+    The archive is built among the application's own files, from where Spark serves it to present and future executors.
+    """
+    package = Path(__file__).resolve().parent
+    with _shipping_lock:
+        if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
+            return
+        location = Path(SparkFiles.getRootDirectory(), "built", f"{package.name}-sources.zip")
+        location.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(location, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(location))
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
+@cache
+def prepare_worker() -> None:
+    """PySpark collects garbage after every task. Walking the imported libraries again would outlast a short task."""
+    gc.freeze()

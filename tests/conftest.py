@@ -1,11 +1,11 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from cohortcast.session import build_session
+from cohortcast.session import build_session, temporary_settings
 from tests.tables import write_awkward_tables
 
 
@@ -26,19 +26,7 @@ def spark():
 @pytest.fixture
 def spark_settings(spark):
     """Change session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(settings):
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
+    return partial(temporary_settings, spark)
 
 
 @pytest.fixture
