@@ -104,12 +104,15 @@ class ScratchTable:
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Drop the scratch tables made inside the block when it ends. A job that runs for weeks would pile them up."""
+def short_lived_scratch() -> Iterator[list[ScratchTable]]:
+    """Drop the scratch tables made inside the block when it ends. A job that runs for weeks would pile them up.
+
+    The block gets the list of those tables, and can keep one by removing it from there.
+    """
     made: list[ScratchTable] = []
     outer = _short_lived.set(made)
     try:
-        yield
+        yield made
     finally:
         _short_lived.reset(outer)
         for table in made:
