@@ -124,6 +124,14 @@ class Tokens:
         """The text that each token belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Given a row of numbers per distinct token, the sum of the rows of each text's tokens."""
+        sums = np.zeros((len(self.counts), values.shape[1]))
+        filled = self.counts > 0
+        for column, own in enumerate(np.ascontiguousarray(values.T)):
+            sums[filled, column] = np.add.reduceat(own.take(self.codes), self.bounds[:-1][filled], dtype=np.float64)
+        return sums
+
     def refined(self, split: Callable[[pa.Array], pa.Array]) -> Tokens:
         """Replace every token by the list of tokens that ``split`` makes of it."""
         parts = Tokens.from_lists(split(self.distinct))

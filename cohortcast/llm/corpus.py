@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm.batches import valid_text
 from cohortcast.session import temporary_settings
 from cohortcast.storage import ScratchTable
 
@@ -34,17 +33,15 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_labels: int) -> DataFrame:
-    """``(doc_id, text, label)`` for training, one row per labelled document.
+def drawn_labels(labels: DataFrame, column: str, max_labels: int) -> DataFrame:
+    """``(doc_id, label)`` for at most ``max_labels`` documents, drawn by a hash of their id.
 
-    At most ``max_labels`` documents are drawn, by a hash of their id. That bound is what allows the labels to be
-    broadcast, so that no text is shuffled to meet them. Null labels are ignored, and so are documents whose labels
-    contradict each other.
+    That bound is what allows the labels to be broadcast, so that no text is shuffled to meet them. Only labels of 0 and
+    1 count, and a document whose labels contradict each other is left out.
     """
-    agreed = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.avg(column).alias("label"))
-    drawn = agreed.where("label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
-    joined = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return joined.select("doc_id", valid_text(), F.col("label").cast("int"))
+    valid = labels.where(F.col(column).isin(0, 1) & F.isnotnull("doc_id"))
+    agreed = valid.groupBy("doc_id").agg(F.avg(column).alias("label")).where("label IN (0, 1)")
+    return agreed.withColumn("label", F.col("label").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
 
 
 def large_scratch(rows: DataFrame, label: str) -> ScratchTable:

@@ -39,13 +39,16 @@ _PROFILES = (
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`hashed_runs` of the words between ASCII white space, with A to Z lower-cased."""
+    return hashed_runs(Tokens.words(pc.ascii_lower(texts)), width)
+
+
+def hashed_runs(words: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of ``width`` words, end to end, and their bounds.
 
-    Only A to Z are lower-cased. A shorter text has its whole word sequence as its one shingle, and a text without words
-    has none.
+    A shorter text has its whole word sequence as its one run, and a text without words has none.
     """
-    words = Tokens.words(pc.ascii_lower(texts))
-    gaps = (width - 1) * np.arange(len(texts) + 1)
+    gaps = (width - 1) * np.arange(len(words.bounds))
     padded = np.zeros(len(words.codes) + gaps[-1] + width, np.uint64)
     starts = words.bounds[:-1] + gaps[:-1]
     padded[ranges(starts, words.counts)] = hash_values(words.distinct)[words.codes]
