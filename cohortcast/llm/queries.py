@@ -5,18 +5,41 @@ A ``..._SQL`` constant states the same result in DuckDB's SQL, as plainly as pos
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.llm import divergence
-from cohortcast.llm.corpus import read_table
+from cohortcast.llm.corpus import in_fold, read_table
 from cohortcast.llm.decontamination import find_contamination
+from cohortcast.llm.html_text import extract_main_text
 from cohortcast.llm.jaccard_join import jaccard_join
+from cohortcast.llm.language_id import fit_languages
 from cohortcast.llm.packing import pack_documents
+from cohortcast.llm.pii import find_personal_data
+from cohortcast.llm.pii_patterns import PATTERN_KINDS
+from cohortcast.llm.quality_ranking import fit_from_labels
 from cohortcast.llm.token_files import read_token_files, write_token_files
 from cohortcast.llm.tokenizing import tokenizer_file
+from cohortcast.llm.toxicity import ToxicityModel, fit_toxicity
 from cohortcast.storage import scratch_path
 
+# The fold that each model does not learn from, and the number of folds.
+TOXICITY_HOLD_OUT = (0, 5)
+LANGUAGE_HOLD_OUT = QUALITY_HOLD_OUT = (1, 3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the labels of the ``held_out`` fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity_model(docs, read_table(spark, data_dir, "labels")).apply(docs)
+    held_out = in_fold(*TOXICITY_HOLD_OUT).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "n_clauses", "worst_clause")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model of :func:`toxicity_scores` for any documents."""
+    return fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_HOLD_OUT)))
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of 5-word shingles and the lowest id that links of at least 75% similarity reach."""
@@ -128,3 +151,39 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
     sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * n_hit >= len(words), false) AS contaminated
 FROM texts LEFT JOIN hits USING (row) WHERE NOT is_item
 """
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a model that has not seen the ``held_out`` third."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(*LANGUAGE_HOLD_OUT))
+    return fit_languages(docs.where("NOT held_out")).apply(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the pattern spans, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def n_of(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(n_of, PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a ranking that has not seen the labels of the ``held_out`` third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_HOLD_OUT)
+    model = fit_from_labels(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.apply(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
