@@ -50,8 +50,8 @@ class DivergenceRules:
     """
 
     max_class_distance: float = 0.3
-    max_word_distance: float = 0.33
-    word_noise: float = 9.0
+    max_word_distance: float = 0.28
+    word_noise: float = 6.5
     min_words: int = 50
     max_repeated_percent: int = 50
 
