@@ -8,7 +8,9 @@ That gives the same ids several times faster.
 from __future__ import annotations
 
 import os
+import re
 import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -23,12 +25,14 @@ from cohortcast import storage
 from cohortcast.llm.batches import Tokens, as_binaries, bounds_of, hash_values, ranges, raw_bytes
 from cohortcast.session import ship_library
 
-MAX_REMEMBERED_BYTES = 24 << 20
+MAX_REMEMBERED_BYTES = 40 << 20
 
 _ASCII_SPACES = list(b" \t\n\v\f\r")
 # The first bytes of the UTF-8 forms of all other white space.
 _SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 _LETTERS = list(string.ascii_letters.encode())
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _PUNCTUATION = list(b'!"#$%&()*+,-./')
 
 # A tokenizer is applied piece by piece only if that leaves the ids of these texts unchanged.
@@ -60,6 +64,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
 
         # A text is cut before a pair of bytes that opens a word, and within a pair that closes one. An added token
@@ -73,6 +78,7 @@ class Encoder:
             content = list(token.content.encode())
             self._opening[:, content[0]] = False
             self._opening[content[:-1], content[1:]] = self._closing[content[:-1], content[1:]] = False
+        self._spelling = self._find_spelling()
         self._forget()
         probes = pa.array(_PROBES)
         self._piecewise = np.array_equal(self._by_pieces(probes)[0], self._whole(probes)[0])
@@ -83,9 +89,30 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        encoded = [encode(text, add_special_tokens=False).ids for text in texts.to_numpy(zero_copy_only=False)]
-        return np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of([len(ids) for ids in encoded])
+        return _each(self._text_ids, texts)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _piece_ids(self, piece: str) -> list[int]:
+        """A plain word goes straight to the model. Normalising and splitting it would take twice as long as that."""
+        if self._spelling and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
+        return self._text_ids(piece)
+
+    def _find_spelling(self) -> list[str] | None:
+        """What a space and each Latin letter become on their way to the model, if words get there letter by letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+            return None
+
+        def arriving(text: str) -> list[str]:
+            return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        spelling = ["".join(arriving(chr(code))) for code in range(0x100)]
+        words = _LATIN_LETTERS, f" {_LATIN_LETTERS}"
+        return spelling if all(arriving(word) == [word.translate(spelling)] for word in words) else None
 
     def _by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = self._cut(texts)
@@ -117,7 +144,7 @@ class Encoder:
         new = order[is_new]
         places[new] = len(self._pieces) + np.arange(len(new))
 
-        ids, bounds = self._whole(pieces.take(new).cast(pa.string()))
+        ids, bounds = _each(self._piece_ids, pieces.take(new).cast(pa.string()))
         self._sorted_hashes = np.insert(self._sorted_hashes, slots[is_new], hashes[new])
         self._sorted_places = np.insert(self._sorted_places, slots[is_new], places[new])
         self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
@@ -132,3 +159,8 @@ class Encoder:
         self._bounds = np.zeros(2, np.int64)
         self._sorted_hashes = np.array([np.iinfo(np.uint64).max])
         self._sorted_places = np.zeros(1, np.int32)
+
+
+def _each(encode: Callable[[str], list[int]], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encoded = list(map(encode, texts.to_numpy(zero_copy_only=False)))
+    return np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of(list(map(len, encoded)))
