@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from enum import IntFlag, auto
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 
@@ -14,6 +14,7 @@ class Context(IntFlag):
     """What some enclosing element is. ``FURNITURE`` is anything that the markup declares to be beside the content."""
 
     CONTENT = auto()
+    ARTICLE = auto()
     FURNITURE = auto()
     HEADER = auto()
     HEADING = auto()
@@ -29,7 +30,8 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TAGS = {
-    Context.CONTENT: "article main",
+    Context.CONTENT: "main",
+    Context.CONTENT | Context.ARTICLE: "article",
     Context.FURNITURE: "aside dialog footer form menu nav",
     Context.HEADER: "header",
     Context.HEADING: "h1 h2 h3 h4 h5 h6",
@@ -50,6 +52,18 @@ NAMES = {
 _BY_TAG = {tag: context for context, tags in TAGS.items() for tag in tags.split()}
 _IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 
+# Markup as browsers read it. Whatever is left open runs to the end of the page, so no search is ever repeated.
+_MARKUP = re.compile(
+    r"""<(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <!--(?:-?>|.*?(?:--!?>|\Z))
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+# Python refuses to convert thousands of digits, and eight are already beyond any character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Block(NamedTuple):
     """``link_density`` is the share of the text's characters that lie in links."""
@@ -61,9 +75,17 @@ class Block(NamedTuple):
 
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed. Any string is a page."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _BlockReader(), 0
+    while markup := _MARKUP.search(html, position):
+        reader.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            reader.close(tag)
+        elif tag in _RAW_TEXT_ENDS and not markup["attributes"].endswith("/"):
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        elif tag:
+            reader.open(tag, markup["attributes"])
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks
 
@@ -73,9 +95,8 @@ class _Element(NamedTuple):
     context: Context
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Element("", Context(0))]
         self._n_open: Counter[str] = Counter()
@@ -83,22 +104,22 @@ class _BlockReader(HTMLParser):
         self._n_linked = 0
         self._context = Context(0)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-            self.handle_endtag("p")
+            self.close("p")
         if self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
-            self.handle_endtag(self._open[-1].tag)
+            self.close(self._open[-1].tag)
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in VOID_TAGS:
+            self.add_text(" ")
+        if tag not in VOID_TAGS and not (attributes.endswith("/") and _BY_TAG.get(tag) == Context.UNSEEN):
             outer = self._open[-1].context
             # Whatever wraps the main element, a form or a "layout-sidebar", is not furniture.
             inherited = outer & Context.UNSEEN if tag == "main" else outer
-            self._open.append(_Element(tag, inherited | _own_context(tag, dict(attrs))))
+            self._open.append(_Element(tag, inherited | _own_context(tag, attributes)))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         # An inline element cannot close the block that it was left open around.
@@ -108,9 +129,10 @@ class _BlockReader(HTMLParser):
                 closed = self._open.pop().tag
                 self._n_open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         context = self._open[-1].context
-        if Context.UNSEEN not in context:
+        if data and Context.UNSEEN not in context:
+            data = unescape(_LONG_REFERENCE.sub(r"&#\1", data))
             self._parts.append(data)
             self._context = context
             if Context.LINK in context:
@@ -122,17 +144,18 @@ class _BlockReader(HTMLParser):
         self._parts, self._n_linked = [], 0
 
 
-def _own_context(tag: str, attributes: dict[str, str | None]) -> Context:
+def _own_context(tag: str, written: str) -> Context:
     context = _BY_TAG.get(tag, Context(0))
-    if not attributes or tag in ("html", "body"):
+    if not written or tag in ("html", "body"):
         return context
-    if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or ""):
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+    if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return Context.UNSEEN
     if tag == "a" and "href" in attributes:
         return Context.LINK
     if tag not in BLOCK_TAGS or tag == "main" or context == Context.HEADING:
         return context
-    return context | _named_context(" ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")))
+    return context | _named_context(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
 
 
 @lru_cache(maxsize=10_000)

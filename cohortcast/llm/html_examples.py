@@ -38,25 +38,35 @@ class _Page:
 
     def write(self) -> tuple[str, str]:
         comments = "".join(
-            f"<div>{self._link(2)} {self._words(2, 4)}</div><div>{self._words(3, 50)}</div>"
-            for _ in range(self._random.randint(1, 4))
+            f"<div>{self._link(2)} {self._words(2, 4)}</div>{self._other(3, 80)}" for _ in range(self._random.randint(1, 4))
         )
-        parts = [
-            self._part("notice", f"{self._words(10, 30)} {self._link(2)}", 0.4),
-            self._part("header", f"<h2>{self._link(3)}</h2><div>{self._words(3, 14)}</div>", 0.5),
-            self._part("header", f"<h1>{self._words(1, 4)}</h1>", 0.2),
-            self._part("menu", self._links(2), 0.9),
-            self._part("advert", self._words(2, 25), 0.5),
+        middle = [
+            self._part("advert", self._other(2, 40), 0.5),
             self._some(0.3, f"<div>{self._words(1, 14)}</div>"),
             self._part("article", self._article()),
             self._part("comments", f"<h3>{self._words(1, 3)}</h3>{comments}", 0.4),
-            self._part("form", f"<div>{self._words(3, 15)}</div><input name=mail>", 0.3),
-            self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(8)}<div>{self._words(5, 30)}</div>", 0.6),
+            self._part("form", f"{self._other(3, 15)}<input name=mail>", 0.3),
             self._some(0.3 * (self._style != "bare"), f"<div><p>{self._words(3, 60)}</p></div>"),
-            self._part("footer", self._some(0.5, self._links(2)) + f"<div>{self._words(3, 25)}</div>", 0.9),
+        ]
+        wrapper = "main" if self._style == "semantic" and self._random.random() < 0.5 else "div"
+        parts = [
+            self._part("notice", f"{self._other(10, 40)}{self._link(2)}", 0.4),
+            self._part("header", f"<h2>{self._link(3)}</h2><div>{self._words(3, 14)}</div>", 0.5),
+            self._part("header", f"<h1>{self._words(1, 4)}</h1>", 0.2),
+            self._part("menu", self._links(2), 0.9),
+            f"<{wrapper}>{''.join(middle)}</{wrapper}>",
+            self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(8)}{self._other(5, 60)}", 0.6),
+            self._part("footer", self._some(0.5, self._links(2)) + self._other(3, 40), 0.9),
         ]
         return f"<html><body>{''.join(parts)}</body></html>", " ".join(self._main)
 
+    def _other(self, fewest: int, most: int) -> str:
+        """Text beside the article. Where the markup says what a part is, it may look just like the article's."""
+        if self._style == "bare":
+            return f"<div>{self._words(fewest, most // 2)}</div>"
+        shape = self._random.choice(["<div>{}</div>", "<p>{}</p>", "<article><p>{}</p></article>"])
+        return shape.format(self._words(fewest, 2 * most))
+
     def _article(self) -> str:
         html = self._kept("h1", self._words(1, 14))
         if self._random.random() < 0.3:
@@ -68,7 +78,7 @@ class _Page:
     def _section(self) -> str:
         shape = self._random.choices(["long", "short", "linked", "heading", "list", "advert"], [9, 3, 3, 1, 1, 1])[0]
         if shape == "advert":
-            return self._part("advert", self._random.choice([self._link(8), self._words(2, 20)]))
+            return self._part("advert", self._random.choice([self._link(8), self._other(2, 40)]))
         if shape == "list":
             return f"<ul>{''.join(self._kept('li', self._words(1, 15)) for _ in range(3))}</ul>"
         if shape == "linked":

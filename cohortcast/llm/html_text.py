@@ -82,8 +82,17 @@ def _features(pages: Iterable[Sequence[Block]]) -> np.ndarray:
     for blocks in pages:
         sizes = ((max(text.count(" ") + 1, len(text) // _MAX_WORD_LENGTH), density) for text, density, _ in blocks)
         shallow = [(0, 0.0), *sizes, (0, 0.0)]
-        declares_content = any(Context.CONTENT in own and Context.FURNITURE not in own for _, _, own in blocks)
+        declared = _declared_content(blocks)
         for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:]):
-            beside_content = declares_content and Context.CONTENT not in block.context
+            beside_content = declared not in block.context
             rows.append((*own, *previous, *following, *(context in block.context for context in _CONTEXTS), beside_content))
     return np.array(rows, float).reshape(-1, len(FEATURES))
+
+
+def _declared_content(blocks: Sequence[Block]) -> Context:
+    """What the page marks its content with, if anything. Articles that hold only a little of it are teasers."""
+    content = [block for block in blocks if block.context & (Context.CONTENT | Context.FURNITURE) == Context.CONTENT]
+    if not content:
+        return Context(0)
+    in_articles = sum(len(block.text) for block in content if Context.ARTICLE in block.context)
+    return Context.ARTICLE if 4 * in_articles >= sum(len(block.text) for block in content) else Context.CONTENT
