@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK_TOKENS = 2048
-MAX_ALPHABET = 1 << 20
+MAX_ID = (1 << 20) - 1
 
 _COUNT_BITS = 22
 _WEIGHT_BITS = 8
@@ -53,11 +53,11 @@ def encode(ids: np.ndarray, block_tokens: int = BLOCK_TOKENS) -> tuple[np.ndarra
     """The alphabet, which lists the distinct ids by falling frequency, and the coded blocks."""
     if not len(ids):
         return np.empty(0, "<u4"), []
+    if ids.max() > MAX_ID:
+        raise ValueError(f"Ids above {MAX_ID} cannot be coded.")
     ids = ids.astype("<u4", copy=False)
     counts = np.bincount(ids)
     alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype("<u4")
-    if len(alphabet) > MAX_ALPHABET:
-        raise ValueError(f"At most {MAX_ALPHABET} distinct ids can be coded together.")
     rank_of = np.zeros(len(counts), np.int32)
     rank_of[alphabet] = np.arange(len(alphabet))
 
