@@ -52,9 +52,9 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM texts WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS 4 PRECEDING) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts)
+    QUALIFY i >= least(n, 5)
 ), sizes AS (
     SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
 ), overlaps_ AS (
@@ -105,9 +105,8 @@ WITH texts AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT row, unnest(generate_series(1, len(words) - 2)) AS start,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, len(words) - 2)]) AS three
-    FROM texts
+    SELECT row, i - 2 AS start, string_agg(word, ' ') OVER (PARTITION BY row ORDER BY i ROWS 2 PRECEDING) AS three
+    FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts) QUALIFY i >= 3
 ), repeats AS (
     SELECT row, count(DISTINCT start + shift) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row, three) > 1), range(3) shifts(shift) GROUP BY row
@@ -135,10 +134,11 @@ WITH texts AS MATERIALIZED (
     ) AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
-    SELECT row, is_item, id, n, unnest(generate_series(1, len(words) - n + 1)) AS start,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN generate_series(1, len(words) - n + 1)]) AS run
-    FROM texts, (SELECT DISTINCT least(len(words), 13) AS n FROM texts WHERE is_item AND len(words) > 0)
-    WHERE NOT is_item OR n = least(len(words), 13)
+    SELECT row, is_item, id, n, i - n AS start,
+        string_agg(word, ' ') OVER (PARTITION BY row, n ORDER BY i ROWS n - 1 PRECEDING) AS run
+    FROM (SELECT row, is_item, id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts),
+        (SELECT DISTINCT least(len(words), 13) AS n FROM texts WHERE is_item AND len(words) > 0)
+    WHERE NOT is_item OR n = least(total, 13) QUALIFY i >= n
 ), hits AS (
     SELECT row, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
