@@ -41,7 +41,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and bring ``n_chars`` up to date. Every document stays."""
-    return redact_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    n_chars = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return redact_personal_data(docs).withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
