@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,12 +18,17 @@ STORE_SCHEMA = "model string, split string, device_id bigint, fold int, target s
 _FOLDERS = ["model_key", "split_key"]
 _PLAIN_NAME = "[a-z][a-z0-9_]{0,63}"
 
+_settling = threading.Lock()
+
 
 @dataclass(frozen=True)
 class PredictionStore:
-    """A Parquet table with one folder per model and split, each of which is read and replaced on its own.
+    """A Parquet table with one folder per model and split. Each model is read and replaced on its own.
 
     Rows to write need ``model``, ``split``, ``device_id`` and ``probability``; ``fold`` and ``target`` are optional.
+
+    A change to several folders is written aside before any of them is replaced. If a stop interrupts the replacement,
+    the next writer of any kind finishes it first, so no stored row is lost and no old one comes back.
     """
 
     spark: SparkSession
@@ -37,9 +43,9 @@ class PredictionStore:
         return rows.drop(*_FOLDERS)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace every model and split that occurs in ``rows``, and leave the others as they are."""
-        writer = _stored_form(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._table, mode="overwrite", partitionBy=_FOLDERS)
+        """Replace all splits of every model that occurs in ``rows``, and leave the other models as they are."""
+        self._settle()
+        self._replace_models(_stored_form(rows))
 
     def model_folder(self, model: str) -> str:
         if not re.fullmatch(_PLAIN_NAME, model):
@@ -48,6 +54,7 @@ class PredictionStore:
 
     def replace_model(self, model: str, rows: DataFrame) -> DataFrame:
         """Replace all splits of one model and return them. Different models may be replaced at the same time."""
+        self._settle()
         stored = _stored_form(rows.withColumn("model", F.lit(model))).drop("model_key")
         return storage.save_table(stored, self.model_folder(model), ["split_key"]).drop("split_key")
 
@@ -55,14 +62,8 @@ class PredictionStore:
         """Set the probabilities of the given models and devices, and return the ``action`` taken for each of them.
 
         ``updates`` has one row per model and device. A stored row keeps its other columns.
-
-        The new rows of the touched models are written aside before any folder is replaced. If a stop interrupts the
-        replacement, the next upsert finishes it first, so no stored row can be lost.
         """
-        pending = f"{self.folder}/pending"
-        if storage.exists(self.spark, f"{pending}/_SUCCESS") and not storage.exists(self.spark, f"{pending}/_APPLIED"):
-            self.write(self.spark.read.parquet(pending))
-
+        self._settle()
         old = self.read([row["model"] for row in updates.select("model").distinct().collect()])
         new = (
             _stored_form(updates)
@@ -75,11 +76,37 @@ class PredictionStore:
             "coalesce(new.probability, probability) AS probability",
             "CASE WHEN new IS NULL THEN 'kept' WHEN is_stored THEN 'updated' ELSE 'inserted' END AS action",
         )
-        merged = storage.save_table(merged, pending)
-        self.write(merged)
-        storage.write_bytes(self.spark, f"{pending}/_APPLIED", b"")
+        merged = self._replace_models(merged)
         return merged.where("action != 'kept'").select("model", "split", "device_id", "action")
 
+    def _replace_models(self, rows: DataFrame) -> DataFrame:
+        pending = storage.save_table(rows, self._pending)
+        self._apply(pending)
+        return pending
+
+    def _settle(self) -> None:
+        with _settling:
+            written, applied = (storage.exists(self.spark, f"{self._pending}/{name}") for name in ("_SUCCESS", "_APPLIED"))
+            if written and not applied:
+                self._apply(self.spark.read.parquet(self._pending))
+
+    def _apply(self, pending: DataFrame) -> None:
+        """Overwrite the folders that have new rows, and empty the other splits of their models."""
+        rows = _stored_form(pending)
+        earlier = storage.matching_paths(self.spark, f"{self._table}/model_key=*/split_key=*")
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._table, "overwrite", _FOLDERS)
+        filled = set(map(tuple, rows.select(*_FOLDERS).distinct().collect())) if earlier else set()
+        models = {model for model, _ in filled}
+        for folder in earlier:
+            model, split = (name.partition("=")[2] for name in folder.split("/")[-2:])
+            if model in models and (model, split) not in filled:
+                storage.save_table(rows.drop(*_FOLDERS).limit(0), folder)
+        storage.write_bytes(self.spark, f"{self._pending}/_APPLIED", b"")
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.folder}/pending"
+
     @property
     def _table(self) -> str:
         return f"{self.folder}/current"

@@ -6,6 +6,7 @@ Intermediate results go below the folder named by ``spark.checkpoint.dir``, so t
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import threading
 import uuid
@@ -21,6 +22,10 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What a table's folder may hold: Spark's data files, the known markers, and the work folders of a write.
+_TABLE_FILE = re.compile(r"\.?(part-\d+-[0-9a-f-]{36}[\w.-]*|_(SUCCESS|APPLIED|BUILT_FROM|THROUGH_\d+)(\.crc)?)")
+_WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-[0-9a-f-]+")
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
 _short_lived: ContextVar[list[ScratchTable]] = ContextVar("short_lived")
@@ -69,11 +74,21 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def require_replaceable(spark: SparkSession, location: str) -> None:
     """Fail unless the location is free or holds an earlier table, so that a mistyped path cannot cost other files."""
     file_system, path = _resolve(spark, location)
-    if not file_system.exists(path) or not len(file_system.listStatus(path)):
-        return
-    _, written_by_spark = _resolve(spark, f"{location}/{{_SUCCESS,_temporary,part-*,*=*}}")
-    if not file_system.globStatus(written_by_spark):
-        raise FileExistsError(f"{location} holds something other than a table written by Spark.")
+    foreign = next(_foreign_entries(file_system, path), None) if file_system.exists(path) else None
+    if foreign:
+        raise FileExistsError(f"{location} holds {foreign}, which is no part of a table written by Spark.")
+
+
+def _foreign_entries(file_system, folder) -> Iterator[str]:
+    for status in file_system.listStatus(folder):
+        name = status.getPath().getName()
+        if not status.isDirectory():
+            if not _TABLE_FILE.fullmatch(name):
+                yield name
+        elif "=" in name:
+            yield from _foreign_entries(file_system, status.getPath())
+        elif not _WORK_FOLDER.fullmatch(name):
+            yield name
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
