@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cohortcast.operators.grouping import union_all
 from cohortcast.session import concurrently
-from cohortcast.sources.csv_files import number_lines, read_csv
+from cohortcast.sources.csv_files import number_lines, read_csv, require_header
 
 # ``row_pos`` is a row's place in its source. It stands in for file order, which a partitioned table does not have.
 SCHEMAS = {
@@ -46,6 +46,7 @@ class Tables(ABC):
 
     spark: SparkSession
     folder: str
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @abstractmethod
     def location(self, name: str) -> str:
@@ -53,7 +54,7 @@ class Tables(ABC):
 
     @abstractmethod
     def __getitem__(self, name: str) -> DataFrame:
-        """The table, unchecked."""
+        """The table. Fails if it lacks a declared column."""
 
     @abstractmethod
     def require(self, names: Sequence[str]) -> None:
@@ -74,6 +75,7 @@ class ParquetTables(Tables):
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        self.require([name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -86,11 +88,13 @@ class ParquetTables(Tables):
 
     def require(self, names: Sequence[str]) -> None:
         """Parquet reads a column that a file lacks as nulls, which would quietly turn into missing features."""
+        names = [name for name in names if name not in self._checked]
         stored = concurrently(self.spark, [partial(self.spark.read.parquet, self.location(name)) for name in names])
         for name, table in zip(names, stored):
             missing = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in table.columns]
             if missing:
                 raise ValueError(f"{self.location(name)} lacks these columns: {', '.join(missing)}")
+            self._checked.add(name)
 
 
 class CsvTables(Tables):
@@ -100,13 +104,14 @@ class CsvTables(Tables):
         return f"{self.folder}/{name}.csv"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        return read_csv(self.spark, self.location(name), SCHEMAS[name])
 
     def require(self, names: Sequence[str]) -> None:
-        concurrently(self.spark, [partial(self._read, name) for name in names])
+        checks = [partial(require_header, self.spark, self.location(name), self._header(name)) for name in names]
+        concurrently(self.spark, checks)
 
-    def _read(self, name: str) -> DataFrame:
-        return read_csv(self.spark, self.location(name), SCHEMAS[name])
+    def _header(self, name: str) -> list[str]:
+        return StructType.fromDDL(SCHEMAS[name]).names
 
 
 class RawCsvTables(CsvTables):
@@ -116,10 +121,10 @@ class RawCsvTables(CsvTables):
         return super().location(RAW_TABLE_NAMES.get(name, name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        columns = StructType.fromDDL(SCHEMAS[name]).names
-        rows = self._read(name)
-        return (number_lines(rows, "row_pos") if "row_pos" in columns else rows).select(*columns)
+        declared = StructType.fromDDL(SCHEMAS[name])
+        schema = StructType([column for column in declared if column.name != "row_pos"])
+        rows = read_csv(self.spark, self.location(name), schema, header_names=RAW_COLUMN_NAMES, with_origin=True)
+        return (number_lines(rows, "row_pos") if "row_pos" in declared.names else rows).select(*declared.names)
 
-    def _read(self, name: str) -> DataFrame:
-        schema = StructType([field for field in StructType.fromDDL(SCHEMAS[name]) if field.name != "row_pos"])
-        return read_csv(self.spark, self.location(name), schema, header_names=RAW_COLUMN_NAMES, with_origin=True)
+    def _header(self, name: str) -> list[str]:
+        return [RAW_COLUMN_NAMES.get(column, column) for column in super()._header(name) if column != "row_pos"]
