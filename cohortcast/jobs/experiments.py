@@ -34,7 +34,7 @@ def handset_examples(tables: Tables, n_folds: int) -> Examples:
 
 
 def activity_examples(tables: Tables, n_folds: int) -> Examples:
-    return _examples(tables, lambda: activity_features(tables), ACTIVITY_FEATURES, n_folds)
+    return _examples(tables, lambda: activity_features(tables, exact=False), ACTIVITY_FEATURES, n_folds)
 
 
 def handset_matrix_examples(tables: Tables, n_folds: int, with_apps: bool = False) -> Examples:

@@ -17,17 +17,13 @@ from cohortcast.storage import materialize
 # A key with more rows than this is too large to be handled in one piece.
 MAX_ORDINARY_ROWS = 20_000
 
-# Should more keys than this be that large, each of the others holds too small a share of the rows to matter.
-MAX_HOT_KEYS = 20_000
-
 # A table of a few numeric columns is broadcast up to this many rows, which take about 100 MB in memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The largest of the keys that have more than ``MAX_ORDINARY_ROWS`` rows."""
-    sizes = group_sizes(rows, [key]).where(f"n_rows > {MAX_ORDINARY_ROWS}")
-    return [row[0] for row in sizes.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A table of all keys that have more than ``MAX_ORDINARY_ROWS`` rows."""
+    return materialize(group_sizes(rows, [key]).where(f"n_rows > {MAX_ORDINARY_ROWS}").select(key), "hot-keys")
 
 
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,20 +53,22 @@ def summarise_expansion(
     task before each shuffle. ``key`` must not be null.
     """
 
-    def stored_rows() -> tuple[DataFrame, list]:
+    def stored_rows() -> tuple[DataFrame, DataFrame | None]:
         stored = materialize(rows, "rows")
-        return stored, hot_keys(stored, key)
+        hot = hot_keys(stored, key)
+        return stored, None if hot.isEmpty() else hot
 
     def stored_table() -> tuple[DataFrame, int]:
         stored = materialize(table, "table")
         return stored, stored.count()
 
     (rows, hot), (table, table_size) = concurrently(rows.sparkSession, [stored_rows, stored_table])
-    is_hot = F.col(key).isin(hot)
+    ordinary = rows if hot is None else lookup(rows, hot, [key], "left_anti")
     if table_size <= MAX_BROADCAST_ROWS:
         table = F.broadcast(table)
-        together = lookup(rows.where(~is_hot).repartition(key), table, on)
+        together = lookup(ordinary.repartition(key), table, on)
     else:
-        together = lookup(rows.where(~is_hot), table, on).repartition(key)
-    ordinary = summarise(together)
-    return ordinary.unionByName(summarise(lookup(rows.where(is_hot), table, on))) if hot else ordinary
+        together = lookup(ordinary, table, on).repartition(key)
+    if hot is None:
+        return summarise(together)
+    return summarise(together).unionByName(summarise(lookup(lookup(rows, hot, [key], "left_semi"), table, on)))

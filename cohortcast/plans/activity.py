@@ -9,7 +9,7 @@ The join of app rows and events shares its shuffles with no other step, so adapt
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.domain import ACTIVITY_TOTALS, DEVICE_KEY, MISSING
@@ -68,16 +68,22 @@ def device_category_counts(counts: DataFrame, app_labels: DataFrame, label_categ
     return named.select("device_id", "category_code", "category", "n_rows", "share")
 
 
-def activity_totals(counts: DataFrame, app_labels: DataFrame, label_categories: DataFrame) -> DataFrame:
+def activity_totals(
+    counts: DataFrame, app_labels: DataFrame, label_categories: DataFrame, exact: bool = True
+) -> DataFrame:
     """The four totals of every device that has app rows, from :func:`device_app_counts`.
 
     ``device_occur`` counts its expanded rows. ``sum_of_labels``, ``sum_of_app`` and ``sum_of_category`` add up the
     *squared* sizes of its groups of rows with one label, app or category, null being one group. A label has one
     category, so the sums roll up in a single chain from label to category to device.
+
+    ``exact`` totals are 64-bit integers, and fail the job if a device has too many rows for that: about three billion.
+    Otherwise they are doubles, which are equal up to 2 ** 53 and cannot overflow. Models are trained on those.
     """
 
     def roll_up(labelled: DataFrame) -> DataFrame:
-        return _by_device(_by_category(_by_label(_weighted(labelled))))
+        typed = labelled if exact else labelled.withColumn("n_rows", F.col("n_rows").cast("double"))
+        return _by_device(_by_category(_by_label(_weighted(typed))))
 
     labels = apps.label_weights(app_labels, label_categories)
     return summarise_expansion(counts, "device_id", labels, ["app_id"], roll_up)
@@ -140,21 +146,25 @@ def _weighted(labelled: DataFrame) -> DataFrame:
 
 def _by_label(weighted: DataFrame) -> DataFrame:
     return weighted.groupBy("device_id", "category_key", "label_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.expr("sum(n_rows * nbr_same_app)").alias("sum_of_app")
+        F.sum("n_rows").alias("n_rows"), _checked_sum("n_rows", "nbr_same_app").alias("sum_of_app")
     )
 
 
 def _by_category(by_label: DataFrame) -> DataFrame:
     return by_label.groupBy("device_id", "category_key").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.expr("sum(n_rows * n_rows)").alias("sum_of_labels"),
-        F.sum("sum_of_app").alias("sum_of_app"),
+        _checked_sum("n_rows", "n_rows").alias("sum_of_labels"),
+        _checked_sum("sum_of_app").alias("sum_of_app"),
     )
 
 
 def _by_device(by_category: DataFrame) -> DataFrame:
-    sums = "sum(n_rows)", "sum(sum_of_labels)", "sum(sum_of_app)", "sum(n_rows * n_rows)"
-    return (
-        by_category.groupBy("device_id")
-        .agg(*(F.expr(total).alias(name) for total, name in zip(sums, ACTIVITY_TOTALS)))
-    )
+    sums = F.sum("n_rows"), _checked_sum("sum_of_labels"), _checked_sum("sum_of_app"), _checked_sum("n_rows", "n_rows")
+    return by_category.groupBy("device_id").agg(*(total.alias(name) for total, name in zip(sums, ACTIVITY_TOTALS)))
+
+
+def _checked_sum(column: str, factor: str | None = None) -> Column:
+    """The sum of a column, or of its products with another. It never wraps, even if the session is not in ANSI mode."""
+    overflow = F.raise_error("An activity total does not fit into 64 bits. Ask for totals that are not exact.")
+    term = F.coalesce(F.try_multiply(column, factor), overflow) if factor else F.col(column)
+    return F.coalesce(F.try_sum(term), overflow)

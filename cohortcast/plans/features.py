@@ -10,20 +10,22 @@ from cohortcast.plans.activity import INACTIVE_TOTALS, activity_totals, device_a
 from cohortcast.plans.devices import listed_devices
 from cohortcast.plans.handsets import coded_handsets
 from cohortcast.session import concurrently
-from cohortcast.sources.tables import Tables
+from cohortcast.sources.tables import ALL_SOURCES, HANDSET_SOURCES, Tables
 
 
 def handset_features(tables: Tables) -> DataFrame:
     """The codes of the device's brand and model; -1 if the value is null or the device has no handset."""
+    tables.require(HANDSET_SOURCES)
     return _devices_with_handsets(tables).select(*DEVICE_KEY, "target", *HANDSET_CODES)
 
 
-def activity_features(tables: Tables, app_row_limit: int | None = None) -> DataFrame:
+def activity_features(tables: Tables, app_row_limit: int | None = None, exact: bool = True) -> DataFrame:
     """Handset codes and popularity, three flags that are 1 for a device with app rows and else -1, and four totals.
 
     ``app_row_limit`` reads only that many app rows from the start of their source, for a quick trial. Devices whose
-    rows all come later then look inactive.
+    rows all come later then look inactive. Unless ``exact``, the totals are doubles, which no device can overflow.
     """
+    tables.require(ALL_SOURCES)
     app_events = tables["app_events"]
     if app_row_limit is not None:
         app_events = app_events.orderBy("row_pos").limit(app_row_limit)
@@ -32,14 +34,17 @@ def activity_features(tables: Tables, app_row_limit: int | None = None) -> DataF
         tables.spark,
         [
             lambda: _devices_with_handsets(tables),
-            lambda: activity_totals(counts, tables["app_labels"], tables["label_categories"]),
+            lambda: activity_totals(counts, tables["app_labels"], tables["label_categories"], exact),
         ],
     )
+    return with_activity(devices, totals).select(*DEVICE_KEY, "target", *ACTIVITY_FEATURES)
 
+
+def with_activity(devices: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give devices the three flags and the four totals. One that ``totals`` lacks is inactive."""
     features = devices.join(totals, "device_id", "left")
     is_active = F.when(F.isnotnull("device_occur"), 1).otherwise(MISSING)
-    features = features.withColumns(dict.fromkeys(ACTIVITY_FLAGS, is_active)).fillna(INACTIVE_TOTALS)
-    return features.select(*DEVICE_KEY, "target", *ACTIVITY_FEATURES)
+    return features.withColumns(dict.fromkeys(ACTIVITY_FLAGS, is_active)).fillna(INACTIVE_TOTALS)
 
 
 def _devices_with_handsets(tables: Tables) -> DataFrame:

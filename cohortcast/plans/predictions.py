@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cohortcast.domain import CLASSES, MODELS, TEST, TRAIN
 from cohortcast.functions import probability as P
 from cohortcast.operators.ensembling import align
-from cohortcast.operators.grouping import keep_last
 
 N_CLASSES = len(CLASSES)
 
@@ -26,8 +25,18 @@ def invalid_rows(written: DataFrame) -> DataFrame:
 
 
 def current_predictions(written: DataFrame) -> DataFrame:
-    """The latest valid row per device and model. An invalid later row never hides a valid earlier one."""
-    return keep_last(written.where(is_valid()), ["device_id", "model"], "row_pos").drop("row_pos")
+    """The latest valid row per device and model. An invalid later row never hides a valid earlier one.
+
+    Each number is picked on its own. Spark can aggregate those in a hash table, but would sort all rows for a list.
+    """
+
+    def latest(column: str) -> Column:
+        if column != "probability":
+            return F.max_by(column, "row_pos").alias(column)
+        return F.array(*(F.max_by(F.get(column, place), "row_pos") for place in range(N_CLASSES))).alias(column)
+
+    others = [column for column in written.columns if column not in ("device_id", "model", "row_pos")]
+    return written.where(is_valid()).groupBy("device_id", "model").agg(*map(latest, others))
 
 
 def labelled_predictions(written: DataFrame, devices: DataFrame) -> DataFrame:
@@ -37,8 +46,12 @@ def labelled_predictions(written: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def distinct_fits(fits: DataFrame) -> DataFrame:
-    """The valid predictions of single fits, with retried writes counted once. Also works on a stream."""
-    return fits.where(is_valid()).dropDuplicates(list(FIT_KEY))
+    """The valid predictions of single fits, with retried writes counted once. Also works on a stream.
+
+    A retried write repeats the whole row. A table is grouped by all columns, which needs no sort, and a stream by the
+    key alone, which keeps its state small.
+    """
+    return fits.where(is_valid()).dropDuplicates(list(FIT_KEY) if fits.isStreaming else None)
 
 
 def with_split(devices: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def handset_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the activity net's stored input vectors: seven indicators and four totals per device."""
-    features = materialize(activity_features(ParquetTables(spark, data_dir)), "features")
+    features = materialize(activity_features(ParquetTables(spark, data_dir), exact=False), "features")
     return _stored_entries(matrices.activity_matrix(features), matrices.ACTIVITY_BLOCKS + ACTIVITY_TOTALS)
 
 
