@@ -11,9 +11,10 @@ from cohortcast.learners import load_model
 from cohortcast.operators.ensembling import average
 from cohortcast.operators.metrics import with_class_code
 from cohortcast.operators.skew import thin_copies
-from cohortcast.plans.predictions import FIT_KEY, N_CLASSES, distinct_fits, is_valid
-from cohortcast.sources.batch_tables import UpsertTable
-from cohortcast.streaming.runner import CATCH_UP, StreamJob, Trigger, start, upsert_into_groups
+from cohortcast.plans.predictions import FIT_KEY, N_CLASSES, current_predictions, distinct_fits
+from cohortcast.sources.state_table import StateTable, within_ranges_of
+from cohortcast.storage import materialize
+from cohortcast.streaming.runner import CATCH_UP, StreamJob, Trigger, each_batch, start
 
 
 def score_devices(
@@ -38,35 +39,35 @@ def keep_fit_averages(fits: DataFrame, folder: str, trigger: Trigger = CATCH_UP)
     """``n_fits`` and their mean ``probability`` per device and model. A retried write counts once, however late."""
     keys = ["device_id", "model"]
     schema = "device_id bigint, model string, n_fits bigint, probability array<double>"
-    means = UpsertTable(fits.sparkSession, f"{folder}/means", schema, keys)
+    means = StateTable(fits.sparkSession, f"{folder}/means", schema, keys)
     changes = average(distinct_fits(thin_copies(fits, FIT_KEY)), keys, N_CLASSES, F.count("*").alias("n_fits"))
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, batch: means.write(batch, rows))
-    return start(writer, folder, trigger, means.read)
+    return start(each_batch(changes, lambda rows, batch: means.write(batch, rows)), folder, trigger, means.read)
 
 
 def keep_log_losses(written: DataFrame, devices: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamJob:
     """Each model's out-of-fold ``log_loss`` over its ``n_devices`` current predictions; ``devices`` is static.
 
     The state holds the latest valid row per device and model, so a correction replaces the loss of the row it
-    supersedes. After each batch the models that changed are averaged again.
+    supersedes. Each model keeps a running count and an exact sum, to which a batch adds its new losses less the old.
     """
-    spark = written.sparkSession
-    losses = UpsertTable(
-        spark, f"{folder}/losses", "device_id bigint, model string, loss double", ["device_id", "model"]
-    )
-    scores = UpsertTable(spark, f"{folder}/scores", "model string, n_devices bigint, log_loss double", ["model"])
+    spark, pair = written.sparkSession, ["device_id", "model"]
+    losses = StateTable(spark, f"{folder}/losses", "device_id bigint, model string, loss decimal(20, 18)", pair)
+    schema = "model string, n_devices bigint, total decimal(38, 18)"
+    scores = StateTable(spark, f"{folder}/scores", schema, ["model"], ["n_devices", "total"])
     labels = with_class_code(devices, "target", CLASSES).select("device_id", "class_code")
 
     def update(changes: DataFrame, batch: int) -> None:
         # Labels are joined after the aggregation, when a device has at most one row per model.
-        labelled = changes.join(labels, "device_id", "left")
-        labelled = labelled.withColumn("loss", P.loss("probability", "class_code", N_CLASSES))
-        models = upsert_into_groups(losses, batch, labelled, ["model"]).where("loss IS NOT NULL").groupBy("model")
-        scores.write(batch, models.agg(F.count("*").alias("n_devices"), F.avg("loss").alias("log_loss")))
+        changes = materialize(changes, "changes")
+        labelled = changes.join(labels.where(within_ranges_of(changes, "device_id")), "device_id")
+        new = losses.write(batch, labelled.withColumn("loss", P.loss("probability", "class_code", N_CLASSES)))
+        old = losses.matching(new, pair, before=batch)
+        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        sums = F.sum("sign").alias("n_devices"), F.expr("sum(sign * loss)").alias("total")
+        scores.write(batch, signed.groupBy("model").agg(*sums))
 
-    latest = (
-        written.where(is_valid())
-        .groupBy("device_id", "model")
-        .agg(F.max_by("probability", "row_pos").alias("probability"))
-    )
-    return start(latest.writeStream.outputMode("update").foreachBatch(update), folder, trigger, scores.read)
+    def read() -> DataFrame:
+        return scores.read().selectExpr("model", "n_devices", "double(total) / n_devices AS log_loss")
+
+    latest = current_predictions(written.select(*pair, "row_pos", "probability"))
+    return start(each_batch(latest, update), folder, trigger, read)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast import storage
-from cohortcast.jobs.merges import AppCountTable, HandsetTable, quarantine
+from cohortcast.jobs.merges import AppCountTable, HandsetTable, quarantine, store_predictions
 from cohortcast.session import concurrently
-from cohortcast.sources.batch_tables import AppendTable, UpsertTable
+from cohortcast.sources.batch_tables import AppendTable
 from cohortcast.sources.prediction_store import PredictionStore
+from cohortcast.sources.state_table import StateTable, within_ranges_of
 from cohortcast.sources.tables import SCHEMAS
 from cohortcast.storage import small_table
+from tests.comparison import plan_of
 
 
 class Stop(Exception):
@@ -64,17 +66,35 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_an_upsert_table_holds_the_latest_row_across_snapshots_and_replays(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], batches_per_snapshot=3)
-    states = [{}]
+@pytest.mark.parametrize("foreign", ["thesis.txt", "lr=0.1.log", "part-one.txt", "lr=0.1/run.log", "drafts/a.txt"])
+def test_one_foreign_file_protects_a_folder_that_also_holds_a_table(spark, tmp_path, foreign):
+    rows = spark.range(2).selectExpr("id", "id AS lr")
+    for _ in range(2):
+        storage.save_table(rows, str(tmp_path), ["lr"])
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        storage.save_table(rows, str(tmp_path))
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
+def test_a_state_table_holds_the_latest_row_across_merges_and_replays(spark, tmp_path):
+    table, state = StateTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
     for batch, changes in enumerate([{1: 0, 2: 0, None: 0}, {1: 1}, {None: 2, 1: 2}, {3: 3}, {2: 4}]):
-        table.write(batch, small_table(spark, changes.items(), table.schema))
-        states.append(states[-1] | changes)
-    table.write(4, small_table(spark, [(2, 4)], table.schema))
-    assert (tmp_path / "snapshot-3").exists()
-    assert [sorted(table.read(before).collect(), key=str) for before in range(6)] == [
-        sorted(small_table(spark, state.items(), table.schema).collect(), key=str) for state in states
-    ]
+        for _ in range(1 + (batch >= 3)):
+            table.write(batch, small_table(spark, changes.items(), table.schema))
+        assert dict(table.read(before=batch).collect()) == state
+        state |= changes
+        assert dict(table.read().collect()) == state
+    wanted = small_table(spark, [(None,), (2,), (9,)], "key int")
+    assert dict(table.matching(wanted, ["key"], before=5).collect()) == {None: 2, 2: 4}
+
+
+def test_key_ranges_reach_the_scan_and_leave_out_the_gaps(spark):
+    wanted = small_table(spark, [(5,), (7,), (90_000,)], "id bigint")
+    found = storage.materialize(spark.range(100_000)).where(within_ranges_of(wanted, "id"))
+    assert sorted(row.id for row in found.collect()) == [5, 6, 7, 90_000]
+    assert "GreaterThanOrEqual(id,5)" in plan_of(found)
 
 
 def test_a_batch_that_failed_half_way_does_not_count(spark, tmp_path):
@@ -100,18 +120,40 @@ def test_replacing_one_model_leaves_the_others(spark, tmp_path):
     assert content_of(store.read(["b"])) == [("b", "train", 7, [0.4])]
 
 
-def test_an_upsert_that_stopped_while_replacing_folders_loses_no_row(spark, tmp_path, monkeypatch):
+def test_a_rewritten_model_keeps_nothing_of_its_other_splits(spark, tmp_path):
     store = PredictionStore(spark, str(tmp_path))
-    store.write(predictions_of(spark, ("a", "train", 1, [0.1]), ("a", "train", 2, [0.2]), ("b", "test", 1, [0.3])))
-    updates = predictions_of(spark, ("a", "test", 2, [0.8]), ("a", "test", 3, [0.9]))
+    for split, models in (("test", "ab"), ("train", "a")):
+        log = [(0, 1, model, split, None, [0.5] * 12) for model in models]
+        store_predictions(small_table(spark, log, SCHEMAS["stored_predictions"]), store)
+    assert [row[:3] for row in content_of(store.read())] == [("a", "train", 1), ("b", "test", 1)]
 
-    def lose_the_folder_and_stop(self, rows):
-        self.replace_model("a", predictions_of(spark))
+
+def stop_an_upsert(store, updates, monkeypatch):
+    def lose_the_folder_and_stop(self, pending):
+        storage.save_table(pending.limit(0), f"{self.model_folder('a')}/split_key=train")
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PredictionStore, "write", lose_the_folder_and_stop)
+        patch.setattr(PredictionStore, "_apply", lose_the_folder_and_stop)
         store.upsert(updates)
+
+
+@pytest.mark.parametrize("rewrite", [PredictionStore.write, lambda store, rows: store.replace_model("a", rows)])
+def test_a_stopped_upsert_never_undoes_a_later_write(spark, tmp_path, monkeypatch, rewrite):
+    store = PredictionStore(spark, str(tmp_path))
+    store.write(predictions_of(spark, ("a", "train", 1, [0.1])))
+    stop_an_upsert(store, predictions_of(spark, ("a", "train", 1, [0.2])), monkeypatch)
+    rewrite(store, predictions_of(spark, ("a", "train", 1, [0.3]), ("a", "train", 2, [0.4])))
+    store.upsert(predictions_of(spark, ("b", "test", 1, [0.5])))
+    assert content_of(store.read()) == [("a", "train", 1, [0.3]), ("a", "train", 2, [0.4]), ("b", "test", 1, [0.5])]
+
+
+def test_an_upsert_that_stopped_while_replacing_folders_loses_no_row(spark, tmp_path, monkeypatch):
+    store = PredictionStore(spark, str(tmp_path))
+    store.write(predictions_of(spark, ("a", "train", 1, [0.1]), ("a", "train", 2, [0.2]), ("b", "test", 1, [0.3])))
+    updates = predictions_of(spark, ("a", "test", 2, [0.8]), ("a", "test", 3, [0.9]))
+
+    stop_an_upsert(store, updates, monkeypatch)
     store.upsert(updates)
     assert content_of(store.read()) == [
         ("a", "test", 3, [0.9]),
@@ -146,7 +188,7 @@ def test_event_deliveries_count_once_and_release_waiting_rows(spark, tmp_path, m
     write = AppendTable.write
 
     def stop_before_the_commit(self, batch, rows):
-        if self.folder.endswith("files"):
+        if self.folder.endswith("lines"):
             raise Stop
         return write(self, batch, rows)
 
@@ -161,3 +203,14 @@ def test_event_deliveries_count_once_and_release_waiting_rows(spark, tmp_path, m
     counts.merge(lines_of(spark, **first, events_2="event_id,device_id 3,30 2,99"), events)
     assert sorted(counts.read().collect()) == [(10, 7, 3, 2), (20, 7, 1, 1), (30, 8, 1, 1)]
     assert counts.waiting().collect() == [(4, 7, 1)]
+
+
+def test_lines_that_arrive_later_under_a_known_file_name_are_taken(spark, tmp_path):
+    events = small_table(spark, [(1, 10)], "event_id bigint, device_id bigint")
+    counts = AppCountTable(spark, str(tmp_path))
+    counts.start_from(small_table(spark, [], "event_id bigint, app_id bigint"), events)
+    lines = lines_of(spark, app_events_1="app_id,event_id 7,1 7,1 x,1 8,1")
+    for arrived in ("row_pos <= 1", "row_pos IN (2, 3)", "true"):
+        counts.merge(lines.where(arrived), events)
+    assert sorted(counts.read().collect()) == [(10, 7, 2, 2), (10, 8, 1, 1)]
+    assert [row.line for row in spark.read.parquet(f"{tmp_path}/rejected/batch-*").collect()] == ["x,1"]

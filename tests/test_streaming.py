@@ -1,5 +1,7 @@
 """Each job is fed shuffled pieces of its tables, and is stopped and resumed in between."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +14,9 @@ from cohortcast.learners import Examples, ExtraTrees
 from cohortcast.operators.skew import thin_copies
 from cohortcast.plans.predictions import one_column_per_class
 from cohortcast.queries import streams
-from cohortcast.sources.batch_tables import AppendTable
+from cohortcast.sources.state_table import StateTable
 from cohortcast.sources.tables import ParquetTables
+from cohortcast.streaming.devices import join_event_streams
 from cohortcast.streaming.predictions import score_devices
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import as_table, read_table
@@ -49,7 +52,7 @@ def test_a_resumed_job_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_pa
     def run():
         return job(*map(inbox.stream, streamed), *(tables[table] for table in static), str(tmp_path / "job")).finish()
 
-    write = AppendTable.write
+    write = StateTable.write
 
     def stop_after_the_last_write(self, batch, rows):
         stored = write(self, batch, rows)
@@ -60,7 +63,7 @@ def test_a_resumed_job_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_pa
     run()
     deliver_half(1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the batch was committed"):
-        patch.setattr(AppendTable, "write", stop_after_the_last_write)
+        patch.setattr(StateTable, "write", stop_after_the_last_write)
         run()
     result = run()
     assert_same_rows(
@@ -68,6 +71,25 @@ def test_a_resumed_job_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_pa
     )
 
 
+def test_many_batches_leave_few_state_folders_and_no_released_row(spark, tmp_path):
+    inbox, n_batches = ParquetTables(spark, str(tmp_path / "inbox")), 8
+    for batch in range(n_batches):
+        # One app row comes a batch before its event, one a batch after it, and the event of the third never comes.
+        rows = [(3 * batch + place, event, 7, 1) for place, event in enumerate([batch + 1, batch - 1, 99])]
+        deliver(inbox, "app_events", batch, as_table("app_events", rows))
+        deliver(inbox, "device_events", batch, as_table("device_events", [(batch, 10 * batch, None, 0.0, 0.0)]))
+        for file in tmp_path.glob(f"inbox/*/{batch}.parquet"):
+            os.utime(file, (time.time(), time.time() - 100 + batch))
+    arriving = (inbox.stream(name, max_files_per_batch=1) for name in ("app_events", "device_events"))
+    matched = join_event_streams(*arriving, str(tmp_path / "job")).finish().collect()
+    expected = sorted([*range(1, n_batches), *range(n_batches - 1)])
+    assert sorted((row.event_id, row.device_id) for row in matched) == [(event, 10 * event) for event in expected]
+    for table in ("events", "early"):
+        assert sorted(folder.name for folder in (tmp_path / "job" / table).iterdir()) == [f"level-{k}" for k in range(4)]
+    waiting = spark.read.parquet(f"{tmp_path}/job/early/level-3").collect()
+    assert sorted(row.event_id for row in waiting) == [-1, n_batches] + [99] * n_batches
+
+
 def test_resumed_scoring_appends_each_device_once(spark, tmp_path):
     features = spark.range(40).selectExpr(
         "'test' AS split", "id AS device_id", "id % 7 AS size", "if(id % 7 < 3, 'a', 'b') AS target", "0 AS fold"
