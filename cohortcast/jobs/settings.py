@@ -24,9 +24,7 @@ class Settings:
     extra_trees: Learner = ExtraTrees(n_trees=600, depth=7, feature_share=0.5)
     random_forest: Learner = RandomForest(n_trees=600, depth=7, feature_share=0.4)
 
-    stack_boosted: Learner = BoostedTrees(
-        depth=7, rate=0.01, min_split_gain=0.1, max_rounds=100_000, patience=50, max_bins=64
-    )
+    stack_boosted: Learner = BoostedTrees(depth=7, rate=0.01, min_split_gain=0.1, max_rounds=100_000, patience=50)
     stack_net: Learner = NeuralNet(hidden_layers=(1200, 1000), batch_size=34, max_epochs=20, n_bags=1)
 
     def changed(self, name: str, value: Any) -> Settings:
@@ -45,17 +43,17 @@ def _changed(settings: Any, path: list[str], value: Any) -> Any:
 FULL = Settings()
 
 _FEW_ROUNDS = {"depth": 2, "rate": 0.8, "max_rounds": 6}
-_SMALL_NET = {"hidden_layers": (64, 32), "rate": 0.01, "batch_size": 256, "max_epochs": 5}
+_SMALL_NET = {"hidden_layers": (64, 256), "max_epochs": 5}
 
 # The same models on all rows, with a budget that takes seconds rather than hours: for trials and regression runs.
 QUICK = Settings(
     boosted_activity=replace(FULL.boosted_activity, **_FEW_ROUNDS),
     boosted_handset=replace(FULL.boosted_handset, rate=0.6, max_rounds=10),
     net_activity=replace(FULL.net_activity, **_SMALL_NET, n_bags=2),
-    net_handset=replace(FULL.net_handset, **_SMALL_NET, n_bags=2),
+    net_handset=replace(FULL.net_handset, **_SMALL_NET, batch_size=64, n_bags=2),
     extra_trees=replace(FULL.extra_trees, n_trees=20),
-    random_forest=replace(FULL.random_forest, n_trees=20, max_bins=32),
-    stack_boosted=replace(FULL.stack_boosted, **_FEW_ROUNDS, max_bins=32),
+    random_forest=replace(FULL.random_forest, n_trees=20),
+    stack_boosted=replace(FULL.stack_boosted, **_FEW_ROUNDS),
     stack_net=replace(FULL.stack_net, **_SMALL_NET),
 )
 

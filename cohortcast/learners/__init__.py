@@ -1,6 +1,6 @@
 """Probabilistic classifiers that train on partitioned tables.
 
-Rows stay on the executors. Only sums, chosen splits and model parameters are ever collected.
+Rows stay on the executors. Only sums and chosen splits are ever collected, and a net's weights are a table.
 
 The MLlib learners are imported from ``cohortcast.learners.mllib``, so that Python workers need not load MLlib.
 """

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import io
 from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import storage
-from cohortcast.learners.arrays import to_lists
+from cohortcast.learners.arrays import to_lists, to_matrix
 from cohortcast.learners.base import NO_FOLD, Model
 from cohortcast.session import ship_library
 
 Arrays = dict[str, np.ndarray]
 
+# Fits are broadcast together up to this size. A single fit may exceed it, and is bounded by its learner's settings.
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class ArrayModel(Model):
-    """All fits are broadcast together, so out-of-fold scoring and fold averaging need one scan and no shuffle."""
+    """The fits are broadcast, so scoring needs no shuffle. Those that are too large together take turns."""
 
     fits: Sequence[Arrays]
 
@@ -36,23 +40,22 @@ class ArrayModel(Model):
 
     def _predict(self, rows: DataFrame, fold: Column, output: str) -> DataFrame:
         ship_library(rows.sparkSession)
-        shared = rows.sparkSession.sparkContext.broadcast(self)
-
-        @F.arrow_udf("array<double>")
-        def class_probabilities(inputs: pa.Array, folds: pa.Array) -> pa.Array:
-            return to_lists(shared.value._mean_score(inputs, folds.to_numpy()).T)
-
-        return rows.withColumn(output, class_probabilities(self._inputs(rows), fold))
-
-    def _mean_score(self, inputs: pa.Array, folds: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(inputs), len(self.classes)))
-        n_fits = np.zeros(len(inputs))
-        for fit, held_out in zip(self.fits, self.held_out):
-            scored = (folds == held_out) | (folds == NO_FOLD)
-            if scored.any():
-                total[scored] += self._score(fit, inputs.filter(scored))
-                n_fits += scored
-        return total / n_fits[:, None]
+        largest = max(sum(array.nbytes for array in fit.values()) for fit in self.fits)
+        fits_per_turn = max(1, MAX_BROADCAST_BYTES // largest)
+        so_far, stored = F.array_repeat(F.lit(0.0), len(self.classes)), None
+        for first in range(0, len(self.fits), fits_per_turn):
+            turn = slice(first, first + fits_per_turn)
+            part = replace(self, fits=self.fits[turn], held_out=self.held_out[turn], curve=())
+            shared = rows.sparkSession.sparkContext.broadcast(part)
+            rows = rows.withColumn(output, _adding_scores(shared, self.held_out)(self._inputs(rows), fold, so_far))
+            so_far = F.col(output)
+            if turn.stop < len(self.fits) and not rows.isStreaming:
+                earlier, stored = stored, storage.ScratchTable(rows, "scores")
+                rows = stored.rows
+                shared.destroy()
+                if earlier:
+                    earlier.drop()
+        return rows
 
     def _save_fits(self, spark: SparkSession, path: str) -> None:
         for number, fit in enumerate(self.fits):
@@ -64,3 +67,19 @@ class ArrayModel(Model):
     def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> list[Arrays]:
         contents = (storage.read_bytes(spark, f"{path}/fit-{number}.npz") for number in range(n_fits))
         return [dict(np.load(io.BytesIO(content))) for content in contents]
+
+
+def _adding_scores(shared: Broadcast[ArrayModel], all_held_out: Sequence[int]) -> Callable[..., Column]:
+    """A function that adds what the shared fits contribute to the mean over all fits that score a row."""
+
+    @F.arrow_udf("array<double>")
+    def class_probabilities(inputs: pa.Array, folds: pa.Array, so_far: pa.Array) -> pa.Array:
+        model, folds, total = shared.value, folds.to_numpy(), to_matrix(so_far).T.copy()
+        for fit, held_out in zip(model.fits, model.held_out):
+            scored = (folds == held_out) | (folds == NO_FOLD)
+            if scored.any():
+                n_fits = np.where(folds[scored] == NO_FOLD, len(all_held_out), list(all_held_out).count(held_out))
+                total[scored] += model._score(fit, inputs.filter(scored)) / n_fits[:, None]
+        return to_lists(total.T)
+
+    return class_probabilities

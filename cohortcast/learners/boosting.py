@@ -8,29 +8,36 @@ A tree on a single feature needs just one job, because its root's histogram alre
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.learners.array_model import ArrayModel, Arrays
 from cohortcast.learners.arrays import columns_of, softmax, to_lists, to_matrix
 from cohortcast.learners.base import KEEP_ALL, Examples, Learner
+from cohortcast.learners.binning import binned, find_cuts
 from cohortcast.learners.passes import Key, Summaries, TrainingTable, task_count
 from cohortcast.learners.stopping import Progress, score_sums
 from cohortcast.learners.trees import Trees, merge_copies, spread_evenly, tree_inputs
 from cohortcast.session import ship_library
 from cohortcast.storage import ScratchTable
 
-# Every pass replays the trees that the stored margins do not include yet. The margins are written anew once a task has
-# spent as much on that as writing takes. Both are counted in steps of one row down one tree level.
-STORING_STEPS_PER_TASK = 30_000_000
-STORING_STEPS_PER_MARGIN = 8
+# Every pass replays the trees that the cached margins do not include yet. The margins are cached anew once a task has
+# spent as much on that as caching takes. Both are counted in steps of one row down one tree level.
+STORING_STEPS_PER_TASK = 10_000_000
+STORING_STEPS_PER_MARGIN = 4
+# Cached margins descend from one another. They are written out this seldom, which bounds what a lost executor costs.
+ROUNDS_PER_WRITE = 32
 
+# Up to this many copies of a row are sampled by the exact binomial distribution, and more by its normal limit.
+_MAX_TABULATED_COPIES = 128
 _MIN_GAIN = 1e-6
 _SCORES = "scores"
 
@@ -98,12 +105,22 @@ class BoostedTrees(Learner):
             raise ValueError("max_bins must be from 2 to 32767.")
 
     def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> BoostedModel:
+        *_, model = self.fit_in_stages(examples, held_out, self.max_rounds)
+        return model
+
+    def fit_in_stages(
+        self, examples: Examples, held_out: Sequence[int], rounds_per_stage: int, resume: BoostedModel | None = None
+    ) -> Iterator[BoostedModel]:
+        """The model so far after every ``rounds_per_stage`` rounds, and last the finished one.
+
+        Any of them can be given as ``resume`` with the same examples and settings, and leads to the same end.
+        """
         labelled = examples.labelled()
         spark = labelled.sparkSession
         ship_library(spark)
         fitted_by_any = labelled.where(F.col("fold") != held_out[0]) if len(held_out) == 1 else labelled
-        cuts = _find_cuts(fitted_by_any, examples.features, self.max_bins)
-        weighted = merge_copies(labelled, _binned(examples.features, cuts))
+        cuts = find_cuts(fitted_by_any, examples.features, self.max_bins)
+        weighted = merge_copies(labelled, binned(examples.features, cuts))
 
         cells = weighted.groupBy("fold", "class_code").agg(F.sum("weight"), F.count("*")).collect()
         n_rows = sum(cell[3] for cell in cells)
@@ -111,18 +128,25 @@ class BoostedTrees(Learner):
             _Fit(Progress(examples.name, fold, self.patience), _log_class_shares(cells, fold, len(examples.classes)))
             for fold in held_out
         ]
+        for fit, saved in zip(fits, resume.fits, strict=True) if resume else ():
+            rounds = map(Trees, saved["feature"], saved["threshold"], saved["leaf"])
+            fit.rounds = [_with_bins(trees, cuts) for trees in rounds]
+            fit.progress.restore([point for point in resume.curve if point.fold == fit.progress.fold], len(fit.rounds))
+
+        def model() -> BoostedModel:
+            packed = []
+            for fit in fits:
+                n_rounds = fit.progress.best_step + 1 if self.patience else len(fit.rounds)
+                packed.append(BoostedModel.pack(fit.start, [_with_cut_values(trees, cuts) for trees in fit.rounds], n_rounds))
+            curve = [point for fit in fits for point in fit.progress.curve]
+            return BoostedModel(examples.features, examples.classes, tuple(held_out), packed, curve=curve)
 
         n_tasks = task_count(spark, n_rows)
         with TrainingTable(spread_evenly(weighted, n_tasks), n_tasks) as table:
-            _Booster(self, table, fits, cuts, n_rows / n_tasks).run()
-
-        packed = []
-        for fit in fits:
-            n_rounds = fit.progress.best_step + 1 if self.patience else len(fit.rounds)
-            rounds = [_with_cut_values(trees, cuts) for trees in fit.rounds]
-            packed.append(BoostedModel.pack(fit.start, rounds, n_rounds))
-        curve = [point for fit in fits for point in fit.progress.curve]
-        return BoostedModel(examples.features, examples.classes, tuple(held_out), packed, curve=curve)
+            for n_grown in _Booster(self, table, fits, cuts, n_rows / n_tasks).run():
+                if n_grown % rounds_per_stage == 0 and n_grown < self.max_rounds:
+                    yield model()
+        yield model()
 
 
 @dataclass
@@ -173,15 +197,17 @@ class _Booster:
         self.n_features, self.n_bins = cuts.shape
         self.n_columns = max(1, int(settings.feature_share * self.n_features))
         self.margins_per_task = rows_per_task * len(fits) * len(fits[0].start)
-        self.stored_rounds = 0
-        self.stored_margins: ScratchTable | None = None
+        self.stored_rounds = self.written_rounds = 0
+        self.written: ScratchTable | None = None
 
-    def run(self) -> None:
-        """The first pass of a round also scores the round before it, so scoring needs no pass of its own."""
+    def run(self) -> Iterator[int]:
+        """Yield the number of rounds after each. The first pass of a round also scores the round before it."""
         settings = self.settings
         n_passes = settings.depth if self.n_columns > 1 else 1
         replayed_steps = 0
-        for number in range(settings.max_rounds):
+        for number in range(max(len(fit.rounds) for fit in self.fits), settings.max_rounds):
+            if all(fit.progress.stalled for fit in self.fits):
+                break
             replayed_steps += n_passes * (number - self.stored_rounds) * settings.depth * self.margins_per_task
             if replayed_steps > STORING_STEPS_PER_TASK + STORING_STEPS_PER_MARGIN * self.margins_per_task:
                 self._store_margins(number)
@@ -190,11 +216,12 @@ class _Booster:
             for level in range(n_passes):
                 self._pass(work, level, with_scores=level == 0 and number > 0)
                 work = {slot: item for slot, item in work.items() if not self.fits[slot].progress.stalled}
-                if not work:
-                    return
             for slot, item in work.items():
                 self.fits[slot].rounds.append(item.growing)
+            yield number + 1
         self._pass(self._plan(settings.max_rounds), None, with_scores=True)
+        if self.written:
+            self.written.drop()
 
     def _plan(self, number: int) -> dict[int, _Work]:
         """Draw the features and the row sample of each new tree of the fits that are still running."""
@@ -214,6 +241,8 @@ class _Booster:
         return work
 
     def _pass(self, work: dict[int, _Work], level: int | None, with_scores: bool) -> None:
+        if not work:
+            return
         state = _Pass(self.settings, self.n_bins, work, level, with_scores)
         for (slot, tree, *_), result in self.table.reduce(state, _summarise, np.add, _decide).items():
             if tree == _SCORES:
@@ -227,7 +256,7 @@ class _Booster:
                     trees.leaf[tree, 2 * split.node:2 * split.node + 2] = split.leaves
 
     def _store_margins(self, n_rounds: int) -> None:
-        """Write the table again with every row's current margins, and drop the copy that this one replaces."""
+        """Cache the table with every row's current margins. Now and then write it too, and drop the copy before."""
         work = self._plan(n_rounds)
         shape = len(self.fits), len(self.fits[0].start)
         schema = self.table.rows.withColumn("margins", F.lit(None).cast("array<float>")).schema
@@ -240,43 +269,14 @@ class _Booster:
                 kept = batch.select([name for name in batch.schema.names if name != "margins"])
                 yield kept.append_column("margins", to_lists(margins.reshape(-1, len(batch))))
 
-        stored = ScratchTable(self.table.rows.mapInArrow(with_margins, schema), "margins")
-        self.table.replace(stored.rows)
-        if self.stored_margins:
-            self.stored_margins.drop()
-        self.stored_margins, self.stored_rounds = stored, n_rounds
-
-
-def _find_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> np.ndarray:
-    """One line of ascending cut values per feature, filled up with infinity. Bin ``b`` ends at cut ``b``.
-
-    A quantile sketch would depend on row order. Here values are counted exactly on a logarithmic grid, which has a
-    bounded number of cells, and a bin ends with each cell in which the running count passes a quantile.
-    """
-    values = rows.select(F.posexplode(tree_inputs(features)).alias("feature", "value"))
-    cell = F.expr(f"rint(signum(value) * log1p(abs(value) * 1e6) * {4 * max_bins})").alias("cell")
-    cells = values.groupBy("feature", cell).agg(F.count("*").alias("n_rows"), F.max("value").alias("cut"))
-    by_feature = Window.partitionBy("feature")
-    running = cells.withColumns(
-        {"through": F.sum("n_rows").over(by_feature.orderBy("cell")), "total": F.sum("n_rows").over(by_feature)}
-    )
-    ends = running.where(f"through * {max_bins} div total > (through - n_rows) * {max_bins} div total")
-    found = ends.where("through < total").groupBy("feature").agg(F.sort_array(F.collect_list("cut"))).collect()
-
-    cuts = np.full((len(features), 1 + max((len(line) for _, line in found), default=0)), np.inf)
-    for feature, line in found:
-        cuts[feature, :len(line)] = line
-    return cuts
-
-
-def _binned(features: Sequence[str], cuts: np.ndarray) -> Column:
-    @F.arrow_udf("array<smallint>")
-    def bins(inputs: pa.Array) -> pa.Array:
-        return to_lists(
-            np.array([edges.searchsorted(values) for edges, values in zip(cuts, to_matrix(inputs))], np.int16)
-        )
-
-    return bins(tree_inputs(features))
+        rows, self.stored_rounds = self.table.rows.mapInArrow(with_margins, schema), n_rounds
+        if self.written and n_rounds - self.written_rounds < ROUNDS_PER_WRITE:
+            self.table.replace(rows)
+            return
+        earlier, self.written, self.written_rounds = self.written, ScratchTable(rows, "margins"), n_rounds
+        self.table.replace(self.written.rows)
+        if earlier:
+            earlier.drop()
 
 
 def _with_cut_values(trees: Trees, cuts: np.ndarray) -> Trees:
@@ -285,6 +285,12 @@ def _with_cut_values(trees: Trees, cuts: np.ndarray) -> Trees:
     return replace(trees, threshold=cuts[trees.feature, last_bin])
 
 
+def _with_bins(trees: Trees, cuts: np.ndarray) -> Trees:
+    """The inverse of :func:`_with_cut_values`."""
+    last_bin = (cuts[trees.feature] < trees.threshold[..., None]).sum(axis=-1)
+    return replace(trees, threshold=np.where(np.isfinite(trees.threshold), last_bin, np.inf))
+
+
 def _log_class_shares(cells: Sequence, held_out: int, n_classes: int) -> np.ndarray:
     counts = np.ones(n_classes)
     for fold, label, weight, _ in cells:
@@ -329,12 +335,28 @@ def _summarise(state: _Pass, batches: Iterator[pa.RecordBatch]) -> Summaries:
 
 
 def _sampled_copies(weight: np.ndarray, row_hash: np.ndarray, row_seeds: np.ndarray, share: float) -> np.ndarray:
-    """Per tree and row, how many of its copies are in the tree's sample: their share, rounded up or down at random.
+    """Per tree and row, how many of its copies are in the tree's sample, each copy being drawn on its own.
 
     The draw is a multiplicative hash of row and tree, so it is the same in every pass and in a retried task.
     """
     uniform = (row_hash.view(np.uint64) * (row_seeds[:, None] | np.uint64(1)) >> np.uint64(40)) / 2.0**24
-    return np.floor(weight * share + uniform)
+    drawn = np.floor(share + uniform)
+    few, many = (weight > 1) & (weight <= _MAX_TABULATED_COPIES), weight > _MAX_TABULATED_COPIES
+    drawn[:, few] = _binomial_table(share).searchsorted(weight[few] + uniform[:, few], "right") % (_MAX_TABULATED_COPIES + 1)
+    # Tukey's lambda distribution gives the normal quantiles to within about a percent.
+    normal = 4.91 * (uniform[:, many] ** 0.14 - (1 - uniform[:, many]) ** 0.14)
+    mean = weight[many] * share
+    drawn[:, many] = np.rint(mean + np.sqrt(mean * (1 - share)) * normal).clip(0, weight[many])
+    return drawn
+
+
+@cache
+def _binomial_table(share: float) -> np.ndarray:
+    """The cumulative distribution for each number of copies, raised by that number, end to end."""
+    copies = range(_MAX_TABULATED_COPIES + 1)
+    chances = [[math.comb(n, k) * share**k * (1 - share) ** max(n - k, 0) for k in copies] for n in copies]
+    cumulative = np.cumsum(chances, axis=1)
+    return (cumulative / cumulative[:, -1:] + np.array(copies)[:, None]).ravel()
 
 
 def _histograms(state: _Pass, item: _Work, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> Summaries:

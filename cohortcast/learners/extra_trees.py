@@ -1,6 +1,6 @@
 """Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), which MLlib lacks.
 
-All trees of all folds grow together, with two Spark jobs per level. The first finds the range of every feature in
+The trees of all folds grow in groups, with two Spark jobs per level. The first finds the range of every feature in
 every node and draws the candidate thresholds; the second counts classes on both sides of them and keeps the best.
 Nothing is binned, so thresholds are exactly uniform within a node's range.
 """
@@ -8,7 +8,7 @@ Nothing is binned, so thresholds are exactly uniform within a node's range.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,9 @@ from cohortcast.learners.base import KEEP_ALL, Examples, Learner
 from cohortcast.learners.passes import Key, Summaries, TrainingTable, task_count
 from cohortcast.learners.trees import Trees, merge_copies, spread_evenly, tree_inputs
 
+# This many trees, over all folds, grow together. It bounds what a task counts and what a pass broadcasts.
+TREES_PER_GROUP = 250
+
 
 @dataclass(frozen=True, eq=False)
 class ExtraTreesModel(ArrayModel):
@@ -51,23 +54,32 @@ class ExtraTrees(Learner):
         forests = {fold: Trees.unsplit(self.n_trees, self.depth, [n_classes]) for fold in held_out}
 
         with TrainingTable(spread_evenly(weighted, n_tasks), n_tasks) as table:
-            for level in range(self.depth):
-                state = _Level(self, level, forests, {})
-                state = state._replace(candidates=table.reduce(state, _feature_ranges, np.maximum, _draw_candidates))
-                nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-                for (fold, tree), split in table.reduce(state, _class_counts, np.add, _purest_split).items():
-                    forests[fold].feature[tree, nodes] = split.feature
-                    forests[fold].threshold[tree, nodes] = split.threshold
-                    if level == self.depth - 1:
-                        forests[fold].leaf[tree] = split.child_counts
+            group_size = max(1, TREES_PER_GROUP // len(held_out))
+            for first in range(0, self.n_trees, group_size):
+                self._grow(table, {fold: forest[first:first + group_size] for fold, forest in forests.items()}, first)
 
         fits = [asdict(forests[fold]) | {"leaf": _shares(forests[fold].leaf)} for fold in held_out]
         return ExtraTreesModel(examples.features, examples.classes, tuple(held_out), fits)
 
+    def _grow(self, table: TrainingTable, group: dict[int, Trees], first_tree: int) -> None:
+        """Fill in a group of trees. Tasks get their splits, but not their leaves."""
+        n_classes = next(iter(group.values())).leaf.shape[2]
+        splits = {fold: replace(trees, leaf=np.empty(len(trees))) for fold, trees in group.items()}
+        for level in range(self.depth):
+            state = _Level(self, n_classes, first_tree, level, splits, {})
+            state = state._replace(candidates=table.reduce(state, _feature_ranges, np.maximum, _draw_candidates))
+            for (fold, tree), split in table.reduce(state, _class_counts, np.add, _purest_split).items():
+                nodes = state.candidates[fold, tree].node
+                group[fold].feature[tree, 2**level - 1 + nodes] = split.feature
+                group[fold].threshold[tree, 2**level - 1 + nodes] = split.threshold
+                if level == self.depth - 1:
+                    group[fold].leaf[tree].reshape(-1, 2, n_classes)[nodes] = split.child_counts
+
 
 class _Candidates(NamedTuple):
-    """Per node of one tree's level, the features and thresholds to try."""
+    """Per occupied ``node`` of one tree's level, the features and thresholds to try."""
 
+    node: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
 
@@ -80,6 +92,8 @@ class _Split(NamedTuple):
 
 class _Level(NamedTuple):
     settings: ExtraTrees
+    n_classes: int
+    first_tree: int
     level: int
     forests: dict[int, Trees]
     candidates: dict[Key, _Candidates]
@@ -122,7 +136,7 @@ def _feature_ranges(state: _Level, batches: Iterator[pa.RecordBatch]) -> Summari
 def _draw_candidates(state: _Level, key: Key, ranges: np.ndarray) -> _Candidates:
     """Draw among the features that vary in a node. Below an unsplit node, which is a leaf, nothing is tried."""
     fold, tree = key
-    random = np.random.default_rng([state.settings.seed, fold - KEEP_ALL, tree, state.level])
+    random = np.random.default_rng([state.settings.seed, fold - KEEP_ALL, state.first_tree + tree, state.level])
     usable = ranges[1] > -ranges[0]
     if state.level:
         parents = state.forests[fold].threshold[tree, 2 ** (state.level - 1) - 1:2**state.level - 1]
@@ -131,17 +145,19 @@ def _draw_candidates(state: _Level, key: Key, ranges: np.ndarray) -> _Candidates
     threshold = np.where(usable, random.uniform(low, high), np.inf)
     n_candidates = max(1, int(state.settings.feature_share * usable.shape[1]))
     feature = (random.random(usable.shape) - usable).argsort()[:, :n_candidates]
-    return _Candidates(feature, np.take_along_axis(threshold, feature, axis=1))
+    occupied = np.flatnonzero(ranges[1, :, 0] >= -ranges[0, :, 0])
+    return _Candidates(occupied, feature[occupied], np.take_along_axis(threshold, feature, axis=1)[occupied])
 
 
 def _class_counts(state: _Level, batches: Iterator[pa.RecordBatch]) -> Summaries:
-    """Per tree, the rows by candidate, node, side and class."""
+    """Per tree, the rows by candidate, occupied node, side and class."""
     for key, rows in _route(state, batches):
-        n_classes, n_rows = state.forests[key[0]].leaf.shape[2], len(rows.node)
-        left_cell = rows.node * (2 * n_classes) + rows.label
+        n_classes, n_rows = state.n_classes, len(rows.node)
+        node = state.candidates[key].node.searchsorted(np.arange(2**state.level))[rows.node]
+        left_cell = node * (2 * n_classes) + rows.label
         counts = []
         for feature, threshold in zip(state.candidates[key].feature.T, state.candidates[key].threshold.T):
-            goes_right = rows.values.take((feature * n_rows)[rows.node] + np.arange(n_rows)) > threshold[rows.node]
+            goes_right = rows.values.take((feature * n_rows)[node] + np.arange(n_rows)) > threshold[node]
             counts.append(np.bincount(left_cell + goes_right * n_classes, rows.weight, len(feature) * 2 * n_classes))
         yield key, np.reshape(counts, (len(counts), -1, 2, n_classes))
 
@@ -156,10 +172,9 @@ def _purest_split(state: _Level, key: Key, counts: np.ndarray) -> _Split:
 
     child_counts = None
     if state.level == state.settings.depth - 1:
-        children = counts[best, node]
-        children[~is_split, 0] = children[~is_split].sum(axis=1)
-        child_counts = children.reshape(2 * len(node), -1)
-    feature, threshold = state.candidates[key]
+        child_counts = counts[best, node]
+        child_counts[~is_split, 0] = child_counts[~is_split].sum(axis=1)
+    _, feature, threshold = state.candidates[key]
     return _Split(feature[node, best], np.where(is_split, threshold[node, best], np.inf), child_counts)
 
 

@@ -1,54 +1,109 @@
 """A bagged neural net, trained by parameter averaging (McDonald, Hall and Mann, 2010).
 
-MLlib's perceptron has no dropout, batch normalisation, rectifiers or Adam. Here the rows are hashed into shards. An
-epoch is one Spark job: every shard runs shuffled mini-batches over its own rows, starting from the shared weights,
-and a shuffle averages their changes by row count. All folds and bags advance in the same job.
+MLlib's perceptron has no dropout, batch normalisation, rectifiers or Adam. Here the rows are hashed into shards, and
+the weights are a table (see ``net_tables``). In an epoch every shard runs shuffled mini-batches over its own rows,
+starting from the shared weights and Adam moments. A shuffle averages the changes to both by row count, and the result is
+the next epoch's table. Several folds and bags advance in the same job.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortcast import storage
+from cohortcast.functions import probability as P
 from cohortcast.functions.vectors import as_vector
 from cohortcast.learners import net_layers
-from cohortcast.learners.array_model import ArrayModel
-from cohortcast.learners.arrays import columns_of
-from cohortcast.learners.base import KEEP_ALL, Examples, Learner
-from cohortcast.learners.net_layers import Weights
-from cohortcast.learners.passes import MAX_ROWS_PER_TASK, Summaries, TrainingTable
+from cohortcast.learners.arrays import columns_of, to_lists
+from cohortcast.learners.base import KEEP_ALL, NO_FOLD, Examples, Learner, Model
+from cohortcast.learners.net_tables import Layout, Visit, add_up_lines, pack_shards, to_states, visit_shards
 from cohortcast.learners.stopping import Progress, score_sums
-from cohortcast.storage import materialize
+from cohortcast.operators.grouping import union_all
+from cohortcast.operators.joins import lookup
+from cohortcast.storage import ScratchTable, materialize
 
-log = logging.getLogger(__name__)
+# A shard is held in memory with a line for each column that it uses, so its vector entries are limited.
+MAX_ENTRIES_PER_SHARD = 2_000_000
+SCORING_ROWS_PER_SHARD = 50_000
 
-# A shard is held in memory for an epoch, so its stored vector entries are limited as well as its rows.
-MAX_ENTRIES_PER_SHARD = 10_000_000
+_SCORING_BATCH = 800
+_LINES_PER_DRAW = 1_024
+_LINES = pa.schema({"fit": pa.int32(), "line": pa.int32(), "shard": pa.int32(), "state": pa.binary(), "scores": pa.list_(pa.float64())})
+_LINES_DDL = "fit int, line int, shard int, state binary, scores array<double>"
+# A shard reports its scores on a line of its own, counted up from this one.
+_FIRST_SCORE_LINE = -(2**31)
 
-_SCORING_ROWS = 800
-_LINES_PER_BLOCK = 2_048
-_BYTES_PER_WEIGHT = 4
-_SCORES, _ROWS = "scores", "rows"
 
+class NetFit(NamedTuple):
+    """The lines of ``table`` whose ``fit`` is ``number``."""
 
-@dataclass(frozen=True, eq=False)
-class NetModel(ArrayModel):
-    """One fit per fold and bag."""
+    table: DataFrame
+    number: int
+    layout: Layout
 
-    def _inputs(self, rows: DataFrame) -> Column:
-        return as_vector(rows, self.features)
 
-    def _score(self, fit: Weights, inputs: pa.Array) -> np.ndarray:
-        precise = {name: array.astype(np.float64) for name, array in fit.items()}
-        return net_layers.probabilities(precise, inputs, _SCORING_ROWS)
+@dataclass(frozen=True, eq=False)
+class NetModel(Model):
+    """One fit per fold and bag. The weights are scratch tables, so save a model that must outlive the application."""
+
+    fits: Sequence[NetFit]
+
+    def weights(self) -> DataFrame:
+        """The weights of each ``line`` as ``state``, with ``fit`` counting the model's fits."""
+        parts = []
+        for table in {id(fit.table): fit.table for fit in self.fits}.values():
+            numbers = F.lit([fit.number if fit.table is table else -1 for fit in self.fits])
+            own = (F.array_position(numbers, F.col("fit")) - 1).cast("int").alias("fit")
+            parts.append(table.select(own, "line", F.substring("state", 1, 4 * self._layout.sizes[0]).alias("state")))
+        return union_all(parts).where(f"fit >= 0 AND line >= {-self._layout.n_later_lines}")
+
+    @property
+    def _layout(self) -> Layout:
+        return self.fits[0].layout
+
+    def _predict(self, rows: DataFrame, fold: Column, output: str) -> DataFrame:
+        """Each distinct input is scored once per fit, and the means are joined back."""
+        inputs, layout, held_out = as_vector(rows, self.features), self._layout, self.held_out
+        key = F.xxhash64(inputs, fold).alias("row_hash"), F.xxhash64(fold, inputs, fold).alias("second_hash")
+        distinct = rows.select(*key, inputs.alias("inputs"), fold.alias("fold")).distinct()
+        distinct = ScratchTable(distinct, "inputs")
+        n_rows, n_entries = distinct.rows.selectExpr("count(*)", "coalesce(sum(size(inputs.indices)), 0)").first()
+        n_shards = _shard_count(n_rows, n_entries, SCORING_ROWS_PER_SHARD)
+
+        def score(visit: Visit) -> pa.Table:
+            scored = visit.rows.filter(np.isin(visit.rows["fold"], [held_out[visit.fit], NO_FOLD]))
+            weights = layout.view(visit.state[0].astype(np.float64))
+            probability = to_lists(net_layers.probabilities(weights, scored["inputs"], _SCORING_BATCH).T)
+            return pa.table(scored.select(["row_hash", "second_hash"]).append_column("probability", probability))
+
+        fits, schema = list(range(len(self.fits))), "row_hash bigint, second_hash bigint, probability array<double>"
+        scores = visit_shards(pack_shards(distinct.rows, n_shards), n_shards, self.weights(), fits, layout, score, schema)
+        means = scores.groupBy("row_hash", "second_hash").agg(P.mean("probability", len(self.classes)).alias("mean"))
+        means = materialize(means, "scores")
+        distinct.drop()
+        found = lookup(rows.select(F.struct("*").alias("row"), *key), means, ["row_hash", "second_hash"])
+        return found.select(F.col("row").withField(output, F.col("mean")).alias("row")).select("row.*")
+
+    def _save_fits(self, spark: SparkSession, path: str) -> None:
+        storage.save_table(self.weights(), f"{path}/weights")
+        storage.write_json(spark, f"{path}/layout.json", self._layout.sizes)
+
+    @classmethod
+    def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> list[NetFit]:
+        table, layout = spark.read.parquet(f"{path}/weights"), Layout(tuple(storage.read_json(spark, f"{path}/layout.json")))
+        gapless = F.expr(f"min(line) = {-layout.n_later_lines} AND max(line) - min(line) + 1 = count(*)")
+        extents = table.groupBy("fit").agg(F.when(gapless, F.count("*"))).collect()
+        if len(extents) != n_fits or {n_lines for _, n_lines in extents} != {extents[0][1] or 0}:
+            raise ValueError(f"Some weights are missing from {path}.")
+        return [NetFit(table, number, layout) for number in range(n_fits)]
 
 
 @dataclass(frozen=True)
@@ -56,11 +111,11 @@ class NeuralNet(Learner):
     """``n_bags`` fresh fits per fold on the same rows, whose predictions are averaged.
 
     A fit ends ``patience`` epochs after its lowest held-out loss. It keeps its last weights, or those of that best
-    epoch if ``keep_best``. Adam's moments are local to a shard and start anew in each epoch.
+    epoch if ``keep_best``.
 
-    The first layer grows with the width of the input, so ``max_weight_bytes`` bounds what one epoch broadcasts. Fits
-    that do not fit in it together are trained in turns. If even one does not, input columns share lines of the first
-    layer, as in feature hashing.
+    ``steps_per_average`` is about the most Adam steps that a shard takes before the shards are averaged, which happens
+    once per epoch. It sets their size, and there are always at least two. More steps learn more per epoch from a large
+    table, and fewer spread it over more tasks. ``fits_per_turn`` only limits how much one epoch shuffles.
     """
 
     hidden_layers: tuple[int, int] = (1200, 1000)
@@ -72,152 +127,133 @@ class NeuralNet(Learner):
     keep_best: bool = False
     n_bags: int = 20
     seed: int = 1991
-    max_weight_bytes: int = 256 << 20
+    steps_per_average: int = 500
+    fits_per_turn: int = 10
 
     def __post_init__(self) -> None:
-        if min(self.max_epochs, self.n_bags, self.batch_size) < 1 or (self.patience is not None and self.patience < 1):
-            raise ValueError("max_epochs, n_bags, batch_size and patience must be at least 1.")
+        counts = self.max_epochs, self.n_bags, self.batch_size, self.steps_per_average, self.fits_per_turn
+        if min(*counts, 1 if self.patience is None else self.patience) < 1:
+            raise ValueError("The numbers of epochs, bags, rows, steps and fits, and the patience, must be at least 1.")
 
     def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> NetModel:
         labelled = examples.labelled()
         inputs = as_vector(labelled, examples.features).alias("inputs")
         row_hash = F.xxhash64(*examples.key).alias("row_hash")
-        stored = materialize(labelled.select(inputs, "class_code", "fold", row_hash), "examples")
-        extent = stored.selectExpr("count(*)", "sum(size(inputs.indices))", "max(inputs.size)")
-        n_rows, n_entries, width = extent.first()
-        if not n_rows:
+        stored = ScratchTable(labelled.select(inputs, "class_code", "fold", row_hash), "examples")
+        extents = stored.rows.groupBy("fold").agg(F.count("*"), F.sum(F.size("inputs.indices")), F.max("inputs.size"))
+        folds, n_rows, n_entries, widths = np.array(extents.collect(), np.int64).reshape(-1, 4).T
+        if not len(folds):
             raise ValueError("There are no labelled rows to train on.")
+        n_shards = _shard_count(n_rows.sum(), n_entries.sum(), self.steps_per_average * self.batch_size)
+        shards = ScratchTable(pack_shards(stored.rows, n_shards), "shards")
+        stored.drop()
 
-        sizes = self._layer_sizes(width, len(examples.classes))
-        fits_per_turn = max(1, self.max_weight_bytes // _weight_bytes(sizes))
-        bags = range(self.n_bags)
-        fits = [_Fit(Progress(examples.name, fold, self.patience, bag)) for fold in held_out for bag in bags]
-
-        # With fewer shards than cores, each shard is copied into several lanes that divide the fits among them.
-        n_shards = _shard_count(n_rows, n_entries)
-        n_lanes = max(1, min(len(fits), fits_per_turn, stored.sparkSession.sparkContext.defaultParallelism // n_shards))
-        copies = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-        task = F.expr(f"int(pmod(row_hash, {n_shards}) * {n_lanes} + lane)")
-        sharded = copies.repartitionById(n_shards * n_lanes, task).sortWithinPartitions("row_hash")
-
-        with TrainingTable(sharded, n_shards * n_lanes) as table:
-            for first in range(0, len(fits), fits_per_turn):
-                self._train(table, fits[first:first + fits_per_turn], sizes, n_lanes)
-
-        folds = tuple(fit.progress.fold for fit in fits)
-        curve = [point for fit in fits for point in fit.progress.curve]
-        return NetModel(examples.features, examples.classes, folds, [fit.kept for fit in fits], curve=curve)
-
-    def _layer_sizes(self, width: int, n_classes: int) -> list[int]:
-        later_layers = [*self.hidden_layers, n_classes]
-        room = (self.max_weight_bytes - _weight_bytes(later_layers)) // (_BYTES_PER_WEIGHT * later_layers[0])
-        if room < 1:
-            raise ValueError("The hidden layers alone exceed max_weight_bytes.")
-        if width > room:
-            log.warning("%d input columns will share %d first-layer lines; see max_weight_bytes.", width, room)
-        return [max(1, min(width, room)), *later_layers]
-
-    def _train(self, table: TrainingTable, fits: list[_Fit], sizes: list[int], n_lanes: int) -> None:
-        """The job of an epoch also scores the weights it starts from, so scoring needs no job of its own."""
-        running = {}
-        for slot, fit in enumerate(fits):
-            seed = [self.seed, fit.progress.fold - KEEP_ALL, fit.progress.bag]
-            weights = net_layers.initial_weights(sizes, np.random.default_rng(seed))
-            running[slot] = _Work(fit.progress.fold, seed, weights)
-
-        for epoch in range(self.max_epochs + 1):
-            totals = table.reduce(_Epoch(self, epoch, n_lanes, running), _run_shard, np.add)
-            for slot, work in list(running.items()):
-                fit = fits[slot]
-                if epoch and (fit.progress.record(totals[slot, _SCORES]) or not self.keep_best):
-                    fit.kept = work.weights
-                if fit.progress.stalled:
-                    del running[slot]
-                elif (slot, _ROWS) in totals:
-                    running[slot] = work._replace(weights=_moved_by_mean_change(work.weights, slot, totals))
-            if not running:
-                break
+        plans = [_Plan(fold, bag, int(n_rows[folds != fold].sum())) for fold in held_out for bag in range(self.n_bags)]
+        training = _Training(self, Layout((*self.hidden_layers, len(examples.classes))), int(widths.max()), n_shards, plans)
+        progress = [Progress(examples.name, plan.fold, self.patience, plan.bag) for plan in plans]
+        fits = []
+        for first in range(0, len(plans), self.fits_per_turn):
+            fits += training.run(shards.rows, dict(enumerate(progress[first : first + self.fits_per_turn], first)))
+        shards.drop()
+        curve = [point for own in progress for point in own.curve]
+        return NetModel(examples.features, examples.classes, tuple(plan.fold for plan in plans), fits, curve=curve)
 
 
-@dataclass
-class _Fit:
-    progress: Progress
-    kept: Weights | None = None
+def _shard_count(n_rows: int, n_entries: int, rows_per_shard: int) -> int:
+    """The count ignores the size of the cluster, and therefore the model does too."""
+    return max(2, math.ceil(n_rows / rows_per_shard), math.ceil(n_entries / MAX_ENTRIES_PER_SHARD))
 
 
-class _Work(NamedTuple):
+class _Plan(NamedTuple):
     fold: int
-    seed: list[int]
-    weights: Weights
+    bag: int
+    n_fitted: int
 
 
-class _Epoch(NamedTuple):
-    settings: NeuralNet
-    number: int
-    n_lanes: int
-    work: dict[int, _Work]
+@dataclass(frozen=True)
+class _Training:
+    """The epochs of some fits. It holds no weights, so tasks get all of it."""
 
+    settings: NeuralNet
+    layout: Layout
+    width: int
+    n_shards: int
+    plans: Sequence[_Plan]
+
+    def run(self, shards: DataFrame, progress: dict[int, Progress]) -> list[NetFit]:
+        """The job of an epoch also scores the weights it starts from, so only the last scoring needs its own."""
+        running, kept = list(progress), {}
+        lines, current, tables = self._initial_lines(shards.sparkSession, running), None, []
+        for epoch in range(self.settings.max_epochs + 1):
+            changes = visit_shards(
+                shards, self.n_shards, lines, running, self.layout, lambda visit: self._visit(visit, epoch), _LINES_DDL
+            )
+            scored = current
+            if epoch < self.settings.max_epochs:
+                own = lines.where(F.col("fit").isin(running) & F.isnull("scores")).withColumn("shard", F.lit(self.n_shards))
+                tables.append(current := ScratchTable(add_up_lines(changes.unionByName(own), self.n_shards), "weights"))
+                changes = lines = current.rows
+            for number, sums in _summed_scores(changes) if epoch else ():
+                if progress[number].record(sums) or not self.settings.keep_best:
+                    kept[number] = scored
+            for table in [table for table in tables if table is not current and table not in kept.values()]:
+                table.drop()
+                tables.remove(table)
+            running = [number for number in running if not progress[number].stalled]
+            if not running:
+                break
+        return [NetFit(kept[number].rows, number, self.layout) for number in progress]
+
+    def _random(self, fit: int, *purpose: int) -> np.random.Generator:
+        return np.random.default_rng([self.settings.seed, self.plans[fit].fold - KEEP_ALL, self.plans[fit].bag, *purpose])
+
+    def _initial_lines(self, spark: SparkSession, fits: list[int]) -> DataFrame:
+        """He-normal weights and zero moments. Draw 0 of a fit makes its later layers, and the others its first."""
+        n_draws, n_later, n_units = 1 + math.ceil(self.width / _LINES_PER_DRAW), self.layout.n_later_lines, self.layout.sizes[0]
+
+        def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slot, number in (divmod(task, n_draws) for batch in batches for task in batch["id"].to_pylist()):
+                first = (number - 1) * _LINES_PER_DRAW if number else -n_later
+                lines = np.arange(first, min(number * _LINES_PER_DRAW, self.width))
+                state, random = np.zeros((3, len(lines), n_units), np.float32), self._random(fits[slot], 0, number)
+                if number:
+                    state[0] = net_layers.he_normal(self.width, state[0].shape, random)
+                else:
+                    net_layers.initialise_later_layers(self.layout.view(state[0]), random)
+                yield from _as_rows(fits[slot], 0, lines, state).to_batches()
+
+        n_tasks = max(min(len(fits), 2), len(fits) * n_draws // 16)
+        return spark.range(len(fits) * n_draws, numPartitions=n_tasks).mapInArrow(draw, _LINES_DDL)
+
+    def _visit(self, visit: Visit, epoch: int) -> pa.Table:
+        """Score the current weights on a shard, then train on it. Changes come back times the shard's share of rows."""
+        settings, plan, inputs = self.settings, self.plans[visit.fit], visit.rows["inputs"]
+        label, fold = columns_of(visit.rows, "class_code", "fold")
+        results = [_LINES.empty_table()]
+        if epoch > 0:
+            probability = net_layers.probabilities(self.layout.view(visit.state[0]), inputs, _SCORING_BATCH)
+            sums = score_sums(probability, label, np.ones(len(label)), fold == plan.fold)
+            results.append(_as_rows(visit.fit, visit.shard, [_FIRST_SCORE_LINE + visit.shard], visit.state[:, :1], sums.ravel()))
+
+        fitted = np.flatnonzero(fold != plan.fold)
+        if epoch < settings.max_epochs and len(fitted):
+            random, state = self._random(visit.fit, 1 + epoch, visit.shard), visit.state.copy()
+            order = random.permutation(fitted)
+            steps_so_far = epoch * math.ceil(len(fitted) / settings.batch_size)
+            optimiser = net_layers.Adam(*map(self.layout.view, state), settings.rate, steps_so_far)
+            net_layers.train(optimiser, inputs.take(order), label[order], settings.batch_size, settings.dropout, random)
+            state -= visit.state
+            results.append(_as_rows(visit.fit, visit.shard, visit.lines, state * (len(fitted) / plan.n_fitted)))
+        return pa.concat_tables(results)
 
-def _weight_bytes(sizes: Sequence[int]) -> int:
-    return _BYTES_PER_WEIGHT * sum(n_in * n_out for n_in, n_out in zip(sizes, sizes[1:]))
 
+def _as_rows(fit: int, shard: int, lines: Sequence[int], state: np.ndarray, scores: np.ndarray | None = None) -> pa.Table:
+    same = [np.full(len(lines), number) for number in (fit, shard)]
+    return pa.table([same[0], lines, same[1], to_states(state.swapaxes(0, 1)), [scores] * len(lines)], _LINES)
 
-def _shard_count(n_rows: int, n_entries: int) -> int:
-    """A power of two that grows with the square root of the rows, until shards reach their size limit.
 
-    Larger tables so get both more shards and more steps per shard. The count ignores the size of the cluster, and
-    therefore the model does too.
-    """
-    balanced = 2 ** max(1, n_rows.bit_length() // 2 - 5)
-    return max(balanced, math.ceil(n_rows / MAX_ROWS_PER_TASK), math.ceil(n_entries / MAX_ENTRIES_PER_SHARD))
-
-
-def _blocks(weights: Weights) -> Iterator[tuple[str, slice]]:
-    """Weights travel in blocks of lines, so that many tasks share the merging of a wide layer."""
-    for name, array in weights.items():
-        for start in range(0, len(array), _LINES_PER_BLOCK):
-            yield name, slice(start, start + _LINES_PER_BLOCK)
-
-
-def _moved_by_mean_change(weights: Weights, slot: int, totals: dict) -> Weights:
-    moved = {name: array.copy() for name, array in weights.items()}
-    for name, lines in _blocks(moved):
-        moved[name][lines] += totals.get((slot, name, lines.start), 0) / int(totals[slot, _ROWS])
-    return moved
-
-
-def _run_shard(epoch: _Epoch, batches: Iterator[pa.RecordBatch]) -> Summaries:
-    """Score the current weights on the shard, then train on it. Changes come back times their row count."""
-    batches = list(batches)
-    if not batches:
-        return
-    shard = pa.concat_batches(batches)
-    label, fold, row_hash, lane = columns_of(shard, "class_code", "fold", "row_hash", "lane")
-    for slot, work in list(epoch.work.items())[lane[0]::epoch.n_lanes]:
-        if epoch.number > 0:
-            probability = net_layers.probabilities(work.weights, shard["inputs"], _SCORING_ROWS)
-            yield (slot, _SCORES), score_sums(probability, label, np.ones(len(shard)), fold == work.fold)
-        fitted = np.flatnonzero(fold != work.fold)
-        if epoch.number < epoch.settings.max_epochs and len(fitted):
-            random = np.random.default_rng([*work.seed, epoch.number, int(row_hash[0]) % 2**64])
-            order = random.permutation(fitted)
-            trained = _train_once(epoch.settings, work.weights, shard["inputs"].take(order), label[order], random)
-            yield (slot, _ROWS), len(fitted)
-            for name, lines in _blocks(trained):
-                change = trained[name][lines] - work.weights[name][lines]
-                if change.any():
-                    yield (slot, name, lines.start), change * len(fitted)
-
-
-def _train_once(
-    settings: NeuralNet, start: Weights, vectors: pa.StructArray, label: np.ndarray, random: np.random.Generator
-) -> Weights:
-    """One step per mini-batch. The normalisation statistics kept for scoring weigh later batches more."""
-    weights = {name: array.copy() for name, array in start.items()}
-    optimiser = net_layers.Adam(weights, settings.rate)
-    for batch in net_layers.mini_batches(vectors, settings.batch_size, weights):
-        _, gradients, statistics = net_layers.gradients(weights, batch, label[batch.rows], settings.dropout, random)
-        optimiser.step(gradients, batch.columns)
-        for name, value in statistics.items():
-            weights[name] += (value - weights[name]) * max(4 / (optimiser.steps + 3), 0.01)
-    return weights
+def _summed_scores(lines: DataFrame) -> list[tuple[int, np.ndarray]]:
+    """The :func:`score_sums` of each fit over all shards. Decimals add up alike in any order."""
+    sums = F.array(*(F.sum(F.col("scores")[place].cast("decimal(28, 10)")) for place in range(6)))
+    totals = lines.where("scores IS NOT NULL").groupBy("fit").agg(sums).collect()
+    return [(fit, np.array(total, float).reshape(3, 2)) for fit, total in sorted(totals)]

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,23 +20,42 @@ from cohortcast.learners.arrays import softmax
 Weights = dict[str, np.ndarray]
 
 _NORMALISATION_EPSILON = 1e-3
+_COLUMNS_PER_BLOCK = 256
 
 # Adam's decay rates and denominator guard, as published by Kingma and Ba (2015).
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
 
 
+class _Block(NamedTuple):
+    """A few columns of a mini-batch, made dense over just the rows that use any of them."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
 class MiniBatch(NamedTuple):
-    """Consecutive sparse rows, made dense over just the ``columns`` that any of them uses."""
+    """Consecutive sparse rows in blocks of the ``columns`` that they use. A very wide row widens no other."""
 
     rows: slice
     columns: np.ndarray
-    values: np.ndarray
+    blocks: list[_Block]
+
+    def times(self, kernel: np.ndarray) -> np.ndarray:
+        product = np.zeros((self.rows.stop - self.rows.start, kernel.shape[1]), kernel.dtype)
+        for block in self.blocks:
+            product[block.rows] += block.values @ kernel[block.columns]
+        return product
+
+    def kernel_gradient(self, error: np.ndarray) -> np.ndarray:
+        """One line for each of ``columns``."""
+        return np.concatenate([error[:0], *(block.values.T @ error[block.rows] for block in self.blocks)])
 
 
 class _Trace(NamedTuple):
     """What the backward pass needs from one hidden layer."""
 
-    incoming: np.ndarray
+    incoming: np.ndarray | None
     linear: np.ndarray
     mean: np.ndarray
     variance: np.ndarray
@@ -42,41 +63,55 @@ class _Trace(NamedTuple):
     kept: np.ndarray | float
 
 
-def initial_weights(sizes: Sequence[int], random: np.random.Generator) -> Weights:
-    """He-normal kernels for layers of the given sizes: input, two hidden, output."""
-    weights = {"slope": np.zeros(sizes[1])}
-    for layer in (1, 2, 3):
-        weights[f"kernel{layer}"] = random.normal(0, math.sqrt(2 / sizes[layer - 1]), sizes[layer - 1:layer + 1])
-        weights[f"bias{layer}"] = np.zeros(sizes[layer])
-    for layer in (1, 2):
-        for name, start in (("scale", 1), ("shift", 0), ("mean", 0), ("variance", 1)):
-            weights[f"{name}{layer}"] = np.full(sizes[layer], start)
-    return {name: array.astype(np.float32) for name, array in weights.items()}
-
-
-def mini_batches(vectors: pa.StructArray, max_rows: int, weights: Weights) -> Iterator[MiniBatch]:
-    """Cut vectors into batches of nearly equal size. Positions beyond the first kernel's lines wrap around."""
-    indices, values = vectors.field("indices"), vectors.field("values")
-    offsets = indices.offsets.to_numpy() - indices.offsets[0].as_py()
-    indices, values = indices.flatten().to_numpy() % len(weights["kernel1"]), values.flatten().to_numpy()
-    values = values.astype(weights["kernel1"].dtype)
-    row = np.repeat(np.arange(len(vectors)), np.diff(offsets))
+def later_shapes(sizes: Sequence[int]) -> dict[str, tuple[int, ...]]:
+    """The shapes of all weights but the first kernel, for the sizes of two hidden layers and the output."""
+    first, second, n_classes = sizes
+    shapes = {"slope": (first,), "kernel2": (first, second), "kernel3": (second, n_classes), "bias3": (n_classes,)}
+    per_unit = ("bias", "scale", "shift", "mean", "variance")
+    return shapes | {f"{name}{layer}": (size,) for layer, size in ((1, first), (2, second)) for name in per_unit}
+
+
+def he_normal(n_inputs: int, shape: Sequence[int], random: np.random.Generator) -> np.ndarray:
+    return random.normal(0, math.sqrt(2 / n_inputs), shape)
+
+
+def initialise_later_layers(weights: Weights, random: np.random.Generator) -> None:
+    """Fill in those weights beyond the first kernel that do not start at zero."""
+    for name in ("kernel2", "kernel3"):
+        weights[name][:] = he_normal(len(weights[name]), weights[name].shape, random)
+    for name in ("scale1", "scale2", "variance1", "variance2"):
+        weights[name][:] = 1
+
+
+def mini_batches(vectors: pa.StructArray, max_rows: int, dtype: np.dtype) -> Iterator[MiniBatch]:
+    """Cut vectors into batches of nearly equal size."""
+    lengths = vectors.field("indices").value_lengths().to_numpy()
+    indices, values = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
+    offsets, owners = np.append(0, lengths.cumsum()), np.repeat(np.arange(len(vectors)), lengths)
     edges = np.linspace(0, len(vectors), math.ceil(len(vectors) / max_rows) + 1).round().astype(int)
-    for start, stop in zip(edges, edges[1:]):
-        entries = slice(offsets[start], offsets[stop])
-        columns, place = np.unique(indices[entries], return_inverse=True)
-        dense = np.zeros((stop - start, len(columns)), values.dtype)
-        np.add.at(dense.ravel(), (row[entries] - start) * len(columns) + place, values[entries])
-        yield MiniBatch(slice(start, stop), columns, dense)
+    for start, stop in pairwise(edges):
+        entries = offsets[start] + indices[offsets[start] : offsets[stop]].argsort(kind="stable")
+        is_new = np.diff(indices[entries], prepend=-1) > 0
+        columns, places = indices[entries[is_new]], is_new.cumsum() - 1
+        blocks = []
+        for first in range(0, len(columns), _COLUMNS_PER_BLOCK):
+            own = slice(*places.searchsorted([first, first + _COLUMNS_PER_BLOCK]))
+            own_columns, own_rows = columns[first : first + _COLUMNS_PER_BLOCK], owners[entries[own]] - start
+            rows = np.flatnonzero(np.bincount(own_rows))
+            dense = np.zeros((len(rows), len(own_columns)), dtype)
+            dense[rows.searchsorted(own_rows), places[own] - first] = values[entries[own]]
+            blocks.append(_Block(rows, own_columns, dense))
+        yield MiniBatch(slice(start, stop), columns, blocks)
 
 
 def _forward(
     weights: Weights, batch: MiniBatch, dropout: float = 0.0, random: np.random.Generator | None = None
 ) -> tuple[np.ndarray, np.ndarray, list[_Trace]]:
     """With ``random``, run as in training: normalise by the batch's own statistics and drop units."""
-    signal, traces = batch.values, []
-    for layer, kernel, slope in ((1, weights["kernel1"][batch.columns], weights["slope"]), (2, weights["kernel2"], 0)):
-        linear = signal @ kernel + weights[f"bias{layer}"]
+    signal, traces = None, []
+    for layer, slope in ((1, weights["slope"]), (2, 0)):
+        linear = batch.times(weights["kernel1"]) if layer == 1 else signal @ weights["kernel2"]
+        linear += weights[f"bias{layer}"]
         active = np.maximum(linear, 0) + slope * np.minimum(linear, 0)
         if random:
             mean, variance = active.mean(axis=0), active.var(axis=0)
@@ -91,7 +126,8 @@ def _forward(
 
 def probabilities(weights: Weights, vectors: pa.StructArray, max_rows: int) -> np.ndarray:
     """Class probabilities without dropout, one line per vector."""
-    return np.concatenate([_forward(weights, batch)[0] for batch in mini_batches(vectors, max_rows, weights)])
+    scored = [_forward(weights, batch)[0] for batch in mini_batches(vectors, max_rows, weights["kernel1"].dtype)]
+    return np.concatenate(scored) if scored else np.empty((0, len(weights["bias3"])))
 
 
 def gradients(
@@ -119,18 +155,21 @@ def gradients(
         else:
             error *= is_positive
         found |= {f"shift{layer}": shift, f"scale{layer}": scale}
-        found |= {f"kernel{layer}": trace.incoming.T @ error, f"bias{layer}": error.sum(axis=0)}
+        kernel = batch.kernel_gradient(error) if layer == 1 else trace.incoming.T @ error
+        found |= {f"kernel{layer}": kernel, f"bias{layer}": error.sum(axis=0)}
         statistics |= {f"mean{layer}": trace.mean, f"variance{layer}": trace.variance}
     return loss, found, statistics
 
 
+@dataclass
 class Adam:
     """Adam that visits only the first-kernel lines of a batch, so that a step does not cost more on wider input."""
 
-    def __init__(self, weights: Weights, rate: float):
-        self.weights, self.rate, self.steps = weights, rate, 0
-        self.momentum = {name: np.zeros(array.shape, array.dtype) for name, array in weights.items()}
-        self.variance = {name: np.zeros(array.shape, array.dtype) for name, array in weights.items()}
+    weights: Weights
+    momentum: Weights
+    variance: Weights
+    rate: float
+    steps: int
 
     def step(self, found: Weights, columns: np.ndarray) -> None:
         """Move the weights against the gradients ``found``, whose arrays are used up as working space."""
@@ -148,3 +187,15 @@ class Adam:
             spread = np.sqrt(variance, out=gradient)
             spread += _ADAM_EPSILON
             self.weights[name][lines] -= rate * np.divide(momentum, spread, out=spread)
+
+
+def train(
+    optimiser: Adam, vectors: pa.StructArray, label: np.ndarray, batch_size: int, dropout: float, random: np.random.Generator
+) -> None:
+    """One step per mini-batch. The normalisation statistics kept for scoring weigh later batches more."""
+    weights = optimiser.weights
+    for batch in mini_batches(vectors, batch_size, weights["kernel1"].dtype):
+        _, found, statistics = gradients(weights, batch, label[batch.rows], dropout, random)
+        optimiser.step(found, batch.columns)
+        for name, value in statistics.items():
+            weights[name] += (value - weights[name]) * max(4 / (optimiser.steps + 3), 0.01)

@@ -45,17 +45,24 @@ class TrainingTable:
         ship_library(rows.sparkSession)
         self.rows = rows.persist()
         self.n_tasks = n_tasks
+        self._replaced: list[DataFrame] = []
 
     def __enter__(self) -> TrainingTable:
         return self
 
     def __exit__(self, *error) -> None:
+        self._release_replaced()
         self.rows.unpersist()
 
     def replace(self, rows: DataFrame) -> None:
-        self.rows.unpersist()
+        """Go on with ``rows``. They may derive from the present ones, which stay cached until the next pass is over."""
+        self._replaced.append(self.rows)
         self.rows = rows.persist()
 
+    def _release_replaced(self) -> None:
+        while self._replaced:
+            self._replaced.pop().unpersist()
+
     def reduce(
         self,
         state: Any,
@@ -94,6 +101,7 @@ class TrainingTable:
             return {tuple(json.loads(key)): pickle.loads(value) for key, value in summaries.collect()}
         finally:
             shared.destroy()
+            self._release_replaced()
 
 
 def _merged(summaries: Summaries, merge) -> Summaries:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -59,11 +60,21 @@ class Progress:
         n_rows, losses, correct = sums.tolist()
         means = [total / n if n else None for totals in (losses, correct) for total, n in zip(totals, n_rows)]
         point = CurvePoint(self.fold, self.bag, len(self._points), *map(round, n_rows), *means)
+        log.info("%s, fold %d, bag %d, step %d: train loss %s, held-out loss %s", self.name, *point[:3], *means[:2])
+        return self._add(point)
+
+    def restore(self, curve: Sequence[CurvePoint], n_steps: int) -> None:
+        """Take over the curve of a fit that has run ``n_steps``. Unless it has stalled, the last is left to be scored."""
+        for point in curve[: n_steps - 1]:
+            self._add(point)
+        if len(curve) == n_steps and not curve[-1].is_best and n_steps - 1 - self.best_step == self.patience:
+            self._add(curve[-1])
+
+    def _add(self, point: CurvePoint) -> bool:
         improved = not self._points or not point.n_valid or point.valid_loss < self._points[self.best_step].valid_loss
         if improved:
             self.best_step = point.step
         self._points.append(point)
-        log.info("%s, fold %d, bag %d, step %d: train loss %s, held-out loss %s", self.name, *point[:3], *means[:2])
         return improved
 
     @property

@@ -102,7 +102,7 @@ def boosted_fixed_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rounds of exactly searched single splits on all train devices: the same probabilities on any cluster."""
-    features = materialize(activity_features(ParquetTables(spark, data_dir)), "features")
+    features = materialize(activity_features(ParquetTables(spark, data_dir), exact=False), "features")
     model = fit_on_all(features, BoostedStumps())
     return one_row_per_class(model.predict(features), model.classes).select(*DEVICE_KEY, "class_name", "probability")
 
@@ -117,9 +117,12 @@ def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_best_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out scores of one booster after its first, its best and its last round, without refitting."""
+    """The held-out scores of one booster after its first, its best and its last round, without refitting.
+
+    Its ten rounds of depth 3 at rate 1.2 are eager enough to pass their best on a small table.
+    """
     examples = _activity_examples(spark, data_dir)
-    model = QUICK.boosted_activity.fit(examples, [HELD_OUT_FOLD])
+    model = replace(QUICK.boosted_activity, depth=3, rate=1.2, max_rounds=10).fit(examples, [HELD_OUT_FOLD])
     _, held_out = split_fold(examples.rows, HELD_OUT_FOLD)
     stages = union_all(
         model.first_rounds(n_rounds).predict(held_out).withColumns({"stage": F.lit(stage), "n_rounds": F.lit(n_rounds)})

@@ -1,12 +1,20 @@
+import pyarrow as pa
 import pytest
 
+from cohortcast.domain import ACTIVITY_TOTALS
+from cohortcast.learners import BoostedTrees, Examples
 from cohortcast.operators import skew
 from cohortcast.plans import activity, features, matrices
 from cohortcast.queries.activity import ACTIVITY_TOTALS_SQL, TRIAL_ACTIVITY_FEATURES_SQL, activity_features_first_rows
+from cohortcast.queries.metrics import log_loss
+from cohortcast.queries.predictions import fold_average
 from cohortcast.sources.tables import ParquetTables
+from cohortcast.storage import small_table
 from tests.comparison import assert_same_rows, plan_of, run_sql
 from tests.tables import INEXACT_ID, WORKED_EXAMPLE, write_tables
 
+COUNTS = "device_id bigint, app_id bigint, n_rows bigint"
+
 
 @pytest.fixture
 def example(spark, tmp_path):
@@ -49,13 +57,41 @@ def test_the_row_limit_follows_source_order(spark, sample_dir):
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
 def test_totals_are_the_same_when_devices_count_as_hot(spark, awkward_dir, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(skew, "MAX_ORDINARY_ROWS", 5)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     totals = totals_of(ParquetTables(spark, awkward_dir))
     assert "Union" in plan_of(totals)
     assert_same_rows(totals, run_sql(ACTIVITY_TOTALS_SQL, awkward_dir))
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("rows_per_app", [[3_100_000_000], [2_200_000_000] * 2], ids=["in a square", "in a sum"])
+def test_exact_totals_fail_rather_than_wrap(spark, example, spark_settings, ansi, rows_per_app):
+    counts = small_table(spark, [(1, -app, n) for app, n in enumerate(rows_per_app)], COUNTS)
+    with spark_settings({"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="does not fit into 64 bits"):
+        activity.activity_totals(counts, example["app_labels"], example["label_categories"]).select("sum_of_app").collect()
+
+
+def test_a_device_beyond_exact_totals_can_be_trained_on(spark, example):
+    counts = small_table(spark, [(device, -1, 3_100_000_000 if device < 9 else 5) for device in range(18)], COUNTS)
+    totals = activity.activity_totals(counts, example["app_labels"], example["label_categories"], exact=False)
+    rows = totals.selectExpr("*", "if(device_id < 9, 'busy', 'quiet') AS target", "0 AS fold")
+    examples = Examples(rows, ["device_id"], ACTIVITY_TOTALS, ["busy", "quiet"], n_folds=1)
+    busy = BoostedTrees(depth=1, rate=1, max_rounds=1).fit(examples).predict(rows).where("device_id = 0").first()
+    assert busy.sum_of_category == pytest.approx(3.1e9**2) and busy.probability[0] > 0.7
+
+
+@pytest.mark.parametrize("build", [features.handset_features, features.activity_features])
+def test_a_missing_source_column_is_no_missing_feature(spark, tmp_path, build):
+    damaged = WORKED_EXAMPLE | {"phone_brand_device_model": pa.table({"row_pos": [1], "device_id": [1]})}
+    with pytest.raises(ValueError, match="lacks these columns: phone_brand"):
+        build(ParquetTables(spark, write_tables(tmp_path, damaged)))
+
+
+@pytest.mark.parametrize("query", [log_loss, fold_average])
+def test_predictions_are_aggregated_without_a_sort(spark, tiny_dir, query):
+    assert "SortAggregate" not in plan_of(query(spark, tiny_dir))
+
+
 def test_a_giant_event_is_split_over_tasks(spark, as_if_large):
     app_events = (
         spark.range(90_000, numPartitions=8)

@@ -17,17 +17,22 @@ from cohortcast.learners import (
     Examples,
     ExtraTrees,
     NeuralNet,
+    array_model,
+    binning,
     boosting,
     cross_validate,
+    extra_trees,
     load_model,
+    net,
     net_layers,
     passes,
 )
 from cohortcast.learners.mllib import MllibLearner, Perceptron, RandomForest
+from cohortcast.learners.net_tables import Layout
 from cohortcast.learners.stopping import Progress
 from cohortcast.operators.design_matrix import one_hot_matrix
 from cohortcast.operators.metrics import log_loss
-from cohortcast.storage import materialize, small_table
+from cohortcast.storage import ScratchTable, materialize, small_table
 from tests import brute_force
 
 CLASSES = ("a", "b", "c", "never seen")
@@ -124,7 +129,10 @@ def test_storing_margins_does_not_change_the_booster(examples, monkeypatch):
     replayed = probabilities(cross_validate(BOOSTER, examples)[1])
     monkeypatch.setattr(boosting, "STORING_STEPS_PER_TASK", 0)
     monkeypatch.setattr(boosting, "STORING_STEPS_PER_MARGIN", 0)
+    written = []
+    monkeypatch.setattr(boosting, "ScratchTable", lambda *table: written.append(table) or ScratchTable(*table))
     np.testing.assert_allclose(probabilities(cross_validate(BOOSTER, examples)[1]), replayed, atol=1e-6)
+    assert len(written) == 1
 
 
 def test_a_stalled_booster_predicts_through_its_best_round(examples):
@@ -148,6 +156,21 @@ def test_each_tree_samples_its_share_of_rows_on_its_own():
     assert [*drawn.mean(axis=1), drawn.prod(axis=0).mean()] == pytest.approx([0.8, 0.8, 0.64], abs=0.01)
 
 
+@pytest.mark.parametrize("copies", [5, 1_000])
+def test_the_sampled_copies_of_a_repeated_row_vary_between_trees(copies):
+    seeds = np.random.default_rng(1).integers(0, 2**64, 20_000, dtype=np.uint64)
+    drawn = boosting._sampled_copies(np.array([float(copies)]), np.array([0x1234567890ABCDE1]), seeds, 0.8)
+    assert (drawn.mean(), drawn.var()) == pytest.approx((0.8 * copies, 0.16 * copies), rel=0.04)
+    assert (boosting._sampled_copies(np.array([float(copies)]), np.array([7]), seeds, 1.0) == copies).all()
+
+
+def test_every_value_has_a_bin_while_they_fit_and_no_bin_is_left_over(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 20000, 7, id % 170) AS brand", "if(id < 20000, 90007, 90000 + id % 1100) AS model")
+    brand_cuts, model_cuts = (line[np.isfinite(line)] for line in binning.find_cuts(rows, ["brand", "model"], 256))
+    assert brand_cuts.tolist() == list(range(169))
+    assert len(model_cuts) == 255 and {90_006, 90_007} <= set(model_cuts) and np.diff(model_cuts).max() <= 6
+
+
 @pytest.mark.parametrize(
     ("losses", "patience", "last_step", "best_step"),
     [([0.9, 0.7, 0.8, 0.7, 0.1], 2, 3, 1), ([0.9, 0.8, 0.7], 1, 2, 2), ([0.1, 0.2, 0.3], None, 2, 0)],
@@ -190,12 +213,12 @@ def test_extra_tree_leaves_hold_the_class_shares_of_enough_rows(examples):
 
 def test_net_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    start = net_layers.initial_weights([9, 5, 4, 3], random)
-    weights = {name: array + random.normal(0, 0.3, array.shape) for name, array in start.items()}
+    layout = Layout((5, 4, 3))
+    weights = layout.view(random.normal(0, 0.5, (layout.n_later_lines + 9, 5)))
     vectors = pa.array(
         [{"size": 9, "indices": [row % 3, 4 + row % 4], "values": random.normal(size=2)} for row in range(12)]
     )
-    [batch] = net_layers.mini_batches(vectors, 12, weights)
+    [batch] = net_layers.mini_batches(vectors, 12, np.float64)
 
     def evaluate():
         return net_layers.gradients(weights, batch, np.arange(12) % 3, 0.4, np.random.default_rng(1))
@@ -220,20 +243,44 @@ def test_a_net_keeps_its_last_or_its_best_weights(examples):
         assert found == pytest.approx(model.curve[step].valid_loss, rel=1e-4)
 
 
-def test_nets_stay_within_their_weight_budget(examples):
-    matrix = one_hot_matrix(examples.rows, FEATURES)
-    sparse = replace(examples, rows=matrix.rows, features=["features"])
-    learner = replace(NET, max_epochs=2, n_bags=1)
-    one_fit = 4 * (matrix.width * 16 + 16 * 8 + 8 * len(CLASSES))
-    in_turns = cross_validate(replace(learner, max_weight_bytes=one_fit), sparse)[1]
-    np.testing.assert_allclose(probabilities(in_turns), probabilities(cross_validate(learner, sparse)[1]), atol=1e-5)
+def test_a_net_is_the_same_whether_its_fits_take_turns_and_merge_in_levels_or_not(examples, monkeypatch):
+    sparse = replace(examples, rows=one_hot_matrix(examples.rows, FEATURES).rows, features=["features"])
+    learner = replace(NET, n_bags=1, steps_per_average=15)
+    together = probabilities(cross_validate(learner, sparse)[1])
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    np.testing.assert_allclose(probabilities(cross_validate(replace(learner, fits_per_turn=1), sparse)[1]), together, atol=1e-4)
+    assert loss_of(together, FOLD >= 0) < math.log(3)
+
+
+def test_every_input_column_has_its_own_weights_and_moments(examples):
+    width = 100_000
+    wide = examples.rows.withColumn(
+        "features", F.expr(f"named_struct('size', {width}, 'indices', array(kind * 32768), 'values', array(1D))")
+    )
+    learner = replace(NET, hidden_layers=(4, 4), max_epochs=1, n_bags=1)
+    [fit] = learner.fit(replace(examples, rows=wide, features=["features"]), [0]).fits
+    lines = fit.table.where("line >= 0").select("line", "state").toArrow().sort_by("line")
+    assert lines["line"].to_pylist() == list(range(width))
+    variances = np.frombuffer(b"".join(lines["state"].to_pylist()), np.float32).reshape(width, 3, 4)[:, 2]
+    assert np.flatnonzero(variances.any(axis=1)).tolist() == [0, 32768, 65536, 98304]
+
 
-    folded = replace(learner, max_weight_bytes=one_fit - 4 * 16 * 2).fit(sparse, [0])
-    assert len(folded.fits[0]["kernel1"]) == matrix.width - 2
-    assert loss_of(probabilities(folded.predict(matrix.rows)), FOLD == 0) < math.log(3)
+def test_a_very_wide_row_widens_no_other_in_its_batch():
+    rows = [list(range(50_000)), *([row, 60_000 + row] for row in range(799))]
+    [batch] = net_layers.mini_batches(pa.array([{"indices": row, "values": [1.0] * len(row)} for row in rows]), 800, np.float64)
+    assert sum(block.values.size for block in batch.blocks) < 500_000
+    np.testing.assert_array_equal(batch.times(np.arange(61_000.0)[:, None])[:, 0], list(map(sum, rows)))
 
 
-@pytest.mark.parametrize("name", ["boosted", "stumps", "net"])
+def test_extra_trees_are_the_same_in_small_groups_and_scored_in_turns(examples, monkeypatch):
+    learner = replace(LEARNERS["extra_trees"], n_trees=4, depth=2)
+    together = probabilities(cross_validate(learner, examples)[1])
+    monkeypatch.setattr(extra_trees, "TREES_PER_GROUP", 6)
+    monkeypatch.setattr(array_model, "MAX_BROADCAST_BYTES", 1)
+    np.testing.assert_allclose(probabilities(cross_validate(learner, examples)[1]), together, rtol=1e-12)
+
+
+@pytest.mark.parametrize("name", ["boosted", "stumps"])
 def test_losing_every_cached_partition_between_passes_changes_nothing(spark, examples, monkeypatch, name):
     monkeypatch.setattr(boosting, "STORING_STEPS_PER_TASK", 0)
     monkeypatch.setattr(boosting, "STORING_STEPS_PER_MARGIN", 0)
@@ -251,6 +298,25 @@ def test_losing_every_cached_partition_between_passes_changes_nothing(spark, exa
     assert sum(lost) > 0
 
 
+def test_a_net_caches_nothing_and_is_the_same_if_every_training_task_fails_once(spark, examples, monkeypatch):
+    learner, visit_shards = replace(NET, max_epochs=2, n_bags=1), net.visit_shards
+    undisturbed = sorted(learner.fit(examples, [0]).weights().collect())
+    n_cached = len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def visit_after_a_loss(*arguments):
+        *before, work, schema = arguments
+        assert len(spark.sparkContext._jsc.sc().getRDDStorageInfo()) <= n_cached
+
+        def fail_once(visit):
+            assert TaskContext.get().attemptNumber() > 0, "the executor was lost"
+            return work(visit)
+
+        return visit_shards(*before, fail_once, schema)
+
+    monkeypatch.setattr(net, "visit_shards", visit_after_a_loss)
+    assert sorted(learner.fit(examples, [0]).weights().collect()) == undisturbed
+
+
 def test_a_pass_survives_failed_tasks_and_merges_in_levels(spark, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
 
