@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import argparse
 import ast
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from cohortcast import queries
 from cohortcast.domain import MODELS
 from cohortcast.jobs import merges, scoring
+from cohortcast.jobs.boosting_runs import BOOSTERS, run_booster, tune_booster
+from cohortcast.jobs.feature_store import FeatureStore
 from cohortcast.jobs.first_level import train_first_level
 from cohortcast.jobs.loading import load_sources, profile_sources
 from cohortcast.jobs.settings import PRESETS, Settings
-from cohortcast.jobs.stacking import run_ensemble, run_stacker, run_stacker_on_files
+from cohortcast.jobs.stacking import hand_over, run_ensemble, run_stacker, run_stacker_on_files
 from cohortcast.plans.features import activity_features
 from cohortcast.session import build_session
+from cohortcast.sources.keyless import keyless_paths
 from cohortcast.sources.prediction_store import PredictionStore
-from cohortcast.sources.tables import ALL_SOURCES, CsvTables, ParquetTables, RawCsvTables, Tables
+from cohortcast.sources.tables import CsvTables, ParquetTables, RawCsvTables, Tables
 from cohortcast.storage import save_table
 from cohortcast.streaming import devices, predictions
 from cohortcast.streaming.runner import CATCH_UP
@@ -45,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _ensemble(tables: Tables, options: argparse.Namespace) -> None:
     """Run the whole flow, from the seven sources to the submission."""
-    run_ensemble(tables, options.output, options.run_time, _settings(options), options.with_net)
+    run_ensemble(tables, options.output, options.run_time, _settings(options), options.with_net, options.save_models)
 
 
 def _first_level(tables: Tables, options: argparse.Namespace) -> None:
@@ -55,13 +60,28 @@ def _first_level(tables: Tables, options: argparse.Namespace) -> None:
 
 def _stack(tables: Tables, options: argparse.Namespace) -> None:
     """Stack the predictions for stack_devices that were made elsewhere, and write the submission."""
-    rest = tables["stack_devices"], options.output, options.run_time, _settings(options), options.with_net
-    if options.keyless:
-        tables.require(["stack_devices"])
-        run_stacker_on_files(options.keyless, *rest)
+    rest = options.output, options.run_time, _settings(options), options.with_net
+    if options.keyless or options.path:
+        listed = None if options.device_lists else tables["stack_devices"]
+        run_stacker_on_files(tables.spark, keyless_paths(options.keyless or options.source) | dict(options.path), listed, *rest)
     else:
-        tables.require(["stack_devices", "stored_predictions"])
-        run_stacker(tables["stored_predictions"], *rest)
+        run_stacker(tables["stored_predictions"], tables["stack_devices"], *rest)
+
+
+def _hand_over(tables: Tables, options: argparse.Namespace) -> None:
+    """Write stored_predictions as ten keyless CSV sources and two device lists."""
+    paths = keyless_paths(options.output) | dict(options.path)
+    hand_over(tables["stored_predictions"], tables["stack_devices"], paths, options.output)
+
+
+def _boost(tables: Tables, options: argparse.Namespace) -> None:
+    """Cross-validate one booster, going on from its saved rounds."""
+    run_booster(tables, options.output, options.booster, _settings(options), options.stop_after)
+
+
+def _tune(tables: Tables, options: argparse.Namespace) -> None:
+    """Cross-validate a grid of one booster's settings, and keep the best ones and their predictions."""
+    tune_booster(tables, options.output, options.booster, dict(options.grid), _settings(options))
 
 
 def _load(tables: Tables, options: argparse.Namespace) -> None:
@@ -71,8 +91,8 @@ def _load(tables: Tables, options: argparse.Namespace) -> None:
 
 def _features(tables: Tables, options: argparse.Namespace) -> None:
     """Store the table of activity features."""
-    tables.require(ALL_SOURCES)
-    save_table(activity_features(tables, _settings(options).app_row_limit), f"{options.output}/activity_features")
+    features = activity_features(tables, _settings(options).app_row_limit, exact=False)
+    save_table(features, f"{options.output}/activity_features")
 
 
 def _fit(tables: Tables, options: argparse.Namespace) -> None:
@@ -86,6 +106,20 @@ def _score(tables: Tables, options: argparse.Namespace) -> None:
     scoring.score_table(tables.spark.read.parquet(options.source), options.model_path, f"{options.output}/scores")
 
 
+def _refresh_features(tables: Tables, options: argparse.Namespace) -> None:
+    """Merge a delivery into the feature store at --output, which the first run starts from the sources."""
+    store = FeatureStore(tables, options.output, exact=False)
+    store.start()
+    store.refresh(ParquetTables(tables.spark, options.delivery or options.source)["csv_lines"])
+
+
+def _score_ensemble(tables: Tables, options: argparse.Namespace) -> None:
+    """Score the feature store at --source with a saved ensemble."""
+    features = FeatureStore(tables, options.source).read()
+    changed = features.where("action != 'kept'") if options.changed_only else features
+    scoring.score_with_ensemble(changed, options.ensemble, f"{options.output}/scores")
+
+
 def _quarantine(tables: Tables, options: argparse.Namespace) -> None:
     """Set aside the lines of csv_lines that cannot be loaded, and count them per file."""
     merges.quarantine(tables["csv_lines"], options.output)
@@ -130,7 +164,7 @@ def _query(tables: Tables, options: argparse.Namespace) -> None:
 
 def _settings(options: argparse.Namespace) -> Settings:
     settings = PRESETS[options.preset]
-    for name, value in options.set:
+    for name, value in [*options.settings.items(), *options.set]:
         settings = settings.changed(name, value)
     return settings
 
@@ -143,11 +177,19 @@ def _assignment(text: str) -> tuple[str, object]:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE with a number, tuple or None.") from None
 
 
+def _source_path(text: str) -> tuple[tuple[str, str], str]:
+    name, _, path = text.partition("=")
+    source = tuple(name.split("."))
+    if source not in keyless_paths("") or not path:
+        raise argparse.ArgumentTypeError(f"{text!r} is not SPLIT.SOURCE=PATH, as in train.forests=old/forests.csv.")
+    return source, path
+
+
 def _parser() -> argparse.ArgumentParser:
     def group() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    locations, training, submitting = group(), group(), group()
+    locations, training, submitting, keyless, boosting = (group() for _ in range(5))
     locations.add_argument("--source", required=True, help="folder of the input tables")
     locations.add_argument("--output", required=True, help="folder below which the results are stored")
     locations.add_argument("--master", help="Spark master, if not given to spark-submit")
@@ -155,6 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument(
         "--set", type=_assignment, action="append", default=[], help="change a setting, as in extra_trees.n_trees=100"
     )
+    training.add_argument(
+        "--settings", type=lambda path: json.loads(Path(path).read_text()), default={}, help="JSON file of such changes"
+    )
+    keyless.add_argument("--path", type=_source_path, action="append", default=[], help="one source, as SPLIT.SOURCE=PATH")
+    boosting.add_argument("booster", choices=BOOSTERS)
     submitting.add_argument(
         "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="time in the submission's name"
     )
@@ -171,15 +218,27 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--format", choices=formats, default=formats[0], help="how the sources are stored")
         return added
 
-    command(_ensemble, training, submitting, formats=list(FORMATS))
+    ensemble = command(_ensemble, training, submitting, formats=list(FORMATS))
+    ensemble.add_argument("--save-models", action="store_true", help="keep every fit, for score-ensemble")
     first_level = command(_first_level, training, formats=list(FORMATS))
     first_level.add_argument("--models", nargs="+", choices=MODELS, default=MODELS)
     first_level.add_argument("--folds", choices=["shuffled", "ordered"], default="shuffled")
-    command(_stack, training, submitting).add_argument("--keyless", help="folder of ten keyless CSV sources to stack")
+    stack = command(_stack, training, submitting, keyless)
+    stack.add_argument("--keyless", help="folder of keyless CSV sources named SPLIT_SOURCE.csv")
+    stack.add_argument("--device-lists", action="store_true", help="take their ids from SPLIT.devices, not stack_devices")
+    command(_hand_over, keyless)
+    command(_boost, boosting, training).add_argument("--stop-after", type=int, help="pause after this many rounds")
+    command(_tune, boosting, training).add_argument(
+        "--grid", type=_assignment, action="append", required=True, help="values to try, as in depth=4,6,7"
+    )
     command(_load, formats=["csv", "raw-csv"])
     command(_features, training, formats=list(FORMATS))
     command(_fit, training).add_argument("--model", required=True, choices=["extra_trees", "random_forest"])
     command(_score).add_argument("--model-path", required=True)
+    command(_refresh_features).add_argument("--delivery", help="folder of csv_lines, if not that of the sources")
+    score_ensemble = command(_score_ensemble)
+    score_ensemble.add_argument("--ensemble", required=True, help="the folder 'models' of an ensemble run")
+    score_ensemble.add_argument("--changed-only", action="store_true", help="skip devices that no delivery has changed")
     for run in (_quarantine, _merge_handsets, _merge_events, _store_predictions, _merge_rerun):
         command(run)
     stream = command(_stream)

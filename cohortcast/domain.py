@@ -12,6 +12,7 @@ MODELS = ("boosted_activity", "boosted_handset", "net_activity", "net_handset",
 TRAIN = "train"
 TEST = "test"
 HELD_OUT = "held_out"
+NEW = "new"
 SPLITS = (TRAIN, TEST)
 
 # A device may be listed in both splits, so a feature row needs both columns to be identified.

@@ -1,0 +1,124 @@
+"""Jobs around one booster: a long run that survives stops, and the choice of its settings."""
+
+from __future__ import annotations
+
+import logging
+import time
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import product
+from typing import Any
+
+from cohortcast import storage
+from cohortcast.domain import CLASSES, DEVICE_KEY
+from cohortcast.jobs.encoders import Encoder
+from cohortcast.jobs.first_level import sources_of
+from cohortcast.jobs.reporting import report_scores
+from cohortcast.jobs.settings import FULL, Settings
+from cohortcast.jobs.stacking import second_level_examples
+from cohortcast.learners import BoostedModel, Examples, load_model
+from cohortcast.operators.encoding import class_names
+from cohortcast.plans.devices import attach_folds, device_folds
+from cohortcast.plans.features import activity_features, handset_features
+from cohortcast.plans.predictions import aligned_predictions
+from cohortcast.session import concurrently
+from cohortcast.sources.prediction_store import PredictionStore
+from cohortcast.sources.tables import Tables
+
+log = logging.getLogger(__name__)
+
+BOOSTERS = ("boosted_handset", "boosted_activity", "stack_boosted")
+ROUNDS_PER_SAVE = 100
+
+_STACK_SOURCES = ("stored_predictions", "stack_devices")
+
+
+def run_booster(
+    tables: Tables, output: str, name: str, settings: Settings = FULL, stop_after: int | None = None
+) -> BoostedModel:
+    """Cross-validate one of the ``BOOSTERS``, going on from the rounds that are saved below ``output``.
+
+    Progress is saved every ``ROUNDS_PER_SAVE`` rounds, and after ``stop_after`` rounds, where the call ends. Once every
+    fold has ended, the predictions are stored and reported. Resuming with other settings or sources is an error.
+    """
+    spark, learner, folder = tables.spark, getattr(settings, name), f"{output}/progress/{name}"
+    sources = _STACK_SOURCES if name == "stack_boosted" else sources_of([name])
+    shared = {field: getattr(settings, field) for field in ("n_folds", "fold_seed", "app_row_limit")}
+    run = {"settings": asdict(learner) | shared, "sources": tables.signatures(sources)}
+    state, saved = {"run": run, "slot": 0, "seconds": 0.0}, None
+    if storage.exists(spark, f"{folder}/latest.json"):
+        state = storage.read_json(spark, f"{folder}/latest.json")
+        if state["run"] != run:
+            raise ValueError(f"{folder} holds a run with other settings or sources.")
+        saved = load_model(spark, f"{folder}/slot-{state['slot']}")
+    began = time.monotonic() - state["seconds"]
+
+    def save(model: BoostedModel) -> None:
+        """Two slots take turns, so that a stop during a save leaves the one before it whole."""
+        state.update(slot=1 - state["slot"], seconds=time.monotonic() - began)
+        model.save(spark, f"{folder}/slot-{state['slot']}")
+        storage.write_json(spark, f"{folder}/latest.json", state)
+
+    examples = _examples(tables, name, settings)
+    last_round = min(learner.max_rounds, stop_after or learner.max_rounds)
+    stages = replace(learner, max_rounds=last_round).fit_in_stages(examples, range(settings.n_folds), ROUNDS_PER_SAVE, saved)
+    for model in stages:
+        save(model)
+    if last_round == learner.max_rounds or max(model.rounds_run) < last_round:
+        log.info("%s ended after %s rounds and %.0f s with %s", name, model.rounds_run, state["seconds"], learner)
+        _store(model, examples, output, settings=run["settings"], seconds=state["seconds"], n_rounds=model.rounds_run)
+    return model
+
+
+@dataclass(frozen=True)
+class Trial:
+    """One point of a grid. ``cv_loss`` is the mean over held-out devices of each fold's best loss."""
+
+    changes: Mapping[str, Any]
+    model: BoostedModel
+    cv_loss: float
+
+
+def tune_booster(
+    tables: Tables, output: str, name: str, grid: Mapping[str, Sequence], settings: Settings = FULL
+) -> list[Trial]:
+    """Cross-validate every combination of the ``grid``'s values on the same folds, and return the trials, best first.
+
+    A tie goes to the earlier values. The winner's predictions are stored, and its settings are written to
+    ``settings.json``, which every training command takes as ``--settings``.
+    """
+    examples = _examples(tables, name, settings)
+
+    def attempt(changes: dict[str, Any]) -> Trial:
+        model = replace(getattr(settings, name), **changes).fit(examples, range(settings.n_folds))
+        best = [point for point in model.curve if point.is_best and point.n_train and point.n_valid]
+        n_devices = sum(point.n_valid for point in best)
+        return Trial(changes, model, sum(point.valid_loss * point.n_valid / n_devices for point in best))
+
+    attempts = [partial(attempt, dict(zip(grid, values))) for values in product(*grid.values())]
+    trials = sorted(concurrently(tables.spark, attempts), key=lambda trial: trial.cv_loss)
+    winning = asdict(getattr(settings, name)) | dict(trials[0].changes)
+    storage.write_json(tables.spark, f"{output}/settings.json", {f"{name}.{key}": value for key, value in winning.items()})
+    _store(trials[0].model, examples, output, settings=winning)
+    return trials
+
+
+def _examples(tables: Tables, name: str, settings: Settings) -> Examples:
+    """The inputs and folds that the booster has in the ensemble."""
+    if name == "stack_boosted":
+        aligned = storage.materialize(aligned_predictions(*(tables[source] for source in _STACK_SOURCES)), "aligned")
+        return replace(second_level_examples(aligned, aligned.dropna(subset="target"), CLASSES, settings.n_folds), name=name)
+    if name == "boosted_handset":
+        features = handset_features(tables)
+    else:
+        features = activity_features(tables, settings.app_row_limit, exact=False)
+    train = tables["gender_age_train"]
+    rows = storage.materialize(attach_folds(features, device_folds(train, settings.n_folds, settings.fold_seed)), "features")
+    return Examples(rows, DEVICE_KEY, Encoder(name).columns, class_names(train, "target"), settings.n_folds, name)
+
+
+def _store(model: BoostedModel, examples: Examples, output: str, **facts) -> None:
+    store = PredictionStore(examples.rows.sparkSession, f"{output}/predictions")
+    stored = store.replace_model(examples.name, model.predict(examples.rows))
+    report_scores(examples.name, stored, examples.classes, model.curve, output, **facts)

@@ -6,27 +6,26 @@ Below the output folder, the job keeps the feature table, the fold table, ``pred
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cohortcast.domain import ACTIVITY_FEATURES, DEVICE_KEY, HANDSET_CODES, MODELS
+from cohortcast.domain import DEVICE_KEY, MODELS
+from cohortcast.jobs.encoders import Encoder
 from cohortcast.jobs.loading import load_sources
 from cohortcast.jobs.reporting import report_scores
 from cohortcast.jobs.settings import FULL, Settings
 from cohortcast.jobs.stages import Stage
 from cohortcast.learners import Examples, cross_validate
-from cohortcast.operators.design_matrix import VECTOR, DesignMatrix
 from cohortcast.operators.encoding import class_names
 from cohortcast.plans.devices import attach_folds, device_folds, listed_devices, split_sizes
 from cohortcast.plans.features import activity_features, handset_features
-from cohortcast.plans.matrices import activity_matrix, handset_matrix, with_tamed_totals
 from cohortcast.session import concurrently
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.tables import ALL_SOURCES, HANDSET_SOURCES, ParquetTables, Tables
+from cohortcast.storage import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -34,31 +33,6 @@ log = logging.getLogger(__name__)
 HANDSET_MODELS = ("boosted_handset", "net_handset")
 
 
-class _Input(NamedTuple):
-    rows: DataFrame
-    features: Sequence[str]
-    width: int
-
-
-def _columns(names: Sequence[str], features: DataFrame) -> _Input:
-    return _Input(features, names, len(names))
-
-
-def _vectors(matrix: DesignMatrix) -> _Input:
-    return _Input(matrix.rows, (VECTOR,), matrix.width)
-
-
-# How each model reads the feature table.
-_MODEL_INPUTS: dict[str, Callable[[DataFrame], _Input]] = {
-    "boosted_activity": partial(_columns, ACTIVITY_FEATURES),
-    "boosted_handset": partial(_columns, HANDSET_CODES),
-    "net_activity": lambda features: _vectors(activity_matrix(with_tamed_totals(features))),
-    "net_handset": lambda features: _vectors(handset_matrix(features)),
-    "extra_trees": partial(_columns, ACTIVITY_FEATURES),
-    "random_forest": partial(_columns, ACTIVITY_FEATURES),
-}
-
-
 @dataclass(frozen=True)
 class FirstLevel:
     """What the second level needs to carry on. ``stamps`` change whenever a model's predictions do."""
@@ -70,17 +44,23 @@ class FirstLevel:
 
 
 def train_first_level(
-    tables: Tables, output: str, settings: Settings = FULL, models: Sequence[str] = MODELS, shuffle_folds: bool = True
+    tables: Tables,
+    output: str,
+    settings: Settings = FULL,
+    models: Sequence[str] = MODELS,
+    shuffle_folds: bool = True,
+    save_models: bool = False,
 ) -> FirstLevel:
     """Store out-of-fold and test probabilities of ``models``, all on one fold table.
 
     Only these models' earlier predictions are replaced. A model that has already been trained on the same sources
-    with the same settings is skipped, so after a stop the job reruns only what is unfinished.
+    with the same settings is skipped, so after a stop the job reruns only what is unfinished. ``save_models`` also
+    keeps all fits and their encoders below ``models``.
     """
     unknown = [model for model in models if model not in MODELS]
     if unknown:
         raise ValueError(f"Unknown models {unknown}; choose from {', '.join(MODELS)}.")
-    spark, sources = tables.spark, _sources_of(models)
+    spark, sources = tables.spark, sources_of(models)
     if not isinstance(tables, ParquetTables):
         tables = load_sources(tables, f"{output}/sources", sources)
     _, signatures, sizes, classes = concurrently(
@@ -104,29 +84,36 @@ def train_first_level(
 
     def train(model: str) -> str:
         learner = getattr(settings, model)
-        inputs = _feature_inputs(signatures, [model], settings), settings.n_folds, seed, learner
+        inputs = _feature_inputs(signatures, [model], settings), settings.n_folds, seed, learner, save_models
         stage = Stage(spark, store.model_folder(model), inputs)
-        if not stage.is_finished():
-            rows, columns, width = _MODEL_INPUTS[model](features)
-            log.info("%s: %d features, rows per split %s", model, width, sizes)
-            examples = Examples(attach_folds(rows, folds), DEVICE_KEY, columns, classes, settings.n_folds, model)
+        if stage.is_finished():
+            return stage.stamp
+        with short_lived_scratch():
+            encoder = Encoder.fit(model, features)
+            log.info("%s: %d features, rows per split %s, %s", model, encoder.width, sizes, learner)
+            rows = attach_folds(encoder.transform(features), folds)
+            examples = Examples(rows, DEVICE_KEY, encoder.columns, classes, settings.n_folds, model)
             fitted, predictions = cross_validate(learner, examples)
             stored = store.replace_model(model, predictions)
-            report_scores(model, stored, classes, fitted.curve, output, n_features=width, n_rows=sizes)
-            stage.mark_finished()
+            facts = {"n_features": encoder.width, "n_rows": sizes, "settings": repr(learner)}
+            report_scores(model, stored, classes, fitted.curve, output, **facts)
+            if save_models:
+                encoder.save(spark, f"{output}/models/{model}")
+                fitted.save(spark, f"{output}/models/{model}")
+        stage.mark_finished()
         return stage.stamp
 
     stamps = concurrently(spark, [partial(train, model) for model in dict.fromkeys(models)])
     return FirstLevel(tables, store, classes, stamps)
 
 
-def _sources_of(models: Sequence[str]) -> Sequence[str]:
+def sources_of(models: Sequence[str]) -> Sequence[str]:
     return HANDSET_SOURCES if set(models) <= set(HANDSET_MODELS) else ALL_SOURCES
 
 
 def _feature_inputs(signatures: Mapping[str, int], models: Sequence[str], settings: Settings) -> tuple:
     """What decides the features of these models. New events leave the handset models up to date."""
-    sources = _sources_of(models)
+    sources = sources_of(models)
     return [signatures[name] for name in sources], settings.app_row_limit if "app_events" in sources else None
 
 
@@ -135,10 +122,10 @@ def _feature_table(
 ) -> DataFrame:
     """The activity table includes the handset codes, so one table serves every model of a run."""
     inputs = _feature_inputs(signatures, models, settings)
-    if _sources_of(models) == HANDSET_SOURCES:
+    if sources_of(models) == HANDSET_SOURCES:
         return Stage(tables.spark, f"{output}/handset_features", inputs).table(lambda: handset_features(tables))
     stage = Stage(tables.spark, f"{output}/activity_features", inputs)
-    return stage.table(lambda: activity_features(tables, settings.app_row_limit))
+    return stage.table(lambda: activity_features(tables, settings.app_row_limit, exact=False))
 
 
 def _fold_table(

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.vectors import number_list, sparse_vector
-from cohortcast.operators.encoding import fit_sorted_together
+from cohortcast.operators.encoding import Vocabulary, fit_sorted_together
+from cohortcast.session import concurrently
 from cohortcast.storage import save_table
 
 VECTOR = "features"
@@ -43,26 +45,53 @@ class DesignMatrix:
         return DesignMatrix(joined.withColumn(VECTOR, vector).drop("_other"), width)
 
 
-def one_hot_matrix(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = ()) -> DesignMatrix:
-    """Replace feature columns by a vector: one indicator block per categorical column, then the numeric columns.
+@dataclass(frozen=True)
+class OneHot:
+    """A vector layout: one indicator block per categorical column, then the ``numeric`` columns.
 
-    A block has one position per distinct value, in ascending order, with none dropped. The columns must not hold
-    nulls: fill them first, and the filler becomes a level like any other.
+    A block has one position per value of the fit, in ascending order, with none dropped. Any other value sets no
+    position. The columns must not hold nulls: fill them first, and the filler becomes a level like any other.
     """
-    vocabularies = fit_sorted_together(rows, categorical)
-    *offsets, n_indicators = accumulate((vocabularies[column].size for column in categorical), initial=0)
-    width = n_indicators + len(numeric)
-    for column in categorical:
-        rows = vocabularies[column].encode(rows, column, column)
-
-    positions = [
-        f"if(`{column}` < 0, raise_error('Column {column} holds a null'), `{column}` + {offset})"
-        for column, offset in zip(categorical, offsets)
-    ]
-    positions += [str(position) for position in range(n_indicators, width)]
-    values = F.concat(F.array_repeat(F.lit(1.0), len(categorical)), number_list(numeric))
-    vector = sparse_vector(width, F.expr(f"array({', '.join(positions)})"), values)
-    return DesignMatrix(rows.withColumn(VECTOR, vector).drop(*categorical, *numeric), width)
+
+    vocabularies: Mapping[str, Vocabulary]
+    numeric: Sequence[str] = ()
+
+    @staticmethod
+    def fit(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = ()) -> OneHot:
+        return OneHot(fit_sorted_together(rows, categorical), numeric)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, categorical: Sequence[str], numeric: Sequence[str] = ()) -> OneHot:
+        return OneHot({column: Vocabulary.load(spark, f"{path}/levels/{column}") for column in categorical}, numeric)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        concurrently(spark, [partial(own.save, f"{path}/levels/{column}") for column, own in self.vocabularies.items()])
+
+    @property
+    def width(self) -> int:
+        return sum(vocabulary.size for vocabulary in self.vocabularies.values()) + len(self.numeric)
+
+    def transform(self, rows: DataFrame) -> DesignMatrix:
+        """Replace the feature columns by their vector."""
+        *offsets, n_indicators = accumulate((vocabulary.size for vocabulary in self.vocabularies.values()), initial=0)
+        for column, vocabulary in self.vocabularies.items():
+            rows = vocabulary.encode(rows, column, column)
+        blocks = (
+            F.when(F.col(column) < 0, F.raise_error(f"Column {column} holds a null"))
+            .when(F.isnull(column), F.array())
+            .otherwise(F.array(F.col(column) + offset))
+            for column, offset in zip(self.vocabularies, offsets)
+        )
+        rows = rows.withColumn(VECTOR, F.concat(*blocks))
+        positions = F.concat(VECTOR, F.lit(list(range(n_indicators, self.width))).cast("array<int>"))
+        values = F.concat(F.array_repeat(F.lit(1.0), F.size(VECTOR)), number_list(self.numeric))
+        rows = rows.withColumn(VECTOR, sparse_vector(self.width, positions, values))
+        return DesignMatrix(rows.drop(*self.vocabularies, *self.numeric), self.width)
+
+
+def one_hot_matrix(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = ()) -> DesignMatrix:
+    """The rows in the :class:`OneHot` layout of their own values."""
+    return OneHot.fit(rows, categorical, numeric).transform(rows)
 
 
 def multi_hot_matrix(rows: DataFrame, marks: DataFrame, key: str, width: int) -> DesignMatrix:

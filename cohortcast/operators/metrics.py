@@ -80,3 +80,20 @@ def confusion_matrix(
         "n_rows",
         (F.col("n_rows") / in_class).alias("share"),
     )
+
+
+def calibration(
+    rows: DataFrame, label: str, classes: Sequence[str], by: Sequence[str] = (), first_code: int = 0, n_bins: int = 10
+) -> DataFrame:
+    """Per class and ``bin`` of its probability: the ``mean_probability``, and the ``observed_share`` of that class.
+
+    The bins are equally wide, and a probability of 1 belongs to the last.
+    """
+    values = with_class_code(rows, label, classes, first_code).select("*", F.posexplode("probability").alias("_class", "_p"))
+    bins = values.groupBy(*by, "_class", F.least((F.col("_p") * n_bins).cast("int"), F.lit(n_bins - 1)).alias("bin")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("_class") == F.col("class_code")).alias("n_true"),
+        F.avg("_p").alias("mean_probability"),
+    )
+    named = bins.withColumn("_class", P.class_name("_class", classes)).withColumnRenamed("_class", "class_name")
+    return named.withColumn("observed_share", F.col("n_true") / F.col("n_rows"))

@@ -42,10 +42,18 @@ def activity_matrix(features: DataFrame) -> DesignMatrix:
     return one_hot_matrix(features, ACTIVITY_BLOCKS, ACTIVITY_TOTALS)
 
 
-def with_tamed_totals(features: DataFrame) -> DataFrame:
+def with_tamed_totals(features: DataFrame, scaler: Scaler | None = None) -> DataFrame:
     """Put the totals on a standardised log scale. Squared counts span ten orders of magnitude and would swamp a net."""
-    logs = features.withColumns({total: F.expr(f"log1p(greatest({total}, 0))") for total in ACTIVITY_TOTALS})
-    return Scaler.fit(logs.where(F.col("split") == TRAIN), ACTIVITY_TOTALS).transform(logs)
+    return (scaler or fit_total_scaler(features)).transform(_with_log_totals(features))
+
+
+def fit_total_scaler(features: DataFrame) -> Scaler:
+    """The scale of :func:`with_tamed_totals`, from the train rows."""
+    return Scaler.fit(_with_log_totals(features).where(F.col("split") == TRAIN), ACTIVITY_TOTALS)
+
+
+def _with_log_totals(features: DataFrame) -> DataFrame:
+    return features.withColumns({total: F.expr(f"log1p(greatest({total}, 0))") for total in ACTIVITY_TOTALS})
 
 
 def input_shapes(features: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
-A query that stores something does so in a fresh scratch folder, and one that trains uses the ``QUICK`` budget. Use
-``cohortcast.jobs`` or the command line to choose locations and settings.
+A query that stores something does so in a fresh scratch folder, and one that trains uses the ``QUICK`` budget unless
+it says otherwise. Use ``cohortcast.jobs`` or the command line to choose locations and settings.
 
 A ``..._SQL`` constant next to a query states the same result in DuckDB's SQL, as plainly as possible. The tests
 compare the two.

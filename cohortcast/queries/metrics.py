@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast.domain import CLASSES, MISSING
 from cohortcast.operators import metrics
 from cohortcast.plans.predictions import labelled_predictions
-from cohortcast.queries.predictions import PREDICTION_LOSSES_SQL
+from cohortcast.queries.predictions import CURRENT_PREDICTIONS_SQL, PREDICTION_LOSSES_SQL
 from cohortcast.sources.tables import ParquetTables
 
 
@@ -68,6 +68,23 @@ CONFUSION_MATRIX_SQL = f"""
 """
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, class and tenth of the probability range: the mean prediction, and how often the class was true."""
+    return _score(spark, data_dir, metrics.calibration, "model")
+
+
+CALIBRATION_SQL = f"""
+    SELECT model, class_name, least(floor(p * 10), 9)::INT AS bin, count(*) AS n_devices,
+           count(*) FILTER (class_name = target) AS n_true, avg(p) AS mean_probability,
+           n_true / n_devices AS observed_share
+    FROM (
+        SELECT model, target, unnest(probability) AS p, unnest({list(CLASSES)}) AS class_name
+        FROM ({CURRENT_PREDICTIONS_SQL}) JOIN stack_devices USING (device_id) WHERE target IN {CLASSES}
+    )
+    GROUP BY model, class_name, bin
+"""
+
+
 def _score(spark: SparkSession, data_dir: str, metric: Callable[..., DataFrame], *by: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     labelled = labelled_predictions(tables["stored_predictions"], tables["stack_devices"]).fillna(MISSING, ["fold"])

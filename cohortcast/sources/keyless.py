@@ -1,12 +1,12 @@
 """Prediction files without ids, as first-level jobs outside this library hand them over.
 
-Each split has five sources named ``SPLIT_SOURCE.csv``, whose columns are numbered from 0. A source's nth data line
-belongs to the split's nth device. The forest source holds two models side by side and, for train, ends in the label.
+Each split has five sources, whose columns are numbered from 0, and a list of devices. A source's nth data line belongs
+to the split's nth device. The forest source holds two models side by side and, for train, ends in the label.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from cohortcast.functions.probability import spread
 from cohortcast.operators.grouping import group_sizes, union_all
 from cohortcast.operators.ranking import number_rows
 from cohortcast.session import concurrently
-from cohortcast.sources.csv_files import number_lines, read_csv, write_csv
+from cohortcast.sources.csv_files import number_lines, read_csv, read_header, write_csv
 from cohortcast.storage import checkpoint
 
 # The models that each source holds, from left to right.
@@ -28,63 +28,85 @@ SOURCE_MODELS = {
     "net_handset": ("net_handset",),
     "forests": ("extra_trees", "random_forest"),
 }
+DEVICE_LIST = "devices"
+
+# The file, or folder of files, of each split and source. The device list counts as a source.
+Paths = Mapping[tuple[str, str], str]
 
 _LABELLED_SOURCE = (TRAIN, "forests")
 _SOURCES = [(split, source) for split in SPLITS for source in SOURCE_MODELS]
 
 
-def write_keyless(aligned: DataFrame, folder: str, n_classes: int) -> DataFrame:
-    """Write the ten sources in ``row_pos`` order, and return the device list that gives their lines ids again.
+def keyless_paths(folder: str, name: str = "{split}_{source}.csv") -> dict[tuple[str, str], str]:
+    """The paths of sources that lie in one folder and are named alike."""
+    sources = [(split, source) for split in SPLITS for source in (*SOURCE_MODELS, DEVICE_LIST)]
+    return {(split, source): f"{folder}/{name.format(split=split, source=source)}" for split, source in sources}
+
+
+def write_keyless(aligned: DataFrame, paths: Paths, n_classes: int) -> DataFrame:
+    """Write the ten sources and two device lists in ``row_pos`` order, and return the devices with that order.
 
     ``aligned`` has ``split``, ``device_id``, ``row_pos``, ``target`` and one probability list per model.
     """
-    ordered = checkpoint(aligned.repartitionByRange("row_pos").sortWithinPartitions("row_pos"))
+    ordered = checkpoint(aligned.repartitionByRange("row_pos", "device_id").sortWithinPartitions("row_pos", "device_id"))
 
     def write(split: str, source: str) -> None:
+        rows = ordered.where(F.col("split") == split)
+        if source == DEVICE_LIST:
+            write_csv(rows.select("device_id"), paths[split, source])
+            return
         names = _numbered(len(SOURCE_MODELS[source]) * n_classes + 1)
         label = [F.col("target").alias(names[-1])] if (split, source) == _LABELLED_SOURCE else []
-        rows = ordered.where(F.col("split") == split).withColumn("line", F.concat(*SOURCE_MODELS[source]))
-        write_csv(rows.select(*spread("line", names[:-1]), *label), _location(folder, split, source))
+        rows = rows.withColumn("line", F.concat(*SOURCE_MODELS[source]))
+        write_csv(rows.select(*spread("line", names[:-1]), *label), paths[split, source])
 
-    concurrently(aligned.sparkSession, [partial(write, *source) for source in _SOURCES])
+    concurrently(aligned.sparkSession, [partial(write, *source) for source in keyless_paths("")])
     return ordered.select("split", "device_id", "row_pos")
 
 
-def read_keyless(spark: SparkSession, folder: str, devices: DataFrame, n_classes: int) -> DataFrame:
-    """Give the lines their ids back, from ``devices`` with ``split``, ``device_id`` and their order ``row_pos``.
+def read_keyless(spark: SparkSession, paths: Paths, devices: DataFrame | None, n_classes: int) -> DataFrame:
+    """:func:`read_keyless_lines` as ``device_id``, ``model``, ``split``, ``line_no``, ``target`` and ``probability``."""
+    lines, line = read_keyless_lines(spark, paths, devices, n_classes), ["split", "line_no"]
+    targets = lines.where("label IS NOT NULL").select(*line, F.col("label").alias("target"))
+    keyed = lines.join(targets, line, "left").select("*", F.inline("predictions"))
+    return keyed.select("device_id", "model", *line, "target", "probability")
+
+
+def read_keyless_lines(spark: SparkSession, paths: Paths, devices: DataFrame | None, n_classes: int) -> DataFrame:
+    """Each data line with its ``split``, ``source``, ``header``, ``line_no``, ``device_id``, ``predictions`` and ``label``.
 
-    Returns ``device_id``, ``model``, ``split``, ``line_no``, ``target`` and ``probability``. Fails if a source has
-    more or fewer lines than its split has devices, since every later line would go to the wrong device.
+    The ids come from ``devices``, with ``split``, ``device_id`` and their order ``row_pos``, or else from the device
+    lists. Fails if a source is missing, or has more or fewer lines than its split has devices, since every later line
+    would go to the wrong device.
     """
-    sources = concurrently(spark, [partial(_read_source, spark, folder, *source, n_classes) for source in _SOURCES])
-    lines, numbered = concurrently(
-        spark,
-        [
-            lambda: number_lines(union_all(sources), "line_no"),
-            lambda: number_rows(devices.select("split", "device_id", "row_pos"), "split", ["row_pos"]),
-        ],
+    sources = concurrently(spark, [partial(_read_source, spark, paths[source], *source, n_classes) for source in _SOURCES])
+    lines, ids = concurrently(
+        spark, [lambda: number_lines(union_all(sources), "line_no"), lambda: _numbered_devices(spark, paths, devices)]
     )
-    n_lines = {(split, source): n for split, source, n in group_sizes(lines, ["split", "source"]).collect()}
+    both = lines.select("split", "source").union(ids.select("split", F.lit(DEVICE_LIST)))
+    n_lines = {(split, source): n for split, source, n in group_sizes(both, ["split", "source"]).collect()}
     for split, source in _SOURCES:
-        found, expected = n_lines.get((split, source), 0), numbered.sizes.get(split, 0)
+        found, expected = n_lines.get((split, source), 0), n_lines.get((split, DEVICE_LIST), 0)
         if found != expected:
-            raise ValueError(f"{_location(folder, split, source)} has {found} lines for {expected} devices.")
+            raise ValueError(f"{paths[split, source]} has {found} lines for {expected} devices.")
+    return lines.join(ids, ["split", "line_no"])
 
-    line = ["split", "line_no"]
-    ids = numbered.rows.withColumnRenamed("position", "line_no")
-    labelled_ids = ids.join(
-        lines.where("label IS NOT NULL").select(*line, F.col("label").alias("target")), line, "left"
-    )
-    keyed = lines.join(labelled_ids, line).select("*", F.inline("predictions"))
-    return keyed.select("device_id", "model", *line, "target", "probability")
+
+def _numbered_devices(spark: SparkSession, paths: Paths, devices: DataFrame | None) -> DataFrame:
+    if devices is not None:
+        numbered = number_rows(devices.select("split", "device_id", "row_pos"), "split", ["row_pos", "device_id"])
+        return numbered.rows.selectExpr("split", "device_id", "position AS line_no")
+    read = partial(read_csv, spark, schema="device_id bigint", with_origin=True)
+    lists = (read(paths[split, DEVICE_LIST]).withColumn("split", F.lit(split)) for split in SPLITS)
+    return number_lines(union_all(lists), "line_no")
 
 
-def _read_source(spark: SparkSession, folder: str, split: str, source: str, n_classes: int) -> DataFrame:
+def _read_source(spark: SparkSession, path: str, split: str, source: str, n_classes: int) -> DataFrame:
     models = SOURCE_MODELS[source]
     *numbers, last = (f"`{name}`" for name in _numbered(len(models) * n_classes + 1))
     has_label = (split, source) == _LABELLED_SOURCE
     schema = ", ".join([f"{name} double" for name in numbers] + [f"{last} string"] * has_label)
-    rows = read_csv(spark, _location(folder, split, source), schema, line_breaks=False, with_origin=True)
+    rows = read_csv(spark, path, schema, line_breaks=False, with_origin=True)
     predictions = (
         f"named_struct('model', '{model}', 'probability', array({', '.join(numbers[start:start + n_classes])}))"
         for model, start in zip(models, range(0, len(numbers), n_classes))
@@ -96,12 +118,8 @@ def _read_source(spark: SparkSession, folder: str, split: str, source: str, n_cl
         f"{last if has_label else 'string(NULL)'} AS label",
         f"array({', '.join(predictions)}) AS predictions",
     )
-    return described.drop(*_numbered(len(numbers) + 1))
+    return described.drop(*_numbered(len(numbers) + 1)).withColumn("header", F.lit(read_header(spark, path)))
 
 
 def _numbered(n_columns: int) -> Sequence[str]:
     return [str(number) for number in range(n_columns)]
-
-
-def _location(folder: str, split: str, source: str) -> str:
-    return f"{folder}/{split}_{source}.csv"

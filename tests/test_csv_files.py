@@ -14,7 +14,7 @@ from cohortcast.jobs.loading import load_sources, profile_sources
 from cohortcast.plans.predictions import aligned_predictions
 from cohortcast.session import concurrently
 from cohortcast.sources.csv_files import infer_schema, number_lines, read_csv, write_csv
-from cohortcast.sources.keyless import read_keyless, write_keyless
+from cohortcast.sources.keyless import keyless_paths, read_keyless, write_keyless
 from cohortcast.sources.submission import read_submission, submission_name, write_submission
 from cohortcast.sources.tables import ALL_SOURCES, CsvTables, ParquetTables, RawCsvTables
 from cohortcast.storage import small_table
@@ -50,6 +50,30 @@ def test_a_large_file_of_quoted_text_is_split_over_tasks(spark, spark_settings,
         assert rows.groupBy("brand").count().collect() == [('5.5", black', 2_000)]
 
 
+@pytest.mark.parametrize(
+    ("written", "value"), [('5" m', '5" m'), ('"two\nlines"', "two\nlines"), (f'"{"\n" * 3000}a,""b\r\n"', f'{"\n" * 3000}a,"b\r\n')],
+    ids=["inch mark", "line break", "longer than a split"]
+)
+def test_odd_quotes_are_read_whole_by_several_tasks(spark, spark_settings, many_partitions, tmp_path, written, value):
+    lines = (f"{number},{written if number % 100 == 10 else 'plain'}\r\n" for number in range(1_000))
+    path = file_with(tmp_path, "a.csv", "id,model\n\n" + "".join(lines))
+    with spark_settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        rows = read_csv(spark, path, "id bigint, model string", with_origin=True)
+        assert rows.select("_split_start").distinct().count() > 5
+        found = sorted(number_lines(rows, "line_no").collect())
+    assert found == [(number, value if number % 100 == 10 else "plain", number) for number in range(1_000)]
+
+
+@pytest.mark.parametrize(
+    ("odd_line", "message"),
+    [('10,"m', "ends inside a quoted value"), ('10,"m"x', "malformed record"), ('10,"a\nb",c', "wrong number of fields")],
+)
+def test_a_broken_record_fails_the_read(spark, tmp_path, odd_line, message):
+    path = file_with(tmp_path, "a.csv", "id,model\n" + "1,plain\n" * 10 + odd_line + "\n" + "2,plain\n" * 990)
+    with pytest.raises(Exception, match=message):
+        read_csv(spark, path, "id bigint, model string").collect()
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     path = file_with(tmp_path, "a.csv", f"note,brand,id\nx,007,{HIGHEST_ID}\ny,N/A,NA\n")
     assert read_csv(spark, path, "id bigint, brand string").collect() == [(HIGHEST_ID, "007"), (None, None)]
@@ -115,8 +139,9 @@ def test_raw_extracts_get_their_positions_from_line_order(spark, tmp_path):
 def test_keyless_files_give_back_their_devices_until_a_line_is_lost(spark, awkward_dir, many_partitions, tmp_path):
     tables = ParquetTables(spark, awkward_dir)
     aligned = aligned_predictions(tables["stored_predictions"], tables["stack_devices"])
-    devices = write_keyless(aligned, str(tmp_path), len(CLASSES))
-    restored = read_keyless(spark, str(tmp_path), devices, len(CLASSES)).collect()
+    paths = keyless_paths(str(tmp_path)) | {("test", "forests"): str(tmp_path / "elsewhere" / "any name.csv")}
+    devices = write_keyless(aligned, paths, len(CLASSES))
+    restored = read_keyless(spark, paths, devices, len(CLASSES)).collect()
     assert {(row.device_id, row.model): (row.split, row.target, row.probability) for row in restored} == {
         (row.device_id, model): (row.split, row.target, row[model]) for row in aligned.collect() for model in MODELS
     }
@@ -125,7 +150,7 @@ def test_keyless_files_give_back_their_devices_until_a_line_is_lost(spark, awkwa
 
     file_with(tmp_path / "test_net_handset.csv", "stray.csv", (",".join(map(str, range(12))) + "\n") * 2)
     with pytest.raises(ValueError, match="test_net_handset.csv has .* lines for"):
-        read_keyless(spark, str(tmp_path), devices, len(CLASSES))
+        read_keyless(spark, paths, None, len(CLASSES))
 
 
 @pytest.mark.parametrize(

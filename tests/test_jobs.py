@@ -1,22 +1,25 @@
 """The steps of the whole jobs. Class frequencies stand in for the slower learners."""
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.csv
 import pytest
 
 from cohortcast import cli, queries
 from cohortcast.domain import CLASSES, MODELS
+from cohortcast.jobs import boosting_runs
+from cohortcast.jobs.feature_store import FeatureStore
 from cohortcast.jobs.first_level import train_first_level
-from cohortcast.jobs.settings import FULL, Settings
+from cohortcast.jobs.settings import FULL, QUICK, Settings
 from cohortcast.jobs.stacking import run_ensemble, run_stacker, run_stacker_on_files
 from cohortcast.jobs.submissions import submit_model
-from cohortcast.learners import ClassFrequencies
+from cohortcast.learners import BoostedTrees, ClassFrequencies, NeuralNet
 from cohortcast.plans.predictions import aligned_predictions
-from cohortcast.sources.keyless import write_keyless
+from cohortcast.sources.keyless import keyless_paths, write_keyless
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.submission import read_submission
 from cohortcast.sources.tables import CsvTables, ParquetTables
@@ -117,11 +120,10 @@ def test_the_stacker_sets_aside_what_it_cannot_use_and_reads_keyless_files(spark
     assert spark.read.parquet(f"{tmp_path}/rejected/predictions").where("device_id = 3").count() == 8
     assert {file.stem for file in tmp_path.glob("reports/*.json")} == {"stack_boosted", "stack_net", "stack_mean"}
 
-    listed = write_keyless(aligned_predictions(written, devices), f"{tmp_path}/files", len(CLASSES))
+    paths = keyless_paths(f"{tmp_path}/files")
+    listed = write_keyless(aligned_predictions(written, devices), paths, len(CLASSES))
     listed = devices.join(listed, "device_id", "left_semi")
-    from_files = run_stacker_on_files(
-        f"{tmp_path}/files", listed, f"{tmp_path}/again", RUN_TIME, SETTINGS, with_net=True
-    )
+    from_files = run_stacker_on_files(spark, paths, listed, f"{tmp_path}/again", RUN_TIME, SETTINGS, with_net=True)
     assert sorted(from_files.predictions.collect()) == sorted(stack.predictions.collect())
 
 
@@ -131,6 +133,52 @@ def test_a_submission_lists_the_devices_that_it_lacks(spark, awkward_dir, tmp_pa
     assert (3,) in spark.read.parquet(f"{tmp_path}/unscored_devices").collect()
 
 
+def test_the_quick_budget_changes_only_the_size_of_each_model():
+    permitted = {
+        BoostedTrees: {"depth", "rate", "max_rounds"},
+        NeuralNet: {"hidden_layers", "batch_size", "max_epochs", "n_bags"},
+    }
+    for name in (*MODELS, "stack_boosted", "stack_net"):
+        quick, full = getattr(QUICK, name), getattr(FULL, name)
+        changed = {field for field, _ in asdict(quick).items() - asdict(full).items()}
+        assert changed <= permitted.get(type(full), {"n_trees"}), name
+    assert FULL.stack_boosted.max_bins == FULL.random_forest.max_bins == 256
+
+
+def test_a_resumed_booster_ends_as_an_unbroken_one_and_refuses_other_settings(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting_runs, "ROUNDS_PER_SAVE", 2)
+    settings = replace(FULL, n_folds=2, boosted_handset=BoostedTrees(depth=2, rate=0.9, max_rounds=12, patience=2))
+
+    def run(output, settings=settings, **options):
+        tables = ParquetTables(spark, tiny_dir)
+        return boosting_runs.run_booster(tables, str(tmp_path / output), "boosted_handset", settings, **options)
+
+    assert run("stopped", stop_after=3).rounds_run == [3, 3]
+    assert not (tmp_path / "stopped" / "predictions").exists()
+    with pytest.raises(ValueError, match="other settings or sources"):
+        run("stopped", settings.changed("boosted_handset.rate", 0.1))
+    resumed, unbroken = run("stopped"), run("unbroken")
+    assert max(resumed.rounds_run) > 3 and resumed.rounds_used == unbroken.rounds_used
+    np.testing.assert_allclose(np.array(resumed.curve), np.array(unbroken.curve), rtol=1e-9)
+    report = json.loads((tmp_path / "stopped" / "reports" / "boosted_handset.json").read_text())
+    assert report["seconds"] > 0 and report["settings"]["patience"] == 2
+
+
+def test_a_delivery_changes_the_feature_store_once(spark, tmp_path):
+    handsets = ["device_id,phone_brand,device_model", "77,unheard of,"]
+    lines = [(place, "handsets", "a", line) for place, line in enumerate(handsets)]
+    tables = ParquetTables(spark, write_tables(tmp_path, WORKED_EXAMPLE | {"csv_lines": lines}))
+    store, states = FeatureStore(tables, str(tmp_path / "store")), []
+    for _ in range(2):
+        store.start()
+        store.refresh(tables["csv_lines"])
+        states.append(sorted(store.read().collect()))
+    assert states[0] == states[1]
+    assert [row for row in states[0] if row.action != "kept"] == [("new", 77, "inserted", -1, -1, 0, 0, -1, -1, -1, 1, -1, -1, -1)]
+    report = json.loads((tmp_path / "store" / "reports" / "refresh-0.json").read_text())
+    assert report == {"unseen": {"phone_brand": 1, "device_model": 0}}
+
+
 def test_settings_can_be_changed_by_name():
     assert FULL.changed("extra_trees.n_trees", 5).extra_trees == replace(FULL.extra_trees, n_trees=5)
     with pytest.raises(ValueError, match="Unknown setting 'trees'"):

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 
 from cohortcast.domain import ACTIVITY_FEATURES, CLASSES, MODELS
-from cohortcast.queries import folds, learners, predictions, streams, training
-from cohortcast.queries.activity import ACTIVITY_FEATURES_SQL
+from cohortcast.queries import folds, learners, operations, predictions, streams, training
+from cohortcast.queries.activity import ACTIVITY_FEATURES_SQL, ACTIVITY_TOTALS_SQL
 from cohortcast.sources.tables import ALL_SOURCES
 from tests import brute_force
 from tests.comparison import run_sql
@@ -131,6 +131,9 @@ def test_single_fits(spark, sample_dir, train, test_devices, query):
     assert 0.6 < relative_loss(rows, train.target) < 0.95
     for twin in rows.filter(like="_probability"):
         assert rows[twin].equals(rows.probability)
+    if query is learners.app_matrix_net:
+        has_apps = rows.device_id.isin(run_sql(ACTIVITY_TOTALS_SQL, sample_dir)["device_id"].to_pylist())
+        assert relative_loss(rows[has_apps], train.target) < relative_loss(rows[~has_apps], train.target)
     if "is_top" in rows:
         likeliest = rows.sort_values("class_name").groupby("device_id").probability.idxmax()
         assert set(rows.index[rows.is_top]) == set(likeliest)
@@ -139,8 +142,26 @@ def test_single_fits(spark, sample_dir, train, test_devices, query):
 def test_the_best_round_beats_the_first_and_the_last(spark, sample_dir, train):
     stages = dict(list(learners.predict_best_round(spark, sample_dir).toPandas().groupby("stage")))
     losses = {stage: relative_loss(rows, train.target) for stage, rows in stages.items()}
-    assert losses["best"] < min(losses["first"], 0.95) and losses["best"] <= losses["last"]
-    assert 1 == stages["first"].n_rounds.max() < stages["best"].n_rounds.max() <= stages["last"].n_rounds.max()
+    assert losses["best"] < min(losses["first"], losses["last"], 0.95)
+    assert 1 == stages["first"].n_rounds.max() < stages["best"].n_rounds.max() < stages["last"].n_rounds.max()
+
+
+def test_tuning_marks_the_lowest_loss_over_all_folds(spark, sample_dir, train):
+    rows = operations.booster_tuning_job(spark, sample_dir).toPandas()
+    for _, trial in rows.groupby(["max_depth", "l1_penalty"]):
+        assert trial.n_devices.sum() == len(train)
+        np.testing.assert_allclose(trial.cv_loss, np.average(trial.log_loss, weights=trial.n_devices))
+    assert rows.cv_loss.nunique() == 6 and rows.is_best.equals(rows.cv_loss == rows.cv_loss.min())
+    assert 0.6 < rows.cv_loss.min() / entropy(train.target) < 0.95
+
+
+def test_a_saved_ensemble_repeats_its_training_run_and_scores_new_devices(spark, sample_dir, train):
+    rows = operations.ensemble_scoring_job(spark, sample_dir).toPandas()
+    assert rows.trained_probability.notna().equals(rows.split == "test")
+    kept, updated = (rows[(rows.split == "test") & (rows.action == action)] for action in ("kept", "updated"))
+    np.testing.assert_allclose(kept.probability, kept.trained_probability, rtol=0, atol=1e-12)
+    assert devices_of(rows, "new") and not np.allclose(updated.probability, updated.trained_probability)
+    assert relative_loss(rows, train.target) < 0.95
 
 
 def assert_stops_in_time(curve, step, patience, max_steps):
