@@ -149,7 +149,8 @@ def _cell_members(profiles: DataFrame, percent: int, capacity: Column) -> DataFr
         F.max(F.when(anchor, F.col("reach"))).alias("max_reach"),
         F.min_by("text_id", F.when(anchor, F.col("size") / F.col("reach"))).alias("leader"),
     )
-    viable = lookup(members, cells.where("n_texts > 1"), _CELL, "inner").where("size <= max_reach AND reach >= min_size")
+    placed = lookup(members, cells.where("n_texts > 1"), _CELL, "inner")
+    viable = placed.where("size <= max_reach AND reach >= min_size")
     n_blocks = F.ceil(F.col("n_texts") / capacity).alias("n_blocks")
     return materialize(viable.select(*_CELL, "text_id", "size", "reach", "leader", n_blocks), "cells")
 
@@ -178,11 +179,13 @@ def _remaining_tiles(members: DataFrame, capacity: Column) -> DataFrame | None:
     placed = placed.withColumn("block", F.struct("pool", F.pmod(F.xxhash64("text_id"), "n_parts").alias("part")))
     placed = materialize(placed.select(*_CELL, "block", "text_id", "size", "reach", "component"), "blocks")
 
+    # Pools are paired before blocks are, so that the pairs within a large component are never even listed.
     blocks = placed.groupBy(*_CELL, "block").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    others = blocks.withColumnsRenamed({name: f"other_{name}" for name in ("block", "size", "reach")})
-    meetings = lookup(blocks, others, _CELL, "inner").where(
-        "(block.pool != other_block.pool OR block.pool = -1) AND size <= other_reach AND other_size <= reach"
-    )
+    blocks = blocks.withColumn("pool", F.col("block.pool"))
+    others = blocks.withColumnsRenamed({name: f"other_{name}" for name in ("pool", "block", "size", "reach")})
+    to_pools = lookup(blocks, others.select(*_CELL, "other_pool").distinct(), _CELL, "inner")
+    meetings = lookup(to_pools.where("pool != other_pool OR pool = -1"), others, [*_CELL, "other_pool"], "inner")
+    meetings = meetings.where("size <= other_reach AND other_size <= reach")
     return lookup(placed, meetings.select(*_CELL, "block", "other_block"), [*_CELL, "block"], "inner").selectExpr(
         *_CELL,
         "text_id",
