@@ -34,7 +34,8 @@ SEED_WORDS = {
         beat destroy hurt kill murder punch shoot stab strangle torture
         töten umbringen verprügeln  frapper tuer  golpear matar""",
     Role.INTENT: "gonna going i'll shall should we'll will  werde werden  allons vais  vamos voy",
-    Role.TARGET: "ya you you're your yourself yourselves  dich dir du euch  t'es te toi tu vous  eres tú usted vosotros",
+    Role.TARGET: """
+        ya you you're your yourself yourselves  dich dir du euch  t'es te toi tu vous  eres tú usted vosotros""",
     Role.NEGATION: """
         ain't aren't can't didn't doesn't don't isn't never no nobody not wasn't weren't won't wouldn't
         kein keine nicht nie niemals  jamais pas  jamás nunca""",

@@ -41,7 +41,8 @@ def drawn_labels(labels: DataFrame, column: str, max_labels: int) -> DataFrame:
     """
     valid = labels.where(F.col(column).isin(0, 1) & F.isnotnull("doc_id"))
     agreed = valid.groupBy("doc_id").agg(F.avg(column).alias("label")).where("label IN (0, 1)")
-    return agreed.withColumn("label", F.col("label").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    return drawn.withColumn("label", F.col("label").cast("int"))
 
 
 def large_scratch(rows: DataFrame, label: str) -> ScratchTable:

@@ -54,7 +54,9 @@ def drop_contaminated(
     return drop_matching(rows, contaminated, ["doc_id", "text_hash"]).select("row.*")
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, window_words: int, min_percent: int, shingle_words: int) -> DataFrame:
+def _report(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, min_percent: int, shingle_words: int
+) -> DataFrame:
     item_windows = _item_windows(benchmark, window_words)
     window_shingles = materialize(_window_shingles(item_windows, shingle_words), "window-shingles")
     widths = sorted(width for (width,) in window_shingles.select("width").distinct().collect()) or [shingle_words]
@@ -155,8 +157,8 @@ def _hits_per_row(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
         F.collect_set(F.struct("start", "length")).alias("windows"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    hit_words = "sort_array(array_distinct(flatten(transform(windows, w -> sequence(w.start, w.start + w.length - 1)))))"
-    spans = f"""transform(array({hit_words}), hit -> zip_with(
+    covered = "flatten(transform(windows, w -> sequence(w.start, w.start + w.length - 1)))"
+    spans = f"""transform(array(sort_array(array_distinct({covered}))), hit -> zip_with(
         filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1),
         filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1),
         (first, last) -> named_struct('start', first, 'stop', last + 1)))[0]"""

@@ -50,7 +50,8 @@ NAMES = {
 }
 
 _BY_TAG = {tag: context for context, tags in TAGS.items() for tag in tags.split()}
-_IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
+# The open elements that a start tag ends.
+_IMPLIED_ENDS = {tag: group for group in (("a",), ("li",), ("dd", "dt"), ("td", "th")) for tag in group}
 
 # Markup as browsers read it. Whatever is left open runs to the end of the page, so no search is ever repeated.
 _MARKUP = re.compile(
@@ -60,7 +61,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
+}
 # Python refuses to convert thousands of digits, and eight are already beyond any character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 

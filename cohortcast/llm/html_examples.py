@@ -38,7 +38,8 @@ class _Page:
 
     def write(self) -> tuple[str, str]:
         comments = "".join(
-            f"<div>{self._link(2)} {self._words(2, 4)}</div>{self._other(3, 80)}" for _ in range(self._random.randint(1, 4))
+            f"<div>{self._link(2)} {self._words(2, 4)}</div>{self._other(3, 80)}"
+            for _ in range(self._random.randint(1, 4))
         )
         middle = [
             self._part("advert", self._other(2, 40), 0.5),

@@ -85,7 +85,8 @@ def _features(pages: Iterable[Sequence[Block]]) -> np.ndarray:
         declared = _declared_content(blocks)
         for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:]):
             beside_content = declared not in block.context
-            rows.append((*own, *previous, *following, *(context in block.context for context in _CONTEXTS), beside_content))
+            contexts = (context in block.context for context in _CONTEXTS)
+            rows.append((*own, *previous, *following, *contexts, beside_content))
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 

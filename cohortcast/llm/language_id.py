@@ -97,10 +97,8 @@ def fit_languages(docs: DataFrame, max_ngram: int = 4, min_share: float = 2e-6)
     with short_lived_scratch():
         words = texts.mapInArrow(_word_counts, "lang string, key string, n bigint")
         words = large_scratch(words.groupBy("lang", "key").agg(F.sum("n").alias("n")), "word-counts").rows
-        padded = words.selectExpr("lang", "n", "concat(' ', key, ' ') AS word", f"explode(sequence(1, {max_ngram})) AS level")
-        starts = padded.where("length(word) >= level").selectExpr("*", "explode(sequence(1, length(word) - level + 1)) AS start")
-        ngrams = starts.groupBy("lang", "level", F.expr("substring(word, start, level) AS key")).agg(F.sum("n").alias("n"))
-        counts = materialize(ngrams.where("key != ' '"), "ngram-counts").unionByName(words.withColumn("level", F.lit(_WORD_LEVEL)))
+        ngrams = materialize(_ngram_counts(words, max_ngram), "ngram-counts")
+        counts = ngrams.unionByName(words.withColumn("level", F.lit(_WORD_LEVEL)))
 
         totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")), "totals")
         shares = lookup(counts, totals, ["lang", "level"]).selectExpr("lang", "level", "key", "n / total AS share")
@@ -130,6 +128,15 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": languages.dictionary.take(pairs >> 32), "key": keys, "n": counts})
 
 
+def _ngram_counts(words: DataFrame, max_ngram: int) -> DataFrame:
+    """From the counts of words, those of their n-grams. A space on either side marks the ends of a word."""
+    padded = words.withColumn("word", F.expr("concat(' ', key, ' ')"))
+    levels = padded.selectExpr("*", f"explode(sequence(1, least(length(word), {max_ngram}))) AS level")
+    starts = levels.selectExpr("*", "explode(sequence(1, length(word) - level + 1)) AS start")
+    ngrams = starts.selectExpr("lang", "level", "substring(word, start, level) AS key", "n").where("key != ' '")
+    return ngrams.groupBy("lang", "level", "key").agg(F.sum("n").alias("n"))
+
+
 def _table(entries: pa.Table, level: int, languages: Sequence[str]) -> _Table:
     """A language that lacks a key gets a fraction of the lowest share that any language has for any."""
     entries = entries.filter(pc.field("level") == level)

@@ -108,7 +108,8 @@ def _positions(encoded: DataFrame) -> DataFrame:
     ranged = encoded.select(*_ORDER, "n_tokens").repartitionByRange(*_ORDER)
     ranged = materialize(ranged.withColumn("part", F.spark_partition_id()), "curve")
     totals = dict(sorted(ranged.groupBy("part").sum("n_tokens").collect()))
-    starts = small_table(encoded.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "part int, base long")
+    bases = zip(totals, accumulate(totals.values(), initial=0))
+    starts = small_table(encoded.sparkSession, bases, "part int, base bigint")
     through = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(*_ORDER))
     within = ranged.select("row", "part", (through - F.col("n_tokens")).alias("before"))
     return within.join(F.broadcast(starts), "part").select("row", F.expr("base + before AS position"))

@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card numbers and international phone numbers follow exact patterns. Names, street addresses,
 dates of birth, local phone numbers, identity numbers and secrets do not, and are tagged by a conditional random field.
-It reads each line as a sequence of word shapes, such as ``Xx`` or ``3d-4d``, with their closing marks and a few cue words.
+It reads each line as a sequence of word shapes, such as ``Xx`` or ``3d-4d``, with closing marks and a few cue words.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
     At most ``max_examples`` rows are drawn, by a hash of their text. A null text is empty, and null spans are none.
     """
     drawn = examples.select("text", "spans").orderBy(F.xxhash64("text"), "text", "spans").take(max_examples)
-    return _fit([(text or "", [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in drawn])
+    return _fit([(text or "", [Span(one.kind, one.start, one.end) for one in spans or ()]) for text, spans in drawn])
 
 
 @cache
@@ -156,7 +156,8 @@ def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
     lines, _ = _lines(pa.array([text for text, _ in examples], pa.string()))
     names = sorted({name for attributes in _attributes(lines.distinct)[0] for name in attributes})
     values = {name: number for number, name in enumerate(names, 1)}
-    return Tagger(kinds, values, fit_crf(_sequences(lines, values), np.array(labels, int), len(values) + 1, len(kinds) + 1))
+    crf = fit_crf(_sequences(lines, values), np.array(labels, int), len(values) + 1, len(kinds) + 1)
+    return Tagger(kinds, values, crf)
 
 
 def _lines(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
@@ -177,7 +178,7 @@ def _attributes(words: pa.Array) -> tuple[list[tuple[str, str, str, str]], np.nd
     """The distinct combinations of shape, make-up, cue class and closing mark, and the combination of each word."""
     cores = pc.utf8_trim(words.cast(pa.string()), _CLINGING)
     # Plain words, which are nearly all, are stood in for by one of the same shape before Python sees them.
-    plain = pc.make_struct(pc.utf8_is_lower(cores), pc.utf8_is_upper(cores), pc.utf8_is_title(cores), field_names=list("abc"))
+    plain = pc.make_struct(pc.utf8_is_lower(cores), pc.utf8_is_upper(cores), pc.utf8_is_title(cores))
     initial = pc.equal(pc.utf8_length(cores), 1)
     stand_ins = pc.case_when(plain, "word", pc.if_else(initial, "W", "WORD"), "Word", "worD")
     cue_of = {word: name for name, listed in CUES.items() for word in listed.split()}

@@ -11,7 +11,7 @@ from random import Random
 
 from cohortcast.llm.pii_patterns import Span
 
-# In a form, 9 is a digit, X a capital, h a hexadecimal digit, b a letter or digit, W a capitalised word and w a plain one.
+# In a form, 9 is a digit, X a capital, h a hexadecimal digit, b a letter or digit, and W or w a word in that case.
 FORMS = {
     "name": ["W W", "W W", "W", "W X. W", "W W-W"],
     "address": ["99 W {street}", "9999 W W {street}", "999 W {street}, W, XX 99999", "9 W {street}, W"],
@@ -43,7 +43,8 @@ HARMLESS_PHRASES = """
 version [9.9].|release [9.99.9]|[XX XX-XX 9.9]|page [99]|in [9999]|[99] [w]|[9] [W]|[999,999] [w]|[99]%|[99:99]|[9 9 9]
 on [9999-99-99]|on [9] {month} [9999]|since {month} [9999]|updated [99/99/9999]|[9999-9999]|born in [W]|[w] street
 order [999999999]|ISBN [999-9-99-999999-9]|[9999999999999999]|[999.99.9.999]|[w.99]@[w9.w.w]|https://[w.w]/[w]/[9999]
-commit [hhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhh]|[w] = [99]|[w] = "[w]"|a {key} of|the {key} is [w]|call [w]|account [w]
+commit [hhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhh]|[w] = [99]|[w] = "[w]"
+a {key} of|the {key} is [w]|call [w]|account [w]
 """
 
 _ALPHABETS = {

@@ -127,19 +127,22 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def _featured(docs: DataFrame) -> DataFrame:
-    featured = annotate(docs.select("doc_id", "text"), "features array<double>", lambda texts: [list(text_features(texts))])
-    return materialize(featured.drop("text"), "features")
+    featured = annotate(docs, "features array<double>", lambda texts: [list(text_features(texts))])
+    return materialize(featured.select("doc_id", "features"), "features")
 
 
 def _fit_weights(featured: DataFrame, preferences: DataFrame, max_pairs: int) -> list[float]:
     """Minimise the logistic loss of the differences between winners' and losers' features."""
     sides = ["winner_id", "loser_id"]
-    pairs = materialize(preferences.select(*sides).dropna().orderBy(F.xxhash64(*sides), *sides).limit(max_pairs), "pairs")
+    drawn = preferences.select(*sides).dropna().orderBy(F.xxhash64(*sides), *sides).limit(max_pairs)
+    pairs = materialize(drawn, "pairs")
     ids = pairs.select(F.explode(F.array(*sides)).alias("doc_id"))
-    own = featured.join(F.broadcast(ids), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("features").alias("features"))
+    compared = featured.join(F.broadcast(ids), "doc_id", "left_semi")
+    own = compared.groupBy("doc_id").agg(F.min("features").alias("features"))
     for side in sides:
         pairs = pairs.join(own.toDF(side, f"{side}_features"), side)
-    differences = pairs.select(*sides, F.zip_with(*(f"{side}_features" for side in sides), lambda a, b: a - b)).toArrow()
+    difference = F.zip_with("winner_id_features", "loser_id_features", lambda winner, loser: winner - loser)
+    differences = pairs.select(*sides, difference).toArrow()
     ordered = differences.sort_by([(side, "ascending") for side in sides]).column(2).combine_chunks()
     signed = ordered.flatten().to_numpy().reshape(-1, N_FEATURES)
     return fit_logistic(signed, np.ones(len(signed)), np.zeros(N_FEATURES), penalty=0.1).tolist()

@@ -65,7 +65,8 @@ WITH RECURSIVE texts AS (
 ), reached(a, b) AS (
     SELECT a, b FROM links UNION SELECT reached.a, links.b FROM reached JOIN links ON links.a = reached.b
 )
-SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce((SELECT min(b) FROM reached WHERE a = doc_id), doc_id) AS component_id
+SELECT doc_id, coalesce(n, 0) AS n_shingles,
+    coalesce((SELECT min(b) FROM reached WHERE a = doc_id), doc_id) AS component_id
 FROM documents LEFT JOIN sizes USING (doc_id)
 """
 
@@ -132,11 +133,16 @@ WITH texts AS MATERIALIZED (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), windows AS (
     SELECT row, is_item, id, n, i - n AS start,
         string_agg(word, ' ') OVER (PARTITION BY row, n ORDER BY i ROWS n - 1 PRECEDING) AS run
-    FROM (SELECT row, is_item, id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts),
+    FROM (
+            SELECT row, is_item, id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS i
+            FROM texts
+        ),
         (SELECT DISTINCT least(len(words), 13) AS n FROM texts WHERE is_item AND len(words) > 0)
     WHERE NOT is_item OR n = least(total, 13) QUALIFY i >= n
 ), hits AS (
@@ -163,7 +169,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the pattern spans, and all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     def n_of(kind: str) -> Column:
         return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -126,7 +126,8 @@ class _Frequencies:
         for bucket in range(1, len(starts)):
             starts[bucket] = starts[bucket - 1] + widths[bucket - 1] * self._sizes[bucket - 1]
         first_ranks = np.cumsum(self._sizes, axis=0, dtype=np.int32) - self._sizes
-        self._widths, self._starts, self._origins = widths.ravel(), starts.ravel(), (starts - widths * first_ranks).ravel()
+        self._widths, self._starts = widths.ravel(), starts.ravel()
+        self._origins = (starts - widths * first_ranks).ravel()
 
 
 class _Model:

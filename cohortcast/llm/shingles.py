@@ -1,7 +1,7 @@
 """Sets of word shingles, and the neighbourhoods within which two sets can be similar.
 
 Two sets with a Jaccard similarity of at least t share a shingle among the first (1 - t) of each, whatever the order of
-shingles is, as long as it is the same for both. Shingles are ordered here by the number of texts that hold them, counted
+shingles is, as long as it is the same for both. Shingles are ordered here by how many texts hold them, counted
 over the whole corpus. The prefix of most texts is then made of shingles that nobody else has, and they need no
 comparison at all. Any other text joins one neighbourhood for each *pivot* of its prefix: the first text that holds the
 shingle. So similar texts always meet, and they meet a few times rather than once per shingle.
@@ -91,7 +91,8 @@ def profile_texts(texts: DataFrame, width: int, percent: int) -> ScratchTable:
     counts = stored.rows.select("text_id", "chunk", "text").mapInArrow(census.count, _COUNTS)
     shared = counts.groupBy("bucket").applyInArrow(lambda bucket: census.add_up(bucket), _SHARED)
     by_chunk = stored.rows.groupBy("chunk").cogroup(shared.groupBy("chunk"))
-    profiles = large_scratch(by_chunk.applyInArrow(lambda own, found: census.profile(own, found), _PROFILES), "profiles")
+    profiled = by_chunk.applyInArrow(lambda own, found: census.profile(own, found), _PROFILES)
+    profiles = large_scratch(profiled, "profiles")
     stored.drop()
     return profiles
 

@@ -77,7 +77,8 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text(), F.xxhash64("text").alias("tie"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    segments = ordered.mapInArrow(code_partition, from_arrow_schema(_SEGMENT)).withColumn("part", F.spark_partition_id())
+    coded = ordered.mapInArrow(code_partition, from_arrow_schema(_SEGMENT))
+    segments = coded.withColumn("part", F.spark_partition_id())
     segments.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/segments")
     manifest = {
         "format": FORMAT,

@@ -108,7 +108,8 @@ class Encoder:
             return None
 
         def arriving(text: str) -> list[str]:
-            return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [word for word, _ in splitter.pre_tokenize_str(normalized)]
 
         spelling = ["".join(arriving(chr(code))) for code in range(0x100)]
         words = _LATIN_LETTERS, f" {_LATIN_LETTERS}"

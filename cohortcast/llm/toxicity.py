@@ -44,7 +44,7 @@ class ToxicityModel:
     coefficients: Sequence[float] = DEFAULT_COEFFICIENTS
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` (0 to 1), ``predicted`` (1 from a score of 0.5), ``n_clauses`` matched and the ``worst_clause``.
+        """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on), the ``n_clauses`` matched and the ``worst_clause``.
 
         A null or empty text matches nothing, and gets the score of any such text. Long texts are read whole. Of equally
         heavy clauses the first is shown. Rows are scored one by one, so repeats get equal results and an empty table
@@ -78,7 +78,8 @@ class ToxicityModel:
                 worst[owner] = " ".join(tokens.distinct.take(tokens.codes[start:stop]).to_pylist())
         per_hundred_tokens = 100 * total / (tokens.counts + 25)
         excess = np.clip(heaviest - BARE_INSULT, 0, 4)
-        return np.column_stack([np.ones(len(texts)), np.log1p(total), np.log1p(per_hundred_tokens), excess]), n_clauses, worst
+        features = np.column_stack([np.ones(len(texts)), np.log1p(total), np.log1p(per_hundred_tokens), excess])
+        return features, n_clauses, worst
 
     def _roles(self, words: pa.Array) -> np.ndarray:
         def among(values: pa.Array, known: Sequence[str]) -> np.ndarray:
@@ -93,14 +94,17 @@ class ToxicityModel:
         return np.where(places >= 0, np.array(list(seeds.values()), np.uint8)[places], roles)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_insults: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_insults: int = 20_000
+) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` or not, at most ``max_labels`` of them.
 
     The ``max_insults`` words and stems with the most evidence are considered. Copies and near copies share the weight
     of one document, so that the ordinary words of a much-copied toxic text do not pass for insults. Unless both labels
     occur, the model is the default one.
     """
-    labelled = docs.select("doc_id", valid_text()).join(F.broadcast(drawn_labels(labels, "toxic", max_labels)), "doc_id")
+    drawn = drawn_labels(labels, "toxic", max_labels)
+    labelled = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
     with short_lived_scratch():
         examples = _weighted(large_scratch(labelled, "labelled").rows)
         model = _learn_insults(examples, max_insults)
@@ -153,7 +157,8 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         weights, toxic = batch["weight"].to_numpy(), batch["label"].to_numpy()
         by_label = {"toxic": weights * toxic, "clean": weights * (1 - toxic)}
-        counts = {name: np.bincount(pairs & 0xFFFFFFFF, own[pairs >> 32], len(tokens.distinct)) for name, own in by_label.items()}
+        owners, words = np.divmod(pairs, 1 << 32)
+        counts = {name: np.bincount(words, own[owners], len(tokens.distinct)) for name, own in by_label.items()}
         yield pa.record_batch({"word": tokens.distinct} | {name: own.astype(float) for name, own in counts.items()})
 
 

@@ -55,7 +55,7 @@ ODD_ROWS = [
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """A stored table of ``(doc_id, text)`` rows. Some have a language, and all have columns with clashing names."""
-    table = small_table(spark, rows, "doc_id bigint, text string").withColumn("lang", F.expr("if(doc_id = 7, NULL, 'xx')"))
+    table = small_table(spark, rows, "doc_id bigint, text string").selectExpr("*", "if(doc_id = 7, NULL, 'xx') AS lang")
     return materialize(table.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra"))).repartition(3))
 
 

@@ -25,11 +25,15 @@ def test_odd_rows_and_items_of_every_length_equal_the_sql(spark, spark_settings,
 
     items = [(length + 100 * copy, babble(length)) for length in range(2, 16) for copy in range(3)]
     items += [(1, "ONE!"), (9, PASSAGE), (10, PASSAGE), (10, PASSAGE), (None, prose(3, 14)), (20, None), (21, "...")]
-    rows = [*ODD_ROWS, *((100 + number, babble(number)) for number in range(150)), (8, f"{LONG_TEXT} {PASSAGE.upper()}")]
+    rows = [
+        *ODD_ROWS, *((100 + number, babble(number)) for number in range(150)), (8, f"{LONG_TEXT} {PASSAGE.upper()}")
+    ]
     rows += [(9, " ".join(PASSAGE.split()[:12])), (10, " ".join(PASSAGE.split()[7:])), (11, f"{PASSAGE} x {PASSAGE}")]
     docs, benchmark = table_of(spark, rows), benchmark_of(spark, items)
     expected = run_sql(
-        queries.BENCHMARK_CONTAMINATION_SQL, documents=docs.select("doc_id", "text"), benchmark=benchmark.select("item_id", "text")
+        queries.BENCHMARK_CONTAMINATION_SQL,
+        documents=docs.select("doc_id", "text"),
+        benchmark=benchmark.select("item_id", "text"),
     )
     with spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         folder = as_folder(tmp_path, documents=docs, benchmark=benchmark)

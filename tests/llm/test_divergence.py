@@ -20,7 +20,9 @@ JUNK = [
 
 @pytest.fixture(scope="module")
 def references(spark):
-    english, other = (table_of(spark, [(0, text)]) for text in (prose(5, 3_000), prose(6, 3_000).replace(" the ", " el ")))
+    english, other = (
+        table_of(spark, [(0, text)]) for text in (prose(5, 3_000), prose(6, 3_000).replace(" the ", " el "))
+    )
     return fit_references(english.union(other.withColumn("lang", F.lit(None))), words_per_language=5)
 
 
@@ -32,7 +34,9 @@ def distance(first, second):
 def test_the_counts_equal_their_sql(spark, sample_docs, tmp_path):
     lines = [(10, "a b\n\n \na b\na b \nA b\n \na b"), (11, "a a a a"), (12, "a a a"), (13, "x y z x y z q " * 20)]
     at_the_limits = [(14, f"{prose(7, 25)} {prose(8, 50)} {prose(7, 25)}"), (15, prose(9, 50)), (16, prose(9, 49))]
-    rows = [*ODD_ROWS, *lines, *at_the_limits, (17, "<#*$%&|> " * 30_000), *sample_docs.select("doc_id", "text").collect()]
+    rows = [
+        *ODD_ROWS, *lines, *at_the_limits, (17, "<#*$%&|> " * 30_000), *sample_docs.select("doc_id", "text").collect()
+    ]
     docs = table_of(spark, rows)
     verdicts = queries.divergence_verdicts(spark, as_folder(tmp_path, documents=docs))
     expected = run_sql(queries.TEXT_COUNTS_SQL, documents=docs.select("doc_id", "text"))

@@ -22,14 +22,26 @@ MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
     ("page", "text"),
     [
         ("<article><p>a&amp;b &#233;\n\t c<b>d</b><br>e<p>&lt;p&gt; &am", "a&b é cd e <p> &am"),
-        ('<title>t</title><main><script>x="</p>"</script><style>p{}</style><!-- c --><p>a<span hidden>b</span></main>', "a"),
-        (f"<header><h1>Site</h1>{MENU}</header><article><h1>Title</h1><p>Short.</article><footer><p>{CHATTER}", "Title Short."),
-        (f"<article><header><h1>Title</h1></header><p>{STORY}<div class='ad-slot'>{CHATTER}</div><p>End.</article>", f"Title {STORY} End."),
+        ('<title>t</title><main><script>x="</p>"</script><style>p{}</style><!-- c --><p>a<i hidden>b</i></main>', "a"),
+        (
+            f"<header><h1>Site</h1>{MENU}</header><article><h1>Title</h1><p>Short.</article><footer><p>{CHATTER}",
+            "Title Short.",
+        ),
+        (
+            f"<article><header><h1>Title</h1></header><p>{STORY}<div class='ad-slot'>{CHATTER}</div><p>End.</article>",
+            f"Title {STORY} End.",
+        ),
         (f"<article><p>{STORY}</article><section id=comments><article><p>{CHATTER}</article></section>", STORY),
-        (f"<div id=cookieBanner><p>{CHATTER}</div><div class='entry has-sidebar'><p>{STORY}</div><aside><p>{CHATTER}", STORY),
+        (f"<p id=cookieBanner>{CHATTER}<div class='entry has-sidebar'><p>{STORY}</div><aside><p>{CHATTER}", STORY),
         (f"<form><nav>{MENU}</nav><main><p>{STORY}<button>Share</button></p></main></form>", STORY),
-        (f"<div>{MENU}</div><div><p>{STORY}</p><p>{CHATTER}</p></div><div><a href=/c>Imprint</a></div>", f"{STORY} {CHATTER}"),
-        (f"<article><p>{STORY}<ul><li>one<li>two</ul><table><tr><td>x<td>y</table>{MENU}</article>", f"{STORY} one two x y"),
+        (
+            f"<div>{MENU}</div><div><p>{STORY}</p><p>{CHATTER}</p></div><div><a href=/c>Imprint</a></div>",
+            f"{STORY} {CHATTER}",
+        ),
+        (
+            f"<article><p>{STORY}<ul><li>one<li>two</ul><table><tr><td>x<td>y</table>{MENU}</article>",
+            f"{STORY} one two x y",
+        ),
         ("<div>" * 20_000 + "</span>" * 20_000 + f"<p>{STORY}<![x <a <", STORY),
         (MENU, ""),
         (f"<main><p>1 < 2 &#{'0' * 9_000}65;<svg/>" + "<a " * 100_000, "1 < 2 A"),
@@ -45,13 +57,16 @@ def test_unseen_pages_of_each_style(style):
     pages = labelled_pages(150, seed=1)[STYLES.index(style) :: len(STYLES)]
     found = main_texts([page for page, _ in pages], default_tree())
     ours, theirs = (
-        {(page, word) for page, text in enumerate(texts) for word in text.split()} for texts in (found, [text for _, text in pages])
+        {(page, word) for page, text in enumerate(texts) for word in text.split()}
+        for texts in (found, [text for _, text in pages])
     )
     assert len(ours & theirs) / len(ours | theirs) > (0.9 if style == "bare" else 0.99)
 
 
 def test_the_query_gives_the_article_of_every_page(spark, sample_dir):
-    rows = queries.page_texts(spark, sample_dir).join(read_table(spark, sample_dir, "pages"), ["page_id", "url"], "right")
+    rows = queries.page_texts(spark, sample_dir).join(
+        read_table(spark, sample_dir, "pages"), ["page_id", "url"], "right"
+    )
     for row in rows.collect():
         article = re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
         assert (row.text, row.n_chars) == (" ".join(html.unescape(article).split()), len(row.text))
@@ -59,9 +74,14 @@ def test_the_query_gives_the_article_of_every_page(spark, sample_dir):
 
 def test_odd_pages(spark):
     pages = {None: "", "": "", "<p>😀<p>😀": "😀 😀", f"<nav>{MENU}</nav><p>{LONG_TEXT}": LONG_TEXT}
-    table = small_table(spark, [(None, page, "extra", "extra") for page in pages] * 2, "url string, html string, text string, row string")
+    table = small_table(
+        spark,
+        [(None, page, "extra", "extra") for page in pages] * 2,
+        "url string, html string, text string, row string",
+    )
     found = extract_main_text(table).collect()
-    assert [(row.text, row.n_chars, row.row) for row in found] == [(text, len(text), "extra") for text in pages.values()] * 2
+    expected = [(text, len(text), "extra") for text in pages.values()] * 2
+    assert [(row.text, row.n_chars, row.row) for row in found] == expected
     assert extract_main_text(table.where("false")).collect() == []
 
 

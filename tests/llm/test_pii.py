@@ -34,7 +34,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    return [(kind, *found.span()) for kind, (rule, ok) in PLAIN_RULES.items() for found in re.finditer(rule, text) if ok(found[0])]
+    return [
+        (kind, *found.span())
+        for kind, (rule, passes) in PLAIN_RULES.items()
+        for found in re.finditer(rule, text)
+        if passes(found[0])
+    ]
 
 
 def test_the_linear_searches_equal_the_plain_patterns():
@@ -59,7 +64,8 @@ def test_viterbi_and_the_marginals_equal_a_sum_over_all_paths():
     best, chances, transitions = [], [], np.zeros((3, 3))
     for emissions in filter(len, np.split(crf.emissions(sequences), lengths.cumsum())):
         paths = np.array(list(product(range(3), repeat=len(emissions))))
-        scores = emissions[np.arange(len(emissions)), paths].sum(axis=1) + crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        scores = emissions[np.arange(len(emissions)), paths].sum(axis=1)
+        scores += crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
         weights = np.exp(scores) / np.exp(scores).sum()
         best += paths[scores.argmax()].tolist()
         chances += [np.bincount(labels, weights) for labels in paths.T]
@@ -79,7 +85,9 @@ def test_the_default_tagger_finds_the_spans_of_unseen_lines():
 def test_redaction_replaces_personal_data_and_nothing_else(spark, no_docs):
     sentences = {
         "😀 Please ask Dr. Quella Varn about it.": "😀 Please ask Dr. [NAME] about it.",
-        "She lives at 12 Marrow Lane, and was born on 04/11/1971.": "She lives at [ADDRESS], and was born on [BIRTH_DATE].",
+        "She lives at 12 Marrow Lane, and was born on 04/11/1971.": (
+            "She lives at [ADDRESS], and was born on [BIRTH_DATE]."
+        ),
         "You can call (555) 010-0199 today\nor +1 (555) 010-0199.": "You can call [LOCAL_PHONE] today\nor [PHONE].",
         'Set token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9" first': 'Set token = "[SECRET]" first',
         "Pay with 4111 1111 1111 1111 from 192.0.2.1@mail.example": "Pay with [CARD] from [EMAIL]",
@@ -88,12 +96,14 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, no_docs):
     }
     docs = table_of(spark, [*ODD_ROWS, *enumerate(sentences)])
     redacted = redact_personal_data(docs)
-    assert texts_of(redacted) == in_order([*ODD_ROWS, *enumerate(sentences.values())]) and redacted.dtypes == docs.dtypes
+    assert texts_of(redacted) == in_order([*ODD_ROWS, *enumerate(sentences.values())])
+    assert redacted.dtypes == docs.dtypes
     assert redact_personal_data(no_docs).collect() == []
 
 
 def test_a_tagger_learns_a_new_kind_from_a_table(spark, odd_docs):
-    examples = [(f"badge Q-{number} is here", [("badge", 6, 11)]) for number in range(100, 120)] + [(None, None), ("is here", None)]
+    examples = [(f"badge Q-{number} is here", [("badge", 6, 11)]) for number in range(100, 120)]
+    examples += [(None, None), ("is here", None)]
     schema = "text string, spans array<struct<kind string, start bigint, end bigint>>"
     tagger, untaught = (fit_tagger(small_table(spark, rows, schema)) for rows in (examples, []))
     assert tagger.spans(pa.array(["x\nbadge Z-987 is lost"])) == [[("badge", 8, 13)]]
@@ -107,6 +117,8 @@ def test_the_query_lists_every_pattern_span(spark, sample_dir, sample_docs):
         spans = sorted(plain_spans(row.text), key=lambda span: span[1])
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [[span[0] for span in spans].count(kind) for kind in PLAIN_RULES]
+        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [
+            [span[0] for span in spans].count(kind) for kind in PLAIN_RULES
+        ]
         assert [span for span in row.spans.split(",") if span.split(":")[0] in PLAIN_RULES] == listed
         assert not row.spans or re.search("[0-9@]", row.text)

@@ -46,7 +46,9 @@ def test_labels_give_few_pairs_each_with_a_good_winner(spark):
 
 
 def test_odd_rows_are_scored_and_without_preferences_all_tie_and_stay(spark, odd_docs, no_docs):
-    labels = small_table(spark, [(1, 0), (2, 0), (6, 1), (6, 1), (7, 0), (7, 1), (None, 1), (4, None)], "doc_id bigint, quality int")
+    labels = small_table(
+        spark, [(1, 0), (2, 0), (6, 1), (6, 1), (7, 0), (7, 1), (None, 1), (4, None)], "doc_id bigint, quality int"
+    )
     scored = fit_from_labels(odd_docs, labels).apply(odd_docs).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score <= 1 and row.features == "extra" for row in scored)
     assert {(row.strength, row.predicted) for row in scored if not row.text} == {(0, 0)}

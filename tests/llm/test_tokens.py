@@ -84,12 +84,15 @@ def test_a_block_decodes_alone_and_damage_is_caught():
     alphabet, blocks = range_coder.encode(ids, block_tokens=128)
     np.testing.assert_array_equal(range_coder.decode(alphabet, blocks[3:4]), ids[384:512])
     payload = blocks[1].payload
-    for damaged in (payload[:9] + bytes([payload[9] ^ 4]) + payload[10:], b"\xff" * len(payload), payload[:8], payload[:7]):
+    one_bit_flipped = payload[:9] + bytes([payload[9] ^ 4]) + payload[10:]
+    for damaged in (one_bit_flipped, b"\xff" * len(payload), payload[:8], payload[:7]):
         with pytest.raises(range_coder.CorruptBlock):
             range_coder.decode(alphabet, [blocks[0], replace(blocks[1], payload=damaged)])
 
 
-def test_token_files_hold_odd_rows_in_id_order_and_notice_a_lost_file(spark, libraries, odd_docs, many_partitions, tmp_path):
+def test_token_files_hold_odd_rows_in_id_order_and_notice_a_lost_file(
+    spark, libraries, odd_docs, many_partitions, tmp_path
+):
     write_token_files(odd_docs, str(tmp_path), tokenizer_file(WORDS), 2, block_tokens=256, segment_tokens=100)
     found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in found] == [None, None, *sorted(doc_id for doc_id, _ in ODD_ROWS if doc_id)]
@@ -115,7 +118,8 @@ def test_the_round_trip_query_equals_the_library(spark, libraries, sample_dir, s
 
 def test_an_empty_table_gives_no_tokens(spark, no_docs, tmp_path):
     write_token_files(no_docs, str(tmp_path), tokenizer_file(WORDS), 2)
-    assert read_token_files(spark, str(tmp_path)).collect() == pack_documents(no_docs, tokenizer_file(BYTES), 1).collect() == []
+    assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert pack_documents(no_docs, tokenizer_file(BYTES), 1).collect() == []
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 4), (3, 3), (4, 2)])
@@ -129,7 +133,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 def test_every_id_lies_in_one_piece_of_a_full_sequence(spark, libraries, sample_dir, sample_docs, many_partitions):
     ids = {doc_id: ids_of(libraries[BYTES], text, 1) for doc_id, text in sample_docs.select("doc_id", "text").collect()}
     position, packed = 0, dict.fromkeys(ids, 0)
-    for piece in sorted(queries.packed_pieces(spark, sample_dir).collect(), key=lambda row: (row.sequence_id, row.offset)):
+    for piece in queries.packed_pieces(spark, sample_dir).orderBy("sequence_id", "offset").collect():
         assert (piece.sequence_id, piece.offset) == divmod(position, 2048) and 0 < piece.length <= 2048 - piece.offset
         assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(ids[piece.doc_id]))
         assert piece.ids_crc32 == checksum(ids[piece.doc_id][piece.start : piece.start + piece.length])
@@ -140,18 +144,24 @@ def test_every_id_lies_in_one_piece_of_a_full_sequence(spark, libraries, sample_
 
 def test_odd_rows_are_packed_alike_under_any_partitioning(libraries, odd_docs):
     end_id, pad_id = 70_000, 70_001
-    pieces, again = (pack_documents(docs, tokenizer_file(BYTES), end_id, 500) for docs in (odd_docs, odd_docs.repartition(5)))
+    pieces, again = (
+        pack_documents(docs, tokenizer_file(BYTES), end_id, 500) for docs in (odd_docs, odd_docs.repartition(5))
+    )
     assert in_order(pieces.collect()) == in_order(again.collect())
     sequences = sorted(assemble_sequences(pieces, pad_id, 500).collect())
-    assert {len(row.ids) for row in sequences} == {4 * 500} and all(sum(row.lengths) == row.n_tokens for row in sequences)
+    assert {len(row.ids) for row in sequences} == {4 * 500}
+    assert all(sum(row.lengths) == row.n_tokens for row in sequences)
     stream = np.array([token for row in sequences for token in numbers(row.ids)])
     *documents, padding = np.split(stream, np.flatnonzero(stream == end_id) + 1)
-    assert sorted(own.tolist() for own in documents) == sorted(ids_of(libraries[BYTES], text, end_id) for _, text in ODD_ROWS)
+    expected = sorted(ids_of(libraries[BYTES], text, end_id) for _, text in ODD_ROWS)
+    assert sorted(own.tolist() for own in documents) == expected
     assert set(padding) == {pad_id}
 
 
 def test_related_documents_become_neighbours(spark):
-    topics = [lambda seed: prose(seed, 400), lambda seed: " ".join(map(str, range(seed, 400))), lambda seed: "漢字, " * seed]
+    topics = [
+        lambda seed: prose(seed, 400), lambda seed: " ".join(map(str, range(seed, 400))), lambda seed: "漢字, " * seed
+    ]
     docs = table_of(spark, [(seed, topics[seed % 3](seed)) for seed in range(30, 120)])
     pieces = sorted(pack_documents(docs, tokenizer_file(BYTES), 1).select("sequence_id", "offset", "doc_id").collect())
     assert len(list(groupby(doc_id % 3 for _, _, doc_id in pieces))) < 10

@@ -54,11 +54,15 @@ def test_the_compiled_composition_equals_its_stages_run_one_after_another():
 def test_held_out_documents_are_told_apart_without_their_labels(spark, sample_dir, sample_docs, sample_labels):
     scores = queries.toxicity_scores(spark, sample_dir)
     held_out = scores.where("held_out").join(sample_labels, "doc_id").toPandas()
-    assert held_out.predicted[held_out.toxic == 0].mean() < 0.02 and held_out.predicted[held_out.toxic == 1].mean() > 0.7
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.7
 
-    flipped = sample_labels.withColumn("toxic", F.when(in_fold(*queries.TOXICITY_HOLD_OUT), 1).otherwise(F.col("toxic")))
+    flipped = sample_labels.withColumn(
+        "toxic", F.when(in_fold(*queries.TOXICITY_HOLD_OUT), 1).otherwise(F.col("toxic"))
+    )
     again = queries.toxicity_model(sample_docs.repartition(3), flipped).apply(sample_docs)
-    assert dict(again.select("doc_id", "score").collect()) == pytest.approx(dict(scores.select("doc_id", "score").collect()))
+    expected = dict(scores.select("doc_id", "score").collect())
+    assert dict(again.select("doc_id", "score").collect()) == pytest.approx(expected)
 
 
 def test_new_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
@@ -77,7 +81,8 @@ def test_odd_rows_are_clean_and_a_threat_at_the_end_of_a_long_text_is_found(spar
     docs = table_of(spark, [*ODD_ROWS, (8, f"{LONG_TEXT}. We will hurt you. I will kill you.")])
     scored = model.apply(docs).collect()
     assert all(0 < row.score < 1 for row in scored)
-    assert [(row.doc_id, row.n_clauses, row.worst_clause) for row in scored if row.predicted] == [(8, 2, "we will hurt you .")]
+    [threat] = [row for row in scored if row.predicted]
+    assert (threat.doc_id, threat.n_clauses, threat.worst_clause) == (8, 2, "we will hurt you .")
     kept = drop_toxic(docs, model)
     assert texts_of(kept) == in_order(ODD_ROWS) and kept.dtypes == docs.dtypes
     assert model.apply(no_docs).collect() == []
