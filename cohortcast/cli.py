@@ -63,7 +63,8 @@ def _stack(tables: Tables, options: argparse.Namespace) -> None:
     rest = options.output, options.run_time, _settings(options), options.with_net
     if options.keyless or options.path:
         listed = None if options.device_lists else tables["stack_devices"]
-        run_stacker_on_files(tables.spark, keyless_paths(options.keyless or options.source) | dict(options.path), listed, *rest)
+        paths = keyless_paths(options.keyless or options.source) | dict(options.path)
+        run_stacker_on_files(tables.spark, paths, listed, *rest)
     else:
         run_stacker(tables["stored_predictions"], tables["stack_devices"], *rest)
 
@@ -200,7 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument(
         "--settings", type=lambda path: json.loads(Path(path).read_text()), default={}, help="JSON file of such changes"
     )
-    keyless.add_argument("--path", type=_source_path, action="append", default=[], help="one source, as SPLIT.SOURCE=PATH")
+    keyless.add_argument(
+        "--path", type=_source_path, action="append", default=[], help="one source, as SPLIT.SOURCE=PATH"
+    )
     boosting.add_argument("booster", choices=BOOSTERS)
     submitting.add_argument(
         "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="time in the submission's name"
@@ -225,7 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     first_level.add_argument("--folds", choices=["shuffled", "ordered"], default="shuffled")
     stack = command(_stack, training, submitting, keyless)
     stack.add_argument("--keyless", help="folder of keyless CSV sources named SPLIT_SOURCE.csv")
-    stack.add_argument("--device-lists", action="store_true", help="take their ids from SPLIT.devices, not stack_devices")
+    stack.add_argument(
+        "--device-lists", action="store_true", help="take their ids from SPLIT.devices, not stack_devices"
+    )
     command(_hand_over, keyless)
     command(_boost, boosting, training).add_argument("--stop-after", type=int, help="pause after this many rounds")
     command(_tune, boosting, training).add_argument(

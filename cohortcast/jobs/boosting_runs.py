@@ -62,8 +62,8 @@ def run_booster(
 
     examples = _examples(tables, name, settings)
     last_round = min(learner.max_rounds, stop_after or learner.max_rounds)
-    stages = replace(learner, max_rounds=last_round).fit_in_stages(examples, range(settings.n_folds), ROUNDS_PER_SAVE, saved)
-    for model in stages:
+    limited = replace(learner, max_rounds=last_round)
+    for model in limited.fit_in_stages(examples, range(settings.n_folds), ROUNDS_PER_SAVE, saved):
         save(model)
     if last_round == learner.max_rounds or max(model.rounds_run) < last_round:
         log.info("%s ended after %s rounds and %.0f s with %s", name, model.rounds_run, state["seconds"], learner)
@@ -99,7 +99,8 @@ def tune_booster(
     attempts = [partial(attempt, dict(zip(grid, values))) for values in product(*grid.values())]
     trials = sorted(concurrently(tables.spark, attempts), key=lambda trial: trial.cv_loss)
     winning = asdict(getattr(settings, name)) | dict(trials[0].changes)
-    storage.write_json(tables.spark, f"{output}/settings.json", {f"{name}.{key}": value for key, value in winning.items()})
+    by_full_name = {f"{name}.{setting}": value for setting, value in winning.items()}
+    storage.write_json(tables.spark, f"{output}/settings.json", by_full_name)
     _store(trials[0].model, examples, output, settings=winning)
     return trials
 
@@ -108,13 +109,15 @@ def _examples(tables: Tables, name: str, settings: Settings) -> Examples:
     """The inputs and folds that the booster has in the ensemble."""
     if name == "stack_boosted":
         aligned = storage.materialize(aligned_predictions(*(tables[source] for source in _STACK_SOURCES)), "aligned")
-        return replace(second_level_examples(aligned, aligned.dropna(subset="target"), CLASSES, settings.n_folds), name=name)
+        labelled = aligned.dropna(subset="target")
+        return replace(second_level_examples(aligned, labelled, CLASSES, settings.n_folds), name=name)
     if name == "boosted_handset":
         features = handset_features(tables)
     else:
         features = activity_features(tables, settings.app_row_limit, exact=False)
     train = tables["gender_age_train"]
-    rows = storage.materialize(attach_folds(features, device_folds(train, settings.n_folds, settings.fold_seed)), "features")
+    folds = device_folds(train, settings.n_folds, settings.fold_seed)
+    rows = storage.materialize(attach_folds(features, folds), "features")
     return Examples(rows, DEVICE_KEY, Encoder(name).columns, class_names(train, "target"), settings.n_folds, name)
 
 

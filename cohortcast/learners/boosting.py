@@ -137,7 +137,8 @@ class BoostedTrees(Learner):
             packed = []
             for fit in fits:
                 n_rounds = fit.progress.best_step + 1 if self.patience else len(fit.rounds)
-                packed.append(BoostedModel.pack(fit.start, [_with_cut_values(trees, cuts) for trees in fit.rounds], n_rounds))
+                rounds = [_with_cut_values(trees, cuts) for trees in fit.rounds]
+                packed.append(BoostedModel.pack(fit.start, rounds, n_rounds))
             curve = [point for fit in fits for point in fit.progress.curve]
             return BoostedModel(examples.features, examples.classes, tuple(held_out), packed, curve=curve)
 
@@ -342,7 +343,8 @@ def _sampled_copies(weight: np.ndarray, row_hash: np.ndarray, row_seeds: np.ndar
     uniform = (row_hash.view(np.uint64) * (row_seeds[:, None] | np.uint64(1)) >> np.uint64(40)) / 2.0**24
     drawn = np.floor(share + uniform)
     few, many = (weight > 1) & (weight <= _MAX_TABULATED_COPIES), weight > _MAX_TABULATED_COPIES
-    drawn[:, few] = _binomial_table(share).searchsorted(weight[few] + uniform[:, few], "right") % (_MAX_TABULATED_COPIES + 1)
+    places = _binomial_table(share).searchsorted(weight[few] + uniform[:, few], "right")
+    drawn[:, few] = places % (_MAX_TABULATED_COPIES + 1)
     # Tukey's lambda distribution gives the normal quantiles to within about a percent.
     normal = 4.91 * (uniform[:, many] ** 0.14 - (1 - uniform[:, many]) ** 0.14)
     mean = weight[many] * share

@@ -2,7 +2,7 @@
 
 MLlib's perceptron has no dropout, batch normalisation, rectifiers or Adam. Here the rows are hashed into shards, and
 the weights are a table (see ``net_tables``). In an epoch every shard runs shuffled mini-batches over its own rows,
-starting from the shared weights and Adam moments. A shuffle averages the changes to both by row count, and the result is
+starting from the shared weights and Adam moments. A shuffle averages the changes to both by row count, which gives
 the next epoch's table. Several folds and bags advance in the same job.
 """
 
@@ -36,7 +36,9 @@ SCORING_ROWS_PER_SHARD = 50_000
 
 _SCORING_BATCH = 800
 _LINES_PER_DRAW = 1_024
-_LINES = pa.schema({"fit": pa.int32(), "line": pa.int32(), "shard": pa.int32(), "state": pa.binary(), "scores": pa.list_(pa.float64())})
+_LINES = pa.schema(
+    dict.fromkeys(["fit", "line", "shard"], pa.int32()) | {"state": pa.binary(), "scores": pa.list_(pa.float64())}
+)
 _LINES_DDL = "fit int, line int, shard int, state binary, scores array<double>"
 # A shard reports its scores on a line of its own, counted up from this one.
 _FIRST_SCORE_LINE = -(2**31)
@@ -85,7 +87,8 @@ class NetModel(Model):
             return pa.table(scored.select(["row_hash", "second_hash"]).append_column("probability", probability))
 
         fits, schema = list(range(len(self.fits))), "row_hash bigint, second_hash bigint, probability array<double>"
-        scores = visit_shards(pack_shards(distinct.rows, n_shards), n_shards, self.weights(), fits, layout, score, schema)
+        shards = pack_shards(distinct.rows, n_shards)
+        scores = visit_shards(shards, n_shards, self.weights(), fits, layout, score, schema)
         means = scores.groupBy("row_hash", "second_hash").agg(P.mean("probability", len(self.classes)).alias("mean"))
         means = materialize(means, "scores")
         distinct.drop()
@@ -98,7 +101,8 @@ class NetModel(Model):
 
     @classmethod
     def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> list[NetFit]:
-        table, layout = spark.read.parquet(f"{path}/weights"), Layout(tuple(storage.read_json(spark, f"{path}/layout.json")))
+        table = spark.read.parquet(f"{path}/weights")
+        layout = Layout(tuple(storage.read_json(spark, f"{path}/layout.json")))
         gapless = F.expr(f"min(line) = {-layout.n_later_lines} AND max(line) - min(line) + 1 = count(*)")
         extents = table.groupBy("fit").agg(F.when(gapless, F.count("*"))).collect()
         if len(extents) != n_fits or {n_lines for _, n_lines in extents} != {extents[0][1] or 0}:
@@ -149,7 +153,8 @@ class NeuralNet(Learner):
         stored.drop()
 
         plans = [_Plan(fold, bag, int(n_rows[folds != fold].sum())) for fold in held_out for bag in range(self.n_bags)]
-        training = _Training(self, Layout((*self.hidden_layers, len(examples.classes))), int(widths.max()), n_shards, plans)
+        layout = Layout((*self.hidden_layers, len(examples.classes)))
+        training = _Training(self, layout, int(widths.max()), n_shards, plans)
         progress = [Progress(examples.name, plan.fold, self.patience, plan.bag) for plan in plans]
         fits = []
         for first in range(0, len(plans), self.fits_per_turn):
@@ -190,7 +195,9 @@ class _Training:
             )
             scored = current
             if epoch < self.settings.max_epochs:
-                own = lines.where(F.col("fit").isin(running) & F.isnull("scores")).withColumn("shard", F.lit(self.n_shards))
+                # The weights themselves are added last, as if one more shard had sent them.
+                own = lines.where(F.col("fit").isin(running) & F.isnull("scores"))
+                own = own.withColumn("shard", F.lit(self.n_shards))
                 tables.append(current := ScratchTable(add_up_lines(changes.unionByName(own), self.n_shards), "weights"))
                 changes = lines = current.rows
             for number, sums in _summed_scores(changes) if epoch else ():
@@ -205,11 +212,13 @@ class _Training:
         return [NetFit(kept[number].rows, number, self.layout) for number in progress]
 
     def _random(self, fit: int, *purpose: int) -> np.random.Generator:
-        return np.random.default_rng([self.settings.seed, self.plans[fit].fold - KEEP_ALL, self.plans[fit].bag, *purpose])
+        plan = self.plans[fit]
+        return np.random.default_rng([self.settings.seed, plan.fold - KEEP_ALL, plan.bag, *purpose])
 
     def _initial_lines(self, spark: SparkSession, fits: list[int]) -> DataFrame:
         """He-normal weights and zero moments. Draw 0 of a fit makes its later layers, and the others its first."""
-        n_draws, n_later, n_units = 1 + math.ceil(self.width / _LINES_PER_DRAW), self.layout.n_later_lines, self.layout.sizes[0]
+        n_later, n_units = self.layout.n_later_lines, self.layout.sizes[0]
+        n_draws = 1 + math.ceil(self.width / _LINES_PER_DRAW)
 
         def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slot, number in (divmod(task, n_draws) for batch in batches for task in batch["id"].to_pylist()):
@@ -233,7 +242,8 @@ class _Training:
         if epoch > 0:
             probability = net_layers.probabilities(self.layout.view(visit.state[0]), inputs, _SCORING_BATCH)
             sums = score_sums(probability, label, np.ones(len(label)), fold == plan.fold)
-            results.append(_as_rows(visit.fit, visit.shard, [_FIRST_SCORE_LINE + visit.shard], visit.state[:, :1], sums.ravel()))
+            line = _FIRST_SCORE_LINE + visit.shard
+            results.append(_as_rows(visit.fit, visit.shard, [line], visit.state[:, :1], sums.ravel()))
 
         fitted = np.flatnonzero(fold != plan.fold)
         if epoch < settings.max_epochs and len(fitted):
@@ -247,7 +257,9 @@ class _Training:
         return pa.concat_tables(results)
 
 
-def _as_rows(fit: int, shard: int, lines: Sequence[int], state: np.ndarray, scores: np.ndarray | None = None) -> pa.Table:
+def _as_rows(
+    fit: int, shard: int, lines: Sequence[int], state: np.ndarray, scores: np.ndarray | None = None
+) -> pa.Table:
     same = [np.full(len(lines), number) for number in (fit, shard)]
     return pa.table([same[0], lines, same[1], to_states(state.swapaxes(0, 1)), [scores] * len(lines)], _LINES)
 

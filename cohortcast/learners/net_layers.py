@@ -190,7 +190,12 @@ class Adam:
 
 
 def train(
-    optimiser: Adam, vectors: pa.StructArray, label: np.ndarray, batch_size: int, dropout: float, random: np.random.Generator
+    optimiser: Adam,
+    vectors: pa.StructArray,
+    label: np.ndarray,
+    batch_size: int,
+    dropout: float,
+    random: np.random.Generator,
 ) -> None:
     """One step per mini-batch. The normalisation statistics kept for scoring weigh later batches more."""
     weights = optimiser.weights

@@ -78,7 +78,9 @@ def pack_shards(rows: DataFrame, n_shards: int) -> DataFrame:
 
 
 def visit_shards(
-    shards: DataFrame, n_shards: int, lines: DataFrame, fits: list[int], layout: Layout, work: Callable[[Visit], pa.Table], schema: str
+    shards: DataFrame, n_shards: int, lines: DataFrame, fits: list[int], layout: Layout, work: Callable[
+        [Visit], pa.Table
+    ], schema: str
 ) -> DataFrame:
     """Run ``work`` on every shard with each of ``fits``, whose ``state`` per ``line`` is in ``lines``."""
     slots = F.posexplode(F.lit(fits)).alias("slot", "fit")
@@ -92,16 +94,18 @@ def visit_shards(
         found = group.select(["line", "state"]).drop_null()
         wanted = np.concatenate([np.arange(-layout.n_later_lines, 0, dtype=np.int32), shard["lines"].flatten()])
         # A column beyond the width that the net was trained on has no line, and so no effect.
-        state = np.zeros((len(found["state"][0].as_py()) // (4 * layout.sizes[0]), len(wanted), layout.sizes[0]), np.float32)
+        n_units = layout.sizes[0]
+        state = np.zeros((len(to_numbers(found["state"][:1])) // n_units, len(wanted), n_units), np.float32)
         for batch in found.to_batches():
-            own = to_numbers(batch["state"]).reshape(len(batch), len(state), layout.sizes[0])
+            own = to_numbers(batch["state"]).reshape(len(batch), len(state), n_units)
             state[:, np.searchsorted(wanted, batch["line"])] = own.swapaxes(0, 1)
         rows = pa.ipc.open_stream(shard["rows"][0].as_py()).read_next_batch()
         return work(Visit(shard["fit"][0].as_py(), shard["shard"][0].as_py(), rows, wanted, state))
 
     n_tasks = min(n_shards * len(fits), max(n_shards, shards.sparkSession.sparkContext.defaultParallelism))
     dealt = parts.withColumn("task", F.expr(f"int((bigint(shard) * {len(fits)} + slot) % {n_tasks})"))
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", "shard", "fit").applyInArrow(lambda group: visit(group), schema)
+    groups = dealt.repartitionById(n_tasks, "task").groupBy("task", "shard", "fit")
+    return groups.applyInArrow(lambda group: visit(group), schema)
 
 
 def add_up_lines(addends: DataFrame, n_shards: int) -> DataFrame:
@@ -131,7 +135,7 @@ def _sum_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = states[starts]
         for place in range(1, lengths.max()):
             sums[lengths > place] += states[starts[lengths > place] + place]
-        summed = batch.drop_columns("state").take(starts).add_column(batch.schema.get_field_index("state"), "state", to_states(sums))
+        summed = batch.take(starts).set_column(batch.schema.get_field_index("state"), "state", to_states(sums))
         yield summed[:-1]
         carried = [summed[-1:].cast(batch.schema)]
     yield from carried
@@ -145,4 +149,5 @@ def to_numbers(states: pa.Array) -> np.ndarray:
 def to_states(numbers: np.ndarray) -> pa.Array:
     """One state per entry of the first dimension."""
     packed = np.ascontiguousarray(numbers, np.float32)
-    return pa.Array.from_buffers(pa.binary(packed[0].nbytes), len(packed), [None, pa.py_buffer(packed)]).cast(pa.binary())
+    equally_long = pa.Array.from_buffers(pa.binary(packed[0].nbytes), len(packed), [None, pa.py_buffer(packed)])
+    return equally_long.cast(pa.binary())

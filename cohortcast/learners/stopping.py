@@ -64,7 +64,7 @@ class Progress:
         return self._add(point)
 
     def restore(self, curve: Sequence[CurvePoint], n_steps: int) -> None:
-        """Take over the curve of a fit that has run ``n_steps``. Unless it has stalled, the last is left to be scored."""
+        """Take over the curve of a fit that has run ``n_steps``. The last is scored anew, unless the fit stalled."""
         for point in curve[: n_steps - 1]:
             self._add(point)
         if len(curve) == n_steps and not curve[-1].is_best and n_steps - 1 - self.best_step == self.patience:

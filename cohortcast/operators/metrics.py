@@ -89,8 +89,9 @@ def calibration(
 
     The bins are equally wide, and a probability of 1 belongs to the last.
     """
-    values = with_class_code(rows, label, classes, first_code).select("*", F.posexplode("probability").alias("_class", "_p"))
-    bins = values.groupBy(*by, "_class", F.least((F.col("_p") * n_bins).cast("int"), F.lit(n_bins - 1)).alias("bin")).agg(
+    labelled = with_class_code(rows, label, classes, first_code)
+    values = labelled.select("*", F.posexplode("probability").alias("_class", "_p"))
+    bins = values.groupBy(*by, "_class", F.expr(f"least(int(_p * {n_bins}), {n_bins - 1})").alias("bin")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("_class") == F.col("class_code")).alias("n_true"),
         F.avg("_p").alias("mean_probability"),

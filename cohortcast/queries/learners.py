@@ -144,7 +144,7 @@ def net_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_matrix_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """A net on handset, app and label indicators rather than on activity totals, with its best epoch's weights."""
     examples = experiments.handset_matrix_examples(ParquetTables(spark, data_dir), QUICK.n_folds, with_apps=True)
-    model = replace(QUICK.net_activity, n_bags=1, keep_best=True).fit(examples, [HELD_OUT_FOLD])
+    model = replace(QUICK.net_activity, n_bags=1, max_epochs=10, keep_best=True).fit(examples, [HELD_OUT_FOLD])
     return _unseen_scores(model, examples).select(*DEVICE_KEY, "class_name", "probability")
 
 

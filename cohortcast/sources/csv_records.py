@@ -1,4 +1,4 @@
-"""The records of CSV files in which a quoted value may hold line breaks, read by as many tasks as the files have splits.
+"""The records of CSV files whose quoted values may hold line breaks, read by as many tasks as there are splits.
 
 A quote opens a value only at the start of a field, so ``5" m`` is plain text. Each line then says how it leaves the
 parser, outside or inside a value, for either way of entering it. Those effects are added up within each split, and
@@ -92,7 +92,8 @@ def _with_local_states(lines: DataFrame) -> DataFrame:
 
 def _split_states(lines: DataFrame) -> DataFrame:
     """How each split is entered and left, and the records before it. These windows see one row per split."""
-    last_line = F.max_by(F.struct("open_if_outside", "open_if_inside", "start_if_outside", "start_if_inside"), "_scan_id")
+    states = F.struct("open_if_outside", "open_if_inside", "start_if_outside", "start_if_inside")
+    last_line = F.max_by(states, "_scan_id")
     order = Window.partitionBy("_file").orderBy("_split_start")
     firsts = (F.min(f"start_if_{entry}").alias(f"first_if_{entry}") for entry in ("outside", "inside"))
     splits = (

@@ -48,7 +48,8 @@ def write_keyless(aligned: DataFrame, paths: Paths, n_classes: int) -> DataFrame
 
     ``aligned`` has ``split``, ``device_id``, ``row_pos``, ``target`` and one probability list per model.
     """
-    ordered = checkpoint(aligned.repartitionByRange("row_pos", "device_id").sortWithinPartitions("row_pos", "device_id"))
+    order = ["row_pos", "device_id"]
+    ordered = checkpoint(aligned.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def write(split: str, source: str) -> None:
         rows = ordered.where(F.col("split") == split)
@@ -65,7 +66,7 @@ def write_keyless(aligned: DataFrame, paths: Paths, n_classes: int) -> DataFrame
 
 
 def read_keyless(spark: SparkSession, paths: Paths, devices: DataFrame | None, n_classes: int) -> DataFrame:
-    """:func:`read_keyless_lines` as ``device_id``, ``model``, ``split``, ``line_no``, ``target`` and ``probability``."""
+    """:func:`read_keyless_lines` with one row per device and ``model``, and its ``target`` and ``probability``."""
     lines, line = read_keyless_lines(spark, paths, devices, n_classes), ["split", "line_no"]
     targets = lines.where("label IS NOT NULL").select(*line, F.col("label").alias("target"))
     keyed = lines.join(targets, line, "left").select("*", F.inline("predictions"))
@@ -73,13 +74,14 @@ def read_keyless(spark: SparkSession, paths: Paths, devices: DataFrame | None, n
 
 
 def read_keyless_lines(spark: SparkSession, paths: Paths, devices: DataFrame | None, n_classes: int) -> DataFrame:
-    """Each data line with its ``split``, ``source``, ``header``, ``line_no``, ``device_id``, ``predictions`` and ``label``.
+    """Per data line: ``split``, ``source``, ``header``, ``line_no``, ``device_id``, ``predictions`` and ``label``.
 
     The ids come from ``devices``, with ``split``, ``device_id`` and their order ``row_pos``, or else from the device
     lists. Fails if a source is missing, or has more or fewer lines than its split has devices, since every later line
     would go to the wrong device.
     """
-    sources = concurrently(spark, [partial(_read_source, spark, paths[source], *source, n_classes) for source in _SOURCES])
+    readers = [partial(_read_source, spark, paths[source], *source, n_classes) for source in _SOURCES]
+    sources = concurrently(spark, readers)
     lines, ids = concurrently(
         spark, [lambda: number_lines(union_all(sources), "line_no"), lambda: _numbered_devices(spark, paths, devices)]
     )

@@ -86,8 +86,8 @@ class PredictionStore:
 
     def _settle(self) -> None:
         with _settling:
-            written, applied = (storage.exists(self.spark, f"{self._pending}/{name}") for name in ("_SUCCESS", "_APPLIED"))
-            if written and not applied:
+            written = storage.exists(self.spark, f"{self._pending}/_SUCCESS")
+            if written and not storage.exists(self.spark, f"{self._pending}/_APPLIED"):
                 self._apply(self.spark.read.parquet(self._pending))
 
     def _apply(self, pending: DataFrame) -> None:

@@ -51,7 +51,8 @@ def test_a_large_file_of_quoted_text_is_split_over_tasks(spark, spark_settings,
 
 
 @pytest.mark.parametrize(
-    ("written", "value"), [('5" m', '5" m'), ('"two\nlines"', "two\nlines"), (f'"{"\n" * 3000}a,""b\r\n"', f'{"\n" * 3000}a,"b\r\n')],
+    ("written", "value"),
+    [('5" m', '5" m'), ('"two\nlines"', "two\nlines"), ('"' + "\n" * 3000 + 'a,""b\r\n"', "\n" * 3000 + 'a,"b\r\n')],
     ids=["inch mark", "line break", "longer than a split"]
 )
 def test_odd_quotes_are_read_whole_by_several_tasks(spark, spark_settings, many_partitions, tmp_path, written, value):
@@ -66,7 +67,11 @@ def test_odd_quotes_are_read_whole_by_several_tasks(spark, spark_settings, many_
 
 @pytest.mark.parametrize(
     ("odd_line", "message"),
-    [('10,"m', "ends inside a quoted value"), ('10,"m"x', "malformed record"), ('10,"a\nb",c', "wrong number of fields")],
+    [
+        ('10,"m', "ends inside a quoted value"),
+        ('10,"m"x', "malformed record"),
+        ('10,"a\nb",c', "wrong number of fields"),
+    ],
 )
 def test_a_broken_record_fails_the_read(spark, tmp_path, odd_line, message):
     path = file_with(tmp_path, "a.csv", "id,model\n" + "1,plain\n" * 10 + odd_line + "\n" + "2,plain\n" * 990)

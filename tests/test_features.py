@@ -68,7 +68,8 @@ def test_totals_are_the_same_when_devices_count_as_hot(spark, awkward_dir, monke
 def test_exact_totals_fail_rather_than_wrap(spark, example, spark_settings, ansi, rows_per_app):
     counts = small_table(spark, [(1, -app, n) for app, n in enumerate(rows_per_app)], COUNTS)
     with spark_settings({"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="does not fit into 64 bits"):
-        activity.activity_totals(counts, example["app_labels"], example["label_categories"]).select("sum_of_app").collect()
+        totals = activity.activity_totals(counts, example["app_labels"], example["label_categories"])
+        totals.select("sum_of_app").collect()
 
 
 def test_a_device_beyond_exact_totals_can_be_trained_on(spark, example):

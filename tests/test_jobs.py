@@ -174,7 +174,9 @@ def test_a_delivery_changes_the_feature_store_once(spark, tmp_path):
         store.refresh(tables["csv_lines"])
         states.append(sorted(store.read().collect()))
     assert states[0] == states[1]
-    assert [row for row in states[0] if row.action != "kept"] == [("new", 77, "inserted", -1, -1, 0, 0, -1, -1, -1, 1, -1, -1, -1)]
+    assert [row for row in states[0] if row.action != "kept"] == [
+        ("new", 77, "inserted", -1, -1, 0, 0, -1, -1, -1, 1, -1, -1, -1)
+    ]
     report = json.loads((tmp_path / "store" / "reports" / "refresh-0.json").read_text())
     assert report == {"unseen": {"phone_brand": 1, "device_model": 0}}
 

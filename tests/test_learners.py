@@ -165,7 +165,9 @@ def test_the_sampled_copies_of_a_repeated_row_vary_between_trees(copies):
 
 
 def test_every_value_has_a_bin_while_they_fit_and_no_bin_is_left_over(spark):
-    rows = spark.range(30_000).selectExpr("if(id < 20000, 7, id % 170) AS brand", "if(id < 20000, 90007, 90000 + id % 1100) AS model")
+    rows = spark.range(30_000).selectExpr(
+        "if(id < 20000, 7, id % 170) AS brand", "if(id < 20000, 90007, 90000 + id % 1100) AS model"
+    )
     brand_cuts, model_cuts = (line[np.isfinite(line)] for line in binning.find_cuts(rows, ["brand", "model"], 256))
     assert brand_cuts.tolist() == list(range(169))
     assert len(model_cuts) == 255 and {90_006, 90_007} <= set(model_cuts) and np.diff(model_cuts).max() <= 6
@@ -248,7 +250,9 @@ def test_a_net_is_the_same_whether_its_fits_take_turns_and_merge_in_levels_or_no
     learner = replace(NET, n_bags=1, steps_per_average=15)
     together = probabilities(cross_validate(learner, sparse)[1])
     monkeypatch.setattr(passes, "FAN_IN", 3)
-    np.testing.assert_allclose(probabilities(cross_validate(replace(learner, fits_per_turn=1), sparse)[1]), together, atol=1e-4)
+    np.testing.assert_allclose(
+        probabilities(cross_validate(replace(learner, fits_per_turn=1), sparse)[1]), together, atol=1e-4
+    )
     assert loss_of(together, FOLD >= 0) < math.log(3)
 
 
@@ -267,7 +271,9 @@ def test_every_input_column_has_its_own_weights_and_moments(examples):
 
 def test_a_very_wide_row_widens_no_other_in_its_batch():
     rows = [list(range(50_000)), *([row, 60_000 + row] for row in range(799))]
-    [batch] = net_layers.mini_batches(pa.array([{"indices": row, "values": [1.0] * len(row)} for row in rows]), 800, np.float64)
+    [batch] = net_layers.mini_batches(
+        pa.array([{"indices": row, "values": [1.0] * len(row)} for row in rows]), 800, np.float64
+    )
     assert sum(block.values.size for block in batch.blocks) < 500_000
     np.testing.assert_array_equal(batch.times(np.arange(61_000.0)[:, None])[:, 0], list(map(sum, rows)))
 
