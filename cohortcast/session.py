@@ -43,6 +43,10 @@ RECOMMENDED_SETTINGS = {
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
 
+# Per session and setting: its own value under ``None``, and then that of each open block.
+_changes: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -64,15 +68,24 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the actions that run inside a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    """Change session settings for the actions that run inside a ``with`` block.
+
+    Blocks may overlap in several threads. A setting gets its own value back when the last of them ends.
+    """
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in settings.items():
+                _changes.setdefault((spark, name), {None: spark.conf.get(name)})[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for key in [key for key, values in _changes.items() if block in values]:
+                del _changes[key][block]
+                spark.conf.set(key[1], [*_changes[key].values()][-1])
+                if len(_changes[key]) == 1:
+                    del _changes[key]
 
 
 def ship_library(spark: SparkSession) -> None:

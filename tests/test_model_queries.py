@@ -131,14 +131,18 @@ def test_single_fits(spark, sample_dir, train, test_devices, query):
     assert 0.6 < relative_loss(rows, train.target) < 0.95
     for twin in rows.filter(like="_probability"):
         assert rows[twin].equals(rows.probability)
-    if query is learners.app_matrix_net:
-        has_apps = rows.device_id.isin(run_sql(ACTIVITY_TOTALS_SQL, sample_dir)["device_id"].to_pylist())
-        assert relative_loss(rows[has_apps], train.target) < relative_loss(rows[~has_apps], train.target)
     if "is_top" in rows:
         likeliest = rows.sort_values("class_name").groupby("device_id").probability.idxmax()
         assert set(rows.index[rows.is_top]) == set(likeliest)
 
 
+def test_the_app_net_knows_more_about_devices_with_apps(spark, large_dir):
+    rows = learners.app_matrix_net(spark, large_dir).where("split = 'held_out'").toPandas()
+    targets = read_table(large_dir, "gender_age_train").to_pandas().set_index("device_id").target
+    has_apps = rows.device_id.isin(run_sql(ACTIVITY_TOTALS_SQL, large_dir)["device_id"].to_pylist())
+    assert relative_loss(rows[has_apps], targets) < relative_loss(rows[~has_apps], targets) < 0.95
+
+
 def test_the_best_round_beats_the_first_and_the_last(spark, sample_dir, train):
     stages = dict(list(learners.predict_best_round(spark, sample_dir).toPandas().groupby("stage")))
     losses = {stage: relative_loss(rows, train.target) for stage, rows in stages.items()}

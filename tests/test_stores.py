@@ -1,5 +1,6 @@
 """Stored tables under repeated, resumed and overlapping writes. The delivered lines are made up for the tests."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import storage
 from cohortcast.jobs.merges import AppCountTable, HandsetTable, quarantine, store_predictions
-from cohortcast.session import concurrently
+from cohortcast.session import concurrently, temporary_settings
 from cohortcast.sources.batch_tables import AppendTable
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.state_table import StateTable, within_ranges_of
@@ -46,6 +47,17 @@ def test_short_lived_scratch_tables_go_with_their_block(spark):
     assert [storage.exists(spark, table.inputFiles()[0]) for table in (kept, dropped)] == [True, False]
 
 
+def test_overlapping_changes_of_a_setting_leave_it_as_it_was(spark):
+    name = "spark.sql.parquet.compression.codec"
+    own, first, second = spark.conf.get(name), ExitStack(), ExitStack()
+    first.enter_context(temporary_settings(spark, {name: "gzip"}))
+    second.enter_context(temporary_settings(spark, {name: "zstd"}))
+    first.close()
+    assert spark.conf.get(name) == "zstd"
+    second.close()
+    assert spark.conf.get(name) == own
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
