@@ -105,6 +105,7 @@ class _BlockReader:
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._n_linked = 0
+        self._has_title = False
         self._context = Context(0)
 
     def open(self, tag: str, attributes: str) -> None:
@@ -121,6 +122,16 @@ class _BlockReader:
             inherited = outer & Context.UNSEEN if tag == "main" else outer
             self._open.append(_Element(tag, inherited | _own_context(tag, attributes)))
             self._n_open[tag] += 1
+        if tag == "h1" and not self._has_title:
+            self._has_title = True
+            if self._n_open["article"]:
+                self._free_article()
+
+    def _free_article(self) -> None:
+        """The article with the page's first top-level heading is content, whatever it is wrapped in."""
+        start = [element.tag for element in self._open].index("article")
+        if Context.FURNITURE in self._open[start - 1].context:
+            self._open[start:] = [_Element(tag, context & ~Context.FURNITURE) for tag, context in self._open[start:]]
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:

@@ -24,7 +24,7 @@ PARTS = {
 STYLES = ("semantic", "named", "bare")
 
 
-def labelled_pages(n_pages: int = 300, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(n_pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """``(html, text)``: a page, and its main text."""
     random = Random(seed)
     return [_Page(random, STYLES[number % len(STYLES)]).write() for number in range(n_pages)]
@@ -48,11 +48,12 @@ class _Page:
             self._part("comments", f"<h3>{self._words(1, 3)}</h3>{comments}", 0.4),
             self._part("form", f"{self._other(3, 15)}<input name=mail>", 0.3),
             self._some(0.3 * (self._style != "bare"), f"<div><p>{self._words(3, 60)}</p></div>"),
+            self._some(0.3, f"<p>{self._words(0, 2)} {self._link(6)}</p>"),
         ]
         wrapper = "main" if self._style == "semantic" and self._random.random() < 0.5 else "div"
         parts = [
             self._part("notice", f"{self._other(10, 40)}{self._link(2)}", 0.4),
-            self._part("header", f"<h2>{self._link(3)}</h2><div>{self._words(3, 14)}</div>", 0.5),
+            self._part("header", f"<h2>{self._link(3)}</h2>{self._other(3, 14)}", 0.5),
             self._part("header", f"<h1>{self._words(1, 4)}</h1>", 0.2),
             self._part("menu", self._links(2), 0.9),
             f"<{wrapper}>{''.join(middle)}</{wrapper}>",
@@ -65,11 +66,13 @@ class _Page:
         """Text beside the article. Where the markup says what a part is, it may look just like the article's."""
         if self._style == "bare":
             return f"<div>{self._words(fewest, most // 2)}</div>"
-        shape = self._random.choice(["<div>{}</div>", "<p>{}</p>", "<article><p>{}</p></article>"])
-        return shape.format(self._words(fewest, 2 * most))
+        tag, wrapper = self._random.choice(["div", "p", "p", "h3"]), self._random.choice(["div", "div", "article"])
+        text = self._words(fewest, 2 * most) if self._random.random() < 0.7 else f"{self._words(0, 6)} {self._link(8)}"
+        return f"<{wrapper}><{tag}>{text}</{tag}></{wrapper}>"
 
     def _article(self) -> str:
-        html = self._kept("h1", self._words(1, 14))
+        is_linked = self._style != "bare" and self._random.random() < 0.2
+        html = self._kept("h1", self._link(10) if is_linked else self._words(1, 14))
         if self._random.random() < 0.3:
             html = self._part("header", f"{html}<div>{self._words(1, 2)} {self._link(2)}</div>")
         for _ in range(self._random.randint(1, 10)):
@@ -82,6 +85,8 @@ class _Page:
             return self._part("advert", self._random.choice([self._link(8), self._other(2, 40)]))
         if shape == "list":
             return f"<ul>{''.join(self._kept('li', self._words(1, 15)) for _ in range(3))}</ul>"
+        if shape == "linked" and self._style != "bare" and self._random.random() < 0.3:
+            return self._kept(self._random.choice(["p", "p", "h2"]), self._link(12))
         if shape == "linked":
             return self._kept("p", f"{self._words(2, 30)} {self._link(5)} {self._words(1, 20)}")
         if shape == "heading":
@@ -103,6 +108,8 @@ class _Page:
         return html if self._random.random() < chance else ""
 
     def _links(self, max_words: int) -> str:
+        if self._random.random() < 0.3:
+            return f"<div>{' | '.join(self._link(max_words) for _ in range(self._random.randint(2, 15)))}</div>"
         return f"<ul>{''.join(f'<li>{self._link(max_words)}</li>' for _ in range(self._random.randint(1, 7)))}</ul>"
 
     def _link(self, max_words: int) -> str:

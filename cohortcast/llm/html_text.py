@@ -21,11 +21,12 @@ from cohortcast.llm.decision_tree import Tree, classify, grow
 from cohortcast.llm.html_blocks import Block, Context, text_blocks
 from cohortcast.llm.html_examples import labelled_pages
 
-_CONTEXTS = (Context.FURNITURE, Context.CONTENT, Context.HEADER, Context.HEADING, Context.PARAGRAPH)
+_CONTEXTS = (Context.HEADER, Context.HEADING, Context.PARAGRAPH)
 FEATURES = (
     *(f"{whose} {what}" for whose in ("own", "previous", "next") for what in ("words", "link density")),
     *(f"in {context.name.lower()}" for context in _CONTEXTS),
-    "beside declared content",
+    # 1 inside what the page declares as its content, -1 beside it or in furniture, and 0 if nothing is declared.
+    "placement",
 )
 # Scripts without spaces are credited with a word for this many characters.
 _MAX_WORD_LENGTH = 12
@@ -84,9 +85,9 @@ def _features(pages: Iterable[Sequence[Block]]) -> np.ndarray:
         shallow = [(0, 0.0), *sizes, (0, 0.0)]
         declared = _declared_content(blocks)
         for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:]):
-            beside_content = declared not in block.context
+            is_aside = Context.FURNITURE in block.context or declared not in block.context
             contexts = (context in block.context for context in _CONTEXTS)
-            rows.append((*own, *previous, *following, *contexts, beside_content))
+            rows.append((*own, *previous, *following, *contexts, -1 if is_aside else bool(declared)))
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 

@@ -43,10 +43,13 @@ MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
             f"{STORY} one two x y",
         ),
         ("<div>" * 20_000 + "</span>" * 20_000 + f"<p>{STORY}<![x <a <", STORY),
+        (f"<div class=sidebar-left><article><h1>Title</h1><p>End.</article><div>{CHATTER}</div></div>", "Title End."),
+        (f"<article><h1><a href=/>Title</a></h1><p>{STORY}<p><a href=/s>A source</a>", f"Title {STORY} A source"),
+        ("<main><p>End.</main><aside><article><h3><a href=/>More</a></h3></article><p>See <a href=/>this</a>", "End."),
         (MENU, ""),
         (f"<main><p>1 < 2 &#{'0' * 9_000}65;<svg/>" + "<a " * 100_000, "1 < 2 A"),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_only_the_article_is_kept(page, text):
     assert main_texts([page], default_tree()) == [text]
