@@ -22,7 +22,7 @@ MAX_LANGUAGES = 500
 WORD = r"[^\x20\x09-\x0D]+"
 # Tried in this order. What is left, mostly symbols, forms one more class.
 CHARACTER_CLASSES = {
-    "lower or caseless letter": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "lower or caseless letter": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "white space": r"[\s\p{Z}]",
     "capital": r"[\p{Lu}\p{Lt}]",
     "digit": r"\p{N}",
@@ -76,7 +76,8 @@ def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageRef
     common_words = sorted({row.word for row in ranked.where(F.col("rank") <= words_per_language).collect()})
     common = {(lang, word): n for lang, word, n in counts.where(F.col("word").isin(common_words)).collect()}
 
-    classes = texts.where(F.col("lang").isin(list(totals))).select("lang", F.posexplode_outer(_class_counts(F.col("text"))))
+    described = texts.where(F.col("lang").isin(list(totals))).withColumn("unusual", _unusual(F.col("text")))
+    classes = described.select("lang", F.posexplode_outer(_class_counts(F.col("text"), F.col("unusual"))))
     by_class = {(lang, place): n for lang, place, n in classes.groupBy("lang", "pos").sum("col").collect()}
     class_counts = {lang: [by_class[lang, place] for place in range(len(CHARACTER_CLASSES) + 1)] for lang in totals}
     return LanguageReferences(
@@ -86,7 +87,9 @@ def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageRef
     )
 
 
-def apply_rules(docs: DataFrame, references: LanguageReferences, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, references: LanguageReferences, rules: DivergenceRules = DivergenceRules()
+) -> DataFrame:
     """Add counts, distances and the verdict to every row, without a shuffle.
 
     * ``n_words`` and ``word_chars``: runs between ASCII white space, and the code points in them.
@@ -101,19 +104,20 @@ def apply_rules(docs: DataFrame, references: LanguageReferences, rules: Divergen
     A null or empty text has no words and fails. Long texts are counted whole, in n log n time. Rows are judged one by
     one, so repeats get equal results and an empty table gives none. Input columns with these names are replaced.
     """
-    text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
+    text, words, unusual, n_words = map(F.col, ("text", "words", "unusual", "n_words"))
     rows = docs.select(F.struct("*").alias("row"), _text().alias("text")).withColumn("words", _words(text))
+    rows = rows.withColumns({"unusual": _unusual(text), "windows": _sorted_windows(words)})
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+        "n_symbols": F.octet_length(unusual) - F.octet_length(F.regexp_replace(unusual, "[#*$%&|<>]+", "")),
         "n_dup_lines": _once(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": _n_repeated_words(words),
+        "n_repeat_words": _n_repeated_words(words, F.col("windows")),
     }
     measures = F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
-        F.when(F.size(words) > 0, _nearest(text, words, references)).alias("nearest"),
+        F.when(F.size(words) > 0, _nearest(words, _class_counts(text, unusual), references)).alias("nearest"),
     )
     # A generator is a barrier to the optimiser, which would otherwise repeat the measures inside a filter on ``kept``.
     measured = rows.select("row", F.inline_outer(F.array(measures))).select("*", "nearest.*").drop("nearest")
@@ -123,7 +127,8 @@ def apply_rules(docs: DataFrame, references: LanguageReferences, rules: Divergen
     diverges = (F.col("word_distance") > word_limit) | (F.col("class_distance") > rules.max_class_distance)
     judged = measured.withColumns({"base_failed": failed, "kept": ~failed & ~diverges.eqNullSafe(True)})
     added = judged.columns[1:]
-    return judged.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
+    carried = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
+    return judged.select(*carried, *added)
 
 
 def _text() -> Column:
@@ -147,43 +152,59 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    """The elements of a sorted array whose key occurs more than once."""
-    return _once(
-        ordered,
-        lambda all_: F.filter(all_, lambda one, i: (key(one) == key(F.get(all_, i - 1))) | (key(one) == key(F.get(all_, i + 1)))),
-    )
+def _with_neighbour(ordered: Column, is_like: Callable[[Column, Column], Column]) -> Column:
+    """The elements of a sorted array that are like the one before or after them, some of them twice."""
+    before_last = F.when(F.size(ordered) > 1, F.sequence(F.lit(0), F.size(ordered) - 2)).otherwise(F.array())
+    places = F.filter(before_last, lambda i: is_like(F.get(ordered, i), F.get(ordered, i + 1)))
+    return F.flatten(F.transform(places, lambda i: F.array(F.get(ordered, i), F.get(ordered, i + 1))))
 
 
-def _n_repeated_words(words: Column) -> Column:
-    """Sort the windows by a short hash, packed with their position, and then compare the few that collide exactly."""
-    position_mask = (1 << _POSITION_BITS) - 1
+def _sorted_windows(words: Column) -> Column:
+    """A short hash of the three words from each position on, packed with that position into one number."""
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + shift) for shift in range(3)]
+    def packed(word: Column, start: Column) -> Column:
+        hashed = F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(start)
 
-    def packed(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS) + start
+    return F.sort_array(F.transform(words, packed))
 
-    def spelled(entry: Column) -> Column:
-        start = entry.bitwiseAND(position_mask).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    entries = F.sort_array(F.transform(F.array_repeat(F.lit(0), F.size(words) - 2), packed))
-    suspects = _with_equal_neighbour(entries, lambda entry: F.shiftright(entry, _POSITION_BITS))
-    repeats = _with_equal_neighbour(F.sort_array(F.transform(suspects, spelled)), lambda entry: entry["words"])
-    covered = F.transform(repeats["start"], lambda start: F.array(start, start + 1, start + 2))
+def _n_repeated_words(words: Column, sorted_windows: Column) -> Column:
+    """Only the few windows whose hashes collide are spelled out, and compared exactly."""
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(3)))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    suspects = _with_neighbour(sorted_windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
+    by_words = F.sort_array(F.transform(F.array_distinct(suspects), spelled))
+    repeats = _once(by_words, lambda ordered: _with_neighbour(ordered, lambda a, b: a["window"] == b["window"]))
+    covered = F.transform(F.array_distinct(repeats["start"]), lambda start: F.array(start, start + 1, start + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
-    """The characters per class. Each class is removed before the next is sought, so most of a text is read once."""
-    if not classes:
-        return F.array(F.length(text))
-    return _once(
-        F.regexp_replace(text, f"{classes[0]}+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
-    )
+def _unusual(text: Column) -> Column:
+    """The text without a to z and spaces. Those are cheap to remove, and leave the dearer patterns little to read."""
+    return F.regexp_replace(text, "[a-z ]+", "")
+
+
+def _class_counts(text: Column, unusual: Column) -> Column:
+    """The characters per class. Each class is removed before the next is sought."""
+
+    def counts(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        return _once(
+            F.regexp_replace(rest, f"{classes[0]}+", ""),
+            lambda left: F.concat(F.array(F.length(rest) - F.length(left)), counts(left, classes[1:])),
+        )
+
+    n_usual = F.octet_length(text) - F.octet_length(unusual)
+    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    usual = _once(n_spaces, lambda n_spaces: F.array(n_usual - n_spaces, n_spaces))
+    others = counts(unusual, list(CHARACTER_CLASSES.values()))
+    return F.zip_with(others, usual, lambda n, more: n + F.coalesce(more, F.lit(0)))
 
 
 def _agreement(p: Column, q: Column) -> Column:
@@ -210,7 +231,7 @@ def _common_word_shares(words: Column, common_words: Sequence[str]) -> Column:
     return _once(F.sort_array(F.filter(F.transform(words, _folded), lambda word: word.isin(list(common_words)))), runs)
 
 
-def _nearest(text: Column, words: Column, references: LanguageReferences) -> Column:
+def _nearest(words: Column, class_counts: Column, references: LanguageReferences) -> Column:
     """The language whose word histogram is closest to the text's, and both distances to it."""
     if not references.word_shares:
         return F.lit(None).cast("struct<nearest_lang string, word_distance double, class_distance double>")
@@ -231,8 +252,8 @@ def _nearest(text: Column, words: Column, references: LanguageReferences) -> Col
         other = _agreement(1 - _total(bins["share"]), language["other_words"])
         return F.struct(_distance(common + other).alias("distance"), language.alias("language"))
 
-    def described(nearest: Column, n_chars: Column) -> Column:
-        parts = F.zip_with(_class_counts(text), nearest["language"]["classes"], lambda n, q: _agreement(n / n_chars, q))
+    def described(nearest: Column, counts: Column) -> Column:
+        parts = F.zip_with(counts, nearest["language"]["classes"], lambda n, q: _agreement(n / _total(counts), q))
         return F.struct(
             nearest["language"]["lang"].alias("nearest_lang"),
             nearest["distance"].alias("word_distance"),
@@ -241,4 +262,4 @@ def _nearest(text: Column, words: Column, references: LanguageReferences) -> Col
 
     bins = _common_word_shares(words, references.common_words)
     nearest = _once(bins, lambda bins: F.array_min(F.transform(languages, lambda language: compared(bins, language))))
-    return _once(nearest, lambda nearest: _once(F.length(text), lambda n_chars: described(nearest, n_chars)))
+    return _once(nearest, lambda nearest: _once(class_counts, lambda counts: described(nearest, counts)))
