@@ -2,8 +2,9 @@
 
 A language's reference is two histograms over all its documents: one of character classes, and one of the corpus's
 common words with a last bin for all other words. A text is kept if both of its own histograms lie within a
-Jensen-Shannon distance of the nearest reference. Symbol runs and shouting stand out in the first histogram, and menus
-and keyword lists, which lack function words, in the second.
+Jensen-Shannon distance of the nearest reference, or of an even blend of the two nearest, which suits a bilingual text.
+Symbol runs and shouting stand out in the first histogram, and menus and keyword lists, which lack function words, in
+the second.
 """
 
 from __future__ import annotations
@@ -45,11 +46,12 @@ class LanguageReferences:
 class DivergenceRules:
     """Limits on Jensen-Shannon distances in bits, which run from 0 to 1.
 
-    Few words make a noisy histogram. A text below ``min_words`` is therefore not kept at all, and the square of the
-    word limit is raised by ``word_noise`` divided by the number of words.
+    Few words make a noisy histogram. A text below ``min_words`` is therefore not kept at all, and the square of each
+    limit is raised by its ``noise`` divided by the number of words.
     """
 
-    max_class_distance: float = 0.3
+    max_class_distance: float = 0.27
+    class_noise: float = 2.0
     max_word_distance: float = 0.28
     word_noise: float = 6.5
     min_words: int = 50
@@ -98,7 +100,7 @@ def apply_rules(
     * ``n_repeat_words``: words inside a run of three words that occurs more than once.
     * ``base_failed``: the text has too few words, or too many repeated ones.
     * ``nearest_lang``: the reference with the closest word histogram, the first by name in a tie. ``lang`` is not read.
-    * ``word_distance`` and ``class_distance`` to it, which are null without words or without references.
+    * ``word_distance`` and ``class_distance`` to it or to the blend, which are null without words or references.
     * ``kept``: the text has not failed, and no distance is beyond its limit.
 
     A null or empty text has no words and fails. Long texts are counted whole, in n log n time. Rows are judged one by
@@ -124,7 +126,8 @@ def apply_rules(
 
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words)
     word_limit = F.sqrt(rules.max_word_distance**2 + F.try_divide(F.lit(rules.word_noise), n_words))
-    diverges = (F.col("word_distance") > word_limit) | (F.col("class_distance") > rules.max_class_distance)
+    class_limit = F.sqrt(rules.max_class_distance**2 + F.try_divide(F.lit(rules.class_noise), n_words))
+    diverges = (F.col("word_distance") > word_limit) | (F.col("class_distance") > class_limit)
     judged = measured.withColumns({"base_failed": failed, "kept": ~failed & ~diverges.eqNullSafe(True)})
     added = judged.columns[1:]
     carried = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
@@ -231,6 +234,17 @@ def _common_word_shares(words: Column, common_words: Sequence[str]) -> Column:
     return _once(F.sort_array(F.filter(F.transform(words, _folded), lambda word: word.isin(list(common_words)))), runs)
 
 
+def _blend(ranked: Column) -> Column:
+    """The mean of the first two references, under the name of the first."""
+    first, second = ranked[0]["language"], ranked[1]["language"]
+
+    def mean(name: str) -> Column:
+        return F.zip_with(first[name], second[name], lambda p, q: (p + q) / 2).alias(name)
+
+    other_words = ((first["other_words"] + second["other_words"]) / 2).alias("other_words")
+    return F.struct(first["lang"].alias("lang"), mean("words"), other_words, mean("classes"))
+
+
 def _nearest(words: Column, class_counts: Column, references: LanguageReferences) -> Column:
     """The language whose word histogram is closest to the text's, and both distances to it."""
     if not references.word_shares:
@@ -252,6 +266,12 @@ def _nearest(words: Column, class_counts: Column, references: LanguageReferences
         other = _agreement(1 - _total(bins["share"]), language["other_words"])
         return F.struct(_distance(common + other).alias("distance"), language.alias("language"))
 
+    def closest(bins: Column) -> Column:
+        ranked = F.sort_array(F.transform(languages, lambda language: compared(bins, language)))
+        if len(references.word_shares) == 1:
+            return ranked[0]
+        return _once(ranked, lambda both: F.least(both[0], _once(_blend(both), lambda blend: compared(bins, blend))))
+
     def described(nearest: Column, counts: Column) -> Column:
         parts = F.zip_with(counts, nearest["language"]["classes"], lambda n, q: _agreement(n / _total(counts), q))
         return F.struct(
@@ -261,5 +281,5 @@ def _nearest(words: Column, class_counts: Column, references: LanguageReferences
         )
 
     bins = _common_word_shares(words, references.common_words)
-    nearest = _once(bins, lambda bins: F.array_min(F.transform(languages, lambda language: compared(bins, language))))
+    nearest = _once(bins, closest)
     return _once(nearest, lambda nearest: _once(class_counts, lambda counts: described(nearest, counts)))

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -46,18 +47,24 @@ def test_the_counts_equal_their_sql(spark, sample_docs, tmp_path):
 
 def test_distances_equal_their_definition_and_single_out_junk(spark, references):
     assert references.common_words == ["a", "and", "el", "of", "the", "to"]
-    texts = [prose(33, 200), prose(34, 60).replace(" the ", " El, "), *JUNK]
+    texts = [
+        prose(33, 200), prose(34, 60).replace(" the ", " El, "), prose(35, 900).replace(" the ", " el ", 30), *JUNK
+    ]
     rows = sorted(apply_rules(table_of(spark, enumerate(texts)), references).collect(), key=lambda row: row.doc_id)
-    assert [row.kept for row in rows] == [True, True, False, False, False] and not any(row.base_failed for row in rows)
+    assert [row.kept for row in rows] == [True] * 3 + [False] * 3 and not any(row.base_failed for row in rows)
     assert [row.nearest_lang for row in rows[:2]] == ["xx", "und"]
     for row in rows:
         words = Counter(word.strip(".,").lower() for word in row.text.split())
         own = [words[word] / words.total() for word in references.common_words]
-        theirs = references.word_shares[row.nearest_lang]
-        assert row.word_distance == pytest.approx(distance([*own, 1 - sum(own)], [*theirs, 1 - sum(theirs)]))
         shares = [len(regex.findall(pattern, row.text)) / len(row.text) for pattern in CHARACTER_CLASSES.values()]
-        expected = distance([*shares, max(1 - sum(shares), 0)], references.class_shares[row.nearest_lang])
-        assert row.class_distance == pytest.approx(expected, abs=1e-7)
+        options = []
+        for blended in ([row.nearest_lang], ["xx", "und"]):
+            theirs = np.mean([references.word_shares[lang] for lang in blended], axis=0)
+            classes = np.mean([references.class_shares[lang] for lang in blended], axis=0)
+            by_words = distance([*own, 1 - sum(own)], [*theirs, 1 - sum(theirs)])
+            options.append((by_words, distance([*shares, max(1 - sum(shares), 0)], classes)))
+        assert row.word_distance == pytest.approx(min(options)[0])
+        assert pytest.approx((row.word_distance, row.class_distance), abs=1e-7) in options
 
 
 def test_without_references_only_the_base_rules_apply(odd_docs, no_docs, references):
