@@ -28,7 +28,7 @@ from cohortcast.llm.tokenizing import load_encoder, share_tokenizer
 from cohortcast.session import ship_library
 
 FORMAT = "mixed-order-range-coded-ids/1"
-SEGMENT_TOKENS = 4 << 20
+SEGMENT_TOKENS = 8 << 20
 
 _BLOCK = pa.struct({"n_tokens": pa.int32(), "crc32": pa.int64(), "payload": pa.binary()})
 _SEGMENT = pa.schema(
