@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.operators.grouping import group_sizes
 from cohortcast.storage import materialize
 
 # References are collected and become part of the plan. More languages than this means that ``lang`` is something else.
@@ -64,12 +65,12 @@ def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageRef
     The common words are the most frequent of each language, ties going to the first in code point order.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), _text().alias("text"))
-    words = texts.select("lang", F.explode_outer(_words(F.col("text"))).alias("word"))
-    # Spellings are folded after they have been counted, when there are far fewer of them.
-    spellings = words.groupBy("lang", "word").count()
-    counts = spellings.groupBy("lang", _folded(F.col("word")).alias("word")).agg(F.sum("count").alias("n"))
-    counts = materialize(counts, "word-counts").where("word IS NOT NULL")
-    totals = dict(counts.groupBy("lang").agg(F.sum("n")).take(MAX_LANGUAGES + 1))
+    # The corpus is read once. All else is derived from the counts of its distinct spellings, which are far fewer.
+    pieces = texts.withColumn("text", F.explode_outer(_pieces(F.col("text"))))
+    spellings = materialize(group_sizes(pieces, ["lang", "text"], "n"), "spellings")
+    words = spellings.where("text != ''").withColumn("word", _folded(F.col("text")))
+    counts = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    totals = dict(words.groupBy("lang").agg(F.sum("n")).take(MAX_LANGUAGES + 1))
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
 
@@ -78,9 +79,11 @@ def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageRef
     common_words = sorted({row.word for row in ranked.where(F.col("rank") <= words_per_language).collect()})
     common = {(lang, word): n for lang, word, n in counts.where(F.col("word").isin(common_words)).collect()}
 
-    described = texts.where(F.col("lang").isin(list(totals))).withColumn("unusual", _unusual(F.col("text")))
-    classes = described.select("lang", F.posexplode_outer(_class_counts(F.col("text"), F.col("unusual"))))
-    by_class = {(lang, place): n for lang, place, n in classes.groupBy("lang", "pos").sum("col").collect()}
+    # Every piece is taken to end in one white-space character.
+    shapes = _with_character_counts(spellings).where(F.col("lang").isin(list(totals))).withColumn("n_spaces", F.lit(1))
+    shapes = shapes.groupBy("lang", "unusual", "n_plain", "n_spaces").agg(F.sum("n").alias("n"))
+    classes = shapes.select("lang", "n", F.posexplode(_class_counts())).groupBy("lang", "pos")
+    by_class = {(lang, place): n for lang, place, n in classes.agg(F.expr("sum(n * col)")).collect()}
     class_counts = {lang: [by_class[lang, place] for place in range(len(CHARACTER_CLASSES) + 1)] for lang in totals}
     return LanguageReferences(
         common_words,
@@ -107,19 +110,19 @@ def apply_rules(
     one, so repeats get equal results and an empty table gives none. Input columns with these names are replaced.
     """
     text, words, unusual, n_words = map(F.col, ("text", "words", "unusual", "n_words"))
-    rows = docs.select(F.struct("*").alias("row"), _text().alias("text")).withColumn("words", _words(text))
-    rows = rows.withColumns({"unusual": _unusual(text), "windows": _sorted_windows(words)})
+    rows = _with_character_counts(docs.select(F.struct("*").alias("row"), _text().alias("text")))
+    rows = rows.withColumn("words", F.array_remove(_pieces(text), "")).withColumn("windows", _sorted_windows(words))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.col("n_plain") + F.length(F.regexp_replace(unusual, r"\s", "")),
         "n_symbols": F.octet_length(unusual) - F.octet_length(F.regexp_replace(unusual, "[#*$%&|<>]+", "")),
         "n_dup_lines": _once(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": _n_repeated_words(words, F.col("windows")),
     }
     measures = F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
-        F.when(F.size(words) > 0, _nearest(words, _class_counts(text, unusual), references)).alias("nearest"),
+        F.when(F.size(words) > 0, _nearest(words, _class_counts(), references)).alias("nearest"),
     )
     # A generator is a barrier to the optimiser, which would otherwise repeat the measures inside a filter on ``kept``.
     measured = rows.select("row", F.inline_outer(F.array(measures))).select("*", "nearest.*").drop("nearest")
@@ -138,8 +141,9 @@ def _text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _pieces(text: Column) -> Column:
+    """What lies between single characters of ASCII white space. Splitting at a plain space is fastest."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
 def _folded(word: Column) -> Column:
@@ -187,12 +191,18 @@ def _n_repeated_words(words: Column, sorted_windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _unusual(text: Column) -> Column:
-    """The text without a to z and spaces. Those are cheap to remove, and leave the dearer patterns little to read."""
-    return F.regexp_replace(text, "[a-z ]+", "")
+def _with_character_counts(rows: DataFrame) -> DataFrame:
+    """Add ``n_spaces``, the number ``n_plain`` of letters from a to z, and the ``unusual`` rest of the text.
+
+    Those two are cheap to remove, and leave the dearer patterns little to read.
+    """
+    n_bytes = F.octet_length("text")
+    n_spaces = n_bytes - F.octet_length(F.replace("text", F.lit(" ")))
+    counted = rows.withColumns({"n_spaces": n_spaces, "unusual": F.regexp_replace("text", "[a-z ]+", "")})
+    return counted.withColumn("n_plain", n_bytes - F.octet_length("unusual") - F.col("n_spaces"))
 
 
-def _class_counts(text: Column, unusual: Column) -> Column:
+def _class_counts() -> Column:
     """The characters per class. Each class is removed before the next is sought."""
 
     def counts(rest: Column, classes: Sequence[str]) -> Column:
@@ -203,10 +213,7 @@ def _class_counts(text: Column, unusual: Column) -> Column:
             lambda left: F.concat(F.array(F.length(rest) - F.length(left)), counts(left, classes[1:])),
         )
 
-    n_usual = F.octet_length(text) - F.octet_length(unusual)
-    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    usual = _once(n_spaces, lambda n_spaces: F.array(n_usual - n_spaces, n_spaces))
-    others = counts(unusual, list(CHARACTER_CLASSES.values()))
+    others, usual = counts(F.col("unusual"), list(CHARACTER_CLASSES.values())), F.array("n_plain", "n_spaces")
     return F.zip_with(others, usual, lambda n, more: n + F.coalesce(more, F.lit(0)))
 
 
