@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.session import temporary_settings
-from cohortcast.storage import ScratchTable
+from cohortcast.storage import ScratchTable, file_size
 
 COLUMNS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
@@ -15,6 +15,8 @@ COLUMNS = {
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+
 _LARGE_TABLE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is written, the shuffles that fed it are of no more use. Left alone they wait for garbage collection.
@@ -23,9 +25,14 @@ _LARGE_TABLE_SETTINGS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``NAME.parquet`` with its declared columns and types. A missing column is an error."""
-    stored = spark.read.parquet(f"{folder}/{name}.parquet")
-    return stored.select(*(F.col(column).cast(kind) for column, kind in COLUMNS[name].items()))
+    """``NAME.parquet`` with its declared columns and types. A missing column is an error.
+
+    A corpus in one small file is usually one row group, which only one task can read. It is dealt out to all cores.
+    """
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.parquet(path).select(*(F.col(column).cast(kind) for column, kind in COLUMNS[name].items()))
+    size = file_size(spark, path) if name in ("documents", "pages") else None
+    return rows.repartition(spark.sparkContext.defaultParallelism) if size and size <= _ROW_GROUP_BYTES else rows
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
