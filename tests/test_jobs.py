@@ -202,3 +202,21 @@ def test_the_command_line_runs_a_query_by_name(spark, tiny_dir, tmp_path):
     cli.main(["query", "accuracy", "--source", tiny_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/accuracy").count() == len(MODELS)
     assert all(query.__doc__ for query in queries.by_name().values())
+
+
+def test_the_command_line_trains_with_the_settings_that_tuning_wrote(spark, tiny_dir, tmp_path):
+    small = ["--set", "n_folds=2", "--set", "boosted_handset.max_rounds=1"]
+    cli.main(["tune", "boosted_handset", "--source", tiny_dir, "--output", str(tmp_path), "--grid=depth=1,2", *small])
+    tuned = ["--settings", f"{tmp_path}/settings.json", "--set", "n_folds=2"]
+    cli.main(["boost", "boosted_handset", "--source", tiny_dir, "--output", f"{tmp_path}/run", *tuned])
+    winner, rerun = (json.loads(file.read_text()) for file in tmp_path.rglob("reports/boosted_handset.json"))
+    assert rerun["settings"]["depth"] == winner["settings"]["depth"] <= 2
+    assert rerun["log_loss"] == pytest.approx(winner["log_loss"])
+
+
+def test_the_command_line_stacks_the_files_that_it_handed_over(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(cli.PRESETS, "full", SETTINGS)
+    renamed = ["--source", tiny_dir, "--path", f"train.forests={tmp_path}/woods.csv"]
+    cli.main(["hand-over", *renamed, "--output", f"{tmp_path}/files"])
+    cli.main(["stack", *renamed, "--keyless", f"{tmp_path}/files", "--device-lists", "--output", str(tmp_path)])
+    assert list(tmp_path.glob("submission_*/part-*")) and not (tmp_path / "files" / "train_forests.csv").exists()
