@@ -3,28 +3,29 @@
 1. Exact copies collapse to one text, and each text finds its neighbourhoods (see ``shingles``).
 2. A neighbourhood is cut into *cells* by bands of set size, and a cell into blocks of bounded size. A *tile* is one
    block or a pair of blocks, and is the work of one call.
-3. In a tile every set is hashed into a bitmap as wide as its band needs. A bit that only one of two bitmaps has stands
-   for a shingle outside their intersection, so a bit count bounds the overlap from above (Sandes, Teodoro and Melo,
-   2020). Only pairs that pass have their sorted arrays intersected.
+3. In a tile, bit counts bound the overlap of two sets before their sorted arrays are intersected (``jaccard_tiles``).
 
 Texts that are known to be connected are never compared. Each block is first joined with itself and with its cell's most
 central text, which connects a large group of near copies in linear time. The pairs of blocks that still hold different
 components follow, so no link between components is missed.
+
+A caller who needs the links within components too gets all tiles of every cell instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortcast.llm.batches import raw_bytes, valid_text
+from cohortcast.llm.batches import valid_text
 from cohortcast.llm.components import connected_components, relabel
 from cohortcast.llm.corpus import large_scratch
+from cohortcast.llm.jaccard_tiles import MERGES, PAIRS, PARTNERS, Tile
 from cohortcast.llm.shingles import profile_texts
 from cohortcast.operators.joins import lookup
 from cohortcast.storage import materialize
@@ -33,7 +34,11 @@ from cohortcast.storage import materialize
 SHINGLES_PER_BLOCK = 1 << 19
 
 _CELL = ["pivot", "band"]
-_LINKS = pa.schema(dict.fromkeys(["doc_id", "other_doc_id", "n_common", "n_either", "a", "b"], pa.int64()))
+# A text's side and tile when its block meets another block, or itself.
+_MEETING = (
+    "CASE WHEN block = other_block THEN text_id ELSE bigint(block < other_block) END AS side",
+    "string(sort_array(array(block, other_block))) AS tile",
+)
 
 
 @dataclass(frozen=True)
@@ -44,31 +49,54 @@ class JaccardJoin:
     its own included) and ``original_id`` (the lowest id with the very same text).
 
     ``links`` are verified pairs of originals that connect every component: ``doc_id``, ``other_doc_id``, and the sizes
-    ``n_common`` and ``n_either`` of their intersection and union. Pairs that add no connection are mostly left out.
+    ``n_common`` and ``n_either`` of their intersection and union.
     """
 
     classes: DataFrame
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 75, texts_per_block: int = 128) -> JaccardJoin:
+@dataclass(frozen=True)
+class _Cells:
+    """The profiles of the distinct texts, their places in cells, and the number of texts that a block holds."""
+
+    profiles: DataFrame
+    members: DataFrame
+    capacity: Column
+    percent: int
+
+    def compared(self, tiles: DataFrame, sets: DataFrame, work: Callable, schema: pa.Schema) -> DataFrame:
+        """Fill the tiles with their texts' rows of ``sets``, and apply a method of :class:`Tile` to each."""
+        percent = self.percent
+        filled = lookup(tiles, sets.where("shingles IS NOT NULL"), ["text_id"], "inner").groupBy(*_CELL, "tile")
+        return filled.applyInArrow(lambda rows: work(Tile(rows, percent)), from_arrow_schema(schema))
+
+
+def jaccard_join(
+    docs: DataFrame, width: int = 5, percent: int = 75, texts_per_block: int = 128, every_link: bool = False
+) -> JaccardJoin:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
+    By default ``links`` leaves out most pairs that add no connection. With ``every_link`` it holds each linked pair of
+    different texts once, and ``classes`` gains ``n_links``: the number of other rows that a row links with, copies
+    included. Those are counted in the tiles, so no pair is listed unless ``links`` is read. Memory stays bounded, but
+    a crowd of near copies then takes time quadratic in its number of different texts.
+
     Shingles are compared by 64-bit hashes. A text that is null or has no words has an empty set and links with nothing.
     Long texts are compared whole. A similarity exactly at the threshold links. Repeated rows each get their row, and
     rows that share an id are each judged by their own text. A null id joins its component but never names it. An empty
     table gives empty results. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    texts, links = _text_classes(docs, width, percent, texts_per_block)
-    rows = lookup(docs.select(F.col("doc_id").cast("bigint"), _digest().alias("digest")), texts, ["digest"])
-    return JaccardJoin(
-        rows.select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            *(F.expr(f"if(size = 0, doc_id, {name}) AS {name}") for name in ("component_id", "original_id")),
-        ),
-        links.drop("a", "b"),
-    )
+    cells = _place_texts(docs, width, percent, texts_per_block)
+    texts, links = _text_classes(cells)
+    rows = docs.select(F.col("doc_id").cast("bigint"), _digest().alias("digest"))
+    own_ids = (f"if(size = 0, doc_id, {name}) AS {name}" for name in ("component_id", "original_id"))
+    columns = ["doc_id", "size AS n_shingles", *own_ids]
+    if every_link:
+        counts, links = _every_link(cells, rows.groupBy("digest").agg(F.count("*").alias("n_copies")))
+        texts = lookup(texts, counts, ["digest"])
+        columns.append("if(size = 0, 0, n_links) AS n_links")
+    return JaccardJoin(lookup(rows, texts, ["digest"]).selectExpr(*columns), links.select(*PAIRS.names))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, texts_per_block: int = 128) -> DataFrame:
@@ -76,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, tex
 
     That holds for repeated rows and shared or null ids too. Rows without words link with nothing, so they all stay.
     """
-    texts, _ = _text_classes(docs, width, percent, texts_per_block)
+    texts, _ = _text_classes(_place_texts(docs, width, percent, texts_per_block))
     firsts = texts.where("size > 0 AND original_id <=> component_id")
     keys = firsts.groupBy("component").agg(F.min(_row_key(F.col("original_id"), F.col("digest"))).alias("key"))
     rows = docs.select(F.struct("*").alias("row"), _row_key(F.col("doc_id"), _digest()).alias("key"))
@@ -93,20 +121,27 @@ def _row_key(doc_id: Column, digest: Column) -> Column:
     return F.concat_ws(":", doc_id.cast("bigint"), F.hex(digest))
 
 
-def _text_classes(docs: DataFrame, width: int, percent: int, texts_per_block: int) -> tuple[DataFrame, DataFrame]:
-    """The component of each distinct text, and the links that were found."""
+def _reach(max_overlap: str, percent: int) -> str:
+    """The size of the largest partner that an overlap can satisfy."""
+    return f"{max_overlap} * {100 + percent} div {percent} - size"
+
+
+def _place_texts(docs: DataFrame, width: int, percent: int, texts_per_block: int) -> _Cells:
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent.")
     distinct = docs.groupBy(valid_text()).agg(F.min(F.col("doc_id").cast("bigint")).alias("doc_id"))
     profiles = profile_texts(distinct.withColumn("digest", _digest()), width, percent).rows
     capacity = F.expr(f"greatest(1, least({texts_per_block}, shiftright({SHINGLES_PER_BLOCK}, band)))")
-    members = _cell_members(profiles, percent, capacity)
+    return _Cells(profiles, _cell_members(profiles, percent, capacity), capacity, percent)
+
+
+def _text_classes(cells: _Cells) -> tuple[DataFrame, DataFrame]:
+    """The component of each distinct text, and the links that were found."""
+    profiles, members = cells.profiles, cells.members
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        sets = profiles.where("shingles IS NOT NULL").select("text_id", "doc_id", "shingles")
-        filled = lookup(tiles, sets, ["text_id"], "inner").groupBy(*_CELL, "tile")
-        schema = ", ".join(f"{name} bigint" for name in _LINKS.names)
-        return large_scratch(filled.applyInArrow(lambda tile: link_tile(tile, percent), schema), "links").rows
+        sets = profiles.select("text_id", "doc_id", "shingles")
+        return large_scratch(cells.compared(tiles, sets, Tile.merges, MERGES), "links").rows
 
     links = links_in(_leading_tiles(members))
     components = connected_components(links.select("a", "b"))
@@ -114,7 +149,7 @@ def _text_classes(docs: DataFrame, width: int, percent: int, texts_per_block: in
     texts = relabel(texts, "component", components)
 
     crowded = relabel(members.where("n_blocks > 1").withColumn("component", F.col("text_id")), "component", components)
-    tiles = _remaining_tiles(crowded, capacity)
+    tiles = _remaining_tiles(crowded, cells.capacity)
     if tiles is not None:
         late_links = links_in(tiles)
         texts = relabel(texts, "component", connected_components(late_links.select("a", "b")))
@@ -123,6 +158,21 @@ def _text_classes(docs: DataFrame, width: int, percent: int, texts_per_block: in
     return lookup(texts, names, ["component"]), links.dropDuplicates(["doc_id", "other_doc_id", "n_common"])
 
 
+def _every_link(cells: _Cells, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``n_links`` per digest, and all pairs, given the ``n_copies`` per digest."""
+    copies = materialize(lookup(cells.profiles.select("text_id", "digest"), copies, ["digest"]), "copies")
+    reaches = f"transform(max_overlaps, overlap -> {_reach('overlap', cells.percent)}) AS reaches"
+    sets = cells.profiles.selectExpr("text_id", "doc_id", "shingles", "pivots", reaches)
+    blocks = "pmod(xxhash64(text_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other_block"
+    tiles = cells.members.selectExpr("*", *blocks).selectExpr(*_CELL, "text_id", "reach", *_MEETING)
+
+    partners = cells.compared(tiles, lookup(sets, copies.drop("digest"), ["text_id"]), Tile.partners, PARTNERS)
+    totals = partners.groupBy("text_id").agg(F.sum("n_partners").alias("n_partners"))
+    n_links = "n_copies - 1 + coalesce(n_partners, 0) AS n_links"
+    counts = lookup(copies, totals, ["text_id"]).selectExpr("digest", n_links)
+    return counts, cells.compared(tiles, sets, Tile.pairs, PAIRS)
+
+
 def _cell_members(profiles: DataFrame, percent: int, capacity: Column) -> DataFrame:
     """The texts of each cell, with the cell's number of blocks and its most central text, the ``leader``.
 
@@ -139,7 +189,7 @@ def _cell_members(profiles: DataFrame, percent: int, capacity: Column) -> DataFr
         "text_id",
         "size",
         "pivots AS pivot",
-        f"max_overlaps * {100 + percent} div {percent} - size AS reach",
+        f"{_reach('max_overlaps', percent)} AS reach",
         f"explode(sequence({band(f'(size * {percent} + 99) div 100')}, {band('size')})) AS band",
     )
     anchor = F.expr(f"reach >= size AND band = {band('size')}")
@@ -186,60 +236,5 @@ def _remaining_tiles(members: DataFrame, capacity: Column) -> DataFrame | None:
     to_pools = lookup(blocks, others.select(*_CELL, "other_pool").distinct(), _CELL, "inner")
     meetings = lookup(to_pools.where("pool != other_pool OR pool = -1"), others, [*_CELL, "other_pool"], "inner")
     meetings = meetings.where("size <= other_reach AND other_size <= reach")
-    return lookup(placed, meetings.select(*_CELL, "block", "other_block"), [*_CELL, "block"], "inner").selectExpr(
-        *_CELL,
-        "text_id",
-        "reach",
-        "component",
-        "CASE WHEN block = other_block THEN text_id ELSE bigint(block < other_block) END AS side",
-        "string(sort_array(array(block, other_block))) AS tile",
-    )
-
-
-def link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """The links that connect the components of one tile. Texts with the same ``side`` are not compared.
-
-    Each link merges two components. ``a`` is the one that loses its name, and ``b`` the name that it ends up under.
-    """
-    data, byte_bounds = raw_bytes(tile["shingles"].combine_chunks())
-    hashes, bounds = data.view(np.uint64), byte_bounds // 8
-    sizes = np.diff(bounds)
-    signatures = bitmap_signatures(hashes, sizes, n_bits=max(64, 8 << tile["band"][0].as_py()))
-    reaches, sides = tile["reach"].to_numpy(), tile["side"].to_numpy()
-    components = tile["component"].to_numpy().copy()
-
-    found = []
-    for text in range(len(tile) - 1):
-        is_open = (components != components[text]) & (sides != sides[text])
-        others = text + np.flatnonzero((is_open & (sizes <= reaches[text]) & (reaches >= sizes[text]))[text:])
-        totals = sizes[others] + sizes[text]
-        possible = overlap_bounds(signatures[others], signatures[text], totals) * (100 + percent) >= percent * totals
-        for other, total in zip(others[possible], totals[possible]):
-            kept, merged = sorted((components[text], components[other]))
-            if kept == merged:
-                continue
-            common = _n_common(hashes[bounds[text] : bounds[text + 1]], hashes[bounds[other] : bounds[other + 1]])
-            if 100 * common >= percent * (total - common):
-                components[components == merged] = kept
-                found.append((text, other, common, total - common, merged))
-
-    texts, others, n_common, n_either, merged = np.array(found, np.int64).reshape(-1, 5).T
-    ids = tile["doc_id"].take(texts), tile["doc_id"].take(others)
-    ordered_ids = pc.min_element_wise(*ids, skip_nulls=False), pc.max_element_wise(*ids)
-    return pa.table([*ordered_ids, n_common, n_either, merged, components[texts]], _LINKS)
-
-
-def bitmap_signatures(hashes: np.ndarray, sizes: np.ndarray, n_bits: int) -> np.ndarray:
-    """One row of 64-bit words per set, in which each shingle sets one of ``n_bits`` bits, a power of two."""
-    bits = np.zeros((len(sizes), n_bits), bool)
-    bits[np.repeat(np.arange(len(sizes)), sizes), (hashes & n_bits - 1).view(np.int64)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
-
-
-def overlap_bounds(signatures: np.ndarray, signature: np.ndarray, total_sizes: np.ndarray) -> np.ndarray:
-    """No fewer than the shingles that each of several sets has in common with one other."""
-    return (total_sizes - np.bitwise_count(signatures ^ signature).sum(axis=1, dtype=np.int64)) // 2
-
-
-def _n_common(first: np.ndarray, second: np.ndarray) -> int:
-    return np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
+    met = lookup(placed, meetings.select(*_CELL, "block", "other_block"), [*_CELL, "block"], "inner")
+    return met.selectExpr(*_CELL, "text_id", "reach", "component", *_MEETING)

@@ -9,7 +9,8 @@ import pytest
 from cohortcast.llm import jaccard_join as join_module
 from cohortcast.llm import queries
 from cohortcast.llm.components import connected_components
-from cohortcast.llm.jaccard_join import bitmap_signatures, drop_near_duplicates, jaccard_join, overlap_bounds
+from cohortcast.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from cohortcast.llm.jaccard_tiles import bitmap_signatures, overlap_bounds
 from cohortcast.llm.shingles import shingle_sets
 from tests.comparison import assert_same_rows
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, in_order, prose, run_sql, table_of, texts_of
@@ -66,6 +67,27 @@ def test_the_classes_equal_a_comparison_of_all_pairs(spark, hard_rows, spark_set
         assert (n_common, n_either) == (len(sets[a] & sets[b]), len(sets[a] | sets[b])) and 4 * n_common >= 3 * n_either
 
 
+@pytest.mark.parametrize("texts_per_block", [128, 20])
+def test_every_link_is_listed_once_and_counted(spark, hard_rows, texts_per_block):
+    sets = {text or "": shingles(text) for _, text in hard_rows}
+    ids = {text: [doc_id for doc_id, own in hard_rows if (own or "") == text] for text in sets}
+    n_links = {text: len(ids[text]) - 1 if own else 0 for text, own in sets.items()}
+    pairs = []
+    for a, b in combinations(sets, 2):
+        n_common = len(sets[a] & sets[b])
+        n_either = len(sets[a]) + len(sets[b]) - n_common
+        if n_common and 100 * n_common >= 75 * n_either:
+            originals = (min(set(ids[text]) - {None}, default=None) for text in (a, b))
+            pairs.append((*sorted(originals, key=lambda doc_id: (doc_id is not None, doc_id)), n_common, n_either))
+            n_links[a] += len(ids[b])
+            n_links[b] += len(ids[a])
+
+    result = jaccard_join(table_of(spark, hard_rows), texts_per_block=texts_per_block, every_link=True)
+    assert len(pairs) > 300 and in_order(result.links.collect()) == in_order(pairs)
+    expected = in_order((doc_id, n_links[text or ""]) for doc_id, text in hard_rows)
+    assert in_order(result.classes.select("doc_id", "n_links").collect()) == expected
+
+
 def test_the_query_equals_its_sql(spark, sample_dir, sample_docs):
     expected = run_sql(queries.NEAR_DUPLICATE_CLASSES_SQL, documents=sample_docs)
     assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), expected)
@@ -77,8 +99,9 @@ def test_one_whole_row_of_each_group_stays(odd_docs):
     assert texts_of(kept) == in_order(row for row in set(ODD_ROWS) if row[0] != 7)
 
 
-def test_an_empty_table_has_no_classes(no_docs):
-    result = jaccard_join(no_docs)
+@pytest.mark.parametrize("every_link", [False, True])
+def test_an_empty_table_has_no_classes(no_docs, every_link):
+    result = jaccard_join(no_docs, every_link=every_link)
     assert result.classes.collect() == result.links.collect() == []
 
 
