@@ -32,6 +32,9 @@ CHARACTER_CLASSES = {
 }
 _CLINGING = ".,;:!?\"'()"
 _POSITION_BITS = 31
+# Words of more bytes than this make up most of a vocabulary, and are seldom common. They are counted in hashed pools.
+_SHORT_WORD_BYTES = 5
+_N_POOLS = 4096
 
 
 @dataclass(frozen=True)
@@ -65,25 +68,14 @@ def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageRef
     The common words are the most frequent of each language, ties going to the first in code point order.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), _text().alias("text"))
-    # The corpus is read once. All else is derived from the counts of its distinct spellings, which are far fewer.
-    pieces = texts.withColumn("text", F.explode_outer(_pieces(F.col("text"))))
-    spellings = materialize(group_sizes(pieces, ["lang", "text"], "n"), "spellings")
-    words = spellings.where("text != ''").withColumn("word", _folded(F.col("text")))
-    counts = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    totals = dict(words.groupBy("lang").agg(F.sum("n")).take(MAX_LANGUAGES + 1))
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
-
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    ranked = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]{1,40}\z")).withColumn("rank", rank)
-    common_words = sorted({row.word for row in ranked.where(F.col("rank") <= words_per_language).collect()})
-    common = {(lang, word): n for lang, word, n in counts.where(F.col("word").isin(common_words)).collect()}
-
-    # Every piece is taken to end in one white-space character.
-    shapes = _with_character_counts(spellings).where(F.col("lang").isin(list(totals))).withColumn("n_spaces", F.lit(1))
-    shapes = shapes.groupBy("lang", "unusual", "n_plain", "n_spaces").agg(F.sum("n").alias("n"))
-    classes = shapes.select("lang", "n", F.posexplode(_class_counts())).groupBy("lang", "pos")
-    by_class = {(lang, place): n for lang, place, n in classes.agg(F.expr("sum(n * col)")).collect()}
+    counts, totals = _word_counts(texts, words_per_language)
+    common_words = sorted({row.word for row in _most_frequent(counts, words_per_language).collect()})
+    of_common_words = counts.where(F.col("word").isin(common_words)).collect()
+    common = {(row.lang, row.word): row.n for row in of_common_words}
+
+    classes = _with_character_counts(texts).select("lang", F.posexplode(_class_counts()))
+    sums = classes.where(F.col("lang").isin(list(totals))).groupBy("lang", "pos").sum("col")
+    by_class = {(lang, place): n for lang, place, n in sums.collect()}
     class_counts = {lang: [by_class[lang, place] for place in range(len(CHARACTER_CLASSES) + 1)] for lang in totals}
     return LanguageReferences(
         common_words,
@@ -92,6 +84,35 @@ def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageRef
     )
 
 
+def _word_counts(texts: DataFrame, n_wanted: int) -> tuple[DataFrame, dict[str, int]]:
+    """Exact counts per language of all words that can be among any language's most frequent, and each one's total.
+
+    No word is more frequent than its pool. So only the pools that rival a language's most frequent short words are
+    counted again word by word, and the long tail of the vocabulary is never shuffled.
+    """
+    keys = ["lang", "pool", "word"]
+    pieces = texts.select("lang", F.explode_outer(_pieces(F.col("text"))).alias("word")).where("word != ''")
+    pool = F.expr(f"if(octet_length(word) > {_SHORT_WORD_BYTES}, pmod(hash(word), {_N_POOLS}), -1)")
+    words = pieces.withColumn("word", _folded(F.col("word"))).withColumn("pool", pool)
+    counts = materialize(group_sizes(words.withColumn("word", F.expr("if(pool < 0, word, '')")), keys, "n"), "pools")
+    totals = dict(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
+    if len(totals) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+
+    last_wanted = _most_frequent(counts, n_wanted).where(F.col("rank") == n_wanted).selectExpr("lang", "n AS needed")
+    rivals = counts.join(last_wanted, "lang", "left").where("pool >= 0 AND n >= coalesce(needed, 0)")
+    if pools := [row.pool for row in rivals.select("pool").distinct().collect()]:
+        counts = counts.union(materialize(group_sizes(words.where(F.col("pool").isin(pools)), keys, "n"), "long-words"))
+    return counts, totals
+
+
+def _most_frequent(counts: DataFrame, n_wanted: int) -> DataFrame:
+    """Per language, the most frequent words of letters alone. Spark cuts each partition down before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    ranked = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]{1,40}\z")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= n_wanted)
+
+
 def apply_rules(
     docs: DataFrame, references: LanguageReferences, rules: DivergenceRules = DivergenceRules()
 ) -> DataFrame:

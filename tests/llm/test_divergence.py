@@ -6,7 +6,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from cohortcast.llm import queries
+from cohortcast.llm import divergence, queries
 from cohortcast.llm.divergence import CHARACTER_CLASSES, apply_rules, fit_references
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.documents import ODD_ROWS, as_folder, in_order, prose, run_sql, table_of, texts_of
@@ -45,6 +45,27 @@ def test_the_counts_equal_their_sql(spark, sample_docs, tmp_path):
     assert not [step for step in ("Python", "Arrow", "Exchange") if step in plan_of(verdicts)]
 
 
+def test_windows_whose_hashes_collide_are_told_apart(spark, references, monkeypatch):
+    monkeypatch.setattr(divergence, "_POSITION_BITS", 60)
+    docs = table_of(spark, enumerate([prose(1, 200), f"{prose(2, 30)} {prose(3, 90)} {prose(2, 30)}", "a a a a b"]))
+    expected = run_sql(queries.TEXT_COUNTS_SQL, documents=docs.select("doc_id", "text"))
+    assert_same_rows(apply_rules(docs, references).select(*expected.schema.names), expected)
+
+
+@pytest.mark.parametrize("n_pools", [4096, 2])
+def test_references_equal_plain_counts_for_short_and_long_words(spark, monkeypatch, n_pools):
+    monkeypatch.setattr(divergence, "_N_POOLS", n_pools)
+    texts = {"xx": f"{prose(5, 900)} {'Which, however, ' * 70} который", "und": f"{prose(6, 30)} {'который ' * 9}"}
+    fitted = fit_references(table_of(spark, [(1, texts["xx"]), (7, texts["und"])]), words_per_language=3)
+    counts = {lang: Counter(word.strip(".,").lower() for word in text.split()) for lang, text in texts.items()}
+    common = sorted({word for own in counts.values() for word in sorted(own, key=lambda word: (-own[word], word))[:3]})
+    assert fitted.common_words == common and {"however", "который"} < set(common)
+    for lang, text in texts.items():
+        assert fitted.word_shares[lang] == [counts[lang][word] / counts[lang].total() for word in common]
+        shares = [len(regex.findall(pattern, text)) / len(text) for pattern in CHARACTER_CLASSES.values()]
+        assert fitted.class_shares[lang] == [*shares, 0]
+
+
 def test_distances_equal_their_definition_and_single_out_junk(spark, references):
     assert references.common_words == ["a", "and", "el", "of", "the", "to"]
     texts = [
