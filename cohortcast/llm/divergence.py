@@ -9,6 +9,7 @@ the second.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -180,46 +181,61 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _with_neighbour(ordered: Column, is_like: Callable[[Column, Column], Column]) -> Column:
-    """The elements of a sorted array that are like the one before or after them, some of them twice."""
-    before_last = F.when(F.size(ordered) > 1, F.sequence(F.lit(0), F.size(ordered) - 2)).otherwise(F.array())
-    places = F.filter(before_last, lambda i: is_like(F.get(ordered, i), F.get(ordered, i + 1)))
-    return F.flatten(F.transform(places, lambda i: F.array(F.get(ordered, i), F.get(ordered, i + 1))))
+def _without_first(values: Column, n: int) -> Column:
+    return F.slice(values, n + 1, F.size(values))
+
+
+def _alike_neighbours(ordered: Column, is_like: Callable[[Column, Column], Column]) -> Column:
+    """The pairs of neighbours in a sorted array that are alike. In a lambda, zipping is much faster than indexing."""
+    pairs = F.zip_with(ordered, _without_first(ordered, 1), lambda a, b: F.when(is_like(a, b), F.array(a, b)))
+    return F.array_compact(pairs)
 
 
 def _sorted_windows(words: Column) -> Column:
     """A short hash of the three words from each position on, packed with that position into one number."""
+    hashes = words
+    for shift in (1, 2):
+        hashes = F.zip_with(hashes, _without_first(words, shift), lambda so_far, word: F.xxhash64(so_far, word))
+    return F.sort_array(F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(start)))
+
 
-    def packed(word: Column, start: Column) -> Column:
-        hashed = F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2))
-        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(start)
+def _n_repeated_words(words: Column, sorted_windows: Column) -> Column:
+    """Neighbours with the same hash are compared word by word. Only if any two differ are they sorted by spelling."""
+    position_mask = F.lit((1 << _POSITION_BITS) - 1).cast("bigint")
 
-    return F.sort_array(F.transform(words, packed))
+    def start_of(entry: Column) -> Column:
+        return entry.bitwiseAND(position_mask).cast("int")
 
+    def spelled(start: Column) -> Column:
+        return F.concat_ws(" ", F.get(words, start), F.get(words, start + 1), F.get(words, start + 2))
 
-def _n_repeated_words(words: Column, sorted_windows: Column) -> Column:
-    """Only the few windows whose hashes collide are spelled out, and compared exactly."""
+    def by_spelling(starts: Column) -> Column:
+        named = F.transform(starts, lambda start: F.struct(spelled(start).alias("text"), start.alias("start")))
+        pairs = _once(F.sort_array(named), lambda named: _alike_neighbours(named, lambda a, b: a["text"] == b["text"]))
+        return F.flatten(pairs)["start"]
+
+    def repeated(paired: Column) -> Column:
+        unequal = F.filter(paired, lambda start, i: (i % 2 == 1) & (spelled(start) != spelled(F.get(paired, i - 1))))
+        return F.when(F.size(unequal) == 0, paired).otherwise(by_spelling(F.array_distinct(paired)))
 
-    def spelled(entry: Column) -> Column:
-        start = entry.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        window = F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(3)))
-        return F.struct(window.alias("window"), start.alias("start"))
+    def n_covered(starts: Column) -> Column:
+        return _total(F.zip_with(starts, _without_first(starts, 1), lambda a, b: F.least(b - a, F.lit(3))))
 
-    suspects = _with_neighbour(sorted_windows, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
-    by_words = F.sort_array(F.transform(F.array_distinct(suspects), spelled))
-    repeats = _once(by_words, lambda ordered: _with_neighbour(ordered, lambda a, b: a["window"] == b["window"]))
-    covered = F.transform(F.array_distinct(repeats["start"]), lambda start: F.array(start, start + 1, start + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    same_hash = _alike_neighbours(sorted_windows, lambda a, b: b <= a.bitwiseOR(position_mask))
+    starts = _once(F.transform(F.flatten(same_hash), start_of), repeated)
+    return _once(F.sort_array(F.array_distinct(starts)), n_covered)
 
 
 def _with_character_counts(rows: DataFrame) -> DataFrame:
     """Add ``n_spaces``, the number ``n_plain`` of letters from a to z, and the ``unusual`` rest of the text.
 
-    Those two are cheap to remove, and leave the dearer patterns little to read.
+    Those two are cheap to remove, and leave the dearer patterns little to read. Java matches a list of characters
+    faster than a range.
     """
     n_bytes = F.octet_length("text")
     n_spaces = n_bytes - F.octet_length(F.replace("text", F.lit(" ")))
-    counted = rows.withColumns({"n_spaces": n_spaces, "unusual": F.regexp_replace("text", "[a-z ]+", "")})
+    unusual = F.regexp_replace("text", f"[{string.ascii_lowercase} ]+", "")
+    counted = rows.withColumns({"n_spaces": n_spaces, "unusual": unusual})
     return counted.withColumn("n_plain", n_bytes - F.octet_length("unusual") - F.col("n_spaces"))
 
 
@@ -290,8 +306,9 @@ def _nearest(words: Column, class_counts: Column, references: LanguageReferences
     )
 
     def compared(bins: Column, language: Column) -> Column:
-        common = _total(F.transform(bins, lambda one: _agreement(one["share"], F.get(language["words"], one["place"]))))
-        other = _agreement(1 - _total(bins["share"]), language["other_words"])
+        expected = F.transform(bins["place"], lambda place: F.get(language["words"], place))
+        common = _total(F.zip_with(bins["share"], expected, _agreement))
+        other = _once(1 - _total(bins["share"]), lambda share: _agreement(share, language["other_words"]))
         return F.struct(_distance(common + other).alias("distance"), language.alias("language"))
 
     def closest(bins: Column) -> Column:
@@ -301,7 +318,8 @@ def _nearest(words: Column, class_counts: Column, references: LanguageReferences
         return _once(ranked, lambda both: F.least(both[0], _once(_blend(both), lambda blend: compared(bins, blend))))
 
     def described(nearest: Column, counts: Column) -> Column:
-        parts = F.zip_with(counts, nearest["language"]["classes"], lambda n, q: _agreement(n / _total(counts), q))
+        shares = _once(_total(counts), lambda total: F.transform(counts, lambda n: n / total))
+        parts = F.zip_with(shares, nearest["language"]["classes"], _agreement)
         return F.struct(
             nearest["language"]["lang"].alias("nearest_lang"),
             nearest["distance"].alias("word_distance"),
