@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from enum import IntEnum
 from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 from cohortcast.llm.transducers import Automaton, Transducer
@@ -47,6 +48,9 @@ SEED_WORDS = {
     Role.STOP: ". ! ? ;",
 }
 
+# Digits that are written in place of letters to get past a word list.
+LOOKALIKES = {"a": "4", "e": "3", "i": "1", "l": "1", "o": "0", "s": "5", "t": "7"}
+
 BARE_INSULT, AIMED_INSULT, THREAT = 1.0, 3.0, 4.0
 REPORTED_FORCE, NEGATED_FORCE = 0.25, 0.1
 # How many words further on a negation, a target, an intent and a verb of harm still take effect.
@@ -59,6 +63,18 @@ class Word(NamedTuple):
     aimed: bool = False
 
 
+@cache
+def disguised_spellings(role: Role) -> str:
+    """A pattern for the seed words of a role with digits for letters, or with letters drawn out to three or more."""
+
+    def run(letter: str, length: int) -> str:
+        choices = f"[{letter}{LOOKALIKES.get(letter, '')}]"
+        return f"(?:{choices}{{{length}}}|{choices}{{3,}})"
+
+    words = ("".join(run(letter, len([*same])) for letter, same in groupby(word)) for word in SEED_WORDS[role].split())
+    return f"^(?:{'|'.join(words)})$"
+
+
 def _reported_speech(state: tuple[bool, bool], word: Word):
     """What follows a verb of reporting is somebody else's, up to the end of the quotation if there is one."""
     reporting, quoting = state

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.abuse_grammar import BARE_INSULT, SEED_WORDS, Role, clause_automaton
+from cohortcast.llm.abuse_grammar import BARE_INSULT, SEED_WORDS, Role, clause_automaton, disguised_spellings
 from cohortcast.llm.batches import Tokens, annotate, sliced, valid_text
 from cohortcast.llm.corpus import drawn_labels, large_scratch
 from cohortcast.llm.logistic import fit_logistic, sigmoid
@@ -89,6 +89,8 @@ class ToxicityModel:
         roles[among(words, self.insults)] = Role.INSULT
         for length in set(map(len, self.insult_stems)):
             roles[among(pc.utf8_slice_codeunits(words, 0, length), self.insult_stems)] = Role.INSULT
+        for role in (Role.INSULT, Role.HARM):
+            roles[pc.match_substring_regex(words, disguised_spellings(role)).to_numpy(zero_copy_only=False)] = role
         seeds = {word: role for role, listed in SEED_WORDS.items() for word in listed.split()}
         places = pc.index_in(words, pa.array(list(seeds), words.type)).fill_null(-1).to_numpy()
         return np.where(places >= 0, np.array(list(seeds.values()), np.uint8)[places], roles)

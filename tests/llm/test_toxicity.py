@@ -31,6 +31,10 @@ from tests.llm.documents import LONG_TEXT, ODD_ROWS, in_order, prose, table_of,
         ("he wrote I will kill you", 1),
         ("that will hurt", 0),
         ("did I hurt you?", 0),
+        ("you are an 1d10t", 3),
+        ("you are not stuuupid", 0.3),
+        ("I will k1ll you", 4),
+        ("you need a looser fit in size 1007", 0),
     ],
 )
 def test_a_clause_weighs_by_who_says_it_to_whom(text, weight):
