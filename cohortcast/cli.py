@@ -24,7 +24,7 @@ from cohortcast.session import build_session
 from cohortcast.sources.keyless import keyless_paths
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.tables import CsvTables, ParquetTables, RawCsvTables, Tables
-from cohortcast.storage import save_table
+from cohortcast.storage import create_table
 from cohortcast.streaming import devices, predictions
 from cohortcast.streaming.runner import CATCH_UP
 
@@ -93,7 +93,7 @@ def _load(tables: Tables, options: argparse.Namespace) -> None:
 def _features(tables: Tables, options: argparse.Namespace) -> None:
     """Store the table of activity features."""
     features = activity_features(tables, _settings(options).app_row_limit, exact=False)
-    save_table(features, f"{options.output}/activity_features")
+    create_table(features, f"{options.output}/activity_features")
 
 
 def _fit(tables: Tables, options: argparse.Namespace) -> None:
@@ -160,7 +160,7 @@ def _stream(tables: ParquetTables, options: argparse.Namespace) -> None:
 def _query(tables: Tables, options: argparse.Namespace) -> None:
     """Run a ready-made query, store its result and show the first rows."""
     result = queries.by_name()[options.name](tables.spark, options.source)
-    save_table(result, f"{options.output}/{options.name}").show()
+    create_table(result, f"{options.output}/{options.name}").show()
 
 
 def _settings(options: argparse.Namespace) -> Settings:

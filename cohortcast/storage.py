@@ -64,6 +64,19 @@ def _removed_at_exit(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and return the stored copy. Fails if ``path`` is taken."""
+    require_new(rows.sparkSession, path)
+    rows.write.parquet(path, "errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def require_new(spark: SparkSession, location: str) -> None:
+    """Fail if anything is at the location. A long job calls this first, so that it does not fail at its end."""
+    if exists(spark, location):
+        raise FileExistsError(f"{location} already exists. Choose a new output.")
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of its earlier rows, and return the stored copy."""
     require_replaceable(rows.sparkSession, path)

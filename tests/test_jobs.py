@@ -194,7 +194,10 @@ def test_the_command_line_builds_features_fits_and_scores(spark, tmp_path):
     small = ["--preset", "quick", "--set", "extra_trees.depth=1"]
     cli.main(["features", "--source", source, "--output", output])
     cli.main(["fit", "--source", features, "--output", output, "--model", "extra_trees", *small])
-    cli.main(["score", "--source", features, "--output", output, "--model-path", f"{output}/extra_trees"])
+    score = ["score", "--source", features, "--output", output, "--model-path", f"{output}/extra_trees"]
+    cli.main(score)
+    with pytest.raises(FileExistsError):
+        cli.main(score)
     assert [sum(row.probability) for row in spark.read.parquet(f"{output}/scores").collect()] == pytest.approx([1] * 7)
 
 
