@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortcast import storage
 from cohortcast.functions.probability import mean_of_columns
 from cohortcast.functions.vectors import is_vector, number_list
 from cohortcast.learners.base import KEEP_ALL, NO_FOLD, Examples, Learner, Model
@@ -42,11 +44,15 @@ class MllibModel(Model):
         return scored.select(*kept, mean_of_columns(names, len(self.classes)).alias(output))
 
     def _save_fits(self, spark: SparkSession, path: str) -> None:
-        PipelineModel(list(self.fits)).write().overwrite().save(f"{path}/fits")
+        """Each save takes a new folder. MLlib would clear an earlier one without looking at what it holds."""
+        folder = f"fits-{uuid.uuid4().hex[:12]}"
+        PipelineModel(list(self.fits)).save(f"{path}/{folder}")
+        storage.write_json(spark, f"{path}/fits.json", folder)
 
     @classmethod
     def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> list[Transformer]:
-        return PipelineModel.load(f"{path}/fits").stages
+        folder = storage.read_json(spark, f"{path}/fits.json")
+        return PipelineModel.load(f"{path}/{folder}").stages
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,11 @@ def test_cross_validation_learns_without_leaking_and_survives_saving(spark, exam
     from_fit_zero = probabilities(refitted.predict(examples.rows))
     np.testing.assert_allclose(from_fit_zero[FOLD == 0], found[FOLD == 0], atol=1e-4)
 
+    notes = tmp_path / "fits" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("mine")
     model.save(spark, str(tmp_path))
+    assert notes.read_text() == "mine"
     loaded = load_model(spark, str(tmp_path))
     assert (loaded.classes, list(loaded.curve)) == (CLASSES, list(model.curve))
     np.testing.assert_allclose(probabilities(loaded.predict(examples.rows.repartition(3))), found, rtol=0, atol=1e-12)
