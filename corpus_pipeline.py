@@ -21,7 +21,7 @@ from cohortcast.llm.pii import redact_personal_data
 from cohortcast.llm.queries import pack_for_training, toxicity_model
 from cohortcast.llm.toxicity import drop_toxic
 from cohortcast.session import build_session
-from cohortcast.storage import save_table, short_lived_scratch
+from cohortcast.storage import create_table, require_new, short_lived_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,9 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="folder for the table of sequences")
+    parser.add_argument("output", help="new folder for the table of sequences")
     arguments = parser.parse_args()
-    save_table(assemble_sequences(run(build_session(), arguments.data), pad_id=0), arguments.output)
+    spark = build_session()
+    require_new(spark, arguments.output)
+    create_table(assemble_sequences(run(spark, arguments.data), pad_id=0), arguments.output)
 
 
 if __name__ == "__main__":

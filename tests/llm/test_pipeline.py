@@ -54,5 +54,13 @@ def test_the_packed_ids_spell_exactly_the_surviving_texts(spark, folder):
     assert in_order(spelled) == in_order((doc_id, text or "") for doc_id, text in SURVIVORS)
 
 
+def test_the_command_never_replaces_an_existing_table(spark, folder, monkeypatch):
+    documents = f"{folder}/documents.parquet"
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, documents])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main()
+    assert texts_of(spark.read.parquet(documents)) == in_order(ODD_ROWS + PLANTED)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, no_docs)).collect() == []
