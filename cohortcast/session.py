@@ -40,6 +40,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For loops that store each step's result. The shuffles that fed a stored table are of no more use, but left alone they
+# fill the executors' disks until the next garbage collection.
+FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
 

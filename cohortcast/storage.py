@@ -10,12 +10,14 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,11 +25,16 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # What a table's folder may hold: Spark's data files, the known markers, and the work folders of a write.
-_TABLE_FILE = re.compile(r"\.?(part-\d+-[0-9a-f-]{36}[\w.-]*|_(SUCCESS|APPLIED|BUILT_FROM|THROUGH_\d+)(\.crc)?)")
+_TABLE_FILE = re.compile(r"\.?(part-\d+-[0-9a-f-]{36}[\w.-]*|_(SUCCESS|BUILT_FROM|THROUGH_\d+)(\.crc)?)")
 _WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-[0-9a-f-]+")
 
+_JOURNAL_ENTRY = re.compile(r"(\d+)\.json")
+# What Hadoop raises for a file whose content and checksum were not both written to their end.
+_CUT_OFF_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 _scratch_roots: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
+_journal_lock = threading.Lock()
 _short_lived: ContextVar[list[ScratchTable]] = ContextVar("short_lived")
 
 
@@ -48,11 +55,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in this application's own part of the shared folder, which lasts until the application ends."""
+    return f"{_scratch_root(spark)}/{unique_name(label)}"
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
     with _lock:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
         if owner not in _scratch_roots:
             _scratch_roots[owner] = _removed_at_exit(spark, owner[1])
-        return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+        return _scratch_roots[owner]
 
 
 def _removed_at_exit(spark: SparkSession, parent: str) -> str:
@@ -64,11 +79,11 @@ def _removed_at_exit(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def create_table(rows: DataFrame, path: str) -> DataFrame:
+def create_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return the stored copy. Fails if ``path`` is taken."""
     require_new(rows.sparkSession, path)
-    rows.write.parquet(path, "errorifexists")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, "errorifexists", list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def require_new(spark: SparkSession, location: str) -> None:
@@ -118,19 +133,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class ScratchTable:
-    """A scratch table that a long loop can drop as soon as it has written the next one."""
+class OwnTable:
+    """A table in a new, uniquely named folder below ``parent``. It replaces nothing, and its writer may drop it."""
 
-    def __init__(self, rows: DataFrame, label: str):
-        self._path = scratch_path(rows.sparkSession, label)
-        self.rows = save_table(rows, self._path)
-        _short_lived.get([]).append(self)
+    def __init__(self, rows: DataFrame, parent: str, label: str, partition_by: Sequence[str] = ()):
+        self.name = unique_name(label)
+        self._path = f"{parent}/{self.name}"
+        self.rows = create_table(rows, self._path, partition_by)
 
     def drop(self) -> None:
         file_system, path = _resolve(self.rows.sparkSession, self._path)
         file_system.delete(path, True)
 
 
+class ScratchTable(OwnTable):
+    """A scratch table that a long loop can drop as soon as it has written the next one."""
+
+    def __init__(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()):
+        super().__init__(rows, _scratch_root(rows.sparkSession), label, partition_by)
+        _short_lived.get([]).append(self)
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[list[ScratchTable]]:
     """Drop the scratch tables made inside the block when it ends. A job that runs for weeks would pile them up.
@@ -159,6 +182,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system, from that file system's root."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def file_size(spark: SparkSession, location: str) -> int | None:
     """The bytes of a file, or ``None`` for a folder."""
     file_system, path = _resolve(spark, location)
@@ -172,9 +201,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, sorted. A missing folder has none."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(status.getPath().getName() for status in entries)
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes, replace: bool = True) -> None:
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, True)
+    stream = file_system.create(path, replace)
     try:
         stream.write(content)
     finally:
@@ -198,6 +234,52 @@ def read_json(spark: SparkSession, location: str) -> Any:
     return json.loads(read_bytes(spark, location))
 
 
+@dataclass(frozen=True)
+class Journal:
+    """The commits of a job or store: JSON objects in numbered files, of which the last whole one counts.
+
+    No file is ever rewritten, so a stop during a commit leaves the one before it in force. Threads may share a
+    journal, but only one application may write to it at a time.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self) -> dict | None:
+        return self._last_whole(self._numbers())
+
+    def append(self, entry: dict) -> None:
+        with _journal_lock:
+            self._write(self._numbers(), entry)
+
+    def update(self, change: Callable[[dict | None], dict]) -> None:
+        """Append ``change(latest)``, with no other thread's commit in between."""
+        with _journal_lock:
+            numbers = self._numbers()
+            self._write(numbers, change(self._last_whole(numbers)))
+
+    def _numbers(self) -> list[int]:
+        entries = map(_JOURNAL_ENTRY.fullmatch, names_in(self.spark, self.folder))
+        return sorted(int(entry[1]) for entry in entries if entry)
+
+    def _location(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}.json"
+
+    def _write(self, numbers: Sequence[int], entry: dict) -> None:
+        write_bytes(self.spark, self._location(max(numbers, default=-1) + 1), json.dumps(entry).encode(), replace=False)
+
+    def _last_whole(self, numbers: Sequence[int]) -> dict | None:
+        for number in reversed(numbers):
+            try:
+                return read_json(self.spark, self._location(number))
+            except json.JSONDecodeError:
+                continue
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getName() not in _CUT_OFF_ERRORS:
+                    raise
+        return None
+
+
 def _resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path objects, which reach every store that Spark itself can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
