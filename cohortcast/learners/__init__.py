@@ -1,6 +1,6 @@
 """Probabilistic classifiers that train on partitioned tables.
 
-Rows stay on the executors. Only sums and chosen splits are ever collected, and a net's weights are a table.
+Rows stay on the executors. Training collects only sums and chosen splits, and a net's weights are a table.
 
 The MLlib learners are imported from ``cohortcast.learners.mllib``, so that Python workers need not load MLlib.
 """
@@ -10,6 +10,7 @@ from cohortcast.learners.boosting import BoostedModel, BoostedTrees
 from cohortcast.learners.extra_trees import ExtraTrees
 from cohortcast.learners.frequency import ClassFrequencies
 from cohortcast.learners.net import NeuralNet
+from cohortcast.learners.random_forest import RandomForest
 from cohortcast.learners.stumps import BoostedStumps
 
 __all__ = [
@@ -23,6 +24,7 @@ __all__ = [
     "Learner",
     "Model",
     "NeuralNet",
+    "RandomForest",
     "cross_validate",
     "load_model",
 ]

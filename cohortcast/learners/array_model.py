@@ -6,6 +6,7 @@ import io
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +45,13 @@ class ArrayModel(Model):
         fits_per_turn = max(1, MAX_BROADCAST_BYTES // largest)
         so_far, stored = F.array_repeat(F.lit(0.0), len(self.classes)), None
         for first in range(0, len(self.fits), fits_per_turn):
-            turn = slice(first, first + fits_per_turn)
-            part = replace(self, fits=self.fits[turn], held_out=self.held_out[turn], curve=())
-            shared = rows.sparkSession.sparkContext.broadcast(part)
+            turn = range(first, min(first + fits_per_turn, len(self.fits)))
+            if turn.stop < len(self.fits):
+                require_table(rows)
+            shared = self._broadcast(rows.sparkSession, turn)
             rows = rows.withColumn(output, _adding_scores(shared, self.held_out)(self._inputs(rows), fold, so_far))
             so_far = F.col(output)
-            if turn.stop < len(self.fits) and not rows.isStreaming:
+            if turn.stop < len(self.fits):
                 earlier, stored = stored, storage.ScratchTable(rows, "scores")
                 rows = stored.rows
                 shared.destroy()
@@ -57,6 +59,20 @@ class ArrayModel(Model):
                     earlier.drop()
         return rows
 
+    def _broadcast(self, spark: SparkSession, turn: range) -> Broadcast[ArrayModel]:
+        """The last turn's broadcast outlives the call, so it is made once however many batches the model scores."""
+        if turn in self._lasting:
+            return self._lasting[turn]
+        own = slice(turn.start, turn.stop)
+        shared = spark.sparkContext.broadcast(replace(self, fits=self.fits[own], held_out=self.held_out[own], curve=()))
+        if turn.stop == len(self.fits):
+            self._lasting[turn] = shared
+        return shared
+
+    @cached_property
+    def _lasting(self) -> dict[range, Broadcast[ArrayModel]]:
+        return {}
+
     def _save_fits(self, spark: SparkSession, path: str) -> None:
         for number, fit in enumerate(self.fits):
             content = io.BytesIO()
@@ -69,6 +85,12 @@ class ArrayModel(Model):
         return [dict(np.load(io.BytesIO(content))) for content in contents]
 
 
+def require_table(rows: DataFrame) -> None:
+    """A streaming plan cannot score in several steps, and would have to hold all of a large model at once."""
+    if rows.isStreaming:
+        raise ValueError("This model is too large to broadcast. Score a stream batch by batch, as score_devices does.")
+
+
 def _adding_scores(shared: Broadcast[ArrayModel], all_held_out: Sequence[int]) -> Callable[..., Column]:
     """A function that adds what the shared fits contribute to the mean over all fits that score a row."""
 

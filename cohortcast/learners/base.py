@@ -6,6 +6,7 @@ import pkgutil
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortcast import storage
 from cohortcast.functions.probability import class_code
-from cohortcast.learners.stopping import CurvePoint
+from cohortcast.learners.stopping import CurvePoint, FitSummary
 
 # Hold out this fold, which no row has, to fit on every labelled row.
 KEEP_ALL = -1
@@ -66,13 +67,11 @@ class Model(ABC):
         A row whose ``fold`` was held out is scored by the fits that did not see it. Any other row, and every row of
         a table without that column, gets the mean of all fits.
         """
-        missing = [feature for feature in self.features if feature not in rows.columns]
-        if missing:
-            raise ValueError(f"The table to score lacks these features: {', '.join(missing)}")
-        fold = F.lit(NO_FOLD)
-        if "fold" in rows.columns:
-            fold = F.when(F.col("fold").isin(*set(self.held_out)), F.col("fold")).otherwise(fold)
-        return self._predict(rows, fold, output)
+        return self._predict(rows, self._fold_of(rows), output)
+
+    def summaries(self) -> list[FitSummary]:
+        """The learning curve of each fit, if the learner records one."""
+        return [FitSummary(list(own)) for _, own in groupby(self.curve, lambda point: (point.fold, point.bag))]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its feature and class names. The description comes last and marks it complete."""
@@ -86,6 +85,15 @@ class Model(ABC):
         }
         storage.write_json(spark, f"{path}/model.json", description)
 
+    def _fold_of(self, rows: DataFrame) -> Column:
+        """Which fits score each row, as :meth:`_predict` wants it. Fails if the rows lack a feature."""
+        missing = [feature for feature in self.features if feature not in rows.columns]
+        if missing:
+            raise ValueError(f"The table to score lacks these features: {', '.join(missing)}")
+        if "fold" not in rows.columns:
+            return F.lit(NO_FOLD)
+        return F.when(F.col("fold").isin(*set(self.held_out)), F.col("fold")).otherwise(NO_FOLD)
+
     @abstractmethod
     def _predict(self, rows: DataFrame, fold: Column, output: str) -> DataFrame:
         """``fold`` is one of ``held_out``, or ``NO_FOLD`` for a row that all fits score."""
@@ -119,11 +127,36 @@ class Learner(ABC):
         Taking all folds at once lets a learner train them in the same passes over the table.
         """
 
+    def fit_resumably(
+        self, examples: Examples, held_out: Sequence[int], folder: str, stop_after: int | None = None
+    ) -> Model:
+        """:meth:`fit` that saves its progress below ``folder``, and goes on from whatever is saved there.
+
+        Stopping and resuming changes no result. With ``stop_after``, every fit pauses after that many steps. A learner
+        that has no steps to save is simply fitted.
+        """
+        return self.fit(examples, held_out)
+
+    def has_ended(self, model: Model) -> bool:
+        """Whether :meth:`fit_resumably` has run this model to its end, rather than paused it."""
+        return True
+
+
+def claim_checkpoints(spark: SparkSession, folder: str, *identity: Any) -> None:
+    """Reserve a folder for the run that ``identity`` describes. Fails if it holds the progress of another."""
+    journal, claim = storage.Journal(spark, f"{folder}/run"), {"run": repr(identity)}
+    earlier = journal.latest()
+    if earlier is None:
+        journal.append(claim)
+    elif earlier != claim:
+        raise ValueError(f"{folder} holds a run with other settings or sources.")
+
 
-def cross_validate(learner: Learner, examples: Examples) -> tuple[Model, DataFrame]:
-    """Fit once per fold, and give every row a ``probability``.
+def cross_validate(learner: Learner, examples: Examples, checkpoints: str | None = None) -> tuple[Model, DataFrame]:
+    """Fit once per fold, and give every row a ``probability``. Given a folder of ``checkpoints``, resume from it.
 
     Labelled rows get out-of-fold predictions. Rows to score get the mean of the fold models, with no refit.
     """
-    model = learner.fit(examples, range(examples.n_folds))
+    folds = range(examples.n_folds)
+    model = learner.fit_resumably(examples, folds, checkpoints) if checkpoints else learner.fit(examples, folds)
     return model, model.predict(examples.rows).select(*examples.key, "target", "fold", "probability")

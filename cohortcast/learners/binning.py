@@ -1,8 +1,16 @@
-"""The bins of numeric features, found from exact counts so that they do not depend on the order of rows."""
+"""The bins of numeric features, at exact ranks and without sorting the table.
+
+A feature's values are counted in *cells*: ranges that know their lowest value, their highest and their rows. A first
+pass makes coarse cells. Every further pass splits only the cells in which a bin would end, or which are too heavy to
+be passed over, until each of those holds a single value. The cuts are then those that the counts of all distinct
+values would give, although no more than a few cells per bin were ever shuffled or collected.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,54 +18,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.learners.arrays import to_lists, to_matrix
-from cohortcast.learners.trees import tree_inputs
+from cohortcast.learners.passes import Summaries, TrainingTable
+from cohortcast.learners.trees import Trees, merge_copies, tree_inputs
 
-# Whole numbers up to this size, such as codes and counts, are counted one by one.
-_MAX_EXACT = 1 << 20
-# Other values are counted on a logarithmic grid, whose cells are this many to a factor of e.
-_CELLS_PER_FACTOR = 1 << 14
+# A pass splits a cell into about two to this power. More take fewer passes and more memory, and give the same cuts.
+SPLIT_BITS = 6
 
+_MANTISSA_BITS = 52
+_LOWEST_KEY, _HIGHEST_KEY = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
-def find_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> np.ndarray:
-    """One line of ascending cut values per feature, filled up with infinity. Bin ``b`` ends at cut ``b``.
 
-    A feature has a bounded number of cells whatever the number of rows, and one task spreads its bins over them.
-    """
-    values = rows.select(F.posexplode(tree_inputs(features)).alias("feature", "value"))
-    on_grid = F.expr(f"rint(signum(value) * log1p(abs(value) * 1e6) * {_CELLS_PER_FACTOR})")
-    whole = F.expr(f"ceil(greatest(least(value, {_MAX_EXACT}), {-_MAX_EXACT}))")
-    cells = values.groupBy("feature", on_grid, whole).agg(F.count("*").alias("n_rows"), F.max("value").alias("cut"))
-
-    def choose(own: pa.Table) -> pa.Table:
-        own = own.sort_by("cut")
-        return own.take(bin_ends(own["n_rows"].to_numpy(), max_bins)).drop_columns("n_rows")
-
-    by_feature = cells.select("feature", "cut", "n_rows").groupBy("feature")
-    found = by_feature.applyInArrow(lambda own: choose(own), "feature int, cut double").toArrow()
-    owners = found["feature"].to_numpy()
-    cuts = np.full((len(features), 1 + np.bincount(owners, minlength=1).max()), np.inf)
-    for feature, line in enumerate(cuts):
-        own = np.sort(found["cut"].to_numpy()[owners == feature])
+class _Cells(NamedTuple):
+    """Ascending ranges of keys. Each begins at ``start``, and has ``count`` rows with keys from ``low`` to ``high``."""
+
+    start: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    count: np.ndarray
+
+
+class _Splitting(NamedTuple):
+    """The ranges that a pass looks into, and how many low bits of their keys it ignores."""
+
+    low: np.ndarray
+    high: np.ndarray
+    shift: np.ndarray
+
+
+def find_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> np.ndarray:
+    """One line of ascending cut values per feature, filled up with infinity. Bin ``b`` ends at cut ``b``."""
+    everything = _Splitting(*np.array([[_LOWEST_KEY], [_HIGHEST_KEY], [_MANTISSA_BITS - SPLIT_BITS]]))
+    unsettled = dict.fromkeys(range(len(features)), everything)
+    cells = [_Cells(*np.empty((4, 0), np.int64))] * len(features)
+    values = rows.select(tree_inputs(features).alias("inputs"))
+    with TrainingTable(values, rows.sparkSession.sparkContext.defaultParallelism) as table:
+        while unsettled:
+            found, unsettled = table.reduce(unsettled, _count_cells, _merge_cells), {}
+            for (feature,), finer in found.items():
+                own = _merge_cells(cells[feature], finer)
+                is_open = _needs_splitting(own, max_bins)
+                cells[feature] = _Cells(*(part[~is_open] for part in own))
+                if is_open.any():
+                    unsettled[feature] = _splitting(_Cells(*(part[is_open] for part in own)))
+
+    chosen = [_reorder_bits(own.high[bin_ends(own.count, max_bins)]).view(np.float64) for own in cells]
+    cuts = np.full((len(features), 1 + max(map(len, chosen))), np.inf)
+    for line, own in zip(cuts, chosen):
         line[: len(own)] = own
     return cuts
 
 
 def bin_ends(counts: np.ndarray, max_bins: int) -> np.ndarray:
-    """The cells after which a bin ends. Every cell has a bin of its own while they fit.
+    """Given the rows of each value, the values after which a bin ends. Each has a bin of its own while they fit.
 
-    Beyond that, a cell with two bins' worth of rows still has one, and all other bins share the remaining rows evenly.
+    Beyond that, a value with two bins' worth of rows still has one, and all other bins share the remaining rows evenly.
     """
-    if len(counts) <= max_bins:
-        return np.arange(len(counts) - 1)
-    heavy = counts * max_bins > 2 * counts.sum()
-    is_end = heavy[:-1] | heavy[1:]
-    free, n_bins = np.flatnonzero(~is_end), max_bins - is_end.sum()
-    # No cell may count for more than a whole bin, or it would use up bins that it cannot fill.
-    largest_first = np.sort(counts[free])[::-1]
-    rest = largest_first.sum() - np.append(0, largest_first.cumsum()[: n_bins - 1])
-    through = np.minimum(counts[free], (rest / (n_bins - np.arange(n_bins))).min()).cumsum()
-    is_end[free[np.searchsorted(through, through[-1] * (np.arange(1, n_bins) / n_bins - 1e-12))]] = True
-    return np.flatnonzero(is_end)
+    return _share_bins(counts, max_bins)[0]
+
+
+def binned_examples(
+    labelled: DataFrame, features: Sequence[str], held_out: Sequence[int], max_bins: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The distinct binned rows with their weights, and the cuts. Rows that no fit learns from set no cut."""
+    fitted_by_any = labelled.where(F.col("fold") != held_out[0]) if len(held_out) == 1 else labelled
+    cuts = find_cuts(fitted_by_any, features, max_bins)
+    return merge_copies(labelled, binned(features, cuts)), cuts
 
 
 def binned(features: Sequence[str], cuts: np.ndarray) -> Column:
@@ -70,3 +95,78 @@ def binned(features: Sequence[str], cuts: np.ndarray) -> Column:
         )
 
     return bins(tree_inputs(features))
+
+
+def with_cut_values(trees: Trees, cuts: np.ndarray) -> Trees:
+    """Turn thresholds on bins into thresholds on raw values, so that scoring needs no binning."""
+    last_bin = np.minimum(trees.threshold, cuts.shape[1] - 1).astype(np.intp)
+    return replace(trees, threshold=cuts[trees.feature, last_bin])
+
+
+def with_bins(trees: Trees, cuts: np.ndarray) -> Trees:
+    """The inverse of :func:`with_cut_values`."""
+    last_bin = (cuts[trees.feature] < trees.threshold[..., None]).sum(axis=-1)
+    return replace(trees, threshold=np.where(np.isfinite(trees.threshold), last_bin, np.inf))
+
+
+def require_bin_count(max_bins: int) -> None:
+    if not 2 <= max_bins <= np.iinfo(np.int16).max:
+        raise ValueError("max_bins must be from 2 to 32767.")
+
+
+def _share_bins(counts: np.ndarray, max_bins: int) -> tuple[np.ndarray, float]:
+    """:func:`bin_ends`, and the rows in a bin that several values share."""
+    if len(counts) <= max_bins:
+        return np.arange(len(counts) - 1), 0
+    heavy = counts * max_bins > 2 * counts.sum()
+    is_end = heavy[:-1] | heavy[1:]
+    free, n_bins = np.flatnonzero(~is_end), max_bins - is_end.sum()
+    # No value may count for more than a whole bin, or it would use up bins that it cannot fill.
+    largest_first = np.sort(counts[free])[::-1]
+    rest = largest_first.sum() - np.append(0, largest_first.cumsum()[: n_bins - 1])
+    rows_per_bin = (rest / (n_bins - np.arange(n_bins))).min()
+    through = np.minimum(counts[free], rows_per_bin).cumsum()
+    is_end[free[np.searchsorted(through, through[-1] * (np.arange(1, n_bins) / n_bins - 1e-12))]] = True
+    return np.flatnonzero(is_end), rows_per_bin
+
+
+def _needs_splitting(cells: _Cells, max_bins: int) -> np.ndarray:
+    """The cells of several values that bear on a cut. To save a pass, the others are split too if that costs little."""
+    is_mixed = cells.low < cells.high
+    ends, rows_per_bin = _share_bins(cells.count, max_bins)
+    matters = cells.count > rows_per_bin
+    matters[ends] = matters[-1] = True
+    is_cheap = np.minimum(cells.count[is_mixed], 1 << SPLIT_BITS).sum() <= max_bins << SPLIT_BITS
+    return is_mixed if is_cheap and (is_mixed & matters).any() else is_mixed & matters
+
+
+def _splitting(cells: _Cells) -> _Splitting:
+    """A cell with few rows falls apart into its values at once."""
+    shift = np.maximum(np.frexp(cells.high - cells.low)[1] - SPLIT_BITS, 0)
+    return _Splitting(cells.low, cells.high, np.where(cells.count > 1 << SPLIT_BITS, shift, 0))
+
+
+def _count_cells(unsettled: dict[int, _Splitting], batches: Iterator[pa.RecordBatch]) -> Summaries:
+    for batch in batches:
+        # Adding zero makes the two zeros of floating point one value.
+        all_keys = _reorder_bits((to_matrix(batch["inputs"]) + 0.0).view(np.int64))
+        for feature, (low, high, shift) in unsettled.items():
+            keys, counts = np.unique(all_keys[feature], return_counts=True)
+            cell = low.searchsorted(keys, "right") - 1
+            inside = (cell >= 0) & (keys <= high[cell])
+            if inside.any():
+                start = np.maximum(keys >> shift[cell] << shift[cell], low[cell])
+                yield (feature,), _merge_cells(_Cells(start[inside], keys[inside], keys[inside], counts[inside]))
+
+
+def _merge_cells(*parts: _Cells) -> _Cells:
+    joined = np.concatenate(parts, axis=1)
+    start, low, high, count = joined[:, joined[0].argsort(kind="stable")]
+    firsts = np.flatnonzero(np.append(True, start[1:] != start[:-1]))
+    merged = np.minimum.reduceat(low, firsts), np.maximum.reduceat(high, firsts), np.add.reduceat(count, firsts)
+    return _Cells(start[firsts], *merged)
+
+
+def _reorder_bits(bits: np.ndarray) -> np.ndarray:
+    """From the bits of doubles to integer keys that are ordered like the doubles, and back."""
+    return bits ^ (bits >> 63 & _HIGHEST_KEY)

@@ -8,10 +8,8 @@ A tree on a single feature needs just one job, because its root's histogram alre
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +19,13 @@ from pyspark.sql import functions as F
 
 from cohortcast.learners.array_model import ArrayModel, Arrays
 from cohortcast.learners.arrays import columns_of, softmax, to_lists, to_matrix
-from cohortcast.learners.base import KEEP_ALL, Examples, Learner
-from cohortcast.learners.binning import binned, find_cuts
+from cohortcast.learners.base import KEEP_ALL, Examples, Learner, claim_checkpoints, load_model
+from cohortcast.learners.binning import binned_examples, require_bin_count, with_bins, with_cut_values
 from cohortcast.learners.passes import Key, Summaries, TrainingTable, task_count
+from cohortcast.learners.sampling import subsampled_copies
 from cohortcast.learners.stopping import Progress, score_sums
-from cohortcast.learners.trees import Trees, merge_copies, spread_evenly, tree_inputs
-from cohortcast.session import ship_library
-from cohortcast.storage import ScratchTable
+from cohortcast.learners.trees import Trees, spread_evenly, tree_inputs
+from cohortcast.storage import Journal, ScratchTable
 
 # Every pass replays the trees that the cached margins do not include yet. The margins are cached anew once a task has
 # spent as much on that as caching takes. Both are counted in steps of one row down one tree level.
@@ -35,9 +33,9 @@ STORING_STEPS_PER_TASK = 10_000_000
 STORING_STEPS_PER_MARGIN = 4
 # Cached margins descend from one another. They are written out this seldom, which bounds what a lost executor costs.
 ROUNDS_PER_WRITE = 32
+# A resumable fit saves its trees this often.
+ROUNDS_PER_SAVE = 100
 
-# Up to this many copies of a row are sampled by the exact binomial distribution, and more by its normal limit.
-_MAX_TABULATED_COPIES = 128
 _MIN_GAIN = 1e-6
 _SCORES = "scores"
 
@@ -101,13 +99,39 @@ class BoostedTrees(Learner):
     def __post_init__(self) -> None:
         if self.max_rounds < 1 or (self.patience is not None and self.patience < 1):
             raise ValueError("max_rounds and patience must be at least 1.")
-        if not 2 <= self.max_bins <= np.iinfo(np.int16).max:
-            raise ValueError("max_bins must be from 2 to 32767.")
+        if not 0 < self.row_share <= 1:
+            raise ValueError("row_share must be above 0 and at most 1.")
+        require_bin_count(self.max_bins)
 
     def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> BoostedModel:
         *_, model = self.fit_in_stages(examples, held_out, self.max_rounds)
         return model
 
+    def fit_resumably(
+        self, examples: Examples, held_out: Sequence[int], folder: str, stop_after: int | None = None
+    ) -> BoostedModel:
+        """The trees are saved every ``ROUNDS_PER_SAVE`` rounds and at the end, and ``stop_after`` counts rounds.
+
+        Two slots take turns and a journal names the newer one, so a stop during a save leaves the one before it whole.
+        """
+        spark = examples.rows.sparkSession
+        claim_checkpoints(spark, folder, self, list(held_out), list(examples.features), list(examples.classes))
+        journal = Journal(spark, f"{folder}/commits")
+        latest = journal.latest()
+        slot, model = (latest["slot"], load_model(spark, f"{folder}/slot-{latest['slot']}")) if latest else (1, None)
+        if model and self.has_ended(model):
+            return model
+        limited = replace(self, max_rounds=min(self.max_rounds, stop_after or self.max_rounds))
+        for model in limited.fit_in_stages(examples, held_out, ROUNDS_PER_SAVE, model):
+            slot = 1 - slot
+            model.save(spark, f"{folder}/slot-{slot}")
+            journal.append({"slot": slot})
+        return model
+
+    def has_ended(self, model: BoostedModel) -> bool:
+        summaries = model.summaries()
+        return bool(summaries) and all(fit.has_ended(self.patience, self.max_rounds) for fit in summaries)
+
     def fit_in_stages(
         self, examples: Examples, held_out: Sequence[int], rounds_per_stage: int, resume: BoostedModel | None = None
     ) -> Iterator[BoostedModel]:
@@ -115,13 +139,7 @@ class BoostedTrees(Learner):
 
         Any of them can be given as ``resume`` with the same examples and settings, and leads to the same end.
         """
-        labelled = examples.labelled()
-        spark = labelled.sparkSession
-        ship_library(spark)
-        fitted_by_any = labelled.where(F.col("fold") != held_out[0]) if len(held_out) == 1 else labelled
-        cuts = find_cuts(fitted_by_any, examples.features, self.max_bins)
-        weighted = merge_copies(labelled, binned(examples.features, cuts))
-
+        weighted, cuts = binned_examples(examples.labelled(), examples.features, held_out, self.max_bins)
         cells = weighted.groupBy("fold", "class_code").agg(F.sum("weight"), F.count("*")).collect()
         n_rows = sum(cell[3] for cell in cells)
         fits = [
@@ -130,19 +148,19 @@ class BoostedTrees(Learner):
         ]
         for fit, saved in zip(fits, resume.fits, strict=True) if resume else ():
             rounds = map(Trees, saved["feature"], saved["threshold"], saved["leaf"])
-            fit.rounds = [_with_bins(trees, cuts) for trees in rounds]
+            fit.rounds = [with_bins(trees, cuts) for trees in rounds]
             fit.progress.restore([point for point in resume.curve if point.fold == fit.progress.fold], len(fit.rounds))
 
         def model() -> BoostedModel:
             packed = []
             for fit in fits:
                 n_rounds = fit.progress.best_step + 1 if self.patience else len(fit.rounds)
-                rounds = [_with_cut_values(trees, cuts) for trees in fit.rounds]
+                rounds = [with_cut_values(trees, cuts) for trees in fit.rounds]
                 packed.append(BoostedModel.pack(fit.start, rounds, n_rounds))
             curve = [point for fit in fits for point in fit.progress.curve]
             return BoostedModel(examples.features, examples.classes, tuple(held_out), packed, curve=curve)
 
-        n_tasks = task_count(spark, n_rows)
+        n_tasks = task_count(weighted.sparkSession, n_rows)
         with TrainingTable(spread_evenly(weighted, n_tasks), n_tasks) as table:
             for n_grown in _Booster(self, table, fits, cuts, n_rows / n_tasks).run():
                 if n_grown % rounds_per_stage == 0 and n_grown < self.max_rounds:
@@ -280,18 +298,6 @@ class _Booster:
             earlier.drop()
 
 
-def _with_cut_values(trees: Trees, cuts: np.ndarray) -> Trees:
-    """Turn thresholds on bins into thresholds on raw values, so that scoring needs no binning."""
-    last_bin = np.minimum(trees.threshold, cuts.shape[1] - 1).astype(np.intp)
-    return replace(trees, threshold=cuts[trees.feature, last_bin])
-
-
-def _with_bins(trees: Trees, cuts: np.ndarray) -> Trees:
-    """The inverse of :func:`_with_cut_values`."""
-    last_bin = (cuts[trees.feature] < trees.threshold[..., None]).sum(axis=-1)
-    return replace(trees, threshold=np.where(np.isfinite(trees.threshold), last_bin, np.inf))
-
-
 def _log_class_shares(cells: Sequence, held_out: int, n_classes: int) -> np.ndarray:
     counts = np.ones(n_classes)
     for fold, label, weight, _ in cells:
@@ -328,39 +334,13 @@ def _summarise(state: _Pass, batches: Iterator[pa.RecordBatch]) -> Summaries:
                 continue
             fitted = np.flatnonzero(fold != item.fold)
             p = probability.take(fitted, axis=1)
-            drawn = _sampled_copies(weight[fitted], row_hash[fitted], item.row_seeds, state.settings.row_share)
+            drawn = subsampled_copies(weight[fitted], row_hash[fitted], item.row_seeds, state.settings.row_share)
             gradient = drawn * (p - (label[fitted] == np.arange(len(p))[:, None]))
             hessian = drawn * (2 * p * (1 - p))
             for (tree, node), histogram in _histograms(state, item, bins.take(fitted, axis=1), gradient, hessian):
                 yield (slot, tree, node), histogram
 
 
-def _sampled_copies(weight: np.ndarray, row_hash: np.ndarray, row_seeds: np.ndarray, share: float) -> np.ndarray:
-    """Per tree and row, how many of its copies are in the tree's sample, each copy being drawn on its own.
-
-    The draw is a multiplicative hash of row and tree, so it is the same in every pass and in a retried task.
-    """
-    uniform = (row_hash.view(np.uint64) * (row_seeds[:, None] | np.uint64(1)) >> np.uint64(40)) / 2.0**24
-    drawn = np.floor(share + uniform)
-    few, many = (weight > 1) & (weight <= _MAX_TABULATED_COPIES), weight > _MAX_TABULATED_COPIES
-    places = _binomial_table(share).searchsorted(weight[few] + uniform[:, few], "right")
-    drawn[:, few] = places % (_MAX_TABULATED_COPIES + 1)
-    # Tukey's lambda distribution gives the normal quantiles to within about a percent.
-    normal = 4.91 * (uniform[:, many] ** 0.14 - (1 - uniform[:, many]) ** 0.14)
-    mean = weight[many] * share
-    drawn[:, many] = np.rint(mean + np.sqrt(mean * (1 - share)) * normal).clip(0, weight[many])
-    return drawn
-
-
-@cache
-def _binomial_table(share: float) -> np.ndarray:
-    """The cumulative distribution for each number of copies, raised by that number, end to end."""
-    copies = range(_MAX_TABULATED_COPIES + 1)
-    chances = [[math.comb(n, k) * share**k * (1 - share) ** max(n - k, 0) for k in copies] for n in copies]
-    cumulative = np.cumsum(chances, axis=1)
-    return (cumulative / cumulative[:, -1:] + np.array(copies)[:, None]).ravel()
-
-
 def _histograms(state: _Pass, item: _Work, bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> Summaries:
     """Per tree and occupied node, the sums of gradient and hessian by drawn feature and bin."""
     n_nodes = 2**state.level

@@ -8,16 +8,15 @@ Nothing is binned, so thresholds are exactly uniform within a node's range.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
 
-from cohortcast.learners.array_model import ArrayModel, Arrays
 from cohortcast.learners.arrays import columns_of, to_matrix
 from cohortcast.learners.base import KEEP_ALL, Examples, Learner
+from cohortcast.learners.forests import ForestModel, purity
 from cohortcast.learners.passes import Key, Summaries, TrainingTable, task_count
 from cohortcast.learners.trees import Trees, merge_copies, spread_evenly, tree_inputs
 
@@ -25,18 +24,6 @@ from cohortcast.learners.trees import Trees, merge_copies, spread_evenly, tree_i
 TREES_PER_GROUP = 250
 
 
-@dataclass(frozen=True, eq=False)
-class ExtraTreesModel(ArrayModel):
-    """A fit scores a row by the class shares of its leaves, averaged over the trees."""
-
-    def _inputs(self, rows: DataFrame) -> Column:
-        return tree_inputs(self.features)
-
-    def _score(self, fit: Arrays, inputs: pa.Array) -> np.ndarray:
-        forest, values = Trees(**fit), to_matrix(inputs)
-        return sum(forest[tree:tree + 1].leaf_values(values)[0] for tree in range(len(forest))) / len(forest)
-
-
 @dataclass(frozen=True)
 class ExtraTrees(Learner):
     """Every tree sees all rows. A split is the purest, by Gini, of one random threshold per candidate feature."""
@@ -47,7 +34,7 @@ class ExtraTrees(Learner):
     feature_share: float = 0.5
     seed: int = 0
 
-    def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> ExtraTreesModel:
+    def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> ForestModel:
         weighted = merge_copies(examples.labelled(), tree_inputs(examples.features))
         n_tasks = task_count(weighted.sparkSession, weighted.count())
         n_classes = len(examples.classes)
@@ -57,9 +44,7 @@ class ExtraTrees(Learner):
             group_size = max(1, TREES_PER_GROUP // len(held_out))
             for first in range(0, self.n_trees, group_size):
                 self._grow(table, {fold: forest[first:first + group_size] for fold, forest in forests.items()}, first)
-
-        fits = [asdict(forests[fold]) | {"leaf": _shares(forests[fold].leaf)} for fold in held_out]
-        return ExtraTreesModel(examples.features, examples.classes, tuple(held_out), fits)
+        return ForestModel.from_counts(examples, forests)
 
     def _grow(self, table: TrainingTable, group: dict[int, Trees], first_tree: int) -> None:
         """Fill in a group of trees. Tasks get their splits, but not their leaves."""
@@ -163,12 +148,9 @@ def _class_counts(state: _Level, batches: Iterator[pa.RecordBatch]) -> Summaries
 
 
 def _purest_split(state: _Level, key: Key, counts: np.ndarray) -> _Split:
-    sizes = counts.sum(axis=3)
-    allowed = sizes.min(axis=2) >= max(state.settings.min_leaf_rows, 1)
-    # The lowest weighted Gini impurity is the highest sum, over both sides, of squared class counts per row.
-    purity = np.where(allowed, ((counts**2).sum(axis=3) / np.maximum(sizes, 1)).sum(axis=2), -np.inf)
-    best, node = purity.argmax(axis=0), np.arange(counts.shape[1])
-    is_split = allowed[best, node]
+    scores = purity(counts[:, :, 0], counts[:, :, 1], state.settings.min_leaf_rows)
+    best, node = scores.argmax(axis=0), np.arange(counts.shape[1])
+    is_split = np.isfinite(scores[best, node])
 
     child_counts = None
     if state.level == state.settings.depth - 1:
@@ -176,9 +158,3 @@ def _purest_split(state: _Level, key: Key, counts: np.ndarray) -> _Split:
         child_counts[~is_split, 0] = child_counts[~is_split].sum(axis=1)
     _, feature, threshold = state.candidates[key]
     return _Split(feature[node, best], np.where(is_split, threshold[node, best], np.inf), child_counts)
-
-
-def _shares(counts: np.ndarray) -> np.ndarray:
-    """Class counts as shares. A leaf without rows has no opinion."""
-    counts = np.where(counts.any(axis=-1, keepdims=True), counts, 1)
-    return counts / counts.sum(axis=-1, keepdims=True)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +19,9 @@ from cohortcast import storage
 from cohortcast.functions.probability import mean_of_columns
 from cohortcast.functions.vectors import is_vector, number_list
 from cohortcast.learners.base import KEEP_ALL, NO_FOLD, Examples, Learner, Model
-from cohortcast.learners.passes import task_count
 from cohortcast.session import concurrently
 from cohortcast.storage import checkpoint
 
-# Every task of an MLlib forest sends full histograms of all open nodes, however few rows it has seen.
-_MIN_ROWS_PER_TASK = 20_000
-
 
 @dataclass(frozen=True, eq=False)
 class MllibModel(Model):
@@ -45,7 +41,7 @@ class MllibModel(Model):
 
     def _save_fits(self, spark: SparkSession, path: str) -> None:
         """Each save takes a new folder. MLlib would clear an earlier one without looking at what it holds."""
-        folder = f"fits-{uuid.uuid4().hex[:12]}"
+        folder = storage.unique_name("fits")
         PipelineModel(list(self.fits)).save(f"{path}/{folder}")
         storage.write_json(spark, f"{path}/fits.json", folder)
 
@@ -60,15 +56,19 @@ class MllibLearner(Learner):
     """Any estimator that reads the columns ``features`` and ``label`` and whose model writes ``probability``.
 
     ``seed`` is handed on if the estimator has such a parameter. A class that a fit never saw gets probability 0.
+
+    MLlib draws its samples per partition. So the rows are dealt by their keys to partitions of about
+    ``rows_per_partition``, whatever the cluster, and that setting is as much a part of the result as the seed.
     """
 
     estimator: Estimator
     seed: int = 0
+    rows_per_partition: int = 50_000
 
     def __repr__(self) -> str:
         """An estimator prints only a random id. Its parameters let a resumed job see whether anything changed."""
         parameters = sorted((parameter.name, value) for parameter, value in self._seeded().extractParamMap().items())
-        return f"MllibLearner({type(self.estimator).__name__}, {parameters})"
+        return f"MllibLearner({type(self.estimator).__name__}, {parameters}, {self.rows_per_partition})"
 
     def _seeded(self) -> Estimator:
         has_seed = self.estimator.hasParam("seed")
@@ -77,40 +77,14 @@ class MllibLearner(Learner):
     def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> MllibModel:
         labelled = examples.labelled()
         spark = labelled.sparkSession
-        # MLlib seeds its samples per partition, so the rows get a layout that depends on their keys alone.
-        n_tasks = task_count(spark, labelled.count(), _MIN_ROWS_PER_TASK)
-        laid_out = labelled.repartition(n_tasks, *examples.key).sortWithinPartitions(*examples.key)
+        n_partitions = max(2, math.ceil(labelled.count() / self.rows_per_partition))
+        laid_out = labelled.repartition(n_partitions, *examples.key).sortWithinPartitions(*examples.key)
         label = F.col("class_code").cast("double").alias("label", metadata=_nominal(len(examples.classes)))
         rows = checkpoint(laid_out.select(_mllib_vector(labelled, examples.features).alias("features"), label, "fold"))
         fits = concurrently(spark, [partial(self._seeded().fit, rows.where(f"fold != {fold}")) for fold in held_out])
         return MllibModel(examples.features, examples.classes, tuple(held_out), fits)
 
 
-@dataclass(frozen=True)
-class RandomForest(Learner):
-    """MLlib's forest: bootstrapped rows, and the best Gini threshold among a random share of the features."""
-
-    n_trees: int = 600
-    depth: int = 7
-    min_leaf_rows: int = 2
-    feature_share: float = 0.4
-    max_bins: int = 256
-    seed: int = 0
-
-    def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> MllibModel:
-        # MLlib would round a share up, so it is given the count, rounded down.
-        n_candidates = max(1, int(self.feature_share * _width(examples)))
-        forest = RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(n_candidates),
-            maxBins=self.max_bins,
-            impurity="gini",
-        )
-        return MllibLearner(forest, self.seed).fit(examples, held_out)
-
-
 @dataclass(frozen=True)
 class Perceptron(Learner):
     """MLlib's sigmoid net, trained by full-batch L-BFGS: a net that needs no Python workers. Scale its inputs."""

@@ -1,9 +1,10 @@
-"""A bagged neural net, trained by parameter averaging (McDonald, Hall and Mann, 2010).
+"""A bagged neural net, trained by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
 MLlib's perceptron has no dropout, batch normalisation, rectifiers or Adam. Here the rows are hashed into shards, and
-the weights are a table (see ``net_tables``). In an epoch every shard runs shuffled mini-batches over its own rows,
-starting from the shared weights and Adam moments. A shuffle averages the changes to both by row count, which gives
-the next epoch's table. Several folds and bags advance in the same job.
+the weights are a table (``net_tables``). An epoch takes the shards in several waves. Every shard of a wave runs
+shuffled mini-batches over its own rows, starting from the shared weights and Adam moments, and the mean of their
+changes gives the next wave's table (``net_shards``). Several folds and bags advance in the same job, and every epoch
+can be kept for a later run to go on from (``net_turns``).
 """
 
 from __future__ import annotations
@@ -11,37 +12,31 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast import storage
-from cohortcast.functions import probability as P
 from cohortcast.functions.vectors import as_vector
-from cohortcast.learners import net_layers
-from cohortcast.learners.arrays import columns_of, to_lists
-from cohortcast.learners.base import KEEP_ALL, NO_FOLD, Examples, Learner, Model
-from cohortcast.learners.net_tables import Layout, Visit, add_up_lines, pack_shards, to_states, visit_shards
+from cohortcast.learners import array_model, net_layers
+from cohortcast.learners.arrays import columns_of
+from cohortcast.learners.base import KEEP_ALL, Examples, Learner, Model, claim_checkpoints
+from cohortcast.learners.net_scoring import TableScorer, broadcast_scores
+from cohortcast.learners.net_shards import LINES_SCHEMA, Outcome, Shards, Visit, Waves, as_rows, summed_scores
+from cohortcast.learners.net_tables import Layout, to_numbers
+from cohortcast.learners.net_turns import Turn
 from cohortcast.learners.stopping import Progress, score_sums
 from cohortcast.operators.grouping import union_all
-from cohortcast.operators.joins import lookup
-from cohortcast.storage import ScratchTable, materialize
-
-# A shard is held in memory with a line for each column that it uses, so its vector entries are limited.
-MAX_ENTRIES_PER_SHARD = 2_000_000
-SCORING_ROWS_PER_SHARD = 50_000
+from cohortcast.session import FREE_SHUFFLES_EARLY, ship_library, temporary_settings
+from cohortcast.storage import OwnTable, ScratchTable
 
 _SCORING_BATCH = 800
 _LINES_PER_DRAW = 1_024
-_LINES = pa.schema(
-    dict.fromkeys(["fit", "line", "shard"], pa.int32()) | {"state": pa.binary(), "scores": pa.list_(pa.float64())}
-)
-_LINES_DDL = "fit int, line int, shard int, state binary, scores array<double>"
-# A shard reports its scores on a line of its own, counted up from this one.
-_FIRST_SCORE_LINE = -(2**31)
 
 
 class NetFit(NamedTuple):
@@ -54,7 +49,7 @@ class NetFit(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class NetModel(Model):
-    """One fit per fold and bag. The weights are scratch tables, so save a model that must outlive the application."""
+    """One fit per fold and bag. The weights stay in the tables of the training run, so save a model to keep it."""
 
     fits: Sequence[NetFit]
 
@@ -64,48 +59,52 @@ class NetModel(Model):
         for table in {id(fit.table): fit.table for fit in self.fits}.values():
             numbers = F.lit([fit.number if fit.table is table else -1 for fit in self.fits])
             own = (F.array_position(numbers, F.col("fit")) - 1).cast("int").alias("fit")
-            parts.append(table.select(own, "line", F.substring("state", 1, 4 * self._layout.sizes[0]).alias("state")))
-        return union_all(parts).where(f"fit >= 0 AND line >= {-self._layout.n_later_lines}")
+            parts.append(table.select(own, "line", F.substring("state", 1, self._layout.line_bytes).alias("state")))
+        return union_all(parts).where("fit >= 0 AND line IS NOT NULL")
+
+    def predict_blocked(self, rows: DataFrame, blocks: DataFrame, key: str, output: str = "probability") -> DataFrame:
+        """:meth:`predict` for the head ``rows`` and the ``blocks`` of a ``BlockedMatrix``.
+
+        A very wide row is spread over as many tasks as its blocks need, and gets the probabilities of its whole vector.
+        """
+        [vector] = self.features
+        return self._table_scorer(rows).score_blocked(rows, vector, blocks, key, self._fold_of(rows), output)
 
     @property
     def _layout(self) -> Layout:
         return self.fits[0].layout
 
     def _predict(self, rows: DataFrame, fold: Column, output: str) -> DataFrame:
-        """Each distinct input is scored once per fit, and the means are joined back."""
-        inputs, layout, held_out = as_vector(rows, self.features), self._layout, self.held_out
-        key = F.xxhash64(inputs, fold).alias("row_hash"), F.xxhash64(fold, inputs, fold).alias("second_hash")
-        distinct = rows.select(*key, inputs.alias("inputs"), fold.alias("fold")).distinct()
-        distinct = ScratchTable(distinct, "inputs")
-        n_rows, n_entries = distinct.rows.selectExpr("count(*)", "coalesce(sum(size(inputs.indices)), 0)").first()
-        n_shards = _shard_count(n_rows, n_entries, SCORING_ROWS_PER_SHARD)
-
-        def score(visit: Visit) -> pa.Table:
-            scored = visit.rows.filter(np.isin(visit.rows["fold"], [held_out[visit.fit], NO_FOLD]))
-            weights = layout.view(visit.state[0].astype(np.float64))
-            probability = to_lists(net_layers.probabilities(weights, scored["inputs"], _SCORING_BATCH).T)
-            return pa.table(scored.select(["row_hash", "second_hash"]).append_column("probability", probability))
-
-        fits, schema = list(range(len(self.fits))), "row_hash bigint, second_hash bigint, probability array<double>"
-        shards = pack_shards(distinct.rows, n_shards)
-        scores = visit_shards(shards, n_shards, self.weights(), fits, layout, score, schema)
-        means = scores.groupBy("row_hash", "second_hash").agg(P.mean("probability", len(self.classes)).alias("mean"))
-        means = materialize(means, "scores")
-        distinct.drop()
-        found = lookup(rows.select(F.struct("*").alias("row"), *key), means, ["row_hash", "second_hash"])
-        return found.select(F.col("row").withField(output, F.col("mean")).alias("row")).select("row.*")
+        inputs = as_vector(rows, self.features)
+        if len(self.fits) * self._layout.fit_bytes > array_model.MAX_BROADCAST_BYTES:
+            return self._table_scorer(rows).score(rows, inputs["indices"], inputs["values"], fold, output)
+        ship_library(rows.sparkSession)
+        return rows.withColumn(output, broadcast_scores(self._shared, self._layout, self.held_out, inputs, fold))
+
+    def _table_scorer(self, rows: DataFrame) -> TableScorer:
+        array_model.require_table(rows)
+        ship_library(rows.sparkSession)
+        return TableScorer(self.weights(), self._layout, self.held_out)
+
+    @cached_property
+    def _shared(self) -> Broadcast[np.ndarray]:
+        """All lines of all fits, broadcast once however many tables or batches the model scores."""
+        weights, layout = self.weights(), self._layout
+        lines = np.empty((len(self.fits), layout.n_later_lines + layout.width, layout.n_units), np.float32)
+        for batch in filter(len, weights.toArrow().to_batches()):
+            fit, line = columns_of(batch, "fit", "line")
+            lines[fit, line + layout.n_later_lines] = to_numbers(batch["state"])
+        return weights.sparkSession.sparkContext.broadcast(lines)
 
     def _save_fits(self, spark: SparkSession, path: str) -> None:
         storage.save_table(self.weights(), f"{path}/weights")
-        storage.write_json(spark, f"{path}/layout.json", self._layout.sizes)
+        storage.write_json(spark, f"{path}/layout.json", {"sizes": self._layout.sizes, "width": self._layout.width})
 
     @classmethod
     def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> list[NetFit]:
-        table = spark.read.parquet(f"{path}/weights")
-        layout = Layout(tuple(storage.read_json(spark, f"{path}/layout.json")))
-        gapless = F.expr(f"min(line) = {-layout.n_later_lines} AND max(line) - min(line) + 1 = count(*)")
-        extents = table.groupBy("fit").agg(F.when(gapless, F.count("*"))).collect()
-        if len(extents) != n_fits or {n_lines for _, n_lines in extents} != {extents[0][1] or 0}:
+        table, saved = spark.read.parquet(f"{path}/weights"), storage.read_json(spark, f"{path}/layout.json")
+        layout = Layout(tuple(saved["sizes"]), saved["width"])
+        if table.count() != n_fits * (layout.n_later_lines + layout.width):
             raise ValueError(f"Some weights are missing from {path}.")
         return [NetFit(table, number, layout) for number in range(n_fits)]
 
@@ -117,9 +116,12 @@ class NeuralNet(Learner):
     A fit ends ``patience`` epochs after its lowest held-out loss. It keeps its last weights, or those of that best
     epoch if ``keep_best``.
 
-    ``steps_per_average`` is about the most Adam steps that a shard takes before the shards are averaged, which happens
-    once per epoch. It sets their size, and there are always at least two. More steps learn more per epoch from a large
-    table, and fewer spread it over more tasks. ``fits_per_turn`` only limits how much one epoch shuffles.
+    ``steps_per_average`` is about the most Adam steps that a shard takes, and so sets the size of the shards. An epoch
+    averages them in ``averages_per_epoch`` waves of at least two. By default there is one more wave whenever the rows
+    double, so that a larger table makes an epoch deeper as well as wider.
+
+    These settings and the rows decide every weight; the size of the cluster and its memory do not. ``fits_per_turn``
+    only says how many fits advance in the same job.
     """
 
     hidden_layers: tuple[int, int] = (1200, 1000)
@@ -132,140 +134,142 @@ class NeuralNet(Learner):
     n_bags: int = 20
     seed: int = 1991
     steps_per_average: int = 500
-    fits_per_turn: int = 10
+    averages_per_epoch: int | None = None
+    fits_per_turn: int = 20
 
     def __post_init__(self) -> None:
         counts = self.max_epochs, self.n_bags, self.batch_size, self.steps_per_average, self.fits_per_turn
-        if min(*counts, 1 if self.patience is None else self.patience) < 1:
-            raise ValueError("The numbers of epochs, bags, rows, steps and fits, and the patience, must be at least 1.")
+        if any(count is not None and count < 1 for count in (*counts, self.averages_per_epoch, self.patience)):
+            raise ValueError("Epochs, bags, rows, steps, averages, fits and the patience must each be at least 1.")
 
     def fit(self, examples: Examples, held_out: Sequence[int] = (KEEP_ALL,)) -> NetModel:
-        labelled = examples.labelled()
+        return self._fit(examples, held_out, None, self.max_epochs)
+
+    def fit_resumably(
+        self, examples: Examples, held_out: Sequence[int], folder: str, stop_after: int | None = None
+    ) -> NetModel:
+        """Weights, Adam moments and learning curves are saved after every epoch, and ``stop_after`` counts epochs."""
+        return self._fit(examples, held_out, folder, min(self.max_epochs, stop_after or self.max_epochs))
+
+    def has_ended(self, model: Model) -> bool:
+        return all(fit.has_ended(self.patience, self.max_epochs) for fit in model.summaries())
+
+    def waves(self, n_rows: int) -> Waves:
+        """How an epoch over this many rows is divided."""
+        n_shards = max(2, math.ceil(n_rows / (self.steps_per_average * self.batch_size)))
+        n_waves = self.averages_per_epoch or n_shards.bit_length() - 1
+        return Waves(n_waves, max(2, math.ceil(n_shards / n_waves)))
+
+    def _fit(self, examples: Examples, held_out: Sequence[int], folder: str | None, last_epoch: int) -> NetModel:
+        labelled, spark = examples.labelled(), examples.rows.sparkSession
         inputs = as_vector(labelled, examples.features).alias("inputs")
         row_hash = F.xxhash64(*examples.key).alias("row_hash")
         stored = ScratchTable(labelled.select(inputs, "class_code", "fold", row_hash), "examples")
-        extents = stored.rows.groupBy("fold").agg(F.count("*"), F.sum(F.size("inputs.indices")), F.max("inputs.size"))
-        folds, n_rows, n_entries, widths = np.array(extents.collect(), np.int64).reshape(-1, 4).T
-        if not len(folds):
+        content = F.bit_xor(F.xxhash64("row_hash", "class_code", "fold", "inputs.indices"))
+        n_rows, width, checksum = stored.rows.agg(F.count("*"), F.max("inputs.size"), content).first()
+        if not n_rows:
             raise ValueError("There are no labelled rows to train on.")
-        n_shards = _shard_count(n_rows.sum(), n_entries.sum(), self.steps_per_average * self.batch_size)
-        shards = ScratchTable(pack_shards(stored.rows, n_shards), "shards")
+        layout, waves = Layout((*self.hidden_layers, len(examples.classes)), width), self.waves(n_rows)
+        if folder:
+            claim_checkpoints(spark, folder, self, list(held_out), layout, n_rows, checksum)
+        shards = Shards(stored.rows, waves, layout)
         stored.drop()
 
-        plans = [_Plan(fold, bag, int(n_rows[folds != fold].sum())) for fold in held_out for bag in range(self.n_bags)]
-        layout = Layout((*self.hidden_layers, len(examples.classes)))
-        training = _Training(self, layout, int(widths.max()), n_shards, plans)
-        progress = [Progress(examples.name, plan.fold, self.patience, plan.bag) for plan in plans]
-        fits = []
-        for first in range(0, len(plans), self.fits_per_turn):
-            fits += training.run(shards.rows, dict(enumerate(progress[first : first + self.fits_per_turn], first)))
+        plans = [(fold, bag) for fold in held_out for bag in range(self.n_bags)]
+        progress = [Progress(examples.name, fold, self.patience, bag) for fold, bag in plans]
+        training, fits = _Training(self, layout, waves, plans), []
+        with temporary_settings(spark, FREE_SHUFFLES_EARLY):
+            for first in range(0, len(plans), self.fits_per_turn):
+                own = dict(enumerate(progress[first : first + self.fits_per_turn], first))
+                turn = Turn(spark, own, folder and f"{folder}/fits-from-{first}")
+                training.run(spark, shards, turn, last_epoch)
+                fits += [NetFit(table, number, layout) for number, table in turn.kept_tables().items()]
         shards.drop()
         curve = [point for own in progress for point in own.curve]
-        return NetModel(examples.features, examples.classes, tuple(plan.fold for plan in plans), fits, curve=curve)
-
-
-def _shard_count(n_rows: int, n_entries: int, rows_per_shard: int) -> int:
-    """The count ignores the size of the cluster, and therefore the model does too."""
-    return max(2, math.ceil(n_rows / rows_per_shard), math.ceil(n_entries / MAX_ENTRIES_PER_SHARD))
-
-
-class _Plan(NamedTuple):
-    fold: int
-    bag: int
-    n_fitted: int
+        return NetModel(examples.features, examples.classes, tuple(fold for fold, _ in plans), fits, curve=curve)
 
 
 @dataclass(frozen=True)
 class _Training:
-    """The epochs of some fits. It holds no weights, so tasks get all of it."""
+    """The epochs of the fits in ``plans``, each a fold and a bag. It holds no weights, so tasks get all of it."""
 
     settings: NeuralNet
     layout: Layout
-    width: int
-    n_shards: int
-    plans: Sequence[_Plan]
-
-    def run(self, shards: DataFrame, progress: dict[int, Progress]) -> list[NetFit]:
-        """The job of an epoch also scores the weights it starts from, so only the last scoring needs its own."""
-        running, kept = list(progress), {}
-        lines, current, tables = self._initial_lines(shards.sparkSession, running), None, []
-        for epoch in range(self.settings.max_epochs + 1):
-            changes = visit_shards(
-                shards, self.n_shards, lines, running, self.layout, lambda visit: self._visit(visit, epoch), _LINES_DDL
-            )
-            scored = current
-            if epoch < self.settings.max_epochs:
-                # The weights themselves are added last, as if one more shard had sent them.
-                own = lines.where(F.col("fit").isin(running) & F.isnull("scores"))
-                own = own.withColumn("shard", F.lit(self.n_shards))
-                tables.append(current := ScratchTable(add_up_lines(changes.unionByName(own), self.n_shards), "weights"))
-                changes = lines = current.rows
-            for number, sums in _summed_scores(changes) if epoch else ():
-                if progress[number].record(sums) or not self.settings.keep_best:
-                    kept[number] = scored
-            for table in [table for table in tables if table is not current and table not in kept.values()]:
-                table.drop()
-                tables.remove(table)
-            running = [number for number in running if not progress[number].stalled]
-            if not running:
-                break
-        return [NetFit(kept[number].rows, number, self.layout) for number in progress]
+    waves: Waves
+    plans: Sequence[tuple[int, int]]
+
+    def run(self, spark: SparkSession, shards: Shards, turn: Turn, last_epoch: int) -> None:
+        """The first job of an epoch also scores the weights it starts from, so only the last scoring needs its own."""
+        record = partial(turn.record, keep_best=self.settings.keep_best, max_epochs=self.settings.max_epochs)
+
+        def train(lines: DataFrame, wave: int, with_scores: bool = False) -> OwnTable:
+            work = partial(self._visit, epoch=turn.n_epochs, wave=wave, with_scores=with_scores)
+            outcomes = shards.visit(lines, turn.running, None if with_scores else wave, work)
+            return turn.write(shards.average(lines, turn.running, outcomes))
+
+        while turn.running and turn.n_epochs < last_epoch:
+            if turn.n_epochs:
+                table = train(turn.lines(), 0, with_scores=True)
+                record(summed_scores(table.rows))
+            else:
+                table = train(self._initial_lines(spark, turn.running), 0)
+            for wave in range(1, self.waves.n_waves) if turn.running else ():
+                earlier, table = table, train(table.rows, wave)
+                earlier.drop()
+            turn.advance(table)
+        if turn.running:
+            weights = turn.lines().withColumn("state", F.substring("state", 1, self.layout.line_bytes))
+            outcomes = shards.visit(weights, turn.running, None, lambda visit: Outcome(self._score(visit), None))
+            record(summed_scores(outcomes))
+        turn.close(self.layout.line_bytes)
 
     def _random(self, fit: int, *purpose: int) -> np.random.Generator:
-        plan = self.plans[fit]
-        return np.random.default_rng([self.settings.seed, plan.fold - KEEP_ALL, plan.bag, *purpose])
+        fold, bag = self.plans[fit]
+        return np.random.default_rng([self.settings.seed, fold - KEEP_ALL, bag, *purpose])
 
     def _initial_lines(self, spark: SparkSession, fits: list[int]) -> DataFrame:
         """He-normal weights and zero moments. Draw 0 of a fit makes its later layers, and the others its first."""
-        n_later, n_units = self.layout.n_later_lines, self.layout.sizes[0]
-        n_draws = 1 + math.ceil(self.width / _LINES_PER_DRAW)
+        layout = self.layout
+        n_draws = 1 + math.ceil(layout.width / _LINES_PER_DRAW)
 
         def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slot, number in (divmod(task, n_draws) for batch in batches for task in batch["id"].to_pylist()):
-                first = (number - 1) * _LINES_PER_DRAW if number else -n_later
-                lines = np.arange(first, min(number * _LINES_PER_DRAW, self.width))
-                state, random = np.zeros((3, len(lines), n_units), np.float32), self._random(fits[slot], 0, number)
+                first = (number - 1) * _LINES_PER_DRAW if number else -layout.n_later_lines
+                lines = np.arange(first, min(number * _LINES_PER_DRAW, layout.width))
+                state = np.zeros((3, len(lines), layout.n_units), np.float32)
+                random = self._random(fits[slot], 0, number)
                 if number:
-                    state[0] = net_layers.he_normal(self.width, state[0].shape, random)
+                    state[0] = net_layers.he_normal(layout.width, state[0].shape, random)
                 else:
-                    net_layers.initialise_later_layers(self.layout.view(state[0]), random)
-                yield from _as_rows(fits[slot], 0, lines, state).to_batches()
+                    net_layers.initialise_later_layers(layout.view(state[0]), random)
+                yield from as_rows(fits[slot], lines, state)
+
+        n_tasks = min(len(fits) * n_draws, max(2, len(fits) * layout.fit_bytes >> 23))
+        return spark.range(len(fits) * n_draws, numPartitions=n_tasks).mapInArrow(draw, LINES_SCHEMA)
 
-        n_tasks = max(min(len(fits), 2), len(fits) * n_draws // 16)
-        return spark.range(len(fits) * n_draws, numPartitions=n_tasks).mapInArrow(draw, _LINES_DDL)
+    def _visit(self, visit: Visit, epoch: int, wave: int, with_scores: bool) -> Outcome:
+        scores = self._score(visit) if with_scores else None
+        return Outcome(scores, self._train(visit, epoch) if self.waves.of(visit.shard) == wave else None)
 
-    def _visit(self, visit: Visit, epoch: int) -> pa.Table:
-        """Score the current weights on a shard, then train on it. Changes come back times the shard's share of rows."""
-        settings, plan, inputs = self.settings, self.plans[visit.fit], visit.rows["inputs"]
+    def _score(self, visit: Visit) -> np.ndarray:
         label, fold = columns_of(visit.rows, "class_code", "fold")
-        results = [_LINES.empty_table()]
-        if epoch > 0:
-            probability = net_layers.probabilities(self.layout.view(visit.state[0]), inputs, _SCORING_BATCH)
-            sums = score_sums(probability, label, np.ones(len(label)), fold == plan.fold)
-            line = _FIRST_SCORE_LINE + visit.shard
-            results.append(_as_rows(visit.fit, visit.shard, [line], visit.state[:, :1], sums.ravel()))
-
-        fitted = np.flatnonzero(fold != plan.fold)
-        if epoch < settings.max_epochs and len(fitted):
-            random, state = self._random(visit.fit, 1 + epoch, visit.shard), visit.state.copy()
-            order = random.permutation(fitted)
-            steps_so_far = epoch * math.ceil(len(fitted) / settings.batch_size)
-            optimiser = net_layers.Adam(*map(self.layout.view, state), settings.rate, steps_so_far)
-            net_layers.train(optimiser, inputs.take(order), label[order], settings.batch_size, settings.dropout, random)
-            state -= visit.state
-            results.append(_as_rows(visit.fit, visit.shard, visit.lines, state * (len(fitted) / plan.n_fitted)))
-        return pa.concat_tables(results)
-
-
-def _as_rows(
-    fit: int, shard: int, lines: Sequence[int], state: np.ndarray, scores: np.ndarray | None = None
-) -> pa.Table:
-    same = [np.full(len(lines), number) for number in (fit, shard)]
-    return pa.table([same[0], lines, same[1], to_states(state.swapaxes(0, 1)), [scores] * len(lines)], _LINES)
-
-
-def _summed_scores(lines: DataFrame) -> list[tuple[int, np.ndarray]]:
-    """The :func:`score_sums` of each fit over all shards. Decimals add up alike in any order."""
-    sums = F.array(*(F.sum(F.col("scores")[place].cast("decimal(28, 10)")) for place in range(6)))
-    totals = lines.where("scores IS NOT NULL").groupBy("fit").agg(sums).collect()
-    return [(fit, np.array(total, float).reshape(3, 2)) for fit, total in sorted(totals)]
+        probability = net_layers.probabilities(self.layout.view(visit.state[0]), visit.rows["inputs"], _SCORING_BATCH)
+        return score_sums(probability, label, np.ones(len(label)), fold == self.plans[visit.fit][0])
+
+    def _train(self, visit: Visit, epoch: int) -> np.ndarray | None:
+        """How far one pass over the shard's fitted rows moves the weights and moments."""
+        settings, (label, fold) = self.settings, columns_of(visit.rows, "class_code", "fold")
+        fitted = np.flatnonzero(fold != self.plans[visit.fit][0])
+        if not len(fitted):
+            return None
+        random, state = self._random(visit.fit, 1 + epoch, visit.shard), visit.state.copy()
+        order = random.permutation(fitted)
+        n_waves_before = epoch * self.waves.n_waves + self.waves.of(visit.shard)
+        steps_so_far = n_waves_before * math.ceil(len(fitted) / settings.batch_size)
+        np.square(state[2], out=state[2])
+        optimiser = net_layers.Adam(*map(self.layout.view, state), settings.rate, steps_so_far)
+        inputs = visit.rows["inputs"].take(order)
+        net_layers.train(optimiser, inputs, label[order], settings.batch_size, settings.dropout, random)
+        np.sqrt(state[2], out=state[2])
+        state -= visit.state
+        return state

@@ -21,6 +21,10 @@ Weights = dict[str, np.ndarray]
 
 _NORMALISATION_EPSILON = 1e-3
 _COLUMNS_PER_BLOCK = 256
+# A multiple of the tile heights that matrix libraries use, so that no row is left to one of their edge routines.
+_ROWS_PER_PRODUCT = 192
+# Adam goes over each number a dozen times. This many at once stay in the processor's cache.
+_NUMBERS_PER_UPDATE = 1 << 15
 
 # Adam's decay rates and denominator guard, as published by Kingma and Ba (2015).
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-8
@@ -105,14 +109,15 @@ def mini_batches(vectors: pa.StructArray, max_rows: int, dtype: np.dtype) -> Ite
 
 
 def _forward(
-    weights: Weights, batch: MiniBatch, dropout: float = 0.0, random: np.random.Generator | None = None
+    weights: Weights, first_sums: np.ndarray, dropout: float = 0.0, random: np.random.Generator | None = None
 ) -> tuple[np.ndarray, np.ndarray, list[_Trace]]:
     """With ``random``, run as in training: normalise by the batch's own statistics and drop units."""
     signal, traces = None, []
-    for layer, slope in ((1, weights["slope"]), (2, 0)):
-        linear = batch.times(weights["kernel1"]) if layer == 1 else signal @ weights["kernel2"]
-        linear += weights[f"bias{layer}"]
-        active = np.maximum(linear, 0) + slope * np.minimum(linear, 0)
+    for layer in (1, 2):
+        linear = (first_sums if layer == 1 else signal @ weights["kernel2"]) + weights[f"bias{layer}"]
+        active = np.maximum(linear, 0)
+        if layer == 1:
+            active += weights["slope"] * np.minimum(linear, 0)
         if random:
             mean, variance = active.mean(axis=0), active.var(axis=0)
             kept = (random.random(active.shape, np.float32) >= dropout).astype(active.dtype) / (1 - dropout)
@@ -126,10 +131,25 @@ def _forward(
 
 def probabilities(weights: Weights, vectors: pa.StructArray, max_rows: int) -> np.ndarray:
     """Class probabilities without dropout, one line per vector."""
-    scored = [_forward(weights, batch)[0] for batch in mini_batches(vectors, max_rows, weights["kernel1"].dtype)]
+    kernel = weights["kernel1"]
+    scored = [_forward(weights, batch.times(kernel))[0] for batch in mini_batches(vectors, max_rows, kernel.dtype)]
     return np.concatenate(scored) if scored else np.empty((0, len(weights["bias3"])))
 
 
+def probabilities_from_sums(weights: Weights, first_sums: np.ndarray) -> np.ndarray:
+    """:func:`probabilities` of rows that have already been multiplied by the first kernel.
+
+    All products have one shape, so a row is rounded the same way whichever rows it is scored with.
+    """
+    scored = np.empty((len(first_sums), len(weights["bias3"])))
+    padded = np.zeros((_ROWS_PER_PRODUCT, first_sums.shape[1]))
+    for start in range(0, len(first_sums), _ROWS_PER_PRODUCT):
+        own = first_sums[start : start + _ROWS_PER_PRODUCT]
+        padded[: len(own)] = own
+        scored[start : start + len(own)] = _forward(weights, padded)[0][: len(own)]
+    return scored
+
+
 def gradients(
     weights: Weights, batch: MiniBatch, label: np.ndarray, dropout: float, random: np.random.Generator
 ) -> tuple[float, Weights, Weights]:
@@ -137,7 +157,7 @@ def gradients(
 
     The gradient of the first kernel covers only the lines of ``batch.columns``; all others are zero.
     """
-    error, signal, traces = _forward(weights, batch, dropout, random)
+    error, signal, traces = _forward(weights, batch.times(weights["kernel1"]), dropout, random)
     own = np.arange(len(label)), label
     loss = float(-np.log(np.maximum(error[own], np.finfo(error.dtype).tiny)).mean())
     error[own] -= 1
@@ -176,17 +196,25 @@ class Adam:
         self.steps += 1
         rate = self.rate * math.sqrt(1 - _VARIANCE_DECAY**self.steps) / (1 - _MOMENTUM_DECAY**self.steps)
         for name, gradient in found.items():
-            lines = columns if name == "kernel1" else slice(None)
-            momentum, variance = self.momentum[name][lines], self.variance[name][lines]
-            momentum *= _MOMENTUM_DECAY
-            momentum += (1 - _MOMENTUM_DECAY) * gradient
-            gradient *= gradient
-            variance *= _VARIANCE_DECAY
-            variance += (1 - _VARIANCE_DECAY) * gradient
-            self.momentum[name][lines], self.variance[name][lines] = momentum, variance
-            spread = np.sqrt(variance, out=gradient)
-            spread += _ADAM_EPSILON
-            self.weights[name][lines] -= rate * np.divide(momentum, spread, out=spread)
+            arrays = self.weights[name], self.momentum[name], self.variance[name]
+            visited = [array[columns] for array in arrays] if name == "kernel1" else arrays
+            flat = [array.reshape(-1) for array in (*visited, gradient)]
+            for start in range(0, gradient.size, _NUMBERS_PER_UPDATE):
+                _adam_update(*(array[start : start + _NUMBERS_PER_UPDATE] for array in flat), rate)
+            if name == "kernel1":
+                for array, lines in zip(arrays, visited):
+                    array[columns] = lines
+
+
+def _adam_update(weights: np.ndarray, momentum: np.ndarray, variance: np.ndarray, gradient: np.ndarray, rate: float):
+    momentum *= _MOMENTUM_DECAY
+    momentum += (1 - _MOMENTUM_DECAY) * gradient
+    gradient *= gradient
+    variance *= _VARIANCE_DECAY
+    variance += (1 - _VARIANCE_DECAY) * gradient
+    spread = np.sqrt(variance, out=gradient)
+    spread += _ADAM_EPSILON
+    weights -= rate * np.divide(momentum, spread, out=spread)
 
 
 def train(

@@ -1,37 +1,54 @@
-"""Nets and their training rows as tables, and the job that brings the two together.
+"""A net as a table, so that neither the width of its input nor the number of its fits is limited by one machine.
 
 A fit is a set of *lines* of as many numbers as the first hidden layer has units. Line ``i`` holds the first-layer
-weights of input column ``i``, and the negative lines hold all other weights end to end. A *shard* is one row that packs
-a bounded number of examples and lists the lines that they use. A task gets a shard with just those lines of one fit. So
-nothing is broadcast or collected, however wide the input is and however many fits there are.
+weights of input column ``i``, and the negative lines hold the dense layers end to end. A table row has ``fit``,
+``line`` and ``state``: the line's weights as 32-bit floats, during training followed by Adam's momentum and the root of
+its variance.
+
+Whatever several tasks add up is first rounded to a fixed grid. Doubles add such numbers exactly, so no result depends
+on how the work was divided.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortcast.learners import passes
 from cohortcast.learners.net_layers import Weights, later_shapes
-from cohortcast.session import prepare_worker, ship_library
+
+# Far below the precision that a weight is stored with, and below the guard in Adam's denominator.
+_GRID = 2.0**-32
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the weights of a net with these ``sizes`` (two hidden layers and the output) lie among its lines."""
+    """The lines of a net with these ``sizes`` (two hidden layers and the output) on ``width`` input columns."""
 
     sizes: tuple[int, int, int]
+    width: int
+
+    @property
+    def n_units(self) -> int:
+        return self.sizes[0]
 
     @property
     def n_later_lines(self) -> int:
-        return math.ceil(sum(map(math.prod, later_shapes(self.sizes).values())) / self.sizes[0])
+        return math.ceil(sum(map(math.prod, later_shapes(self.sizes).values())) / self.n_units)
+
+    @property
+    def line_bytes(self) -> int:
+        """The size of a line's weights, without moments."""
+        return 4 * self.n_units
+
+    @property
+    def fit_bytes(self) -> int:
+        return (self.n_later_lines + self.width) * self.line_bytes
 
     def view(self, lines: np.ndarray) -> Weights:
         """Named views of a matrix that holds the negative lines and then any others, in ascending order."""
@@ -41,109 +58,45 @@ class Layout:
         return named | {"kernel1": lines[self.n_later_lines :]}
 
 
-@dataclass(frozen=True)
-class Visit:
-    """A shard with the lines that it uses of one fit. The positions in its ``inputs`` count only those lines.
-
-    ``state[k]`` is the matrix of the lines' weights for ``k`` = 0, and during training Adam's moments for 1 and 2.
-    """
-
-    fit: int
-    shard: int
-    rows: pa.RecordBatch
-    lines: np.ndarray
-    state: np.ndarray
-
-
-def pack_shards(rows: DataFrame, n_shards: int) -> DataFrame:
-    """Deal rows with sparse ``inputs`` to shards by their ``row_hash``, which also orders them within a shard."""
-    ship_library(rows.sparkSession)
-
-    def pack(group: pa.Table) -> pa.Table:
-        [shard] = group.sort_by("row_hash").combine_chunks().to_batches()
-        indices, values = shard["inputs"].field("indices"), shard["inputs"].field("values")
-        lines, places = np.unique(indices.flatten().to_numpy(), return_inverse=True)
-        renumbered = pa.ListArray.from_arrays(indices.offsets, places.astype(np.int32))
-        shard = shard.drop_columns("inputs").append_column(
-            "inputs", pa.StructArray.from_arrays([renumbered, values], ["indices", "values"])
-        )
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_stream(content, shard.schema) as writer:
-            writer.write(shard)
-        packed = {"rows": [content.getvalue().to_pybytes()], "lines": pa.array([lines], pa.list_(pa.int32()))}
-        return pa.table({"shard": shard["shard"][:1]} | packed)
-
-    dealt = rows.withColumn("shard", F.expr(f"int(pmod(row_hash, {n_shards}))"))
-    return dealt.groupBy("shard").applyInArrow(lambda group: pack(group), "shard int, rows binary, lines array<int>")
-
-
-def visit_shards(
-    shards: DataFrame, n_shards: int, lines: DataFrame, fits: list[int], layout: Layout, work: Callable[
-        [Visit], pa.Table
-    ], schema: str
-) -> DataFrame:
-    """Run ``work`` on every shard with each of ``fits``, whose ``state`` per ``line`` is in ``lines``."""
-    slots = F.posexplode(F.lit(fits)).alias("slot", "fit")
-    used = F.explode(F.concat(F.sequence(F.lit(-layout.n_later_lines), F.lit(-1)), "lines")).alias("line")
-    needed = shards.select("shard", used).select("*", slots).join(lines.select("fit", "line", "state"), ["fit", "line"])
-    parts = needed.unionByName(shards.select("shard", "rows", "lines", slots), allowMissingColumns=True)
-
-    def visit(group: pa.Table) -> pa.Table:
-        prepare_worker()
-        [shard] = group.select(["fit", "shard", "rows", "lines"]).drop_null().combine_chunks().to_batches()
-        found = group.select(["line", "state"]).drop_null()
-        wanted = np.concatenate([np.arange(-layout.n_later_lines, 0, dtype=np.int32), shard["lines"].flatten()])
-        # A column beyond the width that the net was trained on has no line, and so no effect.
-        n_units = layout.sizes[0]
-        state = np.zeros((len(to_numbers(found["state"][:1])) // n_units, len(wanted), n_units), np.float32)
-        for batch in found.to_batches():
-            own = to_numbers(batch["state"]).reshape(len(batch), len(state), n_units)
-            state[:, np.searchsorted(wanted, batch["line"])] = own.swapaxes(0, 1)
-        rows = pa.ipc.open_stream(shard["rows"][0].as_py()).read_next_batch()
-        return work(Visit(shard["fit"][0].as_py(), shard["shard"][0].as_py(), rows, wanted, state))
-
-    n_tasks = min(n_shards * len(fits), max(n_shards, shards.sparkSession.sparkContext.defaultParallelism))
-    dealt = parts.withColumn("task", F.expr(f"int((bigint(shard) * {len(fits)} + slot) % {n_tasks})"))
-    groups = dealt.repartitionById(n_tasks, "task").groupBy("task", "shard", "fit")
-    return groups.applyInArrow(lambda group: visit(group), schema)
-
-
-def add_up_lines(addends: DataFrame, n_shards: int) -> DataFrame:
-    """Sum ``state`` per ``fit`` and ``line``, always in the order of ``shard``. Other columns keep their first value.
-
-    Every shard uses the later layers, so beyond ``FAN_IN`` shards the sums are formed in several levels.
-    """
-    key, n_addends = ["fit", "line"], n_shards + 1
-    while True:
-        grouped = addends.withColumn("group", F.expr(f"int(shard div {passes.FAN_IN})"))
-        ordered = grouped.repartition(*key, "group").sortWithinPartitions(*key, "shard")
-        addends = ordered.withColumn("shard", F.col("group")).drop("group").mapInArrow(_sum_runs, addends.schema)
-        n_addends = math.ceil(n_addends / passes.FAN_IN)
-        if n_addends == 1:
-            return addends
-
-
-def _sum_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The last run of a batch may go on in the next one, so its sum so far is carried over."""
-    prepare_worker()
-    carried: list[pa.RecordBatch] = []
-    for batch in batches:
-        batch = pa.concat_batches([*carried, batch])
-        keys = np.array([batch[name].to_numpy() for name in ("fit", "line", "shard")])
-        starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
-        states, lengths = to_numbers(batch["state"]).reshape(len(batch), -1), np.diff(starts, append=len(batch))
-        sums = states[starts]
-        for place in range(1, lengths.max()):
-            sums[lengths > place] += states[starts[lengths > place] + place]
-        summed = batch.take(starts).set_column(batch.schema.get_field_index("state"), "state", to_states(sums))
-        yield summed[:-1]
-        carried = [summed[-1:].cast(batch.schema)]
-    yield from carried
+def round_to_grid(numbers: np.ndarray) -> np.ndarray:
+    """Round in place, and return the array."""
+    numbers /= _GRID
+    np.rint(numbers, out=numbers)
+    numbers *= _GRID
+    return numbers
+
+
+def float_halves(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two arrays of 32-bit floats that add up to these doubles on the grid, without loss up to a size of 2 ** 16."""
+    high = sums.astype(np.float32)
+    return high, (sums - high).astype(np.float32)
+
+
+def without_repeats(owners: np.ndarray) -> list[np.ndarray]:
+    """The places of ``owners`` in groups that name no owner twice, so that ``sums[owners[group]] += ...`` is right."""
+    order = owners.argsort(kind="stable")
+    ranks = np.arange(len(order)) - owners[order].searchsorted(owners[order])
+    return np.split(order[ranks.argsort(kind="stable")], np.bincount(ranks).cumsum()[:-1])
+
+
+def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer column that the batches are sorted by, with its rows. Only one batch is held."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = batch[key].to_numpy()
+            edges = [0, *(1 + np.flatnonzero(values[1:] != values[:-1])), len(batch)]
+            yield from ((int(values[start]), batch[start:stop]) for start, stop in pairwise(edges))
+
+    return ((value, map(itemgetter(1), pieces)) for value, pieces in groupby(runs(), itemgetter(0)))
 
 
 def to_numbers(states: pa.Array) -> np.ndarray:
-    """The numbers of equally long states, end to end."""
-    return np.frombuffer(b"".join(states.to_numpy(zero_copy_only=False)), np.float32)
+    """Equally long states as a read-only matrix with one line each."""
+    states = states.cast(pa.large_binary())
+    _, offsets, content = states.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[states.offset, states.offset + len(states)]]
+    return np.frombuffer(content[start:stop], np.float32).reshape(len(states), -1)
 
 
 def to_states(numbers: np.ndarray) -> pa.Array:
@@ -151,3 +104,15 @@ def to_states(numbers: np.ndarray) -> pa.Array:
     packed = np.ascontiguousarray(numbers, np.float32)
     equally_long = pa.Array.from_buffers(pa.binary(packed[0].nbytes), len(packed), [None, pa.py_buffer(packed)])
     return equally_long.cast(pa.binary())
+
+
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """Many rows as one compressed value, which Spark moves far more cheaply than the rows themselves."""
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write(rows)
+    return content.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_py()).read_next_batch()

@@ -69,6 +69,7 @@ class TrainingTable:
         summarise: Callable[[Any, Iterator[pa.RecordBatch]], Summaries],
         merge: Callable[[Any, Any], Any] | None,
         decide: Callable[[Any, Key, Any], Any] | None = None,
+        once_per_task: bool = False,
     ) -> dict[Key, Any]:
         """Run one pass and return one small value per key.
 
@@ -76,11 +77,13 @@ class TrainingTable:
         first within the task and then behind a shuffle; it is ``None`` if no key can occur twice.
         ``decide(state, key, total)`` runs where a key's total arrives, so large totals never leave the executors.
         ``state`` is broadcast. It holds the model so far, whose size the learner's settings bound.
+        If a key is yielded only ``once_per_task``, its summary is sent on at once instead of being held for merging.
         """
         shared = self.rows.sparkSession.sparkContext.broadcast(state)
 
         def first_level(batches):
-            return _encode(_merged(summarise(shared.value, batches), merge))
+            summaries = summarise(shared.value, batches)
+            return _encode(summaries if once_per_task else _merged(summaries, merge))
 
         def middle_level(batches):
             return _encode(_merged(_decode(batches), merge))
@@ -105,7 +108,6 @@ class TrainingTable:
 
 
 def _merged(summaries: Summaries, merge) -> Summaries:
-    prepare_worker()
     totals = {}
     for key, summary in summaries:
         totals[key] = merge(totals[key], summary) if key in totals else summary
@@ -113,6 +115,7 @@ def _merged(summaries: Summaries, merge) -> Summaries:
 
 
 def _encode(summaries: Summaries) -> Iterator[pa.RecordBatch]:
+    prepare_worker()
     keys, values, size = [], [], 0
     for key, summary in summaries:
         keys.append(json.dumps(key))

@@ -34,6 +34,23 @@ class CurvePoint(NamedTuple):
     is_best: bool = False
 
 
+class FitSummary(NamedTuple):
+    """The whole learning curve of one fit."""
+
+    curve: Sequence[CurvePoint]
+
+    @property
+    def best(self) -> CurvePoint:
+        return next(point for point in self.curve if point.is_best)
+
+    @property
+    def last(self) -> CurvePoint:
+        return self.curve[-1]
+
+    def has_ended(self, patience: int | None, max_steps: int) -> bool:
+        return len(self.curve) >= max_steps or self.last.step - self.best.step == patience
+
+
 def score_sums(probability: np.ndarray, label: np.ndarray, weight: np.ndarray, is_held_out: np.ndarray) -> np.ndarray:
     """Rows, total loss and correct guesses of a batch, each for fitted and held-out rows. Batches add up."""
     loss = -np.log(np.maximum(probability[np.arange(len(label)), label], EPSILON), dtype=np.float64)
@@ -63,10 +80,14 @@ class Progress:
         log.info("%s, fold %d, bag %d, step %d: train loss %s, held-out loss %s", self.name, *point[:3], *means[:2])
         return self._add(point)
 
+    def replay(self, curve: Sequence[CurvePoint]) -> None:
+        """Take over points that were recorded earlier."""
+        for point in curve:
+            self._add(point)
+
     def restore(self, curve: Sequence[CurvePoint], n_steps: int) -> None:
         """Take over the curve of a fit that has run ``n_steps``. The last is scored anew, unless the fit stalled."""
-        for point in curve[: n_steps - 1]:
-            self._add(point)
+        self.replay(curve[: n_steps - 1])
         if len(curve) == n_steps and not curve[-1].is_best and n_steps - 1 - self.best_step == self.patience:
             self._add(curve[-1])
 

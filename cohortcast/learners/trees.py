@@ -62,8 +62,11 @@ class Trees:
 
 
 def tree_inputs(features: Sequence[str]) -> Column:
-    """The features as a list of doubles. A null fails the job, since no branch is set aside for it."""
-    values = (f"coalesce(double(`{feature}`), raise_error('Feature {feature} holds a null'))" for feature in features)
+    """The features as a list of doubles. A null or NaN fails the job, since no branch is set aside for it."""
+    values = (
+        f"coalesce(nanvl(double(`{feature}`), NULL), raise_error('Feature {feature} holds a null or NaN'))"
+        for feature in features
+    )
     return F.expr(f"array({', '.join(values)})")
 
 

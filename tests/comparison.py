@@ -40,8 +40,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             raise AssertionError(f"{found.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text. After an action on ``rows``, it shows what adaptive execution made of it."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()

@@ -4,9 +4,11 @@ import os
 from functools import partial
 
 import pytest
+from pyspark import SparkContext
 
 from cohortcast.session import build_session, temporary_settings
 from tests.tables import write_awkward_tables
+from tests.toy import toy_examples
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +52,17 @@ def as_if_large(spark_settings):
         yield
 
 
+@pytest.fixture
+def cores(monkeypatch):
+    """Call this to make the library believe in a cluster of that many cores."""
+    return partial(monkeypatch.setattr, SparkContext, "defaultParallelism")
+
+
+@pytest.fixture(scope="session")
+def examples(spark):
+    return toy_examples(spark)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -4,7 +4,6 @@ import math
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
@@ -14,40 +13,23 @@ from cohortcast.learners import (
     BoostedStumps,
     BoostedTrees,
     ClassFrequencies,
-    Examples,
     ExtraTrees,
-    NeuralNet,
+    RandomForest,
     array_model,
-    binning,
     boosting,
     cross_validate,
     extra_trees,
     load_model,
-    net,
-    net_layers,
     passes,
 )
-from cohortcast.learners.mllib import MllibLearner, Perceptron, RandomForest
-from cohortcast.learners.net_tables import Layout
+from cohortcast.learners.mllib import MllibLearner, Perceptron
 from cohortcast.learners.stopping import Progress
-from cohortcast.operators.design_matrix import one_hot_matrix
 from cohortcast.operators.metrics import log_loss
-from cohortcast.storage import ScratchTable, materialize, small_table
+from cohortcast.storage import ScratchTable
 from tests import brute_force
-
-CLASSES = ("a", "b", "c", "never seen")
-FEATURES = ("kind", "size", "noise")
-N_ROWS, N_LABELLED, N_FOLDS = 900, 800, 2
-
-_random = np.random.default_rng(0)
-VALUES = _random.integers([0, -5, 0], [4, 6, 3], (N_ROWS, 3))
-LABEL = np.where(
-    _random.random(N_ROWS) < 0.2, _random.integers(0, 3, N_ROWS), np.where(VALUES[:, 0] < 1, 0, 1 + (VALUES[:, 1] > 0))
-)
-FOLD = np.where(np.arange(N_ROWS) < N_LABELLED, np.arange(N_ROWS) % N_FOLDS, -1)
+from tests.toy import CLASSES, FEATURES, FOLD, LABEL, N_LABELLED, N_ROWS, NET, VALUES, loss_of, probabilities
 
 BOOSTER = BoostedTrees(depth=2, rate=0.6, max_rounds=3, patience=None, feature_share=0.7)
-NET = NeuralNet(hidden_layers=(16, 8), rate=0.02, batch_size=16, max_epochs=3, patience=None, n_bags=2)
 LEARNERS = {
     "boosted": BOOSTER,
     "stumps": BoostedStumps(n_rounds=3, rate=0.6),
@@ -59,24 +41,6 @@ LEARNERS = {
 }
 
 
-@pytest.fixture(scope="module")
-def examples(spark):
-    records = [
-        (row, *VALUES[row].tolist(), *((CLASSES[LABEL[row]], int(FOLD[row])) if row < N_LABELLED else (None, None)))
-        for row in range(N_ROWS)
-    ]
-    rows = small_table(spark, records, "id bigint, kind int, size int, noise int, target string, fold int")
-    return Examples(materialize(rows.coalesce(2)), ["id"], FEATURES, CLASSES, N_FOLDS)
-
-
-def probabilities(predictions):
-    return np.array([row.probability for row in sorted(predictions.select("id", "probability").collect())])
-
-
-def loss_of(probability, rows):
-    return -np.log(probability[rows, LABEL[rows]]).mean()
-
-
 @pytest.mark.parametrize("name", [*LEARNERS, "own_estimator"])
 def test_cross_validation_learns_without_leaking_and_survives_saving(spark, examples, tmp_path, name):
     learner = LEARNERS.get(name) or MllibLearner(LogisticRegression(maxIter=8), seed=3)
@@ -104,16 +68,6 @@ def test_cross_validation_learns_without_leaking_and_survives_saving(spark, exam
         loaded.predict(examples.rows.drop("size"))
 
 
-def test_rows_to_score_average_all_folds_and_bags(examples):
-    model, predictions = cross_validate(replace(NET, max_epochs=1), examples)
-    assert model.held_out == (0, 0, 1, 1)
-    singles = [probabilities(replace(model, fits=[fit], held_out=[9]).predict(examples.rows)) for fit in model.fits]
-    assert not np.allclose(singles[0], singles[1])
-    found = probabilities(predictions)
-    np.testing.assert_allclose(found[FOLD == 1], np.mean(singles[2:], axis=0)[FOLD == 1])
-    np.testing.assert_allclose(found[FOLD < 0], np.mean(singles, axis=0)[FOLD < 0])
-
-
 @pytest.mark.parametrize("columns", [slice(None), slice(1, 2)], ids=["all features", "one feature"])
 def test_boosted_trees_equal_a_recursive_search(examples, columns):
     learner = replace(
@@ -153,30 +107,6 @@ def test_a_stalled_booster_predicts_through_its_best_round(examples):
         ).first().log_loss == pytest.approx(point.valid_loss, rel=1e-5)
 
 
-def test_each_tree_samples_its_share_of_rows_on_its_own():
-    random = np.random.default_rng(1)
-    hashes, seeds = random.integers(-(2**63), 2**63, 50_000), random.integers(0, 2**64, 2, dtype=np.uint64)
-    drawn = boosting._sampled_copies(np.ones(50_000), hashes, seeds, 0.8)
-    assert [*drawn.mean(axis=1), drawn.prod(axis=0).mean()] == pytest.approx([0.8, 0.8, 0.64], abs=0.01)
-
-
-@pytest.mark.parametrize("copies", [5, 1_000])
-def test_the_sampled_copies_of_a_repeated_row_vary_between_trees(copies):
-    seeds = np.random.default_rng(1).integers(0, 2**64, 20_000, dtype=np.uint64)
-    drawn = boosting._sampled_copies(np.array([float(copies)]), np.array([0x1234567890ABCDE1]), seeds, 0.8)
-    assert (drawn.mean(), drawn.var()) == pytest.approx((0.8 * copies, 0.16 * copies), rel=0.04)
-    assert (boosting._sampled_copies(np.array([float(copies)]), np.array([7]), seeds, 1.0) == copies).all()
-
-
-def test_every_value_has_a_bin_while_they_fit_and_no_bin_is_left_over(spark):
-    rows = spark.range(30_000).selectExpr(
-        "if(id < 20000, 7, id % 170) AS brand", "if(id < 20000, 90007, 90000 + id % 1100) AS model"
-    )
-    brand_cuts, model_cuts = (line[np.isfinite(line)] for line in binning.find_cuts(rows, ["brand", "model"], 256))
-    assert brand_cuts.tolist() == list(range(169))
-    assert len(model_cuts) == 255 and {90_006, 90_007} <= set(model_cuts) and np.diff(model_cuts).max() <= 6
-
-
 @pytest.mark.parametrize(
     ("losses", "patience", "last_step", "best_step"),
     [([0.9, 0.7, 0.8, 0.7, 0.1], 2, 3, 1), ([0.9, 0.8, 0.7], 1, 2, 2), ([0.1, 0.2, 0.3], None, 2, 0)],
@@ -217,71 +147,6 @@ def test_extra_tree_leaves_hold_the_class_shares_of_enough_rows(examples):
             np.testing.assert_allclose(shares[leaf], np.bincount(labels, minlength=len(CLASSES)) / len(labels))
 
 
-def test_net_gradients_match_finite_differences():
-    random = np.random.default_rng(0)
-    layout = Layout((5, 4, 3))
-    weights = layout.view(random.normal(0, 0.5, (layout.n_later_lines + 9, 5)))
-    vectors = pa.array(
-        [{"size": 9, "indices": [row % 3, 4 + row % 4], "values": random.normal(size=2)} for row in range(12)]
-    )
-    [batch] = net_layers.mini_batches(vectors, 12, np.float64)
-
-    def evaluate():
-        return net_layers.gradients(weights, batch, np.arange(12) % 3, 0.4, np.random.default_rng(1))
-
-    for name, gradient in evaluate()[1].items():
-        for place in np.ndindex(gradient.shape):
-            at = (batch.columns[place[0]], place[1]) if name == "kernel1" else place
-            weights[name][at] += 1e-6
-            above = evaluate()[0]
-            weights[name][at] -= 2e-6
-            below = evaluate()[0]
-            weights[name][at] += 1e-6
-            assert gradient[place] == pytest.approx((above - below) / 2e-6, abs=1e-6), name
-
-
-def test_a_net_keeps_its_last_or_its_best_weights(examples):
-    unsteady = replace(NET, rate=0.5, batch_size=4, max_epochs=20, patience=1, n_bags=1)
-    for keep_best, step in ((False, -1), (True, -2)):
-        model = replace(unsteady, keep_best=keep_best).fit(examples, [0])
-        assert model.curve[-2].is_best
-        found = loss_of(probabilities(model.predict(examples.rows)), FOLD == 0)
-        assert found == pytest.approx(model.curve[step].valid_loss, rel=1e-4)
-
-
-def test_a_net_is_the_same_whether_its_fits_take_turns_and_merge_in_levels_or_not(examples, monkeypatch):
-    sparse = replace(examples, rows=one_hot_matrix(examples.rows, FEATURES).rows, features=["features"])
-    learner = replace(NET, n_bags=1, steps_per_average=15)
-    together = probabilities(cross_validate(learner, sparse)[1])
-    monkeypatch.setattr(passes, "FAN_IN", 3)
-    np.testing.assert_allclose(
-        probabilities(cross_validate(replace(learner, fits_per_turn=1), sparse)[1]), together, atol=1e-4
-    )
-    assert loss_of(together, FOLD >= 0) < math.log(3)
-
-
-def test_every_input_column_has_its_own_weights_and_moments(examples):
-    width = 100_000
-    wide = examples.rows.withColumn(
-        "features", F.expr(f"named_struct('size', {width}, 'indices', array(kind * 32768), 'values', array(1D))")
-    )
-    learner = replace(NET, hidden_layers=(4, 4), max_epochs=1, n_bags=1)
-    [fit] = learner.fit(replace(examples, rows=wide, features=["features"]), [0]).fits
-    lines = fit.table.where("line >= 0").select("line", "state").toArrow().sort_by("line")
-    assert lines["line"].to_pylist() == list(range(width))
-    variances = np.frombuffer(b"".join(lines["state"].to_pylist()), np.float32).reshape(width, 3, 4)[:, 2]
-    assert np.flatnonzero(variances.any(axis=1)).tolist() == [0, 32768, 65536, 98304]
-
-
-def test_a_very_wide_row_widens_no_other_in_its_batch():
-    rows = [list(range(50_000)), *([row, 60_000 + row] for row in range(799))]
-    [batch] = net_layers.mini_batches(
-        pa.array([{"indices": row, "values": [1.0] * len(row)} for row in rows]), 800, np.float64
-    )
-    assert sum(block.values.size for block in batch.blocks) < 500_000
-    np.testing.assert_array_equal(batch.times(np.arange(61_000.0)[:, None])[:, 0], list(map(sum, rows)))
-
-
 def test_extra_trees_are_the_same_in_small_groups_and_scored_in_turns(examples, monkeypatch):
     learner = replace(LEARNERS["extra_trees"], n_trees=4, depth=2)
     together = probabilities(cross_validate(learner, examples)[1])
@@ -290,7 +155,7 @@ def test_extra_trees_are_the_same_in_small_groups_and_scored_in_turns(examples,
     np.testing.assert_allclose(probabilities(cross_validate(learner, examples)[1]), together, rtol=1e-12)
 
 
-@pytest.mark.parametrize("name", ["boosted", "stumps"])
+@pytest.mark.parametrize("name", ["boosted", "stumps", "random_forest"])
 def test_losing_every_cached_partition_between_passes_changes_nothing(spark, examples, monkeypatch, name):
     monkeypatch.setattr(boosting, "STORING_STEPS_PER_TASK", 0)
     monkeypatch.setattr(boosting, "STORING_STEPS_PER_MARGIN", 0)
@@ -308,25 +173,6 @@ def test_losing_every_cached_partition_between_passes_changes_nothing(spark, exa
     assert sum(lost) > 0
 
 
-def test_a_net_caches_nothing_and_is_the_same_if_every_training_task_fails_once(spark, examples, monkeypatch):
-    learner, visit_shards = replace(NET, max_epochs=2, n_bags=1), net.visit_shards
-    undisturbed = sorted(learner.fit(examples, [0]).weights().collect())
-    n_cached = len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
-
-    def visit_after_a_loss(*arguments):
-        *before, work, schema = arguments
-        assert len(spark.sparkContext._jsc.sc().getRDDStorageInfo()) <= n_cached
-
-        def fail_once(visit):
-            assert TaskContext.get().attemptNumber() > 0, "the executor was lost"
-            return work(visit)
-
-        return visit_shards(*before, fail_once, schema)
-
-    monkeypatch.setattr(net, "visit_shards", visit_after_a_loss)
-    assert sorted(learner.fit(examples, [0]).weights().collect()) == undisturbed
-
-
 def test_a_pass_survives_failed_tasks_and_merges_in_levels(spark, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 3)
 
