@@ -1,8 +1,9 @@
-"""Cross-validated comparisons of learners and of feature sets."""
+"""Cross-validated comparisons of learners, of feature sets and of training sizes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from cohortcast.domain import ACTIVITY_FEATURES, DEVICE_KEY, HANDSET_CODES, HANDSET_POPULARITY, HELD_OUT, TEST
 from cohortcast.learners import Examples, Learner, cross_validate
-from cohortcast.operators.design_matrix import VECTOR
+from cohortcast.operators.design_matrix import VECTOR, BlockedMatrix, DesignMatrix
 from cohortcast.operators.encoding import class_names
+from cohortcast.operators.folds import split_fold
 from cohortcast.operators.metrics import log_loss
+from cohortcast.operators.ranking import number_rows, per_group
 from cohortcast.plans.devices import attach_folds, device_folds
 from cohortcast.plans.features import activity_features, handset_features
 from cohortcast.plans.matrices import app_matrix, handset_matrix
@@ -37,17 +40,22 @@ def activity_examples(tables: Tables, n_folds: int) -> Examples:
     return _examples(tables, lambda: activity_features(tables, exact=False), ACTIVITY_FEATURES, n_folds)
 
 
-def handset_matrix_examples(tables: Tables, n_folds: int, with_apps: bool = False) -> Examples:
-    """One-hot handsets, followed on request by an indicator for every app and label."""
+def handset_matrix_examples(tables: Tables, n_folds: int) -> Examples:
+    """One-hot handsets."""
+    return _examples(tables, lambda: _handset_matrix(tables).rows, (VECTOR,), n_folds)
 
-    def build() -> DataFrame:
-        builders = [lambda: handset_matrix(materialize(handset_features(tables), "features"))]
-        if with_apps:
-            builders.append(lambda: app_matrix(tables).matrix)
-        matrix, *apps = concurrently(tables.spark, builders)
-        return (matrix.beside(*apps, DEVICE_KEY) if apps else matrix).rows
 
-    return _examples(tables, build, (VECTOR,), n_folds)
+def app_matrix_examples(tables: Tables, n_folds: int) -> tuple[Examples, BlockedMatrix]:
+    """One-hot handsets and an indicator for every app and label: whole to train on, and in blocks to score."""
+    handsets, apps = concurrently(tables.spark, [partial(_handset_matrix, tables), partial(app_matrix, tables)])
+    matrix = apps.matrix.after(handsets, DEVICE_KEY)
+    examples = _examples(tables, lambda: matrix.head.rows, (VECTOR,), n_folds)
+    matrix = replace(matrix, head=replace(matrix.head, rows=examples.rows))
+    return replace(examples, rows=matrix.whole().rows), matrix
+
+
+def _handset_matrix(tables: Tables) -> DesignMatrix:
+    return handset_matrix(materialize(handset_features(tables), "features"))
 
 
 def _examples(tables: Tables, build: Callable[[], DataFrame], features: Sequence[str], n_folds: int) -> Examples:
@@ -100,3 +108,37 @@ def ablate_features(
     return small_table(
         spark, records, "feature_set string, n_features int, n_devices bigint, log_loss double, loss_increase double"
     )
+
+
+def nested_samples(examples: Examples, fold: int, divisors: Sequence[int], seed: int = 0) -> dict[int, Examples]:
+    """Per divisor, all of ``fold`` and that fraction, rounded up, of each class's other labelled rows.
+
+    Rows are taken in the order of a hash of seed and key, so every sample lies inside the larger ones. There are no
+    samples if all labelled rows are in the fold.
+    """
+    others, held_out = split_fold(examples.rows.where("target IS NOT NULL"), fold)
+    drawn = others.withColumn("_draw", F.xxhash64(F.lit(seed).cast("bigint"), *examples.key))
+    numbered = number_rows(drawn, "target", ["_draw", *examples.key])
+
+    def sample(divisor: int) -> Examples:
+        taken = numbered.rows.where(F.col("position") * divisor < per_group(numbered.sizes, "target"))
+        return replace(examples, rows=held_out.union(taken.select(*held_out.columns)), name=f"1/{divisor} of the rows")
+
+    return {divisor: sample(divisor) for divisor in divisors if numbered.sizes}
+
+
+def vary_training_size(
+    examples: Examples, learner: Learner, fold: int, divisors: Sequence[int] = (64, 16, 4, 1), seed: int = 0
+) -> DataFrame:
+    """Fit a booster or net on each of the :func:`nested_samples`, and give the ``best_step`` on the same held-out fold.
+
+    If ``valid_loss`` still falls at the last ``divisor``, more labelled rows are worth having.
+    """
+
+    def best_points(divisor: int, sample: Examples) -> list[tuple]:
+        points = (fit.best for fit in learner.fit(sample, [fold]).summaries())
+        return [(divisor, point.n_train, point.n_valid, point.step, point.valid_loss) for point in points]
+
+    spark, samples = examples.rows.sparkSession, nested_samples(examples, fold, divisors, seed)
+    records = sum(concurrently(spark, [partial(best_points, *sample) for sample in samples.items()]), [])
+    return small_table(spark, records, "divisor int, n_train bigint, n_valid bigint, best_step int, valid_loss double")

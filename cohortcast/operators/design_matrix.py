@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.vectors import number_list, sparse_vector
 from cohortcast.operators.encoding import Vocabulary, fit_sorted_together
+from cohortcast.operators.joins import flag_matching, lookup
 from cohortcast.session import concurrently
-from cohortcast.storage import save_table
+from cohortcast.storage import materialize, save_table
 
 VECTOR = "features"
+COLUMNS_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,42 @@ class DesignMatrix:
     def beside(self, other: DesignMatrix, keys: Sequence[str]) -> DesignMatrix:
         """Append the columns of ``other``, which must have the same keys."""
         width = self.width + other.width
-        indices = F.concat(f"{VECTOR}.indices", F.transform("_other.indices", lambda index: index + self.width))
+        indices = F.concat(f"{VECTOR}.indices", _shifted("_other.indices", self.width))
         vector = sparse_vector(width, indices, F.concat(f"{VECTOR}.values", "_other.values"))
         joined = self.rows.join(other.rows.select(*keys, F.col(VECTOR).alias("_other")), list(keys))
         return DesignMatrix(joined.withColumn(VECTOR, vector).drop("_other"), width)
 
 
+@dataclass(frozen=True)
+class BlockedMatrix:
+    """A matrix in which a few rows are too wide to be handled in one piece.
+
+    ``head`` has a vector for every row. That of a wide ``key`` goes on in ``blocks``, which has one more vector per
+    ``block`` of columns in which the key has entries.
+    """
+
+    head: DesignMatrix
+    blocks: DataFrame
+    key: str
+
+    def after(self, other: DesignMatrix, keys: Sequence[str]) -> BlockedMatrix:
+        """Put the columns of ``other``, which must have the same keys, in front."""
+        head = other.beside(self.head, keys)
+        moved = sparse_vector(head.width, _shifted(f"{VECTOR}.indices", other.width), F.col(f"{VECTOR}.values"))
+        return BlockedMatrix(head, self.blocks.withColumn(VECTOR, moved), self.key)
+
+    def whole(self) -> DesignMatrix:
+        """One vector per row. Only here do the blocks of a wide key meet, already free of repeats."""
+        in_order = F.sort_array(F.collect_list(F.struct("block", f"{VECTOR}.indices", f"{VECTOR}.values")))
+        rows = lookup(self.head.rows, self.blocks.groupBy(self.key).agg(in_order.alias("_blocks")), [self.key])
+        indices, values = (
+            F.concat(f"{VECTOR}.{part}", F.coalesce(F.flatten(f"_blocks.{part}"), F.array()))
+            for part in ("indices", "values")
+        )
+        vector = sparse_vector(self.head.width, indices, values)
+        return DesignMatrix(rows.withColumn(VECTOR, vector).drop("_blocks"), self.head.width)
+
+
 @dataclass(frozen=True)
 class OneHot:
     """A vector layout: one indicator block per categorical column, then the ``numeric`` columns.
@@ -94,12 +126,19 @@ def one_hot_matrix(rows: DataFrame, categorical: Sequence[str], numeric: Sequenc
     return OneHot.fit(rows, categorical, numeric).transform(rows)
 
 
-def multi_hot_matrix(rows: DataFrame, marks: DataFrame, key: str, width: int) -> DesignMatrix:
+def multi_hot_matrix(rows: DataFrame, marks: DataFrame, key: str, width: int, wide_keys: DataFrame) -> BlockedMatrix:
     """Give each row a vector with 1 at every ``position`` that ``marks`` lists for its key, maybe none.
 
-    Repeated marks are merged before the shuffle, and a key's set can never outgrow the width of the matrix.
+    Repeated marks are merged before the shuffle. Those of the ``wide_keys`` are gathered block by block.
     """
-    marked = marks.groupBy(key).agg(F.sort_array(F.collect_set("position")).alias("_indices"))
+    block = F.when(F.col("is_wide"), F.expr(f"int(position div {COLUMNS_PER_BLOCK})")).alias("block")
+    groups = flag_matching(marks, wide_keys, [key], "is_wide").groupBy(key, block)
+    marked = materialize(groups.agg(F.sort_array(F.collect_set("position")).alias("_indices")), "marks")
     indices = F.coalesce("_indices", F.array())
-    vector = sparse_vector(width, indices, F.array_repeat(F.lit(1.0), F.size(indices)))
-    return DesignMatrix(rows.join(marked, key, "left").select(*rows.columns, vector.alias(VECTOR)), width)
+    vector = sparse_vector(width, indices, F.array_repeat(F.lit(1.0), F.size(indices))).alias(VECTOR)
+    head = rows.join(marked.where("block IS NULL").drop("block"), key, "left").select(*rows.columns, vector)
+    return BlockedMatrix(DesignMatrix(head, width), marked.where("block IS NOT NULL").select(key, "block", vector), key)
+
+
+def _shifted(indices: str, offset: int) -> Column:
+    return F.transform(indices, lambda index: index + offset)

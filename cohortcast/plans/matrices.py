@@ -17,15 +17,16 @@ from cohortcast.domain import (
     SPLITS,
     TRAIN,
 )
-from cohortcast.operators.design_matrix import DesignMatrix, multi_hot_matrix, one_hot_matrix
+from cohortcast.operators.design_matrix import BlockedMatrix, DesignMatrix, multi_hot_matrix, one_hot_matrix
 from cohortcast.operators.grouping import as_name_value_rows
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.scaling import Scaler
+from cohortcast.operators.skew import hot_keys
 from cohortcast.plans.activity import device_app_rows
 from cohortcast.plans.apps import app_and_label_vocabularies, labels_of_seen_apps
 from cohortcast.plans.devices import listed_devices
 from cohortcast.sources.tables import Tables
-from cohortcast.storage import small_table
+from cohortcast.storage import materialize, small_table
 
 # The features that become indicator blocks, from left to right.
 HANDSET_BLOCKS = ("device_model", "phone_brand")
@@ -77,7 +78,7 @@ def input_shapes(features: DataFrame) -> DataFrame:
 class AppMatrix:
     """``columns`` says which ``kind`` ('app' or 'label') and ``item_id`` each ``position`` of the matrix stands for."""
 
-    matrix: DesignMatrix
+    matrix: BlockedMatrix
     columns: DataFrame
 
 
@@ -91,11 +92,8 @@ def app_matrix(tables: Tables) -> AppMatrix:
     label_marks = lookup(app_labels, label_columns, ["item_id"]).select("app_id", "position")
     marks_per_app = app_columns.selectExpr("item_id AS app_id", "position").unionByName(label_marks)
 
-    device_apps = (
-        device_app_rows(tables["app_events"], tables["device_events"])
-        .select("device_id", "app_id")
-        .distinct()
-    )
-    marks = lookup(device_apps, marks_per_app, ["app_id"], "inner")
-    matrix = multi_hot_matrix(listed_devices(tables), marks, "device_id", apps.size + labels.size)
+    device_apps = device_app_rows(*tables.joinable_events()).select("device_id", "app_id").distinct()
+    device_apps = materialize(device_apps, "device-apps")
+    marks, wide = lookup(device_apps, marks_per_app, ["app_id"], "inner"), hot_keys(device_apps, "device_id")
+    matrix = multi_hot_matrix(listed_devices(tables), marks, "device_id", apps.size + labels.size, wide)
     return AppMatrix(matrix, app_columns.unionByName(label_columns))

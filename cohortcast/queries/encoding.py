@@ -188,7 +188,7 @@ ACTIVITY_MATRIX_SQL = _MATRIX_ENTRIES_SQL.format(
 def device_app_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of stored vectors that mark every app and every label that a listed device has."""
     apps = matrices.app_matrix(ParquetTables(spark, data_dir))
-    entries = apps.matrix.save(scratch_path(spark, "app_matrix"), partition_by=["split"]).entries()
+    entries = apps.matrix.whole().save(scratch_path(spark, "app_matrix"), partition_by=["split"]).entries()
     return lookup(entries, apps.columns, ["position"]).select(*DEVICE_KEY, "position", "kind", "item_id", "width")
 
 
