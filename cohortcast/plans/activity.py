@@ -5,6 +5,7 @@ one with a null label if the app has none. That table is several times the large
 is itself the result. Everything else counts app rows per device and app first, and multiplies by label copies.
 
 The join of app rows and events shares its shuffles with no other step, so adaptive execution splits a giant event.
+Bucketed copies of the two tables come with giant events already split, and are joined without any shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from cohortcast.operators.grouping import group_sizes
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.skew import summarise_expansion
 from cohortcast.plans import apps
+from cohortcast.sources.bucketed_events import BUCKET_KEY
 from cohortcast.storage import materialize
 
 # A device without app rows stands for one placeholder row that belongs to no app, label or category.
@@ -25,14 +27,14 @@ INACTIVE_TOTALS = {"device_occur": 1, "sum_of_labels": MISSING, "sum_of_app": MI
 
 def attach_devices(app_events: DataFrame, device_events: DataFrame) -> DataFrame:
     """Give every app row its event's ``device_id``, and ``event_known`` to tell orphans from anonymous events."""
-    events = device_events.select("event_id", "device_id", F.lit(True).alias("event_known"))
-    joined = app_events.join(events, "event_id", "left")
+    key = _event_key(device_events)
+    joined = app_events.join(device_events.select(*key, "device_id", F.lit(True).alias("event_known")), key, "left")
     return joined.select(*app_events.columns, "device_id", F.isnotnull("event_known").alias("event_known"))
 
 
 def device_app_rows(app_events: DataFrame, device_events: DataFrame) -> DataFrame:
     """The app rows that reach a device, with its ``device_id``."""
-    return app_events.join(_identified(device_events), "event_id")
+    return app_events.join(_identified(device_events), _event_key(device_events))
 
 
 def device_app_counts(app_events: DataFrame, device_events: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def device_app_counts(app_events: DataFrame, device_events: DataFrame) -> DataFr
 
 
 def device_app_usage(app_events: DataFrame, device_events: DataFrame) -> DataFrame:
-    """:func:`device_app_counts` with ``n_events``, the distinct events among the rows."""
+    """:func:`device_app_counts` with ``n_events``, the distinct events among the rows. Events must not be in pieces."""
     per_event = group_sizes(app_events, ["event_id", "app_id"])
     per_event = lookup(per_event, _identified(device_events), ["event_id"], "inner")
     return per_event.groupBy("device_id", "app_id").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_events"))
@@ -127,8 +129,12 @@ def expanded_rows(
     return active.unionByName(inactive, allowMissingColumns=True)
 
 
+def _event_key(device_events: DataFrame) -> list[str]:
+    return [column for column in BUCKET_KEY if column in device_events.columns]
+
+
 def _identified(device_events: DataFrame) -> DataFrame:
-    return device_events.where("device_id IS NOT NULL").select("event_id", "device_id")
+    return device_events.where("device_id IS NOT NULL").select(*_event_key(device_events), "device_id")
 
 
 def _weighted(labelled: DataFrame) -> DataFrame:

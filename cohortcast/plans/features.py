@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.domain import ACTIVITY_FEATURES, ACTIVITY_FLAGS, DEVICE_KEY, HANDSET_CODES, HANDSET_POPULARITY, MISSING
+from cohortcast.operators.selection import first_rows
 from cohortcast.plans.activity import INACTIVE_TOTALS, activity_totals, device_app_counts
 from cohortcast.plans.devices import listed_devices
 from cohortcast.plans.handsets import coded_handsets
@@ -16,7 +17,7 @@ from cohortcast.sources.tables import ALL_SOURCES, HANDSET_SOURCES, Tables
 def handset_features(tables: Tables) -> DataFrame:
     """The codes of the device's brand and model; -1 if the value is null or the device has no handset."""
     tables.require(HANDSET_SOURCES)
-    return _devices_with_handsets(tables).select(*DEVICE_KEY, "target", *HANDSET_CODES)
+    return devices_with_handsets(tables).select(*DEVICE_KEY, "target", *HANDSET_CODES)
 
 
 def activity_features(tables: Tables, app_row_limit: int | None = None, exact: bool = True) -> DataFrame:
@@ -26,14 +27,14 @@ def activity_features(tables: Tables, app_row_limit: int | None = None, exact: b
     rows all come later then look inactive. Unless ``exact``, the totals are doubles, which no device can overflow.
     """
     tables.require(ALL_SOURCES)
-    app_events = tables["app_events"]
+    app_events, device_events = tables.joinable_events()
     if app_row_limit is not None:
-        app_events = app_events.orderBy("row_pos").limit(app_row_limit)
-    counts = device_app_counts(app_events, tables["device_events"])
+        app_events = first_rows(app_events, "row_pos", app_row_limit)
+    counts = device_app_counts(app_events, device_events)
     devices, totals = concurrently(
         tables.spark,
         [
-            lambda: _devices_with_handsets(tables),
+            lambda: devices_with_handsets(tables),
             lambda: activity_totals(counts, tables["app_labels"], tables["label_categories"], exact),
         ],
     )
@@ -42,12 +43,17 @@ def activity_features(tables: Tables, app_row_limit: int | None = None, exact: b
 
 def with_activity(devices: DataFrame, totals: DataFrame) -> DataFrame:
     """Give devices the three flags and the four totals. One that ``totals`` lacks is inactive."""
-    features = devices.join(totals, "device_id", "left")
+    return flag_activity(devices.join(totals, "device_id", "left"))
+
+
+def flag_activity(features: DataFrame) -> DataFrame:
+    """Add the three flags to rows with the four totals. Null totals become those of an inactive device."""
     is_active = F.when(F.isnotnull("device_occur"), 1).otherwise(MISSING)
     return features.withColumns(dict.fromkeys(ACTIVITY_FLAGS, is_active)).fillna(INACTIVE_TOTALS)
 
 
-def _devices_with_handsets(tables: Tables) -> DataFrame:
+def devices_with_handsets(tables: Tables) -> DataFrame:
+    """The listed devices with the codes and the popularity of their handsets."""
     handsets = coded_handsets(tables["phone_brand_device_model"])
     return (
         listed_devices(tables)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cohortcast.operators.grouping import union_all
 from cohortcast.session import concurrently
+from cohortcast.sources.bucketed_events import BucketedEvents
 from cohortcast.sources.csv_files import number_lines, read_csv, require_header
 
 # ``row_pos`` is a row's place in its source. It stands in for file order, which a partitioned table does not have.
@@ -60,6 +61,10 @@ class Tables(ABC):
     def require(self, names: Sequence[str]) -> None:
         """Fail at once if one of the tables lacks a declared column."""
 
+    def joinable_events(self) -> tuple[DataFrame, DataFrame]:
+        """The app rows and the events, in the form in which they are cheapest to join with each other."""
+        return self["app_events"], self["device_events"]
+
     def signatures(self, names: Sequence[str]) -> dict[str, int]:
         """Per table, a hash of its files' names, sizes and times, so that a resumed job notices changed sources."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -68,11 +73,30 @@ class Tables(ABC):
         return dict.fromkeys(names, 0) | dict(map(tuple, hashes.collect()))
 
 
+@dataclass(frozen=True)
 class ParquetTables(Tables):
-    """Tables stored as ``NAME.parquet``."""
+    """Tables stored as ``NAME.parquet``, but for those whose location is given in ``elsewhere``."""
+
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
+    bucketed: BucketedEvents | None = None
 
     def location(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
+
+    def with_bucketed_events(self, folder: str, n_buckets: int | None = None) -> ParquetTables:
+        """These tables, with the join of the two event tables served by a bucketed copy in ``folder``.
+
+        The copy is made first if it is missing or its sources have changed. By default it has as many buckets as a
+        shuffle has partitions.
+        """
+        copy, signatures = BucketedEvents(self.spark, folder), self.signatures(["app_events", "device_events"])
+        if not copy.is_copy_of(signatures, n_buckets):
+            n_buckets = n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            copy.write(self["app_events"], self["device_events"], signatures, n_buckets)
+        return replace(self, bucketed=copy)
+
+    def joinable_events(self) -> tuple[DataFrame, DataFrame]:
+        return self.bucketed.read() if self.bucketed else super().joinable_events()
 
     def __getitem__(self, name: str) -> DataFrame:
         self.require([name])
@@ -84,7 +108,8 @@ class ParquetTables(Tables):
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file stream takes a folder or a pattern. The braces make a pattern, which also matches a single file.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        parent, _, own_name = self.location(name).rpartition("/")
+        return reader.parquet(f"{parent}/{{{own_name}}}")
 
     def require(self, names: Sequence[str]) -> None:
         """Parquet reads a column that a file lacks as nulls, which would quietly turn into missing features."""
