@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortcast.plans import activity, apps, features
+from cohortcast.plans import activity, apps, features, usage
 from cohortcast.plans.devices import listed_devices
 from cohortcast.queries.handsets import HANDSET_FEATURES_SQL, HANDSET_POPULARITY_SQL, LISTED_DEVICES_SQL
 from cohortcast.sources.tables import ParquetTables
@@ -177,3 +177,43 @@ TRIAL_ACTIVITY_FEATURES_SQL = f"""
     WITH first_rows AS (SELECT * FROM app_events ORDER BY row_pos LIMIT {TRIAL_APP_ROWS})
     SELECT * FROM (WITH app_events AS (SELECT * FROM first_rows) {ACTIVITY_FEATURES_SQL})
 """
+
+
+def bucketed_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main feature table from a bucketed copy of the event tables, whose join then needs no shuffle."""
+    tables = ParquetTables(spark, data_dir).with_bucketed_events(scratch_path(spark, "bucketed"))
+    return features.activity_features(tables)
+
+
+BUCKETED_ACTIVITY_FEATURES_SQL = ACTIVITY_FEATURES_SQL
+
+
+def event_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A further stored feature table: when and where each listed device logs events, and how many apps it uses."""
+    return save_table(usage.usage_features(ParquetTables(spark, data_dir)), scratch_path(spark, "usage_features"))
+
+
+USAGE_FEATURES_SQL = f"""
+    WITH by_event AS (
+        SELECT split, device_id, count(event_id) AS n_events, count(DISTINCT event_time::DATE) AS n_days,
+               count(*) FILTER (hour(event_time) BETWEEN 0 AND 5) AS n_night,
+               count(*) FILTER (hour(event_time) BETWEEN 6 AND 11) AS n_morning,
+               count(*) FILTER (hour(event_time) BETWEEN 12 AND 17) AS n_afternoon,
+               count(*) FILTER (hour(event_time) BETWEEN 18 AND 23) AS n_evening,
+               count(*) FILTER (located) AS n_located,
+               median(longitude) FILTER (located) AS median_longitude,
+               median(latitude) FILTER (located) AS median_latitude
+        FROM ({LISTED_DEVICES_SQL}) LEFT JOIN (
+            SELECT *, abs(longitude) <= 180 AND abs(latitude) <= 90 AND NOT (longitude = 0 AND latitude = 0) AS located
+            FROM device_events
+        ) USING (device_id)
+        GROUP BY ALL
+    ), by_app AS (
+        SELECT split, device_id, count(DISTINCT app_id) AS n_apps,
+               count(DISTINCT app_id) FILTER (is_active = 1) AS n_active_apps,
+               avg(is_active) FILTER (is_active IN (0, 1)) AS active_share
+        FROM ({LISTED_DEVICES_SQL}) LEFT JOIN device_events USING (device_id) LEFT JOIN app_events USING (event_id)
+        GROUP BY ALL
+    )
+    SELECT * FROM by_event JOIN by_app USING (split, device_id)
+"""

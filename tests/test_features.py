@@ -1,10 +1,12 @@
+from datetime import datetime
+
 import pyarrow as pa
 import pytest
 
 from cohortcast.domain import ACTIVITY_TOTALS
 from cohortcast.learners import BoostedTrees, Examples
 from cohortcast.operators import skew
-from cohortcast.plans import activity, features, matrices
+from cohortcast.plans import activity, features, matrices, usage
 from cohortcast.queries.activity import ACTIVITY_TOTALS_SQL, TRIAL_ACTIVITY_FEATURES_SQL, activity_features_first_rows
 from cohortcast.queries.metrics import log_loss
 from cohortcast.queries.predictions import fold_average
@@ -50,6 +52,26 @@ def test_every_device_looks_unknown_when_the_other_sources_are_empty(spark, tmp_
     assert [tuple(row)[3:] for row in rows] == [(-1, -1, -1, -1, -1, -1, -1, 1, -1, -1, -1)] * 7
 
 
+@pytest.mark.parametrize("time_zone", ["UTC", "America/New_York"])
+def test_usage_features_of_a_worked_example(spark, tmp_path, spark_settings, time_zone):
+    events = [
+        (10, 1, datetime(2025, 3, 9, 2, 30), 180.0, 0.0),
+        (11, 1, datetime(2025, 3, 9, 5, 59, 59, 999_999), -10.0, 90.0),
+        (12, 1, datetime(2025, 3, 9, 6), 0.0, 0.0),
+        (13, 1, datetime(2025, 3, 10, 23, 59), float("nan"), 5.0),
+        (14, 1, None, 180.5, 5.0),
+        (15, 6, None, None, 5.0),
+    ]
+    app_rows = [(1, 10, 7, 1), (2, 10, 7, 1), (3, 11, 7, 0), (4, 11, 8, 0), (5, 14, 9, 2), (6, 15, 7, None)]
+    sources = WORKED_EXAMPLE | {"device_events": events, "app_events": app_rows}
+    tables = ParquetTables(spark, write_tables(tmp_path, sources))
+    with spark_settings({"spark.sql.session.timeZone": time_zone}):
+        found = {row.device_id: tuple(row)[2:] for row in usage.usage_features(tables).collect()}
+    assert found[1] == (5, 2, 2, 1, 0, 1, 2, 85.0, 45.0, 3, 1, 0.5)
+    assert found[6] == (1, 0, 0, 0, 0, 0, 0, None, None, 1, 0, None)
+    assert found[2] == (0, 0, 0, 0, 0, 0, 0, None, None, 0, 0, None) and len(found) == 7
+
+
 def test_the_row_limit_follows_source_order(spark, sample_dir):
     assert_same_rows(activity_features_first_rows(spark, sample_dir), run_sql(TRIAL_ACTIVITY_FEATURES_SQL, sample_dir))
 
@@ -121,7 +143,7 @@ def test_the_feature_plan_has_no_python_window_or_single_partition(example):
 
 
 def test_a_device_without_apps_has_an_empty_app_vector(example):
-    vectors = {row.device_id: row.features for row in matrices.app_matrix(example).matrix.rows.collect()}
+    vectors = {row.device_id: row.features for row in matrices.app_matrix(example).matrix.whole().rows.collect()}
     # Apps 100 to 400 are positions 0 to 3, and labels 5 to 9 are positions 4 to 8.
     assert tuple(vectors[1]) == (9, [0, 1, 6, 7], [1.0] * 4)
     assert tuple(vectors[5]) == (9, [], [])
