@@ -7,10 +7,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.domain import ACTIVITY_FEATURES, CLASSES, DEVICE_KEY, MODELS, TRAIN
+from cohortcast.domain import ACTIVITY_FEATURES, CLASSES, DEVICE_KEY, HANDSET_CODES, MODELS, TRAIN
 from cohortcast.functions import probability as P
 from cohortcast.jobs import experiments
 from cohortcast.jobs.scoring import fit_on_all, score_table
@@ -19,10 +22,14 @@ from cohortcast.jobs.stacking import second_level_examples
 from cohortcast.learners import BoostedStumps, ClassFrequencies, Examples, Model, cross_validate
 from cohortcast.learners.mllib import Perceptron
 from cohortcast.learners.stopping import CURVE_SCHEMA
+from cohortcast.ml import BoostedTreesClassifier, VocabularyIndexer
+from cohortcast.operators.encoding import class_names
 from cohortcast.operators.folds import split_fold
 from cohortcast.operators.grouping import union_all
 from cohortcast.operators.scaling import Scaler
+from cohortcast.plans.devices import attach_folds, device_folds, listed_devices
 from cohortcast.plans.features import activity_features
+from cohortcast.plans.handsets import attach_handsets
 from cohortcast.plans.matrices import with_tamed_totals
 from cohortcast.plans.predictions import aligned_predictions, one_row_per_class
 from cohortcast.queries.folds import ORDERED_FOLDS_SQL
@@ -141,11 +148,45 @@ def net_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, model.curve, CURVE_SCHEMA).drop("fold", "bag").withColumnRenamed("step", "epoch")
 
 
+def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handset net's best held-out loss when it learns from a 64th, a 16th, a quarter or all of the other folds."""
+    examples = experiments.handset_matrix_examples(ParquetTables(spark, data_dir), QUICK.n_folds)
+    sizes = experiments.vary_training_size(examples, replace(QUICK.net_handset, n_bags=1), HELD_OUT_FOLD)
+    return sizes.withColumnRenamed("best_step", "best_epoch")
+
+
 def app_matrix_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """A net on handset, app and label indicators rather than on activity totals, with its best epoch's weights."""
-    examples = experiments.handset_matrix_examples(ParquetTables(spark, data_dir), QUICK.n_folds, with_apps=True)
+    examples, matrix = experiments.app_matrix_examples(ParquetTables(spark, data_dir), QUICK.n_folds)
     model = replace(QUICK.net_activity, n_bags=1, max_epochs=10, keep_best=True).fit(examples, [HELD_OUT_FOLD])
-    return _unseen_scores(model, examples).select(*DEVICE_KEY, "class_name", "probability")
+    scores = model.predict_blocked(experiments.unseen_rows(matrix.head.rows, HELD_OUT_FOLD), matrix.blocks, matrix.key)
+    return one_row_per_class(scores, examples.classes).select(*DEVICE_KEY, "class_name", "probability")
+
+
+def mllib_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From handset names to probabilities in one MLlib pipeline, which is fitted, saved and loaded again.
+
+    ``first_round_probability`` comes from the same loaded pipeline, with the booster's round limit set to 1.
+    """
+    tables, path = ParquetTables(spark, data_dir), scratch_path(spark, "pipeline")
+    train, codes = tables["gender_age_train"], ["brand_code", "model_code"]
+    classes, folds = class_names(train, "target"), device_folds(train, QUICK.n_folds)
+    rows = attach_folds(attach_handsets(listed_devices(tables), tables["phone_brand_device_model"]), folds)
+    roles = {"label": P.class_code("target", classes), "held_out": F.col("fold") == HELD_OUT_FOLD}
+    rows = materialize(rows.withColumns(roles), "devices")
+    stages = [
+        VocabularyIndexer(inputCols=list(HANDSET_CODES), outputCols=codes),
+        VectorAssembler(inputCols=codes, outputCol="features"),
+        BoostedTreesClassifier.like(QUICK.boosted_handset, validationIndicatorCol="held_out"),
+    ]
+    Pipeline(stages=stages).fit(rows).save(path)
+
+    loaded = PipelineModel.load(path)
+    booster, lists = loaded.stages[-1], ["probability", "first_round_probability"]
+    first_round = {booster.roundLimit: 1, booster.probabilityCol: lists[1], booster.predictionCol: ""}
+    scores = booster.transform(loaded.transform(experiments.unseen_rows(rows, HELD_OUT_FOLD)), first_round)
+    scores = scores.withColumns({name: vector_to_array(name) for name in lists})
+    return one_row_per_class(scores, classes, lists).select(*DEVICE_KEY, "class_name", *lists)
 
 
 def neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
