@@ -1,6 +1,7 @@
 """Cross-validate the first-level models and fill the prediction store.
 
-Below the output folder, the job keeps the feature table, the fold table, ``predictions`` and ``reports``.
+Below the output folder, the job keeps the feature table, the fold table, ``predictions``, ``reports`` and
+the ``progress`` of boosters and nets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from cohortcast.jobs.encoders import Encoder
 from cohortcast.jobs.loading import load_sources
 from cohortcast.jobs.reporting import report_scores
 from cohortcast.jobs.settings import FULL, Settings
-from cohortcast.jobs.stages import Stage
+from cohortcast.jobs.stages import Stage, progress_folder, stamp_of
 from cohortcast.learners import Examples, cross_validate
 from cohortcast.operators.encoding import class_names
 from cohortcast.plans.devices import attach_folds, device_folds, listed_devices, split_sizes
@@ -54,8 +55,9 @@ def train_first_level(
     """Store out-of-fold and test probabilities of ``models``, all on one fold table.
 
     Only these models' earlier predictions are replaced. A model that has already been trained on the same sources
-    with the same settings is skipped, so after a stop the job reruns only what is unfinished. ``save_models`` also
-    keeps all fits and their encoders below ``models``.
+    with the same settings is skipped, so after a stop the job reruns only what is unfinished. Of those, boosters
+    and nets go on from their saved rounds and epochs. ``save_models`` also keeps all fits and their encoders below
+    ``models``.
     """
     unknown = [model for model in models if model not in MODELS]
     if unknown:
@@ -85,23 +87,23 @@ def train_first_level(
     def train(model: str) -> str:
         learner = getattr(settings, model)
         inputs = _feature_inputs(signatures, [model], settings), settings.n_folds, seed, learner, save_models
-        stage = Stage(spark, store.model_folder(model), inputs)
-        if stage.is_finished():
-            return stage.stamp
+        stamp, published = stamp_of(inputs), store.model_folder(model)
+        if published and Stage(spark, published, inputs).is_finished():
+            return stamp
         with short_lived_scratch():
             encoder = Encoder.fit(model, features)
             log.info("%s: %d features, rows per split %s, %s", model, encoder.width, sizes, learner)
             rows = attach_folds(encoder.transform(features), folds)
             examples = Examples(rows, DEVICE_KEY, encoder.columns, classes, settings.n_folds, model)
-            fitted, predictions = cross_validate(learner, examples)
+            fitted, predictions = cross_validate(learner, examples, progress_folder(output, model, stamp))
             stored = store.replace_model(model, predictions)
             facts = {"n_features": encoder.width, "n_rows": sizes, "settings": repr(learner)}
             report_scores(model, stored, classes, fitted.curve, output, **facts)
             if save_models:
                 encoder.save(spark, f"{output}/models/{model}")
                 fitted.save(spark, f"{output}/models/{model}")
-        stage.mark_finished()
-        return stage.stamp
+        Stage(spark, store.model_folder(model), inputs).mark_finished()
+        return stamp
 
     stamps = concurrently(spark, [partial(train, model) for model in dict.fromkeys(models)])
     return FirstLevel(tables, store, classes, stamps)

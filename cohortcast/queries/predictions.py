@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortcast.domain import CLASSES, DEVICE_KEY, MODELS
 from cohortcast.functions import probability as P
 from cohortcast.jobs.merges import merge_rerun, store_predictions
+from cohortcast.jobs.promotion import promote_reruns
 from cohortcast.jobs.submissions import ScoredSubmission, submit_model, submit_scored_models
 from cohortcast.operators.ensembling import average, fit_mixing_weights, meta_features
 from cohortcast.operators.metrics import with_class_code
@@ -83,6 +84,36 @@ MERGED_PREDICTIONS_SQL = f"""
 """
 
 
+def rerun_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: how its rerun compares with its stored predictions, and the store once better ones are published."""
+    tables = ParquetTables(spark, data_dir)
+    return promote_reruns(tables["fit_predictions"], tables["stack_devices"], _filled_store(tables))
+
+
+def _loss_sql(probability: str) -> str:
+    clipped = f"[least(greatest(p, 1e-15), 1 - 1e-15) FOR p IN {probability}]"
+    return f"-ln({clipped}[list_position({list(CLASSES)}, target)] / list_sum({clipped}))"
+
+
+PROMOTIONS_SQL = f"""
+    WITH rerun AS (
+        SELECT device_id, model, [{", ".join(P.position_names(N_CLASSES))}] AS mean
+        FROM (SELECT device_id, model, {MEANS_SQL} FROM ({DISTINCT_FITS_SQL}) GROUP BY ALL)
+    ), pairs AS (
+        SELECT model, probability IS NOT NULL AS is_stored,
+               {_loss_sql("probability")} AS old, {_loss_sql("mean")} AS new
+        FROM ({CURRENT_PREDICTIONS_SQL}) FULL JOIN rerun USING (device_id, model)
+        LEFT JOIN stack_devices USING (device_id)
+    )
+    SELECT model, count(old + new) AS n_compared,
+           avg(old) FILTER (new IS NOT NULL) AS stored_loss, avg(new) FILTER (old IS NOT NULL) AS rerun_loss,
+           coalesce(rerun_loss < stored_loss - 1e-9, false) AS promoted,
+           if(promoted, count(*), count(*) FILTER (is_stored)) AS n_published,
+           if(promoted, avg(coalesce(new, old)), avg(old)) AS published_loss
+    FROM pairs GROUP BY model
+"""
+
+
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input of the second level: 72 probabilities, named by model and class, per device that has all six models."""
     tables = ParquetTables(spark, data_dir)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-import threading
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,60 +15,51 @@ from cohortcast import storage
 
 STORE_SCHEMA = "model string, split string, device_id bigint, fold int, target string, probability array<double>"
 
-_FOLDERS = ["model_key", "split_key"]
 _PLAIN_NAME = "[a-z][a-z0-9_]{0,63}"
 
-_settling = threading.Lock()
-
 
 @dataclass(frozen=True)
 class PredictionStore:
-    """A Parquet table with one folder per model and split. Each model is read and replaced on its own.
+    """Parquet files in one folder per model and split. Each model is read and replaced on its own.
 
     Rows to write need ``model``, ``split``, ``device_id`` and ``probability``; ``fold`` and ``target`` are optional.
 
-    A change to several folders is written aside before any of them is replaced. If a stop interrupts the replacement,
-    the next writer of any kind finishes it first, so no stored row is lost and no old one comes back.
+    Every change is all or nothing. It is written as a new folder below ``versions``, and published by one entry in
+    ``commits`` that says which version holds each model. After a stop at any point, readers find the whole old store or
+    the whole new one, and a table that was read before a change stays readable. Nothing is ever removed: see
+    :meth:`unused_folders`.
     """
 
     spark: SparkSession
     folder: str
 
     def read(self, models: Sequence[str] | None = None, split: str | None = None) -> DataFrame:
-        rows = self.spark.read.schema(f"{STORE_SCHEMA}, model_key string, split_key string").parquet(self._table)
-        if models is not None:
-            rows = rows.where(F.col("model_key").isin([_folder_name(F.lit(model)) for model in models]))
+        """The published rows as they stand now. Only the folders of the given models and split are opened."""
+        published = self._published()
+        keys = published.keys() if models is None else published.keys() & set(map(_key_of, models))
+        folders = [self._folder(published[key], key) for key in sorted(keys)]
         if split is not None:
-            rows = rows.where(F.col("split_key") == _folder_name(F.lit(split)))
-        return rows.drop(*_FOLDERS)
+            splits = (f"{folder}/split_key={_key_of(split)}" for folder in folders)
+            folders = [folder for folder in splits if storage.exists(self.spark, folder)]
+        if not folders:
+            return storage.small_table(self.spark, [], STORE_SCHEMA)
+        return self.spark.read.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
 
     def write(self, rows: DataFrame) -> None:
         """Replace all splits of every model that occurs in ``rows``, and leave the other models as they are."""
-        self._settle()
-        self._replace_models(_stored_form(rows))
-
-    def model_folder(self, model: str) -> str:
-        if not re.fullmatch(_PLAIN_NAME, model):
-            raise ValueError(f"The model name {model!r} must match {_PLAIN_NAME}.")
-        return f"{self._table}/model_key={model}"
+        self._publish(_typed(rows))
 
     def replace_model(self, model: str, rows: DataFrame) -> DataFrame:
         """Replace all splits of one model and return them. Different models may be replaced at the same time."""
-        self._settle()
-        stored = _stored_form(rows.withColumn("model", F.lit(model))).drop("model_key")
-        return storage.save_table(stored, self.model_folder(model), ["split_key"]).drop("split_key")
+        return self._publish(_typed(rows.withColumn("model", F.lit(model))), withdrawn={_key_of(model)})
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Set the probabilities of the given models and devices, and return the ``action`` taken for each of them.
 
         ``updates`` has one row per model and device. A stored row keeps its other columns.
         """
-        self._settle()
         old = self.read([row["model"] for row in updates.select("model").distinct().collect()])
-        new = (
-            _stored_form(updates)
-            .select("model", "device_id", F.struct("split", "fold", "target", "probability").alias("new"))
-        )
+        new = _typed(updates).selectExpr("model", "device_id", "struct(split, fold, target, probability) AS new")
         merged = old.withColumn("is_stored", F.lit(True)).join(new, ["model", "device_id"], "full").selectExpr(
             "model",
             "device_id",
@@ -76,47 +67,56 @@ class PredictionStore:
             "coalesce(new.probability, probability) AS probability",
             "CASE WHEN new IS NULL THEN 'kept' WHEN is_stored THEN 'updated' ELSE 'inserted' END AS action",
         )
-        merged = self._replace_models(merged)
-        return merged.where("action != 'kept'").select("model", "split", "device_id", "action")
-
-    def _replace_models(self, rows: DataFrame) -> DataFrame:
-        pending = storage.save_table(rows, self._pending)
-        self._apply(pending)
-        return pending
-
-    def _settle(self) -> None:
-        with _settling:
-            written = storage.exists(self.spark, f"{self._pending}/_SUCCESS")
-            if written and not storage.exists(self.spark, f"{self._pending}/_APPLIED"):
-                self._apply(self.spark.read.parquet(self._pending))
-
-    def _apply(self, pending: DataFrame) -> None:
-        """Overwrite the folders that have new rows, and empty the other splits of their models."""
-        rows = _stored_form(pending)
-        earlier = storage.matching_paths(self.spark, f"{self._table}/model_key=*/split_key=*")
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._table, "overwrite", _FOLDERS)
-        filled = set(map(tuple, rows.select(*_FOLDERS).distinct().collect())) if earlier else set()
-        models = {model for model, _ in filled}
-        for folder in earlier:
-            model, split = (name.partition("=")[2] for name in folder.split("/")[-2:])
-            if model in models and (model, split) not in filled:
-                storage.save_table(rows.drop(*_FOLDERS).limit(0), folder)
-        storage.write_bytes(self.spark, f"{self._pending}/_APPLIED", b"")
+        return self._publish(merged).where("action != 'kept'").select("model", "split", "device_id", "action")
+
+    def model_folder(self, model: str) -> str | None:
+        """Where the model's published rows lie, if it has any. Every change to the model gives it another folder."""
+        version = self._published().get(_key_of(model))
+        return version and self._folder(version, _key_of(model))
+
+    def unused_folders(self) -> list[str]:
+        """The versions that hold no published model. Their owner may remove them while no job is using the store."""
+        used = set(self._published().values())
+        return [f"{self._versions}/{name}" for name in storage.names_in(self.spark, self._versions) if name not in used]
+
+    def _publish(self, rows: DataFrame, withdrawn: Collection[str] = ()) -> DataFrame:
+        """The models in ``withdrawn`` lose their earlier rows even if there are no new ones."""
+        keys = {"model_key": _key_column("model"), "split_key": _key_column("split")}
+        version = storage.OwnTable(rows.withColumns(keys), self._versions, "version", list(keys))
+        names = storage.names_in(self.spark, f"{self._versions}/{version.name}")
+        written = {name.removeprefix("model_key="): version.name for name in names if name.startswith("model_key=")}
+
+        def with_written(published: dict[str, str] | None) -> dict[str, str]:
+            return {key: own for key, own in (published or {}).items() if key not in withdrawn} | written
+
+        self._commits.update(with_written)
+        return version.rows.drop(*keys)
+
+    def _published(self) -> dict[str, str]:
+        return self._commits.latest() or {}
+
+    def _folder(self, version: str, model_key: str) -> str:
+        return f"{self._versions}/{version}/model_key={model_key}"
 
     @property
-    def _pending(self) -> str:
-        return f"{self.folder}/pending"
+    def _commits(self) -> storage.Journal:
+        return storage.Journal(self.spark, f"{self.folder}/commits")
 
     @property
-    def _table(self) -> str:
-        return f"{self.folder}/current"
+    def _versions(self) -> str:
+        return f"{self.folder}/versions"
 
 
-def _folder_name(name: Column) -> Column:
+def _key_of(name: str) -> str:
     """A plain name as it is, and any other as a digest, since no file system holds every name exactly."""
-    return F.when(name.rlike(rf"\A{_PLAIN_NAME}\z"), name).otherwise(F.concat(F.lit("sha-"), F.sha2(name, 256)))
+    return name if re.fullmatch(_PLAIN_NAME, name) else f"sha-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _key_column(column: str) -> Column:
+    """:func:`_key_of` for every row."""
+    digest = F.concat(F.lit("sha-"), F.sha2(column, 256))
+    return F.when(F.col(column).rlike(rf"\A{_PLAIN_NAME}\z"), F.col(column)).otherwise(digest)
 
 
-def _stored_form(rows: DataFrame) -> DataFrame:
-    folders = {"model_key": _folder_name(F.col("model")), "split_key": _folder_name(F.col("split"))}
-    return rows.to(StructType.fromDDL(STORE_SCHEMA)).withColumns(folders)
+def _typed(rows: DataFrame) -> DataFrame:
+    return rows.to(StructType.fromDDL(STORE_SCHEMA))

@@ -6,19 +6,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cohortcast import storage
+from cohortcast import cli, storage
 from cohortcast.jobs.merges import AppCountTable, HandsetTable, quarantine, store_predictions
+from cohortcast.jobs.promotion import promote_reruns
 from cohortcast.session import concurrently, temporary_settings
 from cohortcast.sources.batch_tables import AppendTable
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.state_table import StateTable, within_ranges_of
-from cohortcast.sources.tables import SCHEMAS
+from cohortcast.sources.tables import SCHEMAS, ParquetTables
 from cohortcast.storage import small_table
 from tests.comparison import plan_of
-
-
-class Stop(Exception):
-    pass
+from tests.stops import Stop, cut_off_commit
+from tests.tables import write_tables
 
 
 def lines_of(spark, **files):
@@ -140,13 +139,97 @@ def test_a_rewritten_model_keeps_nothing_of_its_other_splits(spark, tmp_path):
     assert [row[:3] for row in content_of(store.read())] == [("a", "train", 1), ("b", "test", 1)]
 
 
-def stop_an_upsert(store, updates, monkeypatch):
-    def lose_the_folder_and_stop(self, pending):
-        storage.save_table(pending.limit(0), f"{self.model_folder('a')}/split_key=train")
-        raise Stop
+CHANGES = {
+    "write": PredictionStore.write,
+    "replace one model": lambda store, rows: store.replace_model("a", rows),
+    "upsert": PredictionStore.upsert,
+}
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PredictionStore, "_apply", lose_the_folder_and_stop)
+
+@pytest.mark.parametrize("name", CHANGES)
+def test_a_stop_at_any_write_leaves_the_whole_old_store(spark, tmp_path, monkeypatch, name):
+    store = PredictionStore(spark, str(tmp_path))
+    store.write(predictions_of(spark, ("a", "train", 1, [0.1]), ("a", "test", 2, [0.2]), ("b", "train", 1, [0.3])))
+    being_read, new = store.read(), predictions_of(spark, ("a", "train", 1, [0.8]), ("b", "test", 3, [0.9]))
+    old = content_of(being_read)
+
+    failing = F.when(F.col("device_id") < 3, F.col("probability")).otherwise(F.raise_error("stopped"))
+    with pytest.raises(Exception, match="stopped"):
+        CHANGES[name](store, storage.materialize(new).withColumn("probability", failing))
+    assert content_of(store.read()) == old
+
+    cut_off_commit(monkeypatch)
+    with pytest.raises(Stop):
+        CHANGES[name](store, new)
+    assert content_of(store.read()) == old
+
+    CHANGES[name](store, new)
+    assert {0.8, 0.9} <= {row.probability[0] for row in store.read().collect()}
+    assert content_of(being_read) == old
+    assert store.unused_folders() and not any(map(store.model_folder("a").startswith, store.unused_folders()))
+
+
+def test_an_empty_store_and_a_model_without_rows_read_as_no_rows(spark, tmp_path):
+    store = PredictionStore(spark, str(tmp_path))
+    assert store.read().collect() == []
+    store.write(predictions_of(spark, ("A/1", "Train", 1, [0.1]), ("b", "train", 1, [0.3])))
+    assert content_of(store.read(["A/1", "c"], "Train")) == [("A/1", "Train", 1, [0.1])]
+    store.replace_model("A/1", predictions_of(spark))
+    assert (store.model_folder("A/1"), content_of(store.read())) == (None, [("b", "train", 1, [0.3])])
+
+
+@pytest.mark.parametrize("n_bytes", [0, 5])
+def test_a_journal_passes_over_an_entry_that_was_cut_off(spark, tmp_path, n_bytes):
+    journal = storage.Journal(spark, str(tmp_path))
+    assert journal.latest() is None
+    for step in range(2):
+        journal.append({"step": step})
+    last = max(tmp_path.glob("*.json"))
+    last.write_bytes(last.read_bytes()[:n_bytes])
+    assert journal.latest() == {"step": 0}
+    concurrently(spark, [lambda: journal.update(lambda entry: {"step": entry["step"] + 1})] * 6)
+    assert journal.latest() == {"step": 6}
+
+
+def test_better_reruns_are_published_together_and_only_once(spark, tmp_path, monkeypatch):
+    def chance(own):
+        return [own, *[(1 - own) / 11] * 11]
+
+    reruns = {"better": 0.6, "also_better": 0.9, "equal": 0.5, "worse": 0.4}
+    sources = {
+        "stack_devices": [(1, "F23-", 1), (2, None, 2)],
+        "stored_predictions": [(place, 1, model, "train", 0, chance(0.5)) for place, model in enumerate(reruns)],
+        "fit_predictions": [
+            (device, model, "train", 0, 0, chance(own))
+            for model, own in (reruns | {"new": 1}).items()
+            for device in (1, 2)
+        ],
+    }
+    tables, store = ParquetTables(spark, write_tables(tmp_path, sources)), PredictionStore(spark, f"{tmp_path}/store")
+    store_predictions(tables["stored_predictions"], store)
+    before = content_of(store.read())
+
+    cut_off_commit(monkeypatch)
+    with pytest.raises(Stop):
+        promote_reruns(tables["fit_predictions"], tables["stack_devices"], store)
+    assert content_of(store.read()) == before
+
+    report = promote_reruns(tables["fit_predictions"], tables["stack_devices"], store)
+    assert {row.model: (row.n_compared, row.promoted, row.n_published) for row in report.collect()} == {
+        "better": (1, True, 2),
+        "also_better": (1, True, 2),
+        "equal": (1, False, 1),
+        "worse": (1, False, 1),
+        "new": (0, False, 0),
+    }
+    published = content_of(store.read())
+    cli.main(["promote", "--source", tables.folder, "--output", store.folder])
+    assert content_of(store.read()) == published
+
+
+def stop_an_upsert(store, updates, monkeypatch):
+    cut_off_commit(monkeypatch)
+    with pytest.raises(Stop):
         store.upsert(updates)
 
 
@@ -160,7 +243,7 @@ def test_a_stopped_upsert_never_undoes_a_later_write(spark, tmp_path, monkeypatc
     assert content_of(store.read()) == [("a", "train", 1, [0.3]), ("a", "train", 2, [0.4]), ("b", "test", 1, [0.5])]
 
 
-def test_an_upsert_that_stopped_while_replacing_folders_loses_no_row(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_is_repeated_after_a_stop_loses_no_row(spark, tmp_path, monkeypatch):
     store = PredictionStore(spark, str(tmp_path))
     store.write(predictions_of(spark, ("a", "train", 1, [0.1]), ("a", "train", 2, [0.2]), ("b", "test", 1, [0.3])))
     updates = predictions_of(spark, ("a", "test", 2, [0.8]), ("a", "test", 3, [0.9]))
