@@ -12,6 +12,7 @@ from cohortcast.operators.ensembling import average
 from cohortcast.operators.metrics import with_class_code
 from cohortcast.operators.skew import thin_copies
 from cohortcast.plans.predictions import FIT_KEY, N_CLASSES, current_predictions, distinct_fits
+from cohortcast.sources.batch_tables import AppendTable
 from cohortcast.sources.state_table import StateTable, within_ranges_of
 from cohortcast.storage import materialize
 from cohortcast.streaming.runner import CATCH_UP, StreamJob, Trigger, each_batch, start
@@ -22,17 +23,17 @@ def score_devices(
 ) -> StreamJob:
     """Append a saved model's ``probability`` for each arriving ``split`` and ``device_id`` of the static ``features``.
 
-    The query has no state, and Spark's file sink appends each batch exactly once.
+    The model is loaded once. Each batch is scored as a table, so a model of any size will do, and is appended under its
+    own number, so repeating it after a stop adds nothing twice.
     """
-    spark = devices.sparkSession
-    scores = (
-        load_model(spark, model_path)
-        .predict(devices.join(features, list(DEVICE_KEY)))
-        .select(*DEVICE_KEY, "probability")
-    )
-    path = f"{folder}/scores"
-    writer = scores.writeStream.format("parquet").option("path", path)
-    return start(writer, folder, trigger, lambda: spark.read.schema(scores.schema).parquet(path))
+    model = load_model(devices.sparkSession, model_path)
+    schema = "split string, device_id bigint, probability array<double>"
+    scores = AppendTable(devices.sparkSession, f"{folder}/scores", schema)
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        scores.write(batch, model.predict(arrived.join(features, list(DEVICE_KEY))))
+
+    return start(each_batch(devices.select(*DEVICE_KEY), append), folder, trigger, scores.read)
 
 
 def keep_fit_averages(fits: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamJob:

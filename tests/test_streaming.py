@@ -2,24 +2,35 @@
 
 import os
 import time
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cohortcast import cli
 from cohortcast.cli import STREAMS
 from cohortcast.domain import DEVICE_KEY
-from cohortcast.learners import Examples, ExtraTrees
+from cohortcast.jobs.scoring import Ensemble
+from cohortcast.jobs.settings import Settings
+from cohortcast.jobs.stacking import run_ensemble
+from cohortcast.learners import BoostedTrees, Examples, ExtraTrees, NeuralNet, RandomForest, array_model, load_model
 from cohortcast.operators.skew import thin_copies
+from cohortcast.plans.features import activity_features
 from cohortcast.plans.predictions import one_column_per_class
 from cohortcast.queries import streams
+from cohortcast.sources.batch_tables import AppendTable
 from cohortcast.sources.state_table import StateTable
-from cohortcast.sources.tables import ParquetTables
+from cohortcast.sources.tables import ALL_SOURCES, ParquetTables
 from cohortcast.streaming.devices import join_event_streams
+from cohortcast.streaming.live_scores import keep_scores
 from cohortcast.streaming.predictions import score_devices
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import as_table, read_table
+from tests.tables import as_table, read_table, write_tables
+
+SMALL_NET = NeuralNet(hidden_layers=(8, 8), max_epochs=1, n_bags=2)
 
 # Each job's final table in SQL, and the table that it writes last in a batch.
 JOBS = {
@@ -90,20 +101,89 @@ def test_many_batches_leave_few_state_folders_and_no_released_row(spark, tmp_pat
     assert sorted(row.event_id for row in waiting) == [-1, n_batches] + [99] * n_batches
 
 
-def test_resumed_scoring_appends_each_device_once(spark, tmp_path):
+@pytest.mark.parametrize("is_large", [False, True], ids=["broadcast at once", "too large for that"])
+@pytest.mark.parametrize("learner", [ExtraTrees(n_trees=3, depth=2), SMALL_NET], ids=["trees", "net"])
+def test_resumed_scoring_appends_each_device_once(spark, tmp_path, monkeypatch, learner, is_large):
     features = spark.range(40).selectExpr(
-        "'test' AS split", "id AS device_id", "id % 7 AS size", "if(id % 7 < 3, 'a', 'b') AS target", "0 AS fold"
+        "'test' AS split",
+        "id AS device_id",
+        "id % 7 AS size",
+        "if(size < 3, 'a', 'b') AS target",
+        "int(id % 3) AS fold",
+    )
+    model, path = learner.fit(Examples(features, DEVICE_KEY, ["size"], ["a", "b"], 3), [0, 1]), f"{tmp_path}/model"
+    model.save(spark, path)
+    expected = sorted(model.predict(features).select(*DEVICE_KEY, "probability").collect())
+    if is_large:
+        monkeypatch.setattr(array_model, "MAX_BROADCAST_BYTES", 1)
+    inbox, write = ParquetTables(spark, str(tmp_path / "inbox")), AppendTable.write
+
+    def arrive(half):
+        deliver(inbox, "gender_age_test", half, as_table("gender_age_test", [(own,) for own in range(half, 40, 2)]))
+        return inbox.stream("gender_age_test").selectExpr("'test' AS split", "device_id")
+
+    def stop_after_writing(*arguments):
+        write(*arguments)
+        raise AssertionError("stopped before the batch was committed")
+
+    score_devices(arrive(0), features, path, f"{tmp_path}/job").finish()
+    devices = arrive(1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the batch was committed"):
+        patch.setattr(AppendTable, "write", stop_after_writing)
+        score_devices(devices, features, path, f"{tmp_path}/job").finish()
+    assert sorted(score_devices(devices, features, path, f"{tmp_path}/job").finish().collect()) == expected
+
+    arriving = devices.join(features, list(DEVICE_KEY))
+    if is_large:
+        with pytest.raises(ValueError, match="too large to broadcast"):
+            load_model(spark, path).predict(arriving)
+    else:
+        writer = load_model(spark, path).predict(arriving).select(*DEVICE_KEY, "probability").writeStream
+        writer.trigger(availableNow=True).start(f"{path}/direct", checkpointLocation=f"{path}/state").awaitTermination()
+        assert sorted(spark.read.parquet(f"{path}/direct").collect()) == expected
+
+
+def test_live_scores_end_as_the_batch_scores_whatever_the_batches_and_stops(spark, awkward_dir, tmp_path, monkeypatch):
+    tables, booster = ParquetTables(spark, awkward_dir), BoostedTrees(depth=2, rate=1.0, max_rounds=1)
+    settings = Settings(
+        n_folds=2,
+        extra_trees=ExtraTrees(n_trees=2, depth=2),
+        random_forest=RandomForest(n_trees=2, depth=2),
+        **dict.fromkeys(["boosted_activity", "boosted_handset", "stack_boosted"], booster),
+        **dict.fromkeys(["net_activity", "net_handset", "stack_net"], SMALL_NET),
     )
-    model = ExtraTrees(n_trees=3, depth=2).fit(Examples(features, DEVICE_KEY, ["size"], ["a", "b"], n_folds=1))
-    model.save(spark, str(tmp_path / "model"))
-    inbox = ParquetTables(spark, str(tmp_path / "inbox"))
-    for half in range(2):
-        deliver(
-            inbox, "gender_age_test", half, as_table("gender_age_test", [(device,) for device in range(half, 40, 2)])
-        )
-        devices = inbox.stream("gender_age_test").selectExpr("'test' AS split", "device_id")
-        scores = score_devices(devices, features, str(tmp_path / "model"), str(tmp_path / "job")).finish()
-    assert sorted(scores.collect()) == sorted(model.predict(features).select(*scores.columns).collect())
+    run_ensemble(tables, str(tmp_path), datetime(2025, 3, 10), settings, with_net=True, save_models=True)
+    static = {name: read_table(awkward_dir, name) for name in ALL_SOURCES}
+    app_rows = static.pop("app_events")
+    inbox, order = ParquetTables(spark, write_tables(tmp_path / "inbox", static)), np.random.default_rng(0).permutation
+    halves, write = np.array_split(order(len(app_rows)), 2), StateTable.write
+    command = ["live-scores", f"--source={inbox.folder}", f"--output={tmp_path}/live", f"--ensemble={tmp_path}/models"]
+
+    def stop_after_the_scores(self, batch, rows):
+        stored = write(self, batch, rows)
+        assert Path(self.folder).name != "scores", "stopped before the batch was committed"
+        return stored
+
+    deliver(inbox, "app_events", 0, app_rows.take(halves[0]))
+    cli.main(command)
+    deliver(inbox, "app_events", 1, app_rows.take(halves[1]))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the batch was committed"):
+        patch.setattr(StateTable, "write", stop_after_the_scores)
+        cli.main(command)
+    live = keep_scores(inbox.stream("app_events"), inbox, f"{tmp_path}/models", f"{tmp_path}/live").finish()
+
+    ensemble = Ensemble.load(spark, f"{tmp_path}/models")
+    before = ensemble.predict(activity_features(tables, app_row_limit=0)).select(*DEVICE_KEY, "probability")
+    assert sorted(live.select(*DEVICE_KEY, "initial_probability").collect()) == sorted(before.collect())
+    assert not live.where("probability != initial_probability").isEmpty()
+    monkeypatch.setattr(array_model, "MAX_BROADCAST_BYTES", 1)
+    latest = live.drop("initial_probability")
+    at_once = ensemble.predict(activity_features(tables)).select(*latest.columns)
+    assert sorted(latest.collect()) == sorted(at_once.collect())
+
+    monkeypatch.setattr(Ensemble, "load", lambda spark, path: replace(ensemble, stamp="retrained"))
+    with pytest.raises(ValueError, match="other settings or sources"):
+        cli.main(command)
 
 
 def test_thinning_leaves_one_copy_per_batch(spark):
