@@ -13,12 +13,15 @@ from pathlib import Path
 from cohortcast import queries
 from cohortcast.domain import MODELS
 from cohortcast.jobs import merges, scoring
-from cohortcast.jobs.boosting_runs import BOOSTERS, run_booster, tune_booster
 from cohortcast.jobs.feature_store import FeatureStore
 from cohortcast.jobs.first_level import train_first_level
+from cohortcast.jobs.holdout import measure_on_reserved
 from cohortcast.jobs.loading import load_sources, profile_sources
+from cohortcast.jobs.long_runs import BOOSTERS, NETS, run_model
+from cohortcast.jobs.promotion import MIN_GAIN, promote_reruns
 from cohortcast.jobs.settings import PRESETS, Settings
 from cohortcast.jobs.stacking import hand_over, run_ensemble, run_stacker, run_stacker_on_files
+from cohortcast.jobs.tuning import tune_booster
 from cohortcast.plans.features import activity_features
 from cohortcast.session import build_session
 from cohortcast.sources.keyless import keyless_paths
@@ -26,7 +29,8 @@ from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.tables import CsvTables, ParquetTables, RawCsvTables, Tables
 from cohortcast.storage import create_table
 from cohortcast.streaming import devices, predictions
-from cohortcast.streaming.runner import CATCH_UP
+from cohortcast.streaming.live_scores import keep_scores
+from cohortcast.streaming.runner import CATCH_UP, Trigger
 
 FORMATS = {"parquet": ParquetTables, "csv": CsvTables, "raw-csv": RawCsvTables}
 
@@ -42,10 +46,16 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.bucketed_events and options.format != "parquet":
+        parser.error("--bucketed-events needs Parquet sources. Run the command load first.")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortcast").setLevel(logging.INFO)
-    options.run(FORMATS[options.format](build_session(options.master), options.source), options)
+    tables = FORMATS[options.format](build_session(options.master), options.source)
+    if options.bucketed_events:
+        tables = tables.with_bucketed_events(options.bucketed_events, options.buckets)
+    options.run(tables, options)
 
 
 def _ensemble(tables: Tables, options: argparse.Namespace) -> None:
@@ -77,7 +87,18 @@ def _hand_over(tables: Tables, options: argparse.Namespace) -> None:
 
 def _boost(tables: Tables, options: argparse.Namespace) -> None:
     """Cross-validate one booster, going on from its saved rounds."""
-    run_booster(tables, options.output, options.booster, _settings(options), options.stop_after)
+    run_model(tables, options.output, options.booster, _settings(options), options.stop_after)
+
+
+def _net(tables: Tables, options: argparse.Namespace) -> None:
+    """Cross-validate one bagged net, going on from its saved epochs."""
+    run_model(tables, options.output, options.net, _settings(options), options.stop_after)
+
+
+def _holdout(tables: ParquetTables, options: argparse.Namespace) -> None:
+    """Run the ensemble without one fold of the labelled devices, and measure every model and the stack on that fold."""
+    holdout = measure_on_reserved(tables, options.output, _settings(options), options.fold)
+    holdout.losses.orderBy("role", "log_loss").show(truncate=False)
 
 
 def _tune(tables: Tables, options: argparse.Namespace) -> None:
@@ -150,11 +171,24 @@ def _merge_rerun(tables: Tables, options: argparse.Namespace) -> None:
     merges.merge_rerun(tables["fit_predictions"], PredictionStore(tables.spark, options.output))
 
 
+def _promote(tables: Tables, options: argparse.Namespace) -> None:
+    """Publish to the store at --output those models of the rerun fit_predictions that beat their stored predictions."""
+    devices = ParquetTables(tables.spark, options.labels or options.source)["stack_devices"]
+    store = PredictionStore(tables.spark, options.output)
+    promote_reruns(tables["fit_predictions"], devices, store, options.min_gain).orderBy("model").show(truncate=False)
+
+
 def _stream(tables: ParquetTables, options: argparse.Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     job, streamed, static = STREAMS[options.job]
     inputs = [tables.stream(name, options.max_files_per_batch) for name in streamed] + [tables[name] for name in static]
-    job(*inputs, options.output, {"processingTime": options.every} if options.every else CATCH_UP).finish()
+    job(*inputs, options.output, _trigger(options)).finish()
+
+
+def _live_scores(tables: ParquetTables, options: argparse.Namespace) -> None:
+    """Keep every device's probabilities current with a saved ensemble, as files of app rows arrive."""
+    app_events = tables.stream("app_events", options.max_files_per_batch)
+    keep_scores(app_events, tables, options.ensemble, options.output, _trigger(options)).finish()
 
 
 def _query(tables: Tables, options: argparse.Namespace) -> None:
@@ -170,6 +204,10 @@ def _settings(options: argparse.Namespace) -> Settings:
     return settings
 
 
+def _trigger(options: argparse.Namespace) -> Trigger:
+    return {"processingTime": options.every} if options.every else CATCH_UP
+
+
 def _assignment(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -190,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     def group() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    locations, training, submitting, keyless, boosting = (group() for _ in range(5))
+    locations, training, submitting, keyless, boosting, bucketing, streaming, saved = (group() for _ in range(8))
     locations.add_argument("--source", required=True, help="folder of the input tables")
     locations.add_argument("--output", required=True, help="folder below which the results are stored")
     locations.add_argument("--master", help="Spark master, if not given to spark-submit")
@@ -209,6 +247,11 @@ def _parser() -> argparse.ArgumentParser:
         "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="time in the submission's name"
     )
     submitting.add_argument("--with-net", action="store_true", help="average in a net as the second level")
+    bucketing.add_argument("--bucketed-events", help="folder in which to keep and use a bucketed copy of the events")
+    bucketing.add_argument("--buckets", type=int, help="its number of buckets (default: that of shuffle partitions)")
+    streaming.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
+    streaming.add_argument("--max-files-per-batch", type=int)
+    saved.add_argument("--ensemble", required=True, help="the folder 'models' of an ensemble run")
 
     parser = argparse.ArgumentParser(prog="cohortcast", description="Predict the gender and age group of devices.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -216,14 +259,14 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable, *groups: argparse.ArgumentParser, formats: Sequence[str] = ()):
         name = run.__name__.strip("_").replace("_", "-")
         added = commands.add_parser(name, parents=[locations, *groups], help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, format="parquet")
+        added.set_defaults(run=run, format="parquet", bucketed_events=None)
         if formats:
             added.add_argument("--format", choices=formats, default=formats[0], help="how the sources are stored")
         return added
 
-    ensemble = command(_ensemble, training, submitting, formats=list(FORMATS))
+    ensemble = command(_ensemble, training, submitting, bucketing, formats=list(FORMATS))
     ensemble.add_argument("--save-models", action="store_true", help="keep every fit, for score-ensemble")
-    first_level = command(_first_level, training, formats=list(FORMATS))
+    first_level = command(_first_level, training, bucketing, formats=list(FORMATS))
     first_level.add_argument("--models", nargs="+", choices=MODELS, default=MODELS)
     first_level.add_argument("--folds", choices=["shuffled", "ordered"], default="shuffled")
     stack = command(_stack, training, submitting, keyless)
@@ -233,22 +276,26 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_hand_over, keyless)
     command(_boost, boosting, training).add_argument("--stop-after", type=int, help="pause after this many rounds")
+    net = command(_net, training)
+    net.add_argument("net", choices=NETS)
+    net.add_argument("--stop-after", type=int, help="pause after this many epochs")
+    command(_holdout, training, bucketing).add_argument("--fold", type=int, default=0, help="the fold to reserve")
     command(_tune, boosting, training).add_argument(
         "--grid", type=_assignment, action="append", required=True, help="values to try, as in depth=4,6,7"
     )
     command(_load, formats=["csv", "raw-csv"])
-    command(_features, training, formats=list(FORMATS))
+    command(_features, training, bucketing, formats=list(FORMATS))
     command(_fit, training).add_argument("--model", required=True, choices=["extra_trees", "random_forest"])
     command(_score).add_argument("--model-path", required=True)
     command(_refresh_features).add_argument("--delivery", help="folder of csv_lines, if not that of the sources")
-    score_ensemble = command(_score_ensemble)
-    score_ensemble.add_argument("--ensemble", required=True, help="the folder 'models' of an ensemble run")
+    score_ensemble = command(_score_ensemble, saved)
     score_ensemble.add_argument("--changed-only", action="store_true", help="skip devices that no delivery has changed")
     for run in (_quarantine, _merge_handsets, _merge_events, _store_predictions, _merge_rerun):
         command(run)
-    stream = command(_stream)
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
-    stream.add_argument("--max-files-per-batch", type=int)
+    promote = command(_promote)
+    promote.add_argument("--labels", help="folder of stack_devices, if not that of the rerun")
+    promote.add_argument("--min-gain", type=float, default=MIN_GAIN, help="how much lower a rerun's log loss must be")
+    command(_stream, streaming).add_argument("job", choices=STREAMS)
+    command(_live_scores, saved, streaming)
     command(_query).add_argument("name", choices=queries.by_name(), metavar="NAME", help="one of: %(choices)s")
     return parser

@@ -11,18 +11,21 @@ import pytest
 
 from cohortcast import cli, queries
 from cohortcast.domain import CLASSES, MODELS
-from cohortcast.jobs import boosting_runs
 from cohortcast.jobs.feature_store import FeatureStore
 from cohortcast.jobs.first_level import train_first_level
+from cohortcast.jobs.holdout import measure_on_reserved
+from cohortcast.jobs.long_runs import run_model
 from cohortcast.jobs.settings import FULL, QUICK, Settings
 from cohortcast.jobs.stacking import run_ensemble, run_stacker, run_stacker_on_files
 from cohortcast.jobs.submissions import submit_model
-from cohortcast.learners import BoostedTrees, ClassFrequencies, NeuralNet
+from cohortcast.learners import BoostedTrees, ClassFrequencies, NeuralNet, boosting
+from cohortcast.learners.net_turns import Turn
 from cohortcast.plans.predictions import aligned_predictions
 from cohortcast.sources.keyless import keyless_paths, write_keyless
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.submission import read_submission
 from cohortcast.sources.tables import CsvTables, ParquetTables
+from tests.stops import Stop, cut_off_commit
 from tests.tables import WORKED_EXAMPLE, as_table, write_tables
 
 RUN_TIME = datetime(2025, 3, 10, 9, 5)
@@ -146,17 +149,20 @@ def test_the_quick_budget_changes_only_the_size_of_each_model():
 
 
 def test_a_resumed_booster_ends_as_an_unbroken_one_and_refuses_other_settings(spark, tiny_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(boosting_runs, "ROUNDS_PER_SAVE", 2)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 2)
     settings = replace(FULL, n_folds=2, boosted_handset=BoostedTrees(depth=2, rate=0.9, max_rounds=12, patience=2))
 
     def run(output, settings=settings, **options):
         tables = ParquetTables(spark, tiny_dir)
-        return boosting_runs.run_booster(tables, str(tmp_path / output), "boosted_handset", settings, **options)
+        return run_model(tables, str(tmp_path / output), "boosted_handset", settings, **options)
 
     assert run("stopped", stop_after=3).rounds_run == [3, 3]
     assert not (tmp_path / "stopped" / "predictions").exists()
     with pytest.raises(ValueError, match="other settings or sources"):
         run("stopped", settings.changed("boosted_handset.rate", 0.1))
+    cut_off_commit(monkeypatch)
+    with pytest.raises(Stop):
+        run("stopped")
     resumed, unbroken = run("stopped"), run("unbroken")
     assert max(resumed.rounds_run) > 3 and resumed.rounds_used == unbroken.rounds_used
     np.testing.assert_allclose(np.array(resumed.curve), np.array(unbroken.curve), rtol=1e-9)
@@ -164,11 +170,69 @@ def test_a_resumed_booster_ends_as_an_unbroken_one_and_refuses_other_settings(sp
     assert report["seconds"] > 0 and report["settings"]["patience"] == 2
 
 
-def test_a_delivery_changes_the_feature_store_once(spark, tmp_path):
+def test_the_command_line_pauses_and_resumes_a_net(spark, tiny_dir, tmp_path):
+    small = ["n_folds=2", "net_activity.hidden_layers=8,8", "net_activity.max_epochs=2", "net_activity.n_bags=2"]
+    command = ["net", "net_activity", "--source", tiny_dir, "--output", str(tmp_path)]
+    command += [f"--set={setting}" for setting in small]
+    store = PredictionStore(spark, f"{tmp_path}/predictions")
+    cli.main([*command, "--stop-after", "1"])
+    assert store.read().isEmpty()
+    with pytest.raises(ValueError, match="other settings or sources"):
+        cli.main([*command, "--set", "net_activity.dropout=0.1"])
+    cli.main(command)
+    report = json.loads((tmp_path / "reports" / "net_activity.json").read_text())
+    assert report["n_steps"] == [2] * 4 and report["seconds"] > 0 and report["settings"]["batch_size"] == 128
+    assert store.read(["net_activity"], "train").count() == sum(fold["n_rows"] for fold in report["folds"])
+
+
+def test_a_stopped_ensemble_goes_on_inside_its_net(spark, tmp_path, monkeypatch):
+    net = NeuralNet(hidden_layers=(4, 4), max_epochs=3, patience=None, n_bags=1)
+    tables, settings = ParquetTables(spark, write_tables(tmp_path, WORKED_EXAMPLE)), replace(SETTINGS, net_handset=net)
+    advance, trained = Turn.advance, []
+
+    def stop_in_the_last_epoch(turn, table):
+        trained.append(turn.n_epochs)
+        if trained == [0, 1, 2]:
+            raise Stop
+        advance(turn, table)
+
+    monkeypatch.setattr(Turn, "advance", stop_in_the_last_epoch)
+    with pytest.raises(Stop):
+        run_ensemble(tables, f"{tmp_path}/stopped", RUN_TIME, settings)
+    assert models_fitted_by(lambda: run_ensemble(tables, f"{tmp_path}/stopped", RUN_TIME, settings)) == ["stack"]
+    assert trained == [0, 1, 2, 2]
+    unbroken = train_first_level(tables, f"{tmp_path}/unbroken", settings, ["net_handset"]).store.read()
+    resumed = PredictionStore(spark, f"{tmp_path}/stopped/predictions").read(["net_handset"])
+    assert sorted(resumed.collect()) == sorted(unbroken.collect())
+
+
+def test_reserved_labels_reach_no_fit(spark, tmp_path):
+    # The first device of each class is reserved. The last is the only one of its class, whatever that is called.
+    others = [(device, None, None, "M22-" if device % 3 else "F23-", device) for device in range(1, 11)]
+    found = []
+    for rare in ("A", "Z"):
+        sources = WORKED_EXAMPLE | {"gender_age_train": [*others, (11, None, None, rare, 11)]}
+        tables = ParquetTables(spark, write_tables(tmp_path / rare, sources))
+        holdout = measure_on_reserved(tables, f"{tmp_path}/{rare}/output", replace(SETTINGS, n_folds=7))
+        rows = holdout.predictions.collect()
+        assert {row.device_id for row in rows if row.role == "reserved"} == {1, 3, 11} and len(rows) == 7 * 11
+        assert {row.probability.pop(holdout.classes.index(rare)) for row in rows} == {0}
+        found.append(sorted((row.model, row.device_id, row.probability) for row in rows))
+    assert found[0] == found[1]
+    report = json.loads((tmp_path / "Z" / "output" / "reports" / "holdout.json").read_text())
+    assert report.keys() == {*MODELS, "stack"}
+    assert report["stack"]["reserved"]["log_loss"] > 10 > report["stack"]["cross_validated"]["log_loss"]
+
+
+def test_a_delivery_changes_the_feature_store_once(spark, tmp_path, monkeypatch):
     handsets = ["device_id,phone_brand,device_model", "77,unheard of,"]
     lines = [(place, "handsets", "a", line) for place, line in enumerate(handsets)]
     tables = ParquetTables(spark, write_tables(tmp_path, WORKED_EXAMPLE | {"csv_lines": lines}))
     store, states = FeatureStore(tables, str(tmp_path / "store")), []
+    store.start()
+    cut_off_commit(monkeypatch)
+    with pytest.raises(Stop):
+        store.refresh(tables["csv_lines"])
     for _ in range(2):
         store.start()
         store.refresh(tables["csv_lines"])

@@ -1,11 +1,15 @@
 """The queries that train: well-formed probabilities, and held-out scores clearly better than the class shares."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from cohortcast.domain import ACTIVITY_FEATURES, CLASSES, MODELS
+from cohortcast.domain import ACTIVITY_FEATURES, ACTIVITY_TOTALS, CLASSES, MODELS
+from cohortcast.jobs.experiments import nested_samples
+from cohortcast.jobs.settings import QUICK
 from cohortcast.queries import folds, learners, operations, predictions, streams, training
 from cohortcast.queries.activity import ACTIVITY_FEATURES_SQL, ACTIVITY_TOTALS_SQL
 from cohortcast.sources.tables import ALL_SOURCES
@@ -168,6 +172,72 @@ def test_a_saved_ensemble_repeats_its_training_run_and_scores_new_devices(spark,
     assert relative_loss(rows, train.target) < 0.95
 
 
+def test_live_scores_follow_the_app_rows_to_the_batch_scores(spark, sample_dir, train):
+    rows = operations.live_scoring_job(spark, sample_dir).toPandas()
+    inactive = rows.sum_of_app == -1
+    assert rows.probability.equals(rows.batch_probability)
+    assert rows.probability[inactive].equals(rows.initial_probability[inactive])
+    assert relative_loss(rows, train.target) < min(0.95, relative_loss(rows, train.target, "initial_probability"))
+    totals = ["split", "device_id", *ACTIVITY_TOTALS]
+    expected = run_sql(ACTIVITY_FEATURES_SQL, sample_dir).to_pandas()
+    assert set(rows[totals].itertuples(index=False)) == set(expected[totals].itertuples(index=False))
+
+
+def test_the_ensemble_also_knows_devices_that_it_never_saw(spark, sample_dir, train):
+    rows = operations.ensemble_holdout_job(spark, sample_dir).toPandas()
+    assert rows.groupby("model").size().to_dict() == dict.fromkeys([*MODELS, "stack"], len(train) * len(CLASSES))
+    assert rows.target.equals(rows.device_id.map(train.target))
+    assert (rows.role == "reserved").equals(rows.device_id.map(train.fold) == 0)
+    for (model, _), own in rows.groupby(["model", "role"]):
+        np.testing.assert_allclose(own.log_loss / entropy(train.target), relative_loss(own, train.target))
+        assert 0.6 < relative_loss(own, train.target) < 0.98, model
+
+
+def test_a_booster_goes_on_from_the_loss_that_it_saved(spark, sample_dir, train, monkeypatch):
+    monkeypatch.setattr(operations, "STOP_AFTER_ROUNDS", 2)
+    settings = replace(QUICK, boosted_handset=replace(QUICK.boosted_handset, rate=1.2, patience=2, max_rounds=12))
+    rows = operations.full_budget_resume_job(spark, sample_dir, settings).toPandas().set_index("fold")
+    assert rows.n_valid.to_dict() == train.fold.value_counts().to_dict()
+    np.testing.assert_allclose(rows.resumed_loss, rows.saved_loss, rtol=1e-9)
+    assert (rows.n_rounds == np.minimum(rows.best_round + 3, 12)).all() and (rows.best_loss <= rows.resumed_loss).all()
+
+
+def test_a_net_goes_on_from_the_loss_that_it_saved(spark, sample_dir, train):
+    settings = replace(QUICK, net_handset=replace(QUICK.net_handset, rate=0.01, patience=1))
+    rows = operations.net_resume_job(spark, sample_dir, settings).toPandas().set_index(["bag", "fold"]).sort_index()
+    assert rows.n_valid[1].to_dict() == train.fold.value_counts().to_dict()
+    assert (rows.n_train + rows.n_valid == len(train)).all() and rows.resumed_loss.equals(rows.saved_loss)
+    assert (rows.n_epochs == np.minimum(rows.best_epoch + 2, 5)).all() and rows.n_epochs.max() > 2
+    assert rows.unbroken_loss[0].equals(rows.last_loss[0]) and rows.unbroken_loss[1].isna().all()
+    assert (rows.last_loss[0] != rows.last_loss[1]).all() and (rows.best_loss <= rows.last_loss).all()
+
+
+def test_training_samples_are_nested_stratified_and_follow_no_stored_order(examples):
+    def fitted_ids(rows):
+        samples = nested_samples(replace(examples, rows=rows), fold=0, divisors=[16, 4, 1])
+        return [{row.id for row in sample.rows.where("fold = 1").collect()} for sample in samples.values()]
+
+    small, larger, everything = fitted_ids(examples.rows)
+    assert small < larger < everything and len(everything) == 400 and max(small) > 400
+    assert fitted_ids(examples.rows.orderBy("noise").repartition(3)) == [small, larger, everything]
+    assert nested_samples(replace(examples, rows=examples.rows.where("fold = 0")), fold=0, divisors=[1]) == {}
+
+
+def test_the_net_learns_more_from_more_devices(spark, large_dir):
+    rows = learners.training_size_curve(spark, large_dir).toPandas().set_index("divisor").sort_index()
+    train = run_sql(folds.ORDERED_FOLDS_SQL, large_dir).to_pandas()
+    per_class = train.target[train.fold != 0].value_counts()
+    assert rows.n_train.to_dict() == {divisor: np.ceil(per_class / divisor).sum() for divisor in (1, 4, 16, 64)}
+    assert set(rows.n_valid) == {(train.fold == 0).sum()} and (rows.valid_loss.diff().dropna() > 0).all()
+    assert 0.6 < rows.valid_loss[1] / entropy(train.target) < 0.9
+
+
+def test_a_loaded_mllib_pipeline_scores_from_handset_names(spark, sample_dir, train, test_devices):
+    rows = learners.mllib_pipeline(spark, sample_dir).toPandas()
+    assert (devices_of(rows, "held_out"), devices_of(rows, "test")) == (set(train.index[train.fold == 0]), test_devices)
+    assert relative_loss(rows, train.target) < min(0.95, relative_loss(rows, train.target, "first_round_probability"))
+
+
 def assert_stops_in_time(curve, step, patience, max_steps):
     curve = curve.sort_values(step, ignore_index=True)
     best = curve.valid_loss.idxmin()
