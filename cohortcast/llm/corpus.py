@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ COLUMNS = {
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "int"},
 }
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -35,6 +38,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism) if size and size <= _ROW_GROUP_BYTES else rows
 
 
+def folded_words(column: str = "text") -> Column:
+    """Runs of ASCII letters and digits and of any characters beyond ASCII, with A to Z lower-cased. Null has none."""
+    lowered = F.translate(F.col(column).cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is in the given fold, which depends only on its id. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

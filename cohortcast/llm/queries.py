@@ -14,6 +14,8 @@ from cohortcast.llm.decontamination import find_contamination
 from cohortcast.llm.html_text import extract_main_text
 from cohortcast.llm.jaccard_join import jaccard_join
 from cohortcast.llm.language_id import fit_languages
+from cohortcast.llm.license_scan import scan_licenses
+from cohortcast.llm.license_templates import NAMES, NOTICES
 from cohortcast.llm.packing import pack_documents
 from cohortcast.llm.pii import find_personal_data
 from cohortcast.llm.pii_patterns import PATTERN_KINDS
@@ -194,3 +196,61 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_HOLD_OUT)
     model = fit_from_labels(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return model.apply(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names a license, the labels of those names, and the labels with those of its notices."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).documents.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.start) AS first_word",
+        "array_max(mentions.start) AS last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+_NOTICE_ROWS = [(family, label, text) for family, own in NOTICES.items() for label in own for text in own[label]]
+_FOLDED_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+LICENSE_LABELS_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, doc_id, {_FOLDED_WORDS_SQL} AS words FROM documents
+), places AS MATERIALIZED (
+    SELECT row, i - 1 AS place, word || ' ' || lead(word) OVER own AS token,
+        string_agg(word || ' ', '') OVER (own ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS ahead
+    FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts)
+    WINDOW own AS (PARTITION BY row ORDER BY i)
+), mentions AS (
+    SELECT row, count(*) AS n, min(place) AS first_word, max(place) AS last_word, list(DISTINCT label) AS named
+    FROM places JOIN (VALUES {", ".join(map(repr, NAMES.items()))}) names(name, label)
+        ON starts_with(ahead, name || ' ')
+    GROUP BY row
+), templates AS (
+    SELECT *, list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS tokens
+    FROM (
+        SELECT *, {_FOLDED_WORDS_SQL} AS words FROM (VALUES {", ".join(map(repr, _NOTICE_ROWS))}) t(family, label, text)
+    )
+), matches AS (
+    SELECT row, block, family, label, text, count(DISTINCT token) / any_value(len(tokens)) AS containment
+    FROM (SELECT *, unnest([place // 64 - 1, place // 64]) AS block FROM places)
+    JOIN (SELECT *, unnest(tokens) AS token FROM templates) USING (token)
+    WHERE block >= 0 GROUP BY ALL HAVING containment >= 0.8
+), notices AS (
+    SELECT row, list(DISTINCT label) AS noticed, max(containment) AS best
+    FROM (
+        FROM matches QUALIFY containment
+            = max(containment) OVER (PARTITION BY row, family ORDER BY block RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)
+    ) GROUP BY row
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last_word,
+    coalesce(array_to_string(list_sort(named), ','), '') AS base_labels,
+    coalesce(array_to_string(list_sort(list_distinct(list_concat(named, noticed))), ','), '') AS labels,
+    coalesce(best, if(n > 0, 0.5, 0)) AS score
+FROM texts LEFT JOIN mentions USING (row) LEFT JOIN notices USING (row)
+"""
