@@ -19,6 +19,7 @@ COLUMNS = {
 }
 
 _ROW_GROUP_BYTES = 128 << 20
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 _LARGE_TABLE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -40,8 +41,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def folded_words(column: str = "text") -> Column:
     """Runs of ASCII letters and digits and of any characters beyond ASCII, with A to Z lower-cased. Null has none."""
-    lowered = F.translate(F.col(column).cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    spaced = F.translate(
+        F.coalesce(F.col(column).cast("string"), F.lit("")),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
