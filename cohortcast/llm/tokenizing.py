@@ -127,6 +127,8 @@ class Encoder:
         marks = 1 + np.flatnonzero(data[1:-1] <= max(_PUNCTUATION))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[marks] = self._opening[data[marks], data[marks + 1]] | self._closing[data[marks - 1], data[marks]]
+        # The last byte of a text opens no word, whatever the next text begins with.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = pc.dictionary_encode(as_binaries(data, cuts))

@@ -43,6 +43,14 @@ def test_encoding_by_pieces_gives_the_ids_of_the_library(libraries, name, texts)
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(libraries[name], text, 2) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_the_end_of_a_text_is_encoded_without_regard_to_the_next(libraries, name):
+    endings = ["end" + "".join(pair) for pair in product(["", *" \t\n\v\f\r."], repeat=2)]
+    texts = [text for pair in product(endings, ["next", ", next", " next", "\n", ""]) for text in pair]
+    ids, bounds = load_encoder(Path(tokenizer_file(name)).read_text()).encode(pa.array(texts), 2)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(libraries[name], text, 2) for text in texts]
+
+
 def test_a_tokenizer_that_treats_pieces_differently_gets_whole_texts():
     library = Tokenizer.from_file(tokenizer_file(BYTES))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
