@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.session import temporary_settings
-from cohortcast.storage import ScratchTable, file_size
+from cohortcast.session import FREE_SHUFFLES_EARLY, temporary_settings
+from cohortcast.storage import ScratchTable
 
 COLUMNS = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
@@ -18,25 +18,15 @@ COLUMNS = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "int"},
 }
 
-_ROW_GROUP_BYTES = 128 << 20
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
-_LARGE_TABLE_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    # Once a table is written, the shuffles that fed it are of no more use. Left alone they wait for garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_LARGE_TABLE_SETTINGS = FREE_SHUFFLES_EARLY | {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``NAME.parquet`` with its declared columns and types. A missing column is an error.
-
-    A corpus in one small file is usually one row group, which only one task can read. It is dealt out to all cores.
-    """
-    path = f"{folder}/{name}.parquet"
-    rows = spark.read.parquet(path).select(*(F.col(column).cast(kind) for column, kind in COLUMNS[name].items()))
-    size = file_size(spark, path) if name in ("documents", "pages") else None
-    return rows.repartition(spark.sparkContext.defaultParallelism) if size and size <= _ROW_GROUP_BYTES else rows
+    """``NAME.parquet`` with its declared columns and types. A missing column is an error."""
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    return rows.select(*(F.col(column).cast(kind) for column, kind in COLUMNS[name].items()))
 
 
 def folded_words(column: str = "text") -> Column:
