@@ -11,32 +11,42 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.llm.batches import Tokens, annotate, bounds_of, ranges, sliced, valid_text
 from cohortcast.llm.corpus import large_scratch
 from cohortcast.operators.joins import lookup
-from cohortcast.session import ship_library
+from cohortcast.session import ship_library, temporary_settings
 from cohortcast.storage import materialize, short_lived_scratch
 
 UNDETERMINED = "und"
-# The model is broadcast, and holds one 4-byte number per language and known word or n-gram.
-MAX_MODEL_CELLS = 50_000_000
 
 _WORD_LEVEL = 0
 
 
 @dataclass(frozen=True)
 class _Table:
-    """Words or n-gram hashes, with a row of log frequencies per language for each."""
+    """Words or n-gram hashes, each with a run of entries: a language that has it, and its log frequency there.
+
+    Any other language gets the ``floor``. So a table grows with what was seen, not with keys times languages.
+    """
 
     keys: pa.Array
+    bounds: np.ndarray
+    languages: np.ndarray
     log_shares: np.ndarray
+    floor: float
 
-    def rows(self, keys: pa.Array | np.ndarray) -> np.ndarray:
-        """The row of each key, or -1."""
-        return pc.index_in(keys, self.keys).fill_null(-1).to_numpy()
+    def mean_scores(self, keys: pa.Array, owners: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Per owner and language the mean log frequency of the owner's known keys, and which owners have any."""
+        rows = pc.index_in(keys, self.keys).fill_null(-1).to_numpy()
+        rows, owners = rows[rows >= 0], owners[rows >= 0]
+        lengths, n_known = self.bounds[rows + 1] - self.bounds[rows], np.bincount(owners, minlength=shape[0])
+        entries = ranges(self.bounds[rows], lengths)
+        cells = np.repeat(owners, lengths) * shape[1] + self.languages[entries]
+        gains = np.bincount(cells, self.log_shares[entries] - self.floor, shape[0] * shape[1]).reshape(shape)
+        return self.floor + gains / np.maximum(n_known, 1)[:, None], n_known > 0
 
 
 @dataclass(frozen=True)
@@ -71,45 +81,45 @@ class LanguageModel:
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """A word's log frequencies if any language knows it, else the mean of those of its longest known n-grams."""
-        rows = self.tables[_WORD_LEVEL].rows(words)
-        scores = np.where(rows[:, None] >= 0, self.tables[_WORD_LEVEL].log_shares[rows], 0)
-        unknown = np.flatnonzero(rows < 0)
-        for length in sorted(self.tables.keys() - {_WORD_LEVEL}, reverse=True):
-            padded = pc.binary_join_element_wise(" ", words.take(unknown).cast(pa.string()), " ", "")
-            hashes, owners = _ngram_hashes(padded, length)
-            rows = self.tables[length].rows(hashes)
-            counts = np.bincount(owners[rows >= 0], minlength=len(unknown))
-            found = counts > 0
-            sums = np.add.reduceat(self.tables[length].log_shares[rows[rows >= 0]], bounds_of(counts)[:-1][found])
-            scores[unknown[found]] = sums / counts[found, None]
+        scores, unknown = np.zeros((len(words), len(self.languages))), np.arange(len(words))
+        for level in [_WORD_LEVEL, *sorted(self.tables.keys() - {_WORD_LEVEL}, reverse=True)]:
+            keys, owners = words.take(unknown).cast(pa.string()), np.arange(len(unknown))
+            if level != _WORD_LEVEL:
+                keys, owners = _ngram_hashes(pc.binary_join_element_wise(" ", keys, " ", ""), level)
+            means, found = self.tables[level].mean_scores(keys, owners, (len(unknown), len(self.languages)))
+            scores[unknown[found]] = means[found]
             unknown = unknown[~found]
         return scores
 
 
-def fit_languages(docs: DataFrame, max_ngram: int = 4, min_share: float = 2e-6) -> LanguageModel:
-    """Count the words of all documents with a ``lang``, and the character n-grams of those words.
+def fit_languages(docs: DataFrame, max_ngram: int = 4, max_texts: int = 10_000) -> LanguageModel:
+    """Count every word, and the character n-grams of those words, in at most ``max_texts`` texts that have a ``lang``.
 
-    A language keeps the words, and the n-grams of each length, that make up at least ``min_share`` of its own. So the
-    model's size is bounded whatever the corpus, and rarer words are left to their n-grams.
+    That is the only bound on the model, which keeps all that it has seen. Each language gets an equal part of it, and
+    at least one text. Its texts are drawn by their hash, and copies of a text count once against the bound.
     """
     ship_library(docs.sparkSession)
-    texts = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text())
+    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text())
     with short_lived_scratch():
-        words = texts.mapInArrow(_word_counts, "lang string, key string, n bigint")
+        words = _drawn(labelled, max_texts).mapInArrow(_word_counts, "lang string, key string, n bigint")
         words = large_scratch(words.groupBy("lang", "key").agg(F.sum("n").alias("n")), "word-counts").rows
-        ngrams = materialize(_ngram_counts(words, max_ngram), "ngram-counts")
-        counts = ngrams.unionByName(words.withColumn("level", F.lit(_WORD_LEVEL)))
+        counts = _ngram_counts(words, max_ngram).unionByName(words.withColumn("level", F.lit(_WORD_LEVEL))).toArrow()
+    languages = sorted(counts["lang"].unique().to_pylist())
+    levels = counts["level"].unique().to_pylist()
+    return LanguageModel(languages, {level: _table(counts, level, languages) for level in levels})
+
 
-        totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")), "totals")
-        shares = lookup(counts, totals, ["lang", "level"]).selectExpr("lang", "level", "key", "n / total AS share")
-        kept = materialize(shares.where(F.col("share") >= min_share), "shares")
-        n_languages, n_keys = kept.agg(F.count_distinct("lang"), F.count_distinct("level", "key")).first()
-        if n_languages * n_keys > MAX_MODEL_CELLS:
-            raise ValueError(f"{n_keys} words and n-grams in {n_languages} languages are too many. Raise min_share.")
-        entries = kept.toArrow()
-    languages = sorted(entries["lang"].unique().to_pylist())
-    levels = entries["level"].unique().to_pylist()
-    return LanguageModel(languages, {level: _table(entries, level, languages) for level in levels})
+def _drawn(labelled: DataFrame, max_texts: int) -> DataFrame:
+    """Each language's texts up to a limit on their hash. Only hashes are ranked, so no text is shuffled."""
+    per_language = max(1, max_texts // max(1, labelled.select("lang").distinct().count()))
+    hashed = labelled.withColumn("draw", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = hashed.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    # Up to this limit Spark cuts each partition down first, so that a large language does not meet in one task.
+    cutting_early = {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}
+    with temporary_settings(labelled.sparkSession, cutting_early):
+        limits = materialize(ranked.groupBy("lang").agg(F.max("draw").alias("last_draw")), "draws")
+    return lookup(hashed, limits, ["lang"]).where("draw <= last_draw").select("lang", "text")
 
 
 def _words(texts: pa.Array) -> Tokens:
@@ -140,11 +150,12 @@ def _ngram_counts(words: DataFrame, max_ngram: int) -> DataFrame:
 def _table(entries: pa.Table, level: int, languages: Sequence[str]) -> _Table:
     """A language that lacks a key gets a fraction of the lowest share that any language has for any."""
     entries = entries.filter(pc.field("level") == level)
-    keys, shares = entries["key"].combine_chunks().dictionary_encode(), entries["share"].to_numpy()
-    table = np.full((len(keys.dictionary), len(languages)), shares.min() / 4)
-    table[keys.indices.to_numpy(), pc.index_in(entries["lang"], pa.array(languages)).to_numpy()] = shares
+    keys, counts = entries["key"].combine_chunks().dictionary_encode(), entries["n"].to_numpy()
+    rows, owners = keys.indices.to_numpy(), pc.index_in(entries["lang"], pa.array(languages)).to_numpy()
+    shares, order = counts / np.bincount(owners, counts)[owners], rows.argsort(kind="stable")
     known = keys.dictionary if level == _WORD_LEVEL else pa.array(_ngram_hashes(keys.dictionary, level)[0])
-    return _Table(known, np.log(table).astype(np.float32))
+    log_shares = np.log(shares[order]).astype(np.float32)
+    return _Table(known, bounds_of(np.bincount(rows)), owners[order], log_shares, np.log(shares.min() / 4))
 
 
 def _ngram_hashes(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
