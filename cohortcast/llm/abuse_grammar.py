@@ -8,7 +8,9 @@ and threat transducers read those marks and add the weights.
 ``what a stupid rule``                  1
 ``she said you are an idiot``           0.75
 ``you are not an idiot``                0.3
-``I will hurt you``                     4
+``you are trash``                       3
+``take out the trash``                  0
+``I will hurt you``, ``... hurt them``  4
 ``that will hurt``, ``did I hurt you``  0
 ======================================  ======
 """
@@ -22,21 +24,23 @@ from typing import NamedTuple
 
 from cohortcast.llm.transducers import Automaton, Transducer
 
-Role = IntEnum("Role", "OTHER INSULT HARM INTENT TARGET NEGATION REPORT QUOTE PAUSE STOP", start=0)
+# A slight is an everyday word that insults only when it is aimed. A victim is a third person, who can be threatened.
+Role = IntEnum("Role", "OTHER INSULT SLIGHT HARM INTENT TARGET VICTIM NEGATION REPORT QUOTE PAUSE STOP", start=0)
 
 # Seed words of each role in English, German, French and Spanish. More insults are learned from labelled documents.
 SEED_WORDS = {
     Role.INSULT: """
-        asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiotic idiots imbecile jerk loser losers
-        moron morons pathetic scum scumbag stupid trash vermin worthless
+        asshole bastard bitch cretin dumbass idiot idiotic idiots imbecile loser losers moron morons scumbag stupid
         abschaum arschloch dummkopf trottel vollidiot  abruti connard crétin imbécile salaud
         estúpido gilipollas idiota imbécil pendejo""",
+    Role.SLIGHT: "clown disgusting dumb fool jerk pathetic scum trash vermin worthless",
     Role.HARM: """
-        beat destroy hurt kill murder punch shoot stab strangle torture
+        hurt kill murder punch shoot stab strangle torture
         töten umbringen verprügeln  frapper tuer  golpear matar""",
     Role.INTENT: "gonna going i'll shall should we'll will  werde werden  allons vais  vamos voy",
     Role.TARGET: """
         ya you you're your yourself yourselves  dich dir du euch  t'es te toi tu vous  eres tú usted vosotros""",
+    Role.VICTIM: "everybody everyone her him them",
     Role.NEGATION: """
         ain't aren't can't didn't doesn't don't isn't never no nobody not wasn't weren't won't wouldn't
         kein keine nicht nie niemals  jamais pas  jamás nunca""",
@@ -98,16 +102,16 @@ def _target(left: int, word: Word):
 
 def _insult(waiting_force: float, word: Word):
     """An insult weighs more if it is aimed, by a target before it or right after it."""
-    if word.role == Role.INSULT:
+    if word.role == Role.INSULT or (word.role == Role.SLIGHT and word.aimed):
         return (0.0, word, AIMED_INSULT * word.force) if word.aimed else (word.force, word, BARE_INSULT * word.force)
     return 0.0, word, (AIMED_INSULT - BARE_INSULT) * waiting_force * (word.role == Role.TARGET)
 
 
 def _threat(state: tuple[Role | None, int, float], word: Word):
-    """An intent and then a verb of harm, with a target on either side. The weakest word sets the force."""
+    """An intent and then a verb of harm, with a target beside it or a victim after it. The weakest word counts."""
     idle = (None, 0, 0.0)
     awaited, left, force = state
-    if word.role == awaited:
+    if word.role == awaited or (word.role, awaited) == (Role.VICTIM, Role.TARGET):
         if awaited == Role.TARGET or word.aimed:
             return idle, word, THREAT * min(force, word.force)
         return (Role.TARGET, HARM_SCOPE, min(force, word.force)), word, 0.0

@@ -33,6 +33,8 @@ DEFAULT_COEFFICIENTS = (-5.0, 1.5, 2.0, 1.5)
 
 _MARKS = '.!?;,"“”„«»'
 _N_COPY_KEYS = 4
+# A clause without any of these roles has no weight.
+_TRIGGERS = (Role.INSULT, Role.SLIGHT, Role.HARM)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class ToxicityModel:
         tokens = _tokens(texts)
         roles = self._roles(tokens.distinct)[tokens.codes]
         edges = np.union1d(np.flatnonzero(roles == Role.STOP) + 1, tokens.bounds)
-        triggers = np.flatnonzero((roles == Role.INSULT) | (roles == Role.HARM))
+        triggers = np.flatnonzero(np.isin(roles, _TRIGGERS))
         clauses = np.unique(np.searchsorted(edges, triggers, side="right"))
         owners = np.searchsorted(tokens.bounds, edges[clauses - 1], side="right") - 1
 
@@ -86,30 +88,29 @@ class ToxicityModel:
             return pc.is_in(values, pa.array(known, values.type)).to_numpy(zero_copy_only=False)
 
         roles = np.full(len(words), Role.OTHER, np.uint8)
+        for role in _TRIGGERS:
+            roles[pc.match_substring_regex(words, disguised_spellings(role)).to_numpy(zero_copy_only=False)] = role
         roles[among(words, self.insults)] = Role.INSULT
         for length in set(map(len, self.insult_stems)):
             roles[among(pc.utf8_slice_codeunits(words, 0, length), self.insult_stems)] = Role.INSULT
-        for role in (Role.INSULT, Role.HARM):
-            roles[pc.match_substring_regex(words, disguised_spellings(role)).to_numpy(zero_copy_only=False)] = role
         seeds = {word: role for role, listed in SEED_WORDS.items() for word in listed.split()}
         places = pc.index_in(words, pa.array(list(seeds), words.type)).fill_null(-1).to_numpy()
-        return np.where(places >= 0, np.array(list(seeds.values()), np.uint8)[places], roles)
+        seeded = np.where(places >= 0, np.array(list(seeds.values()), np.uint8)[places], roles)
+        return np.where((seeded == Role.SLIGHT) & (roles == Role.INSULT), roles, seeded)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, max_insults: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` or not, at most ``max_labels`` of them.
 
-    The ``max_insults`` words and stems with the most evidence are considered. Copies and near copies share the weight
-    of one document, so that the ordinary words of a much-copied toxic text do not pass for insults. Unless both labels
-    occur, the model is the default one.
+    Every word and stem with enough evidence becomes an insult. Copies and near copies share the weight of one document,
+    so that the ordinary words of a much-copied toxic text do not pass for insults. Unless both labels occur, the model
+    is the default one.
     """
     drawn = drawn_labels(labels, "toxic", max_labels)
     labelled = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
     with short_lived_scratch():
         examples = _weighted(large_scratch(labelled, "labelled").rows)
-        model = _learn_insults(examples, max_insults)
+        model = _learn_insults(examples)
         if model is None:
             return ToxicityModel()
         measured = annotate(examples, "features array<double>", lambda texts: [list(model.measure(texts)[0])])
@@ -127,14 +128,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> Tokens:
-    """Lower-case words and the marks that structure a clause. A line break is a full stop."""
+    """Lower-case words and the marks that structure a clause. A line break stops one, unless lower case follows."""
 
     def split(chunks: pa.Array) -> pa.Array:
         chunks = pc.utf8_trim(pc.replace_substring(pc.utf8_lower(chunks), "’", "'"), "'")
         spaced = pc.replace_substring_regex(chunks, rf"([{_MARKS}])|[^\pL\pM\pN']", r" \1 ")
         return pc.ascii_split_whitespace(spaced)
 
-    return Tokens.words(pc.replace_substring(texts, "\n", " . ")).refined(split)
+    return Tokens.words(pc.replace_substring_regex(texts, r"\n(\P{Ll})", r" . \1")).refined(split)
 
 
 def _weighted(examples: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"word": tokens.distinct} | {name: own.astype(float) for name, own in counts.items()})
 
 
-def _learn_insults(examples: DataFrame, max_insults: int) -> ToxicityModel | None:
+def _learn_insults(examples: DataFrame) -> ToxicityModel | None:
     """A model with the words and stems that mark toxic documents, or ``None`` unless both kinds have words."""
     rows = examples.select("text", "label", F.col("weight").cast("double"))
     sums = [F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")]
@@ -187,8 +188,8 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> ToxicityModel | Non
     stems = (F.when(F.length("word") >= length, F.left("word", F.lit(length))) for length in STEM_LENGTHS)
     entries = words.withColumn("stem", F.explode(F.array(F.concat("word", F.lit(" ")), *stems))).dropna()
     counts = F.col("toxic"), F.col("clean"), F.log
-    candidates = entries.groupBy("stem").agg(*sums).where(is_insult(*counts)).orderBy(-evidence(*counts), "stem")
-    unexplained = {stem: np.array([toxic, clean]) for stem, toxic, clean in candidates.take(max_insults)}
+    candidates = entries.groupBy("stem").agg(*sums).where(is_insult(*counts))
+    unexplained = {stem: np.array([toxic, clean]) for stem, toxic, clean in sorted(candidates.collect())}
 
     # A stem must earn its place with the words that no longer entry covers.
     accepted = []

@@ -35,6 +35,12 @@ from tests.llm.documents import LONG_TEXT, ODD_ROWS, in_order, prose, table_of,
         ("you are not stuuupid", 0.3),
         ("I will k1ll you", 4),
         ("you need a looser fit in size 1007", 0),
+        ("Take out the trash.", 0),
+        ("You are trash", 3),
+        ("We will beat you at chess.", 0),
+        ("I will kill them all.", 4),
+        ("I will\nkill you.", 4),
+        ("Thank you\nIdiot", 1),
     ],
 )
 def test_a_clause_weighs_by_who_says_it_to_whom(text, weight):
