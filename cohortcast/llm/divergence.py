@@ -9,6 +9,7 @@ the second.
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -63,12 +64,16 @@ class DivergenceRules:
     max_repeated_percent: int = 50
 
 
-def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageReferences:
+def fit_references(docs: DataFrame, words_per_language: int = 24, min_texts: int = 30) -> LanguageReferences:
     """Count every word and character of every document. Those with a null ``lang`` form the language ``und``.
 
     The common words are the most frequent of each language, ties going to the first in code point order.
+
+    A language needs ``min_texts`` different texts, or a tenth of all, to become a reference. Otherwise one mislabelled
+    piece of junk would vouch for everything like it. Texts of rarer languages are compared with the others.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), _text().alias("text"))
+    texts = texts.where(F.col("lang").isin(_supported_languages(texts, min_texts)))
     counts, totals = _word_counts(texts, words_per_language)
     common_words = sorted({row.word for row in _most_frequent(counts, words_per_language).collect()})
     of_common_words = counts.where(F.col("word").isin(common_words)).collect()
@@ -85,6 +90,13 @@ def fit_references(docs: DataFrame, words_per_language: int = 24) -> LanguageRef
     )
 
 
+def _supported_languages(texts: DataFrame, min_texts: int) -> list[str]:
+    sizes = dict(texts.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+    return [lang for lang, n_texts in sizes.items() if n_texts >= min(min_texts, sum(sizes.values()) / 10)]
+
+
 def _word_counts(texts: DataFrame, n_wanted: int) -> tuple[DataFrame, dict[str, int]]:
     """Exact counts per language of all words that can be among any language's most frequent, and each one's total.
 
@@ -96,9 +108,7 @@ def _word_counts(texts: DataFrame, n_wanted: int) -> tuple[DataFrame, dict[str,
     pool = F.expr(f"if(octet_length(word) > {_SHORT_WORD_BYTES}, pmod(hash(word), {_N_POOLS}), -1)")
     words = pieces.withColumn("word", _folded(F.col("word"))).withColumn("pool", pool)
     counts = materialize(group_sizes(words.withColumn("word", F.expr("if(pool < 0, word, '')")), keys, "n"), "pools")
-    totals = dict(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+    totals = dict(counts.groupBy("lang").sum("n").collect())
 
     last_wanted = _most_frequent(counts, n_wanted).where(F.col("rank") == n_wanted).selectExpr("lang", "n AS needed")
     rivals = counts.join(last_wanted, "lang", "left").where("pool >= 0 AND n >= coalesce(needed, 0)")
@@ -293,17 +303,13 @@ def _nearest(words: Column, class_counts: Column, references: LanguageReferences
     """The language whose word histogram is closest to the text's, and both distances to it."""
     if not references.word_shares:
         return F.lit(None).cast("struct<nearest_lang string, word_distance double, class_distance double>")
-    languages = F.array(
-        *(
-            F.struct(
-                F.lit(lang).alias("lang"),
-                F.lit(list(shares)).cast("array<double>").alias("words"),
-                F.lit(1.0 - sum(shares)).alias("other_words"),
-                F.lit(list(references.class_shares[lang])).alias("classes"),
-            )
-            for lang, shares in references.word_shares.items()
-        )
-    )
+    # One constant for all references. A literal per number would take minutes to plan for a hundred languages.
+    listed = [
+        {"lang": lang, "words": shares, "other_words": 1 - sum(shares), "classes": references.class_shares[lang]}
+        for lang, shares in references.word_shares.items()
+    ]
+    fields = "lang string, words array<double>, other_words double, classes array<double>"
+    languages = F.from_json(F.lit(json.dumps(listed)), f"array<struct<{fields}>>")
 
     def compared(bins: Column, language: Column) -> Column:
         expected = F.transform(bins["place"], lambda place: F.get(language["words"], place))

@@ -88,6 +88,14 @@ def test_distances_equal_their_definition_and_single_out_junk(spark, references)
         assert pytest.approx((row.word_distance, row.class_distance), abs=1e-7) in options
 
 
+def test_mislabelled_junk_does_not_become_a_reference(spark):
+    docs = table_of(spark, [(7, JUNK[2])] * 40 + [(100 + seed, prose(seed, 100)) for seed in range(200)])
+    fitted = fit_references(docs, words_per_language=5)
+    judged = apply_rules(docs, fitted)
+    assert list(fitted.word_shares) == ["xx"] and "from_json" not in plan_of(judged)
+    assert {row.doc_id for row in judged.where("NOT kept").collect()} == {7}
+
+
 def test_without_references_only_the_base_rules_apply(odd_docs, no_docs, references):
     judged = apply_rules(odd_docs, fit_references(no_docs))
     assert texts_of(judged.where("kept")) == in_order(row for row in ODD_ROWS if len((row[1] or "").split()) >= 50)
