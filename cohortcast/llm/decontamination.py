@@ -9,11 +9,10 @@ the words there are then compared exactly.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.llm.corpus import folded_words
 from cohortcast.operators.joins import drop_matching, lookup
 from cohortcast.storage import materialize
 
@@ -21,8 +20,6 @@ from cohortcast.storage import materialize
 # many 64-bit words whatever the benchmark's size, and is the only table that is broadcast without Spark's own check.
 SIEVE_WORDS = 1 << 20
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5, shingle_words: int = 5
@@ -41,7 +38,9 @@ def find_contamination(
     not listed. Shingles of equal rarity are ordered by hash. With an empty benchmark everything is clean, and an empty
     corpus gives no rows. Other columns are ignored.
     """
-    return _report(docs, benchmark, window_words, min_percent, shingle_words).drop("text_hash")
+    report = materialize(_report(docs, benchmark, window_words, min_percent, shingle_words), "contamination")
+    listed = lookup(report, _items_per_window_set(report, _item_windows(benchmark, window_words)), ["window_set"])
+    return listed.select("doc_id", "n_words", "n_hit", "spans", _or_empty("item_ids"), "contaminated")
 
 
 def drop_contaminated(
@@ -60,7 +59,7 @@ def _report(
     item_windows = _item_windows(benchmark, window_words)
     window_shingles = materialize(_window_shingles(item_windows, shingle_words), "window-shingles")
     widths = sorted(width for (width,) in window_shingles.select("width").distinct().collect()) or [shingle_words]
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), folded_words().alias("words"))
     prefixes = materialize(_prefixes(window_shingles, _shingles(texts.select("words"), widths)), "prefixes")
 
     # Each possible match takes along the words around it, so that no text is shuffled. The first shingle of a text
@@ -89,24 +88,21 @@ def _report(
     hits = candidates.where(f"if({in_bounds}, {same_words}, false)")
 
     documents = matches.where("is_first").select("row", "doc_id", "text_hash", "n_words")
-    report = documents.join(_hits_per_row(hits, item_windows), "row", "left").select(
+    report = documents.join(_hits_per_row(hits), "row", "left").select(
         "doc_id",
         "text_hash",
         "n_words",
         F.expr("coalesce(aggregate(spans, 0L, (n, span) -> n + span.stop - span.start), 0)").alias("n_hit"),
-        *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")),
+        _or_empty("spans"),
+        "found",
+        F.sha2(F.array_join("found", "\n"), 256).alias("window_set"),
     )
     return report.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
 
 
-def _words() -> Column:
-    lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
-
-
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``(item_id, window)``, where a window is its words joined by spaces."""
-    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
+    items = benchmark.select("item_id", folded_words().alias("words")).where("size(words) > 0")
     starts = items.selectExpr("*", f"explode(sequence(1, greatest(size(words) - {window_words} + 1, 1))) AS start")
     return starts.selectExpr("item_id", f"array_join(slice(words, start, {window_words}), ' ') AS window")
 
@@ -150,16 +146,26 @@ def _prefixes(window_shingles: DataFrame, corpus_shingles: DataFrame) -> DataFra
     return ranked.where("rank = 1 AND count > 0").select("shingle", "window", "length", "offset")
 
 
-def _hits_per_row(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The merged ``spans`` and the ``item_ids`` of each row with a hit. Both sets shrink before they are shuffled."""
-    with_items = lookup(hits.select("row", "start", "length", "window"), item_windows.distinct(), ["window"], "inner")
-    gathered = with_items.groupBy("row").agg(
+def _or_empty(name: str) -> Column:
+    return F.coalesce(name, F.array()).alias(name)
+
+
+def _items_per_window_set(report: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Documents with the same windows share one lookup, so a much-quoted instruction meets its items only once."""
+    windows = report.select("window_set", F.explode("found").alias("window")).distinct()
+    items = lookup(windows, item_windows.distinct(), ["window"], "inner")
+    return items.groupBy("window_set").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
+def _hits_per_row(hits: DataFrame) -> DataFrame:
+    """The merged ``spans`` and the windows ``found`` of each row with a hit. Both shrink before they are shuffled."""
+    gathered = hits.groupBy("row").agg(
         F.collect_set(F.struct("start", "length")).alias("windows"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("window")).alias("found"),
     )
     covered = "flatten(transform(windows, w -> sequence(w.start, w.start + w.length - 1)))"
     spans = f"""transform(array(sort_array(array_distinct({covered}))), hit -> zip_with(
         filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1),
         filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1),
         (first, last) -> named_struct('start', first, 'stop', last + 1)))[0]"""
-    return gathered.selectExpr("row", f"{spans} AS spans", "item_ids")
+    return gathered.selectExpr("row", f"{spans} AS spans", "found")
