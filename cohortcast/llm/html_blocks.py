@@ -16,6 +16,7 @@ class Context(IntFlag):
     CONTENT = auto()
     ARTICLE = auto()
     FURNITURE = auto()
+    FORM = auto()
     HEADER = auto()
     HEADING = auto()
     PARAGRAPH = auto()
@@ -32,7 +33,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 TAGS = {
     Context.CONTENT: "main",
     Context.CONTENT | Context.ARTICLE: "article",
-    Context.FURNITURE: "aside dialog footer form menu nav",
+    Context.FURNITURE: "aside dialog footer menu nav",
+    Context.FORM: "form",
     Context.HEADER: "header",
     Context.HEADING: "h1 h2 h3 h4 h5 h6",
     Context.PARAGRAPH: "blockquote p pre",
@@ -48,7 +50,12 @@ NAMES = {
     Context.HEADER: "head header masthead topbar",
     Context.CONTENT: "article articlebody content entry main post story",
 }
+# Words that may stand beside those in one name without changing what it says.
+NEUTRAL_WORDS = """
+    area articles bar block body bottom box buttons container form global inner item left links list outer page panel
+    posts primary right secondary section site slot text top unit wrap wrapper"""
 
+_KNOWN_WORDS = frozenset(" ".join([*NAMES.values(), NEUTRAL_WORDS]).split())
 _BY_TAG = {tag: context for context, tags in TAGS.items() for tag in tags.split()}
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {tag: group for group in (("a",), ("li",), ("dd", "dt"), ("td", "th")) for tag in group}
@@ -167,14 +174,22 @@ def _own_context(tag: str, written: str) -> Context:
         return Context.UNSEEN
     if tag == "a" and "href" in attributes:
         return Context.LINK
-    if tag not in BLOCK_TAGS or tag == "main" or context == Context.HEADING:
+    if (tag not in BLOCK_TAGS and tag != "ins") or tag == "main" or context == Context.HEADING:
         return context
-    return context | _named_context(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    named = _named_context(" ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    if tag == "ins":
+        # Adverts are inserted into the middle of a block this way, and have no block of their own to be judged.
+        return Context.UNSEEN if named == Context.FURNITURE else context
+    return context | named
 
 
 @lru_cache(maxsize=10_000)
 def _named_context(names: str) -> Context:
-    """Names such as "has-sidebar" or "tag-social" describe something other than the element, and are passed over."""
-    own = re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", names)
-    words = {*re.findall("[a-z]+", own.lower()), *map(str.lower, re.findall("[A-Z]?[a-z]+", own))}
+    """A name counts only if all its words are known. "comments-open" is a state, and "binary-search" a topic."""
+    words = set()
+    for name in names.split():
+        own = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+        if _KNOWN_WORDS.issuperset(own):
+            # A name like "content-sidebar-wrap" lists what the element is wrapped around.
+            words.update(own[:1] if own[:1] == ["content"] else own)
     return next((context for context, listed in NAMES.items() if words.intersection(listed.split())), Context(0))

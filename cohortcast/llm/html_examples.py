@@ -1,14 +1,18 @@
 """The small labelled table of pages that the default block classifier is trained on.
 
-The pages are made up, and filled with numbered nonsense words. They come in three styles of markup: semantic elements,
-``div`` elements with telling names, and bare ``div`` elements, in which only lengths and links tell the parts apart.
+The pages are made up, and filled with numbered nonsense words. They come in four styles of markup: semantic elements,
+``div`` elements with telling names, bare ``div`` elements around headings and paragraphs, and nothing but ``div``
+elements. In the last two, lengths and links must tell the parts apart.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import count
 from random import Random
 
+from cohortcast.llm.html_blocks import BLOCK_TAGS
+
 # The element that each part of a page has in the semantic style, and its name in the named style.
 PARTS = {
     "header": ("header", "site-header"),
@@ -21,18 +25,23 @@ PARTS = {
     "advert": (None, "ad"),
     "comments": (None, "comments"),
 }
-STYLES = ("semantic", "named", "bare")
+STYLES = ("semantic", "named", "bare", "flat")
 
 
-def labelled_pages(n_pages: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(n_pages: int = 1_600, seed: int = 0) -> list[tuple[str, str]]:
     """``(html, text)``: a page, and its main text."""
     random = Random(seed)
     return [_Page(random, STYLES[number % len(STYLES)]).write() for number in range(n_pages)]
 
 
+def flattened(html: str) -> str:
+    """The page with every block element as a ``div`` without a name."""
+    return re.sub(rf"<(/?)(?:{'|'.join(BLOCK_TAGS)})\b[^>]*>", r"<\1div>", html)
+
+
 class _Page:
     def __init__(self, random: Random, style: str):
-        self._random, self._style = random, style
+        self._random, self._style, self._is_flat = random, "bare" if style == "flat" else style, style == "flat"
         self._numbers = count()
         self._main: list[str] = []
 
@@ -41,11 +50,13 @@ class _Page:
             f"<div>{self._link(2)} {self._words(2, 4)}</div>{self._other(3, 80)}"
             for _ in range(self._random.randint(1, 4))
         )
+        article = self._part("article", self._article())
+        heading = self._some(0.7, "3 Comments") or self._words(1, 3)
         middle = [
             self._part("advert", self._other(2, 40), 0.5),
             self._some(0.3, f"<div>{self._words(1, 14)}</div>"),
-            self._part("article", self._article()),
-            self._part("comments", f"<h3>{self._words(1, 3)}</h3>{comments}", 0.4),
+            article,
+            self._part("comments", f"<h3>{heading}</h3>{comments}", 0.4),
             self._part("form", f"{self._other(3, 15)}<input name=mail>", 0.3),
             self._some(0.3 * (self._style != "bare"), f"<div><p>{self._words(3, 60)}</p></div>"),
             self._some(0.3, f"<p>{self._words(0, 2)} {self._link(6)}</p>"),
@@ -60,7 +71,10 @@ class _Page:
             self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(8)}{self._other(5, 60)}", 0.6),
             self._part("footer", self._some(0.5, self._links(2)) + self._other(3, 40), 0.9),
         ]
-        return f"<html><body>{''.join(parts)}</body></html>", " ".join(self._main)
+        # Some pages are nothing but their article, so that standing first or last does not condemn a block.
+        body = self._some(0.1 if self._is_flat else 0.3, article) or "".join(parts)
+        html = f"<html><body>{body}</body></html>"
+        return flattened(html) if self._is_flat else html, " ".join(self._main)
 
     def _other(self, fewest: int, most: int) -> str:
         """Text beside the article. Where the markup says what a part is, it may look just like the article's."""
@@ -73,8 +87,12 @@ class _Page:
     def _article(self) -> str:
         is_linked = self._style != "bare" and self._random.random() < 0.2
         html = self._kept("h1", self._link(10) if is_linked else self._words(1, 14))
-        if self._random.random() < 0.3:
+        if self._random.random() < 0.2:
+            html, self._main = "", []
+        elif self._random.random() < 0.3:
             html = self._part("header", f"{html}<div>{self._words(1, 2)} {self._link(2)}</div>")
+        if not self._is_flat and self._random.random() < 0.2:
+            return html + "".join(self._kept("p", self._words(1, 6)) for _ in range(self._random.randint(1, 3)))
         for _ in range(self._random.randint(1, 10)):
             html += self._section()
         return html + self._some(0.3, self._links(6))

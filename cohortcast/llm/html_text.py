@@ -1,12 +1,13 @@
 """Extract the main text of web pages by classifying their flat text blocks with a decision tree.
 
 A block is judged by its own and its two neighbours' word counts and link densities (Kohlschütter, Fankhauser and Nejdl,
-2010). Those cannot tell a wordy advert or a reader's comment from a paragraph, so the tree also sees what the markup
-declares about the block, and learns how far to trust it.
+2010). Half of the training pages have no telling markup at all, so those features must be able to decide alone. They
+cannot always tell a wordy advert or a reader's comment from a paragraph, so the tree also sees what a page declares.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import cache
 from itertools import compress
@@ -27,9 +28,15 @@ FEATURES = (
     *(f"in {context.name.lower()}" for context in _CONTEXTS),
     # 1 inside what the page declares as its content, -1 beside it or in furniture, and 0 if nothing is declared.
     "placement",
+    "page has paragraphs",
+    "below the heading of the comments",
 )
 # Scripts without spaces are credited with a word for this many characters.
 _MAX_WORD_LENGTH = 12
+# What stands above readers' comments in English, German, French and Spanish, maybe with their number.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments|responses|replies|leave a \w+|kommentare|commentaires|comentarios)[\d\W]*", re.I
+)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -48,7 +55,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     return annotate(pages, "text string, n_chars bigint", extract, source="html")
 
 
-def fit_tree(examples: DataFrame, max_pages: int = 2_000, max_depth: int = 8, min_leaf: int = 10) -> Tree:
+def fit_tree(examples: DataFrame, max_pages: int = 2_000, max_depth: int = 10, min_leaf: int = 10) -> Tree:
     """Train on a labelled table of ``html`` and its main ``text``, of which at most ``max_pages`` are drawn by hash.
 
     A block is main if its words occur, in a row, in the page's text. Without any block, the tree keeps everything.
@@ -60,7 +67,7 @@ def fit_tree(examples: DataFrame, max_pages: int = 2_000, max_depth: int = 8, mi
 @cache
 def default_tree() -> Tree:
     """The tree that the built-in table of made-up pages gives."""
-    return _fit(labelled_pages(), max_depth=8, min_leaf=10)
+    return _fit(labelled_pages(), max_depth=10, min_leaf=10)
 
 
 def main_texts(pages: Sequence[str], tree: Tree) -> list[str]:
@@ -83,14 +90,39 @@ def _features(pages: Iterable[Sequence[Block]]) -> np.ndarray:
     for blocks in pages:
         sizes = ((max(text.count(" ") + 1, len(text) // _MAX_WORD_LENGTH), density) for text, density, _ in blocks)
         shallow = [(0, 0.0), *sizes, (0, 0.0)]
-        declared = _declared_content(blocks)
-        for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:]):
+        blocks = _with_forms_judged(blocks)
+        declared, first_comment = _declared_content(blocks), _start_of_comments(blocks)
+        has_paragraphs = any(Context.PARAGRAPH in block.context for block in blocks)
+        for place, block in enumerate(blocks):
+            previous, own, following = shallow[place : place + 3]
             is_aside = Context.FURNITURE in block.context or declared not in block.context
-            contexts = (context in block.context for context in _CONTEXTS)
-            rows.append((*own, *previous, *following, *contexts, -1 if is_aside else bool(declared)))
+            markup = *(context in block.context for context in _CONTEXTS), -1 if is_aside else bool(declared)
+            rows.append((*own, *previous, *following, *markup, has_paragraphs, place >= first_comment))
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
+def _with_forms_judged(blocks: Sequence[Block]) -> Sequence[Block]:
+    """A form is furniture, unless most of the text is in it: some sites wrap whole pages in one."""
+    in_forms = sum(len(block.text) for block in blocks if Context.FORM in block.context)
+    if not in_forms:
+        return blocks
+    has_other_content = any(block.context & (Context.CONTENT | Context.FORM) == Context.CONTENT for block in blocks)
+    if 2 * in_forms > sum(len(block.text) for block in blocks) and not has_other_content:
+        return blocks
+    return [
+        block._replace(context=block.context | Context.FURNITURE) if Context.FORM in block.context else block
+        for block in blocks
+    ]
+
+
+def _start_of_comments(blocks: Sequence[Block]) -> int:
+    """The last heading of comments, if a good part of the text precedes it. One near the top is only their count."""
+    unlinked = ((place, block.text) for place, block in enumerate(blocks) if not block.link_density)
+    headings = [place for place, text in unlinked if _COMMENTS_HEADING.fullmatch(text)]
+    lengths = [len(block.text) * (1 - block.link_density) for block in blocks] if headings else []
+    return headings[-1] if headings and 4 * sum(lengths[: headings[-1]]) > sum(lengths) else len(blocks)
+
+
 def _declared_content(blocks: Sequence[Block]) -> Context:
     """What the page marks its content with, if anything. Articles that hold only a little of it are teasers."""
     content = [block for block in blocks if block.context & (Context.CONTENT | Context.FURNITURE) == Context.CONTENT]

@@ -9,8 +9,8 @@ import pytest
 from cohortcast.llm import queries
 from cohortcast.llm.corpus import read_table
 from cohortcast.llm.decision_tree import Split, classify, grow
-from cohortcast.llm.html_examples import STYLES, labelled_pages
-from cohortcast.llm.html_text import default_tree, extract_main_text, fit_tree, main_texts
+from cohortcast.llm.html_examples import STYLES, flattened, labelled_pages
+from cohortcast.llm.html_text import FEATURES, default_tree, extract_main_text, fit_tree, main_texts
 from cohortcast.storage import small_table
 from tests.llm.documents import LONG_TEXT, prose
 
@@ -48,8 +48,19 @@ MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
         ("<main><p>End.</main><aside><article><h3><a href=/>More</a></h3></article><p>See <a href=/>this</a>", "End."),
         (MENU, ""),
         (f"<main><p>1 < 2 &#{'0' * 9_000}65;<svg/>" + "<a " * 100_000, "1 < 2 A"),
+        (f'{MENU}<article class="post comments-open"><h1>Title</h1><p>{STORY}</article>', f"Title {STORY}"),
+        (f'{MENU}<div class="entry-content share-enabled"><p>{STORY}</div>', STORY),
+        (f"<form>{MENU}<div><h1>Title</h1><p>{STORY}</div><footer>All ours</footer></form>", f"Title {STORY}"),
+        (f"<h1>Site</h1><div class=content-sidebar-wrap><article><p>{STORY}</article><aside>{CHATTER}", STORY),
+        (
+            f"<article><section id=related-work><p>{STORY}</section><section id=binary-search><p>{CHATTER}</section>",
+            f"{STORY} {CHATTER}",
+        ),
+        (f'<article><p>{STORY}<ins class="ad">{CHATTER}</ins> <ins>End.</ins></article>', f"{STORY} End."),
+        (f"{MENU}<div><p>{STORY}</p></div><div>2 comments</div><div>{CHATTER}</div><div>Me too.</div>", STORY),
+        (f"<article><p>{STORY}</article><div>{CHATTER}</div><div>Me too.</div>", STORY),
     ],
-    ids=range(15),
+    ids=range(23),
 )
 def test_only_the_article_is_kept(page, text):
     assert main_texts([page], default_tree()) == [text]
@@ -63,7 +74,7 @@ def test_unseen_pages_of_each_style(style):
         {(page, word) for page, text in enumerate(texts) for word in text.split()}
         for texts in (found, [text for _, text in pages])
     )
-    assert len(ours & theirs) / len(ours | theirs) > (0.9 if style == "bare" else 0.99)
+    assert len(ours & theirs) / len(ours | theirs) > {"bare": 0.9, "flat": 0.8}.get(style, 0.99)
 
 
 def test_the_query_gives_the_article_of_every_page(spark, sample_dir):
@@ -75,6 +86,13 @@ def test_the_query_gives_the_article_of_every_page(spark, sample_dir):
         assert (row.text, row.n_chars) == (" ".join(html.unescape(article).split()), len(row.text))
 
 
+def test_counts_and_link_densities_find_the_article_without_any_markup(spark, sample_dir):
+    pages = [row.html for row in read_table(spark, sample_dir, "pages").collect()]
+    found, articles = main_texts(list(map(flattened, pages)), default_tree()), main_texts(pages, default_tree())
+    assert np.mean([ours == theirs for ours, theirs in zip(found, articles)]) > 0.9
+    assert FEATURES[default_tree().feature] == "own link density"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "<p>😀<p>😀": "😀 😀", f"<nav>{MENU}</nav><p>{LONG_TEXT}": LONG_TEXT}
     table = small_table(
