@@ -28,6 +28,7 @@ from cohortcast.llm.pii_patterns import Span, pattern_spans
 CUES = {
     **{name: words.lower().replace(".", "") for name, words in CHOICES.items()},
     "naming": "name named surname",
+    "referral": "contact",
     "greeting": "dear hello hi",
     "signing": "signed regards sincerely",
     "birth": "born birth birthday dob geboren née nacido nacida",
@@ -37,9 +38,10 @@ CUES = {
     "bearer": "bearer",
 }
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_CLINGING = "\"'`“”‘’«»()[]{}<>.,;:!?*#$%&"
-_CLOSING_MARKS = list(".,:;)\"'")
+# An equals sign ends a word, so that a key and its value are two.
+_WORD = re.compile(r"[^\x20\x09-\x0D=]+=?|=")
+_CLINGING = "\"'`“”‘’«»()[]{}<>.,;:!?*#$%&="
+_CLOSING_MARKS = list(".,:;=)\"'")
 _SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean>>"
 
 
@@ -162,7 +164,7 @@ def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
 
 def _lines(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
     """The words of every line, and the bounds of each text among the words."""
-    lines = pc.split_pattern(texts, "\n")
+    lines = pc.split_pattern(pc.replace_substring(texts, "=", "= "), "\n")
     words = Tokens.words(lines.flatten())
     return words, words.bounds[bounds_of(pc.list_value_length(lines).to_numpy())]
 

@@ -18,11 +18,13 @@ FORMS = {
     "birth_date": ["99/99/9999", "9999-99-99", "99.99.9999", "9 {month} 9999", "99 {month} 9999", "{month} 99, 9999"],
     "local_phone": ["(999) 999-9999", "999-999-9999", "999.999.9999", "999 9999 9999", "99 99 99 99 99", "9999999999"],
     "id_number": ["999-99-9999", "X99999999", "XX9999999", "999999999", "XX99999999999999999999"],
-    "secret": ["h" * 32, "h" * 40, "h" * 64, "b" * 20, "b" * 40, "w_" + "b" * 30, "bbbbbbbb9", "w99"],
+    "secret": [
+        "h" * 32, "h" * 40, "h" * 64, "b" * 20, "b" * 40, "w_" + "b" * 30, "w_w_" + "b" * 24, "bbbbbbbb9", "w99"
+    ],
 }
 CHOICES = {
     "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard Court",
-    "month": "January February March April June July August September October November December",
+    "month": "January February March April May June July August September October November December",
     "title": "Mr. Mrs. Ms. Dr. Prof. Mr Dr Herr Frau Mme Señor Señora",
     "key": "token password passwd secret api_key apikey access_token",
     "link": "is Is on On at At to To by By me no No number",
@@ -34,6 +36,7 @@ born on <birth_date>|was born <birth_date> in|Date of birth: <birth_date>|DOB <b
 call <local_phone>|call me on <local_phone>.|Phone: <local_phone>|tel. <local_phone>|mobile <local_phone>,
 SSN <id_number>|passport number <id_number>|account no. <id_number>.|IBAN: <id_number>|my SSN is <id_number>
 {key} = "<secret>"|{key} = '<secret>'|{key}: <secret>|the {key} is <secret>|Bearer <secret>|"{key}": "<secret>",
+{key}=<secret>|export {key}=<secret>|contact <name>|please contact <name>.|born on <birth_date>.|born <birth_date>,
 """
 HARMLESS_PHRASES = """
 [W W]|[W W W W W]|the [W W],|in [W]|by [W W]|[W]. [W]. [W].|[W]: [W w]|is [W]|the name of|name [w]|dear [w]|{title}
@@ -45,6 +48,13 @@ on [9999-99-99]|on [9] {month} [9999]|since {month} [9999]|updated [99/99/9999]|
 order [999999999]|ISBN [999-9-99-999999-9]|[9999999999999999]|[999.99.9.999]|[w.99]@[w9.w.w]|https://[w.w]/[w]/[9999]
 commit [hhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhhh]|[w] = [99]|[w] = "[w]"
 a {key} of|the {key} is [w]|call [w]|account [w]
+[W] **[XXX] [999]**|[W] [XXX] [9999].|**[XXX] [9999]** - [W W W]|[W] in version [9.9]: [W]|([w] [9.99])|[99] [W W]
+>>> [w].[w]([9], [99])|"[w].[w]()"|"__[w]__()",|[w]_[w]_[w]_[w]([w],|"[WW]"|[WWW]:|[w]=[W],|[w]=[9])|[w] ::= "[w]"
+call "[w].[w]_[w]()"|call to "[w]()".|name "[w]"|name is [w]|name. [W w]|name "[W]"|*name* [W].|name = [w]|address of
+[w] = [w].[w]([w]_[w].[w])|[w] = [W]()|[w] == [9]|'[W W]'|[9], [99], [999],|[9.99999999]|+------+------+|contact [w]
+"[w]",|*[w]*|"[W]",|([w])|'[w]'|# [W w]|... [w]|[9]. [W w]|[X] [X]|[XXXXX] [w]|may [w]|[W] may|-[9]|[w]-[w]|"%"|->
+[w]: [99];|[W]: [9]|[w]: [9w99]|[W]: [99.99X],|[w]: [999999]|[w]: [w9]|[w]: [w].[w]([9.99])|[X]: [X9],|[w] = [w9_w]
+see [W W W-W]|the [W W-W]|[W W W-W]|[9999999999]|[9w999]|[w]([w]).__[w]__('[w]').[w]([w],
 """
 
 _ALPHABETS = {
@@ -55,7 +65,7 @@ _ALPHABETS = {
 }
 
 
-def labelled_lines(n_lines: int = 2500, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def labelled_lines(n_lines: int = 3000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Lines of filler words around a phrase or two, with the spans of the personal data in them."""
     random = Random(seed)
     personal, harmless = (re.split(r"[|\n]", phrases.strip()) for phrases in (PERSONAL_PHRASES, HARMLESS_PHRASES))

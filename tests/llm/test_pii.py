@@ -3,10 +3,12 @@
 import hashlib
 import re
 from itertools import product
+from pydoc_data.topics import topics
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cohortcast.llm import queries
 from cohortcast.llm.crf import WINDOW, ChainCrf, Sequences
@@ -82,6 +84,27 @@ def test_the_default_tagger_finds_the_spans_of_unseen_lines():
     assert n_right > 0.95 * sum(map(len, found)) and n_right > 0.95 * sum(len(spans) for _, spans in lines)
 
 
+@pytest.mark.parametrize(
+    ("line", "tagged"),
+    [
+        # The key, the name and the date are made up for the test.
+        ("API_KEY=made_up_7fQ2zLw0Xb5nRt8KcV3mYh6D", [("secret", "made_up_7fQ2zLw0Xb5nRt8KcV3mYh6D")]),
+        ("For details contact Maria Gonzalez today", [("name", "Maria Gonzalez")]),
+        ("The applicant was born on 4 May 1971", [("birth_date", "4 May 1971")]),
+        ("See **PEP 572** for the rules, and call f(x, sep=None, end=12).", []),
+    ],
+)
+def test_the_default_tagger_reads_lines_that_no_template_made(line, tagged):
+    [spans] = default_tagger().spans(pa.array([line]))
+    assert [(kind, line[start:end]) for kind, start, end in spans] == tagged
+
+
+def test_the_default_tagger_leaves_a_programming_manual_almost_alone():
+    manual = list(topics.values())
+    n_spans = sum(map(len, default_tagger().spans(pa.array(manual))))
+    assert n_spans < sum(len(text.split()) for text in manual) / 2_000
+
+
 def test_redaction_replaces_personal_data_and_nothing_else(spark, no_docs):
     sentences = {
         "😀 Please ask Dr. Quella Varn about it.": "😀 Please ask Dr. [NAME] about it.",
