@@ -27,7 +27,16 @@ from cohortcast.learners import array_model, net_layers
 from cohortcast.learners.arrays import columns_of
 from cohortcast.learners.base import KEEP_ALL, Examples, Learner, Model, claim_checkpoints
 from cohortcast.learners.net_scoring import TableScorer, broadcast_scores
-from cohortcast.learners.net_shards import LINES_SCHEMA, Outcome, Shards, Visit, Waves, as_rows, summed_scores
+from cohortcast.learners.net_shards import (
+    LINES_SCHEMA,
+    SMALL_BATCHES,
+    Outcome,
+    Shards,
+    Visit,
+    Waves,
+    as_rows,
+    summed_scores,
+)
 from cohortcast.learners.net_tables import Layout, to_numbers
 from cohortcast.learners.net_turns import Turn
 from cohortcast.learners.stopping import Progress, score_sums
@@ -178,7 +187,7 @@ class NeuralNet(Learner):
         plans = [(fold, bag) for fold in held_out for bag in range(self.n_bags)]
         progress = [Progress(examples.name, fold, self.patience, bag) for fold, bag in plans]
         training, fits = _Training(self, layout, waves, plans), []
-        with temporary_settings(spark, FREE_SHUFFLES_EARLY):
+        with temporary_settings(spark, FREE_SHUFFLES_EARLY | SMALL_BATCHES):
             for first in range(0, len(plans), self.fits_per_turn):
                 own = dict(enumerate(progress[first : first + self.fits_per_turn], first))
                 turn = Turn(spark, own, folder and f"{folder}/fits-from-{first}")
@@ -242,7 +251,7 @@ class _Training:
                     state[0] = net_layers.he_normal(layout.width, state[0].shape, random)
                 else:
                     net_layers.initialise_later_layers(layout.view(state[0]), random)
-                yield from as_rows(fits[slot], lines, state)
+                yield as_rows(fits[slot], lines, state)
 
         n_tasks = min(len(fits) * n_draws, max(2, len(fits) * layout.fit_bytes >> 23))
         return spark.range(len(fits) * n_draws, numPartitions=n_tasks).mapInArrow(draw, LINES_SCHEMA)

@@ -27,7 +27,10 @@ from cohortcast.storage import ScratchTable
 # These limits decide how a wave is divided and how much a task holds. They have no effect on any weight.
 MAX_RESIDENT_BYTES = 256 << 20
 MAX_SHARDS_PER_TASK = 64
-MAX_BATCH_BYTES = 16 << 20
+MAX_BATCH_BYTES = 2 << 20
+
+# A line of a full-size net takes 14 kB, so Spark's usual batches of thousands of rows would be needlessly large.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
 
 # A row is a line, a sum of the changes that ``n_shards`` shards made to a line, or a sum of ``scores`` without a line.
 LINES_SCHEMA = "fit int, line int, state binary, n_shards int, scores array<bigint>"
@@ -150,15 +153,11 @@ def summed_scores(outcomes: DataFrame) -> dict[int, np.ndarray]:
     return {fit: totals[fit].astype(float) * _SCORE_UNIT for fit in sorted(totals)}
 
 
-def as_rows(
-    fit: int, lines: np.ndarray, state: np.ndarray, n_shards: np.ndarray | None = None
-) -> Iterator[pa.RecordBatch]:
+def as_rows(fit: int, lines: np.ndarray, state: np.ndarray, n_shards: np.ndarray | None = None) -> pa.RecordBatch:
     """Rows of ``LINES_SCHEMA`` for a state that is shaped like that of a :class:`Visit`."""
-    step = max(1, MAX_BATCH_BYTES // (4 * state.shape[0] * state.shape[2]))
-    for own in (slice(start, start + step) for start in range(0, len(lines), step)):
-        n_rows, states = len(lines[own]), to_states(state[:, own].swapaxes(0, 1))
-        counts = pa.nulls(n_rows) if n_shards is None else n_shards[own]
-        yield pa.record_batch([np.full(n_rows, fit), lines[own], states, counts, pa.nulls(n_rows)], schema=_LINES)
+    missing, states = pa.nulls(len(lines)), to_states(state.swapaxes(0, 1))
+    columns = np.full(len(lines), fit), lines, states, missing if n_shards is None else n_shards, missing
+    return pa.record_batch(list(columns), schema=_LINES)
 
 
 def _pack(group: pa.Table) -> pa.Table:
@@ -171,22 +170,40 @@ def _pack(group: pa.Table) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1], "rows": [packed], "lines": pa.array([lines], pa.list_(pa.int32()))})
 
 
+class _ResidentLines:
+    """The lines that a task gets once, with the sums of the changes that its shards make to them."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch], layout: Layout):
+        batches = list(batches)
+        self.numbers = np.concatenate([batch["line"] for batch in batches])
+        self.start = np.concatenate([_state_of(batch, layout) for batch in batches], axis=1)
+        self.sums = np.zeros(self.start.shape)
+        self.n_shards = np.zeros(len(self.numbers), np.int32)
+
+    def add(self, lines: np.ndarray, change: np.ndarray) -> None:
+        places = self.numbers.searchsorted(lines)
+        self.sums[:, places] += change
+        self.n_shards[places] += 1
+
+    def summed_changes(self, fit: int) -> Iterator[pa.RecordBatch]:
+        """A sum that one float cannot hold is sent as two."""
+        for own in _in_batches(self.n_shards > 0, self.start):
+            high, low = net_tables.float_halves(self.sums[:, own])
+            yield as_rows(fit, self.numbers[own], high, self.n_shards[own])
+            if low.any():
+                yield as_rows(fit, self.numbers[own], low, np.zeros_like(own))
+
+
 def _visit_in_turn(
     fit: int, batches: Iterable[pa.RecordBatch], layout: Layout, work: Callable[[Visit], Outcome]
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of a fit. The resident lines arrive first, and then each shard followed by its other lines."""
-    groups = groups_of(batches, "shard")
-    pieces = [(piece["line"].to_numpy(), _state_of(piece, layout)) for piece in next(groups)[1]]
-    resident = np.concatenate([lines for lines, _ in pieces])
-    start = np.concatenate([state for _, state in pieces], axis=1)
-    pieces.clear()
-    sums, n_shards, scores = np.zeros(start.shape), np.zeros(len(resident), np.int32), []
-
+    groups, scores = groups_of(batches, "shard"), []
+    resident = _ResidentLines(next(groups)[1], layout)
     for shard, arriving in groups:
         first = next(arriving)
-        lines = np.append(resident[: layout.n_later_lines], first["lines"][0].values)
-        stays, places = np.isin(lines, resident), resident.searchsorted(lines)
-        state = start.take(places, axis=1, mode="clip")
+        lines = np.append(resident.numbers[: layout.n_later_lines], first["lines"][0].values)
+        state = resident.start.take(resident.numbers.searchsorted(lines), axis=1, mode="clip")
         for piece in filter(len, chain([first[1:]], arriving)):
             state[:, lines.searchsorted(piece["line"])] = _state_of(piece, layout)
 
@@ -195,19 +212,23 @@ def _visit_in_turn(
             scores.append(np.rint(outcome.scores.ravel() / _SCORE_UNIT).astype(np.int64))
         if outcome.change is not None:
             change = net_tables.round_to_grid(outcome.change)
-            moved = change.any(axis=(0, 2))
-            sums[:, places[stays]] += change[:, stays]
-            n_shards[places[stays & moved]] += 1
-            leaves = moved & ~stays
-            yield from as_rows(fit, lines[leaves], change[:, leaves], np.ones(leaves.sum(), np.int32))
-
-    high, low = net_tables.float_halves(sums)
-    for half, sent, counts in ((high, n_shards > 0, n_shards), (low, low.any(axis=(0, 2)), 0 * n_shards)):
-        yield from as_rows(fit, resident[sent], half[:, sent], counts[sent])
+            moved, stays = change.any(axis=(0, 2)), np.isin(lines, resident.numbers)
+            for own in _in_batches(moved & stays, change):
+                resident.add(lines[own], change[:, own])
+            for own in _in_batches(moved & ~stays, change):
+                yield as_rows(fit, lines[own], change[:, own], np.ones_like(own))
+
+    yield from resident.summed_changes(fit)
     if scores:
         yield pa.RecordBatch.from_pylist([{"fit": fit, "scores": sum(scores)}], _LINES)
 
 
+def _in_batches(is_wanted: np.ndarray, state: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of some lines of a state, in groups of bounded size."""
+    places, step = np.flatnonzero(is_wanted), max(1, MAX_BATCH_BYTES // state[:, 0].nbytes)
+    return (places[first : first + step] for first in range(0, len(places), step))
+
+
 def _state_of(lines: pa.RecordBatch, layout: Layout) -> np.ndarray:
     return to_numbers(lines["state"]).reshape(len(lines), -1, layout.n_units).swapaxes(0, 1)
 

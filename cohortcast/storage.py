@@ -188,13 +188,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def file_size(spark: SparkSession, location: str) -> int | None:
-    """The bytes of a file, or ``None`` for a folder."""
-    file_system, path = _resolve(spark, location)
-    status = file_system.getFileStatus(path)
-    return None if status.isDirectory() else status.getLen()
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = _resolve(spark, pattern)
