@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm.batches import Tokens, annotate, bounds_of, ranges, sliced, valid_text
 from cohortcast.llm.corpus import large_scratch
+from cohortcast.operators.grouping import group_sizes
 from cohortcast.operators.joins import lookup
-from cohortcast.session import ship_library, temporary_settings
+from cohortcast.session import ship_library
 from cohortcast.storage import materialize, short_lived_scratch
 
 UNDETERMINED = "und"
@@ -111,14 +112,16 @@ def fit_languages(docs: DataFrame, max_ngram: int = 4, max_texts: int = 10_000)
 
 def _drawn(labelled: DataFrame, max_texts: int) -> DataFrame:
     """Each language's texts up to a limit on their hash. Only hashes are ranked, so no text is shuffled."""
-    per_language = max(1, max_texts // max(1, labelled.select("lang").distinct().count()))
     hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = hashed.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
-    # Up to this limit Spark cuts each partition down first, so that a large language does not meet in one task.
-    cutting_early = {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}
-    with temporary_settings(labelled.sparkSession, cutting_early):
-        limits = materialize(ranked.groupBy("lang").agg(F.max("draw").alias("last_draw")), "draws")
+    draws = materialize(hashed.select("lang", "draw").distinct(), "draws")
+    sizes = materialize(group_sizes(draws, ["lang"]), "languages")
+    per_language = max(1, max_texts // max(1, sizes.count()))
+    # Hashes are uniform, so the lowest lie in a known part of their range. The rest of a large language is not ranked.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("n_rows")
+    lowest = lookup(draws, sizes, ["lang"]).where(expected_rank <= 1.25 * per_language + 100)
+    ranked = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    taken = ranked.where(F.col("rank") <= per_language)
+    limits = materialize(taken.groupBy("lang").agg(F.max("draw").alias("last_draw")), "limits")
     return lookup(hashed, limits, ["lang"]).where("draw <= last_draw").select("lang", "text")
 
 
