@@ -27,7 +27,7 @@ from cohortcast.session import build_session
 from cohortcast.sources.keyless import keyless_paths
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.tables import CsvTables, ParquetTables, RawCsvTables, Tables
-from cohortcast.storage import create_table
+from cohortcast.storage import create_table, load_table
 from cohortcast.streaming import devices, predictions
 from cohortcast.streaming.live_scores import keep_scores
 from cohortcast.streaming.runner import CATCH_UP, Trigger
@@ -82,7 +82,7 @@ def _stack(tables: Tables, options: argparse.Namespace) -> None:
 def _hand_over(tables: Tables, options: argparse.Namespace) -> None:
     """Write stored_predictions as ten keyless CSV sources and two device lists."""
     paths = keyless_paths(options.output) | dict(options.path)
-    hand_over(tables["stored_predictions"], tables["stack_devices"], paths, options.output)
+    hand_over(tables["stored_predictions"], tables["stack_devices"], paths, options.output, options.versioned)
 
 
 def _boost(tables: Tables, options: argparse.Namespace) -> None:
@@ -119,13 +119,14 @@ def _features(tables: Tables, options: argparse.Namespace) -> None:
 
 def _fit(tables: Tables, options: argparse.Namespace) -> None:
     """Fit a forest on all train rows of the feature table at --source, and save it."""
-    model = scoring.fit_on_all(tables.spark.read.parquet(options.source), getattr(_settings(options), options.model))
+    features = load_table(tables.spark, options.source)
+    model = scoring.fit_on_all(features, getattr(_settings(options), options.model))
     model.save(tables.spark, f"{options.output}/{options.model}")
 
 
 def _score(tables: Tables, options: argparse.Namespace) -> None:
     """Score the feature table at --source with a saved model."""
-    scoring.score_table(tables.spark.read.parquet(options.source), options.model_path, f"{options.output}/scores")
+    scoring.score_table(load_table(tables.spark, options.source), options.model_path, f"{options.output}/scores")
 
 
 def _refresh_features(tables: Tables, options: argparse.Namespace) -> None:
@@ -274,7 +275,9 @@ def _parser() -> argparse.ArgumentParser:
     stack.add_argument(
         "--device-lists", action="store_true", help="take their ids from SPLIT.devices, not stack_devices"
     )
-    command(_hand_over, keyless)
+    command(_hand_over, keyless).add_argument(
+        "--versioned", action="store_true", help="write versions below the paths, which supersede earlier ones"
+    )
     command(_boost, boosting, training).add_argument("--stop-after", type=int, help="pause after this many rounds")
     net = command(_net, training)
     net.add_argument("net", choices=NETS)

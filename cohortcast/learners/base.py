@@ -73,9 +73,11 @@ class Model(ABC):
         """The learning curve of each fit, if the learner records one."""
         return [FitSummary(list(own)) for _, own in groupby(self.curve, lambda point: (point.fold, point.bag))]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model with its feature and class names. The description comes last and marks it complete."""
-        self._save_fits(spark, path)
+    def save(self, spark: SparkSession, path: str) -> storage.OwnFolder:
+        """Store the model with its feature and class names as the next version below ``path``, and return that version.
+
+        A stop on the way leaves the version before it in force.
+        """
         description = {
             "type": f"{type(self).__module__}:{type(self).__qualname__}",
             "features": list(self.features),
@@ -83,7 +85,10 @@ class Model(ABC):
             "held_out": list(self.held_out),
             "curve": list(self.curve),
         }
-        storage.write_json(spark, f"{path}/model.json", description)
+        with storage.new_version(spark, path) as version:
+            self._save_fits(spark, version.path)
+            storage.write_json(spark, f"{version.path}/model.json", description, replace=False)
+        return version
 
     def _fold_of(self, rows: DataFrame) -> Column:
         """Which fits score each row, as :meth:`_predict` wants it. Fails if the rows lack a feature."""
@@ -109,7 +114,8 @@ class Model(ABC):
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Load a saved model of any type."""
+    """Load the current version of a saved model of any type, or the version that ``path`` names."""
+    path = storage.current_version(spark, path)
     saved = storage.read_json(spark, f"{path}/model.json")
     model_type = pkgutil.resolve_name(saved["type"])
     fits = model_type._load_fits(spark, path, len(saved["held_out"]))

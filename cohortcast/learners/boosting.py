@@ -25,7 +25,7 @@ from cohortcast.learners.passes import Key, Summaries, TrainingTable, task_count
 from cohortcast.learners.sampling import subsampled_copies
 from cohortcast.learners.stopping import Progress, score_sums
 from cohortcast.learners.trees import Trees, spread_evenly, tree_inputs
-from cohortcast.storage import Journal, ScratchTable
+from cohortcast.storage import ScratchTable, current_versions
 
 # Every pass replays the trees that the cached margins do not include yet. The margins are cached anew once a task has
 # spent as much on that as caching takes. Both are counted in steps of one row down one tree level.
@@ -112,20 +112,19 @@ class BoostedTrees(Learner):
     ) -> BoostedModel:
         """The trees are saved every ``ROUNDS_PER_SAVE`` rounds and at the end, and ``stop_after`` counts rounds.
 
-        Two slots take turns and a journal names the newer one, so a stop during a save leaves the one before it whole.
+        Each save is a new version, so a stop leaves the one before it whole. A call drops only its own older saves.
         """
         spark = examples.rows.sparkSession
         claim_checkpoints(spark, folder, self, list(held_out), list(examples.features), list(examples.classes))
-        journal = Journal(spark, f"{folder}/commits")
-        latest = journal.latest()
-        slot, model = (latest["slot"], load_model(spark, f"{folder}/slot-{latest['slot']}")) if latest else (1, None)
+        saves, own_save = f"{folder}/rounds", None
+        model = load_model(spark, saves) if current_versions(spark, saves) else None
         if model and self.has_ended(model):
             return model
         limited = replace(self, max_rounds=min(self.max_rounds, stop_after or self.max_rounds))
         for model in limited.fit_in_stages(examples, held_out, ROUNDS_PER_SAVE, model):
-            slot = 1 - slot
-            model.save(spark, f"{folder}/slot-{slot}")
-            journal.append({"slot": slot})
+            older, own_save = own_save, model.save(spark, saves)
+            if older:
+                older.drop()
         return model
 
     def has_ended(self, model: BoostedModel) -> bool:

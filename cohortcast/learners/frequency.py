@@ -12,7 +12,7 @@ from cohortcast.learners.base import KEEP_ALL, NO_FOLD, Examples, Learner, Model
 from cohortcast.operators.ensembling import average
 from cohortcast.operators.grouping import group_sizes
 from cohortcast.operators.joins import lookup
-from cohortcast.storage import materialize, save_table
+from cohortcast.storage import create_table, materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,7 +27,7 @@ class FrequencyModel(Model):
         return matched.withColumn(output, F.coalesce("_probability", uniform)).drop("_fold", "_probability")
 
     def _save_fits(self, spark: SparkSession, path: str) -> None:
-        save_table(self.table, f"{path}/frequencies")
+        create_table(self.table, f"{path}/frequencies")
 
     @classmethod
     def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortcast import storage
 from cohortcast.functions.probability import mean_of_columns
 from cohortcast.functions.vectors import is_vector, number_list
 from cohortcast.learners.base import KEEP_ALL, NO_FOLD, Examples, Learner, Model
@@ -40,15 +39,11 @@ class MllibModel(Model):
         return scored.select(*kept, mean_of_columns(names, len(self.classes)).alias(output))
 
     def _save_fits(self, spark: SparkSession, path: str) -> None:
-        """Each save takes a new folder. MLlib would clear an earlier one without looking at what it holds."""
-        folder = storage.unique_name("fits")
-        PipelineModel(list(self.fits)).save(f"{path}/{folder}")
-        storage.write_json(spark, f"{path}/fits.json", folder)
+        PipelineModel(list(self.fits)).save(f"{path}/fits")
 
     @classmethod
     def _load_fits(cls, spark: SparkSession, path: str, n_fits: int) -> list[Transformer]:
-        folder = storage.read_json(spark, f"{path}/fits.json")
-        return PipelineModel.load(f"{path}/{folder}").stages
+        return PipelineModel.load(f"{path}/fits").stages
 
 
 @dataclass(frozen=True)

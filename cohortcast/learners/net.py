@@ -106,7 +106,7 @@ class NetModel(Model):
         return weights.sparkSession.sparkContext.broadcast(lines)
 
     def _save_fits(self, spark: SparkSession, path: str) -> None:
-        storage.save_table(self.weights(), f"{path}/weights")
+        storage.create_table(self.weights(), f"{path}/weights")
         storage.write_json(spark, f"{path}/layout.json", {"sizes": self._layout.sizes, "width": self._layout.width})
 
     @classmethod

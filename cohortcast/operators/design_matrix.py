@@ -14,7 +14,7 @@ from cohortcast.functions.vectors import number_list, sparse_vector
 from cohortcast.operators.encoding import Vocabulary, fit_sorted_together
 from cohortcast.operators.joins import flag_matching, lookup
 from cohortcast.session import concurrently
-from cohortcast.storage import materialize, save_table
+from cohortcast.storage import create_table, materialize
 
 VECTOR = "features"
 COLUMNS_PER_BLOCK = 50_000
@@ -28,7 +28,7 @@ class DesignMatrix:
     width: int
 
     def save(self, path: str, partition_by: Sequence[str] = ()) -> DesignMatrix:
-        return DesignMatrix(save_table(self.rows, path, partition_by), self.width)
+        return DesignMatrix(create_table(self.rows, path, partition_by), self.width)
 
     def entries(self) -> DataFrame:
         """One row per stored entry: its ``slot`` within the vector, its matrix ``position`` and its ``value``."""

@@ -57,11 +57,15 @@ class Vocabulary:
         return lookup(rows, self.levels.select(F.col("code").alias(column), F.col("value").alias(output)), [column])
 
     def save(self, path: str) -> None:
-        storage.save_table(self.levels, f"{path}/levels")
-        storage.write_json(self.levels.sparkSession, f"{path}/vocabulary.json", {"size": self.size})
+        """Store the vocabulary as the next version below ``path``."""
+        spark = self.levels.sparkSession
+        with storage.new_version(spark, path) as version:
+            storage.create_table(self.levels, f"{version.path}/levels")
+            storage.write_json(spark, f"{version.path}/vocabulary.json", {"size": self.size})
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Vocabulary:
+        path = storage.current_version(spark, path)
         size = storage.read_json(spark, f"{path}/vocabulary.json")["size"]
         return Vocabulary(spark.read.parquet(f"{path}/levels"), size)
 

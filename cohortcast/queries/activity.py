@@ -8,7 +8,7 @@ from cohortcast.plans import activity, apps, features, usage
 from cohortcast.plans.devices import listed_devices
 from cohortcast.queries.handsets import HANDSET_FEATURES_SQL, HANDSET_POPULARITY_SQL, LISTED_DEVICES_SQL
 from cohortcast.sources.tables import ParquetTables
-from cohortcast.storage import save_table, scratch_path
+from cohortcast.storage import create_table, scratch_path
 
 TRIAL_APP_ROWS = 10_000
 
@@ -151,7 +151,7 @@ OCCURRENCE_COUNTS_SQL = f"""
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored main feature table: eleven handset, popularity and activity features for every listed device."""
-    return save_table(
+    return create_table(
         features.activity_features(ParquetTables(spark, data_dir)), scratch_path(spark, "activity_features")
     )
 
@@ -190,7 +190,7 @@ BUCKETED_ACTIVITY_FEATURES_SQL = ACTIVITY_FEATURES_SQL
 
 def event_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A further stored feature table: when and where each listed device logs events, and how many apps it uses."""
-    return save_table(usage.usage_features(ParquetTables(spark, data_dir)), scratch_path(spark, "usage_features"))
+    return create_table(usage.usage_features(ParquetTables(spark, data_dir)), scratch_path(spark, "usage_features"))
 
 
 USAGE_FEATURES_SQL = f"""

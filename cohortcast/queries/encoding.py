@@ -22,7 +22,7 @@ from cohortcast.queries.activity import ACTIVITY_FEATURES_SQL, DEVICE_APP_ROWS_S
 from cohortcast.queries.handsets import FIRST_REPORTS_SQL, LISTED_DEVICES_SQL
 from cohortcast.session import concurrently
 from cohortcast.sources.tables import ParquetTables
-from cohortcast.storage import materialize, save_table, scratch_path
+from cohortcast.storage import create_table, materialize, scratch_path
 
 FEATURE_VALUES_SQL = f"""
     SELECT split, device_id, unnest({list(ACTIVITY_FEATURES)}) AS feature,
@@ -70,7 +70,7 @@ def encode_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for column, vocabulary in (handsets | {"app_id": apps, "label_id": labels}).items()
     )
-    return save_table(levels, scratch_path(spark, "vocabularies"))
+    return create_table(levels, scratch_path(spark, "vocabularies"))
 
 
 SORTED_VOCABULARIES_SQL = f"""

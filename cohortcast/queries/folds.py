@@ -13,18 +13,18 @@ from cohortcast.plans.features import activity_features
 from cohortcast.queries.activity import ACTIVITY_FEATURES_SQL
 from cohortcast.session import concurrently
 from cohortcast.sources.tables import ParquetTables
-from cohortcast.storage import save_table, scratch_path
+from cohortcast.storage import create_table, scratch_path
 
 
 def folds_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of five seeded, shuffled, stratified folds."""
     folds = device_folds(ParquetTables(spark, data_dir)["gender_age_train"], QUICK.n_folds, QUICK.fold_seed)
-    return save_table(folds, scratch_path(spark, "folds"))
+    return create_table(folds, scratch_path(spark, "folds"))
 
 
 def folds_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of five stratified folds, as consecutive blocks of each class in source order."""
-    return save_table(
+    return create_table(
         device_folds(ParquetTables(spark, data_dir)["gender_age_train"], QUICK.n_folds), scratch_path(spark, "folds")
     )
 
@@ -45,7 +45,7 @@ def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, [lambda: activity_features(tables), lambda: device_folds(tables["gender_age_train"], QUICK.n_folds)]
     )
     train = attach_folds(features.where(F.col("split") == TRAIN), folds)
-    stored = save_table(train, scratch_path(spark, "fold_sets"), partition_by=["fold"])
+    stored = create_table(train, scratch_path(spark, "fold_sets"), partition_by=["fold"])
     return with_roles(stored, QUICK.n_folds).groupBy("fold", "role", "target").agg(
         F.count("*").alias("n_devices"),
         F.expr("count_if(app = 1)").alias("n_active"),

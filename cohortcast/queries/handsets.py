@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortcast.plans import features, handsets
 from cohortcast.plans.devices import listed_devices
 from cohortcast.sources.tables import ParquetTables
-from cohortcast.storage import save_table, scratch_path
+from cohortcast.storage import create_table, scratch_path
 
 LISTED_DEVICES_SQL = """
     SELECT 'train' AS split, device_id, target FROM gender_age_train
@@ -62,7 +62,7 @@ HANDSET_POPULARITY_SQL = f"""
 
 def handset_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored handset feature table: a brand code and a model code for every listed device."""
-    return save_table(
+    return create_table(
         features.handset_features(ParquetTables(spark, data_dir)), scratch_path(spark, "handset_features")
     )
 

@@ -16,7 +16,7 @@ from cohortcast.queries.learners import HELD_OUT_FOLD
 from cohortcast.queries.metrics import LOG_LOSS_SQL
 from cohortcast.queries.predictions import DISTINCT_FITS_SQL, MEANS_SQL
 from cohortcast.sources.tables import ParquetTables
-from cohortcast.storage import save_table, scratch_path
+from cohortcast.storage import create_table, scratch_path
 from cohortcast.streaming import devices, predictions
 
 
@@ -88,7 +88,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = ParquetTables(spark, data_dir), scratch_path(spark, "stream")
     examples = experiments.activity_examples(tables, QUICK.n_folds)
     QUICK.extra_trees.fit(examples, [HELD_OUT_FOLD]).save(spark, f"{folder}/model")
-    features = save_table(experiments.unseen_rows(examples.rows, HELD_OUT_FOLD), f"{folder}/features")
+    features = create_table(experiments.unseen_rows(examples.rows, HELD_OUT_FOLD), f"{folder}/features")
 
     held_out = (
         spark.readStream.schema("split string, device_id bigint")

@@ -7,6 +7,7 @@ to the split's nth device. The forest source holds two models side by side and,
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from cohortcast.operators.grouping import group_sizes, union_all
 from cohortcast.operators.ranking import number_rows
 from cohortcast.session import concurrently
 from cohortcast.sources.csv_files import number_lines, read_csv, read_header, write_csv
-from cohortcast.storage import checkpoint
+from cohortcast.storage import checkpoint, current_version, new_version, require_new
 
 # The models that each source holds, from left to right.
 SOURCE_MODELS = {
@@ -43,11 +44,23 @@ def keyless_paths(folder: str, name: str = "{split}_{source}.csv") -> dict[tuple
     return {(split, source): f"{folder}/{name.format(split=split, source=source)}" for split, source in sources}
 
 
-def write_keyless(aligned: DataFrame, paths: Paths, n_classes: int) -> DataFrame:
+def write_keyless(aligned: DataFrame, paths: Paths, n_classes: int, versioned: bool = False) -> DataFrame:
     """Write the ten sources and two device lists in ``row_pos`` order, and return the devices with that order.
 
-    ``aligned`` has ``split``, ``device_id``, ``row_pos``, ``target`` and one probability list per model.
+    ``aligned`` has ``split``, ``device_id``, ``row_pos``, ``target`` and one probability list per model. All paths must
+    be free, unless they are ``versioned``. Then each gets a new version, and once all are written, those take the place
+    of the earlier ones for :func:`read_keyless`.
     """
+    spark = aligned.sparkSession
+    with ExitStack() as versions:
+        if versioned:
+            paths = {source: versions.enter_context(new_version(spark, path)).path for source, path in paths.items()}
+        for path in paths.values():
+            require_new(spark, path)
+        return _write_sources(aligned, paths, n_classes)
+
+
+def _write_sources(aligned: DataFrame, paths: Paths, n_classes: int) -> DataFrame:
     order = ["row_pos", "device_id"]
     ordered = checkpoint(aligned.repartitionByRange(*order).sortWithinPartitions(*order))
 
@@ -80,6 +93,7 @@ def read_keyless_lines(spark: SparkSession, paths: Paths, devices: DataFrame | N
     lists. Fails if a source is missing, or has more or fewer lines than its split has devices, since every later line
     would go to the wrong device.
     """
+    paths = {source: current_version(spark, path) for source, path in paths.items()}
     readers = [partial(_read_source, spark, paths[source], *source, n_classes) for source in _SOURCES]
     sources = concurrently(spark, readers)
     lines, ids = concurrently(

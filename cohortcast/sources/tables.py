@@ -15,6 +15,7 @@ from cohortcast.operators.grouping import union_all
 from cohortcast.session import concurrently
 from cohortcast.sources.bucketed_events import BucketedEvents
 from cohortcast.sources.csv_files import number_lines, read_csv, require_header
+from cohortcast.storage import current_version
 
 # ``row_pos`` is a row's place in its source. It stands in for file order, which a partitioned table does not have.
 SCHEMAS = {
@@ -75,13 +76,13 @@ class Tables(ABC):
 
 @dataclass(frozen=True)
 class ParquetTables(Tables):
-    """Tables stored as ``NAME.parquet``, but for those whose location is given in ``elsewhere``."""
+    """Tables stored as ``NAME.parquet``, plainly or in versions, but for those whose location is given in ``elsewhere``."""
 
     elsewhere: Mapping[str, str] = field(default_factory=dict)
     bucketed: BucketedEvents | None = None
 
     def location(self, name: str) -> str:
-        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
+        return current_version(self.spark, self.elsewhere.get(name, f"{self.folder}/{name}.parquet"))
 
     def with_bucketed_events(self, folder: str, n_buckets: int | None = None) -> ParquetTables:
         """These tables, with the join of the two event tables served by a bucketed copy in ``folder``.

@@ -1,6 +1,9 @@
 """Tables and small files on the cluster's shared file system.
 
 Intermediate results go below the folder named by ``spark.checkpoint.dir``, so that they outlive any executor.
+
+No table is ever overwritten. A result that a job may write again lies in numbered *versions* below its folder, of which
+the last complete one counts. The only folders that are removed are uniquely named ones that the same run has made.
 """
 
 from __future__ import annotations
@@ -24,9 +27,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# What a table's folder may hold: Spark's data files, the known markers, and the work folders of a write.
-_TABLE_FILE = re.compile(r"\.?(part-\d+-[0-9a-f-]{36}[\w.-]*|_(SUCCESS|BUILT_FROM|THROUGH_\d+)(\.crc)?)")
-_WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-[0-9a-f-]+")
+_VERSION = re.compile(r"(?P<path>.*/(?P<prefix>[^/]*)version-(?P<number>\d+)-[0-9a-f]{12})(/_COMPLETE)?")
 
 _JOURNAL_ENTRY = re.compile(r"(\d+)\.json")
 # What Hadoop raises for a file whose content and checksum were not both written to their end.
@@ -92,31 +93,52 @@ def require_new(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"{location} already exists. Choose a new output.")
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, in place of its earlier rows, and return the stored copy."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as the next version of the Parquet table in ``folder``, and return the stored copy."""
+    with new_version(rows.sparkSession, folder) as version:
+        return create_table(rows, version.path, partition_by)
 
 
-def require_replaceable(spark: SparkSession, location: str) -> None:
-    """Fail unless the location is free or holds an earlier table, so that a mistyped path cannot cost other files."""
-    file_system, path = _resolve(spark, location)
-    foreign = next(_foreign_entries(file_system, path), None) if file_system.exists(path) else None
-    if foreign:
-        raise FileExistsError(f"{location} holds {foreign}, which is no part of a table written by Spark.")
+def load_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current version of a saved table, or a plain Parquet table."""
+    return spark.read.parquet(current_version(spark, location))
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[OwnFolder]:
+    """A free path for the next version, which becomes the current one if the block ends without an error.
+
+    Several results can share a folder under different prefixes. The place of a plain file or table is refused, since
+    its readers would not notice the version.
+    """
+    file_system, path = _resolve(spark, folder)
+    if file_system.isFile(path) or _matching_paths(spark, folder, "part-*-*"):
+        raise FileExistsError(f"{folder} holds a file or table without versions. Choose a new output.")
+    numbers = [int(found["number"]) for found in _versions(spark, folder, f"{prefix}version-*")]
+    version = OwnFolder(spark, folder, f"{prefix}version-{max(numbers, default=-1) + 1}")
+    yield version
+    write_bytes(spark, f"{version.path}/_COMPLETE", b"")
+
+
+def current_version(spark: SparkSession, location: str) -> str:
+    """The last complete version below a location, or the location itself if it has none."""
+    return current_versions(spark, location).get("", location)
 
 
-def _foreign_entries(file_system, folder) -> Iterator[str]:
-    for status in file_system.listStatus(folder):
-        name = status.getPath().getName()
-        if not status.isDirectory():
-            if not _TABLE_FILE.fullmatch(name):
-                yield name
-        elif "=" in name:
-            yield from _foreign_entries(file_system, status.getPath())
-        elif not _WORK_FOLDER.fullmatch(name):
-            yield name
+def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The last complete version of each prefix."""
+    return {found["prefix"]: found["path"] for found in _versions(spark, folder, "*version-*/_COMPLETE")}
+
+
+def unused_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The versions that are superseded or incomplete. Their owner may remove them while no job is using the folder."""
+    used = set(current_versions(spark, folder).values())
+    return [found["path"] for found in _versions(spark, folder, "*version-*") if found["path"] not in used]
+
+
+def _versions(spark: SparkSession, folder: str, pattern: str) -> list[re.Match]:
+    matches = map(_VERSION.fullmatch, _matching_paths(spark, folder, pattern))
+    return sorted(filter(None, matches), key=lambda found: int(found["number"]))
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
@@ -133,19 +155,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class OwnTable:
-    """A table in a new, uniquely named folder below ``parent``. It replaces nothing, and its writer may drop it."""
+class OwnFolder:
+    """A new, uniquely named path below ``parent``. It replaces nothing, and its writer may drop it."""
 
-    def __init__(self, rows: DataFrame, parent: str, label: str, partition_by: Sequence[str] = ()):
-        self.name = unique_name(label)
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark, self.name = spark, unique_name(label)
         self._path = f"{parent}/{self.name}"
-        self.rows = create_table(rows, self._path, partition_by)
+
+    @property
+    def path(self) -> str:
+        return self._path
 
     def drop(self) -> None:
-        file_system, path = _resolve(self.rows.sparkSession, self._path)
+        file_system, path = _resolve(self._spark, self._path)
         file_system.delete(path, True)
 
 
+class OwnTable(OwnFolder):
+    """A table in a folder of its writer's own."""
+
+    def __init__(self, rows: DataFrame, parent: str, label: str, partition_by: Sequence[str] = ()):
+        super().__init__(rows.sparkSession, parent, label)
+        self.rows = create_table(rows, self.path, partition_by)
+
+
 class ScratchTable(OwnTable):
     """A scratch table that a long loop can drop as soon as it has written the next one."""
 
@@ -188,9 +221,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
+def _matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, sorted. The folder's own name is taken literally."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
@@ -219,8 +253,8 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
-def write_json(spark: SparkSession, location: str, content: Any) -> None:
-    write_bytes(spark, location, json.dumps(content, indent=1).encode())
+def write_json(spark: SparkSession, location: str, content: Any, replace: bool = True) -> None:
+    write_bytes(spark, location, json.dumps(content, indent=1).encode(), replace)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

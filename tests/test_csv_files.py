@@ -158,6 +158,19 @@ def test_keyless_files_give_back_their_devices_until_a_line_is_lost(spark, awkwa
         read_keyless(spark, paths, None, len(CLASSES))
 
 
+def test_a_versioned_hand_over_supersedes_the_last_one_whole_and_removes_nothing(spark, tiny_dir, tmp_path):
+    tables, paths = ParquetTables(spark, tiny_dir), keyless_paths(str(tmp_path))
+    aligned = aligned_predictions(tables["stored_predictions"], tables["stack_devices"])
+    write_keyless(aligned, paths, len(CLASSES), versioned=True)
+    earlier, fewer = set(tmp_path.rglob("*")), aligned.where("device_id % 2 = 0")
+    with pytest.raises(FileExistsError):
+        write_keyless(fewer, paths, len(CLASSES))
+    write_keyless(fewer, paths, len(CLASSES), versioned=True)
+    restored = read_keyless(spark, paths, None, len(CLASSES)).select("device_id").collect()
+    assert sorted(restored) == sorted(fewer.select("device_id").collect() * len(MODELS))
+    assert earlier < set(tmp_path.rglob("*"))
+
+
 @pytest.mark.parametrize(
     ("score", "text"), [(None, ""), (2.0, "2.000000_"), (2.0000005, "2.000001_"), (1e-14, "0.000000_")]
 )

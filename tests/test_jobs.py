@@ -25,6 +25,7 @@ from cohortcast.sources.keyless import keyless_paths, write_keyless
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.submission import read_submission
 from cohortcast.sources.tables import CsvTables, ParquetTables
+from cohortcast.storage import load_table
 from tests.stops import Stop, cut_off_commit
 from tests.tables import WORKED_EXAMPLE, as_table, write_tables
 
@@ -71,7 +72,8 @@ def test_the_ensemble_runs_from_csv_and_redoes_only_what_is_needed(spark, tmp_pa
     fitted.clear()
     stack = run(replace(SETTINGS, extra_trees=Watched(smoothing=2.0)))
     assert fitted == ["extra_trees", "stack"]
-    assert stack.submission == f"{output}/submission_2025-03-10-09-05.csv"
+    assert stack.submission == f"{output}/submission_2025-03-10-09-05_2.csv"
+    assert list(output.glob("submission_2025-03-10-09-05.csv/part-*"))
     test_rows = stack.predictions.where("split = 'test'").select("device_id", "probability")
     assert sorted(read_submission(spark, stack.submission, stack.classes).collect()) == sorted(test_rows.collect())
     reports = {file.stem: json.loads(file.read_text()) for file in output.glob("reports/*.json")}
@@ -117,10 +119,10 @@ def test_the_stacker_sets_aside_what_it_cannot_use_and_reads_keyless_files(spark
     tables = ParquetTables(spark, awkward_dir)
     written, devices = tables["stored_predictions"], tables["stack_devices"]
     stack = run_stacker(written, devices, str(tmp_path), RUN_TIME, SETTINGS, with_net=True)
-    problems = {row.device_id: row.problem for row in spark.read.parquet(f"{tmp_path}/rejected/devices").collect()}
+    problems = {row.device_id: row.problem for row in load_table(spark, f"{tmp_path}/rejected/devices").collect()}
     assert (problems[2], problems[3]) == ("unknown_class", "missing_model")
     assert stack.predictions.count() + len(problems) == devices.count()
-    assert spark.read.parquet(f"{tmp_path}/rejected/predictions").where("device_id = 3").count() == 8
+    assert load_table(spark, f"{tmp_path}/rejected/predictions").where("device_id = 3").count() == 8
     assert {file.stem for file in tmp_path.glob("reports/*.json")} == {"stack_boosted", "stack_net", "stack_mean"}
 
     paths = keyless_paths(f"{tmp_path}/files")
@@ -133,7 +135,7 @@ def test_the_stacker_sets_aside_what_it_cannot_use_and_reads_keyless_files(spark
 def test_a_submission_lists_the_devices_that_it_lacks(spark, awkward_dir, tmp_path):
     tables = ParquetTables(spark, awkward_dir)
     submit_model(tables["stored_predictions"], tables["stack_devices"], "boosted_activity", str(tmp_path), RUN_TIME)
-    assert (3,) in spark.read.parquet(f"{tmp_path}/unscored_devices").collect()
+    assert (3,) in load_table(spark, f"{tmp_path}/unscored_devices").collect()
 
 
 def test_the_quick_budget_changes_only_the_size_of_each_model():

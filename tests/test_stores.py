@@ -10,7 +10,9 @@ from cohortcast import cli, storage
 from cohortcast.jobs.merges import AppCountTable, HandsetTable, quarantine, store_predictions
 from cohortcast.jobs.promotion import promote_reruns
 from cohortcast.session import concurrently, temporary_settings
-from cohortcast.sources.batch_tables import AppendTable
+from cohortcast.sources import state_table
+from cohortcast.sources.batch_tables import AppendTable, complete_batches
+from cohortcast.sources.csv_files import write_csv
 from cohortcast.sources.prediction_store import PredictionStore
 from cohortcast.sources.state_table import StateTable, within_ranges_of
 from cohortcast.sources.tables import SCHEMAS, ParquetTables
@@ -69,24 +71,59 @@ def test_the_shared_folder_comes_from_the_session():
     assert storage.shared_folder(session) == "hdfs:///shared"
 
 
-@pytest.mark.parametrize("target", ["", "notes.txt"])
-def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        storage.save_table(spark.range(1), str(tmp_path / target))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+def files_in(folder):
+    return {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()}
 
 
-@pytest.mark.parametrize("foreign", ["thesis.txt", "lr=0.1.log", "part-one.txt", "lr=0.1/run.log", "drafts/a.txt"])
-def test_one_foreign_file_protects_a_folder_that_also_holds_a_table(spark, tmp_path, foreign):
-    rows = spark.range(2).selectExpr("id", "id AS lr")
-    for _ in range(2):
-        storage.save_table(rows, str(tmp_path), ["lr"])
-    (tmp_path / foreign).parent.mkdir(exist_ok=True)
-    (tmp_path / foreign).write_text("keep me")
-    with pytest.raises(FileExistsError):
-        storage.save_table(rows, str(tmp_path))
-    assert (tmp_path / foreign).read_text() == "keep me"
+@pytest.mark.parametrize("target", ["plain", "notes.txt"])
+def test_the_place_of_a_file_or_a_plain_table_is_refused(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    storage.create_table(spark.range(2), f"{tmp_path}/plain")
+    before = files_in(tmp_path)
+    for write in (storage.save_table, storage.create_table, write_csv):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path / target))
+    assert files_in(tmp_path) == before
+
+
+def test_saving_a_table_again_touches_no_file_and_counts_only_when_complete(spark, tmp_path):
+    folder = str(tmp_path)
+    first = storage.save_table(spark.range(2).selectExpr("id", "id AS lr"), folder, ["lr"])
+    for foreign in ["thesis.txt", "lr=0.1.log", "part-one.txt", "lr=0.1/run.log", "drafts/a.txt"]:
+        (tmp_path / foreign).parent.mkdir(exist_ok=True)
+        (tmp_path / foreign).write_text("keep me")
+    before = files_in(tmp_path)
+    with pytest.raises(Stop), storage.new_version(spark, folder) as version:
+        storage.create_table(spark.range(7), version.path)
+        raise Stop
+    assert storage.load_table(spark, folder).count() == 2
+
+    storage.save_table(spark.range(5), folder)
+    assert (storage.load_table(spark, folder).count(), first.count()) == (5, 2)
+    assert before.items() < files_in(tmp_path).items()
+    unused = storage.unused_versions(spark, folder)
+    assert len(unused) == 2 and storage.current_version(spark, folder) not in unused
+
+
+def test_versions_are_ordered_by_number_in_a_folder_of_any_name(spark, tmp_path):
+    folder = f"{tmp_path}/run [1] {{a,b}}*"
+    for number in range(12):
+        with storage.new_version(spark, folder) as version:
+            storage.write_json(spark, f"{version.path}/number.json", number)
+    assert storage.read_json(spark, f"{storage.current_version(spark, folder)}/number.json") == 11
+
+
+def test_a_resumed_state_table_drops_its_own_folders_and_no_earlier_ones(spark, tmp_path, monkeypatch):
+    table = StateTable(spark, str(tmp_path), "key int, n bigint", ["key"], ["n"])
+    for batch in range(9):
+        if batch == 3:
+            of_first_run = files_in(tmp_path)
+            monkeypatch.setattr(state_table, "_written", {})
+        table.write(batch, small_table(spark, [(batch % 2, 1)], table.schema))
+    assert dict(table.read().collect()) == {0: 5, 1: 4}
+    assert of_first_run.items() < files_in(tmp_path).items()
+    assert sorted(complete_batches(spark, table.folder)) == [1, 2, 7, 8]
+    assert table.unused_folders() == [complete_batches(spark, table.folder)[batch] for batch in (1, 2)]
 
 
 def test_a_state_table_holds_the_latest_row_across_merges_and_replays(spark, tmp_path):
@@ -261,7 +298,7 @@ def test_an_upsert_that_is_repeated_after_a_stop_loses_no_row(spark, tmp_path, m
 def test_quarantine_counts_lines_per_file(spark, tmp_path):
     rejected = quarantine(lines_of(spark, events_1="event_id,device_id 1,2 x,2 3,4", events_2="id 1"), str(tmp_path))
     assert sorted((row.line, row.reason) for row in rejected.collect()) == [("1", "header"), ("x,2", "id")]
-    assert sorted(spark.read.parquet(str(tmp_path / "files")).collect()) == [
+    assert sorted(storage.load_table(spark, str(tmp_path / "files")).collect()) == [
         ("events", "events_1", 2, 1),
         ("events", "events_2", 0, 1),
     ]
@@ -308,4 +345,4 @@ def test_lines_that_arrive_later_under_a_known_file_name_are_taken(spark, tmp_pa
     for arrived in ("row_pos <= 1", "row_pos IN (2, 3)", "true"):
         counts.merge(lines.where(arrived), events)
     assert sorted(counts.read().collect()) == [(10, 7, 2, 2), (10, 8, 1, 1)]
-    assert [row.line for row in spark.read.parquet(f"{tmp_path}/rejected/batch-*").collect()] == ["x,1"]
+    assert [row.line for row in spark.read.parquet(f"{tmp_path}/rejected/batch-*/*").collect()] == ["x,1"]

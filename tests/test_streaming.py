@@ -96,8 +96,8 @@ def test_many_batches_leave_few_state_folders_and_no_released_row(spark, tmp_pat
     expected = sorted([*range(1, n_batches), *range(n_batches - 1)])
     assert sorted((row.event_id, row.device_id) for row in matched) == [(event, 10 * event) for event in expected]
     for table in ("events", "early"):
-        assert {folder.name for folder in (tmp_path / "job" / table).iterdir()} == {f"level-{k}" for k in range(4)}
-    waiting = spark.read.parquet(f"{tmp_path}/job/early/level-3").collect()
+        assert sorted(int(folder.name.split("-")[1]) for folder in (tmp_path / "job" / table).iterdir()) == [3, 5, 6, 7]
+    waiting = spark.read.parquet(f"{tmp_path}/job/early/batch-7-*").collect()
     assert sorted(row.event_id for row in waiting) == [-1, n_batches] + [99] * n_batches
 
 
