@@ -20,18 +20,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.batches import Tokens, as_binaries, bounds_of, hash_values, ranges, raw_bytes, sliced
+from cohortcast.llm.batches import Tokens, bounds_of, hash_values, ranges, run_bounds, sliced
 from cohortcast.llm.corpus import large_scratch
+from cohortcast.llm.relay import Relay
 from cohortcast.session import ship_library
 from cohortcast.storage import ScratchTable
 
 # Shingles are counted in buckets of hashes. A bucket gets the shingles of about this much text.
 TEXT_BYTES_PER_BUCKET = 4 << 20
+# A chunk or bucket sends about this many shuffle rows at most. More receivers are reached in further hops.
+MAX_FAN_OUT = 1_024
 
 # A chunk is a slice of texts. A text's id is its chunk followed by this many bits for its place in the chunk.
 _PLACE_BITS = 16
-_COUNTS = "bucket bigint, chunk bigint, tokens binary, counts binary, first_places binary"
-_SHARED = "bucket bigint, chunk bigint, tokens binary, counts binary, pivots binary"
+_COUNTS = {"bucket": np.uint32, "token": np.uint32, "count": np.uint16, "chunk": np.int64, "first_place": np.uint16}
+_SHARED = {"bucket": np.uint32, "token": np.uint32, "count": np.uint32, "chunk": np.int64, "pivot": np.int64}
 _PROFILES = (
     "text_id bigint, doc_id bigint, digest binary, size bigint, shingles binary,"
     " pivots array<bigint>, max_overlaps array<bigint>"
@@ -76,8 +79,8 @@ def profile_texts(texts: DataFrame, width: int, percent: int) -> ScratchTable:
     ``shingles``, the ``pivots`` of its neighbourhoods and, in ``max_overlaps``, the largest overlap that it can have
     with a text that it first meets there.
 
-    Counts are summed per chunk before they are shuffled, and travel as packed arrays. A shingle that a third of all
-    texts hold therefore costs one entry per chunk.
+    Counts are summed per chunk before they are shuffled, and travel in packed parcels (see ``relay``). A shingle that
+    a third of all texts hold therefore costs one entry per chunk.
     """
     spark = texts.sparkSession
     ship_library(spark)
@@ -85,12 +88,15 @@ def profile_texts(texts: DataFrame, width: int, percent: int) -> ScratchTable:
         _chunked, "doc_id bigint, digest binary, text string, text_id bigint, chunk bigint"
     )
     stored = large_scratch(chunked.withColumn("n_bytes", F.octet_length("text")), "distinct-texts")
-    n_bytes = stored.rows.agg(F.sum("n_bytes")).first()[0] or 0
-    census = _Census(width, percent, max(spark.sparkContext.defaultParallelism, n_bytes // TEXT_BYTES_PER_BUCKET))
-
-    counts = stored.rows.select("text_id", "chunk", "text").mapInArrow(census.count, _COUNTS)
-    shared = counts.groupBy("bucket").applyInArrow(lambda bucket: census.add_up(bucket), _SHARED)
-    by_chunk = stored.rows.groupBy("chunk").cogroup(shared.groupBy("chunk"))
+    opens_chunk = F.col("text_id") % (1 << _PLACE_BITS) == 0
+    n_bytes, n_chunks = stored.rows.agg(F.sum("n_bytes"), F.count_if(opens_chunk)).first()
+    n_buckets = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // TEXT_BYTES_PER_BUCKET)
+    there, back = Relay(_COUNTS, "bucket", n_buckets, MAX_FAN_OUT), Relay(_SHARED, "chunk", n_chunks, MAX_FAN_OUT)
+    census = _Census(width, percent, there, back)
+
+    counts = stored.rows.select("text_id", "chunk", "text").mapInArrow(census.count, there.schema)
+    shared = there.deliver(counts).applyInArrow(lambda bucket: census.add_up(bucket), back.schema)
+    by_chunk = stored.rows.groupBy("chunk").cogroup(back.deliver(shared))
     profiled = by_chunk.applyInArrow(lambda own, found: census.profile(own, found), _PROFILES)
     profiles = large_scratch(profiled, "profiles")
     stored.drop()
@@ -114,66 +120,56 @@ class _Census:
 
     width: int
     percent: int
-    n_buckets: int
+    to_buckets: Relay
+    to_chunks: Relay
 
     def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk and bucket: the tokens, how many of the chunk's texts hold each, and the first one that does."""
+        """Per chunk: the tokens, how many of the chunk's texts hold each, and the first one that does."""
         for batch in batches:
-            for start, stop in pairwise(_run_bounds(batch["chunk"].to_numpy())):
+            for start, stop in pairwise(run_bounds(batch["chunk"].to_numpy())):
                 chunk = batch[start:stop]
                 hashes, bounds = shingle_sets(chunk["text"], self.width)
                 keys = self._keys(hashes)
                 order = np.argsort(keys)
-                runs = _run_bounds(keys[order])
+                runs = run_bounds(keys[order])
                 places = np.repeat(chunk["text_id"].to_numpy().astype(np.uint16), np.diff(bounds))[order]
                 keys = keys[order[runs[:-1]]]
-                buckets = _run_bounds(keys >> 32)
-                yield pa.record_batch(
-                    {
-                        "bucket": keys[buckets[:-1]] >> 32,
-                        "chunk": np.full(len(buckets) - 1, chunk["chunk"][0].as_py()),
-                        "tokens": as_binaries(keys.astype(np.uint32), buckets),
-                        "counts": as_binaries(np.diff(runs).clip(max=0xFFFF).astype(np.uint16), buckets),
-                        "first_places": as_binaries(np.minimum.reduceat(places, runs[:-1]), buckets),
-                    }
-                )
+                number = chunk["chunk"][0].as_py()
+                entries = {
+                    "bucket": keys >> 32,
+                    "token": keys & 0xFFFFFFFF,
+                    "count": np.diff(runs).clip(max=0xFFFF),
+                    "chunk": np.full(len(keys), number),
+                    "first_place": np.minimum.reduceat(places, runs[:-1]),
+                }
+                yield from self.to_buckets.pack(entries, number).to_batches()
 
     def add_up(self, bucket: pa.Table) -> pa.Table:
         """Tell each chunk the total count and the pivot of those of its tokens that more than one text holds."""
-        tokens, lengths = _unpacked(bucket["tokens"], np.uint32)
-        rows = np.repeat(np.arange(len(bucket), dtype=np.int32), lengths)
-        order = np.argsort(tokens)
-        runs = _run_bounds(tokens[order])
-        totals = np.add.reduceat(_unpacked(bucket["counts"], np.uint16)[0][order], runs[:-1], dtype=np.int64)
+        counted = self.to_buckets.unpack(bucket)
+        order = np.argsort(counted["token"])
+        runs = run_bounds(counted["token"][order])
+        totals = np.add.reduceat(counted["count"][order], runs[:-1], dtype=np.int64)
 
         n_chunks = np.diff(runs)[totals > 1]
-        shared = order[np.repeat(totals > 1, np.diff(runs))]
-        chunks = bucket["chunk"].to_numpy()[rows[shared]]
-        holders = (chunks << _PLACE_BITS) + _unpacked(bucket["first_places"], np.uint16)[0][shared]
-        pivots = np.repeat(np.minimum.reduceat(holders, bounds_of(n_chunks)[:-1]), n_chunks)
-        counts = np.repeat(totals[totals > 1].clip(max=0xFFFFFFFF).astype(np.uint32), n_chunks)
-
-        by_chunk = np.lexsort((pivots, chunks))
-        bounds = _run_bounds(chunks[by_chunk])
-        return pa.table(
-            {
-                "bucket": bucket["bucket"][: len(bounds) - 1],
-                "chunk": chunks[by_chunk[bounds[:-1]]],
-                "tokens": as_binaries(tokens[shared[by_chunk]], bounds),
-                "counts": as_binaries(counts[by_chunk], bounds),
-                "pivots": as_binaries(pivots[by_chunk], bounds),
-            }
-        )
+        kept = order[np.repeat(totals > 1, np.diff(runs))]
+        shared = {name: column[kept] for name, column in counted.items()}
+        holders = (shared["chunk"] << _PLACE_BITS) + shared["first_place"]
+        shared["pivot"] = np.repeat(np.minimum.reduceat(holders, bounds_of(n_chunks)[:-1]), n_chunks)
+        shared["count"] = np.repeat(totals[totals > 1].clip(max=0xFFFFFFFF), n_chunks)
 
-    def profile(self, chunk: pa.Table, shared: pa.Table) -> pa.Table:
+        # Equal pivots compress better side by side.
+        by_pivot = np.argsort(shared["pivot"])
+        return self.to_chunks.pack({name: own[by_pivot] for name, own in shared.items()}, bucket["route"][0].as_py())
+
+    def profile(self, chunk: pa.Table, parcels: pa.Table) -> pa.Table:
         """Order each text's shingles by count and pivot, and read its neighbourhoods off the prefix."""
         hashes, bounds = shingle_sets(chunk["text"].combine_chunks(), self.width)
-        tokens, lengths = _unpacked(shared["tokens"], np.uint32)
-        pivots = _unpacked(shared["pivots"], np.int64)[0]
-        by_rarity = np.lexsort((pivots, _unpacked(shared["counts"], np.uint32)[0]))
-        keys = np.repeat(shared["bucket"].to_numpy(), lengths) << 32 | tokens
+        shared = self.to_chunks.unpack(parcels)
+        by_rarity = np.lexsort((shared["pivot"], shared["count"]))
+        keys = shared["bucket"].astype(np.int64) << 32 | shared["token"]
         ranks = pc.index_in(self._keys(hashes), pa.array(keys[by_rarity])).fill_null(-1).to_numpy()
-        pivots = pivots[by_rarity]
+        pivots = shared["pivot"][by_rarity]
 
         sizes = np.diff(bounds)
         n_shared = np.diff(bounds_of(ranks >= 0)[bounds])
@@ -195,18 +191,5 @@ class _Census:
         )
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        buckets = (hashes >> 32) * np.uint64(self.n_buckets) >> 32
+        buckets = (hashes >> 32) * np.uint64(self.to_buckets.n_keys) >> 32
         return (buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
-
-
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values."""
-    is_bound = np.ones(len(values) + 1, bool)
-    is_bound[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(is_bound)
-
-
-def _unpacked(binaries: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in a column of packed arrays, and how many each row holds."""
-    data, bounds = raw_bytes(binaries.combine_chunks())
-    return data.view(dtype), np.diff(bounds) // np.dtype(dtype).itemsize
