@@ -1,10 +1,17 @@
-"""Logistic regression on a bounded sample that is already in memory."""
+"""Logistic regression by Newton steps, on rows in memory or on sums that tasks have made of theirs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _MAX_STEPS = 100
+# A step that promises less than this share of the loss is the last.
+_TOLERANCE = 1e-6
+
+# A loss, its gradient and its matrix of second derivatives.
+Expansion = tuple[float, np.ndarray, np.ndarray]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -15,21 +22,36 @@ def fit_logistic(signed: np.ndarray, weights: np.ndarray, prior: np.ndarray, pen
     """The coefficients ``w`` that minimise ``sum(weights * log(1 + exp(-signed @ w))) + penalty * |w - prior|² / 2``.
 
     A row of ``signed`` holds the features of a positive example, the negated ones of a negative example, or the
-    difference between a winner's and a loser's. Newton steps are halved until they lower the loss.
+    difference between a winner's and a loser's.
     """
+    return minimise(lambda coefficients: logistic_loss(signed, weights, coefficients), prior, penalty)
+
+
+def logistic_loss(signed: np.ndarray, weights: np.ndarray, coefficients: np.ndarray) -> Expansion:
+    """The loss of some rows, without a penalty. Those of several sets of rows add up."""
+    margins = signed @ coefficients
+    wrong = sigmoid(-margins)
+    scaled = signed * np.sqrt(weights * wrong * (1 - wrong))[:, None]
+    return weights @ np.logaddexp(0, -margins), -(weights * wrong) @ signed, scaled.T @ scaled
+
+
+def minimise(expand: Callable[[np.ndarray], Expansion], prior: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise a convex loss plus ``penalty * |w - prior|² / 2``. Steps are halved until they lower that sum."""
 
-    def loss(coefficients: np.ndarray) -> float:
-        return weights @ np.logaddexp(0, -signed @ coefficients) + penalty * np.sum((coefficients - prior) ** 2) / 2
+    def penalised(coefficients: np.ndarray) -> Expansion:
+        (loss, gradient, curvature), away = expand(coefficients), coefficients - prior
+        return loss + penalty * away @ away / 2, gradient + penalty * away, curvature + penalty * np.eye(len(prior))
 
     coefficients = np.array(prior, float)
+    loss, gradient, curvature = penalised(coefficients)
+    step = np.linalg.solve(curvature, gradient)
     for _ in range(_MAX_STEPS):
-        wrong = sigmoid(-signed @ coefficients)
-        gradient = penalty * (coefficients - prior) - signed.T @ (weights * wrong)
-        curvature = (signed.T * (weights * wrong * (1 - wrong))) @ signed + penalty * np.eye(len(prior))
-        step, before = np.linalg.solve(curvature, gradient), loss(coefficients)
-        while loss(coefficients - step) > before and np.abs(step).max() > 1e-9:
+        if gradient @ step <= _TOLERANCE * loss:
+            return coefficients - step
+        trial = penalised(coefficients - step)
+        if trial[0] > loss:
             step /= 2
-        coefficients -= step
-        if np.abs(step).max() < 1e-7:
-            break
+        else:
+            coefficients, (loss, gradient, curvature) = coefficients - step, trial
+            step = np.linalg.solve(curvature, gradient)
     return coefficients

@@ -3,24 +3,30 @@
 A document's *strength* is linear in features of its text, and one document is preferred to another with the logistic
 function of their difference in strength. The weights are fitted to preference pairs, which may come from raters or
 be derived from good and bad labels.
+
+The features tell a text's form, and its vocabulary by the shares of hashed words and pairs of bytes. They are computed
+once and stored. The pairs stay on the executors, which send only sums for each Newton step.
+
+Raters seldom see well-formed gibberish. So every winner is also preferred to a twin of the same form whose spelling is
+scrambled, which teaches the model the vocabulary of good texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.batches import Tokens, annotate
-from cohortcast.llm.corpus import drawn_labels
-from cohortcast.llm.logistic import fit_logistic, sigmoid
+from cohortcast.llm.batches import Tokens, annotate, as_binaries, hash_values, raw_bytes, sliced
+from cohortcast.llm.corpus import drawn_labels, large_scratch
+from cohortcast.llm.logistic import Expansion, logistic_loss, minimise
 from cohortcast.llm.shingles import hashed_runs
-from cohortcast.storage import materialize, short_lived_scratch
+from cohortcast.storage import ScratchTable, materialize, short_lived_scratch
 
 # The share of a text's words that match each pattern is a feature.
 WORD_PATTERNS = {
@@ -34,7 +40,15 @@ WORD_PATTERNS = {
     "before a comma": r"\pL,$",
     "with doubled marks": r"[!?]{2}",
 }
-N_FEATURES = 2 * (len(WORD_PATTERNS) + 2) + 2
+N_FORM_FEATURES = 2 * (len(WORD_PATTERNS) + 2) + 2
+# Words and pairs of bytes are hashed to this many places each.
+N_WORD_PLACES, N_PAIR_PLACES = 256, 101
+N_FEATURES = N_FORM_FEATURES + N_WORD_PLACES + N_PAIR_PLACES
+PENALTY = 0.1
+
+# A text's stored features. The root of a hashed share is kept in 255ths.
+_RECORD = np.dtype([("form", "<f4", N_FORM_FEATURES), ("vocabulary", "u1", N_WORD_PLACES + N_PAIR_PLACES)])
+_PAIRS_PER_TASK = 12_500
 
 # Strengths are counted in bins of this width between these limits, which bounds the histogram at any corpus size.
 STRENGTH_STEP, MAX_STRENGTH = 0.001, 100.0
@@ -57,13 +71,20 @@ class QualityModel:
         kept. Rows are scored one by one, so repeats get equal results and an empty table gives none. Input columns with
         these names are replaced.
         """
+        return self.judge(annotate(docs, "strength double", lambda texts: [_strengths(_records(texts), self.weights)]))
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add ``score`` and ``predicted`` to rows that have their ``strength``."""
+        score = 1 / (1 + F.exp(self.threshold - _limited_strength()))
+        return rows.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
-        def score(texts: pa.Array) -> list:
-            strengths = (text_features(texts) * self.weights).sum(axis=1)
-            scores = sigmoid(strengths.clip(-MAX_STRENGTH, MAX_STRENGTH) - self.threshold)
-            return [strengths, scores, (scores >= 0.5).astype(np.int32)]
 
-        return annotate(docs, "strength double, score double, predicted int", score)
+@dataclass(frozen=True)
+class Ranking:
+    """A model, and ``doc_id``, ``strength``, ``score`` and ``predicted`` for each row that it was fitted on."""
+
+    model: QualityModel
+    scores: DataFrame
 
 
 def fit_from_preferences(
@@ -74,28 +95,32 @@ def fit_from_preferences(
     Pairs with a null or unknown id are ignored. Without any pair all strengths are 0, and everything is kept.
     """
     with short_lived_scratch():
-        featured = _featured(docs)
-        weights = _fit_weights(featured, preferences, max_pairs)
-        return QualityModel(weights, quantile, float(_quantiles(_binned(featured, weights), np.array([quantile]))[0]))
+        weights, strengths = _fit(docs, preferences, max_pairs)
+        return QualityModel(weights, quantile, float(_quantiles(_binned(strengths), np.array([quantile]))[0]))
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> QualityModel:
+    """The model of :func:`rank_by_labels`."""
+    with short_lived_scratch():
+        return rank_by_labels(docs, labels, max_labels).model
+
+
+def rank_by_labels(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> Ranking:
     """Fit on pairs of a good and a bad document, among at most ``max_labels`` with a ``quality`` of 1 or 0.
 
-    The threshold is the quantile of the whole corpus that agrees best with those labels, the middle one in a tie.
+    The threshold is the quantile of the whole corpus that agrees best with those labels, the middle one in a tie. The
+    scores are those of :meth:`QualityModel.apply`, odd rows included, but no text is read a second time for them.
     """
-    with short_lived_scratch():
-        featured = _featured(docs)
-        drawn = materialize(drawn_labels(labels, "quality", max_labels), "labels")
-        weights = _fit_weights(featured, pair_labels(drawn), max_labels)
-        binned = _binned(featured, weights)
-        levels = np.arange(N_QUANTILES) / N_QUANTILES
-        thresholds = _quantiles(binned, levels)
-        labelled = binned.join(F.broadcast(drawn), "doc_id").groupBy("bin").agg(F.sum(2 * F.col("label") - 1))
-        bins, surplus_of_good = np.array(sorted(labelled.collect()), np.int64).reshape(-1, 2).T
+    drawn = materialize(drawn_labels(labels, "quality", max_labels), "labels")
+    weights, strengths = _fit(docs, pair_labels(drawn), max_labels)
+    binned, levels = _binned(strengths), np.arange(N_QUANTILES) / N_QUANTILES
+    thresholds = _quantiles(binned, levels)
+    labelled = binned.join(F.broadcast(drawn), "doc_id").groupBy("bin").agg(F.sum(2 * F.col("label") - 1))
+    bins, surplus_of_good = np.array(sorted(labelled.collect()), np.int64).reshape(-1, 2).T
     errors = np.concatenate([[0], np.cumsum(surplus_of_good)])[np.searchsorted(bins * STRENGTH_STEP, thresholds)]
     best = np.flatnonzero(errors == errors.min())
-    return QualityModel(weights, float(levels[best[len(best) // 2]]), float(thresholds[best[len(best) // 2]]))
+    model = QualityModel(weights, float(levels[best[len(best) // 2]]), float(thresholds[best[len(best) // 2]]))
+    return Ranking(model, model.judge(strengths))
 
 
 def pair_labels(labels: DataFrame) -> DataFrame:
@@ -109,9 +134,53 @@ def pair_labels(labels: DataFrame) -> DataFrame:
     return pairs.selectExpr("if(label = 1, doc_id, rival) AS winner_id", "if(label = 1, rival, doc_id) AS loser_id")
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
+def _records(texts: pa.Array) -> np.ndarray:
+    words, records = Tokens.words(texts), np.empty(len(texts), _RECORD)
+    records["form"] = _form_features(words)
+    records["vocabulary"] = np.rint(255 * _vocabulary_features(words))
+    return records
+
+
+def _vectors(records: np.ndarray) -> np.ndarray:
+    return np.column_stack([records["form"], records["vocabulary"] / 255])
+
+
+def _scrambled(vectors: np.ndarray) -> np.ndarray:
+    """The expected features of the same texts if their words and pairs of bytes went to other places at random."""
+    form, *hashed = np.split(vectors, [N_FORM_FEATURES, N_FORM_FEATURES + N_WORD_PLACES], axis=1)
+    return np.column_stack([form, *(np.broadcast_to(own.mean(axis=1, keepdims=True), own.shape) for own in hashed)])
+
+
+def _strengths(records: np.ndarray, weights: Sequence[float]) -> np.ndarray:
+    """Summed row by row, so that a text's strength does not depend on its place in a batch."""
+    return (_vectors(records) * weights).sum(axis=1)
+
+
+def _unpacked(features: pa.Array) -> np.ndarray:
+    return raw_bytes(features)[0].view(_RECORD)
+
+
+def _vocabulary_features(words: Tokens) -> np.ndarray:
+    """Per text, the roots of the shares of its hashed lower-case words, and of the pairs of bytes within them."""
+    lower = pc.utf8_lower(words.distinct)
+    data, bounds = raw_bytes(lower)
+    follows = np.ones(len(data) + 1, bool)
+    follows[bounds] = False
+    seconds = np.flatnonzero(follows)
+    pair_places = ((data[seconds - 1].astype(np.int32) << 8 | data[seconds]) % N_PAIR_PLACES).astype(np.uint8)
+    word_places = (hash_values(lower) % N_WORD_PLACES).astype(np.int64)
+    by_pairs = _root_shares(*words.expand(pair_places, np.searchsorted(seconds, bounds)), N_PAIR_PLACES)
+    return np.column_stack([_root_shares(word_places[words.codes], words.bounds, N_WORD_PLACES), by_pairs])
+
+
+def _root_shares(places: np.ndarray, bounds: np.ndarray, n_places: int) -> np.ndarray:
+    totals = np.diff(bounds)
+    cells = np.repeat(np.arange(len(totals)) * n_places, totals) + places
+    return np.sqrt(np.bincount(cells, minlength=len(totals) * n_places).reshape(-1, n_places) / (totals[:, None] + 3))
+
+
+def _form_features(words: Tokens) -> np.ndarray:
     """Per text: shares of kinds of words and of repetition, their square roots, and the log of two lengths."""
-    words = Tokens.words(texts)
     kinds = [pc.match_substring_regex(words.distinct, pattern) for pattern in WORD_PATTERNS.values()]
     per_word = [column.to_numpy(zero_copy_only=False) for column in (*kinds, pc.utf8_length(words.distinct))]
     totals = words.totals(np.array(per_word, float).T)
@@ -120,15 +189,24 @@ def text_features(texts: pa.Array) -> np.ndarray:
     stutters = owners[1:][(words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])]
     repeated_runs = np.maximum(words.counts - 2 - np.diff(hashed_runs(words, 3)[1]), 0)
     # A few ordinary words are added to every text, so that a single word does not make an extreme share.
-    counts = np.column_stack([totals[:, :-1], np.bincount(stutters, minlength=len(texts)), repeated_runs])
+    counts = np.column_stack([totals[:, :-1], np.bincount(stutters, minlength=len(totals)), repeated_runs])
     shares = counts / (words.counts[:, None] + 3)
     word_length = totals[:, -1] / np.maximum(words.counts, 1)
     return np.column_stack([shares, np.sqrt(shares), np.log1p(words.counts) / 10, np.log1p(word_length) / 3])
 
 
-def _featured(docs: DataFrame) -> DataFrame:
-    featured = annotate(docs, "features array<double>", lambda texts: [list(text_features(texts))])
-    return materialize(featured.select("doc_id", "features"), "features")
+def _fit(docs: DataFrame, preferences: DataFrame, max_pairs: int) -> tuple[list[float], DataFrame]:
+    """The weights, and a stored table of each row's ``doc_id`` and ``strength``."""
+
+    def packed(texts: pa.Array) -> list:
+        return [as_binaries(_records(texts).view(np.uint8), np.arange(len(texts) + 1) * _RECORD.itemsize)]
+
+    featured = large_scratch(annotate(docs, "features binary", packed).select("doc_id", "features"), "features")
+    weights = _fit_weights(featured.rows, preferences, max_pairs)
+    strength = F.arrow_udf(lambda features: pa.array(_strengths(_unpacked(features), weights)), "double")
+    strengths = materialize(featured.rows.select("doc_id", strength("features").alias("strength")), "strengths")
+    featured.drop()
+    return weights, strengths
 
 
 def _fit_weights(featured: DataFrame, preferences: DataFrame, max_pairs: int) -> list[float]:
@@ -141,17 +219,38 @@ def _fit_weights(featured: DataFrame, preferences: DataFrame, max_pairs: int) ->
     own = compared.groupBy("doc_id").agg(F.min("features").alias("features"))
     for side in sides:
         pairs = pairs.join(own.toDF(side, f"{side}_features"), side)
-    difference = F.zip_with("winner_id_features", "loser_id_features", lambda winner, loser: winner - loser)
-    differences = pairs.select(*sides, difference).toArrow()
-    ordered = differences.sort_by([(side, "ascending") for side in sides]).column(2).combine_chunks()
-    signed = ordered.flatten().to_numpy().reshape(-1, N_FEATURES)
-    return fit_logistic(signed, np.ones(len(signed)), np.zeros(N_FEATURES), penalty=0.1).tolist()
+    compared_pairs = ScratchTable(pairs.select(*(f"{side}_features" for side in sides)), "compared")
+    parts = compared_pairs.rows.toDF("winner", "loser").coalesce(max(max_pairs // _PAIRS_PER_TASK, 1))
+    weights = minimise(lambda trial: _pair_loss(parts, trial), np.zeros(N_FEATURES), PENALTY)
+    compared_pairs.drop()
+    return weights.tolist()
+
+
+def _pair_loss(pairs: DataFrame, weights: np.ndarray) -> Expansion:
+    """The loss of all pairs. A task sends one array of fixed size, with the upper half of the curvature."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper = np.triu_indices(N_FEATURES)
+        sums = np.zeros(1 + N_FEATURES + len(upper[0]))
+        for batch in sliced(batches, by="winner"):
+            winners, losers = (_vectors(_unpacked(batch[side])) for side in ("winner", "loser"))
+            signed = np.concatenate([winners - losers, winners - _scrambled(winners)])
+            loss, gradient, curvature = logistic_loss(signed, np.ones(len(signed)), weights)
+            sums += np.concatenate([[loss], gradient, curvature[upper]])
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    upper, half = np.triu_indices(N_FEATURES), np.zeros((N_FEATURES, N_FEATURES))
+    parts = (np.frombuffer(own) for [own] in pairs.mapInArrow(add_up, "sums binary").collect())
+    [loss], gradient, half[upper] = np.split(sum(parts, np.zeros(1 + N_FEATURES + len(upper[0]))), [1, 1 + N_FEATURES])
+    return loss, gradient, half + np.triu(half, 1).T
+
+
+def _limited_strength() -> Column:
+    return F.greatest(F.least("strength", F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
 
 
-def _binned(featured: DataFrame, weights: Sequence[float]) -> DataFrame:
-    strength = sum(F.col("features")[place] * weight for place, weight in enumerate(weights))
-    limited = F.greatest(F.least(strength, F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
-    return featured.select("doc_id", F.round(limited / STRENGTH_STEP).cast("bigint").alias("bin"))
+def _binned(strengths: DataFrame) -> DataFrame:
+    return strengths.select("doc_id", F.round(_limited_strength() / STRENGTH_STEP).cast("bigint").alias("bin"))
 
 
 def _quantiles(binned: DataFrame, levels: np.ndarray) -> np.ndarray:

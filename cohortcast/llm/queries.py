@@ -19,7 +19,7 @@ from cohortcast.llm.license_templates import NAMES, NOTICES
 from cohortcast.llm.packing import pack_documents
 from cohortcast.llm.pii import find_personal_data
 from cohortcast.llm.pii_patterns import PATTERN_KINDS
-from cohortcast.llm.quality_ranking import fit_from_labels
+from cohortcast.llm.quality_ranking import rank_by_labels
 from cohortcast.llm.token_files import read_token_files, write_token_files
 from cohortcast.llm.tokenizing import tokenizer_file
 from cohortcast.llm.toxicity import ToxicityModel, fit_toxicity
@@ -194,8 +194,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a ranking that has not seen the labels of the ``held_out`` third."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_HOLD_OUT)
-    model = fit_from_labels(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return model.apply(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+    ranking = rank_by_labels(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return ranking.scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

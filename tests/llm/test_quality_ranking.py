@@ -1,3 +1,5 @@
+import codecs
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,9 +7,10 @@ from pyspark.sql import functions as F
 from cohortcast.llm import queries
 from cohortcast.llm.corpus import in_fold
 from cohortcast.llm.logistic import fit_logistic, sigmoid
-from cohortcast.llm.quality_ranking import fit_from_labels, fit_from_preferences, pair_labels
+from cohortcast.llm.quality_ranking import fit_from_labels, fit_from_preferences, pair_labels, rank_by_labels
 from cohortcast.storage import small_table
-from tests.llm.documents import LONG_TEXT, ODD_ROWS, as_folder, prose, table_of
+from tests.llm import plain_models
+from tests.llm.documents import LONG_TEXT, ODD_ROWS, as_folder, in_order, prose, table_of
 
 PAIRS = "winner_id bigint, loser_id bigint"
 
@@ -57,3 +60,35 @@ def test_odd_rows_are_scored_and_without_preferences_all_tie_and_stay(spark, odd
     undecided = fit_from_preferences(odd_docs, small_table(spark, [], PAIRS), quantile=0.5)
     assert {row.predicted for row in undecided.apply(odd_docs).collect()} == {1}
     assert fit_from_labels(no_docs, labels).apply(no_docs).collect() == []
+
+
+def test_weights_threshold_and_scores_equal_a_plain_fit(spark):
+    # The junk is made up for the test: shouted words, prices and a stutter, in growing amounts.
+    texts = [f"{prose(n, 60 - n)} {prose(-n, n).upper()} {'$9!! buy buy, É ' * (n % 4)}" for n in range(40)]
+    texts += [None, "", "one", " ü\t漢字 "]
+    pairs = [(n, n + gap) for n in range(30) for gap in (4, 9)] + [(12, 3), (0, 41)]
+    docs = table_of(spark, enumerate(texts))
+    model = fit_from_preferences(docs, small_table(spark, pairs, PAIRS), quantile=0.25)
+
+    features = np.array([plain_models.quality_features(text) for text in texts])
+    twins = np.array([plain_models.quality_features(text, scrambled=True) for text in texts])
+    signed = np.array([features[won] - other for won, lost in pairs for other in (features[lost], twins[won])])
+    weights = plain_models.descend(signed, np.ones(len(signed)), np.zeros(features.shape[1]), 0.1)
+    strengths = features @ weights
+    threshold = np.sort(strengths)[10:12].mean()
+    assert model.weights == pytest.approx(weights, abs=1e-4) and model.threshold == pytest.approx(threshold, abs=1e-3)
+    scores = [row.score for row in model.apply(docs).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(1 / (1 + np.exp(threshold - strengths)), abs=1e-3)
+
+
+def test_stored_features_score_like_the_texts_and_gibberish_ranks_lower(spark, sample_docs, sample_labels):
+    ranking = rank_by_labels(sample_docs, sample_labels.where(~in_fold(*queries.QUALITY_HOLD_OUT)))
+    from_texts = ranking.model.apply(sample_docs).select(*ranking.scores.columns)
+    assert in_order(ranking.scores.collect()) == in_order(from_texts.collect())
+
+    good = sample_docs.join(sample_labels.where("quality = 1").where(in_fold(*queries.QUALITY_HOLD_OUT)), "doc_id")
+    # The gibberish is made up for the test, by rotating the letters of good texts that the fit has no labels of.
+    rotated = table_of(spark, [(row.doc_id, codecs.encode(row.text, "rot13")) for row in good.collect()])
+    originals = dict(ranking.scores.select("doc_id", "strength").collect())
+    lower = [row.strength < originals[row.doc_id] for row in ranking.model.apply(rotated).collect()]
+    assert len(lower) > 50 and np.mean(lower) > 0.95
