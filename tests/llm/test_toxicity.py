@@ -12,6 +12,7 @@ from cohortcast.llm.abuse_grammar import STAGES, Role, Word, clause_automaton
 from cohortcast.llm.corpus import in_fold
 from cohortcast.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
 from cohortcast.storage import small_table
+from tests.llm import plain_models
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, in_order, prose, table_of, texts_of
 
 
@@ -96,3 +97,19 @@ def test_odd_rows_are_clean_and_a_threat_at_the_end_of_a_long_text_is_found(spar
     kept = drop_toxic(docs, model)
     assert texts_of(kept) == in_order(ODD_ROWS) and kept.dtypes == docs.dtypes
     assert model.apply(no_docs).collect() == []
+
+
+def test_insults_coefficients_and_scores_equal_a_plain_fit(spark):
+    abuse = ["You are a zorblat.", "What a zorblat!", "I will hurt you, zorblat.", "You grumwit{}!"]
+    harmless = ["She said you are an idiot.", "You are not stupid.", "Take out the trash.", "", "", ""]
+    toxic = [f"{prose(seed, 27)} {abuse[seed % 4].format(chr(97 + seed % 23))}" for seed in range(1, 81)]
+    clean = [f"{prose(seed, 27 + seed % 3 * 9)} {harmless[seed % 6]}" for seed in range(100, 500)]
+    texts, labels = [*toxic, toxic[0], toxic[0], *clean], [1] * 82 + [0] * 400
+    docs = table_of(spark, enumerate(texts))
+    model = fit_toxicity(docs, small_table(spark, enumerate(labels), "doc_id bigint, toxic int"))
+
+    entries, coefficients, scores = plain_models.toxicity_fit(texts, labels)
+    assert "zorblat " in entries and any(entry.startswith("grum") for entry in entries)
+    assert sorted([*(f"{word} " for word in model.insults), *model.insult_stems]) == entries
+    assert model.coefficients == pytest.approx(coefficients, abs=1e-4)
+    assert [row.score for row in model.apply(docs).orderBy("doc_id").collect()] == pytest.approx(scores, abs=1e-4)
