@@ -76,7 +76,7 @@ class Tables(ABC):
 
 @dataclass(frozen=True)
 class ParquetTables(Tables):
-    """Tables stored as ``NAME.parquet``, plainly or in versions, but for those whose location is given in ``elsewhere``."""
+    """Tables stored as ``NAME.parquet``, plainly or in versions, unless ``elsewhere`` gives their location."""
 
     elsewhere: Mapping[str, str] = field(default_factory=dict)
     bucketed: BucketedEvents | None = None
