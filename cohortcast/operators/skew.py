@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,20 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(first_per_key, rows.schema)
 
 
+def thin_to_latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Like :func:`thin_copies`, but the row that stays is one with its key's highest ``order``."""
+    columns = list(keys)
+
+    def last_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_order = pc.array_sort_indices(batch[order], null_placement="at_start")
+            numbered = pa.table(batch.select(columns).take(by_order)).append_column("_row", by_order)
+            lasts = numbered.group_by(columns, use_threads=False).aggregate([("_row", "last")])
+            yield batch.take(lasts["_row_last"].combine_chunks())
+
+    return rows.mapInArrow(last_per_key, rows.schema)
+
+
 def summarise_expansion(
     rows: DataFrame, key: str, table: DataFrame, on: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

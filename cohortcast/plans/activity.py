@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.domain import ACTIVITY_TOTALS, DEVICE_KEY, MISSING
-from cohortcast.operators.grouping import group_sizes
+from cohortcast.operators.grouping import as_name_value_rows, group_sizes
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.skew import summarise_expansion
 from cohortcast.plans import apps
@@ -24,6 +24,9 @@ from cohortcast.storage import materialize
 # A device without app rows stands for one placeholder row that belongs to no app, label or category.
 INACTIVE_TOTALS = {"device_occur": 1, "sum_of_labels": MISSING, "sum_of_app": MISSING, "sum_of_category": MISSING}
 
+# The totals that add up squared group sizes, and the column that forms each one's groups.
+_SQUARED_BY = {"sum_of_labels": "label_id", "sum_of_app": "app_id", "sum_of_category": "category_key"}
+
 
 def attach_devices(app_events: DataFrame, device_events: DataFrame) -> DataFrame:
     """Give every app row its event's ``device_id``, and ``event_known`` to tell orphans from anonymous events."""
@@ -91,6 +94,30 @@ def activity_totals(
     return summarise_expansion(counts, "device_id", labels, ["app_id"], roll_up)
 
 
+def activity_groups(counts: DataFrame, label_weights: DataFrame) -> DataFrame:
+    """The groups whose sizes :func:`activity_totals` squares: ``n_rows`` per device, ``column_name`` and ``value``.
+
+    Unlike the totals, these sizes can be added up over parts of the app rows.
+    """
+    weighted = _weighted(lookup(counts, label_weights, ["app_id"]))
+    members = as_name_value_rows(weighted, list(_SQUARED_BY.values()), keep=["device_id", "n_rows"])
+    return members.groupBy("device_id", "column_name", "value").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def activity_growth(groups: DataFrame) -> DataFrame:
+    """By how much each device's totals rise when ``added`` rows bring some :func:`activity_groups` to ``n_rows``.
+
+    A square rises by the added rows times the sum of the old and the new size, so no other group is needed.
+    """
+    terms = groups.selectExpr(
+        "device_id",
+        "added",
+        "if(column_name = 'app_id', 1L, 0L) AS device_occur",
+        *(f"if(column_name = '{column}', 2 * n_rows - added, 0L) AS {total}" for total, column in _SQUARED_BY.items()),
+    )
+    return terms.groupBy("device_id").agg(*(_checked_sum("added", total).alias(total) for total in ACTIVITY_TOTALS))
+
+
 def expanded_rows(
     devices: DataFrame,
     app_events: DataFrame,

@@ -170,6 +170,13 @@ class OwnFolder:
         file_system, path = _resolve(self._spark, self._path)
         file_system.delete(path, True)
 
+    def publish(self, location: str) -> None:
+        """Give the finished folder a free name, under which its readers see all of it or none."""
+        require_new(self._spark, location)
+        file_system, path = _resolve(self._spark, self._path)
+        if not file_system.rename(path, _resolve(self._spark, location)[1]):
+            raise OSError(f"{self._path} could not be renamed to {location}.")
+
 
 class OwnTable(OwnFolder):
     """A table in a folder of its writer's own."""
@@ -215,6 +222,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its file system, from that file system's root."""
     file_system, path = _resolve(spark, location)

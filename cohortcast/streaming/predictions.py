@@ -10,11 +10,11 @@ from cohortcast.functions import probability as P
 from cohortcast.learners import load_model
 from cohortcast.operators.ensembling import average
 from cohortcast.operators.metrics import with_class_code
-from cohortcast.operators.skew import thin_copies
-from cohortcast.plans.predictions import FIT_KEY, N_CLASSES, current_predictions, distinct_fits
+from cohortcast.operators.skew import thin_copies, thin_to_latest
+from cohortcast.plans.predictions import FIT_KEY, N_CLASSES, distinct_fits, is_valid
 from cohortcast.sources.batch_tables import AppendTable
-from cohortcast.sources.state_table import StateTable, within_ranges_of
-from cohortcast.storage import materialize
+from cohortcast.sources.state_table import StateTable
+from cohortcast.streaming.keyed_state import latest_changes
 from cohortcast.streaming.runner import CATCH_UP, StreamJob, Trigger, each_batch, start
 
 
@@ -48,27 +48,24 @@ def keep_fit_averages(fits: DataFrame, folder: str, trigger: Trigger = CATCH_UP)
 def keep_log_losses(written: DataFrame, devices: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamJob:
     """Each model's out-of-fold ``log_loss`` over its ``n_devices`` current predictions; ``devices`` is static.
 
-    The state holds the latest valid row per device and model, so a correction replaces the loss of the row it
-    supersedes. Each model keeps a running count and an exact sum, to which a batch adds its new losses less the old.
+    The state store holds the loss of each device's latest valid row per model, and a batch looks up only its own
+    devices. Each model keeps a running count and an exact sum, to which a batch adds its new losses less those that
+    they supersede.
     """
-    spark, pair = written.sparkSession, ["device_id", "model"]
-    losses = StateTable(spark, f"{folder}/losses", "device_id bigint, model string, loss decimal(20, 18)", pair)
     schema = "model string, n_devices bigint, total decimal(38, 18)"
-    scores = StateTable(spark, f"{folder}/scores", schema, ["model"], ["n_devices", "total"])
-    labels = with_class_code(devices, "target", CLASSES).select("device_id", "class_code")
+    scores = StateTable(written.sparkSession, f"{folder}/scores", schema, ["model"], ["n_devices", "total"])
 
     def update(changes: DataFrame, batch: int) -> None:
-        # Labels are joined after the aggregation, when a device has at most one row per model.
-        changes = materialize(changes, "changes")
-        labelled = changes.join(labels.where(within_ranges_of(changes, "device_id")), "device_id")
-        new = losses.write(batch, labelled.withColumn("loss", P.loss("probability", "class_code", N_CLASSES)))
-        old = losses.matching(new, pair, before=batch)
-        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        sums = F.sum("sign").alias("n_devices"), F.expr("sum(sign * loss)").alias("total")
-        scores.write(batch, signed.groupBy("model").agg(*sums))
+        sums = F.sum("sign").alias("n_devices"), F.expr("sum(sign * cast(loss AS decimal(20, 18)))").alias("total")
+        scores.write(batch, changes.groupBy("model").agg(*sums))
 
     def read() -> DataFrame:
         return scores.read().selectExpr("model", "n_devices", "double(total) / n_devices AS log_loss")
 
-    latest = current_predictions(written.select(*pair, "row_pos", "probability"))
-    return start(each_batch(latest, update), folder, trigger, read)
+    # Rows are thinned before they meet their labels, so that a hot device brings few to the join and to the state.
+    valid = written.select("device_id", "model", "row_pos", "probability").where(is_valid())
+    labels = with_class_code(devices, "target", CLASSES).select("device_id", "class_code")
+    labelled = thin_to_latest(valid, ["device_id", "model"], "row_pos").join(labels, "device_id")
+    losses = labelled.withColumn("loss", P.loss("probability", "class_code", N_CLASSES))
+    changes = latest_changes(losses, "device_id", "model", "row_pos", "loss")
+    return start(each_batch(changes, update), folder, trigger, read)

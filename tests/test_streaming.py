@@ -36,7 +36,7 @@ SMALL_NET = NeuralNet(hidden_layers=(8, 8), max_epochs=1, n_bags=2)
 JOBS = {
     "handsets": (streams.FINAL_HANDSETS_SQL, "handsets"),
     "hourly-activity": (streams.HOURLY_ACTIVITY_SQL, "hours"),
-    "activity": (streams.FINAL_ACTIVITY_TOTALS_SQL, "totals"),
+    "activity": (streams.FINAL_ACTIVITY_TOTALS_SQL, "summed_totals"),
     "event-join": (streams.MATCHED_APP_ROWS_SQL, "early"),
     "fit-averages": (streams.FIT_AVERAGES_SQL, "means"),
     "log-loss": (streams.FINAL_LOG_LOSS_SQL, "scores"),
