@@ -96,18 +96,19 @@ def _quantised(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Rows:
-    """Anchors or candidates inside a task. Their labels are codes that both sides share."""
+    """Anchors or candidates inside a task. Both sides share their label codes, and a ``bound`` on every score."""
 
     table: pa.Table
     ids: np.ndarray
     labels: np.ndarray
     matrix: np.ndarray
+    bound: int
 
     def __getitem__(self, places: np.ndarray) -> _Rows:
-        return _Rows(self.table.take(places), self.ids[places], self.labels[places], self.matrix[places])
+        return _Rows(self.table.take(places), self.ids[places], self.labels[places], self.matrix[places], self.bound)
 
     def scores(self, candidates: _Rows, places: np.ndarray | slice) -> np.ndarray:
-        return strassen.multiply(self.matrix, np.ascontiguousarray(candidates.matrix[places].T))
+        return strassen.multiply_bounded(self.matrix, np.ascontiguousarray(candidates.matrix[places].T), self.bound)
 
 
 _Search = Callable[[_Rows, _Rows], WindowHeaps]
@@ -159,7 +160,9 @@ def _run_task(block: pa.Table, stripe: pa.Table, search: _Search) -> pa.Table:
     if np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64).max() >= SCORE_LIMIT / 2:
         raise ValueError("A vector is too long for exact 64-bit scores. Normalise the vectors or lower the scale.")
     labels = both["label"].combine_chunks().dictionary_encode().indices.to_numpy()
-    rows = _Rows(both.drop_columns("vector"), both["vec_id"].to_numpy(), labels, matrix)
+    # No inner product is larger in size than the squared length of the longer vector.
+    bound = int(np.einsum("ij,ij->i", matrix, matrix).max())
+    rows = _Rows(both.drop_columns("vector"), both["vec_id"].to_numpy(), labels, matrix, bound)
     candidates = rows[np.arange(len(block), len(both))]
     for first in range(0, len(block), TILE_ANCHORS):
         anchors = rows[np.arange(first, min(first + TILE_ANCHORS, len(block)))]

@@ -35,6 +35,24 @@ def multiply(left: np.ndarray, right: np.ndarray, leaf_side: int = LEAF_SIDE) ->
     return product[:n_rows, :n_columns]
 
 
+def multiply_bounded(left: np.ndarray, right: np.ndarray, bound: int) -> np.ndarray:
+    """:func:`multiply` for a product whose entries are known to lie within ``bound`` of zero, which is below 2 ** 62.
+
+    Several rows of ``left`` are laid side by side in the bits of one row. The product is linear in them, so its entries
+    come out in the same lanes, and one multiplication does the work of several. Sums on the way may spill from one
+    lane into the next, but they cancel exactly.
+    """
+    (n_rows, n_inner), n_bits = left.shape, (2 * bound + 1).bit_length()
+    n_lanes = 63 // n_bits
+    height, shifts = -(-n_rows // n_lanes), n_bits * np.arange(n_lanes)[:, None, None]
+    lanes = np.pad(left, [(0, n_lanes * height - n_rows), (0, 0)]).reshape(n_lanes, height, n_inner)
+    # Raised by the bound, no entry is negative, so none borrows from the lane above it.
+    product = (multiply((lanes << shifts).sum(axis=0), right) + (bound << shifts).sum()) >> shifts
+    product &= (1 << n_bits) - 1
+    product -= bound
+    return product.reshape(n_lanes * height, right.shape[1])[:n_rows]
+
+
 def _quarters(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
     """The four corners, row by row. An odd side is first padded with zeros."""
     height, width = ((side + 1) // 2 for side in matrix.shape)

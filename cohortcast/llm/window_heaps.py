@@ -10,6 +10,8 @@ SCORE_LIMIT = 1 << 61
 BARRED = -SCORE_LIMIT - 1
 
 _VACANT = np.iinfo(np.uint64).max
+# Picking out more than this share of a tile's scores takes longer than searching them all.
+_WORTH_NARROWING = 0.25
 
 
 class WindowHeaps:
@@ -28,13 +30,14 @@ class WindowHeaps:
 
     def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
         """Take in a tile with a line of scores per anchor, and a column for each of the ascending ``ids``."""
+        scores, ids = self._contenders(scores, ids)
         tile, anchors = WindowHeaps(self._lows, self._highs, self._size), np.arange(len(scores))
         for window, high in enumerate(self._highs.T):
             distances = (high[:, None] - scores).view(np.uint64)
             for place in range(self._size):
                 nearest = distances.argmin(axis=1)
                 tile._distances[:, window, place] = distances[anchors, nearest]
-                tile._ids[:, window, place] = ids[nearest]
+                tile._ids[:, window, place] = ids[anchors, nearest]
                 distances[anchors, nearest] = _VACANT
         self.merge(tile)
 
@@ -50,3 +53,17 @@ class WindowHeaps:
         is_held = (distances >= 0) & (distances <= (self._highs - self._lows)[:, :, None])
         anchor, window, _ = np.nonzero(is_held)
         return anchor, window, self._ids[is_held], self._highs[anchor, window] - distances[is_held]
+
+    def _contenders(self, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A narrower tile, with an id per score, that lacks only scores too low for all of their anchor's heaps."""
+        widths = self._highs - self._lows
+        depths = np.minimum(self._distances[:, :, -1], widths.astype(np.uint64)).astype(np.int64)
+        may_enter = scores >= np.where(widths >= 0, self._highs - depths, SCORE_LIMIT).min(axis=1, keepdims=True)
+        if np.count_nonzero(may_enter) > _WORTH_NARROWING * scores.size:
+            return scores, np.broadcast_to(ids, scores.shape)
+        anchor, column = np.divmod(np.flatnonzero(may_enter), len(ids))
+        counts = np.bincount(anchor, minlength=len(scores))
+        is_filled = np.arange(counts.max(initial=1)) < counts[:, None]
+        narrow_scores, narrow_ids = np.full(is_filled.shape, BARRED), np.zeros(is_filled.shape, np.int64)
+        narrow_scores[is_filled], narrow_ids[is_filled] = scores[anchor, column], ids[column]
+        return narrow_scores, narrow_ids

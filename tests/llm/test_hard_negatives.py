@@ -68,6 +68,17 @@ def test_strassen_equals_the_plain_product_for_any_shape(sides, leaf_side, large
     np.testing.assert_array_equal(strassen.multiply(left, right, leaf_side), left @ right)
 
 
+@settings(max_examples=80, deadline=None, derandomize=True)
+@given(st.tuples(*[st.integers(0, 140)] * 3), st.sampled_from([0, 1, 40, 2**12, 2**27]), st.booleans())
+def test_rows_that_share_their_bits_give_the_plain_product_up_to_the_very_bound(sides, largest, is_extreme):
+    left, right = (_random.integers(-largest, largest + 1, shape) for shape in (sides[:2], sides[1:]))
+    if is_extreme:
+        left[:], right[:] = _random.choice([-largest, largest], (len(left), 1)), largest
+    expected = left @ right
+    bound = int(abs(expected).max(initial=0))
+    np.testing.assert_array_equal(strassen.multiply_bounded(left, right, bound), expected, strict=True)
+
+
 def test_two_levels_of_strassen_take_49_products_in_place_of_64(monkeypatch):
     einsum, leaves = np.einsum, []
     monkeypatch.setattr(np, "einsum", lambda *arguments: leaves.append(arguments[1].shape) or einsum(*arguments))
@@ -90,6 +101,21 @@ def test_heaps_hold_the_same_however_their_candidates_are_divided():
         assert list(zip(*heaps.entries())) == [(0, 0, 1, 7), (0, 0, -4, 5), (0, 0, -2, 5), (0, 1, -3, 9)]
 
 
+@pytest.mark.parametrize("spread", [3, 40, 5_000])
+def test_heaps_that_skip_low_scores_equal_a_sort_even_if_lower_ids_come_later(spread):
+    scores, ids = _random.integers(-spread, spread, (9, 900)), np.arange(900)
+    lows, highs = _random.integers(-spread, spread, (2, 9, 4))
+    heaps = WindowHeaps(lows, highs + spread, size=3)
+    for tile in _random.permutation(ids.reshape(-1, 30)):
+        heaps.offer(scores[:, tile], tile)
+    expected = []
+    for (anchor, window), low in np.ndenumerate(lows):
+        own, high = scores[anchor], highs[anchor, window] + spread
+        best = sorted((-score, vec_id) for vec_id, score in enumerate(own) if low <= score <= high)[:3]
+        expected += [(anchor, window, vec_id, -score) for score, vec_id in best]
+    assert list(zip(*heaps.entries())) == expected
+
+
 @pytest.mark.parametrize("rows", [SMOOTH_ROWS, TIED_ROWS + ODD_ROWS], ids=["smooth", "tied and odd"])
 def test_mining_equals_a_search_of_all_pairs(spark, rows):
     expected = plain_triplets(rows)
