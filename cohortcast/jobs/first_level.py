@@ -100,8 +100,7 @@ def train_first_level(
             facts = {"n_features": encoder.width, "n_rows": sizes, "settings": repr(learner)}
             report_scores(model, stored, classes, fitted.curve, output, **facts)
             if save_models:
-                encoder.save(spark, f"{output}/models/{model}")
-                fitted.save(spark, f"{output}/models/{model}")
+                encoder.save(spark, fitted.save(spark, f"{output}/models/{model}").path)
         Stage(spark, store.model_folder(model), inputs).mark_finished()
         return stamp
 

@@ -265,6 +265,16 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         stream.close()
 
 
+def read_if_intact(spark: SparkSession, location: str) -> bytes:
+    """Like :func:`read_bytes`, but empty if a stop has left the file at odds with its checksum."""
+    try:
+        return read_bytes(spark, location)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() not in _CUT_OFF_ERRORS:
+            raise
+        return b""
+
+
 def write_json(spark: SparkSession, location: str, content: Any, replace: bool = True) -> None:
     write_bytes(spark, location, json.dumps(content, indent=1).encode(), replace)
 
@@ -310,12 +320,9 @@ class Journal:
     def _last_whole(self, numbers: Sequence[int]) -> dict | None:
         for number in reversed(numbers):
             try:
-                return read_json(self.spark, self._location(number))
+                return json.loads(read_if_intact(self.spark, self._location(number)))
             except json.JSONDecodeError:
                 continue
-            except Py4JJavaError as error:
-                if error.java_exception.getClass().getName() not in _CUT_OFF_ERRORS:
-                    raise
         return None
 
 

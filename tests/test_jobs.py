@@ -15,8 +15,10 @@ from cohortcast.jobs.feature_store import FeatureStore
 from cohortcast.jobs.first_level import train_first_level
 from cohortcast.jobs.holdout import measure_on_reserved
 from cohortcast.jobs.long_runs import run_model
+from cohortcast.jobs.scoring import Ensemble
 from cohortcast.jobs.settings import FULL, QUICK, Settings
 from cohortcast.jobs.stacking import run_ensemble, run_stacker, run_stacker_on_files
+from cohortcast.jobs.stages import Stage
 from cohortcast.jobs.submissions import submit_model
 from cohortcast.learners import BoostedTrees, ClassFrequencies, NeuralNet, boosting
 from cohortcast.learners.net_turns import Turn
@@ -86,6 +88,37 @@ def test_the_ensemble_runs_from_csv_and_redoes_only_what_is_needed(spark, tmp_pa
         run()
 
 
+def test_a_saved_ensemble_stays_whole_until_its_retraining_has_ended(spark, tmp_path):
+    tables, output = ParquetTables(spark, write_tables(tmp_path, WORKED_EXAMPLE)), str(tmp_path / "output")
+    retrained = replace(SETTINGS, net_activity=Watched(smoothing=9.0))
+
+    def saved():
+        ensemble = Ensemble.load(spark, f"{output}/models")
+        encoder, model = ensemble.first_level["net_activity"]
+        scored = model.predict(encoder.transform(load_table(spark, f"{output}/activity_features")))
+        return ensemble.stamp, sorted(scored.select("split", "device_id", "probability").collect())
+
+    run_ensemble(tables, output, RUN_TIME, SETTINGS, save_models=True)
+    before = saved()
+    broken.add("stack")
+    with pytest.raises(AssertionError, match="the job was stopped"):
+        run_ensemble(tables, output, RUN_TIME, retrained, save_models=True)
+    broken.clear()
+    assert saved() == before
+    run_ensemble(tables, output, RUN_TIME, retrained, save_models=True)
+    assert all(new != old for new, old in zip(saved(), before))
+    with pytest.raises(FileNotFoundError, match="no finished ensemble"):
+        Ensemble.load(spark, output)
+
+
+def test_a_stage_whose_stamp_was_cut_off_is_built_again(spark, tmp_path):
+    stage = Stage(spark, str(tmp_path), "inputs")
+    stage.table(lambda: spark.range(1))
+    [stamp] = tmp_path.glob("*/_BUILT_FROM")
+    stamp.write_bytes(stamp.read_bytes()[:9])
+    assert [stage.table(lambda: spark.range(n_rows)).count() for n_rows in (2, 3)] == [2, 2]
+
+
 def test_a_job_retrains_on_changed_sources_and_spares_other_models(spark, tmp_path):
     tables, output = ParquetTables(spark, write_tables(tmp_path, WORKED_EXAMPLE)), str(tmp_path / "output")
     train_first_level(tables, output, SETTINGS, ["boosted_handset", "net_handset"])
