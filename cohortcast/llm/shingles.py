@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from cohortcast.llm.batches import Tokens, bounds_of, hash_values, ranges, run_bounds, sliced
 from cohortcast.llm.corpus import large_scratch
 from cohortcast.llm.relay import Relay
+from cohortcast.operators.grouping import union_all
 from cohortcast.session import ship_library
 from cohortcast.storage import ScratchTable
 
@@ -81,6 +83,9 @@ def profile_texts(texts: DataFrame, width: int, percent: int) -> ScratchTable:
 
     Counts are summed per chunk before they are shuffled, and travel in packed parcels (see ``relay``). A shingle that
     a third of all texts hold therefore costs one entry per chunk.
+
+    The counts are the largest thing on disk, and every hop stores them again. So the shingles are counted in as many
+    parts as there are hops, and the shuffles of one part are freed before anything else is moved.
     """
     spark = texts.sparkSession
     ship_library(spark)
@@ -94,12 +99,17 @@ def profile_texts(texts: DataFrame, width: int, percent: int) -> ScratchTable:
     there, back = Relay(_COUNTS, "bucket", n_buckets, MAX_FAN_OUT), Relay(_SHARED, "chunk", n_chunks, MAX_FAN_OUT)
     census = _Census(width, percent, there, back)
 
-    counts = stored.rows.select("text_id", "chunk", "text").mapInArrow(census.count, there.schema)
-    shared = there.deliver(counts).applyInArrow(lambda bucket: census.add_up(bucket), back.schema)
-    by_chunk = stored.rows.groupBy("chunk").cogroup(back.deliver(shared))
+    def shared_in(part: int) -> ScratchTable:
+        chunks = stored.rows.select("text_id", "chunk", "text")
+        counts = there.deliver(chunks.mapInArrow(partial(census.count, part=part), there.schema))
+        return large_scratch(counts.applyInArrow(lambda bucket: census.add_up(bucket), back.schema), "shared-shingles")
+
+    shared = [shared_in(part) for part in range(census.n_parts)]
+    by_chunk = stored.rows.groupBy("chunk").cogroup(back.deliver(union_all(table.rows for table in shared)))
     profiled = by_chunk.applyInArrow(lambda own, found: census.profile(own, found), _PROFILES)
     profiles = large_scratch(profiled, "profiles")
-    stored.drop()
+    for table in (stored, *shared):
+        table.drop()
     return profiles
 
 
@@ -123,14 +133,19 @@ class _Census:
     to_buckets: Relay
     to_chunks: Relay
 
-    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per chunk: the tokens, how many of the chunk's texts hold each, and the first one that does."""
+    @property
+    def n_parts(self) -> int:
+        return len(self.to_buckets.spans)
+
+    def count(self, batches: Iterable[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+        """Per chunk: the tokens of one part, how many of the chunk's texts hold each, and the first one that does."""
         for batch in batches:
             for start, stop in pairwise(run_bounds(batch["chunk"].to_numpy())):
                 chunk = batch[start:stop]
                 hashes, bounds = shingle_sets(chunk["text"], self.width)
                 keys = self._keys(hashes)
-                order = np.argsort(keys)
+                in_part = np.flatnonzero(keys % self.n_parts == part)
+                order = in_part[np.argsort(keys[in_part])]
                 runs = run_bounds(keys[order])
                 places = np.repeat(chunk["text_id"].to_numpy().astype(np.uint16), np.diff(bounds))[order]
                 keys = keys[order[runs[:-1]]]
