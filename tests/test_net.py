@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from cohortcast import storage
 from cohortcast.learners import NeuralNet, array_model, net_layers, net_scoring, net_shards
+from cohortcast.learners.net import _Training
 from cohortcast.learners.net_shards import LINES_SCHEMA, Outcome, Shards, Waves
 from cohortcast.learners.net_tables import Layout
 from cohortcast.learners.net_turns import Turn
+from cohortcast.operators import skew
 from cohortcast.operators.design_matrix import DesignMatrix, multi_hot_matrix, one_hot_matrix
 from cohortcast.operators.skew import hot_keys
 from cohortcast.storage import materialize, small_table
@@ -236,3 +238,19 @@ def test_a_paused_net_outlives_its_scratch_tables_and_refuses_another_run(exampl
             other_learner.fit_resumably(other_examples, [0], folder)
     resumed = learner.fit_resumably(examples, [0], folder)
     assert learner.has_ended(resumed) and resumed.curve[0].valid_loss == paused.curve[0].valid_loss
+
+
+def first_wave_plan(spark, width):
+    layout, waves = Layout((4, 3, 2), width), Waves(1, 2)
+    inputs = f"named_struct('indices', array(int(id % {width})), 'values', array(1D)) AS inputs"
+    rows = spark.range(200).selectExpr(inputs, "0 AS class_code", "0 AS fold", "id AS row_hash")
+    drawn = _Training(NET, layout, waves, [(1, 0)])._initial_lines(spark, [0])
+    return plan_of(Shards(rows, waves, layout).visit(drawn, [0], 0, lambda visit: Outcome(None, None)), "formatted")
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
+def test_the_starting_weights_of_a_wide_net_are_not_broadcast(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(net_shards, "MAX_RESIDENT_BYTES", 3_000)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput.*", first_wave_plan(spark, 100))
+    assert len(broadcast) == bool(max_broadcast_rows) and "state#" not in "".join(broadcast)
