@@ -254,3 +254,8 @@ def test_the_starting_weights_of_a_wide_net_are_not_broadcast(spark, monkeypatch
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     broadcast = re.findall(r"\) BroadcastExchange\nInput.*", first_wave_plan(spark, 100))
     assert len(broadcast) == bool(max_broadcast_rows) and "state#" not in "".join(broadcast)
+
+
+def test_the_starting_weights_of_a_narrow_net_are_not_broadcast(spark):
+    [broadcast] = re.findall(r"\) BroadcastExchange\nInput.*", first_wave_plan(spark, 100))
+    assert "state#" not in broadcast
