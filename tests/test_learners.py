@@ -184,3 +184,35 @@ def test_a_pass_survives_failed_tasks_and_merges_in_levels(spark, monkeypatch):
     with passes.TrainingTable(spark.range(100, numPartitions=10), 10) as table:
         totals = table.reduce(2, sum_by_remainder, np.add, lambda divisor, key, total: total / divisor)
     assert totals == {(0,): 1225, (1,): 1250}
+
+
+def test_a_booster_on_two_features_runs_many_rounds_in_a_job_and_grows_the_same_trees(examples, monkeypatch):
+    learner, pair = BoostedTrees(depth=3, rate=1.0, max_rounds=12, patience=2), examples.using(FEATURES[:2])
+    reduce, jobs = passes.TrainingTable.reduce, []
+    monkeypatch.setattr(passes.TrainingTable, "reduce", lambda *given: jobs.append(given[2]) or reduce(*given))
+    monkeypatch.setattr(boosting, "ROUNDS_PER_TASK", 5)
+    on_counts = learner.fit(pair, [0, 1])
+    assert sum(job.__module__ == boosting.__name__ for job in jobs) <= 3 < max(on_counts.rounds_run)
+
+    monkeypatch.setattr(boosting, "MAX_COUNT_MARGINS", 0)
+    by_round = learner.fit(pair, [0, 1])
+    np.testing.assert_allclose(np.array(on_counts.curve), np.array(by_round.curve), rtol=1e-12)
+    np.testing.assert_equal(on_counts.fits, by_round.fits)
+
+
+def test_summed_steps_score_like_the_trees_that_they_come_from(examples):
+    model = BoostedTrees(depth=3, rate=0.3, max_rounds=30, patience=None).fit(examples.using(FEATURES[:2]), [0])
+    [fit] = model.fits
+    assert len(boosting._summed_steps(fit, 2)) == 2
+    margins = fit["start"][:, None].astype(float)
+    for trees in boosting._used_rounds(fit):
+        margins = margins + trees.leaf_values(1.5 * VALUES.T[:2])
+    stretched = examples.rows.withColumns({name: 1.5 * F.col(name) for name in FEATURES[:2]})
+    expected = np.exp(margins) / np.exp(margins).sum(axis=0)
+    np.testing.assert_allclose(probabilities(model.predict(stretched)), expected.T, rtol=1e-12)
+
+
+def test_a_long_booster_saves_ever_more_seldom(examples):
+    learner = BoostedTrees(depth=1, max_rounds=80, patience=None)
+    stages = learner.fit_in_stages(examples.using(FEATURES[:2]), [0], 10, min_growth=1)
+    assert [model.rounds_run for model in stages] == [[10], [20], [40], [80]]
