@@ -148,3 +148,26 @@ def test_a_device_without_apps_has_an_empty_app_vector(example):
     assert tuple(vectors[1]) == (9, [0, 1, 6, 7], [1.0] * 4)
     assert tuple(vectors[5]) == (9, [], [])
     assert len(vectors) == 7
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
+def test_more_labelled_rows_make_more_tasks_rather_than_larger_ones(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 1_000)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    # The one app in use has ten labels, although the average app has hardly more than one.
+    labels = spark.range(1_000).selectExpr("if(id < 10, 0, id) AS app_id", "id AS label_id")
+    categories = small_table(spark, [(0, "games")], "label_id bigint, category string")
+    for n_devices in (1_000, 4_000):
+        counts = spark.range(n_devices).selectExpr("id AS device_id", "0L AS app_id", "1L AS n_rows")
+        totals = activity.activity_totals(counts, labels, categories)
+        found = totals.selectExpr("spark_partition_id() AS task", "device_occur").toPandas()
+        assert found.device_occur.tolist() == [10] * n_devices
+        assert found.groupby("task").device_occur.sum().max() < 1_500
+
+
+def test_shuffles_are_sized_for_a_table_only_inside_the_block(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(200).selectExpr("id % 50 AS key")
+    with skew.shuffles_sized_for(rows):
+        assert ", 20), ENSURE_REQUIREMENTS" in plan_of(rows.distinct())
+    assert ", 8), ENSURE_REQUIREMENTS" in plan_of(rows.distinct())
