@@ -7,7 +7,13 @@ from cohortcast.domain import ACTIVITY_TOTALS
 from cohortcast.learners import BoostedTrees, Examples
 from cohortcast.operators import skew
 from cohortcast.plans import activity, features, matrices, usage
-from cohortcast.queries.activity import ACTIVITY_TOTALS_SQL, TRIAL_ACTIVITY_FEATURES_SQL, activity_features_first_rows
+from cohortcast.queries.activity import (
+    ACTIVITY_TOTALS_SQL,
+    OCCURRENCE_COUNTS_SQL,
+    TRIAL_ACTIVITY_FEATURES_SQL,
+    activity_features_first_rows,
+    occurrence_counts,
+)
 from cohortcast.queries.metrics import log_loss
 from cohortcast.queries.predictions import fold_average
 from cohortcast.sources.tables import ParquetTables
@@ -171,3 +177,15 @@ def test_shuffles_are_sized_for_a_table_only_inside_the_block(spark, monkeypatch
     with skew.shuffles_sized_for(rows):
         assert ", 20), ENSURE_REQUIREMENTS" in plan_of(rows.distinct())
     assert ", 8), ENSURE_REQUIREMENTS" in plan_of(rows.distinct())
+
+
+def test_ordinary_devices_are_expanded_behind_one_shuffle_of_their_apps(spark, example):
+    rows = occurrence_counts(spark, example.folder)
+    # The other shuffle is that of the listed devices.
+    assert plan_of(rows).count("Exchange hashpartitioning") == 2
+    assert_same_rows(rows, run_sql(OCCURRENCE_COUNTS_SQL, example.folder))
+
+
+def test_expanded_rows_are_the_same_when_devices_count_as_hot(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ORDINARY_ROWS", 30)
+    assert_same_rows(occurrence_counts(spark, awkward_dir), run_sql(OCCURRENCE_COUNTS_SQL, awkward_dir))
