@@ -14,7 +14,7 @@ from cohortcast import storage
 from cohortcast.learners import NeuralNet, array_model, net_layers, net_scoring, net_shards
 from cohortcast.learners.net import _Training
 from cohortcast.learners.net_shards import LINES_SCHEMA, Outcome, Shards, Waves
-from cohortcast.learners.net_tables import Layout
+from cohortcast.learners.net_tables import Layout, unpack_rows
 from cohortcast.learners.net_turns import Turn
 from cohortcast.operators import skew
 from cohortcast.operators.design_matrix import DesignMatrix, multi_hot_matrix, one_hot_matrix
@@ -259,3 +259,19 @@ def test_the_starting_weights_of_a_wide_net_are_not_broadcast(spark, monkeypatch
 def test_the_starting_weights_of_a_narrow_net_are_not_broadcast(spark):
     [broadcast] = re.findall(r"\) BroadcastExchange\nInput.*", first_wave_plan(spark, 100))
     assert "state#" not in broadcast
+
+
+def test_equal_inputs_of_a_shard_share_one_forward_pass(monkeypatch):
+    kinds, layout = np.arange(90) % 3, Layout((4, 3, 2), 3)
+    vectors = pa.array([{"indices": [kind], "values": [1.0]} for kind in kinds.tolist()])
+    columns = {"shard": kinds * 0, "row_hash": np.arange(90), "input_hash": kinds, "class_code": kinds % 2}
+    packed = net_shards._pack(pa.table(columns | {"fold": np.arange(90) % 2, "inputs": vectors}))
+    state = np.random.default_rng(0).random((1, layout.n_later_lines + 3, 4))
+    forward, sizes = net_layers.probabilities, []
+    monkeypatch.setattr(net_layers, "probabilities", lambda *given: sizes.append(len(given[1])) or forward(*given))
+
+    visit = net_shards.Visit(0, 0, unpack_rows(packed["rows"][0]), state)
+    n_rows, losses, _ = _Training(NET, layout, Waves(1, 2), [(1, 0)])._score(visit)
+    expected = -np.log(forward(layout.view(state[0]), vectors, 800)[np.arange(90), kinds % 2])
+    assert sizes == [3] and n_rows.tolist() == [45, 45]
+    np.testing.assert_allclose(losses, [expected[::2].sum(), expected[1::2].sum()])
