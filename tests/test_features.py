@@ -6,7 +6,7 @@ import pytest
 from cohortcast.domain import ACTIVITY_TOTALS
 from cohortcast.learners import BoostedTrees, Examples
 from cohortcast.operators import skew
-from cohortcast.plans import activity, features, matrices, usage
+from cohortcast.plans import activity, apps, features, matrices, usage
 from cohortcast.queries.activity import (
     ACTIVITY_TOTALS_SQL,
     OCCURRENCE_COUNTS_SQL,
@@ -189,3 +189,11 @@ def test_ordinary_devices_are_expanded_behind_one_shuffle_of_their_apps(spark, e
 def test_expanded_rows_are_the_same_when_devices_count_as_hot(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(skew, "MAX_ORDINARY_ROWS", 30)
     assert_same_rows(occurrence_counts(spark, awkward_dir), run_sql(OCCURRENCE_COUNTS_SQL, awkward_dir))
+
+
+def test_the_groups_of_ordinary_devices_are_counted_without_being_shuffled(example):
+    counts = activity.device_app_counts(example["app_events"], example["device_events"])
+    groups = activity.activity_groups(counts, apps.label_weights(example["app_labels"], example["label_categories"]))
+    [shuffle] = [step for step in plan_of(groups).splitlines() if "Exchange hashpartitioning" in step]
+    assert "column_name" not in shuffle
+    assert sorted(row.n_rows for row in groups.where("device_id = 1").collect()) == [2, 4, 4, 6, 8]
