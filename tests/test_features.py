@@ -197,3 +197,10 @@ def test_the_groups_of_ordinary_devices_are_counted_without_being_shuffled(examp
     [shuffle] = [step for step in plan_of(groups).splitlines() if "Exchange hashpartitioning" in step]
     assert "column_name" not in shuffle
     assert sorted(row.n_rows for row in groups.where("device_id = 1").collect()) == [2, 4, 4, 6, 8]
+
+
+def test_more_app_rows_make_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
+    sources = WORKED_EXAMPLE | {"app_events": [(row, row, 7, 1) for row in range(200)]}
+    tables = ParquetTables(spark, write_tables(tmp_path, sources)).with_bucketed_events(str(tmp_path / "copy"))
+    assert tables.bucketed.is_copy_of(tables.signatures(["app_events", "device_events"]), 20)
