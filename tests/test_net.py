@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cohortcast import storage
-from cohortcast.learners import NeuralNet, array_model, net_layers, net_scoring, net_shards
+from cohortcast.learners import NeuralNet, array_model, net, net_layers, net_scoring, net_shards
 from cohortcast.learners.net import _Training
 from cohortcast.learners.net_shards import LINES_SCHEMA, Outcome, Shards, Waves
 from cohortcast.learners.net_tables import Layout, unpack_rows
@@ -275,3 +275,20 @@ def test_equal_inputs_of_a_shard_share_one_forward_pass(monkeypatch):
     expected = -np.log(forward(layout.view(state[0]), vectors, 800)[np.arange(90), kinds % 2])
     assert sizes == [3] and n_rows.tolist() == [45, 45]
     np.testing.assert_allclose(losses, [expected[::2].sum(), expected[1::2].sum()])
+
+
+def test_the_weights_of_many_fits_are_collected_in_bounded_parts(sparse, model, monkeypatch):
+    expected, fit_bytes = probabilities(model.predict(sparse.rows)), model.fits[0].layout.fit_bytes
+    monkeypatch.setattr(net, "MAX_COLLECTED_BYTES", 3 * fit_bytes)
+    to_arrow, sizes = type(sparse.rows).toArrow, []
+
+    def measured(rows):
+        table = to_arrow(rows)
+        sizes.append(sum(map(len, table["state"].to_pylist())))
+        return table
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(sparse.rows), "toArrow", measured)
+        scored = replace(model).predict(sparse.rows)
+    assert sizes == [3 * fit_bytes, fit_bytes] and "Exchange" not in plan_of(scored)
+    np.testing.assert_array_equal(probabilities(scored), expected)
