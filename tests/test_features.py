@@ -3,6 +3,7 @@ from datetime import datetime
 import pyarrow as pa
 import pytest
 
+from cohortcast import storage
 from cohortcast.domain import ACTIVITY_TOTALS
 from cohortcast.learners import BoostedTrees, Examples
 from cohortcast.operators import skew
@@ -204,3 +205,19 @@ def test_more_app_rows_make_more_buckets(spark, tmp_path, monkeypatch):
     sources = WORKED_EXAMPLE | {"app_events": [(row, row, 7, 1) for row in range(200)]}
     tables = ParquetTables(spark, write_tables(tmp_path, sources)).with_bucketed_events(str(tmp_path / "copy"))
     assert tables.bucketed.is_copy_of(tables.signatures(["app_events", "device_events"]), 20)
+
+
+def test_the_label_join_of_a_large_input_is_sized_by_its_rows(spark, tmp_path, monkeypatch, spark_settings):
+    sources = WORKED_EXAMPLE | {
+        "device_events": [(event, event % 7, None, 0.0, 0.0) for event in range(200)],
+        "app_events": [(row, row, 100 * (row % 5), 1) for row in range(200)],
+    }
+    tables = ParquetTables(spark, write_tables(tmp_path, sources))
+    expected, create_table, plans = features.activity_features(tables).toArrow(), storage.create_table, []
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(storage, "create_table", lambda *given: plans.append(plan_of(given[0])) or create_table(*given))
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(storage.materialize(features.activity_features(tables)), expected)
+    [totals] = [plan for plan in plans if "nbr_same_app" in plan]
+    assert ", 20), ENSURE_REQUIREMENTS" in totals and ", 8), ENSURE_REQUIREMENTS" not in totals
