@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from cohortcast.learners import Examples, RandomForest, binning, random_forest, sampling
+from cohortcast.learners import BoostedTrees, Examples, RandomForest, binning, boosting, random_forest, sampling
 from cohortcast.learners.mllib import MllibLearner
 from cohortcast.storage import materialize
 from tests.toy import CLASSES, FEATURES, probabilities
@@ -135,3 +135,18 @@ def test_a_forest_is_the_same_on_any_cluster(spark, cores, monkeypatch, is_mllib
         found.append(probabilities(learner.fit(replace(examples, rows=rows.repartition(n_cores))).predict(rows)))
     np.testing.assert_array_equal(*found)
     assert found[0].max(axis=1).mean() > 0.6
+
+
+@pytest.mark.parametrize("level", [0, 1])
+def test_boosting_histograms_are_exactly_the_sums_row_by_row(level):
+    random, settings = np.random.default_rng(0), BoostedTrees(depth=2)
+    bins, terms = random.integers(0, 5, (4, 200), np.int16), random.random((2, 3, 200)) - [[[0.5]], [[0]]]
+    trees, columns, row_seeds = settings._draw(0, 0, 3, 4)
+    trees.threshold[:, 0] = 1
+    expected = {}
+    for tree, row in np.ndindex(3, 200):
+        own = expected.setdefault((tree, int(level and bins[0, row] > 1)), np.zeros((2, 2, 5)))
+        own[:, [0, 1], bins[columns[tree], row]] += terms[:, tree, row, None]
+    work = boosting._Work(0, np.zeros(3), [], trees, columns, row_seeds)
+    found = boosting._histograms(boosting._Pass(settings, 5, {0: work}, level, False), work, bins, *terms)
+    np.testing.assert_equal(dict(found), expected)
