@@ -6,7 +6,9 @@ from functools import partial
 import pytest
 from pyspark import SparkContext
 
+from cohortcast import storage
 from cohortcast.session import build_session, temporary_settings
+from tests.comparison import plan_of
 from tests.tables import write_awkward_tables
 from tests.toy import toy_examples
 
@@ -52,6 +54,19 @@ def as_if_large(spark_settings):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Call this for the plans of the tables written so far whose path holds some text."""
+    create_table, plans = storage.create_table, {}
+
+    def recording(rows, path, *layout):
+        plans[path] = plan_of(rows)
+        return create_table(rows, path, *layout)
+
+    monkeypatch.setattr(storage, "create_table", recording)
+    return lambda text: [plan for path, plan in plans.items() if text in path]
+
+
 @pytest.fixture
 def cores(monkeypatch):
     """Call this to make the library believe in a cluster of that many cores."""
