@@ -5,6 +5,7 @@ import pytest
 from cohortcast.operators import skew
 from cohortcast.queries.reports import approx_feature_bins
 from cohortcast.sources.tables import ParquetTables
+from cohortcast.storage import materialize
 from tests.tables import WORKED_EXAMPLE, write_tables
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -42,3 +43,15 @@ def test_feature_bins_are_the_same_from_small_tasks(spark, many_devices, monkeyp
     monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 2)
     assert sorted(approx_feature_bins(spark, many_devices.folder).collect()) == expected
     assert len(written_plans("/features-")) == 1
+
+
+def test_more_rows_are_read_by_more_tasks(spark):
+    n_files = 3 * spark.sparkContext.defaultParallelism
+    rows = materialize(spark.range(10 * n_files, numPartitions=n_files))
+
+    def n_tasks():
+        return rows.selectExpr("spark_partition_id()").distinct().count()
+
+    with skew.shuffles_sized_for(rows):
+        assert n_tasks() > n_files / 2
+    assert n_tasks() < n_files / 2
