@@ -1,7 +1,11 @@
 """More rows make more tasks rather than larger ones. Here ten rows are as many as a task should get."""
 
+import re
+
 import pytest
 
+from cohortcast.jobs.settings import QUICK
+from cohortcast.jobs.tuning import tune_booster
 from cohortcast.operators import skew
 from cohortcast.queries.reports import approx_feature_bins
 from cohortcast.sources.tables import ParquetTables
@@ -11,6 +15,11 @@ from tests.tables import WORKED_EXAMPLE, write_tables
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
+def shuffle_sizes(*plans):
+    """The numbers of partitions of those shuffles that Spark adds by itself."""
+    return {int(size) for plan in plans for size in re.findall(r", (\d+)\), ENSURE_REQUIREMENTS", plan)}
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch, spark_settings):
     monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 10)
@@ -55,3 +64,8 @@ def test_more_rows_are_read_by_more_tasks(spark):
     with skew.shuffles_sized_for(rows):
         assert n_tasks() > n_files / 2
     assert n_tasks() < n_files / 2
+
+
+def test_tuning_joins_and_groups_more_devices_in_more_tasks(many_devices, tmp_path, written_plans):
+    tune_booster(many_devices, f"{tmp_path}/output", "boosted_handset", {"max_rounds": [1]}, QUICK)
+    assert shuffle_sizes(*written_plans("/features-")) == shuffle_sizes(*written_plans("/examples-")) == {20}
