@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cohortcast.jobs.first_level import train_first_level
 from cohortcast.jobs.settings import QUICK
 from cohortcast.jobs.tuning import tune_booster
 from cohortcast.operators import skew
@@ -69,3 +70,19 @@ def test_more_rows_are_read_by_more_tasks(spark):
 def test_tuning_joins_and_groups_more_devices_in_more_tasks(many_devices, tmp_path, written_plans):
     tune_booster(many_devices, f"{tmp_path}/output", "boosted_handset", {"max_rounds": [1]}, QUICK)
     assert shuffle_sizes(*written_plans("/features-")) == shuffle_sizes(*written_plans("/examples-")) == {20}
+
+
+def test_the_first_level_joins_its_folds_once_and_in_enough_tasks(many_devices, tmp_path, written_plans):
+    settings = QUICK.changed("boosted_activity.max_rounds", 1)
+    stored = train_first_level(many_devices, f"{tmp_path}/output", settings, ["boosted_activity"]).store.read()
+    [grouping], [scoring] = written_plans("/examples-"), written_plans("/output/predictions/")
+    assert "Join" not in grouping + scoring
+    assert shuffle_sizes(grouping) == shuffle_sizes(*written_plans("/folded-")) == {20}
+    assert dict(stored.groupBy("fold").count().collect()) == {None: 50} | dict.fromkeys(range(5), 30)
+
+
+def test_a_table_that_one_task_wrote_can_be_read_by_several(spark, spark_settings):
+    rows = materialize(spark.range(600_000, numPartitions=1))
+    with spark_settings({"spark.sql.files.maxPartitionBytes": "256k"}):
+        sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sorted(size for _, size in sizes) == [100_000, 250_000, 250_000]
