@@ -14,6 +14,7 @@ from cohortcast.operators.design_matrix import DesignMatrix
 from cohortcast.operators.encoding import Vocabulary, class_names, fit_first_seen, fit_sorted, fit_sorted_together
 from cohortcast.operators.joins import lookup
 from cohortcast.operators.scaling import Scaler
+from cohortcast.operators.skew import shuffles_sized_for
 from cohortcast.plans import matrices
 from cohortcast.plans.apps import app_and_label_vocabularies
 from cohortcast.plans.features import activity_features, handset_features
@@ -150,7 +151,8 @@ def handset_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the activity net's stored input vectors: seven indicators and four totals per device."""
     features = materialize(activity_features(ParquetTables(spark, data_dir), exact=False), "features")
-    return _stored_entries(matrices.activity_matrix(features), matrices.ACTIVITY_BLOCKS + ACTIVITY_TOTALS)
+    with shuffles_sized_for(features):
+        return _stored_entries(matrices.activity_matrix(features), matrices.ACTIVITY_BLOCKS + ACTIVITY_TOTALS)
 
 
 def _stored_entries(matrix: DesignMatrix, features: Sequence[str]) -> DataFrame:

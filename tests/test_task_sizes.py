@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from cohortcast import storage
 from cohortcast.jobs.first_level import train_first_level
 from cohortcast.jobs.settings import QUICK
 from cohortcast.jobs.tuning import tune_booster
-from cohortcast.operators import skew
+from cohortcast.operators import design_matrix, skew
+from cohortcast.queries.encoding import activity_design_matrix
 from cohortcast.queries.reports import approx_feature_bins
 from cohortcast.sources.tables import ParquetTables
 from cohortcast.storage import materialize
@@ -86,3 +88,9 @@ def test_a_table_that_one_task_wrote_can_be_read_by_several(spark, spark_setting
     with spark_settings({"spark.sql.files.maxPartitionBytes": "256k"}):
         sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sorted(size for _, size in sizes) == [100_000, 250_000, 250_000]
+
+
+def test_the_vectors_of_more_devices_are_built_by_more_tasks(spark, many_devices, monkeypatch, written_plans):
+    monkeypatch.setattr(design_matrix, "create_table", storage.create_table)
+    assert activity_design_matrix(spark, many_devices.folder).count() == 11 * 200
+    assert shuffle_sizes(*written_plans("/design_matrix-")) == {20}
