@@ -9,6 +9,7 @@ from cohortcast.jobs.first_level import train_first_level
 from cohortcast.jobs.settings import QUICK
 from cohortcast.jobs.tuning import tune_booster
 from cohortcast.operators import design_matrix, skew
+from cohortcast.plans.devices import device_folds
 from cohortcast.queries.encoding import activity_design_matrix
 from cohortcast.queries.reports import approx_feature_bins
 from cohortcast.sources.tables import ParquetTables
@@ -94,3 +95,12 @@ def test_the_vectors_of_more_devices_are_built_by_more_tasks(spark, many_devices
     monkeypatch.setattr(design_matrix, "create_table", storage.create_table)
     assert activity_design_matrix(spark, many_devices.folder).count() == 11 * 200
     assert shuffle_sizes(*written_plans("/design_matrix-")) == {20}
+
+
+@pytest.mark.parametrize("seed", [None, 0])
+def test_more_devices_are_sorted_into_the_same_folds_by_more_tasks(many_devices, monkeypatch, written_plans, seed):
+    folds = sorted(device_folds(many_devices["gender_age_train"], 5, seed).collect())
+    [plan] = written_plans("/sorted-")
+    assert re.search(r"rangepartitioning\(.*, 15\)", plan)
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 1_000)
+    assert folds == sorted(device_folds(many_devices["gender_age_train"], 5, seed).collect())
