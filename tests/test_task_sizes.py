@@ -1,6 +1,7 @@
 """More rows make more tasks rather than larger ones. Here ten rows are as many as a task should get."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -15,7 +16,7 @@ from cohortcast.queries.reports import approx_feature_bins
 from cohortcast.sources.tables import ParquetTables
 from cohortcast.storage import materialize
 from tests.tables import WORKED_EXAMPLE, write_tables
-
+from tests.toy import N_LABELLED, NET
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
@@ -104,3 +105,11 @@ def test_more_devices_are_sorted_into_the_same_folds_by_more_tasks(many_devices,
     assert re.search(r"rangepartitioning\(.*, 15\)", plan)
     monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 1_000)
     assert folds == sorted(device_folds(many_devices["gender_age_train"], 5, seed).collect())
+
+
+def test_more_examples_are_packed_for_the_same_net_by_more_tasks(examples, monkeypatch, written_plans):
+    net = replace(NET, max_epochs=1, n_bags=1)
+    weights = sorted(net.fit(examples).weights().collect())
+    assert shuffle_sizes(*written_plans("/shards-")) == {N_LABELLED // 10}
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", N_LABELLED)
+    assert weights == sorted(net.fit(examples).weights().collect())
