@@ -12,9 +12,11 @@ from cohortcast.jobs.tuning import tune_booster
 from cohortcast.operators import design_matrix, skew
 from cohortcast.plans.devices import device_folds
 from cohortcast.queries.encoding import activity_design_matrix
+from cohortcast.queries.learners import batch_predict
 from cohortcast.queries.reports import approx_feature_bins
 from cohortcast.sources.tables import ParquetTables
 from cohortcast.storage import materialize
+from tests.comparison import plan_of
 from tests.tables import WORKED_EXAMPLE, write_tables
 from tests.toy import N_LABELLED, NET
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -113,3 +115,10 @@ def test_more_examples_are_packed_for_the_same_net_by_more_tasks(examples, monke
     assert shuffle_sizes(*written_plans("/shards-")) == {N_LABELLED // 10}
     monkeypatch.setattr(skew, "ROWS_PER_PARTITION", N_LABELLED)
     assert weights == sorted(net.fit(examples).weights().collect())
+
+
+def test_saved_and_fitted_scores_of_more_devices_meet_in_more_tasks(spark, many_devices, written_plans):
+    scores = batch_predict(spark, many_devices.folder)
+    assert shuffle_sizes(plan_of(scores), *written_plans("/scores")) == {20}
+    assert shuffle_sizes(*written_plans("/examples-")) == {20}
+    assert [row.probability == row.fitted_probability for row in scores.collect()] == [True] * 2 * (30 + 50)
