@@ -12,7 +12,7 @@ from cohortcast.jobs.tuning import tune_booster
 from cohortcast.operators import design_matrix, skew
 from cohortcast.plans.devices import device_folds
 from cohortcast.queries.encoding import activity_design_matrix
-from cohortcast.queries.learners import batch_predict
+from cohortcast.queries.learners import batch_predict, boosted_fixed_rounds
 from cohortcast.queries.reports import approx_feature_bins
 from cohortcast.sources.tables import ParquetTables
 from cohortcast.storage import materialize
@@ -122,3 +122,10 @@ def test_saved_and_fitted_scores_of_more_devices_meet_in_more_tasks(spark, many_
     assert shuffle_sizes(plan_of(scores), *written_plans("/scores")) == {20}
     assert shuffle_sizes(*written_plans("/examples-")) == {20}
     assert [row.probability == row.fitted_probability for row in scores.collect()] == [True] * 2 * (30 + 50)
+
+
+def test_a_single_booster_joins_and_groups_more_devices_in_more_tasks(spark, many_devices, written_plans):
+    scores = boosted_fixed_rounds(spark, many_devices.folder)
+    assert shuffle_sizes(plan_of(scores), *written_plans("/folded-")) == {20}
+    assert shuffle_sizes(*written_plans("/examples-")) == {20}
+    assert scores.count() == 2 * (30 + 50)
